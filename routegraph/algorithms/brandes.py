@@ -1,0 +1,68 @@
+"""The per-task step of betweenness: breadth-first searches over an adjacency array (Brandes, 2001).
+
+This module is sent to the executors by value, so it imports nothing from the library.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+
+# Sorted node ids, where each node's neighbours start, and the neighbours as positions among the ids.
+Neighbours = tuple[np.ndarray, np.ndarray, np.ndarray]
+
+
+def pack(src: np.ndarray, dst: np.ndarray) -> Neighbours:
+    """Compress symmetric arcs into an adjacency array."""
+    ids, degrees = np.unique(src, return_counts=True)
+    neighbours = np.searchsorted(ids, dst[np.lexsort((dst, src))])
+    return ids, np.concatenate([[0], np.cumsum(degrees)]), neighbours.astype(np.int32)
+
+
+def summed_dependencies(network: Neighbours, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``node, dependency``, summed over all sources of a task."""
+    ids = network[0]
+    total = np.zeros(len(ids))
+    for source in _positions(ids, batches):
+        total += _search(network, source)[2]
+    yield pa.record_batch({"node": ids[total > 0], "dependency": total[total > 0]})
+
+
+def listed_dependencies(network: Neighbours, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``source, node, hops, paths, dependency`` for every node that a source of the task reaches."""
+    ids = network[0]
+    for source in _positions(ids, batches):
+        hops, paths, dependency = _search(network, source)
+        columns = {"source": np.full(len(ids), ids[source]), "node": ids, "hops": hops, "paths": paths, "dependency": dependency}
+        yield pa.record_batch(columns).filter(hops >= 0)
+
+
+def _positions(ids: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[int]:
+    for batch in batches:
+        yield from np.searchsorted(ids, batch.column("source").to_numpy())
+
+
+def _search(network: Neighbours, source: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    ids, starts, neighbours = network
+    hops = np.full(len(ids), -1, np.int32)
+    paths = np.zeros(len(ids))
+    hops[source], paths[source] = 0, 1.0
+    frontier = np.array([source])
+    levels = []
+    while frontier.size:
+        degrees = starts[frontier + 1] - starts[frontier]
+        ends = np.cumsum(degrees)
+        heads = neighbours.take(np.arange(ends[-1]) + np.repeat(starts[frontier + 1] - ends, degrees))
+        onward = np.flatnonzero(hops.take(heads) < 0)
+        tails, heads = np.repeat(frontier, degrees).take(onward), heads.take(onward).astype(np.intp)
+        np.add.at(paths, heads, paths.take(tails))
+        levels.append((tails, heads))
+        hops[heads] = len(levels)
+        frontier = np.flatnonzero(hops == len(levels))
+
+    dependency = np.zeros(len(ids))
+    for tails, heads in reversed(levels[1:]):
+        np.add.at(dependency, tails, paths.take(tails) / paths.take(heads) * (1.0 + dependency.take(heads)))
+    return hops, paths, dependency

@@ -1,0 +1,241 @@
+"""What happens to the network when airports close, and which new routes would make it less fragile."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from routegraph.algorithms.betweenness import BROADCAST_ARCS, choose_sources, path_table
+from routegraph.algorithms.components import component_labels, served_pairs
+from routegraph.algorithms.iteration import adjacency, own, repeat, until_stable, with_stays
+from routegraph.functions.routes import unordered_pair
+from routegraph.graph import RouteGraph
+from routegraph.operators.degrees import largest_airports
+from routegraph.operators.ordering import first_per_group, top_k
+from routegraph.operators.reshaping import union_all
+from routegraph.operators.skew import attach, spread
+from routegraph.sources.scratch import materialize, stage
+
+_MAX_HUBS = 62
+_STEPS_PER_SAVE = 4
+
+
+def hub_closure_impact(graph: RouteGraph, hubs: int = 10) -> DataFrame:
+    """How the network breaks up as its largest airports close one after another.
+
+    Components are found once, with all the hubs closed. Each is then described by a mask of the hubs
+    it touches, and reopening hubs merely joins the components whose masks are linked through them.
+    """
+    if not 0 <= hubs <= _MAX_HUBS:
+        raise ValueError(f"hubs must be between 0 and {_MAX_HUBS}")
+    hub_ids = [row.airport_id for row in largest_airports(graph, hubs).collect()]
+    closing_order = F.lit(hub_ids).cast("array<bigint>")
+
+    def turn(column: str) -> Column:
+        """The number of closures after which an airport is closed; null if it is no hub."""
+        return F.nullifzero(F.array_position(closing_order, F.col(column))).cast("int")
+
+    def bit(column: str) -> Column:
+        return F.zeroifnull(F.call_function("shiftleft", F.lit(1).cast("bigint"), turn(column) - 1))
+
+    pairs = materialize(served_pairs(graph).select("src", "dst"))
+    labels = component_labels(pairs.where(turn("src").isNull() & turn("dst").isNull()))
+    touches = union_all(
+        [graph.nodes().select("node", bit("node").alias("mask"))]
+        + [pairs.select(F.col(end).alias("node"), bit(other).alias("mask")).where("mask != 0") for end, other in (("src", "dst"), ("dst", "src"))]
+    )
+    pieces = (
+        touches.groupBy("node")
+        .agg(F.bit_or("mask").alias("mask"))
+        .join(labels, "node", "left")
+        .groupBy(F.coalesce("label", "node").alias("label"))
+        .agg(F.bit_or("mask").alias("mask"), F.count("*").alias("size"))
+    )
+    kinds = materialize(
+        pieces.groupBy("mask", turn("label").alias("turn")).agg(
+            F.count("*").alias("n_pieces"), F.sum("size").alias("size"), F.max("size").alias("largest")
+        )
+    )
+    linked = [F.zeroifnull(F.bit_or(F.when(F.getbit("mask", F.lit(hub)) == 1, F.col("mask")))) for hub in range(len(hub_ids))]
+    links = kinds.agg(F.count("*"), F.array(*linked)).first()[1]
+
+    scenarios = [
+        F.struct(
+            F.lit(n_closed).alias("n_closed"),
+            F.coalesce(*[F.when(F.col("mask").bitwiseAND(group) != 0, group) for group in _open_groups(links, n_closed)], F.lit(0)).cast("bigint").alias("group"),
+        )
+        for n_closed in range(len(hub_ids) + 1)
+    ]
+    joined = F.col("group") != 0
+    components = (
+        kinds.select("*", F.inline(F.array(*scenarios)))
+        .where(F.isnull("turn") | (F.col("turn") > F.col("n_closed")))
+        .groupBy("n_closed", "group")
+        .agg(
+            F.when(joined, 1).otherwise(F.sum("n_pieces")).alias("n_components"),
+            F.when(joined, F.sum("size")).otherwise(F.max("largest")).alias("largest"),
+        )
+    )
+    lost_at = F.least(turn("dep_airport_id"), turn("arr_airport_id")).alias("lost_at")
+    losses = graph.edges().groupBy(lost_at).count().select(F.explode(F.sequence("lost_at", F.lit(len(hub_ids)))).alias("n_closed"), "count")
+    every_scenario = kinds.sparkSession.range(len(hub_ids) + 1).select(F.col("id").cast("int").alias("n_closed"))
+    return (
+        union_all([components, losses, every_scenario])
+        .groupBy("n_closed")
+        .agg(
+            F.get(closing_order, F.col("n_closed") - 1).alias("closed_airport_id"),
+            F.zeroifnull(F.sum("count")).alias("edges_lost"),
+            F.zeroifnull(F.sum("n_components")).alias("n_components"),
+            F.zeroifnull(F.max("largest")).alias("largest_component"),
+        )
+    )
+
+
+def _open_groups(links: list[int], n_closed: int) -> list[int]:
+    """Masks of the groups of open hubs that are connected, given the mask of hubs each hub is linked to."""
+    groups: list[int] = []
+    for link in links[n_closed:]:
+        group = link >> n_closed << n_closed
+        group |= sum(other for other in groups if other & group)
+        groups = [*(other for other in groups if not other & group), group]
+    return groups
+
+
+def single_points_of_failure(graph: RouteGraph) -> DataFrame:
+    """The airports whose closure splits their component: into ``n_pieces``, with ``n_cut_off`` outside the largest.
+
+    Depth-first search is sequential, so this follows Tarjan and Vishkin (1985). In a spanning tree,
+    each airport stands for the edge to its parent, and two such edges are linked if they lie on a
+    common cycle. The resulting components are the *blocks*, which no single closure splits. An
+    airport separates exactly the different blocks that meet at it.
+    """
+    pairs = materialize(served_pairs(graph).select("src", "dst"))
+    tree = _breadth_first_tree(pairs).select("node", "path", F.get("path", F.size("path") - 2).alias("parent"))
+    paths = tree.select("node", "path")
+    ends = pairs.join(paths.toDF("src", "src_path"), "src").join(paths.toDF("dst", "dst_path"), "dst")
+    # ``fork`` is the length of the two ends' common path. In this tree only tree edges join a node to an ancestor.
+    crossings = materialize(
+        ends.withColumn("fork", F.size(F.array_intersect("src_path", "dst_path")))
+        .where(F.col("fork") < F.least(F.size("src_path"), F.size("dst_path")))
+        .select("src", "dst", "fork")
+    )
+    forks = crossings.select(F.explode(F.array("src", "dst")).alias("node"), "fork").groupBy("node").agg(F.min("fork").alias("fork"))
+    subtrees = materialize(
+        tree.join(forks, "node", "left")
+        .select("path", "fork", F.posexplode("path").alias("depth", "node"))
+        .groupBy("node", "depth", F.get("path", F.col("depth") - 1).alias("parent"), F.get("path", 0).alias("root"))
+        .agg(F.count("*").alias("size"), F.min("fork").alias("fork"))
+    )
+    bypassing = subtrees.where(F.col("fork") < F.col("depth")).select(F.col("node").alias("src"), F.col("parent").alias("dst"))
+    labels = component_labels(union_all([crossings, bypassing]))
+    blocks = materialize(subtrees.join(labels, "node", "left").withColumn("block", F.coalesce("label", "node")))
+
+    hanging = (
+        blocks.groupBy(F.col("parent").alias("node"), "root", "block")
+        .agg(F.sum("size").alias("size"))
+        .where(F.isnotnull("node"))
+        .join(blocks.select("node", "block"), ["node", "block"], "left_anti")
+        .groupBy("node", "root")
+        .agg(F.count("*").alias("n_below"), F.sum("size").alias("below"), F.max("size").alias("largest"))
+    )
+    others = blocks.where(F.isnull("parent")).select("root", (F.col("size") - 1).alias("others"))
+    above = F.col("others") - F.col("below")
+    return (
+        hanging.join(others, "root")
+        .select(
+            F.col("node").alias("airport_id"),
+            (F.col("n_below") + (above > 0).cast("int")).alias("n_pieces"),
+            (F.col("others") - F.greatest("largest", above)).alias("n_cut_off"),
+        )
+        .where(F.col("n_pieces") > 1)
+    )
+
+
+def _breadth_first_tree(pairs: DataFrame) -> DataFrame:
+    """``node, path``: a shortest path to each linked node from the best-connected node of its component."""
+    arcs = pairs.union(pairs.select("dst", "src"))
+    nodes = arcs.groupBy(F.col("src").alias("node")).count()
+    roots = component_labels(pairs).join(nodes, "node").groupBy("label").agg(F.max(F.struct("count", "node"))["node"].alias("node"))
+    path = F.coalesce(own("path"), F.array_append(F.min("path"), F.col("node")))
+    with adjacency(with_stays(arcs, nodes.select("node"))) as network:
+
+        def grow(tree: DataFrame) -> DataFrame:
+            offers = network.send(tree).where(F.col("stay") | F.col("changed"))
+            return offers.groupBy("node").agg(path.alias("path"), (~F.max("stay")).alias("changed"))
+
+        start = materialize(roots.select("node", F.array("node").alias("path"), F.lit(True).alias("changed")))
+        return until_stable(start, repeat(grow, _STEPS_PER_SAVE))
+
+
+def new_route_value(
+    graph: RouteGraph,
+    regions: DataFrame,
+    k: int = 20,
+    bridges: int = 10,
+    sources: int | None = 512,
+    broadcast_arcs: int = BROADCAST_ARCS,
+) -> DataFrame:
+    """The ``k`` unserved routes between regions that would take the most journeys off a bridge airport.
+
+    ``regions`` holds ``airport_id`` and its region. The ``bridges`` are the airports of the highest
+    betweenness. A direct route between two neighbours of a bridge shortens every fewest-flight
+    journey that now runs from one through the bridge to the other, so the bridge's betweenness falls
+    by at least that number, the route's ``relief``. Journeys are counted from a sample of ``sources``
+    airports and scaled up, or from all if it is None.
+    """
+    arcs = stage(graph.neighbours())
+    chosen, scale = choose_sources(arcs.rows, sources)
+    visits = materialize(path_table(arcs, chosen.rows, broadcast_arcs))
+    loads = visits.groupBy(F.col("node").alias("bridge_id")).agg(F.sum("dependency").alias("load")).where("load > 0")
+    busiest = materialize(top_k(loads, F.round("load", 6), bridges, ["bridge_id"]))
+
+    at_bridge = visits.withColumnRenamed("node", "bridge_id").join(busiest, "bridge_id").select(
+        "source", "bridge_id", F.struct("hops", "paths", "dependency").alias("bridge")
+    )
+    spokes = arcs.rows.toDF("bridge_id", "node").join(busiest, "bridge_id").join(regions.toDF("node", "region").dropna(), "node")
+    inbound = F.col("hops") < F.col("bridge.hops")
+    # A source's journeys in from one neighbour and out to another number ``factor`` of the one times that of the other.
+    factor = F.when(inbound, F.col("paths")).otherwise((1 + F.col("dependency")) / F.col("paths"))
+    partners = F.when(inbound, F.col("bridge.dependency") / F.col("bridge.paths")).otherwise(F.col("bridge.paths"))
+    passages = materialize(
+        visits.join(materialize(spokes), "node")
+        .join(materialize(at_bridge.where("bridge.dependency > 0")), ["source", "bridge_id"])
+        .where(F.col("hops") != F.col("bridge.hops"))
+        .select("source", "bridge_id", "node", "region", inbound.alias("inbound"), factor.alias("factor"), (factor * partners).alias("flow"))
+    )
+    flows = materialize(passages.groupBy("bridge_id", "node").agg(F.sum("flow").alias("flow")))
+
+    def best_routes(gateways: DataFrame) -> DataFrame:
+        used = passages.join(gateways.select("bridge_id", "node"), ["bridge_id", "node"], "left_semi")
+        sides = [
+            used.where(F.col("inbound") == (side == "in")).select("source", "bridge_id", F.struct("node", "region", "factor").alias(side))
+            for side in ("in", "out")
+        ]
+        routes = (
+            spread(sides[0], "source", "bridge_id")
+            .join(sides[1], ["source", "bridge_id"])
+            .where(F.col("in.region") != F.col("out.region"))
+            .groupBy(*unordered_pair("in.node", "out.node", ("src", "dst")), "bridge_id")
+            .agg(F.round(F.sum(F.col("in.factor") * F.col("out.factor")), 6).alias("journeys"))
+            .join(arcs.rows, ["src", "dst"], "left_anti")
+        )
+        return top_k(first_per_group(routes, ["src", "dst"], [F.desc("journeys"), "bridge_id"], 1), "journeys", k, ["src", "dst"])
+
+    # No route relieves a bridge of more than either end passes through it. The busiest ends therefore
+    # set a bar, and only the ends that reach it can improve on them.
+    trial = stage(best_routes(first_per_group(flows, ["bridge_id"], [F.desc("flow"), "node"], 2 * k)), bar=F.min("journeys"))
+    bar = trial.metrics["bar"] if 0 < k == trial.count else 0.0
+    proposals = best_routes(flows.where(F.round("flow", 5) >= round(bar, 5) - 1e-5)).join(busiest, "bridge_id")
+    for end, name in (("src", "airport1"), ("dst", "airport2"), ("bridge_id", "bridge")):
+        proposals = proposals.join(graph.airports.select(F.col("airport_id").alias(end), F.col("name").alias(name)), end)
+    proposals = proposals.select(
+        F.col("src").alias("airport1_id"),
+        "airport1",
+        F.col("dst").alias("airport2_id"),
+        "airport2",
+        "bridge_id",
+        "bridge",
+        (F.col("journeys") * (scale / 2)).alias("relief"),
+        F.round(F.col("journeys") / F.col("load"), 9).alias("relief_share"),
+    )
+    return top_k(proposals, "relief", k, ["airport1_id", "airport2_id"])

@@ -1,0 +1,26 @@
+"""Submit independent Spark actions side by side, so that one's last tasks do not leave the cluster idle."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+K = TypeVar("K")
+T = TypeVar("T")
+
+_MAX_ACTIONS = 8
+
+
+def run_together(spark: SparkSession, actions: Mapping[K, Callable[[], T]]) -> dict[K, T]:
+    """Run the actions in the caller's job group and context, and return their results by name."""
+    with ThreadPoolExecutor(_MAX_ACTIONS) as pool:
+        running = {
+            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for name, action in actions.items()
+        }
+        return {name: future.result() for name, future in running.items()}

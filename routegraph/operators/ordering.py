@@ -1,0 +1,93 @@
+"""Top-k, numbering and running totals that never move a table through one task.
+
+A window without a partition would. Here Spark sorts into range partitions, each partition works
+alone, and only one number per partition is combined.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from routegraph.operators.skew import attach
+from routegraph.sources.scratch import materialize
+
+Order = Sequence[Column | str]
+
+# monotonically_increasing_id counts the rows of a partition in its lowest 33 bits.
+_ROW_MASK = (1 << 33) - 1
+
+
+def top_k(rows: DataFrame, score: Column | str, k: int | None, tie_break: Order = ()) -> DataFrame:
+    """The ``k`` rows with the highest score, or all if ``k`` is None; ties ascend by ``tie_break``."""
+    ranked = rows.orderBy(F.desc(score), *tie_break)
+    return ranked if k is None else ranked.limit(k)
+
+
+def first_per_group(rows: DataFrame, group: Sequence[str], order: Order, k: int, name: str = "position") -> DataFrame:
+    """The first ``k`` rows of each group, numbered from 1.
+
+    Spark applies a small constant limit in every map task, so a huge group shuffles ``k`` rows per task.
+    """
+    position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    return rows.withColumn(name, position).where(F.col(name) <= k)
+
+
+def number_sorted(sorted_rows: DataFrame, name: str) -> DataFrame:
+    """Number the rows of a sorted DataFrame from 1, without gaps."""
+    placed = _place(sorted_rows)
+    before = _totals_before(placed, {name: F.lit(1)})[name]
+    return placed.select((before + F.col("_position").bitwiseAND(_ROW_MASK) + 1).alias(name), *sorted_rows.columns)
+
+
+def number_rows(rows: DataFrame, order: Order, name: str, within: Sequence[str] = ()) -> DataFrame:
+    """Number rows from 1 in ``order``, starting again for each value of ``within``."""
+    if not within:
+        return number_sorted(rows.orderBy(*order), name)
+    placed = _place(rows.orderBy(*within, *order))
+    return number_across_runs(placed, within, "_run", "_position", name).select(name, *rows.columns)
+
+
+def number_across_runs(rows: DataFrame, group: Sequence[str], run: str, position: str, name: str) -> DataFrame:
+    """Number each group from 1, given that it lies in ordered runs of consecutive positions."""
+    runs = rows.groupBy(*group, run).agg(F.count("*").alias("_size"), F.max(position).alias("_last"))
+    through = F.sum("_size").over(Window.partitionBy(*group).orderBy(run))
+    shifts = materialize(runs.select(*group, run, (through - F.col("_last")).alias("_shift")))
+    return rows.join(shifts, [*group, run]).withColumn(name, F.col(position) + F.col("_shift")).drop("_shift")
+
+
+def running_totals(rows: DataFrame, order: Order, totals: Mapping[str, Column]) -> DataFrame:
+    """Add, for each integer expression in ``totals``, its sum over the rows up to and including this one."""
+    placed = _place(rows.orderBy(*order))
+    before = _totals_before(placed, totals)
+    so_far = Window.partitionBy("_run").orderBy("_position")
+    return placed.select(
+        *rows.columns, *[(before[name] + F.sum(value).over(so_far)).alias(name) for name, value in totals.items()]
+    )
+
+
+def rank_descending(rows: DataFrame, value: str, name: str) -> DataFrame:
+    """Add 1 plus the number of rows with a higher ``value``. Reads ``rows`` twice."""
+    ties = rows.groupBy(value).agg(F.count("*").alias("_ties"))
+    ranks = running_totals(ties, [F.desc(value)], {"_through": F.col("_ties")})
+    return attach(rows, ranks.select(value, (F.col("_through") - F.col("_ties") + 1).alias(name)), [value])
+
+
+def _place(sorted_rows: DataFrame) -> DataFrame:
+    # Range boundaries are sampled anew at each evaluation, so positions only hold once written.
+    return materialize(sorted_rows.withColumns({"_run": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}))
+
+
+def _totals_before(placed: DataFrame, totals: Mapping[str, Column]) -> dict[str, Column]:
+    """For each expression, its sum over all earlier runs. One row per partition is collected."""
+    sums = placed.groupBy("_run").agg(*[F.sum(value).alias(name) for name, value in totals.items()]).collect()
+    n_runs = max((row["_run"] for row in sums), default=0) + 1
+    before = {}
+    for name in totals:
+        per_run = {row["_run"]: row[name] or 0 for row in sums}
+        offsets = accumulate((per_run.get(run, 0) for run in range(n_runs)), initial=0)
+        before[name] = F.get(F.expr(f"array({', '.join(f'{offset}L' for offset in offsets)})"), "_run")
+    return before

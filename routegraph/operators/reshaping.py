@@ -1,0 +1,29 @@
+"""Small helpers that assemble report tables from aggregates."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Sequence
+from functools import reduce
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+
+def union_all(tables: Iterable[DataFrame]) -> DataFrame:
+    """Stack tables by column name; a column that a table lacks is null in its rows."""
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
+
+
+def metric_rows(rows: DataFrame, **metrics: Column) -> DataFrame:
+    """Evaluate aggregates in one pass and list them as ``metric, value`` rows."""
+    totals = rows.agg(*[metric.alias(name) for name, metric in metrics.items()])
+    return totals.unpivot([], list(metrics), "metric", "value")
+
+
+def literal_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:
+    """A few rows as a table. Unlike a plain list, an Arrow table needs no Python workers to be read."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema))
+    return spark.createDataFrame(table, schema)

@@ -1,0 +1,41 @@
+"""Join shapes that keep a hot key from landing in one task."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def attach(rows: DataFrame, per_key: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join an aggregate with one row per key back onto rows, in place of a window over the key.
+
+    Adaptive execution splits a skewed join partition only if both sides come straight from a shuffle,
+    which an aggregate on the join key does not. Rebalancing it first also reveals its true size, so
+    that a small one is broadcast.
+    """
+    return rows.join(per_key.hint("rebalance"), list(key), how)
+
+
+def spread(rows: DataFrame, *key: Column | str) -> DataFrame:
+    """Hash-partition rows at full width, ahead of work that is far larger than the rows themselves.
+
+    Spark sizes partitions by their bytes, and would hand a small input with a large fan-out to few tasks.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
+
+
+def shard_count(group_size: Column | str, rows_per_shard: int) -> Column:
+    """The number of shards that cuts a group into pieces of about ``rows_per_shard``."""
+    return F.greatest(F.ceil(F.try_divide(group_size, F.lit(rows_per_shard))), F.lit(1))
+
+
+def one_shard(member: Column | str, shards: Column) -> Column:
+    """The shard in which a member of a split group lies."""
+    return F.pmod(F.xxhash64(member), shards)
+
+
+def every_shard(shards: Column) -> Column:
+    """Copies a row to each shard of a split group, so that it still meets every member."""
+    return F.explode(F.sequence(F.lit(0).cast("bigint"), shards - 1))

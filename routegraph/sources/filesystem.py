@@ -1,0 +1,50 @@
+"""The few folder operations that DataFrames lack, on any file system Spark can reach."""
+
+from __future__ import annotations
+
+import uuid
+from dataclasses import dataclass
+
+from pyspark.sql import SparkSession
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder; none if the folder does not exist."""
+    system, location = _locate(spark, folder)
+    if not system.exists(location):
+        return []
+    return sorted(entry.getPath().getName() for entry in system.listStatus(location))
+
+
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file, which appears all at once on object stores too."""
+    system, location = _locate(spark, path)
+    system.create(location, False).close()
+
+
+@dataclass(frozen=True)
+class OwnFolder:
+    """A uniquely named folder that this run created: the only kind the library ever removes."""
+
+    spark: SparkSession
+    path: str
+
+    @classmethod
+    def create(cls, spark: SparkSession, parent: str, purpose: str) -> OwnFolder:
+        """Create a folder inside ``parent`` that lasts until the application ends."""
+        path = f"{parent.rstrip('/')}/routegraph-{purpose}-{uuid.uuid4().hex}"
+        system, location = _locate(spark, path)
+        system.mkdirs(location)
+        system.deleteOnExit(location)
+        return cls(spark, path)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        system, location = _locate(self.spark, self.path)
+        system.delete(location, True)
+        system.cancelDeleteOnExit(location)

@@ -1,0 +1,89 @@
+"""Intermediate results, written as Parquet under the cluster's ``spark.checkpoint.dir``.
+
+A written table survives the loss of any executor and cuts lineage. Unlike an RDD checkpoint it can
+be read column by column, and it tells the planner its true size, so Spark broadcasts it only when
+it really is small.
+"""
+
+from __future__ import annotations
+
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from dataclasses import dataclass
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from routegraph.sources.filesystem import OwnFolder
+
+_SCOPE: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors share. Only a local session falls back on a temporary one."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="routegraph-"))
+    return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new shared folder that lasts as long as the application or the enclosing :func:`scratch_scope`."""
+    return _new_folder(spark, purpose).path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free all intermediate results of a block at its end, as an application that runs for long must."""
+    folders: list[OwnFolder] = []
+    token = _SCOPE.set(folders)
+    try:
+        yield
+    finally:
+        _SCOPE.reset(token)
+        for folder in folders:
+            folder.remove()
+
+
+def _new_folder(spark: SparkSession, purpose: str) -> OwnFolder:
+    folder = OwnFolder.create(spark, shared_folder(spark), purpose)
+    if (scope := _SCOPE.get()) is not None:
+        scope.append(folder)
+    return folder
+
+
+@dataclass(frozen=True)
+class Staged:
+    """Written rows, with their count and the aggregates gathered while writing them."""
+
+    rows: DataFrame
+    count: int
+    metrics: dict[str, Any]
+    folder: OwnFolder
+
+    def discard(self) -> None:
+        """Free the storage. Nothing derived from ``rows`` can be computed afterwards."""
+        self.folder.remove()
+
+
+def stage(rows: DataFrame, **metrics: Column) -> Staged:
+    """Compute ``rows`` once, evaluating the aggregates in ``metrics`` in the same pass."""
+    spark = rows.sparkSession
+    folder = _new_folder(spark, "stage")
+    observation = Observation()
+    aggregates = [metric.alias(name) for name, metric in metrics.items()]
+    rows.observe(observation, F.count("*").alias("_count"), *aggregates).write.mode("append").parquet(folder.path)
+    observed = dict(observation.get)
+    return Staged(spark.read.schema(rows.schema).parquet(folder.path), observed.pop("_count"), observed, folder)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, for a result that is read several times."""
+    return stage(rows).rows
