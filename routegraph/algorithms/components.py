@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
+import math
+from functools import partial
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from routegraph.algorithms.iteration import adjacency, own, repeat, until_stable, with_stays
+from routegraph.algorithms import forest
+from routegraph.algorithms.iteration import adjacency, lot, own, repeat, until_stable, with_stays
 from routegraph.functions.routes import unordered_pair
 from routegraph.graph import AIRPORT, RouteGraph
-from routegraph.operators.skew import attach
+from routegraph.operators.skew import attach, shuffle_width
 from routegraph.sources.scratch import materialize, stage
 
+cloudpickle.register_pickle_by_value(forest)
+
+MIN_LINKS_PER_TASK = 20_000
 _ENDS = ("src", "dst")
 _STEPS_PER_SAVE = 3
 
@@ -48,23 +55,23 @@ def served_pairs(graph: RouteGraph) -> DataFrame:
 def component_labels(links: DataFrame) -> DataFrame:
     """``node, label`` for the ends of undirected ``src, dst`` links; a label is some node of the component.
 
-    Each node takes the name of its neighbour with the lowest hash, and the links are rewritten under
-    these names. That shrinks the graph by a constant factor whatever its shape, so even a long chain
-    needs only logarithmically many passes (Bögeholz, Brand and Todor, ICDE 2020).
+    Links are dealt out evenly, whatever their ends, and each task reduces its share to stars. A node
+    then takes the name of the first of its stars' centres in a random order, and the stars are rewritten
+    under these names. That shrinks the graph by at least a constant factor whatever its shape, so even a
+    long chain needs only logarithmically many passes (Bögeholz, Brand and Todor, ICDE 2020).
     """
     remaining = stage(links.select(*_ENDS))
     renamings = []
-    for level in count():
-        closed = F.array(*[F.struct(F.col(node).alias("node"), F.col(other).alias("other")) for node in _ENDS for other in _ENDS])
-        choices = remaining.rows.select(F.inline(closed)).groupBy("node").agg(F.min_by("other", _lot(level, "other")).alias("label"))
-        # Following the chosen neighbour's own choice merges more per pass.
-        renamings.append(materialize(_compose(choices, choices)))
-        renamed = _relabel(remaining.rows, renamings[-1]).select(*unordered_pair(*_ENDS, _ENDS))
-        done, remaining = remaining, stage(renamed.distinct())
+    while remaining.count:
+        n_tasks = min(math.ceil(remaining.count / MIN_LINKS_PER_TASK), shuffle_width(links.sparkSession))
+        reduce_share = partial(forest.stars, len(renamings))
+        stars = stage(remaining.rows.repartition(n_tasks, *_ENDS).mapInArrow(reduce_share, "node bigint, centre bigint, lot bigint"))
+        renamings.append(materialize(stars.rows.groupBy("node").agg(F.min_by("centre", "lot").alias("label"))))
+        renamed = _relabel(stars.rows.drop("lot").toDF(*_ENDS), renamings[-1])
+        done, remaining = remaining, stage(renamed.select(*unordered_pair(*_ENDS, _ENDS)).distinct())
         done.discard()
-        if not remaining.count:
-            break
-    labels = renamings.pop()
+        stars.discard()
+    labels = renamings.pop() if renamings else remaining.rows.toDF("node", "label")
     while renamings:
         labels = _compose(renamings.pop(), labels)
     return labels
@@ -77,11 +84,6 @@ def name_groups(nodes: DataFrame, labels: DataFrame) -> DataFrame:
     return attach(members, groups, ["label"]).drop("label")
 
 
-def _lot(draw: int, node: str) -> Column:
-    """A repeatable random order of the nodes. Hashing one 64-bit id is one-to-one, so there are no ties."""
-    return F.xxhash64(F.lit(draw), node)
-
-
 def _compose(first: DataFrame, then: DataFrame) -> DataFrame:
     """Apply one ``node, label`` renaming after another; a name that is not listed stays."""
     renamed = attach(first, then.toDF("label", "next"), ["label"], "left")
@@ -122,7 +124,7 @@ def _first_relatives(arcs: DataFrame, draw: int) -> DataFrame:
     """``node, ancestor, descendant``: the first node in the draw that reaches it, and that it reaches."""
     ways = {"ancestor": "forward", "descendant": "backward"}
     nodes = arcs.select(F.col("src").alias("node")).distinct()
-    firsts = {kin: F.min_by(kin, F.when(F.col("stay") | F.col(way), _lot(draw, kin))) for kin, way in ways.items()}
+    firsts = {kin: F.min_by(kin, F.when(F.col("stay") | F.col(way), lot(draw, kin))) for kin, way in ways.items()}
     changed = (firsts["ancestor"] != own("ancestor")) | (firsts["descendant"] != own("descendant"))
     with adjacency(with_stays(arcs, nodes)) as network:
 

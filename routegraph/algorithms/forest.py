@@ -1,0 +1,45 @@
+"""The per-task step of connected components: reduce a share of the links to stars.
+
+This module is sent to the executors by value, so it imports nothing from the library.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
+
+# Bounds a task's memory, at two million links for Spark's default Arrow batches.
+_BATCHES_AT_ONCE = 200
+_ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+
+
+def stars(draw: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``node, centre, lot``: of the nodes that these links connect a node with, the one of the lowest lot."""
+    while chunk := list(islice(batches, _BATCHES_AT_ONCE)):
+        links = pa.Table.from_batches(chunk)
+        ends = np.concatenate([links["src"].to_numpy(), links["dst"].to_numpy()])
+        lots, first, places = np.unique(_lots(ends, draw), return_index=True, return_inverse=True)
+        centres = _lowest_connected(len(lots), *np.split(places, 2))
+        yield pa.record_batch({"node": ends[first], "centre": ends[first][centres], "lot": lots[centres]})
+
+
+def _lots(ids: np.ndarray, draw: int) -> np.ndarray:
+    """A repeatable random order of the ids. Every step is one-to-one, so there are no ties."""
+    mixed = ids.view(np.uint64)
+    for _ in range(3):
+        mixed = ((mixed ^ (mixed >> np.uint64(31))) + np.uint64(draw)) * _ODD_MULTIPLIER
+    return mixed.view(np.int64)
+
+
+def _lowest_connected(n_nodes: int, src: np.ndarray, dst: np.ndarray) -> np.ndarray:
+    parent = np.arange(n_nodes)
+    while src.size:
+        np.minimum.at(parent, np.maximum(src, dst), np.minimum(src, dst))
+        while not np.array_equal(grandparent := parent[parent], parent):
+            parent = grandparent
+        apart = parent[src] != parent[dst]
+        src, dst = parent[src][apart], parent[dst][apart]
+    return parent

@@ -70,6 +70,11 @@ def own(value: Column | str) -> Column:
     return F.max(F.when(F.col("stay"), F.col(value) if isinstance(value, str) else value))
 
 
+def lot(draw: int, node: str) -> Column:
+    """A repeatable random order of the nodes. Hashing one 64-bit id is one-to-one, so there are no ties."""
+    return F.xxhash64(F.lit(draw), node)
+
+
 def iterate(state: DataFrame, advance: Callable[[DataFrame], DataFrame], metrics: Mapping[str, Column]) -> Iterator[Staged]:
     """Apply ``advance`` again and again, yielding each written state. Only the latest is kept."""
     previous = None

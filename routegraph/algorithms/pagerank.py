@@ -7,6 +7,7 @@ Scores are not normalised, and an airport without departures passes nothing on.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,22 +16,23 @@ from routegraph.algorithms.iteration import Adjacency, adjacency, iterate, own,
 from routegraph.graph import RouteGraph
 from routegraph.operators.ordering import top_k
 from routegraph.operators.skew import attach
-from routegraph.sources.scratch import materialize, stage
+from routegraph.sources.scratch import materialize
 
-STEPS_PER_SAVE = 10
+# A multiple of the short cycle lengths, so that error circling through 2, 3, 4 or 6 airports is back in phase.
+STEPS_PER_SAVE = 12
+# The rates that are cancelled one after another, as fractions of the slowest possible one.
+_EXTRAPOLATED_RATES = (1.0, 0.7, 0.4, 0.15)
 
 
 def pagerank_scores(graph: RouteGraph, damping: float = 0.85, iterations: int = 20) -> DataFrame:
     """``node, score`` after a fixed number of iterations from ``1 - damping``."""
     scores = graph.nodes().withColumn("score", F.lit(1.0 - damping))
-    saved = None
+    lengths = [min(STEPS_PER_SAVE, iterations - done) for done in range(0, iterations, STEPS_PER_SAVE)]
     with adjacency(_shares(graph)) as arcs:
-        for done in range(0, iterations, STEPS_PER_SAVE):
-            advance = repeat(lambda state: _step(arcs, state, damping), min(STEPS_PER_SAVE, iterations - done))
-            previous, saved = saved, stage(advance(scores).select("node", "score"))
-            scores = saved.rows
-            if previous:
-                previous.discard()
+        step = partial(_step, arcs, damping)
+        saved = iterate(scores, lambda state: repeat(step, lengths.pop())(state).drop("previous"), {})
+        while lengths:
+            scores = next(saved).rows
     return scores
 
 
@@ -45,10 +47,20 @@ def refine_scores(graph: RouteGraph, scores: DataFrame, damping: float = 0.85) -
     """Move ``node, score`` ever closer to the fixed point, ``STEPS_PER_SAVE`` iterations at a time.
 
     Yields the scores and the largest relative change that their last iteration made.
+
+    Error in a nearly closed region fades at almost the damping rate. Extrapolating from two saved
+    states cancels error of a known rate (Haveliwala et al., 2003), which saves a third of the iterations.
     """
-    change = F.max(F.abs(F.col("score") - F.col("previous")) / F.col("score"))
+    rates = (share * damping**STEPS_PER_SAVE for share in _EXTRAPOLATED_RATES)
+    change = F.max(F.abs(F.col("score") - F.col("previous")) / F.greatest("score", F.lit(1.0 - damping)))
     with adjacency(_shares(graph)) as arcs:
-        advance = repeat(lambda state: _step(arcs, state, damping), STEPS_PER_SAVE)
+        steps = repeat(partial(_step, arcs, damping), STEPS_PER_SAVE)
+
+        def advance(state: DataFrame) -> DataFrame:
+            if "earlier" in state.columns and (rate := next(rates, 0.0)):
+                state = state.withColumn("score", (F.col("score") - rate * F.col("earlier")) / (1.0 - rate))
+            return steps(state).join(state.select("node", F.col("score").alias("earlier")), "node")
+
         for staged in iterate(scores, advance, {"change": change}):
             yield staged.rows.select("node", "score"), staged.metrics["change"] or 0.0
 
@@ -61,7 +73,7 @@ def _shares(graph: RouteGraph) -> DataFrame:
     return with_stays(shares, graph.nodes())
 
 
-def _step(arcs: Adjacency, scores: DataFrame, damping: float) -> DataFrame:
+def _step(arcs: Adjacency, damping: float, scores: DataFrame) -> DataFrame:
     received = F.zeroifnull(F.sum(F.col("score") * F.col("share")))
     return (
         arcs.send(scores.select("node", "score"))

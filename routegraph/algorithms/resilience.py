@@ -1,20 +1,16 @@
-"""What happens to the network when airports close, and which new routes would make it less fragile."""
+"""What happens to the network when airports close."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from routegraph.algorithms.betweenness import BROADCAST_ARCS, choose_sources, path_table
 from routegraph.algorithms.components import component_labels, served_pairs
 from routegraph.algorithms.iteration import adjacency, own, repeat, until_stable, with_stays
-from routegraph.functions.routes import unordered_pair
 from routegraph.graph import RouteGraph
 from routegraph.operators.degrees import largest_airports
-from routegraph.operators.ordering import first_per_group, top_k
 from routegraph.operators.reshaping import union_all
-from routegraph.operators.skew import attach, spread
-from routegraph.sources.scratch import materialize, stage
+from routegraph.sources.scratch import materialize
 
 _MAX_HUBS = 62
 _STEPS_PER_SAVE = 4
@@ -40,10 +36,9 @@ def hub_closure_impact(graph: RouteGraph, hubs: int = 10) -> DataFrame:
 
     pairs = materialize(served_pairs(graph).select("src", "dst"))
     labels = component_labels(pairs.where(turn("src").isNull() & turn("dst").isNull()))
-    touches = union_all(
-        [graph.nodes().select("node", bit("node").alias("mask"))]
-        + [pairs.select(F.col(end).alias("node"), bit(other).alias("mask")).where("mask != 0") for end, other in (("src", "dst"), ("dst", "src"))]
-    )
+    # A link between two hubs belongs to the one that closes later, so no closed hub ever joins open ones.
+    to_hubs = pairs.union(pairs.select("dst", "src")).where(turn("dst") < F.coalesce(turn("src"), F.lit(hubs + 1)))
+    touches = graph.nodes().select("node", bit("node").alias("mask")).union(to_hubs.select("src", bit("dst")))
     pieces = (
         touches.groupBy("node")
         .agg(F.bit_or("mask").alias("mask"))
@@ -165,77 +160,3 @@ def _breadth_first_tree(pairs: DataFrame) -> DataFrame:
 
         start = materialize(roots.select("node", F.array("node").alias("path"), F.lit(True).alias("changed")))
         return until_stable(start, repeat(grow, _STEPS_PER_SAVE))
-
-
-def new_route_value(
-    graph: RouteGraph,
-    regions: DataFrame,
-    k: int = 20,
-    bridges: int = 10,
-    sources: int | None = 512,
-    broadcast_arcs: int = BROADCAST_ARCS,
-) -> DataFrame:
-    """The ``k`` unserved routes between regions that would take the most journeys off a bridge airport.
-
-    ``regions`` holds ``airport_id`` and its region. The ``bridges`` are the airports of the highest
-    betweenness. A direct route between two neighbours of a bridge shortens every fewest-flight
-    journey that now runs from one through the bridge to the other, so the bridge's betweenness falls
-    by at least that number, the route's ``relief``. Journeys are counted from a sample of ``sources``
-    airports and scaled up, or from all if it is None.
-    """
-    arcs = stage(graph.neighbours())
-    chosen, scale = choose_sources(arcs.rows, sources)
-    visits = materialize(path_table(arcs, chosen.rows, broadcast_arcs))
-    loads = visits.groupBy(F.col("node").alias("bridge_id")).agg(F.sum("dependency").alias("load")).where("load > 0")
-    busiest = materialize(top_k(loads, F.round("load", 6), bridges, ["bridge_id"]))
-
-    at_bridge = visits.withColumnRenamed("node", "bridge_id").join(busiest, "bridge_id").select(
-        "source", "bridge_id", F.struct("hops", "paths", "dependency").alias("bridge")
-    )
-    spokes = arcs.rows.toDF("bridge_id", "node").join(busiest, "bridge_id").join(regions.toDF("node", "region").dropna(), "node")
-    inbound = F.col("hops") < F.col("bridge.hops")
-    # A source's journeys in from one neighbour and out to another number ``factor`` of the one times that of the other.
-    factor = F.when(inbound, F.col("paths")).otherwise((1 + F.col("dependency")) / F.col("paths"))
-    partners = F.when(inbound, F.col("bridge.dependency") / F.col("bridge.paths")).otherwise(F.col("bridge.paths"))
-    passages = materialize(
-        visits.join(materialize(spokes), "node")
-        .join(materialize(at_bridge.where("bridge.dependency > 0")), ["source", "bridge_id"])
-        .where(F.col("hops") != F.col("bridge.hops"))
-        .select("source", "bridge_id", "node", "region", inbound.alias("inbound"), factor.alias("factor"), (factor * partners).alias("flow"))
-    )
-    flows = materialize(passages.groupBy("bridge_id", "node").agg(F.sum("flow").alias("flow")))
-
-    def best_routes(gateways: DataFrame) -> DataFrame:
-        used = passages.join(gateways.select("bridge_id", "node"), ["bridge_id", "node"], "left_semi")
-        sides = [
-            used.where(F.col("inbound") == (side == "in")).select("source", "bridge_id", F.struct("node", "region", "factor").alias(side))
-            for side in ("in", "out")
-        ]
-        routes = (
-            spread(sides[0], "source", "bridge_id")
-            .join(sides[1], ["source", "bridge_id"])
-            .where(F.col("in.region") != F.col("out.region"))
-            .groupBy(*unordered_pair("in.node", "out.node", ("src", "dst")), "bridge_id")
-            .agg(F.round(F.sum(F.col("in.factor") * F.col("out.factor")), 6).alias("journeys"))
-            .join(arcs.rows, ["src", "dst"], "left_anti")
-        )
-        return top_k(first_per_group(routes, ["src", "dst"], [F.desc("journeys"), "bridge_id"], 1), "journeys", k, ["src", "dst"])
-
-    # No route relieves a bridge of more than either end passes through it. The busiest ends therefore
-    # set a bar, and only the ends that reach it can improve on them.
-    trial = stage(best_routes(first_per_group(flows, ["bridge_id"], [F.desc("flow"), "node"], 2 * k)), bar=F.min("journeys"))
-    bar = trial.metrics["bar"] if 0 < k == trial.count else 0.0
-    proposals = best_routes(flows.where(F.round("flow", 5) >= round(bar, 5) - 1e-5)).join(busiest, "bridge_id")
-    for end, name in (("src", "airport1"), ("dst", "airport2"), ("bridge_id", "bridge")):
-        proposals = proposals.join(graph.airports.select(F.col("airport_id").alias(end), F.col("name").alias(name)), end)
-    proposals = proposals.select(
-        F.col("src").alias("airport1_id"),
-        "airport1",
-        F.col("dst").alias("airport2_id"),
-        "airport2",
-        "bridge_id",
-        "bridge",
-        (F.col("journeys") * (scale / 2)).alias("relief"),
-        F.round(F.col("journeys") / F.col("load"), 9).alias("relief_share"),
-    )
-    return top_k(proposals, "relief", k, ["airport1_id", "airport2_id"])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,7 +26,16 @@ WHITE_SPACE = "".join(chr(point) for first, last in _WHITE_SPACE_RANGES for poin
 
 def strip(text: Column | str) -> Column:
     """Remove white space of any kind from both ends; plain ``trim`` removes only U+0020."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    text = F.col(text) if isinstance(text, str) else text
+    # Most text begins and ends with visible ASCII, which is ten times cheaper to see than to trim.
+    last_byte = F.substring(text.cast("binary"), -1, 1)
+    is_bare = text.between("!", "~") & last_byte.between(F.lit(b"!"), F.lit(b"~"))
+    return F.when(is_bare, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
+
+
+def null_if_in(text: Column, markers: Sequence[str]) -> Column:
+    """Null for text that is exactly one of the markers; a padded marker stays text."""
+    return F.when(~text.isin(list(markers)), text)
 
 
 def equipment_types(equipment: Column | str, separator: str = ";") -> Column:

@@ -22,8 +22,9 @@ def merge_airports(airports: DataFrame, delivered: DataFrame) -> DataFrame:
     status = F.when(F.struct(*place) == F.struct(*PLACE), "unchanged").otherwise("updated")
     kept = airports.join(news, "name", "left").select("airport_id", "name", *place, status.alias("status"))
 
+    unknown = delivered.join(airports.select("name").distinct(), "name", "left_anti")
     highest_id = airports.agg(F.zeroifnull(F.max("airport_id"))).scalar()
-    inserted = assign_entity_ids(delivered.join(airports, "name", "left_anti"), ["name"], "_number").select(
+    inserted = assign_entity_ids(unknown, ["name"], "_number").select(
         (highest_id + F.col("_number")).alias("airport_id"), "name", *PLACE, F.lit("inserted").alias("status")
     )
     return kept.unionByName(inserted)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -23,7 +23,12 @@ def spread(rows: DataFrame, *key: Column | str) -> DataFrame:
 
     Spark sizes partitions by their bytes, and would hand a small input with a large fan-out to few tasks.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
+    return rows.repartition(shuffle_width(rows.sparkSession), *key)
+
+
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of partitions that the session's shuffles start with."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def shard_count(group_size: Column | str, rows_per_shard: int) -> Column:

@@ -13,6 +13,7 @@ from routegraph.sources.scratch import materialize, stage
 # Groups with more distinct entries than this are searched through an index of their trigrams.
 SMALL_GROUP = 32
 _GRAM = 3
+_RARE = 32
 _ENTRIES_PER_SHARD = 256
 
 
@@ -81,38 +82,66 @@ def closest_spellings(
 def _search_index(searches: DataFrame, spellings: DataFrame, group: list[str]) -> DataFrame:
     """The entries that can be closest to each text, with their distances (Qin et al., SIGMOD 2011).
 
-    A few entries that share a trigram with the text give a ``bound`` on the distance. That many edits
-    leave one of any ``bound + 1`` disjoint trigrams intact, so only the rarest ones are looked up. A
-    text with too few trigrams looks up the empty one, which every entry holds.
+    The entries that share a rare trigram with the text give a ``bound`` on the distance. That many
+    edits leave one of any ``bound + 1`` disjoint trigrams intact, so only the rarest ones are looked
+    up. If they are too few or too common, the text looks up the empty trigram, which every entry holds.
     """
-    key = [*group, "gram"]
-    searched = spellings.join(materialize(searches.select(*group).distinct()), group)
+    search, key = [*group, "text"], [*group, "gram"]
+    searched = spread(spellings.join(materialize(searches.select(*group).distinct()), group), "entry_id")
     index = materialize(
-        spread(searched, "entry_id").withColumn("gram", F.explode(F.array_distinct(_grams(F.col("entry"), step=1))))
+        searched.withColumn("entry_letters", _letters("entry")).withColumn("gram", F.explode(F.array_distinct(_grams("entry", 1))))
     )
-    grams = materialize(index.groupBy(*key).agg(F.count("*").alias("n_entries"), F.min_by("entry", "entry_id").alias("sample")))
-
-    own_grams = Window.partitionBy(*group, "text")
-    is_empty = F.col("gram") == ""
-    chunks = searches.withColumn("gram", F.explode(_grams(F.col("text"), step=_GRAM))).join(grams, key, "left")
-    probes = (
-        spread(chunks, *group, "text")
-        .withColumn("bound", F.min(F.levenshtein("text", "sample")).over(own_grams))
-        .withColumn("rarity", F.row_number().over(own_grams.orderBy(is_empty, F.asc_nulls_first("n_entries"), "gram")))
-        .where((F.col("rarity") <= F.col("bound") + 1) & F.isnotnull("n_entries"))
+    grams = materialize(index.groupBy(*key).agg(F.count("*").alias("n_entries"), F.min("entry_id").alias("first_id")))
+    index = index.join(grams, key)
+
+    samples = index.where((F.col("n_entries") <= _RARE) | (F.col("entry_id") == F.col("first_id")))
+    bounds = (
+        spread(searches, *search)
+        .withColumn("gram", F.explode(_grams("text", 1)))
+        .join(samples, key)
+        .groupBy(*search)
+        .agg(F.min(F.levenshtein("text", "entry")).alias("bound"))
     )
+    # These windows see the trigrams of one text.
+    own_grams = Window.partitionBy(*search)
+    is_empty, needed = F.col("gram") == "", F.col("needed")
+    rarity = F.row_number().over(own_grams.orderBy(is_empty, F.asc_nulls_first("n_entries"), "gram"))
+    selective = F.zeroifnull(F.sum(F.when(needed, F.col("n_entries"))).over(own_grams)) < F.max("n_entries").over(own_grams)
     shards = shard_count("n_entries", _ENTRIES_PER_SHARD)
-    probes = probes.select(*key, "text", "bound", every_shard(shards).alias("shard"))
-    postings = index.join(grams, key).select(*key, "entry", "entry_id", one_shard("entry_id", shards).alias("shard"))
+    probes = (
+        bounds.withColumn("gram", F.explode(_grams("text", _GRAM)))
+        .join(grams, key, "left")
+        .withColumn("needed", rarity <= F.col("bound") + 1)
+        .withColumn("chosen", F.when(selective, needed).otherwise(is_empty))
+        .where(F.col("chosen") & F.isnotnull("n_entries"))
+        .withColumn("letters", _letters("text"))
+        .select(*key, "text", "bound", "letters", every_shard(shards).alias("shard"))
+    )
+    postings = index.select(*key, "entry", "entry_id", "entry_letters", one_shard("entry_id", shards).alias("shard"))
     return (
         spread(probes, *key, "shard")
         .join(spread(postings, *key, "shard").hint("shuffle_hash"), [*key, "shard"])
-        .select(*group, "text", "entry_id", F.explode(F.array(F.expr("levenshtein(text, entry, bound)"))).alias("distance"))
+        .where(_fewest_edits(F.col("letters"), F.col("entry_letters")) <= F.col("bound"))
+        .select(*search, "entry_id", F.explode(F.array(F.expr("levenshtein(text, entry, bound)"))).alias("distance"))
         .where(F.col("distance") >= 0)
     )
 
 
-def _grams(text: Column, step: int) -> Column:
+def _grams(text: str, step: int) -> Column:
     """The trigrams that start at every ``step``-th character, and the empty one."""
-    pieces = F.transform(F.sequence(F.lit(1), F.length(text) + 1, F.lit(step)), lambda start: F.substring(text, start, _GRAM))
+    starts = F.sequence(F.lit(1), F.length(text) + 1, F.lit(step))
+    pieces = F.transform(starts, lambda start: F.substring(text, start, _GRAM))
     return F.array_append(F.filter(pieces, lambda piece: F.length(piece) == _GRAM), "")
+
+
+def _letters(text: str) -> Column:
+    """A text's length, and four words that count its characters in 32 classes, in unary and up to eight."""
+    classes = f"transform(split({text}, ''), c -> if(c = '', null, ascii(c) % 32))"
+    count_one = "tally | ((tally << 1 | 1L << c % 8 * 8) & 255L << c % 8 * 8)"
+    words = [f"aggregate({classes}, 0L, (tally, c) -> if(c div 8 = {word}, {count_one}, tally))" for word in range(4)]
+    return F.array(*map(F.expr, words), F.length(text))
+
+
+def _fewest_edits(one: Column, other: Column) -> Column:
+    """A cheap lower bound from two :func:`_letters`: an edit changes two counts, or one and the length."""
+    return (sum(F.bit_count(one[word].bitwiseXOR(other[word])) for word in range(4)) + F.abs(one[4] - other[4])) / 2

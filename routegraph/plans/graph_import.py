@@ -14,7 +14,7 @@ from routegraph.errors import DataQualityError
 from routegraph.graph import EDGE_TYPES, NODE_LABELS, EdgeType, NodeLabel, RouteGraph
 from routegraph.operators.loading import LOADED, load_edges, load_nodes, loaded_rows, parse_export, require_unique
 from routegraph.operators.reshaping import literal_table, union_all
-from routegraph.schemas import EXPORT
+from routegraph.schemas import EXPORT, TABLES
 from routegraph.sources.csv_lines import read_export_lines
 from routegraph.sources.scratch import Staged, materialize, scratch_folder, stage
 from routegraph.sources.store import TableStore
@@ -81,8 +81,8 @@ def import_in_batches(
 
 
 def read_imported_graph(spark: SparkSession, target: str) -> RouteGraph:
-    """The graph as far as it has been committed."""
-    store = TableStore(spark, target, schemas=EXPORT)
+    """The graph as far as it has been committed. Routes have no duration until a change gives them one."""
+    store = TableStore(spark, target, schemas=TABLES)
     return RouteGraph(**{table: store.read(table) for table in EXPORT})
 
 
@@ -100,7 +100,10 @@ def judge_nodes(parsed: Mapping[str, DataFrame], strict: bool = False) -> dict[N
 
 
 def _lines(spark: SparkSession, export: str | DataFrame) -> DataFrame:
-    return read_export_lines(spark, export) if isinstance(export, str) else export
+    """The line table of an export: a plain folder, or the newest version published in one."""
+    if isinstance(export, str):
+        return read_export_lines(spark, TableStore(spark, export).last_folder() or export)
+    return export
 
 
 def _for_each(spark: SparkSession, kinds: tuple, action: Callable) -> dict:

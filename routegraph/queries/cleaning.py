@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from routegraph.graph import NODE_LABELS
 from routegraph.operators import cleaning, normalizing, profiling, registry, spelling
+from routegraph.operators.loading import list_nodes
+from routegraph.operators.reshaping import union_all
 from routegraph.plans import etl, updates
 from routegraph.sources.scratch import materialize, scratch_folder
 from routegraph.sources.tables import read_table
@@ -36,6 +39,20 @@ def _corrected_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.correct_variants(_variants(spark, data_dir), _corrections(spark, data_dir))
 
 
+def strip_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record without the white space around its cells."""
+    return _records(spark, data_dir)
+
+
+def normalize_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both airports of every record, as delivered, under the column names of the airports table."""
+    records = read_table(spark, data_dir, "route_records")
+    return union_all(
+        cleaning.normalize_columns(records, {"src_order": "src_order", **role.columns}).withColumn("role", F.lit(role.label))
+        for role in cleaning.AIRPORT_ROLES
+    )
+
+
 def apply_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record, stripped and with known wrong places overwritten."""
     return cleaning.apply_corrections(_records(spark, data_dir), _corrections(spark, data_dir))
@@ -92,6 +109,22 @@ def near_duplicate_airport_names(spark: SparkSession, data_dir: str) -> DataFram
     return spelling.near_duplicate_names(_records(spark, data_dir))
 
 
+def canonicalize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One airport per name and country, so that namesakes abroad stay apart, with its chosen city."""
+    return normalizing.canonicalize(_corrected_variants(spark, data_dir), ["name", "country"], ["city"])
+
+
+def assign_entity_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The id that each airport name and each airline name gets."""
+    numbered = normalizing.number_names(_records(spark, data_dir))
+    return list_nodes({label: numbered[label.table] for label in NODE_LABELS})
+
+
+def assign_record_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The route id that each position in the file gets."""
+    return normalizing.assign_record_ids(read_table(spark, data_dir, "route_records").select("src_order"))
+
+
 def canonical_airports(spark: SparkSession, data_dir: str) -> DataFrame:
     """One numbered airport per name, its city and country each chosen by its distinct descriptions."""
     return normalizing.build_airports(_corrected_variants(spark, data_dir))

@@ -9,6 +9,13 @@ _WITH = f"""WITH {normalized("route_records")}, fixes AS (
     WHERE m.city IS DISTINCT FROM c.city OR m.country IS DISTINCT FROM c.country
 )"""
 
+STRIP_CELLS = f"{_WITH} SELECT * FROM records"
+
+NORMALIZE_COLUMNS = """
+SELECT src_order, dep_name AS name, dep_city AS city, dep_country AS country, 'departure' AS role FROM route_records
+UNION ALL
+SELECT src_order, arr_name, arr_city, arr_country, 'arrival' FROM route_records"""
+
 APPLY_CORRECTIONS = f"{_WITH} SELECT * FROM corrected"
 
 STACK_ROLES = f"""{_WITH}
@@ -73,6 +80,17 @@ SELECT DISTINCT a.name AS name1, b.name AS name2, (a.folded <> b.folded)::INT AS
        a.mentions AS mentions1, b.mentions AS mentions2
 FROM wildcards a JOIN wildcards b USING (before, after) WHERE a.name < b.name"""
 
+CANONICALIZE = f"""{_WITH}
+SELECT name, country, arg_min(city, seen) FILTER (city IS NOT NULL) AS city
+FROM variants WHERE country IS NOT NULL GROUP BY name, country"""
+
+ASSIGN_ENTITY_IDS = f"""{_WITH}
+SELECT 'Airport' AS label, airport_id AS node_id, name FROM new_airports
+UNION ALL
+SELECT 'Airline', airline_id, name FROM new_airlines"""
+
+ASSIGN_RECORD_IDS = "SELECT row_number() OVER (ORDER BY src_order) AS route_id, src_order FROM route_records"
+
 CANONICAL_AIRPORTS = f"{_WITH} SELECT * FROM new_airports"
 
 CANONICAL_AIRPORTS_BY_ROWS = f"""{_WITH}, winners AS (

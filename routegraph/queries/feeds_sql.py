@@ -2,7 +2,7 @@
 
 from routegraph.queries.files_sql import DELIVERED_RECORDS
 from routegraph.queries.quality_sql import MERGE_ROUTE_CHANGES
-from routegraph.queries.shared_sql import DEGREES, EDGES, LATEST_CHANGES, normalized
+from routegraph.queries.shared_sql import EDGES_AND_DEGREES, EDGES, LATEST_CHANGES, normalized
 from routegraph.schemas import ROUTE_VALUES
 
 STREAM_ROUTE_FILES = f"""WITH {DELIVERED_RECORDS}
@@ -19,10 +19,10 @@ SELECT route_id, change_id, changed_at AT TIME ZONE 'UTC' AS changed_at, op = 'd
 FROM latest"""
 
 STREAM_AIRPORT_DEGREES = f"""WITH before AS (
-    WITH {DEGREES} FROM degrees
+    WITH {EDGES_AND_DEGREES} FROM degrees
 ), changed AS ({MERGE_ROUTE_CHANGES}
 ), after AS (
-    WITH routes AS (FROM changed), {DEGREES} FROM degrees
+    WITH routes AS (FROM changed), {EDGES_AND_DEGREES} FROM degrees
 )
 SELECT airport_id, before.degree AS degree_before, after.degree AS degree_after, after.degree >= 100 AS major_hub
 FROM before JOIN after USING (airport_id)"""

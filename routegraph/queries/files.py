@@ -80,4 +80,4 @@ def graph_import_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     graph_import.import_in_batches(spark, export, target, batches=3, stop_after=1)
     graph_import.import_in_batches(spark, export, target)
     graph = graph_import.read_imported_graph(spark, target)
-    return loading.list_edges({kind: graph.table(kind) for kind in EDGE_TYPES})
+    return loading.list_edges({kind: graph.table(kind) for kind in EDGE_TYPES}).drop("flight_duration")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routegraph.graph import AIRLINE, AIRPORT
-from routegraph.operators import carriers, competition, lookups, traffic
+from routegraph.operators import carriers, competition, lookups, ordering, traffic
 from routegraph.operators import degrees as connectivity
 from routegraph.operators.loading import list_nodes
 from routegraph.operators.reshaping import union_all
@@ -49,6 +49,12 @@ def triplets(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_graph(spark, data_dir).triplets().select("route_id", "airline_id", "equipment", *ends)
 
 
+def top_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten longest legs: the directed airport pairs whose quickest flight takes longest."""
+    legs = read_graph(spark, data_dir).legs().toDF("dep_airport_id", "arr_airport_id", "minutes")
+    return ordering.top_k(legs, "minutes", 10, ["dep_airport_id", "arr_airport_id"])
+
+
 def active_carriers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The airlines of a country that depart from some airport."""
     return carriers.active_carriers(read_graph(spark, data_dir), parameters.CARRIER_COUNTRY)

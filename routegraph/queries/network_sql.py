@@ -5,7 +5,7 @@ from __future__ import annotations
 from routegraph.queries import parameters
 from routegraph.queries.journeys_sql import BOUNDED_PATH_COUNT
 from routegraph.queries.quality_sql import SCHEMA_PROFILE
-from routegraph.queries.shared_sql import DEGREES, EDGES, quoted
+from routegraph.queries.shared_sql import EDGES_AND_DEGREES, EDGES, quoted
 
 _IN_COUNTRIES = f"country IN ({quoted(parameters.SEARCH_COUNTRIES)})"
 _NAME_PAIR = "least(dep_name, arr_name) AS airport1, greatest(dep_name, arr_name) AS airport2"
@@ -44,6 +44,11 @@ SELECT route_id, airline_id, equipment, dep_airport_id, dep_name, dep_city, dep_
        arr_airport_id, arr_name, arr_city, arr_country
 FROM edges"""
 
+TOP_K = f"""WITH {EDGES}
+SELECT dep_airport_id, arr_airport_id, min(flight_duration)::BIGINT AS minutes
+FROM edges WHERE flight_duration > 0 AND lo < hi
+GROUP BY ALL ORDER BY minutes DESC, dep_airport_id, arr_airport_id LIMIT 10"""
+
 ACTIVE_CARRIERS = f"""
 SELECT DISTINCT name AS airline_name FROM airlines JOIN operates USING (airline_id)
 WHERE country = '{parameters.CARRIER_COUNTRY}' AND dep_airport_id IN (SELECT airport_id FROM airports)
@@ -115,7 +120,7 @@ SELECT id1 AS airline1_id, id2 AS airline2_id, shared_routes,
        shared_routes / (size1 + size2 - shared_routes) AS similarity
 FROM rivals WHERE id1 < id2 AND similarity >= 0.5"""
 
-AIRPORT_DEGREES = f"""WITH {DEGREES}
+DEGREES = f"""WITH {EDGES_AND_DEGREES}
 SELECT airport_id,
        (SELECT count(*) FROM edges WHERE dep_airport_id = airport_id) AS out_degree,
        (SELECT count(*) FROM edges WHERE arr_airport_id = airport_id) AS in_degree,
@@ -124,22 +129,22 @@ SELECT airport_id,
        + (SELECT count(DISTINCT lo) FROM edges WHERE hi = airport_id AND lo < hi) AS n_neighbours
 FROM degrees"""
 
-TOP_HUBS = f"""WITH {DEGREES}
+TOP_HUBS = f"""WITH {EDGES_AND_DEGREES}
 SELECT name AS airport, city, country, degree AS total_connections FROM degrees
 WHERE degree > 0 ORDER BY degree DESC, name, airport_id LIMIT 10"""
 
-DEGREE_SUMMARY = f"""WITH {DEGREES}
+DEGREE_SUMMARY = f"""WITH {EDGES_AND_DEGREES}
 SELECT count(*) AS total_airports, avg(degree) AS mean_connections, max(degree) AS max_connections,
        min(degree) AS min_connections, count(*) FILTER (degree >= 100) AS major_hubs
 FROM degrees"""
 
-DEGREE_DISTRIBUTION = f"""WITH {DEGREES}
+DEGREE_DISTRIBUTION = f"""WITH {EDGES_AND_DEGREES}
 SELECT DISTINCT degree, count(*) OVER (PARTITION BY degree) AS n_airports, count(*) OVER tail AS n_at_least,
        count(*) OVER tail / count(*) OVER () AS airport_share,
        sum(degree) OVER tail / nullif(sum(degree) OVER (), 0) AS connection_share
 FROM degrees WINDOW tail AS (ORDER BY degree DESC)"""
 
-POWER_LAW_FIT = f"""WITH {DEGREES}, tails AS (
+POWER_LAW_FIT = f"""WITH {EDGES_AND_DEGREES}, tails AS (
     SELECT min_degree, degree, count(degree) OVER whole AS n_tail,
            1 + count(degree) OVER whole / sum(ln(degree / (min_degree - 0.5))) OVER whole AS alpha,
            cume_dist() OVER (whole ORDER BY degree DESC) AS observed

@@ -34,7 +34,7 @@ edges AS (
     ) WHERE aircraft_type <> ''
 )"""
 
-DEGREES = f"""{EDGES}, degrees AS (
+EDGES_AND_DEGREES = f"""{EDGES}, degrees AS (
     SELECT airports.*, count(route_id) AS degree
     FROM airports LEFT JOIN (
         SELECT route_id, dep_airport_id AS airport_id FROM edges UNION SELECT route_id, arr_airport_id FROM edges

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routegraph.algorithms import betweenness as bridging
-from routegraph.algorithms import communities, components, reach, resilience
+from routegraph.algorithms import bypasses, communities, components, reach, resilience
 from routegraph.algorithms import pagerank as importance
 from routegraph.operators.reshaping import union_all
 from routegraph.plans.ranking import run_airport_ranking, run_community_detection
@@ -91,4 +91,4 @@ def single_points_of_failure(spark: SparkSession, data_dir: str) -> DataFrame:
 def new_route_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty new routes between regional clusters that would most relieve the main bridge airports."""
     graph = read_graph(spark, data_dir)
-    return resilience.new_route_value(graph, communities.louvain(graph).members)
+    return bypasses.new_route_value(graph, communities.louvain(graph).members)

@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # A hub's join partition is worth splitting even when that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Lets all iterations of an algorithm share one generated class, which the JVM then compiles once.
+    "spark.sql.codegen.useIdInClassName": "false",
     # The feeds accept rows of any age, so their state grows with the data and belongs off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

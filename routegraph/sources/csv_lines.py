@@ -10,13 +10,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routegraph.functions.csv import split_fields, unquote
-from routegraph.functions.text import strip
+from routegraph.functions.text import null_if_in, strip
 from routegraph.operators.ordering import number_across_runs, number_rows
-from routegraph.schemas import MISSING_VALUE_MARKERS, RECORD_CELLS, ROUTE_FILE_HEADERS
+from routegraph.schemas import EXPORT, MISSING_VALUE_MARKERS, RECORD_CELLS, ROUTE_FILE_HEADERS
 from routegraph.sources.scratch import materialize
 
 
@@ -42,8 +42,9 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_export_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The line table of the files in a folder's subfolders, with the subfolder's name as ``folder``."""
-    return read_lines(spark, f"{folder}/[!_.]*").withColumn("folder", F.element_at(F.split("file_name", "/"), -2))
+    """The line table of a graph export's four subfolders, with the subfolder's name as ``folder``."""
+    lines = read_lines(spark, f"{folder}/{{{','.join(EXPORT)}}}")
+    return lines.withColumn("folder", F.element_at(F.split("file_name", "/"), -2))
 
 
 def file_headers(lines: DataFrame, file_key: Sequence[str] = ("file_name",)) -> DataFrame:
@@ -75,11 +76,7 @@ def parse_lines(
         damage.alias("damage"),
         *[unquote(F.get("fields", F.col("places")[index])).alias(column) for index, column in enumerate(columns)],
     )
-    return texts.withColumns({column: _unless_in(F.col(column), ["", *null_markers]) for column in columns})
-
-
-def _unless_in(text: Column, values: Sequence[str]) -> Column:
-    return F.when(~text.isin(*values), text)
+    return texts.withColumns({column: null_if_in(F.col(column), ["", *null_markers]) for column in columns})
 
 
 def parse_route_files(lines: DataFrame, null_markers: Sequence[str] = MISSING_VALUE_MARKERS) -> DataFrame:

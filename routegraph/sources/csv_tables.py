@@ -1,10 +1,18 @@
-"""Typed tables as headered RFC 4180 CSV, written and read back without altering a value."""
+"""Well-formed, headered RFC 4180 CSV, through Spark's own reader and writer."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from routegraph.functions.text import null_if_in
+from routegraph.operators.cleaning import normalize_columns
+from routegraph.operators.ordering import number_rows
+from routegraph.schemas import MISSING_VALUE_MARKERS, RECORD_CELLS, ROUTE_FILE_HEADERS, TABLES
+
 # Spark's defaults escape quotes with a backslash, trim values and guess the line ending.
 _DIALECT = {
     "header": True,
@@ -26,3 +34,24 @@ def write_csv_table(rows: DataFrame, folder: str) -> None:
 def read_csv_table(spark: SparkSession, folders: str | list[str], schema: StructType) -> DataFrame:
     """Read what :func:`write_csv_table` wrote. Empty text comes back as null; all else is unchanged."""
     return spark.read.schema(schema).options(**_DIALECT, multiLine=True, mode="FAILFAST").csv(folders)
+
+
+def read_raw_csv(spark: SparkSession, path: str, null_markers: Sequence[str] = MISSING_VALUE_MARKERS) -> DataFrame:
+    """Route files that share one header, as raw records numbered by ``src_order``.
+
+    Unlike :mod:`routegraph.sources.csv_lines` this accepts line breaks inside quoted cells. In return
+    each file is read by one task, and damaged lines are not detected.
+    """
+    place = F.struct("_metadata.file_path", F.monotonically_increasing_id())
+    cells = normalize_columns(_read_text_cells(spark, path).withColumn("_place", place), {"place": "_place", **ROUTE_FILE_HEADERS})
+    cells = cells.withColumns({column: null_if_in(F.col(column), null_markers) for column in RECORD_CELLS})
+    return number_rows(cells, ["place"], "src_order").drop("place")
+
+
+def read_corrections(spark: SparkSession, path: str) -> DataFrame:
+    """A hand-kept CSV list of right places, with the columns name, city and country in any order."""
+    return _read_text_cells(spark, path).select(*TABLES["airport_corrections"].names)
+
+
+def _read_text_cells(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.csv(path, header=True, escape='"', multiLine=True, enforceSchema=False)

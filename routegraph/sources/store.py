@@ -49,6 +49,10 @@ class TableStore:
         """The number of the newest committed version, if there is one."""
         return next((number for number, _, _ in self._versions()), None)
 
+    def last_folder(self) -> str | None:
+        """The subfolder of the newest committed version, if there is one."""
+        return next((folder for _, folder, _ in self._versions()), None)
+
     @contextmanager
     def commit(self, number: int | None = None) -> Iterator[Draft]:
         """Open a version, which becomes visible only if the block ends without an error."""
@@ -153,7 +157,7 @@ def newest_per_key(pieces: Sequence[DataFrame], key: Sequence[str], matching: Da
     rows = union_all(piece.withColumn("_age", F.lit(age)) for age, piece in enumerate(pieces))
     if matching is not None:
         # Structs compare null as equal to null, and a null is a valid part of a key.
-        wanted = matching.select(F.struct("*").alias("_wanted"))
+        wanted = matching.distinct().select(F.struct("*").alias("_wanted"))
         rows = rows.join(wanted, F.struct(*matching.columns) == F.col("_wanted"), "left_semi")
     if len(pieces) > 1:
         rows = rows.groupBy(*key).agg(*[F.min_by(value, "_age").alias(value) for value in columns if value not in key])
