@@ -35,8 +35,8 @@ def listed_dependencies(network: Neighbours, batches: Iterable[pa.RecordBatch])
     ids = network[0]
     for source in _positions(ids, batches):
         hops, paths, dependency = _search(network, source)
-        columns = {"source": np.full(len(ids), ids[source]), "node": ids, "hops": hops, "paths": paths, "dependency": dependency}
-        yield pa.record_batch(columns).filter(hops >= 0)
+        columns = {"node": ids, "hops": hops, "paths": paths, "dependency": dependency}
+        yield pa.record_batch({"source": np.full(len(ids), ids[source]), **columns}).filter(hops >= 0)
 
 
 def _positions(ids: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[int]:

@@ -26,7 +26,8 @@ _STEPS_PER_SAVE = 3
 
 def connected_components(graph: RouteGraph) -> DataFrame:
     """Every airport's piece of the network, ignoring direction: its lowest airport id and its size."""
-    return name_groups(graph.nodes(), component_labels(served_pairs(graph))).toDF("airport_id", "component_id", "component_size")
+    labels = component_labels(served_pairs(graph))
+    return name_groups(graph.nodes(), labels).toDF("airport_id", "component_id", "component_size")
 
 
 def round_trip_components(graph: RouteGraph) -> DataFrame:
@@ -36,8 +37,8 @@ def round_trip_components(graph: RouteGraph) -> DataFrame:
     """
     pairs = materialize(served_pairs(graph))
     alone = graph.nodes().withColumn("label", F.col("node"))
-    merged = materialize(_compose(alone, component_labels(pairs.where(F.col("forward") & F.col("backward")))))
-    labels = _compose(merged, _cycle_labels(_relabel(pairs.where(F.col("forward") != F.col("backward")), merged)))
+    merged = materialize(compose(alone, component_labels(pairs.where(F.col("forward") & F.col("backward")))))
+    labels = compose(merged, _cycle_labels(_relabel(pairs.where(F.col("forward") != F.col("backward")), merged)))
     return name_groups(graph.nodes(), labels).toDF("airport_id", "component_id", "component_size")
 
 
@@ -65,7 +66,8 @@ def component_labels(links: DataFrame) -> DataFrame:
     while remaining.count:
         n_tasks = min(math.ceil(remaining.count / MIN_LINKS_PER_TASK), shuffle_width(links.sparkSession))
         reduce_share = partial(forest.stars, len(renamings))
-        stars = stage(remaining.rows.repartition(n_tasks, *_ENDS).mapInArrow(reduce_share, "node bigint, centre bigint, lot bigint"))
+        shares = remaining.rows.repartition(n_tasks, *_ENDS)
+        stars = stage(shares.mapInArrow(reduce_share, "node bigint, centre bigint, lot bigint"))
         renamings.append(materialize(stars.rows.groupBy("node").agg(F.min_by("centre", "lot").alias("label"))))
         renamed = _relabel(stars.rows.drop("lot").toDF(*_ENDS), renamings[-1])
         done, remaining = remaining, stage(renamed.select(*unordered_pair(*_ENDS, _ENDS)).distinct())
@@ -73,7 +75,7 @@ def component_labels(links: DataFrame) -> DataFrame:
         stars.discard()
     labels = renamings.pop() if renamings else remaining.rows.toDF("node", "label")
     while renamings:
-        labels = _compose(renamings.pop(), labels)
+        labels = compose(renamings.pop(), labels)
     return labels
 
 
@@ -84,7 +86,7 @@ def name_groups(nodes: DataFrame, labels: DataFrame) -> DataFrame:
     return attach(members, groups, ["label"]).drop("label")
 
 
-def _compose(first: DataFrame, then: DataFrame) -> DataFrame:
+def compose(first: DataFrame, then: DataFrame) -> DataFrame:
     """Apply one ``node, label`` renaming after another; a name that is not listed stays."""
     renamed = attach(first, then.toDF("label", "next"), ["label"], "left")
     return renamed.select("node", F.coalesce("next", "label").alias("label"))
@@ -93,7 +95,8 @@ def _compose(first: DataFrame, then: DataFrame) -> DataFrame:
 def _relabel(links: DataFrame, labels: DataFrame) -> DataFrame:
     """Rename both ends of each link, dropping the links that become loops."""
     for end in _ENDS:
-        links = links.join(labels.toDF(end, "label"), end, "left").withColumn(end, F.coalesce("label", end)).drop("label")
+        labelled = links.join(labels.toDF(end, "label"), end, "left")
+        links = labelled.withColumn(end, F.coalesce("label", end)).drop("label")
     return links.where(F.col("src") != F.col("dst"))
 
 
@@ -104,7 +107,8 @@ def _cycle_labels(links: DataFrame) -> DataFrame:
     those it reaches. Where the two agree they name its component. Nodes that differ in either cannot
     share one, so the links between them go, and what is left is searched again.
     """
-    mirrored = links.select("src", "dst", "forward", "backward").union(links.select("dst", "src", "backward", "forward"))
+    links = links.select("src", "dst", "forward", "backward")
+    mirrored = links.union(links.select("dst", "src", "backward", "forward"))
     remaining = stage(mirrored.groupBy(*_ENDS).agg(*[F.bool_or(way).alias(way) for way in ("forward", "backward")]))
     labels = remaining.rows.select(F.col("src").alias("node"), F.col("src").alias("label")).limit(0)
     for draw in count():

@@ -5,51 +5,55 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routegraph.operators.reshaping import union_all
-from routegraph.operators.skew import every_shard, one_shard, shard_count, spread
+from routegraph.operators.skew import every_shard, one_shard, shard_count, shuffle_width
 from routegraph.sources.scratch import Staged, stage
 
 # A node with more outgoing arcs than this is split into shards that lie in different partitions.
 ARCS_PER_SHARD = 200_000
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Adjacency:
     """Arcs kept partitioned by their source, so that each step shuffles only node state and messages."""
 
     arcs: DataFrame
+    n_partitions: int
     hubs: DataFrame | None
 
     def send(self, state: DataFrame) -> DataFrame:
         """Carry each ``node``'s state along its arcs; in the result, ``node`` is the receiver."""
-        senders = state.withColumnRenamed("node", "src")
-        key = ["src"]
+        senders, key = state.withColumnRenamed("node", "src"), ["src"]
         if self.hubs is not None:
-            senders = senders.join(self.hubs, "src", "left").withColumn("shard", every_shard(_shards())).drop("shards")
-            key.append("shard")
+            senders, key = _with_shard(senders, self.hubs, every_shard), ["src", "shard"]
+        if self.n_partitions < shuffle_width(state.sparkSession):
+            senders = senders.repartition(self.n_partitions, *key)
         return self.arcs.join(senders.hint("shuffle_hash"), key).withColumnRenamed("dst", "node")
 
 
 @contextmanager
 def adjacency(arcs: DataFrame) -> Iterator[Adjacency]:
     """Prepare ``src, dst`` arcs for many steps. The cache is backed by a written table, so it can be rebuilt."""
+    spark = arcs.sparkSession
     staged = stage(arcs)
-    hubs = None
+    rows, key, hubs = staged.rows, ["src"], None
     if staged.count > ARCS_PER_SHARD:
-        sizes = staged.rows.groupBy("src").agg(shard_count(F.count("*"), ARCS_PER_SHARD).alias("shards"))
-        found = stage(sizes.where(F.col("shards") > 1))
-        hubs = found.rows if found.count else None
-    if hubs is None:
-        placed = spread(staged.rows, "src")
-    else:
-        sharded = staged.rows.join(hubs, "src", "left").withColumn("shard", one_shard("dst", _shards()))
-        placed = spread(sharded.drop("shards"), "src", "shard")
+        sizes = rows.groupBy("src").agg(shard_count(F.count("*"), ARCS_PER_SHARD).alias("shards"))
+        if (split := stage(sizes.where(F.col("shards") > 1))).count:
+            rows, key, hubs = _with_shard(rows, split.rows, partial(one_shard, "dst")), ["src", "shard"], split.rows
+    # Every step pays for every partition, so a small graph gets no more than there are cores.
+    wanted = max(spark.sparkContext.defaultParallelism, staged.count // ARCS_PER_SHARD)
+    n_partitions = min(shuffle_width(spark), wanted)
+    placed = rows.repartition(n_partitions, *key).persist()
     try:
-        yield Adjacency(placed.persist(), hubs)
+        yield Adjacency(placed, n_partitions, hubs)
     finally:
         placed.unpersist()
         staged.discard()
@@ -75,7 +79,7 @@ def lot(draw: int, node: str) -> Column:
     return F.xxhash64(F.lit(draw), node)
 
 
-def iterate(state: DataFrame, advance: Callable[[DataFrame], DataFrame], metrics: Mapping[str, Column]) -> Iterator[Staged]:
+def iterate(state: DataFrame, advance: Step, metrics: Mapping[str, Column]) -> Iterator[Staged]:
     """Apply ``advance`` again and again, yielding each written state. Only the latest is kept."""
     previous = None
     while True:
@@ -86,13 +90,13 @@ def iterate(state: DataFrame, advance: Callable[[DataFrame], DataFrame], metrics
         previous, state = current, current.rows
 
 
-def until_stable(state: DataFrame, advance: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def until_stable(state: DataFrame, advance: Step) -> DataFrame:
     """Advance a state that can only improve finitely often, until no row is marked ``changed``."""
     states = iterate(state, advance, {"n_changed": F.count_if("changed")})
     return next(staged for staged in states if not staged.metrics["n_changed"]).rows.drop("changed")
 
 
-def repeat(step: Callable[[DataFrame], DataFrame], times: int) -> Callable[[DataFrame], DataFrame]:
+def repeat(step: Step, times: int) -> Step:
     """Chain several steps into one."""
 
     def steps(state: DataFrame) -> DataFrame:
@@ -103,5 +107,5 @@ def repeat(step: Callable[[DataFrame], DataFrame], times: int) -> Callable[[Data
     return steps
 
 
-def _shards() -> Column:
-    return F.coalesce("shards", F.lit(1))
+def _with_shard(rows: DataFrame, hubs: DataFrame, choose: Callable[[Column], Column]) -> DataFrame:
+    return rows.join(hubs, "src", "left").withColumn("shard", choose(F.coalesce("shards", F.lit(1)))).drop("shards")

@@ -69,8 +69,8 @@ def _shares(graph: RouteGraph) -> DataFrame:
     """The arcs with the ``share`` of their source's score that they carry."""
     arcs = materialize(graph.arcs())
     leaving = arcs.groupBy("src").agg(F.sum("multiplicity").alias("leaving"))
-    shares = attach(arcs, leaving, ["src"]).select("src", "dst", (F.col("multiplicity") / F.col("leaving")).alias("share"))
-    return with_stays(shares, graph.nodes())
+    share = (F.col("multiplicity") / F.col("leaving")).alias("share")
+    return with_stays(attach(arcs, leaving, ["src"]).select("src", "dst", share), graph.nodes())
 
 
 def _step(arcs: Adjacency, damping: float, scores: DataFrame) -> DataFrame:

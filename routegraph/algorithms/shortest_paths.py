@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routegraph.algorithms.iteration import Adjacency, adjacency, iterate, own, repeat, until_stable, with_stays
@@ -29,7 +29,8 @@ def shortest_path(graph: RouteGraph, source: str, target: str, weight: str | Non
     """
     if weight:
         unusable = graph.routes.where(usable_weight(weight).isNull()).count()
-        log.log(logging.WARNING if unusable else logging.INFO, "%d routes left out for lack of a usable %s", unusable, weight)
+        level = logging.WARNING if unusable else logging.INFO
+        log.log(level, "%d routes left out for lack of a usable %s", unusable, weight)
         legs = graph.legs(weight)
     else:
         legs = graph.arcs().select("src", "dst", F.lit(1).cast("bigint").alias("weight"))
@@ -40,13 +41,13 @@ def shortest_path(graph: RouteGraph, source: str, target: str, weight: str | Non
         F.struct(nothing.alias("cost"), F.lit(0).alias("hops"), F.array("node").alias("path")).alias("best"),
         F.lit(True).alias("changed"),
     )
-    arcs = with_stays(legs, graph.airports.select(F.col("airport_id").alias("node"), (F.col("name") == target).alias("goal")))
+    nodes = graph.airports.select(F.col("airport_id").alias("node"), (F.col("name") == target).alias("goal"))
     metrics = {
         "arrival": F.min(F.when(F.col("goal"), F.col("best.cost"))),
         "open": F.min(F.when(F.col("changed"), F.col("best.cost"))),
     }
     budget = None
-    with adjacency(arcs) as network:
+    with adjacency(with_stays(legs, nodes)) as network:
         for staged in iterate(start, repeat(lambda state: _extend(network, state, budget), _STEPS_PER_SAVE), metrics):
             budget, cheapest_open = staged.metrics["arrival"], staged.metrics["open"]
             if cheapest_open is None or (budget is not None and cheapest_open >= budget):
@@ -79,7 +80,7 @@ def travel_times(graph: RouteGraph, source: str) -> DataFrame:
 
         def relax(state: DataFrame) -> DataFrame:
             offers = network.send(state).where(F.col("stay") | F.col("changed"))
-            return offers.groupBy("node").agg(hops.alias("min_hops"), minutes.alias("min_minutes"), changed.alias("changed"))
+            return offers.groupBy("node").agg(hops, minutes, changed).toDF(*start.columns)
 
         reached = until_stable(start, repeat(relax, _STEPS_PER_SAVE))
     return graph.nodes().join(reached, "node", "left").withColumnRenamed("node", "airport_id")
@@ -87,10 +88,12 @@ def travel_times(graph: RouteGraph, source: str) -> DataFrame:
 
 def _extend(network: Adjacency, state: DataFrame, budget: float | None) -> DataFrame:
     """Extend the paths that have just improved by one flight, unless they then cost more than ``budget``."""
-    cost: Column = F.col("best.cost") + F.col("weight")
+    cost = F.col("best.cost") + F.col("weight")
     worthwhile = F.col("changed") if budget is None else F.col("changed") & (cost <= budget)
     longer = F.struct(
-        cost.alias("cost"), (F.col("best.hops") + 1).alias("hops"), F.array_append("best.path", F.col("node")).alias("path")
+        cost.alias("cost"),
+        (F.col("best.hops") + 1).alias("hops"),
+        F.array_append("best.path", F.col("node")).alias("path"),
     )
     best = F.min(F.when(F.col("stay"), F.col("best")).otherwise(longer))
     return (

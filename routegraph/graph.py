@@ -20,27 +20,36 @@ class NodeLabel:
     key: str
 
 
+@dataclass(frozen=True)
+class End:
+    """A column that points to a node, and the prefix under which that node's properties are shown."""
+
+    column: str
+    label: NodeLabel
+    prefix: str
+
+
 @dataclass(frozen=True)
 class EdgeType:
-    """A kind of edge: its name, the table that holds it, and the label and column of each end."""
+    """A kind of edge: its name, the table that holds it and its two ends."""
 
     name: str
     table: str
-    source: NodeLabel
-    source_column: str
-    target: NodeLabel
-    target_column: str
+    source: End
+    target: End
 
-    @property
-    def ends(self) -> dict[str, NodeLabel]:
-        """The label that each end's column points to, the source first."""
-        return {self.source_column: self.source, self.target_column: self.target}
+    def properties_of(self, rows: DataFrame) -> DataFrame:
+        """Rows of this type without the columns of their ends."""
+        return rows.drop(self.source.column, self.target.column)
 
 
 AIRPORT = NodeLabel("Airport", "airports", "airport_id")
 AIRLINE = NodeLabel("Airline", "airlines", "airline_id")
-ROUTE = EdgeType("ROUTE", "routes", AIRPORT, "dep_airport_id", AIRPORT, "arr_airport_id")
-OPERATES = EdgeType("OPERATES", "operates", AIRLINE, "airline_id", AIRPORT, "dep_airport_id")
+OPERATOR = End("airline_id", AIRLINE, "airline")
+DEPARTURE = End("dep_airport_id", AIRPORT, "dep")
+ARRIVAL = End("arr_airport_id", AIRPORT, "arr")
+ROUTE = EdgeType("ROUTE", "routes", DEPARTURE, ARRIVAL)
+OPERATES = EdgeType("OPERATES", "operates", OPERATOR, DEPARTURE)
 NODE_LABELS = (AIRPORT, AIRLINE)
 EDGE_TYPES = (ROUTE, OPERATES)
 
@@ -76,17 +85,23 @@ class RouteGraph:
     def edges(self, edge_type: EdgeType = ROUTE) -> DataFrame:
         """The edges of a type."""
         rows = self.table(edge_type)
-        for column, label in edge_type.ends.items():
-            rows = self.known(rows, label, column)
+        for end in (edge_type.source, edge_type.target):
+            rows = self.known(rows, end.label, end.column)
         return rows
 
-    def triplets(self, properties: Sequence[str] = ("name", "city", "country")) -> DataFrame:
-        """The route edges with ``properties`` of both airports, prefixed ``dep_`` and ``arr_``."""
-        rows = self.routes
-        for end in ("dep", "arr"):
-            airport = self.airports.select(*[F.col(name).alias(f"{end}_{name}") for name in ("airport_id", *properties)])
-            rows = rows.join(airport, f"{end}_airport_id")
-        return rows
+    def with_properties(
+        self, rows: DataFrame, end: End, properties: Sequence[str] | None = None, how: str = "inner"
+    ) -> DataFrame:
+        """Add the given or all properties of the node at ``end``, under that end's prefix."""
+        nodes = self.table(end.label)
+        names = nodes.drop(end.label.key).columns if properties is None else properties
+        prefixed = [F.col(name).alias(f"{end.prefix}_{name}") for name in names]
+        return rows.join(nodes.select(F.col(end.label.key).alias(end.column), *prefixed), end.column, how)
+
+    def triplets(self, properties: Sequence[str] | None = None, edge_type: EdgeType = ROUTE) -> DataFrame:
+        """The edges of a type with the given or all properties of both their nodes."""
+        with_source = self.with_properties(self.table(edge_type), edge_type.source, properties)
+        return self.with_properties(with_source, edge_type.target, properties)
 
     def nodes(self, name: str | None = None) -> DataFrame:
         """The airport ids as ``node``: all of them, or those of the airports called ``name``."""

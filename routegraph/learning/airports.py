@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from routegraph.functions.aggregates import most_frequent
 from routegraph.graph import RouteGraph
-from routegraph.learning.backoff import Predictions, accuracy, evaluate, leading_label
+from routegraph.learning.backoff import Predictions, accuracy, evaluate, is_example, leading_label
 from routegraph.operators.reshaping import union_all
 from routegraph.operators.skew import attach
 from routegraph.sources.scratch import materialize
@@ -23,46 +26,59 @@ def predict_airport_country(graph: RouteGraph, held_out: Column) -> Predictions:
     the more; where its airlines are registered; where these airlines mostly fly; and the country of
     other airports in its city. An airport without any gets the most common country.
     """
-    airports = graph.airports.select("airport_id", "city", F.col("country").alias("label"), held_out.eqNullSafe(True).alias("held_out"))
-    is_example = F.isnotnull("label") & ~F.col("held_out")
-    known, wanted = airports.where(is_example), airports.where(~is_example)
-    ends = graph.edges().select(F.explode(F.array("dep_airport_id", "arr_airport_id")).alias("airport_id"), "airline_id")
-    visits = materialize(ends.dropna().groupBy("airport_id", "airline_id").count())
-    asked_visits = visits.join(wanted, "airport_id", "left_semi")
+    airports = graph.airports.withColumn("held_out", held_out.eqNullSafe(True)).withColumnRenamed("country", "label")
+    known, wanted = airports.where(is_example()), airports.where(~is_example())
+    winners = _elect(_evidence(graph, known, wanted))
+    most_common = known.groupBy("label").count().agg(most_frequent("label", "count")).scalar()
+    predicted = wanted.join(winners, "airport_id", "left").withColumn("prediction", F.coalesce("country", most_common))
+    columns = ["airport_id", "held_out", F.col("prediction").alias("predicted_country")]
+    return evaluate(predicted, "Accuracy of countries", accuracy(), columns)
+
 
+def _evidence(graph: RouteGraph, known: DataFrame, wanted: DataFrame) -> dict[str, DataFrame]:
+    """Per kind, rows of an airport, a country that some ``known`` airport has, and the strength of the hint."""
     neighbours = (
         graph.arcs(undirected=True, weight="flight_duration")
+        .join(wanted.select(F.col("airport_id").alias("src")), "src", "left_semi")
         .join(known.select(F.col("airport_id").alias("dst"), "label"), "dst")
         .select("src", "label", F.col("multiplicity") / F.coalesce("weight", F.lit(_TYPICAL_MINUTES)))
     )
-    registered = graph.airlines.select("airline_id", F.col("country").alias("label")).join(known.select("label").distinct(), "label")
-    evidence = {
+    each_end = F.explode(F.array("dep_airport_id", "arr_airport_id")).alias("airport_id")
+    ends = graph.edges().select(each_end, "airline_id").dropna()
+    visits = materialize(ends.groupBy("airport_id", "airline_id").count())
+    asked_visits = visits.join(wanted, "airport_id", "left_semi")
+    homes = graph.airlines.select("airline_id", F.col("country").alias("label"))
+    known_homes = materialize(attach(homes, known.select("label").distinct(), ["label"]))
+    return {
         "neighbours": neighbours,
-        "registration": asked_visits.join(materialize(registered), "airline_id").select("airport_id", "label", "count"),
+        "registration": asked_visits.join(known_homes, "airline_id").select("airport_id", "label", "count"),
         "airlines": _usual_country(asked_visits, visits.join(known, "airport_id"), "airline_id"),
         "city": _usual_country(wanted, known, "city"),
     }
-    votes = union_all(rows.toDF("airport_id", "country", "vote").withColumn("kind", F.lit(kind)) for kind, rows in evidence.items())
-    tallies = votes.groupBy("airport_id", "kind", "country").agg(F.sum("vote").alias("vote"))
-    weight = F.create_map(*[F.lit(item) for entry in _WEIGHTS.items() for item in entry])[F.col("kind")]
-    # The window sees one row per country.
-    share = weight * F.col("vote") / F.sum("vote").over(Window.partitionBy("airport_id", "kind"))
-    winners = (
-        tallies.repartition("airport_id")
-        .withColumn("share", share)
-        .groupBy("airport_id", "country")
-        .agg(F.round(F.sum("share"), 9).alias("share"))
-        .groupBy("airport_id")
-        .agg(F.min(F.struct(-F.col("share"), "country"))["country"].alias("country"))
-    )
-    most_common = leading_label(known.withColumn("context", F.lit(0))).agg(F.min("prediction")).scalar()
-    predicted = wanted.join(winners, "airport_id", "left").withColumn("prediction", F.coalesce("country", most_common))
-    columns = ["airport_id", "held_out", F.col("prediction").alias("predicted_country")]
-    return evaluate(predicted, "Accuracy of countries", accuracy(), columns)
 
 
 def _usual_country(asked: DataFrame, examples: DataFrame, shared: str) -> DataFrame:
-    """A vote per asked row for the leading country of the examples with the same ``shared`` value."""
+    """A hint per asked row at the leading country of the examples with the same ``shared`` value."""
     model = leading_label(examples.select(F.col(shared).alias("context"), "label"))
     found = attach(asked.select("airport_id", F.col(shared).alias("context")), model, ["context"])
     return found.select("airport_id", "prediction", "confidence")
+
+
+def _elect(evidence: Mapping[str, DataFrame]) -> DataFrame:
+    """``airport_id, country``: the country with the most weighted shares of the votes."""
+    hints = union_all(
+        rows.toDF("airport_id", "country", "hint").withColumns({"kind": F.lit(kind), "weight": F.lit(_WEIGHTS[kind])})
+        for kind, rows in evidence.items()
+    )
+    # The window sees one row per country.
+    share = F.col("weight") * F.col("hint") / F.sum("hint").over(Window.partitionBy("airport_id", "kind"))
+    return (
+        hints.groupBy("airport_id", "kind", "weight", "country")
+        .agg(F.sum("hint").alias("hint"))
+        .repartition("airport_id")
+        .withColumn("share", share)
+        .groupBy("airport_id", "country")
+        .agg(F.round(F.sum("share"), 9).alias("share"))
+        .groupBy("airport_id")
+        .agg(most_frequent("country", "share").alias("country"))
+    )

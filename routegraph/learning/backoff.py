@@ -15,6 +15,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from routegraph.functions.aggregates import most_frequent
 from routegraph.sources.scratch import materialize, stage
 
 log = logging.getLogger(__name__)
@@ -31,6 +32,11 @@ class Predictions:
     n_tested: int
 
 
+def is_example() -> Column:
+    """Whether a row may be trained on: it has a ``label`` and is not ``held_out``."""
+    return F.isnotnull("label") & ~F.col("held_out")
+
+
 def median_label(examples: DataFrame) -> DataFrame:
     """Per context, the median ``label``, which stray extreme values do not move."""
     return examples.groupBy("context").agg(F.percentile_approx("label", 0.5, 1000).alias("prediction"))
@@ -43,23 +49,24 @@ def leading_label(examples: DataFrame) -> DataFrame:
         .count()
         .groupBy("context")
         .agg(
-            F.min(F.struct(-F.col("count"), "label"))["label"].alias("prediction"),
+            most_frequent("label", "count").alias("prediction"),
             (F.max("count") / (F.sum("count") + 1)).alias("confidence"),
         )
     )
 
 
-def back_off(rows: DataFrame, key: Sequence[str], contexts: Contexts, fit: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def back_off(
+    rows: DataFrame, key: Sequence[str], contexts: Contexts, fit: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     """Predict the ``label`` of the rows that lack one or are ``held_out``, training on all others.
 
     ``contexts`` lists feature columns from the most to the least specific; an empty list matches any row.
     """
     rows = materialize(rows)
-    is_example = F.isnotnull("label") & ~F.col("held_out")
-    model = materialize(fit(rows.where(is_example).select("label", _expand(contexts)).dropna()))
+    model = materialize(fit(rows.where(is_example()).select("label", _expand(contexts)).dropna()))
     answers = [name for name in model.columns if name != "context"]
     identity = [*key, "label", "held_out"]
-    found = rows.where(~is_example).select(*identity, _expand(contexts)).join(model, "context", "left")
+    found = rows.where(~is_example()).select(*identity, _expand(contexts)).join(model, "context", "left")
     most_specific = F.min_by(F.struct(*answers), F.when(F.isnotnull("prediction"), F.col("level")))
     return found.groupBy(*identity).agg(most_specific.alias("answer")).select(*identity, "answer.*")
 

@@ -8,18 +8,21 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from routegraph.functions.aggregates import most_frequent
 from routegraph.functions.routes import unordered_pair
 from routegraph.graph import RouteGraph
 from routegraph.learning.backoff import Predictions
 from routegraph.operators.ordering import first_per_group, number_rows
 from routegraph.operators.reshaping import union_all
-from routegraph.operators.skew import attach
+from routegraph.operators.skew import attach, every_shard, shard_count, spread
 from routegraph.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
 # Added to the size of a peer group, so that a few peers are weaker evidence than many.
 _SMOOTHING = 2
+_EVERYONE = 0
+PLACES_PER_PAGE = 10_000
 
 
 def recommend_routes(graph: RouteGraph, k: int = 5) -> DataFrame:
@@ -32,24 +35,14 @@ def recommend_routes(graph: RouteGraph, k: int = 5) -> DataFrame:
     so its best ``k`` lie within that many more places at the top of each group's ranking.
     """
     arcs = materialize(graph.arcs(undirected=True).where(F.col("src") != F.col("dst")))
-    everyone = F.xxhash64(F.lit("all"))
-    groups = F.array(everyone, *[F.when(F.isnotnull(kind), F.xxhash64(F.lit(kind), kind)) for kind in ("country", "gateway")])
-    peers = materialize(
-        arcs.groupBy("src")
-        .agg(F.count("*").alias("n_neighbours"), F.min(F.struct(-F.col("multiplicity"), "dst"))["dst"].alias("gateway"))
-        .join(graph.airports.withColumnRenamed("airport_id", "src"), "src")
-        .select("src", "n_neighbours", F.explode(F.array_compact(groups)).alias("group"))
-    )
+    peers = materialize(_peer_groups(graph, arcs))
     served = arcs.join(peers, "src").select("group", "dst", "src")
-    unserved_too = union_all([served, graph.nodes().select(everyone.alias("group"), F.col("node").alias("dst"))])
-    popularity = materialize(unserved_too.groupBy("group", "dst").agg(F.count("src").alias("n_served")))
+    anywhere = graph.nodes().select(F.lit(_EVERYONE).alias("group"), F.col("node").alias("dst"))
+    candidates = union_all([served, anywhere]).groupBy("group", "dst")
+    popularity = materialize(candidates.agg(F.count("src").alias("n_served")))
     rankings = number_rows(popularity, [F.desc("n_served"), "dst"], "place", within=["group"])
-
-    sizes = peers.groupBy("group").agg(F.count("*").alias("n_peers"))
-    places = F.sequence(F.lit(1).cast("bigint"), F.col("n_neighbours") + 1 + k)
     scores = (
-        attach(peers, sizes, ["group"])
-        .withColumn("place", F.explode(places))
+        _places_to_read(peers, k)
         .join(rankings, ["group", "place"])
         .where(F.col("src") != F.col("dst"))
         .groupBy("src", "dst")
@@ -65,7 +58,28 @@ def predict_new_routes(graph: RouteGraph, hidden: Column, k: int = 5) -> Predict
     hidden = hidden.eqNullSafe(True)
     recommended = materialize(recommend_routes(replace(graph, routes=graph.routes.where(~hidden)), k))
     sought = replace(graph, routes=graph.routes.where(hidden)).neighbours().where(F.col("src") < F.col("dst"))
-    offered = recommended.select(*unordered_pair("airport_id", "candidate_id", ("src", "dst")), F.lit(1).alias("found")).distinct()
-    score, n_tested = sought.join(offered, ["src", "dst"], "left").agg(F.avg(F.zeroifnull("found")), F.count("*")).first()
+    offered = recommended.select(*unordered_pair("airport_id", "candidate_id", ("src", "dst"))).distinct()
+    outcomes = sought.join(offered.withColumn("found", F.lit(1)), ["src", "dst"], "left")
+    score, n_tested = outcomes.agg(F.avg(F.zeroifnull("found")), F.count("*")).first()
     log.info("Share of hidden pairs found: %s of %d", score, n_tested)
     return Predictions(recommended, score, n_tested)
+
+
+def _peer_groups(graph: RouteGraph, arcs: DataFrame) -> DataFrame:
+    """``src, n_neighbours, group``: one row per connected airport and group that it belongs to."""
+    groups = [F.when(F.isnotnull(kind), F.xxhash64(F.lit(kind), kind)) for kind in ("country", "gateway")]
+    return (
+        arcs.groupBy("src")
+        .agg(F.count("*").alias("n_neighbours"), most_frequent("dst", "multiplicity").alias("gateway"))
+        .join(graph.airports.withColumnRenamed("airport_id", "src"), "src")
+        .select("src", "n_neighbours", F.explode(F.array_compact(F.array(F.lit(_EVERYONE), *groups))).alias("group"))
+    )
+
+
+def _places_to_read(peers: DataFrame, k: int) -> DataFrame:
+    """The ``place`` numbers that each member needs from its group's ranking; a hub's are listed page by page."""
+    sizes = peers.groupBy("group").agg(F.count("*").alias("n_peers"))
+    depth, skipped = F.col("n_neighbours") + 1 + k, F.col("page") * PLACES_PER_PAGE
+    pages = attach(peers, sizes, ["group"]).withColumn("page", every_shard(shard_count(depth, PLACES_PER_PAGE)))
+    places = F.sequence(skipped + 1, F.least(skipped + PLACES_PER_PAGE, depth))
+    return spread(pages, "src", "page").withColumn("place", F.explode(places))

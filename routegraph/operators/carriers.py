@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from routegraph.functions.aggregates import most_frequent, total
 from routegraph.functions.text import equipment_types
 from routegraph.graph import AIRPORT, RouteGraph
 from routegraph.operators.lookups import match_nodes
@@ -29,9 +30,13 @@ def airline_profile(graph: RouteGraph) -> DataFrame:
     ]
     stations = (
         graph.triplets(["country"])
-        .select("airline_id", (F.col("dep_country") == F.col("arr_country")).alias("domestic"), F.inline(F.array(*ends)))
+        .withColumn("domestic", F.col("dep_country") == F.col("arr_country"))
+        .select("airline_id", "domestic", F.inline(F.array(*ends)))
         .groupBy("airline_id", "airport_id", "country")
-        .agg(F.count_if("departs").alias("departures"), F.count_if(F.col("departs") & F.col("domestic")).alias("domestic"))
+        .agg(
+            F.count_if("departs").alias("departures"),
+            F.count_if(F.col("departs") & F.col("domestic")).alias("domestic"),
+        )
     )
     countries = stations.groupBy("airline_id", "country").agg(
         F.sum("departures").alias("departures"),
@@ -69,20 +74,20 @@ def suspect_airline_links(graph: RouteGraph, min_home_share: float = 0.1) -> Dat
     flows = graph.triplets(["country"]).groupBy("airline_id", "dep_country", "arr_country").count()
     at_home = F.col("country").isin(F.col("dep_country"), F.col("arr_country"))
     # Each edge is listed under both its ends, and is counted as an edge under the first.
-    as_edge = F.when(F.col("end") == 0, F.col("count")).otherwise(0)
+    as_edge = F.col("end") == 0
     visits = (
         flows.join(registered, "airline_id")
         .select("*", F.posexplode(F.array("dep_country", "arr_country")).alias("end", "visited"))
         .groupBy("airline_id", "name", "country", "visited")
         .agg(
             F.sum("count").alias("n_ends"),
-            F.sum(as_edge).alias("n_edges"),
-            F.sum(F.when(at_home, as_edge).otherwise(0)).alias("n_home_edges"),
+            total("count", where=as_edge).alias("n_edges"),
+            total("count", where=as_edge & at_home).alias("n_home_edges"),
         )
     )
     airlines = visits.groupBy("airline_id", "name", "country").agg(
         F.sum("n_edges").alias("n_edges"),
         F.sum("n_home_edges").alias("n_home_edges"),
-        F.min_by("visited", F.when(F.isnotnull("visited"), F.struct(-F.col("n_ends"), "visited"))).alias("likely_country"),
+        most_frequent("visited", "n_ends").alias("likely_country"),
     )
     return airlines.withColumn("suspect", F.col("n_home_edges") / F.col("n_edges") < min_home_share)

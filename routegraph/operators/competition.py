@@ -22,6 +22,7 @@ from routegraph.sources.scratch import Staged, materialize, stage
 _PAIR = ["lo", "hi"]
 _MASK_BITS = 64
 _AIRLINES_PER_SHARD = 64
+_COHORTS_PER_SHARD = 512
 
 # The largest crowd whose airlines are matched one by one; larger crowds are handled in cohorts.
 SMALL_CROWD = 128
@@ -73,22 +74,14 @@ def closest_competitor(graph: RouteGraph, small_crowd: int = SMALL_CROWD) -> Dat
     """
     networks = _networks(graph)
     sizes = materialize(networks.rows.groupBy("airline_id").agg(F.count("*").alias("own_routes")))
-    contested = networks.rows.where(F.col("crowd").between(2, small_crowd)).join(sizes, "airline_id")
-    one, other = (contested.select(*_PAIR, F.struct("own_routes", "airline_id").alias(side)) for side in ("one", "other"))
-    met = (
-        spread(one, *_PAIR)
-        .join(other, _PAIR)
-        .where(F.col("one") < F.col("other"))
-        .groupBy(F.col("one.airline_id").alias("one"), F.col("other.airline_id").alias("other"))
-        .agg(F.count("*").alias("shared_routes"), F.lit(1).alias("n_competitors"))
-    )
+    met = _meetings(networks.rows.where(F.col("crowd").between(2, small_crowd)).join(sizes, "airline_id"))
     rivals = []
     if (networks.metrics["largest_crowd"] or 0) > small_crowd:
         crowded = networks.rows.where(F.col("crowd") > small_crowd)
         met = _add_crowded_pairs(materialize(met), crowded)
         rivals.append(_cohort_rivals(crowded))
-    both_ways = [F.struct(F.col(a).alias("airline_id"), F.col(b).alias("competitor_id")) for a, b in (("one", "other"), ("other", "one"))]
-    rivals.append(met.select(F.inline(F.array(*both_ways)), "shared_routes", "n_competitors"))
+    both_ways = F.explode(F.create_map("one", "other", "other", "one")).alias("airline_id", "competitor_id")
+    rivals.append(met.select(both_ways, "shared_routes", "n_competitors"))
 
     closest = (
         union_all(rivals)
@@ -126,19 +119,20 @@ def _rank_by_name(graph: RouteGraph, overlaps: DataFrame, k: int) -> DataFrame:
 def _leader_overlaps(graph: RouteGraph, airline_ids: Sequence[int]) -> DataFrame:
     """The overlaps among up to 64 airlines. Airport pairs with the same mask are counted together."""
     ids = F.expr(f"array({', '.join(map(str, airline_ids))})").cast("array<bigint>")
+    bit = (F.array_position(ids, F.col("airline_id")) - 1).cast("int")
     masks = (
-        graph.routes.select(
-            *unordered_pair("dep_airport_id", "arr_airport_id"), (F.array_position(ids, F.col("airline_id")) - 1).alias("bit")
-        )
+        graph.routes.select(*unordered_pair("dep_airport_id", "arr_airport_id"), bit.alias("bit"))
         .where(F.col("bit") >= 0)
         .groupBy(*_PAIR)
-        .agg(F.expr("bit_or(shiftleft(1L, int(bit)))").alias("mask"))
+        .agg(F.expr("bit_or(1L << bit)").alias("mask"))
         .where(F.bit_count("mask") > 1)
     )
     overlaps = graph.known(masks, AIRPORT, *_PAIR).groupBy("mask").count()
     for side in ("one", "other"):
-        overlaps = overlaps.select("*", F.posexplode(ids).alias("bit", side)).where(F.getbit("mask", "bit") == 1).drop("bit")
-    return overlaps.where(F.col("one") < F.col("other")).groupBy("one", "other").agg(F.sum("count").alias("shared_routes"))
+        each_leader = overlaps.select("*", F.posexplode(ids).alias("bit", side))
+        overlaps = each_leader.where(F.getbit("mask", "bit") == 1).drop("bit")
+    ordered = overlaps.where(F.col("one") < F.col("other"))
+    return ordered.groupBy("one", "other").agg(F.sum("count").alias("shared_routes"))
 
 
 def _large_overlaps(networks: DataFrame, enough: Enough) -> DataFrame:
@@ -161,7 +155,8 @@ def _large_overlaps(networks: DataFrame, enough: Enough) -> DataFrame:
 
     airline = F.struct("size", "airline_id", "remaining")
     shards = shard_count("crowd", _AIRLINES_PER_SHARD)
-    smaller = leads.where(enough(remaining, size, size)).select(*_PAIR, airline.alias("one"), every_shard(shards).alias("shard"))
+    smaller = leads.where(enough(remaining, size, size))
+    smaller = smaller.select(*_PAIR, airline.alias("one"), every_shard(shards).alias("shard"))
     larger = leads.select(*_PAIR, airline.alias("other"), one_shard("airline_id", shards).alias("shard"))
     at_most = F.least("one.remaining", "other.remaining")
     candidates = (
@@ -188,9 +183,23 @@ def _count_shared(candidates: DataFrame, networks: DataFrame) -> DataFrame:
     )
 
 
+def _meetings(contested: DataFrame) -> DataFrame:
+    """How often two airlines meet in small crowds; ``one`` is the airline with the smaller network."""
+    airline = F.struct("own_routes", "airline_id")
+    return (
+        spread(contested.select(*_PAIR, airline.alias("one")), *_PAIR)
+        .join(contested.select(*_PAIR, airline.alias("other")), _PAIR)
+        .where(F.col("one") < F.col("other"))
+        .groupBy(F.col("one.airline_id").alias("one"), F.col("other.airline_id").alias("other"))
+        .agg(F.count("*").alias("shared_routes"), F.lit(1).alias("n_competitors"))
+    )
+
+
 def _add_crowded_pairs(met: DataFrame, crowded: DataFrame) -> DataFrame:
-    """Complete the overlaps of airlines that met in a small crowd. Those who share a crowded pair too
-    are counted as competitors through their cohorts instead."""
+    """Complete the overlaps of the airlines that met in a small crowd.
+
+    Those that share a crowded pair too are counted as competitors through their cohorts instead.
+    """
     more = _count_shared(met.select("one", "other"), crowded).withColumnRenamed("shared_routes", "more")
     return met.join(more, ["one", "other"], "left").withColumns(
         {"shared_routes": F.col("shared_routes") + F.zeroifnull("more"), "n_competitors": F.isnull("more").cast("int")}
@@ -204,9 +213,8 @@ def _cohort_rivals(crowded: DataFrame) -> DataFrame:
     marked = crowded.groupBy("airline_id").agg(fingerprint.alias("fingerprint"), F.count("*").alias("n_pairs"))
     heads = marked.groupBy("fingerprint").agg(F.min("airline_id").alias("head"))
     members = materialize(attach(marked, heads, ["fingerprint"]).drop("fingerprint"))
-    cohorts = materialize(
-        members.groupBy("head").agg(F.count("*").alias("n_members"), F.min(F.nullif("airline_id", "head")).alias("deputy"))
-    )
+    deputy = F.min(F.nullif("airline_id", "head")).alias("deputy")
+    cohorts = materialize(members.groupBy("head").agg(F.count("*").alias("n_members"), deputy))
     inside = members.join(cohorts.where(F.col("n_members") > 1), "head").select(
         "airline_id",
         F.coalesce(F.nullif("head", "airline_id"), "deputy").alias("competitor_id"),
@@ -214,11 +222,13 @@ def _cohort_rivals(crowded: DataFrame) -> DataFrame:
         (F.col("n_members") - 1).alias("n_competitors"),
     )
 
-    served = crowded.withColumnRenamed("airline_id", "head").join(cohorts, "head")
-    rivals = served.select(*_PAIR, F.col("head").alias("rival"), "n_members")
+    served = materialize(crowded.withColumnRenamed("airline_id", "head").join(cohorts, "head"))
+    shards = shard_count("crowd", _COHORTS_PER_SHARD)
+    rivals = served.select(*_PAIR, F.col("head").alias("rival"), "n_members", one_shard("head", shards).alias("shard"))
     best = (
-        spread(served.select(*_PAIR, "head"), "head")
-        .join(rivals, _PAIR)
+        spread(served, "head")
+        .select(*_PAIR, "head", every_shard(shards).alias("shard"))
+        .join(rivals, [*_PAIR, "shard"])
         .where(F.col("head") != F.col("rival"))
         .groupBy("head", "rival", "n_members")
         .count()

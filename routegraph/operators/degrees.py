@@ -34,7 +34,8 @@ def degrees(graph: RouteGraph) -> DataFrame:
     """Every airport's departing, arriving and touching edges, and its distinct other neighbours."""
 
     def seen_from(end: str, other: str, leaves: bool) -> Column:
-        return F.struct(F.col(end).alias("airport_id"), F.nullif(other, end).alias("other"), F.lit(leaves).alias("leaves"))
+        neighbour = F.nullif(other, end).alias("other")
+        return F.struct(F.col(end).alias("airport_id"), neighbour, F.lit(leaves).alias("leaves"))
 
     dep, arr = "dep_airport_id", "arr_airport_id"
     ends = graph.edges().select(F.inline(F.array(seen_from(dep, arr, True), seen_from(arr, dep, False))))

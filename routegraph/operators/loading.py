@@ -13,11 +13,12 @@ from pyspark.sql.types import LongType
 
 from routegraph.errors import DataQualityError
 from routegraph.functions.text import lenient_id
-from routegraph.graph import EdgeType, NodeLabel
+from routegraph.graph import NODE_LABELS, EdgeType, NodeLabel
 from routegraph.operators.reshaping import union_all
 from routegraph.operators.skew import attach
 from routegraph.schemas import EXPORT
 from routegraph.sources.csv_lines import file_headers, parse_lines
+from routegraph.sources.scratch import materialize
 
 LOADED = "loaded"
 REPEATED_ID = "repeated_id"
@@ -57,12 +58,19 @@ def load_nodes(records: DataFrame, key: str) -> DataFrame:
     return attach(records, firsts, [key], "left").select(*records.columns, outcome.alias("outcome"))
 
 
+def node_ids(records: Mapping[str, DataFrame]) -> dict[NodeLabel, DataFrame]:
+    """The distinct ids in the records of each node table, which is all that checking edges needs."""
+    ids = list_nodes({label: records[label.table].select(label.key) for label in NODE_LABELS})
+    distinct = materialize(ids.distinct())
+    return {label: distinct.where(F.col("label") == label.name).toDF("label", label.key) for label in NODE_LABELS}
+
+
 def load_edges(records: DataFrame, edge_type: EdgeType, nodes: Mapping[NodeLabel, DataFrame]) -> DataFrame:
     """A record loads if both its ends are among ``nodes``, whose non-null keys must be unique."""
     checked = records
-    for (column, label), flag in zip(edge_type.ends.items(), ("_source", "_target")):
-        ids = nodes[label].select(F.col(label.key).alias(column), F.lit(True).alias(flag))
-        checked = checked.join(ids, column, "left")
+    for end, flag in ((edge_type.source, "_source"), (edge_type.target, "_target")):
+        ids = nodes[end.label].select(F.col(end.label.key).alias(end.column), F.lit(True).alias(flag))
+        checked = checked.join(ids, end.column, "left")
     outcome = (
         F.when(F.col("_source") & F.col("_target"), LOADED)
         .when(F.col("_source"), "missing_target")
@@ -72,9 +80,9 @@ def load_edges(records: DataFrame, edge_type: EdgeType, nodes: Mapping[NodeLabel
     return checked.select(*records.columns, outcome.alias("outcome"))
 
 
-def loaded_rows(judged: DataFrame, kind: NodeLabel | EdgeType) -> DataFrame:
+def loaded_rows(checked: DataFrame, kind: NodeLabel | EdgeType) -> DataFrame:
     """The typed table of the records that load."""
-    return judged.where(F.col("outcome") == LOADED).select(*EXPORT[kind.table].names)
+    return checked.where(F.col("outcome") == LOADED).select(*EXPORT[kind.table].names)
 
 
 def list_nodes(tables: Mapping[NodeLabel, DataFrame]) -> DataFrame:
@@ -90,9 +98,9 @@ def list_edges(tables: Mapping[EdgeType, DataFrame]) -> DataFrame:
     return union_all(
         rows.select(
             F.lit(edge_type.name).alias("edge_type"),
-            F.col(edge_type.source_column).alias("src_id"),
-            F.col(edge_type.target_column).alias("dst_id"),
-            *rows.drop(*edge_type.ends).columns,
+            F.col(edge_type.source.column).alias("src_id"),
+            F.col(edge_type.target.column).alias("dst_id"),
+            *edge_type.properties_of(rows).columns,
         )
         for edge_type, rows in tables.items()
     )

@@ -40,16 +40,19 @@ def route_states(changes: DataFrame) -> DataFrame:
 def latest_states(states: DataFrame) -> DataFrame:
     """Per route, the state changed last; the higher ``change_id`` breaks ties. Works on streams too."""
     latest = F.max(F.struct("changed_at", "change_id", "deleted", *ROUTE_VALUES))
-    return states.groupBy("route_id").agg(latest.alias("_latest")).select("route_id", "_latest.*").select(*states.columns)
+    per_route = states.groupBy("route_id").agg(latest.alias("_latest"))
+    return per_route.select("route_id", "_latest.*").select(*states.columns)
 
 
 def merge_routes(routes: DataFrame, changes: DataFrame) -> DataFrame:
     """Apply each route's latest change. ``status`` is inserted, updated or unchanged; deleted routes are gone."""
     before = routes.select("route_id", F.struct(*ROUTE_VALUES).alias("before"))
     after = latest_states(route_states(changes)).select("route_id", "deleted", F.struct(*ROUTE_VALUES).alias("after"))
-    status = F.when(F.isnull("before"), "inserted").when(F.col("before") != F.col("after"), "updated").otherwise("unchanged")
+    differs = F.col("before") != F.col("after")
+    status = F.when(F.isnull("before"), "inserted").when(differs, "updated").otherwise("unchanged")
     return (
         before.join(after, "route_id", "full")
         .where(~F.col("deleted").eqNullSafe(True))
-        .select("route_id", *[F.coalesce("after", "before")[name].alias(name) for name in ROUTE_VALUES], status.alias("status"))
+        .withColumn("values", F.coalesce("after", "before"))
+        .select("route_id", "values.*", status.alias("status"))
     )

@@ -16,7 +16,8 @@ def graph_counts(graph: RouteGraph) -> DataFrame:
     """The number of nodes per label and of edges per type."""
     members = {label.name: graph.table(label) for label in NODE_LABELS}
     members |= {edge_type.name: graph.edges(edge_type) for edge_type in EDGE_TYPES}
-    return union_all(rows.agg(F.lit(name).alias("label"), F.count("*").alias("count")) for name, rows in members.items())
+    count = F.count("*").alias("count")
+    return union_all(rows.agg(F.lit(name).alias("label"), count) for name, rows in members.items())
 
 
 def property_completeness(nodes: DataFrame, properties: Sequence[str]) -> DataFrame:
@@ -33,7 +34,7 @@ def schema_profile(graph: RouteGraph, required: Collection[tuple[str, str]] = ()
     ``mandatory`` marks the (label, property) pairs declared in ``required``, whatever the data holds.
     """
     nodes = [_profile("node", label.name, graph.table(label), label.key, required) for label in NODE_LABELS]
-    edges = [_profile("edge", kind.name, graph.edges(kind).drop(*kind.ends), None, required) for kind in EDGE_TYPES]
+    edges = [_profile("edge", kind.name, kind.properties_of(graph.edges(kind)), None, required) for kind in EDGE_TYPES]
     return union_all(nodes + edges).orderBy("label", "property")
 
 
@@ -41,18 +42,20 @@ def schema_graph(graph: RouteGraph) -> DataFrame:
     """Which labels each edge type connects, with its edges and the distinct nodes they leave and enter."""
     return union_all(
         graph.edges(edge_type).agg(
-            F.lit(edge_type.source.name).alias("src_label"),
+            F.lit(edge_type.source.label.name).alias("src_label"),
             F.lit(edge_type.name).alias("edge_type"),
-            F.lit(edge_type.target.name).alias("dst_label"),
+            F.lit(edge_type.target.label.name).alias("dst_label"),
             F.count("*").alias("n_edges"),
-            F.count_distinct(edge_type.source_column).alias("n_sources"),
-            F.count_distinct(edge_type.target_column).alias("n_targets"),
+            F.count_distinct(edge_type.source.column).alias("n_sources"),
+            F.count_distinct(edge_type.target.column).alias("n_targets"),
         )
         for edge_type in EDGE_TYPES
     )
 
 
-def _profile(kind: str, label: str, rows: DataFrame, key: str | None, required: Collection[tuple[str, str]]) -> DataFrame:
+def _profile(
+    kind: str, label: str, rows: DataFrame, key: str | None, required: Collection[tuple[str, str]]
+) -> DataFrame:
     """One row per column from a single pass, or one row without a property if there is no column."""
     types = {field.name: _type_name(field.dataType) for field in rows.schema} or {None: None}
     entries = [

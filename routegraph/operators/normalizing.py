@@ -10,10 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routegraph.concurrency import run_together
-from routegraph.graph import RouteGraph
+from routegraph.graph import ARRIVAL, DEPARTURE, OPERATOR, RouteGraph
 from routegraph.operators.cleaning import AIRLINE_ROLES, PLACE, stack_roles
 from routegraph.operators.ordering import number_rows
 from routegraph.schemas import EXPORT
+from routegraph.sources.scratch import materialize
 
 
 def _most_votes(votes: str) -> Column:
@@ -27,9 +28,8 @@ def vote_by_variants(variants: DataFrame, key: Sequence[str], attrs: Sequence[st
     How often a variant occurs plays no part, and the chosen values need not have occurred together.
     """
     ballots = variants.select(*key, "first_seen", F.posexplode(F.array(*attrs)).alias("_attr", "_value"))
-    tallies = (
-        ballots.groupBy(*key, "_attr", "_value")
-        .agg(F.count("_value").alias("_votes"), F.min("first_seen").alias("first_seen"))
+    tallies = ballots.groupBy(*key, "_attr", "_value").agg(
+        F.count("_value").alias("_votes"), F.min("first_seen").alias("first_seen")
     )
     return tallies.groupBy(*key).agg(
         *[
@@ -69,7 +69,9 @@ def assign_entity_ids(entities: DataFrame, key: Sequence[str], id_column: str) -
     return number_rows(entities, key, id_column)
 
 
-def assign_record_ids(records: DataFrame, order: Sequence[str] = ("src_order",), id_column: str = "route_id") -> DataFrame:
+def assign_record_ids(
+    records: DataFrame, order: Sequence[str] = ("src_order",), id_column: str = "route_id"
+) -> DataFrame:
     """Number records from 1 in file order; identical records get different ids."""
     return number_rows(records, order, id_column)
 
@@ -132,20 +134,18 @@ def build_graph(records: DataFrame, variants: DataFrame, vote: str = "distinct")
     )
     entities = {table: rows.select(*EXPORT[table].names) for table, rows in entities.items()}
     routes = resolve_keys(records, **entities)
+    if "route_id" in records.columns:
+        # Two tables are read from the routes, and no numbering has written them yet.
+        routes = materialize(routes)
     return RouteGraph(**entities, routes=routes, operates=derive_operates(routes))
 
 
 def flatten_routes(graph: RouteGraph) -> DataFrame:
     """Every route with the properties of its airline and of both airports; an unresolved id gives nulls."""
     flat, columns = graph.routes, ["route_id"]
-    for prefix, key, nodes in (
-        ("airline", "airline_id", graph.airlines),
-        ("dep", "dep_airport_id", graph.airports),
-        ("arr", "arr_airport_id", graph.airports),
-    ):
-        prefixed = nodes.toDF(key, *[f"{prefix}_{name}" for name in nodes.columns[1:]])
-        flat = flat.join(prefixed, key, "left")
-        columns += prefixed.columns
+    for end in (OPERATOR, DEPARTURE, ARRIVAL):
+        before, flat = flat.columns, graph.with_properties(flat, end, how="left")
+        columns += [end.column, *flat.drop(*before).columns]
     return flat.select(*columns, "equipment")
 
 

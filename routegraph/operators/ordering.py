@@ -78,7 +78,8 @@ def rank_descending(rows: DataFrame, value: str, name: str) -> DataFrame:
 
 def _place(sorted_rows: DataFrame) -> DataFrame:
     # Range boundaries are sampled anew at each evaluation, so positions only hold once written.
-    return materialize(sorted_rows.withColumns({"_run": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}))
+    places = {"_run": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
+    return materialize(sorted_rows.withColumns(places))
 
 
 def _totals_before(placed: DataFrame, totals: Mapping[str, Column]) -> dict[str, Column]:

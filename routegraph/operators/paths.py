@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from routegraph.concurrency import run_together
 from routegraph.graph import RouteGraph
+from routegraph.operators.ordering import first_per_group
 from routegraph.operators.reshaping import union_all
+from routegraph.operators.skew import spread
 from routegraph.sources.scratch import materialize
 
 SEQUENCE_SEPARATOR = " > "
@@ -33,7 +35,8 @@ def bounded_path_count(graph: RouteGraph, source: str, target: str, min_hops: in
         F.count_if(F.col("hops") == hops).alias(_HOP_COLUMNS.get(hops, f"hops_{hops}"))
         for hops in range(min_hops, max_hops + 1)
     ]
-    return _name_sequences(graph, source, target, min_hops, max_hops).agg(F.count("*").alias("distinct_routes"), *by_length)
+    sequences = _name_sequences(graph, source, target, min_hops, max_hops)
+    return sequences.agg(F.count("*").alias("distinct_routes"), *by_length)
 
 
 def single_carrier_paths(graph: RouteGraph, source: str, target: str, max_hops: int = 3) -> DataFrame:
@@ -52,9 +55,9 @@ def _name_sequences(
     """The distinct ``hops, names`` of the paths whose edges agree in the ``same`` columns."""
     if not 1 <= min_hops <= max_hops:
         raise ValueError("Expected 1 <= min_hops <= max_hops")
-    arcs = _corridor(graph, source, target, max_hops, same)
-    step = F.struct("src", "dst")
-    earlier_uses = F.size("steps") - F.size(F.array_remove("steps", step))
+    corridor = _corridor(graph, source, target, max_hops, same)
+    # All last flights from an airport end in the same name, and no path can have used up ``max_hops`` of them.
+    last_arcs = first_per_group(corridor.where(F.col("to_go") == 0), ["src", *same], ["dst"], max_hops)
     paths = graph.nodes(source).select(
         F.col("node").alias("src"),
         F.array(F.lit(source)).alias("names"),
@@ -62,22 +65,37 @@ def _name_sequences(
     )
     arrived = []
     for hops in range(1, max_hops + 1):
-        paths = (
-            paths.join(arcs.where(F.col("to_go") <= max_hops - hops), ["src", *same] if hops > 1 else "src")
-            .where(earlier_uses < F.col("multiplicity"))
-            .select(
-                F.col("dst").alias("src"),
-                *same,
-                F.array_append("names", F.col("name")).alias("names"),
-                F.array_append("steps", step).alias("steps"),
-                (F.col("to_go") == 0).alias("arrived"),
-            )
-        )
+        paths = _extend(paths, corridor if hops < max_hops else last_arcs, max_hops - hops, same)
         if hops >= min_hops:
             arrived.append(paths.where("arrived").select(*same, F.lit(hops).alias("hops"), "names"))
+        if hops < max_hops - 1:
+            # Paths that only differ in which of several namesakes they passed go on as one.
+            paths = spread(paths, *paths.columns).distinct()
     return union_all(arrived).distinct()
 
 
+def _extend(paths: DataFrame, corridor: DataFrame, hops_left: int, same: Sequence[str]) -> DataFrame:
+    """Add one flight to each path, after which ``hops_left`` more may follow.
+
+    A path's ``steps`` are the arcs it has used and could still come back to.
+    """
+    arcs = corridor.where(F.col("to_go") <= hops_left)
+    step = F.struct("src", "dst")
+    earlier_uses = F.size("steps") - F.size(F.array_remove("steps", step))
+    may_recur = F.when(F.col("src") == F.col("dst"), 1).otherwise(2) + F.col("to_go") <= hops_left
+    return (
+        paths.join(arcs, [column for column in ("src", *same) if column in paths.columns])
+        .where(earlier_uses < F.col("multiplicity"))
+        .select(
+            F.col("dst").alias("src"),
+            *same,
+            F.array_append("names", F.col("name")).alias("names"),
+            F.when(may_recur, F.array_append("steps", step)).otherwise(F.col("steps")).alias("steps"),
+            (F.col("to_go") == 0).alias("arrived"),
+        )
+    )
+
+
 def _corridor(graph: RouteGraph, source: str, target: str, max_hops: int, same: Sequence[str]) -> DataFrame:
     """The arcs that can lie on a short enough path, with their destination's ``name`` and hops ``to_go``.
 

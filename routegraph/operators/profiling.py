@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from routegraph.functions.aggregates import total
 from routegraph.graph import RouteGraph
 from routegraph.operators.cleaning import correction_log
 from routegraph.operators.reshaping import metric_rows, union_all
@@ -31,11 +32,11 @@ def raw_profile(records: DataFrame, variants: DataFrame, corrections: DataFrame)
         [
             metric_rows(
                 per_airline,
-                total_rows=F.zeroifnull(F.sum("n_rows")),
+                total_rows=total("n_rows"),
                 total_columns=F.lit(len(RECORD_CELLS)),
                 airline_names=F.count("airline_name"),
-                missing_equipment=F.zeroifnull(F.sum("n_unequipped")),
-                all_null_rows=F.zeroifnull(F.sum("n_empty")),
+                missing_equipment=total("n_unequipped"),
+                all_null_rows=total("n_empty"),
             ),
             metric_rows(
                 per_airport,
@@ -44,7 +45,7 @@ def raw_profile(records: DataFrame, variants: DataFrame, corrections: DataFrame)
                 airport_names=F.count("*"),
                 conflicting_names=F.count_if(F.col("n_variants") > 1),
             ),
-            metric_rows(correction_log(variants, corrections), values_corrected=F.zeroifnull(F.sum("rows_fixed"))),
+            metric_rows(correction_log(variants, corrections), values_corrected=total("rows_fixed")),
         ]
     )
 
@@ -85,7 +86,7 @@ def distinct_estimates(records: DataFrame, by: str = "airline_country") -> DataF
         )
     )
     overall = groups.agg(
-        F.zeroifnull(F.sum("n_records")).alias("n_records"), *[F.hll_union_agg(name).alias(name) for name in sketches]
+        total("n_records").alias("n_records"), *[F.hll_union_agg(name).alias(name) for name in sketches]
     )
     return union_all([groups.withColumn("is_total", F.lit(False)), overall.withColumn("is_total", F.lit(True))]).select(
         "is_total",

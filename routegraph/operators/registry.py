@@ -10,12 +10,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from routegraph.functions.aggregates import total
 from routegraph.operators.cleaning import PLACE, as_right_places, misplaced, uncorrected
 from routegraph.operators.skew import attach
 from routegraph.operators.spelling import closest_spellings
 
 
-def verify_corrections(corrections: DataFrame, registry: DataFrame, kinds: Sequence[str] = ("large", "medium")) -> DataFrame:
+def verify_corrections(
+    corrections: DataFrame, registry: DataFrame, kinds: Sequence[str] = ("large", "medium")
+) -> DataFrame:
     """Compare each correction's country with the directory entries of its name and of the given kinds."""
     entries = registry.where(F.col("kind").isin(*kinds) & F.isnotnull("country"))
     listed = entries.groupBy("name", F.col("country").alias("listed_country")).count()
@@ -23,8 +26,8 @@ def verify_corrections(corrections: DataFrame, registry: DataFrame, kinds: Seque
         corrections.join(listed, "name", "left")
         .groupBy("name", "country")
         .agg(
-            F.zeroifnull(F.sum("count")).alias("n_candidates"),
-            F.zeroifnull(F.sum(F.when(F.col("listed_country") == F.col("country"), F.col("count")))).alias("n_agreeing"),
+            total("count").alias("n_candidates"),
+            total("count", where=F.col("listed_country") == F.col("country")).alias("n_agreeing"),
         )
     )
     verdict = F.when(F.col("n_candidates") == 0, "unmatched").when(F.col("n_agreeing") > 0, "confirmed")
@@ -34,7 +37,8 @@ def verify_corrections(corrections: DataFrame, registry: DataFrame, kinds: Seque
 def propose_corrections(variants: DataFrame, corrections: DataFrame, registry: DataFrame) -> DataFrame:
     """Propose a place for each uncorrected name seen in several countries, if the directory gives just one."""
     open_variants = uncorrected(variants, corrections)
-    disputed = open_variants.groupBy("name").agg((F.min("country") != F.max("country")).alias("disputed")).where("disputed")
+    in_several_countries = (F.min("country") != F.max("country")).alias("disputed")
+    disputed = open_variants.groupBy("name").agg(in_several_countries).where("disputed")
     place = F.struct(*PLACE)
     listed_once = (
         registry.where(~F.col("kind").eqNullSafe("closed"))
@@ -63,7 +67,8 @@ def add_time_zones(airports: DataFrame, registry: DataFrame) -> DataFrame:
 
 def fuzzy_registry_match(airports: DataFrame, registry: DataFrame) -> DataFrame:
     """For each airport whose name the directory lacks, the entry of the same place that is spelt most alike."""
-    unlisted = airports.join(registry.select("name").distinct(), "name", "left_anti").withColumn("text", F.lower("name"))
+    listed_names = registry.select("name").distinct()
+    unlisted = airports.join(listed_names, "name", "left_anti").withColumn("text", F.lower("name"))
     entries = registry.select(*PLACE, F.lower("name").alias("text"), F.col("registry_id").alias("entry_id"))
     closest = closest_spellings(unlisted, entries, PLACE).withColumnRenamed("entry_id", "registry_id")
     return (

@@ -41,6 +41,11 @@ def one_shard(member: Column | str, shards: Column) -> Column:
     return F.pmod(F.xxhash64(member), shards)
 
 
+def all_shards(shards: Column) -> Column:
+    """The array of a split group's shards."""
+    return F.sequence(F.lit(0).cast("bigint"), shards - 1)
+
+
 def every_shard(shards: Column) -> Column:
     """Copies a row to each shard of a split group, so that it still meets every member."""
-    return F.explode(F.sequence(F.lit(0).cast("bigint"), shards - 1))
+    return F.explode(all_shards(shards))

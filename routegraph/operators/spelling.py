@@ -40,7 +40,8 @@ def near_duplicate_names(records: DataFrame, columns: Sequence[str] = ("dep_name
         .select("one", "gap", F.xxhash64(without_gap).alias("rest"), F.xxhash64("text").alias("whole"))
     )
     others = deletions.select(F.col("one").alias("other"), "gap", "rest", F.col("whole").alias("other_whole"))
-    substituted = deletions.join(others.hint("shuffle_hash"), ["gap", "rest"]).where(F.col("whole") < F.col("other_whole"))
+    different = F.col("whole") < F.col("other_whole")
+    substituted = deletions.join(others.hint("shuffle_hash"), ["gap", "rest"]).where(different)
     wholes = names.select(F.col("one").alias("other"), F.xxhash64("text").alias("rest"))
     inserted_or_recased = deletions.join(wholes, "rest").where(F.col("one") != F.col("other"))
 
@@ -64,7 +65,9 @@ def closest_spellings(
     """
     group = list(group)
     spellings = materialize(
-        entries.dropna(subset=group).groupBy(*group, F.col("text").alias("entry")).agg(F.min("entry_id").alias("entry_id"))
+        entries.dropna(subset=group)
+        .groupBy(*group, F.col("text").alias("entry"))
+        .agg(F.min("entry_id").alias("entry_id"))
     )
     sizes = spellings.groupBy(*group).agg((F.count("*") > small_group).alias("crowded"))
     asked = stage(
@@ -88,9 +91,8 @@ def _search_index(searches: DataFrame, spellings: DataFrame, group: list[str]) -
     """
     search, key = [*group, "text"], [*group, "gram"]
     searched = spread(spellings.join(materialize(searches.select(*group).distinct()), group), "entry_id")
-    index = materialize(
-        searched.withColumn("entry_letters", _letters("entry")).withColumn("gram", F.explode(F.array_distinct(_grams("entry", 1))))
-    )
+    each_gram = F.explode(F.array_distinct(_grams("entry", 1)))
+    index = materialize(searched.withColumn("entry_letters", _letters("entry")).withColumn("gram", each_gram))
     grams = materialize(index.groupBy(*key).agg(F.count("*").alias("n_entries"), F.min("entry_id").alias("first_id")))
     index = index.join(grams, key)
 
@@ -106,7 +108,8 @@ def _search_index(searches: DataFrame, spellings: DataFrame, group: list[str]) -
     own_grams = Window.partitionBy(*search)
     is_empty, needed = F.col("gram") == "", F.col("needed")
     rarity = F.row_number().over(own_grams.orderBy(is_empty, F.asc_nulls_first("n_entries"), "gram"))
-    selective = F.zeroifnull(F.sum(F.when(needed, F.col("n_entries"))).over(own_grams)) < F.max("n_entries").over(own_grams)
+    postings_needed = F.zeroifnull(F.sum(F.when(needed, F.col("n_entries"))).over(own_grams))
+    selective = postings_needed < F.max("n_entries").over(own_grams)
     shards = shard_count("n_entries", _ENTRIES_PER_SHARD)
     probes = (
         bounds.withColumn("gram", F.explode(_grams("text", _GRAM)))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from routegraph.functions.aggregates import most_frequent
 from routegraph.functions.routes import route_scope, unordered_pair
 from routegraph.functions.text import equipment_types
 from routegraph.graph import RouteGraph
@@ -77,11 +78,10 @@ def pair_competition(graph: RouteGraph) -> DataFrame:
         F.bool_or(F.col("dep_airport_id") == F.col("airport1_id")).alias("outbound"),
         F.bool_or(F.col("arr_airport_id") == F.col("airport1_id")).alias("inbound"),
     )
-    most_edges = F.when(F.isnotnull("airline_id"), F.struct(-F.col("n_edges"), "airline_id"))
     pairs = per_airline.groupBy(*_ID_PAIR).agg(
         F.sum("n_edges").alias("n_edges"),
         F.count("airline_id").alias("n_airlines"),
-        F.min_by("airline_id", most_edges).alias("leading_airline_id"),
+        most_frequent("airline_id", "n_edges").alias("leading_airline_id"),
         (F.bool_or("outbound") & F.bool_or("inbound")).alias("both_ways"),
     )
     fleets = (

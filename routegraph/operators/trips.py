@@ -16,16 +16,23 @@ from pyspark.sql import functions as F
 
 from routegraph.graph import AIRPORT, RouteGraph
 from routegraph.operators.reshaping import union_all
-from routegraph.operators.skew import attach, spread
+from routegraph.operators.skew import all_shards, attach, one_shard, shard_count, spread
 from routegraph.sources.scratch import materialize
 
 TRIP = ["origin_id", "destination_id"]
+ARCS_PER_SHARD = 2_000
+_ARCS_AT_THE_ENDS = {
+    "outward": ("origin_id", "destination_id"),
+    "homeward": ("destination_id", "origin_id"),
+    "origin_loop": ("origin_id", "origin_id"),
+    "destination_loop": ("destination_id", "destination_id"),
+}
 
 
 def valid_trips(graph: RouteGraph, requests: DataFrame) -> DataFrame:
     """The distinct requested pairs of two different known airports, with ``n_requests``."""
-    trips = requests.where(F.col("origin_id") != F.col("destination_id")).groupBy(*TRIP).agg(F.count("*").alias("n_requests"))
-    return graph.known(trips, AIRPORT, *TRIP)
+    trips = requests.groupBy(*TRIP).agg(F.count("*").alias("n_requests"))
+    return graph.known(trips.where(F.col("origin_id") != F.col("destination_id")), AIRPORT, *TRIP)
 
 
 def trip_path_counts(graph: RouteGraph, requests: DataFrame) -> DataFrame:
@@ -40,9 +47,9 @@ def trip_path_counts(graph: RouteGraph, requests: DataFrame) -> DataFrame:
         .groupBy("src", "dst")
         .agg(F.count("via").alias("n_via"), F.max(F.when(F.isnull("via"), F.col("weight"))).alias("n_edges"))
     )
-    ends = {"outward": TRIP, "homeward": TRIP[::-1], "origin_loop": TRIP[:1] * 2, "destination_loop": TRIP[1:] * 2}
     lookups = [
-        F.struct(F.lit(kind).alias("kind"), F.col(src).alias("src"), F.col(dst).alias("dst")) for kind, (src, dst) in ends.items()
+        F.struct(F.lit(kind).alias("kind"), F.col(src).alias("src"), F.col(dst).alias("dst"))
+        for kind, (src, dst) in _ARCS_AT_THE_ENDS.items()
     ]
     questions = union_all([_gaps(flights, returns), returns.select(*TRIP, F.inline(F.array(*lookups)))])
     counts = (
@@ -51,7 +58,7 @@ def trip_path_counts(graph: RouteGraph, requests: DataFrame) -> DataFrame:
         .agg(
             F.count(F.when(F.col("from_smaller_end"), F.col("n_edges"))).alias("two_hops"),
             F.sum(F.when(F.isnull("kind"), F.col("n_via"))).alias("walks"),
-            *[F.max(F.when(F.col("kind") == kind, F.col("n_edges"))).alias(kind) for kind in ends],
+            *[F.max(F.when(F.col("kind") == kind, F.col("n_edges"))).alias(kind) for kind in _ARCS_AT_THE_ENDS],
         )
     )
 
@@ -140,12 +147,10 @@ class Coverage:
                 arrivals.select(*TRIP, "origin_id", "stop", F.lit(2)),
             )
         )
-        flights = F.min("flights")
-        verdicts = (
-            union_all([wanted.join(self.arcs, ["src", "dst"], "left_semi"), trips])
-            .groupBy(*TRIP)
-            .agg(F.when(flights == 1, "direct").when(flights == 2, "one_stop").otherwise("longer_or_none").alias("coverage"))
-        )
+        fewest = F.min("flights")
+        coverage = F.when(fewest == 1, "direct").when(fewest == 2, "one_stop").otherwise("longer_or_none")
+        flown = wanted.join(self.arcs, ["src", "dst"], "left_semi")
+        verdicts = union_all([flown, trips]).groupBy(*TRIP).agg(coverage.alias("coverage"))
         return attach(requests, verdicts, TRIP, "left").fillna({"coverage": "invalid"})
 
 
@@ -154,27 +159,36 @@ def _oriented(arcs: DataFrame, trips: DataFrame) -> tuple[DataFrame, DataFrame]:
     returns = trips.select(*TRIP, F.col("destination_id").alias("src"), F.col("origin_id").alias("dst"))
     links = materialize(union_all([arcs, returns]))
     loads = materialize(links.select(F.explode(F.array("src", "dst")).alias("node")).groupBy("node").count())
-    rising = F.struct("src_load", "src") < F.struct(F.col("dst_load").alias("src_load"), F.col("dst").alias("src"))
     marked = materialize(
         links.join(loads.toDF("src", "src_load"), "src")
         .join(loads.toDF("dst", "dst_load"), "dst")
-        .select(*links.columns, rising.alias("rising"))
+        .withColumn("rising", F.array("src_load", "src") < F.array("dst_load", "dst"))
     )
     return marked.where(F.isnull("origin_id")).drop(*TRIP), marked.where(F.isnotnull("origin_id"))
 
 
 def _halves(first: DataFrame, second: DataFrame) -> DataFrame:
-    """Join arcs end to end into ``src, via, dst, weight``, except where ``via`` is the busiest of the three."""
-    may_follow = F.when(F.col("rising"), F.lit([True])).otherwise(F.lit([True, False]))
-    incoming = first.select(
-        "src",
-        F.col("dst").alias("via"),
-        F.col("weight").alias("first_weight"),
-        F.col("rising").alias("first_rising"),
-        F.explode(may_follow).alias("rising"),
+    """Join arcs end to end into ``src, via, dst, weight``, except where ``via`` is the busiest of the three.
+
+    At least one of the two arcs thus links ``via`` to a busier airport, and there are few of those.
+    They are copied to every shard of a hub, while its many other arcs are dealt out among the shards.
+    """
+
+    def shard(load: str, far_end: str, is_copied: Column) -> Column:
+        shards = shard_count(load, ARCS_PER_SHARD)
+        return F.explode(F.when(is_copied, all_shards(shards)).otherwise(F.array(one_shard(far_end, shards))))
+
+    may_follow = F.when(F.col("first_rising"), F.lit([True])).otherwise(F.lit([True, False]))
+    incoming = (
+        first.withColumnsRenamed({"dst": "via", "weight": "first_weight", "rising": "first_rising"})
+        .select("src", "via", "dst_load", "first_weight", "first_rising", F.explode(may_follow).alias("rising"))
+        .withColumn("shard", shard("dst_load", "src", ~F.col("rising")))
+    )
+    outgoing = second.select(
+        F.col("src").alias("via"), "dst", "weight", "rising", shard("src_load", "dst", F.col("rising")).alias("shard")
     )
-    outgoing = second.select(F.col("src").alias("via"), "dst", "weight", "rising")
-    halves = spread(incoming, "via", "rising").join(outgoing, ["via", "rising"])
+    key = ["via", "rising", "shard"]
+    halves = spread(incoming, *key).join(outgoing, key)
     return halves.withColumn("weight", F.zeroifnull("first_weight") + F.zeroifnull("weight"))
 
 

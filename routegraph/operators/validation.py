@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from routegraph.functions.aggregates import total
 from routegraph.graph import AIRLINE, AIRPORT, NodeLabel, RouteGraph
 from routegraph.operators.reshaping import union_all
 from routegraph.schemas import TABLES
@@ -67,9 +68,10 @@ def _dangling(rows: DataFrame, column: str, targets: DataFrame, label: NodeLabel
     """Count the rows whose id no target has. Both sides meet in one aggregation, which no hot id can skew."""
     uses = rows.select(F.col(column).alias("id"), F.lit(True).alias("is_use"))
     known = targets.select(F.col(label.key).alias("id"), F.lit(False).alias("is_use")).dropna()
-    per_id = uses.unionByName(known).groupBy("id").agg(F.count_if("is_use").alias("n"), F.every("is_use").alias("absent"))
+    tallies = [F.count_if("is_use").alias("n"), F.every("is_use").alias("absent")]
+    per_id = uses.unionByName(known).groupBy("id").agg(*tallies)
     return _tally(per_id, F.col("n"), F.when(F.col("absent"), F.col("n")))
 
 
 def _tally(rows: DataFrame, checked: Column, failed: Column) -> DataFrame:
-    return rows.agg(F.zeroifnull(F.sum(checked)).alias("n_checked"), F.zeroifnull(F.sum(failed)).alias("n_failed"))
+    return rows.agg(total(checked).alias("n_checked"), total(failed).alias("n_failed"))

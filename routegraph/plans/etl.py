@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routegraph.concurrency import run_together
 from routegraph.errors import DataQualityError
+from routegraph.functions.aggregates import total
 from routegraph.graph import RouteGraph
 from routegraph.operators import cleaning
 from routegraph.operators.loading import require_unique
@@ -19,7 +22,7 @@ from routegraph.operators.traffic import route_scope_counts
 from routegraph.schemas import EXPORT, RECORD_CELLS
 from routegraph.sources.csv_lines import damaged_of, number_route_records, parse_route_files, read_lines, records_of
 from routegraph.sources.scratch import materialize, stage
-from routegraph.sources.store import TableStore
+from routegraph.sources.store import Draft, TableStore
 
 log = logging.getLogger(__name__)
 
@@ -48,7 +51,7 @@ def normalize_records(
     """Strip, audit, correct and normalise raw records into a graph, and export it as CSV.
 
     The export replaces earlier output. Beside the four tables it holds ``conflicts_before``,
-    ``conflicts_after``, ``correction_log`` and any further ``reports``.
+    ``conflicts_after``, ``correction_log``, a ``summary`` with sample rows, and any further ``reports``.
     """
     require_unique(corrections, "name", "corrections")
     records = cleaning.strip_cells(records, RECORD_CELLS)
@@ -61,7 +64,7 @@ def normalize_records(
     }
     with TableStore(records.sparkSession, output, csv=True).commit() as draft:
         written = draft.replace_all({**graph.tables(), **audits, **(reports or {})})
-    _report(written, draft.counts)
+        _summarize(written, draft)
     return graph
 
 
@@ -76,7 +79,7 @@ def records_to_route_scope(records: DataFrame, corrections: DataFrame, output: s
     """Export raw records as a graph, load it from those files and count its domestic and international edges."""
     normalize_records(records, corrections, output)
     graph = read_exported_graph(records.sparkSession, output)
-    counts = stage(route_scope_counts(graph), total=F.zeroifnull(F.sum("record_count")))
+    counts = stage(route_scope_counts(graph), total=total("record_count"))
     n_edges = graph.edges().count()
     if counts.metrics["total"] != n_edges:
         raise DataQualityError(f"The scopes add up to {counts.metrics['total']}, but the graph has {n_edges} edges")
@@ -106,24 +109,27 @@ def warn_unresolved(routes: DataFrame, **columns: str) -> DataFrame:
 
 
 def _parse_once(lines: DataFrame) -> DataFrame:
-    parsed = stage(parse_route_files(lines), n_damaged=F.count("damage"))
+    text_if_damaged = F.when(F.isnotnull("damage"), F.col("line_text"))
+    parsed = stage(parse_route_files(lines).withColumn("line_text", text_if_damaged), n_damaged=F.count("damage"))
     if parsed.metrics["n_damaged"]:
         log.warning("%d of %d lines are damaged and were set aside", parsed.metrics["n_damaged"], parsed.count)
     return parsed.rows
 
 
-def _report(written: Mapping[str, DataFrame], counts: Mapping[str, int]) -> None:
-    warn_unresolved(written["routes"])
-    if not log.isEnabledFor(logging.INFO):
-        return
-    questions = {
-        "Conflicting names before correction": written["conflicts_before"].agg(F.count_distinct("name")),
-        "Places fixed": written["correction_log"].agg(F.zeroifnull(F.sum("rows_fixed"))),
-        "Conflicting names after correction": written["conflicts_after"].agg(F.count_distinct("name")),
+def _summarize(written: Mapping[str, DataFrame], draft: Draft) -> None:
+    """Log and publish the audits' totals, and each table's size and first rows."""
+    spark = draft.store.spark
+    totals = {
+        "conflicting names before correction": written["conflicts_before"].agg(F.count_distinct("name")),
+        "places fixed": written["correction_log"].agg(total("rows_fixed")),
+        "conflicting names after correction": written["conflicts_after"].agg(F.count_distinct("name")),
     }
     samples = {table: written[table].orderBy(*EXPORT[table].names[:2]).limit(_SAMPLE_ROWS) for table in EXPORT}
-    answers = run_together(written["routes"].sparkSession, {name: rows.collect for name, rows in (questions | samples).items()})
-    for question in questions:
-        log.info("%s: %d", question, answers[question][0][0])
-    for table in samples:
-        log.info("%s: %d rows%s", table, counts[table], "".join(f"\n  {tuple(row)}" for row in answers[table]))
+    actions = {item: rows.collect for item, rows in (totals | samples).items()}
+    found = run_together(spark, {**actions, "unresolved": partial(warn_unresolved, written["routes"])})
+
+    summary = [(item, found[item][0][0], None) for item in totals]
+    summary += [(table, draft.counts[table], json.dumps(found[table], ensure_ascii=False)) for table in samples]
+    draft.replace("summary", literal_table(spark, summary, "item string, count bigint, sample string"))
+    for item, count, sample in summary:
+        log.info("%s: %d %s", item, count, sample or "")

@@ -31,16 +31,17 @@ def run_graph_import(spark: SparkSession, export: str | DataFrame, target: str,
     published unless every table holds the expected number of rows, or, with ``strict``, if a node id repeats.
     """
     parsed = parse_export(_lines(spark, export))
-    judged: dict[NodeLabel | EdgeType, Staged] = judge_nodes(parsed, strict)
-    nodes = {label: loaded_rows(judged[label].rows, label) for label in NODE_LABELS}
-    judged |= _for_each(spark, EDGE_TYPES, lambda kind: _tally(load_edges(parsed[kind.table], kind, nodes), kind))
+    checked: dict[NodeLabel | EdgeType, Staged] = check_nodes(parsed, strict)
+    nodes = {label: loaded_rows(checked[label].rows, label) for label in NODE_LABELS}
+    checked |= _for_each(spark, EDGE_TYPES, lambda kind: _tally(load_edges(parsed[kind.table], kind, nodes), kind))
 
-    tables = {kind.table: loaded_rows(lines.rows, kind) for kind, lines in judged.items()}
+    tables = {kind.table: loaded_rows(lines.rows, kind) for kind, lines in checked.items()}
+    tables["quarantine"] = _quarantine({kind: lines.rows for kind, lines in checked.items()})
     with TableStore(spark, target).commit() as draft:
-        written = draft.replace_all({**tables, "quarantine": _quarantine({kind: lines.rows for kind, lines in judged.items()})})
-        stored = _for_each(spark, tuple(judged), lambda kind: written[kind.table].count())
+        written = draft.replace_all(tables)
+        stored = _for_each(spark, tuple(checked), lambda kind: written[kind.table].count())
         summary = []
-        for kind, lines in judged.items():
+        for kind, lines in checked.items():
             if stored[kind] != lines.metrics["n_loaded"]:
                 raise DataQualityError(f"{kind.table} holds {stored[kind]} rows instead of {lines.metrics['n_loaded']}")
             n_records = lines.count - lines.metrics["n_damaged"]
@@ -61,10 +62,10 @@ def import_in_batches(
     parsed = parse_export(lines)
     fingerprint = lines.agg(F.bit_xor(F.xxhash64("folder", "file_name", "line_id", "line_text"))).first()[0]
     if store.last_version() is None:
-        judged = {label: staged.rows for label, staged in judge_nodes(parsed).items()}
-        tables = {label.table: loaded_rows(rows, label) for label, rows in judged.items()}
+        checked = {label: staged.rows for label, staged in check_nodes(parsed).items()}
+        tables = {label.table: loaded_rows(rows, label) for label, rows in checked.items()}
         plan = literal_table(spark, [(batches, fingerprint)], "batches int, fingerprint bigint")
-        store.publish({**tables, "quarantine": _quarantine(judged), "plan": plan})
+        store.publish({**tables, "quarantine": _quarantine(checked), "plan": plan})
     else:
         batches, begun_with = store.read("plan").first()
         if begun_with != fingerprint:
@@ -74,29 +75,35 @@ def import_in_batches(
     due = pending[:stop_after]
     if due:
         nodes = {label: store.read(label.table) for label in NODE_LABELS}
-        edges = _for_each(spark, EDGE_TYPES, lambda kind: _split(load_edges(parsed[kind.table], kind, nodes), batches, due))
+        checked = {kind: load_edges(parsed[kind.table], kind, nodes) for kind in EDGE_TYPES}
+        edges = _for_each(spark, EDGE_TYPES, lambda kind: _split(checked[kind], batches, due))
         for batch in due:
             _commit_batch(store, batch, {kind: rows.where(F.col("batch") == batch) for kind, rows in edges.items()})
     return len(pending) - len(due)
 
 
 def read_imported_graph(spark: SparkSession, target: str) -> RouteGraph:
-    """The graph as far as it has been committed. Routes have no duration until a change gives them one."""
+    """The graph as far as it has been committed.
+
+    Routes have no duration until a change gives them one. Nodes that were loaded without an id stay in
+    the stored tables, but nothing can point to them and they are left out here.
+    """
     store = TableStore(spark, target, schemas=TABLES)
-    return RouteGraph(**{table: store.read(table) for table in EXPORT})
+    nodes = {label.table: store.read(label.table).dropna(subset=[label.key]) for label in NODE_LABELS}
+    return RouteGraph(**nodes, **{kind.table: store.read(kind.table) for kind in EDGE_TYPES})
 
 
-def judge_nodes(parsed: Mapping[str, DataFrame], strict: bool = False) -> dict[NodeLabel, Staged]:
+def check_nodes(parsed: Mapping[str, DataFrame], strict: bool = False) -> dict[NodeLabel, Staged]:
     """The lines of both node folders with their outcomes. Refusals are logged, or raised if ``strict``."""
 
-    def judge(label: NodeLabel) -> Staged:
+    def check(label: NodeLabel) -> Staged:
         # A damaged line has no id, whatever its first field looks like.
         lines = materialize(parsed[label.table].withColumn(label.key, F.when(F.isnull("damage"), F.col(label.key))))
         if strict:
             require_unique(lines, label.key, label.table)
         return _tally(load_nodes(lines, label.key), label)
 
-    return _for_each(parsed["airports"].sparkSession, NODE_LABELS, judge)
+    return _for_each(parsed["airports"].sparkSession, NODE_LABELS, check)
 
 
 def _lines(spark: SparkSession, export: str | DataFrame) -> DataFrame:
@@ -110,14 +117,14 @@ def _for_each(spark: SparkSession, kinds: tuple, action: Callable) -> dict:
     return run_together(spark, {kind: partial(action, kind) for kind in kinds})
 
 
-def _with_damage(judged: DataFrame) -> DataFrame:
+def _with_damage(checked: DataFrame) -> DataFrame:
     """Make damage a line's outcome, and keep the text only of the lines that do not load."""
     outcome = F.coalesce("damage", "outcome")
-    return judged.withColumns({"outcome": outcome, "line_text": F.when(outcome != LOADED, F.col("line_text"))})
+    return checked.withColumns({"outcome": outcome, "line_text": F.when(outcome != LOADED, F.col("line_text"))})
 
 
-def _tally(judged: DataFrame, kind: NodeLabel | EdgeType) -> Staged:
-    lines = stage(_with_damage(judged), n_loaded=F.count_if(F.col("outcome") == LOADED), n_damaged=F.count("damage"))
+def _tally(checked: DataFrame, kind: NodeLabel | EdgeType) -> Staged:
+    lines = stage(_with_damage(checked), n_loaded=F.count_if(F.col("outcome") == LOADED), n_damaged=F.count("damage"))
     n_damaged = lines.metrics["n_damaged"]
     n_refused = lines.count - lines.metrics["n_loaded"] - n_damaged
     if n_refused or n_damaged:
@@ -126,26 +133,27 @@ def _tally(judged: DataFrame, kind: NodeLabel | EdgeType) -> Staged:
     return lines
 
 
-def _quarantine(judged: Mapping[NodeLabel | EdgeType, DataFrame]) -> DataFrame:
+def _quarantine(checked: Mapping[NodeLabel | EdgeType, DataFrame]) -> DataFrame:
     return union_all(
         lines.where(F.col("outcome") != LOADED).select(
             F.lit(kind.name).alias("label"), "file_name", "line_id", "line_text", F.col("outcome").alias("reason")
         )
-        for kind, lines in judged.items()
+        for kind, lines in checked.items()
     )
 
 
-def _split(judged: DataFrame, batches: int, due: range) -> DataFrame:
+def _split(checked: DataFrame, batches: int, due: range) -> DataFrame:
     """Parse once, into one folder per due ``batch``. A line's batch depends only on where it stands."""
     batch = (F.pmod(F.xxhash64("file_name", "line_id"), batches) + 1).cast("int")
-    rows = _with_damage(judged).withColumn("batch", batch).where(F.col("batch").between(due[0], due[-1]))
-    folder = scratch_folder(judged.sparkSession, "batches")
+    rows = _with_damage(checked).withColumn("batch", batch).where(F.col("batch").between(due[0], due[-1]))
+    folder = scratch_folder(checked.sparkSession, "batches")
     rows.write.mode("append").partitionBy("batch").parquet(folder)
-    return judged.sparkSession.read.schema(rows.schema).parquet(folder)
+    return checked.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def _commit_batch(store: TableStore, batch: int, judged: Mapping[EdgeType, DataFrame]) -> None:
-    tables = {kind.table: loaded_rows(rows, kind) for kind, rows in judged.items()} | {"quarantine": _quarantine(judged)}
+def _commit_batch(store: TableStore, batch: int, checked: Mapping[EdgeType, DataFrame]) -> None:
+    tables = {kind.table: loaded_rows(rows, kind) for kind, rows in checked.items()}
+    tables["quarantine"] = _quarantine(checked)
     with store.commit(batch) as draft:
         run_together(store.spark, {table: partial(draft.append, table, rows) for table, rows in tables.items()})
     log.info("Committed batch %d: %s", batch, draft.counts)

@@ -38,7 +38,8 @@ def run_airport_ranking(
     airports = materialize(
         graph.airports.select("airport_id", "name")
         .join(total_degrees(graph), "airport_id")
-        .join(scores.select(F.col("node").alias("airport_id"), F.round("score", _SCORE_DECIMALS).alias("score")), "airport_id")
+        .join(scores.withColumnRenamed("node", "airport_id"), "airport_id")
+        .withColumn("score", F.round("score", _SCORE_DECIMALS))
     )
     ranked = rank_descending(rank_descending(airports, "score", "score_rank"), "degree", "degree_rank")
     ranking = ranked.select("airport_id", "name", "degree", "degree_rank", "score", "score_rank")
@@ -51,7 +52,9 @@ def run_community_detection(graph: RouteGraph, output: str, k: int = 10) -> Data
     return community_summary(graph, published["communities"], k)
 
 
-def _converge(graph: RouteGraph, progress: TableStore, damping: float, tolerance: float, max_iterations: int) -> DataFrame:
+def _converge(
+    graph: RouteGraph, progress: TableStore, damping: float, tolerance: float, max_iterations: int
+) -> DataFrame:
     if progress.last_version() is None:
         start = graph.nodes().withColumn("score", F.lit(1.0))
     else:

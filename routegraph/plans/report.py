@@ -108,11 +108,10 @@ def _digest_rows(question: Question, answer: DataFrame) -> DataFrame:
 
     if question.item or question.value:
         return answer.withColumns({part: shown(getattr(question, part)) for part in ("item", "detail", "value")})
-    figures = [
-        F.struct(F.lit(position).alias("position"), F.lit(name).alias("item"), F.col(name).cast("double").alias("value"))
-        for position, name in enumerate(answer.drop("position").columns, start=1)
-    ]
-    return answer.select(F.inline(F.array(*figures)), F.lit(None).alias("detail"))
+    names = answer.drop("position").columns
+    figures = F.map_from_arrays(F.lit(names), F.array(*names))
+    listed = answer.select(F.posexplode(figures).alias("index", "item", "value"))
+    return listed.withColumns({"position": F.col("index") + 1, "detail": F.lit(None)})
 
 
 def _warn_of_unknown_airports(graph: RouteGraph, names: Sequence[str]) -> None:

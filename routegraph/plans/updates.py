@@ -38,6 +38,8 @@ def run_route_merge(routes: DataFrame, changes: DataFrame, output: str) -> DataF
 
 def run_time_zone_enrichment(airports: DataFrame, registry: DataFrame, output: str) -> DataFrame:
     """Publish ``airports`` with a nullable ``time_zone``, and log how many airports got one."""
-    enriched = TableStore(airports.sparkSession, output).publish({"airports": add_time_zones(airports, registry)})["airports"]
-    log.info("Of %d airports, %d have a time zone and %d lack one", *property_completeness(enriched, ["time_zone"]).first())
+    with TableStore(airports.sparkSession, output).commit() as draft:
+        enriched = draft.replace("airports", add_time_zones(airports, registry))
+    counts = property_completeness(enriched, ["time_zone"]).first()
+    log.info("Of %d airports, %d have a time zone and %d lack one", *counts)
     return enriched

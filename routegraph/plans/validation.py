@@ -32,7 +32,8 @@ def run_graph_validation(graph: RouteGraph, output: str, strict: bool = False) -
         {"checks": integrity_checks(conformed), "schema_differences": literal_table(spark, differences, _DIFFERENCES)}
     )
     problems = sorted(row.check_name for row in report["checks"].where(~F.col("passed")).collect())
-    problems += [f"{table}.{column} is {stored} instead of {declared}" for table, column, declared, stored in differences]
+    for table, column, declared, stored in differences:
+        problems.append(f"{table}.{column} is {stored} instead of {declared}")
     if problems:
         message = f"The graph fails validation: {', '.join(problems)}"
         if strict:
@@ -43,9 +44,5 @@ def run_graph_validation(graph: RouteGraph, output: str, strict: bool = False) -
 
 def _conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """View a table under its declared schema, so that a drifted one can still be checked."""
-    return rows.select(
-        *[
-            (F.col(field.name) if field.name in rows.columns else F.lit(None)).try_cast(field.dataType).alias(field.name)
-            for field in schema
-        ]
-    )
+    complete = rows.withColumns({name: F.lit(None) for name in schema.names if name not in rows.columns})
+    return complete.select(*[F.col(field.name).try_cast(field.dataType) for field in schema])

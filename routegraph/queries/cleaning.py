@@ -47,9 +47,9 @@ def strip_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 def normalize_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both airports of every record, as delivered, under the column names of the airports table."""
     records = read_table(spark, data_dir, "route_records")
+    views = {role.label: {"src_order": "src_order", **role.columns} for role in cleaning.AIRPORT_ROLES}
     return union_all(
-        cleaning.normalize_columns(records, {"src_order": "src_order", **role.columns}).withColumn("role", F.lit(role.label))
-        for role in cleaning.AIRPORT_ROLES
+        cleaning.normalize_columns(records, columns).withColumn("role", F.lit(role)) for role, columns in views.items()
     )
 
 
@@ -196,4 +196,5 @@ def enrich_airport_time_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_airport_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The airports after upserting those of the raw records, existing ids unchanged."""
     airports, records = (read_table(spark, data_dir, table) for table in ("airports", "route_records"))
-    return updates.run_airport_merge(airports, records, _corrections(spark, data_dir), scratch_folder(spark, "airports"))
+    output = scratch_folder(spark, "airports")
+    return updates.run_airport_merge(airports, records, _corrections(spark, data_dir), output)

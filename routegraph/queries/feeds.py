@@ -11,7 +11,8 @@ from routegraph.streaming import changes, deliveries, trips
 
 def stream_route_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned and corrected records of all route files that have arrived."""
-    lines = stream_table(spark, data_dir, "route_csv_lines")
+    # A CSV file's lines may lie in several files of the table, and have to reach the job together.
+    lines = stream_table(spark, data_dir, "route_csv_lines", files_per_batch=None)
     corrections = read_table(spark, data_dir, "airport_corrections")
     return deliveries.follow_route_files(lines, corrections, scratch_folder(spark, "records")).finish()
 

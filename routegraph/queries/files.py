@@ -11,7 +11,7 @@ from routegraph.operators.normalizing import flatten_routes
 from routegraph.operators.reshaping import union_all
 from routegraph.plans import etl, graph_import
 from routegraph.sources.csv_lines import header_drift, records_of
-from routegraph.sources.scratch import materialize, scratch_folder
+from routegraph.sources.scratch import scratch_folder
 from routegraph.sources.tables import read_graph, read_table
 
 
@@ -55,15 +55,14 @@ def unique_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The airports and airlines that load from the export."""
-    judged = graph_import.judge_nodes(_parsed_export(spark, data_dir))
-    return loading.list_nodes({label: loading.loaded_rows(lines.rows, label) for label, lines in judged.items()})
+    checked = graph_import.check_nodes(_parsed_export(spark, data_dir))
+    return loading.list_nodes({label: loading.loaded_rows(lines.rows, label) for label, lines in checked.items()})
 
 
 def load_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every route and operates record of the export, and whether it loads or lacks an end."""
     records = {table: records_of(lines) for table, lines in _parsed_export(spark, data_dir).items()}
-    ids = materialize(loading.list_nodes({label: records[label.table].select(label.key) for label in NODE_LABELS}).distinct())
-    nodes = {label: ids.where(F.col("label") == label.name).withColumnRenamed("node_id", label.key) for label in NODE_LABELS}
+    nodes = loading.node_ids(records)
     return loading.list_edges(
         {kind: loading.load_edges(records[kind.table], kind, nodes).drop("file_name", "line_id") for kind in EDGE_TYPES}
     )
@@ -71,7 +70,8 @@ def load_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def graph_import_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import the export into typed tables, and count what was loaded, rejected and damaged."""
-    return graph_import.run_graph_import(spark, read_table(spark, data_dir, "graph_csv_lines"), scratch_folder(spark, "graph"))
+    export = read_table(spark, data_dir, "graph_csv_lines")
+    return graph_import.run_graph_import(spark, export, scratch_folder(spark, "graph"))
 
 
 def graph_import_resume(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,7 +64,7 @@ sent_nodes AS (
     FROM sent_routes
     UNION ALL
     SELECT 'OPERATES', 'Airline', airline_id, dep_airport_id, NULL, NULL, NULL FROM sent_operates
-), judged_edges AS (
+), checked_edges AS (
     SELECT e.* EXCLUDE (src_label),
            CASE WHEN s.label IS NULL AND t.label IS NULL THEN 'missing_both'
                 WHEN s.label IS NULL THEN 'missing_source'
@@ -109,10 +109,10 @@ SELECT label, node_id, count(*) AS n FROM sent_nodes WHERE node_id IS NOT NULL G
 
 LOAD_NODES = f"{_WITH_EXPORT} SELECT * FROM loaded_nodes"
 
-LOAD_EDGES = f"{_WITH_EXPORT} SELECT * FROM judged_edges"
+LOAD_EDGES = f"{_WITH_EXPORT} SELECT * FROM checked_edges"
 
 GRAPH_IMPORT_JOB = f"""{_WITH_EXPORT}, loaded AS (
-    SELECT label FROM loaded_nodes UNION ALL SELECT edge_type FROM judged_edges WHERE outcome = 'loaded'
+    SELECT label FROM loaded_nodes UNION ALL SELECT edge_type FROM checked_edges WHERE outcome = 'loaded'
 ), counts AS (
     SELECT label,
            (SELECT count(*) FROM body WHERE folder = kinds.folder AND is_record) AS n_records,
@@ -123,4 +123,4 @@ GRAPH_IMPORT_JOB = f"""{_WITH_EXPORT}, loaded AS (
 )
 SELECT label, n_records, n_loaded, n_records - n_loaded AS n_rejected, n_damaged FROM counts"""
 
-GRAPH_IMPORT_RESUME = f"{_WITH_EXPORT} SELECT * EXCLUDE (outcome) FROM judged_edges WHERE outcome = 'loaded'"
+GRAPH_IMPORT_RESUME = f"{_WITH_EXPORT} SELECT * EXCLUDE (outcome) FROM checked_edges WHERE outcome = 'loaded'"

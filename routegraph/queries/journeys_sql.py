@@ -59,7 +59,8 @@ FROM trips LEFT JOIN walks USING (origin_id, destination_id) GROUP BY ALL"""
 
 TRIP_BEST_ITINERARIES = f"""{_WITH_WALKS}, best AS (
     SELECT * FROM walks WHERE total_minutes IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY origin_id, destination_id ORDER BY total_minutes, hops, via1_id, via2_id) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY origin_id, destination_id ORDER BY total_minutes, hops, via1_id, via2_id) = 1
 )
 SELECT request_id, total_minutes, hops, via1_id, via2_id
 FROM trip_requests LEFT JOIN best USING (origin_id, destination_id)"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routegraph.algorithms import betweenness as bridging
-from routegraph.algorithms import bypasses, communities, components, reach, resilience
+from routegraph.algorithms import bypasses, closures, communities, components, cut_airports, reach
 from routegraph.algorithms import pagerank as importance
 from routegraph.operators.reshaping import union_all
 from routegraph.plans.ranking import run_airport_ranking, run_community_detection
@@ -80,12 +80,12 @@ def round_trip_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hub_closure_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the network breaks up as its ten largest hubs close one after another."""
-    return resilience.hub_closure_impact(read_graph(spark, data_dir))
+    return closures.hub_closure_impact(read_graph(spark, data_dir))
 
 
 def single_points_of_failure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every airport whose closure would cut other airports off."""
-    return resilience.single_points_of_failure(read_graph(spark, data_dir))
+    return cut_airports.single_points_of_failure(read_graph(spark, data_dir))
 
 
 def new_route_value(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,7 +43,8 @@ def read_raw_csv(spark: SparkSession, path: str, null_markers: Sequence[str] = M
     each file is read by one task, and damaged lines are not detected.
     """
     place = F.struct("_metadata.file_path", F.monotonically_increasing_id())
-    cells = normalize_columns(_read_text_cells(spark, path).withColumn("_place", place), {"place": "_place", **ROUTE_FILE_HEADERS})
+    placed = _read_text_cells(spark, path).withColumn("_place", place)
+    cells = normalize_columns(placed, {"place": "_place", **ROUTE_FILE_HEADERS})
     cells = cells.withColumns({column: null_if_in(F.col(column), null_markers) for column in RECORD_CELLS})
     return number_rows(cells, ["place"], "src_order").drop("place")
 

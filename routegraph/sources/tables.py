@@ -29,8 +29,8 @@ def read_graph_as_stored(spark: SparkSession, data_dir: str) -> RouteGraph:
     return RouteGraph(**{name: spark.read.parquet(table_path(data_dir, name)) for name in EXPORT})
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Follow a table as a stream: every file added to it is new input."""
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = 2_000) -> DataFrame:
+    """Follow a table as a stream of its files. Without a limit, a batch takes all that have arrived."""
     reader = spark.readStream.schema(TABLES[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

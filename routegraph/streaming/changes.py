@@ -48,13 +48,14 @@ def follow_degrees(
     store = open_store(changes.sparkSession, output, {"route_ends": states.schema})
     major_hub = (F.col("degree_after") >= hub_degree).alias("major_hub")
     if store.last_version() is None:
-        before = total_degrees(graph).select("airport_id", *[F.col("degree").alias(f"degree_{when}") for when in ("before", "after")])
-        store.publish({"degrees": before.select("*", major_hub)})
+        before = total_degrees(graph).toDF("airport_id", "degree_before")
+        store.publish({"degrees": before.withColumn("degree_after", F.col("degree_before")).select("*", major_hub)})
 
     def write(batch: DataFrame, draft: Draft) -> None:
         new = materialize(batch)
         ids = new.select("route_id")
-        old = newest_per_key([store.read("route_ends", ["route_id"], ids), graph.routes.select(*ends)], ["route_id"], ids)
+        changed_before = store.read("route_ends", ["route_id"], ids)
+        old = newest_per_key([changed_before, graph.routes.select(*ends)], ["route_id"], ids)
         signed = new.withColumn("sign", F.lit(1)).unionByName(old.withColumn("sign", F.lit(-1)))
         increments = materialize(
             replace(graph, routes=signed)
@@ -65,7 +66,8 @@ def follow_degrees(
             .agg(F.lit(0).alias("degree_before"), F.sum("sign").alias("degree_after"))
         )
         draft.upsert("route_ends", new, ["route_id"])
-        draft.upsert("degrees", add_to_stored(store, "degrees", ["airport_id"], increments).select("*", major_hub), ["airport_id"])
+        totals = add_to_stored(store, "degrees", ["airport_id"], increments)
+        draft.upsert("degrees", totals.select("*", major_hub), ["airport_id"])
 
     return StreamJob(commit_batches(states, store, write, "update", interval), store, "degrees", ["airport_id"])
 
@@ -79,32 +81,26 @@ def follow_daily_changes(
     ``late_changes`` instead; that depends on the row alone, never on when it is read.
     """
     day = ["change_date", "airline_id"]
-    store = open_store(
-        changes.sparkSession,
-        output,
-        {
-            "counted_routes": "change_date date, airline_id bigint, route_id bigint",
-            "daily_changes": "change_date date, airline_id bigint, n_upserts bigint, n_deletes bigint, n_routes bigint",
-            "late_changes": changes.schema,
-        },
+    counts = "change_date date, airline_id bigint, n_upserts bigint, n_deletes bigint, n_routes bigint"
+    store = open_store(changes.sparkSession, output, {"daily_changes": counts, "late_changes": changes.schema})
+
+    # A change in time states two facts: that it happened, and that its route was changed that day.
+    # One stateful step lets each fact through once, so that all three counts are plain sums.
+    delay = F.unix_micros("received_at") - F.unix_micros("changed_at")
+    is_late = delay > allowed_delay // timedelta(microseconds=1)
+    operation = F.when(F.col("op") == DELETE, "deletes").otherwise("upserts")
+    kinds = F.when(is_late, F.array(F.lit("late"))).otherwise(F.array(operation, F.lit("routes")))
+    facts = (
+        changes.select("*", utc_date("changed_at").alias("change_date"), F.explode(kinds).alias("kind"))
+        .withColumn("subject", F.when(F.col("kind") == "routes", F.col("route_id")).otherwise(F.col("change_id")))
+        .dropDuplicates([*day, "kind", "subject"])
     )
-    is_late = F.unix_micros("received_at") - F.unix_micros("changed_at") > allowed_delay // timedelta(microseconds=1)
+    sums = [F.count_if(F.col("kind") == kind).alias(f"n_{kind}") for kind in ("upserts", "deletes", "routes")]
 
     def write(batch: DataFrame, draft: Draft) -> None:
         fresh = materialize(batch)
-        draft.append("late_changes", fresh.where(is_late))
-        counted = fresh.where(~is_late).select(utc_date("changed_at").alias("change_date"), "airline_id", "route_id", "op")
-        first_seen = draft.append("counted_routes", counted.drop("op").subtract(store.read("counted_routes")))
-        increments = materialize(
-            counted.unionByName(first_seen, allowMissingColumns=True)
-            .groupBy(*day)
-            .agg(
-                F.count_if(F.col("op") != DELETE).alias("n_upserts"),
-                F.count_if(F.col("op") == DELETE).alias("n_deletes"),
-                F.count_if(F.isnull("op")).alias("n_routes"),
-            )
-        )
+        draft.append("late_changes", fresh.where(F.col("kind") == "late").select(*changes.columns))
+        increments = fresh.where(F.col("kind") != "late").groupBy(*day).agg(*sums)
         draft.upsert("daily_changes", add_to_stored(store, "daily_changes", day, increments), day)
 
-    query = commit_batches(changes.dropDuplicates(["change_id"]), store, write, interval=interval)
-    return StreamJob(query, store, "daily_changes", day)
+    return StreamJob(commit_batches(facts, store, write, interval=interval), store, "daily_changes", day)

@@ -38,8 +38,9 @@ def follow_route_files(
         draft.append("records", apply_corrections(records, corrections))
         draft.append("damaged_lines", damaged_of(parsed))
 
-    lines = scan_lines(spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(source)) if from_files else source
-    return StreamJob(commit_batches(lines, store, write, interval=interval), store, "records")
+    if from_files:
+        source = scan_lines(spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(source))
+    return StreamJob(commit_batches(source, store, write, interval=interval), store, "records")
 
 
 def follow_conflicts(records: DataFrame, corrections: DataFrame, output: str, interval: str | None = None) -> StreamJob:
@@ -60,7 +61,8 @@ def follow_conflicts(records: DataFrame, corrections: DataFrame, output: str, in
 
     def write(batch: DataFrame, draft: Draft) -> None:
         touched = materialize(uncorrected(batch, corrections))
-        current = materialize(newest_per_key([touched, store.read("variants", variant, touched.select("name"))], variant))
+        stored = store.read("variants", variant, matching=touched.select("name"))
+        current = materialize(newest_per_key([touched, stored], variant))
         totals = current.groupBy("name").agg(F.count("*").alias("n_variants"), F.sum("n_mentions").alias("n_mentions"))
         seconds = first_per_group(current, ["name"], ["first_src_order"], 2).where(F.col("position") == 2)
         onsets = seconds.select("name", F.col("first_src_order").alias("conflict_src_order"))

@@ -35,7 +35,7 @@ class StreamJob:
 
 def open_store(spark: SparkSession, output: str, tables: Mapping[str, str | StructType]) -> TableStore:
     """A store whose tables read as empty before the first batch."""
-    schemas = {name: StructType.fromDDL(schema) if isinstance(schema, str) else schema for name, schema in tables.items()}
+    schemas = {name: StructType.fromDDL(kind) if isinstance(kind, str) else kind for name, kind in tables.items()}
     return TableStore(spark, output, schemas=schemas)
 
 

@@ -14,9 +14,10 @@ from routegraph.streaming.runner import StreamJob, add_to_stored, commit_batches
 
 
 def follow_trip_coverage(requests: DataFrame, graph: RouteGraph, output: str, interval: str | None = None) -> StreamJob:
-    """Count in ``daily_coverage``, per UTC day, the searches that are direct, need one stop, need more or are invalid."""
+    """Count in ``daily_coverage`` each UTC day's searches: direct, with one stop, with more or none, or invalid."""
     key = ["request_date", "coverage"]
-    store = open_store(requests.sparkSession, output, {"daily_coverage": "request_date date, coverage string, n_requests bigint"})
+    tables = {"daily_coverage": "request_date date, coverage string, n_requests bigint"}
+    store = open_store(requests.sparkSession, output, tables)
     coverage = Coverage.of(graph)
 
     def write(batch: DataFrame, draft: Draft) -> None:

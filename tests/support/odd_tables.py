@@ -53,7 +53,9 @@ def odd_tables(seed):
         "route_changes": _changes(rng, routes, service),
         "trip_requests": [(key, airport(), airport(), _moment(rng)) for key in range(150)],
         "route_records": _records(rng),
-        "airport_corrections": [(name, "Eldwyck", rng.choice(["Ostrevia", " Padded"])) for name in ("Zed", "A", " B", "x")],
+        "airport_corrections": [
+            (name, "Eldwyck", rng.choice(["Ostrevia", " Padded"])) for name in ("Zed", "A", " B", "x")
+        ],
         "airport_registry": [
             (key, rng.choice(_NAMES) + rng.choice(["", "x", "s Field", "x", "yz"]), kind, *_place(rng), 0.0, 0.0, zone)
             for key in rng.sample(range(500), 90)
@@ -135,5 +137,6 @@ def _export_lines(rng):
                 _line(rng, [rng.choice(_WRITTEN_IDS if name.endswith("_id") else [*_NAMES, " x "]) for name in columns])
                 for _ in range(7 if folder in ("airports", "airlines") else 40)
             ]
-            lines += [(folder, file_name, text) for text in [",".join(columns), *body, body[0], *_BAD_LINES, "1" + ",x" * 9]]
+            texts = [",".join(columns), *body, body[0], *_BAD_LINES, "1" + ",x" * 9]
+            lines += [(folder, file_name, text) for text in texts]
     return _numbered(rng, lines)

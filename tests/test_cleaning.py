@@ -33,12 +33,14 @@ def test_a_record_wrong_at_both_ends_counts_as_two_fixes(records, corrections):
 def test_only_uncorrected_conflicts_remain(records, corrections):
     variants = cleaning.stack_roles(records)
     assert_rows(cleaning.audit_conflicts(variants).select("name").distinct(), [("Alder",), ("Birch",), ("Twin",)])
-    assert_rows(cleaning.residual_conflicts(variants, corrections), [("Twin", "Tville", "Y", 2), ("Twin", "Tville", "Z", 2)])
+    remaining = cleaning.residual_conflicts(variants, corrections)
+    assert_rows(remaining, [("Twin", "Tville", "Y", 2), ("Twin", "Tville", "Z", 2)])
 
 
 @pytest.mark.parametrize(("vote", "twin", "bolt"), [("distinct", "Z", "Y"), ("rows", "Y", "X")])
 def test_the_four_tables_under_either_vote(records, corrections, vote, twin, bolt):
-    graph = normalizing.build_graph(records, cleaning.correct_variants(cleaning.stack_roles(records), corrections), vote)
+    variants = cleaning.correct_variants(cleaning.stack_roles(records), corrections)
+    graph = normalizing.build_graph(records, variants, vote)
     assert_rows(graph.airports, [(1, "Alder", "Aville", "X"), (2, "Birch", "Bville", "X"), (3, "Twin", "Tville", twin)])
     assert_rows(graph.airlines, [(1, "Ace", "X"), (2, "Bolt", bolt)])
     assert_rows(graph.routes.where("route_id > 4"), [(5, 2, 1, 3, "J3"), (6, 1, 1, None, "J1")])

@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from routegraph.algorithms import bypasses, components, resilience
+from routegraph.algorithms import bypasses, closures, components, cut_airports
 from routegraph.operators.reshaping import literal_table
 from routegraph.queries import structure
 from tests.support import brute_force
@@ -43,7 +43,7 @@ def test_round_trips_in_sparse_one_way_networks(spark):
 def test_cut_airports_in_sparse_networks(spark):
     tables = sparse_pieces(seed=3)
     expected = brute_force.cut_airports(Network(*tables))
-    assert_rows(resilience.single_points_of_failure(make_graph(spark, *tables)), expected)
+    assert_rows(cut_airports.single_points_of_failure(make_graph(spark, *tables)), expected)
 
 
 def test_a_long_chain_is_one_component(spark):
@@ -60,7 +60,7 @@ def test_a_long_one_way_ring_allows_round_trips_but_its_tail_does_not(spark):
 
 def test_closing_every_airport_leaves_nothing(spark):
     tables = plain_tables([(1, 2), (2, 3), (3, 3), (4, 5)], isolated=[6])
-    impact = resilience.hub_closure_impact(make_graph(spark, *tables))
+    impact = closures.hub_closure_impact(make_graph(spark, *tables))
     assert_rows(impact, brute_force.hub_closures(Network(*tables)))
     assert max(rows_of(impact)) == (6, 6, 4, 0, 0)
 
@@ -96,7 +96,8 @@ def test_new_routes_are_the_best_bypasses_and_deliver_their_relief(spark):
         bridges=3,
         sources=None,
     ).collect()
-    assert [(row.airport1_id, row.airport2_id, row.bridge_id) for row in proposals] == [row[:3] for row in best.values()][:3]
+    proposed = [(row.airport1_id, row.airport2_id, row.bridge_id) for row in proposals]
+    assert proposed == [row[:3] for row in best.values()][:3]
     for row in proposals:
         assert row.relief == pytest.approx(best[row.airport1_id, row.airport2_id][3])
         assert row.relief_share == pytest.approx(row.relief / before[row.bridge_id])

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from routegraph.cli import main
 from routegraph.errors import DataQualityError
+from routegraph.graph import EDGE_TYPES, NODE_LABELS
 from routegraph.plans import etl, graph_import, updates
 from routegraph.plans.report import ReportParameters, run_network_report
 from routegraph.plans.validation import run_graph_validation
@@ -36,7 +37,8 @@ def delivery(tmp_path):
 
 def csv_rows(output, name):
     """The data lines of a table's newest CSV files, read without Spark."""
-    return sorted(line for file in max(output.glob(f"*/{name}")).glob("*.csv") for line in file.read_text().splitlines()[1:])
+    files = max(output.glob(f"*/{name}")).glob("*.csv")
+    return sorted(line for file in files for line in file.read_text().splitlines()[1:])
 
 
 def test_from_files_to_answers_on_the_command_line(spark, tmp_path, delivery, caplog):
@@ -47,13 +49,17 @@ def test_from_files_to_answers_on_the_command_line(spark, tmp_path, delivery, ca
     assert csv_rows(export, "routes") == ["1,1,1,2,J1;J2", "2,2,2,3,", "3,2,3,,J3"]
     assert csv_rows(export, "operates") == ["1,1", "2,2", "2,3"]
     assert csv_rows(export, "correction_log") == ['"Birch, Old",Bville,X,1,1']
-    assert [len(csv_rows(export, name)) for name in ("conflicts_before", "conflicts_after", "damaged_lines")] == [4, 2, 1]
-    for message in ("1 of 4 lines are damaged", "'missing_arr': 1", "Places fixed: 1", "airlines: 2 rows", "(2, 'Bolt', 'Y')"):
+    reports = ("conflicts_before", "conflicts_after", "damaged_lines")
+    assert [len(csv_rows(export, name)) for name in reports] == [4, 2, 1]
+    assert "conflicting names after correction,1," in csv_rows(export, "summary")
+    sample = 'airlines: 2 [[1, "Ace", "X"], [2, "Bolt", "Y"]]'
+    for message in ("1 of 4 lines are damaged", "'missing_arr': 1", "places fixed: 1", sample):
         assert message in caplog.text
 
     assert main(["import", str(export), str(graph), "--strict"], spark) == 0
     assert main(["validate", str(graph), str(report), "--strict"], spark) == 0
-    assert main(["report", str(graph), str(report), "--country", "X", "--source", "Alder", "--target", "Cedar"], spark) == 0
+    asked = ["--country", "X", "--source", "Alder", "--target", "Cedar"]
+    assert main(["report", str(graph), str(report), *asked], spark) == 0
     answers = TableStore(spark, str(report))
     assert_rows(answers.read("route_scope_counts"), [(1, "Domestic", 1), (2, "International", 1)])
     assert_rows(answers.read("bounded_path_count"), [(1, 1, 0, 1, 0)])
@@ -88,8 +94,8 @@ def test_import_accounts_for_every_line_and_can_be_repeated(spark, data_dirs, tm
     assert all(row.line_text for row in quarantine)
     reasons = {"bad_quoting", "too_many_fields", "repeated_id", "missing_source", "missing_target", "missing_both"}
     assert {row.reason for row in quarantine} == reasons
-    stored = graph_import.read_imported_graph(spark, store.folder).tables()
-    assert sorted(rows.count() for rows in stored.values()) == sorted(row.n_loaded for row in summary)
+    stored = {kind.name: store.read(kind.table).count() for kind in (*NODE_LABELS, *EDGE_TYPES)}
+    assert stored == {row.label: row.n_loaded for row in summary}
 
 
 def test_batched_import_survives_a_crash_inside_a_batch(spark, data_dirs, tmp_path, monkeypatch):
@@ -122,7 +128,8 @@ def test_batched_import_survives_a_crash_inside_a_batch(spark, data_dirs, tmp_pa
 
 def test_validation_reports_schema_drift(spark, tmp_path):
     graph = make_graph(spark, [(1, "A", "City", "X")], [(1, 1, 1, 1)], [(1, "Ace")], [(1, 1)])
-    routes = graph.routes.withColumn("airline_id", F.col("airline_id").cast("string")).withColumnRenamed("equipment", "plane")
+    routes = graph.routes.withColumnRenamed("equipment", "plane")
+    routes = routes.withColumn("airline_id", F.col("airline_id").cast("string"))
     with pytest.raises(DataQualityError, match="routes.airline_id is string instead of bigint"):
         run_graph_validation(replace(graph, routes=routes), str(tmp_path), strict=True)
     report = TableStore(spark, str(tmp_path))

@@ -24,7 +24,8 @@ def durations(folder):
 
 
 def main_types(folder):
-    return {route[0]: next(filter(None, map(str.strip, (route[4] or "").split(";"))), None) for route in edges_of(folder)}
+    listed = {route[0]: map(str.strip, (route[4] or "").split(";")) for route in edges_of(folder)}
+    return {key: next(filter(None, pieces), None) for key, pieces in listed.items()}
 
 
 def countries(folder):
@@ -34,7 +35,8 @@ def countries(folder):
 def held_out_pairs(predicted, labels):
     """Check that just the held-out and unlabelled rows are predicted; pair the former with their labels."""
     rows = rows_of(predicted)
-    assert sorted(row[:2] for row in rows) == sorted((key, key % 5 == 0) for key in labels if key % 5 == 0 or labels[key] is None)
+    wanted = [(key, key % 5 == 0) for key in labels if key % 5 == 0 or labels[key] is None]
+    assert sorted(row[:2] for row in rows) == sorted(wanted)
     assert all(row[2] is not None for row in rows)
     return [(prediction, labels[key]) for key, _, prediction in rows if labels[key] is not None]
 
@@ -75,7 +77,9 @@ def test_held_out_values_do_not_influence_predictions(spark, data_dirs, predict,
     assert_rows(predict(replace(graph, **{table: tampered}), held_out).rows, rows_of(honest))
 
 
-@pytest.mark.parametrize("predict", [routes.predict_flight_duration, routes.predict_equipment, airports.predict_airport_country])
+@pytest.mark.parametrize(
+    "predict", [routes.predict_flight_duration, routes.predict_equipment, airports.predict_airport_country]
+)
 def test_nothing_to_learn_from_gives_null(spark, predict):
     graph = make_graph(spark, [(1, "A", "City", "X")], [(1, 1, 1, 1, "J1", 30)], [(1, "Ace", "X")])
     assert_rows(predict(graph, F.lit(True)).rows, [(1, True, None)])

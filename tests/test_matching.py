@@ -52,7 +52,8 @@ def test_no_similar_airlines_are_missed(spark, crowded_dir, threshold):
 
 def test_one_pair_served_by_very_many_airlines_is_not_expanded(spark):
     n = 40_000
-    graph = make_graph(spark, [(1, "A"), (2, "B")], [(key, key, 1, 2) for key in range(n)], [(key, "L") for key in range(n)])
+    routes, airlines = [(key, key, 1, 2) for key in range(n)], [(key, "Line") for key in range(n)]
+    graph = make_graph(spark, [(1, "A"), (2, "B")], routes, airlines)
     assert_rows(competition.closest_competitor(graph), [(key, int(key == 0), 1, 1, 1.0, n - 1) for key in range(n)])
 
 
@@ -64,7 +65,8 @@ def test_near_duplicates_are_all_pairs_within_one_edit(spark):
         for one, other in combinations(names, 2)
         if (distance := edit_distance(one.lower(), other.lower())) <= 1
     ]
-    assert_rows(near_duplicate_names(table(spark, "route_records", [(0, None, None, name) for name in names])), expected)
+    records = table(spark, "route_records", [(0, None, None, name) for name in names])
+    assert_rows(near_duplicate_names(records), expected)
 
 
 @pytest.mark.parametrize("small_group", [0, 1000], ids=["indexed", "direct"])

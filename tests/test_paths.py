@@ -11,11 +11,16 @@ from tests.support.brute_force import Network
 from tests.support.tables import assert_rows, make_graph, plain_tables
 
 AIRPORTS = list(enumerate("ABCDEF", start=1))
-LEGS = [(1, 2, 2), (1, 2, 3), (2, 1, 2), (2, 3, 2), (2, 3, 4), (3, 4, 1), (1, 4, 9), (4, 1, 9), (4, 4, 1), (3, 5, 5), (4, 3, 1)]
+LEGS = [
+    *[(1, 2, 2), (1, 2, 3), (2, 1, 2), (2, 3, 2), (2, 3, 4), (3, 4, 1)],
+    *[(1, 4, 9), (4, 1, 9), (4, 4, 1), (3, 5, 5), (4, 3, 1)],
+]
+EQUAL_DETOURS = [(1, 3, 1), (3, 5, 1), (5, 4, 2), (1, 2, 2), (2, 6, 1), (6, 4, 1)]
 
 
 def graph_of(spark, legs):
-    return make_graph(spark, AIRPORTS, [(key, 1, src, dst, None, minutes) for key, (src, dst, minutes) in enumerate(legs)])
+    routes = [(key, 1, src, dst, None, minutes) for key, (src, dst, minutes) in enumerate(legs)]
+    return make_graph(spark, AIRPORTS, routes)
 
 
 def trails(path, unused, max_hops):
@@ -57,7 +62,7 @@ def test_impossible_bounds_are_refused(spark):
         (LEGS, "flight_duration", [(5, 3, "A > B > C > D")]),
         (LEGS, None, [(1, 1, "A > D")]),
         ([(1, 2, 1), (2, 4, 1), (1, 4, 2)], "flight_duration", [(2, 1, "A > D")]),
-        ([(1, 3, 1), (3, 5, 1), (5, 4, 2), (1, 2, 2), (2, 6, 1), (6, 4, 1)], "flight_duration", [(4, 3, "A > B > F > D")]),
+        (EQUAL_DETOURS, "flight_duration", [(4, 3, "A > B > F > D")]),
         ([(1, 4, 0), (1, 4, -3), (1, 4, None), (4, 1, 5)], "flight_duration", []),
     ],
     ids=["cheaper detour", "fewest flights", "tie on cost", "tie on flights", "no usable weight"],

@@ -85,7 +85,7 @@ def test_lines_keep_their_numbers_when_files_are_split(spark, tmp_path, configur
     files = {"big.csv": [f"line {n}" * (n % 3) for n in range(400)], "small.csv": ["only"]}
     for name, lines in files.items():
         (tmp_path / name).write_bytes("".join(f"{line}\r\n" for line in lines).encode("utf-8-sig"))
-    expected = [(n, f"file:{tmp_path}/{name}", line) for name, lines in files.items() for n, line in enumerate(lines, 1)]
+    expected = [(n, f"file:{tmp_path}/{name}", line) for name in files for n, line in enumerate(files[name], start=1)]
     assert_rows(read_lines(spark, str(tmp_path)), expected)
 
 
