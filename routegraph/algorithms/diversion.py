@@ -1,0 +1,66 @@
+"""The per-task step of valuing new routes: how they divert the journeys to one block of destinations.
+
+This module is sent to the executors by value, so it imports nothing from the library.
+"""
+
+from __future__ import annotations
+
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+
+_UNREACHED = 1 << 20
+
+
+class Origins(NamedTuple):
+    """The airports that were searched from, in id order, and the shortest paths among them."""
+
+    ids: np.ndarray
+    weights: np.ndarray
+    is_bridge: np.ndarray
+    hops: np.ndarray
+    paths: np.ndarray
+
+
+def as_matrices(origin_ids: np.ndarray, node_ids: np.ndarray, visits: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The ``hops`` and ``paths`` of ``source, node`` rows, with a row per origin and a column per node."""
+    cells = np.searchsorted(origin_ids, visits["source"]), np.searchsorted(node_ids, visits["node"])
+    hops = np.full((len(origin_ids), len(node_ids)), _UNREACHED, np.int32)
+    paths = np.ones(hops.shape)
+    hops[cells], paths[cells] = visits["hops"], visits["paths"]
+    return hops, paths
+
+
+def relief(origins: Origins, routes: np.ndarray, visits: pa.Table) -> pa.Table:
+    """For each route, by how much it lowers the number of bridges passed on the way to these nodes."""
+    nodes = np.unique(visits["node"])
+    hops, paths = as_matrices(origins.ids, nodes, visits)
+    passed, passed_onward = _bridges_passed(origins, hops, paths)
+    _, passed_before = _bridges_passed(origins, origins.hops, origins.paths)
+
+    def one_way(start: int, end: int) -> float:
+        # Only a journey that begins nearer the route's start and ends nearer its end can gain from it.
+        rows = np.flatnonzero(origins.hops[start] < origins.hops[end])
+        columns = np.flatnonzero(hops[end] < hops[start])
+        saved = hops[rows].take(columns, axis=1) - (origins.hops[start, rows, None] + 1 + hops[end, columns])
+        row, column = np.nonzero(saved >= 0)
+        origin, node = rows[row], columns[column]
+        new_paths = origins.paths[start, origin] * paths[end, node]
+        diverted = np.where(saved[row, column] > 0, 1.0, new_paths / (new_paths + paths[origin, node]))
+        avoided = passed[origin, node] - passed_before[start, origin] - passed_onward[end, node]
+        return float(np.sum(origins.weights[origin] * diverted * avoided))
+
+    # Each journey is seen from both its ends.
+    values = [(one_way(one, other) + one_way(other, one)) / 2 for one, other in np.searchsorted(origins.ids, routes)]
+    return pa.table({"src": routes[:, 0], "dst": routes[:, 1], "relief": np.array(values)})
+
+
+def _bridges_passed(origins: Origins, hops: np.ndarray, paths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The mean number of bridges on the shortest paths: between their ends, and counting the origin too."""
+    between = np.zeros(hops.shape)
+    for bridge in np.flatnonzero(origins.is_bridge):
+        there, onward = origins.hops[:, [bridge]], hops[bridge]
+        on_the_way = (there > 0) & (onward > 0) & (there + onward == hops)
+        between += on_the_way * origins.paths[:, [bridge]] * paths[bridge] / paths
+    return between, between + origins.is_bridge[:, None] * (hops > 0)

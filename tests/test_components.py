@@ -1,7 +1,7 @@
 """Components and resilience, against searches in plain Python."""
 
 import random
-from collections import Counter
+from itertools import combinations
 
 import pytest
 
@@ -65,51 +65,32 @@ def test_closing_every_airport_leaves_nothing(spark):
     assert max(rows_of(impact)) == (6, 6, 4, 0, 0)
 
 
-def test_new_routes_are_the_best_bypasses_and_deliver_their_relief(spark):
+def test_relief_is_the_fall_in_betweenness_once_the_route_exists(spark):
     rng = random.Random(4)
-    regions = {node: node // 15 for node in range(60)}
-    links = [(node, rng.randrange(15 * regions[node], node)) for node in regions if node % 15 for _ in range(2)]
-    links += [(hub, spoke) for hub in (0, 15) for spoke in rng.sample(sorted(regions), 14)]
-    airports, routes = plain_tables(links)
-    network = Network(airports, routes)
+    regions = {node: node // 12 for node in range(60)}
+    links = [(node, rng.randrange(12 * regions[node], node)) for node in regions if node % 12 for _ in range(2)]
+    links += [(hub, spoke) for hub in (0, 12) for spoke in rng.sample(range(48), 12)]
+    network = Network(*plain_tables(links))
     before = brute_force.betweenness(network)
-    bridges = network.ranked(before)[:3]
-    transfers, outflows = Counter(), Counter()
-    for paths in brute_force.all_shortest_paths(network):
-        for path in paths:
-            for one, via, other in zip(path, path[1:], path[2:]):
-                if via in bridges:
-                    transfers[min(one, other), max(one, other), via] += 1 / len(paths)
-                    outflows.update({(via, one): 1 / len(paths), (via, other): 1 / len(paths)})
-    gateways = {}
-    for via, node in sorted(outflows, key=lambda key: (-round(outflows[key], 6), key)):
-        gateways.setdefault((via, regions[node]), node)
-    best = {}
-    for one, other, via in sorted(transfers, key=lambda key: (-round(transfers[key], 6), key)):
-        if (gateways[via, regions[one]], gateways[via, regions[other]]) == (one, other):
-            best.setdefault((one, other), (one, other, via, transfers[one, other, via]))
-
-    proposals = bypasses.new_route_value(
-        make_graph(spark, airports, routes),
-        literal_table(spark, list(regions.items()), "airport_id bigint, region int"),
-        k=3,
-        bridges=3,
-        sources=None,
-    ).collect()
-    proposed = [(row.airport1_id, row.airport2_id, row.bridge_id) for row in proposals]
-    assert proposed == [row[:3] for row in best.values()][:3]
-    for row in proposals:
-        assert row.relief == pytest.approx(best[row.airport1_id, row.airport2_id][3])
-        assert row.relief_share == pytest.approx(row.relief / before[row.bridge_id])
-        after = brute_force.betweenness(Network(*plain_tables([*links, (row.airport1_id, row.airport2_id)])))
-        assert before[row.bridge_id] - after[row.bridge_id] >= row.relief - 1e-6
+    hubs = network.ranked(before)[:24]
+    load = sum(before[bridge] for bridge in hubs[:3])
+    expected = []
+    for one, other in combinations(sorted(hubs), 2):
+        if regions[one] != regions[other]:
+            after = brute_force.betweenness(Network(*plain_tables([*links, (one, other)])))
+            relief = round(load - sum(after[bridge] for bridge in hubs[:3]), 6)
+            expected += [(one, network.name(one), other, network.name(other), relief, relief / load)] * (relief > 0)
+
+    region_table = literal_table(spark, list(regions.items()), "airport_id bigint, region int")
+    graph = make_graph(spark, *plain_tables(links))
+    assert len(expected) > 50
+    assert_rows(bypasses.new_route_value(graph, region_table, k=None, bridges=3, hubs=24), expected)
 
 
 @pytest.mark.parametrize("tables", ["odd", "empty"])
-def test_proposed_routes_are_unserved_and_bypass_their_bridge(spark, data_dirs, tables):
+def test_proposed_routes_are_unserved_and_sorted(spark, data_dirs, tables):
     network = Network.read(data_dirs[tables])
     proposals = structure.new_route_value(spark, data_dirs[tables]).collect()
     assert bool(proposals) == bool(network.edges)
-    for row in proposals:
-        assert row.airport2_id not in network.neighbours[row.airport1_id]
-        assert {row.airport1_id, row.airport2_id} <= network.neighbours[row.bridge_id]
+    assert all(row.airport2_id not in network.neighbours[row.airport1_id] for row in proposals)
+    assert proposals == sorted(proposals, key=lambda row: -row.relief)
