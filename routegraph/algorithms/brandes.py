@@ -45,18 +45,21 @@ def _positions(ids: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[i
 
 
 def _search(network: Neighbours, source: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every node's hops from the source, -1 if unreached, its number of shortest paths, and the dependency on it."""
     ids, starts, neighbours = network
     hops = np.full(len(ids), -1, np.int32)
     paths = np.zeros(len(ids))
     hops[source], paths[source] = 0, 1.0
-    frontier = np.array([source])
+    frontier, arcs_left = np.array([source]), len(neighbours)
     levels = []
     while frontier.size:
-        degrees = starts[frontier + 1] - starts[frontier]
-        ends = np.cumsum(degrees)
-        heads = neighbours.take(np.arange(ends[-1]) + np.repeat(starts[frontier + 1] - ends, degrees))
-        onward = np.flatnonzero(hops.take(heads) < 0)
-        tails, heads = np.repeat(frontier, degrees).take(onward), heads.take(onward).astype(np.intp)
+        frontier_arcs = (starts[frontier + 1] - starts[frontier]).sum()
+        arcs_left -= frontier_arcs
+        # The arcs into the next level are sought from whichever side has fewer (Beamer et al., 2012).
+        if frontier_arcs <= arcs_left:
+            tails, heads = _arcs_between(network, frontier, hops < 0)
+        else:
+            heads, tails = _arcs_between(network, np.flatnonzero(hops < 0), hops == len(levels))
         np.add.at(paths, heads, paths.take(tails))
         levels.append((tails, heads))
         hops[heads] = len(levels)
@@ -66,3 +69,13 @@ def _search(network: Neighbours, source: int) -> tuple[np.ndarray, np.ndarray, n
     for tails, heads in reversed(levels[1:]):
         np.add.at(dependency, tails, paths.take(tails) / paths.take(heads) * (1.0 + dependency.take(heads)))
     return hops, paths, dependency
+
+
+def _arcs_between(network: Neighbours, nodes: np.ndarray, is_wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Both ends of the arcs that lead from ``nodes`` to a wanted node."""
+    _, starts, neighbours = network
+    stops = starts.take(nodes + 1)
+    degrees = stops - starts.take(nodes)
+    others = neighbours.take(np.arange(degrees.sum()) + np.repeat(stops - np.cumsum(degrees), degrees))
+    kept = np.flatnonzero(is_wanted.take(others))
+    return np.repeat(nodes, degrees).take(kept), others.take(kept).astype(np.intp)

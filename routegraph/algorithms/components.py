@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from routegraph.algorithms import forest
 from routegraph.algorithms.iteration import adjacency, lot, own, repeat, until_stable, with_stays
 from routegraph.functions.routes import unordered_pair
-from routegraph.graph import AIRPORT, RouteGraph
+from routegraph.graph import RouteGraph
 from routegraph.operators.skew import attach, shuffle_width
 from routegraph.sources.scratch import materialize, stage
 
@@ -50,7 +50,7 @@ def served_pairs(graph: RouteGraph) -> DataFrame:
         .groupBy(*unordered_pair("dep_airport_id", "arr_airport_id", _ENDS))
         .agg(F.bool_or(ascending).alias("forward"), F.bool_or(~ascending).alias("backward"))
     )
-    return graph.known(pairs, AIRPORT, *_ENDS)
+    return graph.between_airports(pairs, *_ENDS)
 
 
 def component_labels(links: DataFrame) -> DataFrame:

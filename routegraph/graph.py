@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -59,13 +59,24 @@ class RouteGraph:
     """A directed multigraph of airports and airlines.
 
     Node ids are unique. A row of ``routes`` or ``operates`` is an *edge* only if both its ends are
-    nodes; parallel edges and self-loops are ordinary edges.
+    nodes; parallel edges and self-loops are ordinary edges. ``ends_checked`` declares that every
+    row is an edge, as it is after an import, which spares each query two joins.
     """
 
     airports: DataFrame
     airlines: DataFrame
     routes: DataFrame
     operates: DataFrame
+    ends_checked: bool = False
+
+    def with_routes(self, routes: DataFrame) -> RouteGraph:
+        """The same nodes with other routes, whose ends have yet to be checked."""
+        return replace(self, routes=routes, ends_checked=False)
+
+    def cached(self) -> RouteGraph:
+        """The nodes and the checked edges in Spark's cache, for asking many questions in a row."""
+        edges = [self.edges(edge_type) for edge_type in EDGE_TYPES]
+        return RouteGraph(*[rows.cache() for rows in (self.airports, self.airlines, *edges)], ends_checked=True)
 
     def table(self, kind: NodeLabel | EdgeType) -> DataFrame:
         """The stored rows of a label or edge type."""
@@ -82,11 +93,16 @@ class RouteGraph:
             kept = kept.join(self.table(label).select(F.col(label.key).alias(column)), column, "left_semi")
         return kept.select(*rows.columns)
 
+    def between_airports(self, rows: DataFrame, one: str, other: str) -> DataFrame:
+        """Of rows derived from the routes, those with two airports as ends. Aggregating first leaves fewer to check."""
+        return rows if self.ends_checked else self.known(rows, AIRPORT, one, other)
+
     def edges(self, edge_type: EdgeType = ROUTE) -> DataFrame:
         """The edges of a type."""
         rows = self.table(edge_type)
-        for end in (edge_type.source, edge_type.target):
-            rows = self.known(rows, end.label, end.column)
+        if not self.ends_checked:
+            for end in (edge_type.source, edge_type.target):
+                rows = self.known(rows, end.label, end.column)
         return rows
 
     def with_properties(
@@ -114,16 +130,18 @@ class RouteGraph:
         With ``undirected`` each edge also runs backwards, a self-loop only once. ``weight`` names a
         column whose lowest value above zero becomes ``weight``. Edges that differ in a ``per`` column stay apart.
         """
-        dep, arr = F.col("dep_airport_id"), F.col("arr_airport_id")
-        ways = [F.struct(dep.alias("src"), arr.alias("dst"))]
+        rows = self.routes.withColumnsRenamed({"dep_airport_id": "src", "arr_airport_id": "dst"})
         if undirected:
-            ways.append(F.struct(F.nullif(arr, dep).alias("src"), dep.alias("dst")))
+            ends = F.array("src", "dst")
+            rows = (
+                rows.withColumn("way", F.explode(F.lit([0, 1])))
+                .where((F.col("way") == 0) | (F.col("src") != F.col("dst")))
+                .withColumns({"src": ends[F.col("way")], "dst": ends[1 - F.col("way")]})
+            )
         measures = [F.count("*").alias("multiplicity")]
         if weight:
             measures.append(F.min(usable_weight(weight)).alias("weight"))
-        way = F.explode(F.array(*ways)) if undirected else ways[0]
-        rows = self.routes.withColumn("way", way).select("way.*", *per, *([weight] if weight else []))
-        return self.known(rows.groupBy("src", "dst", *per).agg(*measures), AIRPORT, "src", "dst")
+        return self.between_airports(rows.groupBy("src", "dst", *per).agg(*measures), "src", "dst")
 
     def legs(self, weight: str = "flight_duration") -> DataFrame:
         """The arcs between different airports that have a usable weight: ``src, dst, weight``."""

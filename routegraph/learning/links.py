@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +13,7 @@ from routegraph.graph import RouteGraph
 from routegraph.learning.backoff import Predictions
 from routegraph.operators.ordering import first_per_group, number_rows
 from routegraph.operators.reshaping import union_all
-from routegraph.operators.skew import attach, every_shard, shard_count, spread
+from routegraph.operators.skew import attach, every_shard, join_expanded, shard_count, spread
 from routegraph.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -42,8 +41,7 @@ def recommend_routes(graph: RouteGraph, k: int = 5) -> DataFrame:
     popularity = materialize(candidates.agg(F.count("src").alias("n_served")))
     rankings = number_rows(popularity, [F.desc("n_served"), "dst"], "place", within=["group"])
     scores = (
-        _places_to_read(peers, k)
-        .join(rankings, ["group", "place"])
+        join_expanded(_places_to_read(peers, k), rankings, ["group", "place"])
         .where(F.col("src") != F.col("dst"))
         .groupBy("src", "dst")
         .agg(F.max(F.col("n_served") / (F.col("n_peers") + _SMOOTHING)).alias("score"))
@@ -56,8 +54,8 @@ def recommend_routes(graph: RouteGraph, k: int = 5) -> DataFrame:
 def predict_new_routes(graph: RouteGraph, hidden: Column, k: int = 5) -> Predictions:
     """Recommend from the routes that do not meet ``hidden``; the score is the share of hidden pairs found."""
     hidden = hidden.eqNullSafe(True)
-    recommended = materialize(recommend_routes(replace(graph, routes=graph.routes.where(~hidden)), k))
-    sought = replace(graph, routes=graph.routes.where(hidden)).neighbours().where(F.col("src") < F.col("dst"))
+    recommended = materialize(recommend_routes(graph.with_routes(graph.routes.where(~hidden)), k))
+    sought = graph.with_routes(graph.routes.where(hidden)).neighbours().where(F.col("src") < F.col("dst"))
     offered = recommended.select(*unordered_pair("airport_id", "candidate_id", ("src", "dst"))).distinct()
     outcomes = sought.join(offered.withColumn("found", F.lit(1)), ["src", "dst"], "left")
     score, n_tested = outcomes.agg(F.avg(F.zeroifnull("found")), F.count("*")).first()

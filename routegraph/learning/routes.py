@@ -1,6 +1,6 @@
 """Learn a route's duration, aircraft type and airline from similar routes.
 
-Each function takes a ``held_out`` condition on the routes. The value being learnt is hidden on those
+Each model takes a ``held_out`` condition on the routes. The value being learnt is hidden on those
 routes during training, and predicted afterwards to measure the model.
 """
 
@@ -55,6 +55,14 @@ def predict_flight_duration(graph: RouteGraph, held_out: Column) -> Predictions:
     return evaluate(predicted, "Median relative error of durations", median_relative_error(), columns)
 
 
+def with_estimated_durations(graph: RouteGraph) -> RouteGraph:
+    """The graph with a predicted duration on every edge that lacks a usable one, so that searches can use it."""
+    estimates = predict_flight_duration(graph, held_out=F.lit(False)).rows
+    minutes = F.coalesce(usable_weight(), F.col("predicted_minutes").cast("int"))
+    routes = graph.routes.join(estimates, "route_id", "left").withColumn("flight_duration", minutes)
+    return graph.with_routes(routes.select(*graph.routes.columns))
+
+
 def predict_equipment(graph: RouteGraph, held_out: Column) -> Predictions:
     """The main, first listed, aircraft type for the edges that list none, scored by accuracy."""
     edges = _features(graph.triplets(["country"]), F.col("main_type"), held_out, EQUIPMENT_CONTEXTS)

@@ -13,10 +13,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from routegraph.functions.routes import unordered_pair
-from routegraph.graph import AIRLINE, AIRPORT, RouteGraph
+from routegraph.graph import AIRLINE, RouteGraph
 from routegraph.operators.ordering import top_k
 from routegraph.operators.reshaping import union_all
-from routegraph.operators.skew import attach, every_shard, one_shard, shard_count, spread
+from routegraph.operators.skew import attach, every_shard, join_expanded, one_shard, shard_count, spread
 from routegraph.sources.scratch import Staged, materialize, stage
 
 _PAIR = ["lo", "hi"]
@@ -49,7 +49,9 @@ def competing_carriers(graph: RouteGraph, k: int = 5, leaders: int = _MASK_BITS)
     to_match = found.metrics["weakest"] if 0 < k == found.count else 1
     if largest[leaders].n_routes < to_match:
         return top_k(found.rows, "shared_routes", k, ["airline1", "airline2"])
-    return _rank_by_name(graph, _large_overlaps(_networks(graph).rows, lambda shared, *_: shared >= to_match), k)
+    contenders = materialize(sizes.where(F.col("n_routes") >= to_match))
+    networks = _networks(graph.with_routes(graph.routes.join(contenders, "airline_id", "left_semi")))
+    return _rank_by_name(graph, _large_overlaps(networks.rows, lambda shared, *_: shared >= to_match), k)
 
 
 def similar_airlines(graph: RouteGraph, min_similarity: float = 0.5) -> DataFrame:
@@ -103,7 +105,7 @@ def closest_competitor(graph: RouteGraph, small_crowd: int = SMALL_CROWD) -> Dat
 def _networks(graph: RouteGraph) -> Staged:
     """One row per airline and airport pair it serves: ``airline_id, lo, hi, crowd``."""
     services = graph.routes.select("airline_id", *unordered_pair("dep_airport_id", "arr_airport_id")).distinct()
-    served = materialize(graph.known(graph.known(services, AIRPORT, *_PAIR), AIRLINE, "airline_id"))
+    served = materialize(graph.known(graph.between_airports(services, *_PAIR), AIRLINE, "airline_id"))
     crowds = served.groupBy(*_PAIR).agg(F.count("*").alias("crowd"))
     return stage(attach(served, crowds, _PAIR), largest_crowd=F.max("crowd"))
 
@@ -127,7 +129,7 @@ def _leader_overlaps(graph: RouteGraph, airline_ids: Sequence[int]) -> DataFrame
         .agg(F.expr("bit_or(1L << bit)").alias("mask"))
         .where(F.bit_count("mask") > 1)
     )
-    overlaps = graph.known(masks, AIRPORT, *_PAIR).groupBy("mask").count()
+    overlaps = graph.between_airports(masks, *_PAIR).groupBy("mask").count()
     for side in ("one", "other"):
         each_leader = overlaps.select("*", F.posexplode(ids).alias("bit", side))
         overlaps = each_leader.where(F.getbit("mask", "bit") == 1).drop("bit")
@@ -160,8 +162,7 @@ def _large_overlaps(networks: DataFrame, enough: Enough) -> DataFrame:
     larger = leads.select(*_PAIR, airline.alias("other"), one_shard("airline_id", shards).alias("shard"))
     at_most = F.least("one.remaining", "other.remaining")
     candidates = (
-        spread(larger, *_PAIR, "shard")
-        .join(smaller, [*_PAIR, "shard"])
+        join_expanded(smaller, spread(larger, *_PAIR, "shard"), [*_PAIR, "shard"])
         .where((F.col("one") < F.col("other")) & enough(at_most, F.col("one.size"), F.col("other.size")))
         .select("one.airline_id", "other.airline_id", "one.size", "other.size")
         .toDF("one", "other", "one_size", "other_size")
@@ -225,10 +226,9 @@ def _cohort_rivals(crowded: DataFrame) -> DataFrame:
     served = materialize(crowded.withColumnRenamed("airline_id", "head").join(cohorts, "head"))
     shards = shard_count("crowd", _COHORTS_PER_SHARD)
     rivals = served.select(*_PAIR, F.col("head").alias("rival"), "n_members", one_shard("head", shards).alias("shard"))
+    copied = served.select(*_PAIR, "head", every_shard(shards).alias("shard"))
     best = (
-        spread(served, "head")
-        .select(*_PAIR, "head", every_shard(shards).alias("shard"))
-        .join(rivals, [*_PAIR, "shard"])
+        join_expanded(copied, spread(rivals, *_PAIR, "shard"), [*_PAIR, "shard"])
         .where(F.col("head") != F.col("rival"))
         .groupBy("head", "rival", "n_members")
         .count()

@@ -7,7 +7,6 @@ are merged before the search, and a path may use a merged arc as often as it has
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -117,7 +116,7 @@ def _corridor(graph: RouteGraph, source: str, target: str, max_hops: int, same:
         .fillna({"so_far": ahead + 1, "to_go": behind + 1})
         .where(F.col("so_far") + 1 + F.col("to_go") <= max_hops)
     )
-    arcs = replace(graph, routes=routes).arcs(per=[*same, "to_go"])
+    arcs = graph.with_routes(routes).arcs(per=[*same, "to_go"])
     return materialize(arcs.join(graph.airports.select(F.col("airport_id").alias("dst"), "name"), "dst"))
 
 

@@ -18,6 +18,14 @@ def attach(rows: DataFrame, per_key: DataFrame, key: Sequence[str], how: str = "
     return rows.join(per_key.hint("rebalance"), list(key), how)
 
 
+def join_expanded(expanded: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Join rows that were multiplied by ``explode``, always through a shuffle.
+
+    Spark's size estimates ignore the multiplication, so it might broadcast far more than its threshold.
+    """
+    return expanded.join(other.hint("shuffle_hash"), list(key))
+
+
 def spread(rows: DataFrame, *key: Column | str) -> DataFrame:
     """Hash-partition rows at full width, ahead of work that is far larger than the rows themselves.
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from routegraph.operators.skew import every_shard, one_shard, shard_count, spread
+from routegraph.operators.skew import every_shard, join_expanded, one_shard, shard_count, spread
 from routegraph.sources.scratch import materialize, stage
 
 # Groups with more distinct entries than this are searched through an index of their trigrams.
@@ -41,7 +41,7 @@ def near_duplicate_names(records: DataFrame, columns: Sequence[str] = ("dep_name
     )
     others = deletions.select(F.col("one").alias("other"), "gap", "rest", F.col("whole").alias("other_whole"))
     different = F.col("whole") < F.col("other_whole")
-    substituted = deletions.join(others.hint("shuffle_hash"), ["gap", "rest"]).where(different)
+    substituted = join_expanded(deletions, others, ["gap", "rest"]).where(different)
     wholes = names.select(F.col("one").alias("other"), F.xxhash64("text").alias("rest"))
     inserted_or_recased = deletions.join(wholes, "rest").where(F.col("one") != F.col("other"))
 
@@ -98,9 +98,7 @@ def _search_index(searches: DataFrame, spellings: DataFrame, group: list[str]) -
 
     samples = index.where((F.col("n_entries") <= _RARE) | (F.col("entry_id") == F.col("first_id")))
     bounds = (
-        spread(searches, *search)
-        .withColumn("gram", F.explode(_grams("text", 1)))
-        .join(samples, key)
+        join_expanded(spread(searches, *search).withColumn("gram", F.explode(_grams("text", 1))), samples, key)
         .groupBy(*search)
         .agg(F.min(F.levenshtein("text", "entry")).alias("bound"))
     )
@@ -122,8 +120,7 @@ def _search_index(searches: DataFrame, spellings: DataFrame, group: list[str]) -
     )
     postings = index.select(*key, "entry", "entry_id", "entry_letters", one_shard("entry_id", shards).alias("shard"))
     return (
-        spread(probes, *key, "shard")
-        .join(spread(postings, *key, "shard").hint("shuffle_hash"), [*key, "shard"])
+        join_expanded(spread(probes, *key, "shard"), postings, [*key, "shard"])
         .where(_fewest_edits(F.col("letters"), F.col("entry_letters")) <= F.col("bound"))
         .select(*search, "entry_id", F.explode(F.array(F.expr("levenshtein(text, entry, bound)"))).alias("distance"))
         .where(F.col("distance") >= 0)

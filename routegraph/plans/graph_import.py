@@ -90,7 +90,7 @@ def read_imported_graph(spark: SparkSession, target: str) -> RouteGraph:
     """
     store = TableStore(spark, target, schemas=TABLES)
     nodes = {label.table: store.read(label.table).dropna(subset=[label.key]) for label in NODE_LABELS}
-    return RouteGraph(**nodes, **{kind.table: store.read(kind.table) for kind in EDGE_TYPES})
+    return RouteGraph(**nodes, **{kind.table: store.read(kind.table) for kind in EDGE_TYPES}, ends_checked=True)
 
 
 def check_nodes(parsed: Mapping[str, DataFrame], strict: bool = False) -> dict[NodeLabel, Staged]:

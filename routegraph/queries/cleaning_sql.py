@@ -70,6 +70,13 @@ UNION ALL SELECT 'conflicting_names', count(name) FROM (
     SELECT name FROM raw_mentions GROUP BY name HAVING count(DISTINCT [city, country]) > 1)
 UNION ALL SELECT 'values_corrected', count(*) FROM fixes"""
 
+# The figures that ``raw_distinct_estimates`` approximates.
+EXACT_DISTINCT_COUNTS = f"""{_WITH}
+SELECT grouping(airline_country) = 1 AS is_total, airline_country, count(DISTINCT src_order) AS n_records,
+       count(DISTINCT airline_name) AS n_airlines, count(DISTINCT airport) AS n_airports,
+       count(DISTINCT [dep_name, arr_name]) FILTER (dep_name || arr_name IS NOT NULL) AS n_pairs
+FROM (SELECT *, unnest([dep_name, arr_name]) AS airport FROM records) GROUP BY ROLLUP (airline_country)"""
+
 NEAR_DUPLICATE_AIRPORT_NAMES = f"""{_WITH}, names AS (
     SELECT name, lower(name) AS folded, count(*) AS mentions FROM raw_mentions WHERE name <> '' GROUP BY name
 ), wildcards AS (

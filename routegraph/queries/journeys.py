@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from routegraph.algorithms import shortest_paths
+from routegraph.learning.routes import with_estimated_durations
 from routegraph.operators import paths, trips
 from routegraph.queries.parameters import SOURCE_AIRPORT, TARGET_AIRPORT
 from routegraph.sources.tables import read_graph, read_table
@@ -30,11 +31,21 @@ def shortest_path(spark: SparkSession, data_dir: str) -> DataFrame:
     return shortest_paths.shortest_path(read_graph(spark, data_dir), SOURCE_AIRPORT, TARGET_AIRPORT)
 
 
+def fewest_flights_path(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The itinerary with the fewest flights between two airports, which needs no durations."""
+    return shortest_paths.shortest_path(read_graph(spark, data_dir), SOURCE_AIRPORT, TARGET_AIRPORT, weight=None)
+
+
 def travel_times_from_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fewest flights and the least flying time from one airport to every other."""
     return shortest_paths.travel_times(read_graph(spark, data_dir), SOURCE_AIRPORT)
 
 
+def estimated_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fewest flights and the least flying time from one airport, with missing durations estimated."""
+    return shortest_paths.travel_times(with_estimated_durations(read_graph(spark, data_dir)), SOURCE_AIRPORT)
+
+
 def trip_path_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ways of at most three flights for every requested origin and destination."""
     return trips.trip_path_counts(read_graph(spark, data_dir), read_table(spark, data_dir, "trip_requests"))

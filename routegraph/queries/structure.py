@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from routegraph.algorithms import betweenness as bridging
 from routegraph.algorithms import bypasses, closures, communities, components, cut_airports, reach
 from routegraph.algorithms import pagerank as importance
+from routegraph.operators import regions
 from routegraph.operators.reshaping import union_all
 from routegraph.plans.ranking import run_airport_ranking, run_community_detection
 from routegraph.sources.scratch import scratch_folder
@@ -65,7 +66,19 @@ def louvain_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def community_bridges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every airport's routes inside and outside its regional cluster."""
     graph = read_graph(spark, data_dir)
-    return communities.community_bridges(graph, communities.louvain(graph).members)
+    return regions.community_bridges(graph, communities.louvain(graph).members)
+
+
+def community_cohesion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How closely knit each regional cluster is, and how well it is linked to the others."""
+    graph = read_graph(spark, data_dir)
+    return regions.community_cohesion(graph, communities.louvain(graph).members)
+
+
+def airline_region_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each airline's home cluster, and the share of its routes that cross from one cluster to another."""
+    graph = read_graph(spark, data_dir)
+    return regions.airline_region_exposure(graph, communities.louvain(graph).members)
 
 
 def connected_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Lets all iterations of an algorithm share one generated class, which the JVM then compiles once.
     "spark.sql.codegen.useIdInClassName": "false",
+    # Metrics observed during a write arrive as an event, which a burst of task events must not crowd out.
+    "spark.scheduler.listenerbus.eventqueue.shared.capacity": "200000",
     # The feeds accept rows of any age, so their state grows with the data and belongs off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

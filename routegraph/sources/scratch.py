@@ -75,15 +75,19 @@ class Staged:
 
 def stage(rows: DataFrame, **metrics: Column) -> Staged:
     """Compute ``rows`` once, evaluating the aggregates in ``metrics`` in the same pass."""
-    spark = rows.sparkSession
-    folder = _new_folder(spark, "stage")
     observation = Observation()
     aggregates = [metric.alias(name) for name, metric in metrics.items()]
-    rows.observe(observation, F.count("*").alias("_count"), *aggregates).write.mode("append").parquet(folder.path)
+    written, folder = _write(rows.observe(observation, F.count("*").alias("_count"), *aggregates))
     observed = dict(observation.get)
-    return Staged(spark.read.schema(rows.schema).parquet(folder.path), observed.pop("_count"), observed, folder)
+    return Staged(written, observed.pop("_count"), observed, folder)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, for a result that is read several times."""
-    return stage(rows).rows
+    return _write(rows)[0]
+
+
+def _write(rows: DataFrame) -> tuple[DataFrame, OwnFolder]:
+    folder = _new_folder(rows.sparkSession, "stage")
+    rows.write.mode("append").parquet(folder.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path), folder

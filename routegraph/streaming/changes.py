@@ -6,7 +6,6 @@ streams set no watermark, and their state grows with the routes or changes they
 
 from __future__ import annotations
 
-from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -58,7 +57,7 @@ def follow_degrees(
         old = newest_per_key([changed_before, graph.routes.select(*ends)], ["route_id"], ids)
         signed = new.withColumn("sign", F.lit(1)).unionByName(old.withColumn("sign", F.lit(-1)))
         increments = materialize(
-            replace(graph, routes=signed)
+            graph.with_routes(signed)
             .edges()
             .select(touched_airports(), "sign")
             .dropna()

@@ -4,6 +4,7 @@ import random
 from collections import Counter
 from dataclasses import replace
 from itertools import combinations
+from statistics import mean, multimode
 
 import pytest
 
@@ -12,7 +13,7 @@ from routegraph.queries import structure
 from routegraph.sources.tables import read_graph
 from tests.support import brute_force
 from tests.support.brute_force import Network
-from tests.support.tables import assert_rows, make_graph, plain_tables, rows_of
+from tests.support.tables import assert_rows, make_graph, plain_tables, read_rows, rows_of
 
 _RANDOM = random.Random(7)
 SHAPES = {
@@ -71,3 +72,26 @@ def test_bridges_and_summary_follow_from_the_partition(spark, data_dirs, tables)
     for home, _, sample in summary:
         countries = [network.airports[node][2] for node in sorted(community) if community[node] == home]
         assert sample == ";".join(sorted([country for country in countries if country is not None][:5]))
+
+
+@pytest.mark.parametrize("tables", ["odd", "empty"])
+def test_cohesion_and_exposure_follow_from_the_partition(spark, data_dirs, tables):
+    network = Network.read(data_dirs[tables])
+    community = dict(rows_of(structure.louvain(spark, data_dirs[tables])))
+    cohesion = []
+    for home, size in Counter(community.values()).items():
+        ends_inside = Counter((community[src] == home) + (community[dst] == home) for src, dst, _ in network.edges)
+        pairs = combinations([node for node in community if community[node] == home], 2)
+        density = mean(other in network.neighbours[one] for one, other in pairs) if size > 1 else None
+        touching = ends_inside[1] + ends_inside[2]
+        external_share = ends_inside[1] / touching if touching else None
+        cohesion.append((home, size, ends_inside[2], ends_inside[1], density, external_share))
+    assert_rows(structure.community_cohesion(spark, data_dirs[tables]), cohesion)
+
+    edges = [route[1:4] for route in read_rows(data_dirs[tables], "routes") if set(route[2:4]) <= community.keys()]
+    exposure = []
+    for key, name, _ in read_rows(data_dirs[tables], "airlines"):
+        if flown := [(community[src], community[dst]) for airline, src, dst in edges if airline == key]:
+            home = min(multimode(left for left, _ in flown))
+            exposure.append((key, name, home, len(flown), mean(left != reached for left, reached in flown)))
+    assert_rows(structure.airline_region_exposure(spark, data_dirs[tables]), exposure)

@@ -3,19 +3,14 @@
 import pytest
 
 from routegraph.queries import cleaning, network
-from routegraph.queries.shared_sql import normalized
+from routegraph.queries.cleaning_sql import EXACT_DISTINCT_COUNTS
 from tests.support.brute_force import Network
 from tests.support.tables import rows_of, run_sql
 
-EXACT_DISTINCTS = f"""WITH {normalized("route_records")}
-SELECT grouping(airline_country) = 1, airline_country, count(DISTINCT src_order), count(DISTINCT airline_name),
-       count(DISTINCT airport), count(DISTINCT [dep_name, arr_name]) FILTER (dep_name || arr_name IS NOT NULL)
-FROM (SELECT *, unnest([dep_name, arr_name]) AS airport FROM records) GROUP BY ROLLUP (airline_country)"""
-
 
 @pytest.mark.parametrize("tables", ["medium", "odd", "empty"])
 def test_distinct_estimates(spark, data_dirs, tables):
-    exact = {row[:2]: row[2:] for row in run_sql(data_dirs[tables], EXACT_DISTINCTS)[1]}
+    exact = {row[:2]: row[2:] for row in run_sql(data_dirs[tables], EXACT_DISTINCT_COUNTS)[1]}
     estimated = {row[:2]: row[2:] for row in rows_of(cleaning.raw_distinct_estimates(spark, data_dirs[tables]))}
     assert estimated.keys() == exact.keys()
     for group, (n_records, *counts) in exact.items():

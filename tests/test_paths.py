@@ -3,12 +3,14 @@
 import pytest
 
 from routegraph.algorithms.shortest_paths import shortest_path
+from routegraph.learning.routes import with_estimated_durations
 from routegraph.operators.paths import bounded_path_count, bounded_paths
 from routegraph.queries import journeys
 from routegraph.queries.parameters import SOURCE_AIRPORT, TARGET_AIRPORT
+from routegraph.sources.tables import read_graph
 from tests.support import brute_force
 from tests.support.brute_force import Network
-from tests.support.tables import assert_rows, make_graph, plain_tables
+from tests.support.tables import assert_rows, make_graph, plain_tables, read_rows, rows_of
 
 AIRPORTS = list(enumerate("ABCDEF", start=1))
 LEGS = [
@@ -88,3 +90,20 @@ def test_unbounded_searches_match_dijkstra(spark, data_dirs, tables):
     arrivals = sorted(best[node] for node in network.called(TARGET_AIRPORT) if node in best)
     expected = [(cost, n_legs, " > ".join(map(network.name, path))) for cost, n_legs, path in arrivals[:1]]
     assert_rows(journeys.shortest_path(spark, data_dirs[tables]), expected)
+
+
+@pytest.mark.parametrize("tables", ["odd", "empty"])
+def test_searches_that_use_routes_without_a_duration(spark, data_dirs, tables):
+    network = Network.read(data_dirs[tables])
+    starts = network.called(SOURCE_AIRPORT)
+    hops = brute_force.hops_from(starts, network.successors)
+    fewest = sorted(hops[node] for node in network.called(TARGET_AIRPORT) if node in hops)[:1]
+    assert_rows(journeys.fewest_flights_path(spark, data_dirs[tables]).drop("route_sequence"), zip(fewest, fewest))
+
+    stored = {route[0]: route for route in read_rows(data_dirs[tables], "routes")}
+    filled = rows_of(with_estimated_durations(read_graph(spark, data_dirs[tables])).edges())
+    assert all(route[5] > 0 and (route == stored[route[0]] or (stored[route[0]][5] or 0) <= 0) for route in filled)
+    best = brute_force.cheapest_paths(Network(read_rows(data_dirs[tables], "airports"), filled), starts)
+    assert best.keys() == hops.keys()
+    times = [(node, hops.get(node), best.get(node, [None])[0]) for node in network.airports]
+    assert_rows(journeys.estimated_travel_times(spark, data_dirs[tables]), times)

@@ -7,9 +7,9 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from routegraph.graph import OPERATES
+from routegraph.graph import OPERATES, RouteGraph
 from routegraph.learning import links
-from routegraph.operators import competition, traffic, trips
+from routegraph.operators import competition, degrees, metadata, traffic, trips
 from routegraph.operators.skew import attach
 from routegraph.queries import catalog, journeys, network
 from routegraph.sources.tables import read_graph
@@ -108,3 +108,18 @@ def test_direction_and_partitioning_do_not_matter_to_pair_rankings(spark, data_d
 def test_triplets_of_operates_edges(spark):
     graph = make_graph(spark, [(1, "Alder")], airlines=[(7, "Ace")], operates=[(7, 1), (7, 2), (None, 1)])
     assert_rows(graph.triplets(["name"], OPERATES).select("airline_name", "dep_name"), [("Ace", "Alder")])
+
+
+def test_a_cached_graph_gives_the_same_answers_without_checking_ends_again(spark, data_dirs):
+    graph = read_graph(spark, data_dirs["odd"])
+    questions = [degrees.degree_summary, competition.competing_carriers, metadata.graph_counts, RouteGraph.neighbours]
+    expected = [rows_of(question(graph)) for question in questions]
+    undirected = rows_of(graph.arcs(undirected=True))
+    cached = graph.cached()
+    try:
+        assert cached.edges() is cached.routes
+        assert_rows(cached.arcs(undirected=True), undirected)
+        for question, rows in zip(questions, expected):
+            assert_rows(question(cached), rows)
+    finally:
+        spark.catalog.clearCache()
