@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+ROWS_PER_TASK = 100_000
+
 
 def attach(rows: DataFrame, per_key: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """Join an aggregate with one row per key back onto rows, in place of a window over the key.
@@ -18,6 +20,13 @@ def attach(rows: DataFrame, per_key: DataFrame, key: Sequence[str], how: str = "
     return rows.join(per_key.hint("rebalance"), list(key), how)
 
 
+def with_group_total(rows: DataFrame, n_rows: int, key: str, amount: Column | str, name: str) -> DataFrame:
+    """Add each key's total to its rows. Only a table counted to fit one task may take the shorter way of a window."""
+    if n_rows <= ROWS_PER_TASK:
+        return rows.withColumn(name, F.sum(amount).over(Window.partitionBy(key)))
+    return attach(rows, rows.groupBy(key).agg(F.sum(amount).alias(name)), [key])
+
+
 def join_expanded(expanded: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
     """Join rows that were multiplied by ``explode``, always through a shuffle.
 

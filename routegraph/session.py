@@ -14,6 +14,7 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Lets all iterations of an algorithm share one generated class, which the JVM then compiles once.
     "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Metrics observed during a write arrive as an event, which a burst of task events must not crowd out.
     "spark.scheduler.listenerbus.eventqueue.shared.capacity": "200000",
     # The feeds accept rows of any age, so their state grows with the data and belongs off the heap.
@@ -21,7 +22,8 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Recording the Python call site of every expression dominates planning in iterative jobs.
+    # Iterative jobs plan hundreds of stages; recording call sites and long descriptions for each slows them.
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

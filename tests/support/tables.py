@@ -66,7 +66,10 @@ def rows_of(frame):
 
 def assert_rows(frame, expected, ordered=False):
     """Compare a DataFrame with tuples, floats to nine digits."""
-    actual, expected = rows_of(frame), list(map(tuple, expected))
+    assert_same_rows(rows_of(frame), list(map(tuple, expected)), ordered)
+
+
+def assert_same_rows(actual, expected, ordered=False):
     if not ordered:
         actual, expected = sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)
     for found, wanted in zip(actual, expected):

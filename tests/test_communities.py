@@ -8,7 +8,9 @@ from statistics import mean, multimode
 
 import pytest
 
+from routegraph.algorithms import iteration
 from routegraph.algorithms.communities import louvain
+from routegraph.operators import skew
 from routegraph.queries import structure
 from routegraph.sources.tables import read_graph
 from tests.support import brute_force
@@ -48,10 +50,12 @@ def test_shapes_in_which_simultaneous_moves_collide(spark, shape):
     assert found.modularity == pytest.approx(brute_force.modularity(Network(*tables), community))
 
 
-def test_partition_is_good_and_independent_of_row_order(spark, data_dirs, configure):
+def test_partition_is_good_and_independent_of_row_order_and_plan(spark, data_dirs, configure, monkeypatch):
     members = rows_of(structure.louvain(spark, data_dirs["medium"]))
     assert_good_partition(Network.read(data_dirs["medium"]), dict(members))
     configure({"spark.sql.shuffle.partitions": "5"})
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 0)
+    monkeypatch.setattr(iteration, "ARCS_PER_SHARD", 50)
     graph = read_graph(spark, data_dirs["medium"])
     assert_rows(louvain(replace(graph, routes=graph.routes.repartition(4))).members, members)
 

@@ -46,7 +46,16 @@ def test_cut_airports_in_sparse_networks(spark):
     assert_rows(cut_airports.single_points_of_failure(make_graph(spark, *tables)), expected)
 
 
-def test_a_long_chain_is_one_component(spark):
+def test_components_whose_links_lie_in_many_tasks(spark, configure, monkeypatch):
+    configure({"spark.sql.shuffle.partitions": "8"})
+    monkeypatch.setattr(components, "MIN_LINKS_PER_TASK", 10)
+    tables = sparse_pieces(seed=1)
+    expected = brute_force.group_rows(brute_force.components(Network(*tables)))
+    assert_rows(components.connected_components(make_graph(spark, *tables)), expected)
+
+
+def test_a_long_chain_is_one_component(spark, monkeypatch):
+    monkeypatch.setattr(components, "MIN_LINKS_PER_TASK", 10)
     graph = make_graph(spark, *plain_tables([(node, node + 1) for node in range(3000)]))
     assert_rows(components.connected_components(graph), [(node, 0, 3001) for node in range(3001)])
 
