@@ -28,14 +28,18 @@ class Adjacency:
     n_partitions: int
     hubs: DataFrame | None
 
-    def send(self, state: DataFrame) -> DataFrame:
-        """Carry each ``node``'s state along its arcs; in the result, ``node`` is the receiver."""
+    def send(self, state: DataFrame, bulky: bool = False) -> DataFrame:
+        """Carry each ``node``'s state along its arcs; in the result, ``node`` is the receiver.
+
+        State is hashed, unless it is ``bulky``, at kilobytes per node: then it is sorted, which can spill.
+        """
         senders, key = state.withColumnRenamed("node", "src"), ["src"]
         if self.hubs is not None:
             senders, key = _with_shard(senders, self.hubs, every_shard), ["src", "shard"]
         if self.n_partitions < shuffle_width(state.sparkSession):
             senders = senders.repartition(self.n_partitions, *key)
-        return self.arcs.join(senders.hint("shuffle_hash"), key).withColumnRenamed("dst", "node")
+        strategy = "merge" if bulky else "shuffle_hash"
+        return self.arcs.join(senders.hint(strategy), key).withColumnRenamed("dst", "node")
 
 
 @contextmanager

@@ -23,7 +23,7 @@ def reach_estimate(graph: RouteGraph, max_hops: int = 3, sketch_bits: int = 13)
     with adjacency(with_stays(backwards, graph.nodes())) as network:
         sketches, merge = graph.nodes(), F.hll_sketch_agg("src", sketch_bits)
         for hops in range(1, max_hops + 1):
-            merged = network.send(sketches).groupBy("node").agg(merge.alias("sketch"))
+            merged = network.send(sketches, bulky=True).groupBy("node").agg(merge.alias("sketch"))
             merged = merged.withColumn("others", F.hll_sketch_estimate("sketch") - 1)
             saved = materialize(merged if hops < max_hops else merged.drop("sketch"))
             estimates.append(saved.select("node", F.lit(hops).alias("max_hops"), "others"))

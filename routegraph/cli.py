@@ -43,7 +43,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger("routegraph").setLevel(logging.INFO)
     try:
         result = args.run(spark or build_session(args.master), args)
-    except (DataQualityError, NotConvergedError) as error:
+    except (DataQualityError, NotConvergedError, FileNotFoundError) as error:
         log.error("%s", error)
         return 1
     if result is not None:

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routegraph.functions.aggregates import most_frequent, total
-from routegraph.functions.text import equipment_types
 from routegraph.graph import AIRPORT, RouteGraph
 from routegraph.operators.lookups import match_nodes
+from routegraph.operators.traffic import by_aircraft_type
 
 
 def active_carriers(graph: RouteGraph, country: str) -> DataFrame:
@@ -51,12 +51,8 @@ def airline_profile(graph: RouteGraph) -> DataFrame:
         (F.sum("domestic") / F.sum("departures")).alias("domestic_share"),
         F.min("base")["airport_id"].alias("main_base_id"),
     )
-    fleets = (
-        graph.edges()
-        .select("airline_id", F.explode(equipment_types("equipment")).alias("aircraft_type"))
-        .groupBy("airline_id")
-        .agg(F.count_distinct("aircraft_type").alias("n_aircraft_types"))
-    )
+    n_types = F.count_distinct("aircraft_type").alias("n_aircraft_types")
+    fleets = by_aircraft_type(graph.edges()).groupBy("airline_id").agg(n_types)
     counts = [F.zeroifnull(name).alias(name) for name in ("n_edges", "n_airports", "n_countries", "n_aircraft_types")]
     return (
         graph.airlines.join(networks, "airline_id", "left")

@@ -1,121 +1,90 @@
-"""Which airlines fly the same airport pairs.
-
-An airline's *network* is the set of unordered airport pairs it serves, and a pair's *crowd* is the
-number of airlines that serve it. Pairing up all airlines of every airport pair is quadratic in the
-crowd, so each question here avoids it in its own way. All answers are exact.
-"""
+"""Which airlines fly the same airport pairs, in either direction. All answers are exact."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routegraph.functions.routes import unordered_pair
 from routegraph.graph import AIRLINE, RouteGraph
 from routegraph.operators.ordering import top_k
-from routegraph.operators.reshaping import union_all
-from routegraph.operators.skew import attach, every_shard, join_expanded, one_shard, shard_count, spread
-from routegraph.sources.scratch import Staged, materialize, stage
+from routegraph.operators.overlaps import PAIR, SMALL_CROWD, Networks
+from routegraph.operators.reshaping import literal_table
+from routegraph.sources.scratch import materialize
 
-_PAIR = ["lo", "hi"]
 _MASK_BITS = 64
-_AIRLINES_PER_SHARD = 64
-_COHORTS_PER_SHARD = 512
-
-# The largest crowd whose airlines are matched one by one; larger crowds are handled in cohorts.
-SMALL_CROWD = 128
 
-Enough = Callable[[Column, Column, Column], Column]
 
-
-def competing_carriers(graph: RouteGraph, k: int = 5, leaders: int = _MASK_BITS) -> DataFrame:
+def competing_carriers(
+    graph: RouteGraph, k: int = 5, leaders: int = _MASK_BITS, small_crowd: int = SMALL_CROWD
+) -> DataFrame:
     """The ``k`` airline pairs that share the most airport pairs; ``airline1`` has the lower id.
 
     The ``leaders`` largest airlines are compared first, as bits of one mask per airport pair. No
     airline shares more pairs than it has routes, so this usually settles the ranking. If it does
-    not, its weakest score bounds a search over all airlines.
+    not, its weakest score bounds a search over all airlines that are large enough to reach it.
     """
     if not 0 < leaders <= _MASK_BITS:
         raise ValueError(f"leaders must be between 1 and {_MASK_BITS}")
     sizes = graph.known(graph.routes.groupBy("airline_id").agg(F.count("*").alias("n_routes")), AIRLINE, "airline_id")
     largest = top_k(sizes, "n_routes", leaders + 1, ["airline_id"]).collect()
     ranking = _rank_by_name(graph, _leader_overlaps(graph, [row.airline_id for row in largest[:leaders]]), k)
-    if len(largest) <= leaders:
-        return ranking
+    found = ranking.collect()
+    to_match = found[-1].shared_routes if 0 < k == len(found) else 1
+    if all(outsider.n_routes < to_match for outsider in largest[leaders:]):
+        return literal_table(ranking.sparkSession, found, ranking.schema)
 
-    found = stage(ranking, weakest=F.min("shared_routes"))
-    to_match = found.metrics["weakest"] if 0 < k == found.count else 1
-    if largest[leaders].n_routes < to_match:
-        return top_k(found.rows, "shared_routes", k, ["airline1", "airline2"])
     contenders = materialize(sizes.where(F.col("n_routes") >= to_match))
-    networks = _networks(graph.with_routes(graph.routes.join(contenders, "airline_id", "left_semi")))
-    return _rank_by_name(graph, _large_overlaps(networks.rows, lambda shared, *_: shared >= to_match), k)
+    networks = Networks.of(graph.with_routes(graph.routes.join(contenders, "airline_id", "left_semi")), small_crowd)
+    overlaps = networks.large_overlaps(lambda shared, *_: shared >= to_match)
+    return _rank_by_name(graph, overlaps.select(*_airline_ids(), "shared_routes"), k)
 
 
-def similar_airlines(graph: RouteGraph, min_similarity: float = 0.5) -> DataFrame:
+def similar_airlines(graph: RouteGraph, min_similarity: float = 0.5, small_crowd: int = SMALL_CROWD) -> DataFrame:
     """All airline pairs whose networks have at least the given Jaccard similarity."""
 
     def similarity(shared: Column, size1: Column, size2: Column) -> Column:
         return shared / (size1 + size2 - shared)
 
-    overlaps = _large_overlaps(_networks(graph).rows, lambda *counts: similarity(*counts) >= min_similarity)
-    return overlaps.select(
-        *unordered_pair("one", "other", ("airline1_id", "airline2_id")),
-        "shared_routes",
-        similarity(F.col("shared_routes"), F.col("one_size"), F.col("other_size")).alias("similarity"),
-    )
+    overlaps = Networks.of(graph, small_crowd).large_overlaps(lambda *counts: similarity(*counts) >= min_similarity)
+    exact = similarity(F.col("shared_routes"), F.col("one.size"), F.col("other.size"))
+    return overlaps.select(*_airline_ids(), "shared_routes", exact.alias("similarity"))
 
 
 def closest_competitor(graph: RouteGraph, small_crowd: int = SMALL_CROWD) -> DataFrame:
-    """Each airline's competitor with the most shared airport pairs, and its number of competitors.
-
-    In small crowds an airline meets a bounded number of others. Airlines that serve the same
-    crowded pairs form a cohort, which is compared once for all its members.
-    """
-    networks = _networks(graph)
-    sizes = materialize(networks.rows.groupBy("airline_id").agg(F.count("*").alias("own_routes")))
-    met = _meetings(networks.rows.where(F.col("crowd").between(2, small_crowd)).join(sizes, "airline_id"))
-    rivals = []
-    if (networks.metrics["largest_crowd"] or 0) > small_crowd:
-        crowded = networks.rows.where(F.col("crowd") > small_crowd)
-        met = _add_crowded_pairs(materialize(met), crowded)
-        rivals.append(_cohort_rivals(crowded))
-    both_ways = F.explode(F.create_map("one", "other", "other", "one")).alias("airline_id", "competitor_id")
-    rivals.append(met.select(both_ways, "shared_routes", "n_competitors"))
-
+    """Each airline's competitor with the most shared airport pairs, the lowest id if several, and how many it has."""
     closest = (
-        union_all(rivals)
-        .groupBy("airline_id", "shared_routes")
+        Networks.of(graph, small_crowd)
+        .rivals()
+        .groupBy("airline", "shared_routes")
         .agg(F.min("competitor_id").alias("competitor_id"), F.sum("n_competitors").alias("n_competitors"))
-        .groupBy("airline_id")
+        .groupBy("airline")
         .agg(
             F.max_by("competitor_id", "shared_routes").alias("competitor_id"),
             F.max("shared_routes").alias("shared_routes"),
             F.sum("n_competitors").alias("n_competitors"),
         )
     )
-    overlap_share = (F.col("shared_routes") / F.col("own_routes")).alias("overlap_share")
-    return closest.join(sizes, "airline_id").select(
-        "airline_id", "competitor_id", "shared_routes", "own_routes", overlap_share, "n_competitors"
+    return closest.select(
+        "airline.airline_id",
+        "competitor_id",
+        "shared_routes",
+        F.col("airline.size").alias("own_routes"),
+        (F.col("shared_routes") / F.col("airline.size")).alias("overlap_share"),
+        "n_competitors",
     )
 
 
-def _networks(graph: RouteGraph) -> Staged:
-    """One row per airline and airport pair it serves: ``airline_id, lo, hi, crowd``."""
-    services = graph.routes.select("airline_id", *unordered_pair("dep_airport_id", "arr_airport_id")).distinct()
-    served = materialize(graph.known(graph.between_airports(services, *_PAIR), AIRLINE, "airline_id"))
-    crowds = served.groupBy(*_PAIR).agg(F.count("*").alias("crowd"))
-    return stage(attach(served, crowds, _PAIR), largest_crowd=F.max("crowd"))
+def _airline_ids() -> list[Column]:
+    return unordered_pair("one.airline_id", "other.airline_id", ("airline1_id", "airline2_id"))
 
 
 def _rank_by_name(graph: RouteGraph, overlaps: DataFrame, k: int) -> DataFrame:
-    named = overlaps.select(*unordered_pair("one", "other", ("id1", "id2")), "shared_routes")
-    for side in "12":
-        names = graph.airlines.select(F.col("airline_id").alias(f"id{side}"), F.col("name").alias(f"airline{side}"))
-        named = named.join(names, f"id{side}")
-    return top_k(named.select("airline1", "airline2", "shared_routes"), "shared_routes", k, ["airline1", "airline2"])
+    for side in ("airline1", "airline2"):
+        overlaps = overlaps.join(graph.airlines.select("airline_id", "name").toDF(f"{side}_id", side), f"{side}_id")
+    return top_k(overlaps.select("airline1", "airline2", "shared_routes"), "shared_routes", k, ["airline1", "airline2"])
 
 
 def _leader_overlaps(graph: RouteGraph, airline_ids: Sequence[int]) -> DataFrame:
@@ -125,115 +94,13 @@ def _leader_overlaps(graph: RouteGraph, airline_ids: Sequence[int]) -> DataFrame
     masks = (
         graph.routes.select(*unordered_pair("dep_airport_id", "arr_airport_id"), bit.alias("bit"))
         .where(F.col("bit") >= 0)
-        .groupBy(*_PAIR)
+        .groupBy(*PAIR)
         .agg(F.expr("bit_or(1L << bit)").alias("mask"))
         .where(F.bit_count("mask") > 1)
     )
-    overlaps = graph.between_airports(masks, *_PAIR).groupBy("mask").count()
-    for side in ("one", "other"):
+    overlaps = graph.between_airports(masks, *PAIR).groupBy("mask").count()
+    for side in ("airline1_id", "airline2_id"):
         each_leader = overlaps.select("*", F.posexplode(ids).alias("bit", side))
         overlaps = each_leader.where(F.getbit("mask", "bit") == 1).drop("bit")
-    ordered = overlaps.where(F.col("one") < F.col("other"))
-    return ordered.groupBy("one", "other").agg(F.sum("count").alias("shared_routes"))
-
-
-def _large_overlaps(networks: DataFrame, enough: Enough) -> DataFrame:
-    """The airline pairs for which ``enough(shared, smaller size, larger size)`` holds (Xiao et al., WWW 2008).
-
-    Two airlines need only meet on the least crowded pair they share, and only if both have enough
-    pairs ``remaining`` from there on. Crowded pairs come last, so hardly any airline is matched on them.
-    """
-    size, remaining = F.col("size"), F.col("remaining")
-    # These windows see one row per distinct crowd, not one per route.
-    own_crowds = Window.partitionBy("airline_id")
-    levels = networks.groupBy("airline_id", "crowd").count().select(
-        "airline_id",
-        "crowd",
-        F.sum("count").over(own_crowds).alias("size"),
-        F.sum("count").over(own_crowds.orderBy(F.desc("crowd"))).alias("remaining"),
-    )
-    promising = levels.where((F.col("crowd") > 1) & enough(remaining, remaining, size))
-    leads = materialize(attach(networks, promising, ["airline_id", "crowd"]))
-
-    airline = F.struct("size", "airline_id", "remaining")
-    shards = shard_count("crowd", _AIRLINES_PER_SHARD)
-    smaller = leads.where(enough(remaining, size, size))
-    smaller = smaller.select(*_PAIR, airline.alias("one"), every_shard(shards).alias("shard"))
-    larger = leads.select(*_PAIR, airline.alias("other"), one_shard("airline_id", shards).alias("shard"))
-    at_most = F.least("one.remaining", "other.remaining")
-    candidates = (
-        join_expanded(smaller, spread(larger, *_PAIR, "shard"), [*_PAIR, "shard"])
-        .where((F.col("one") < F.col("other")) & enough(at_most, F.col("one.size"), F.col("other.size")))
-        .select("one.airline_id", "other.airline_id", "one.size", "other.size")
-        .toDF("one", "other", "one_size", "other_size")
-        .distinct()
-    )
-    overlaps = _count_shared(candidates, networks)
-    return overlaps.where(enough(F.col("shared_routes"), F.col("one_size"), F.col("other_size")))
-
-
-def _count_shared(candidates: DataFrame, networks: DataFrame) -> DataFrame:
-    """Count the pairs of ``one``, the smaller airline, that ``other`` serves too. None gives no row."""
-    served = networks.select("airline_id", *_PAIR)
-    return (
-        spread(candidates, "one", "other")
-        .join(served.withColumnRenamed("airline_id", "one"), "one")
-        .join(served.withColumnRenamed("airline_id", "other"), ["other", *_PAIR], "left_semi")
-        .groupBy(*candidates.columns)
-        .agg(F.count("*").alias("shared_routes"))
-    )
-
-
-def _meetings(contested: DataFrame) -> DataFrame:
-    """How often two airlines meet in small crowds; ``one`` is the airline with the smaller network."""
-    airline = F.struct("own_routes", "airline_id")
-    return (
-        spread(contested.select(*_PAIR, airline.alias("one")), *_PAIR)
-        .join(contested.select(*_PAIR, airline.alias("other")), _PAIR)
-        .where(F.col("one") < F.col("other"))
-        .groupBy(F.col("one.airline_id").alias("one"), F.col("other.airline_id").alias("other"))
-        .agg(F.count("*").alias("shared_routes"), F.lit(1).alias("n_competitors"))
-    )
-
-
-def _add_crowded_pairs(met: DataFrame, crowded: DataFrame) -> DataFrame:
-    """Complete the overlaps of the airlines that met in a small crowd.
-
-    Those that share a crowded pair too are counted as competitors through their cohorts instead.
-    """
-    more = _count_shared(met.select("one", "other"), crowded).withColumnRenamed("shared_routes", "more")
-    return met.join(more, ["one", "other"], "left").withColumns(
-        {"shared_routes": F.col("shared_routes") + F.zeroifnull("more"), "n_competitors": F.isnull("more").cast("int")}
-    )
-
-
-def _cohort_rivals(crowded: DataFrame) -> DataFrame:
-    """Each airline's best rival on crowded pairs alone, inside and outside its cohort, and how many there are."""
-    # A 128-bit fingerprint stands for the set of pairs, which is never gathered into one row.
-    fingerprint = F.struct(*[F.bit_xor(F.xxhash64(F.lit(half), *_PAIR)).alias(half) for half in ("high", "low")])
-    marked = crowded.groupBy("airline_id").agg(fingerprint.alias("fingerprint"), F.count("*").alias("n_pairs"))
-    heads = marked.groupBy("fingerprint").agg(F.min("airline_id").alias("head"))
-    members = materialize(attach(marked, heads, ["fingerprint"]).drop("fingerprint"))
-    deputy = F.min(F.nullif("airline_id", "head")).alias("deputy")
-    cohorts = materialize(members.groupBy("head").agg(F.count("*").alias("n_members"), deputy))
-    inside = members.join(cohorts.where(F.col("n_members") > 1), "head").select(
-        "airline_id",
-        F.coalesce(F.nullif("head", "airline_id"), "deputy").alias("competitor_id"),
-        F.col("n_pairs").alias("shared_routes"),
-        (F.col("n_members") - 1).alias("n_competitors"),
-    )
-
-    served = materialize(crowded.withColumnRenamed("airline_id", "head").join(cohorts, "head"))
-    shards = shard_count("crowd", _COHORTS_PER_SHARD)
-    rivals = served.select(*_PAIR, F.col("head").alias("rival"), "n_members", one_shard("head", shards).alias("shard"))
-    copied = served.select(*_PAIR, "head", every_shard(shards).alias("shard"))
-    best = (
-        join_expanded(copied, spread(rivals, *_PAIR, "shard"), [*_PAIR, "shard"])
-        .where(F.col("head") != F.col("rival"))
-        .groupBy("head", "rival", "n_members")
-        .count()
-        .groupBy("head", F.col("count").alias("shared_routes"))
-        .agg(F.min("rival").alias("competitor_id"), F.sum("n_members").alias("n_competitors"))
-    )
-    outside = attach(members, best, ["head"]).select(*inside.columns)
-    return inside.unionByName(outside)
+    ordered = overlaps.where(F.col("airline1_id") < F.col("airline2_id"))
+    return ordered.groupBy("airline1_id", "airline2_id").agg(F.sum("count").alias("shared_routes"))

@@ -20,11 +20,11 @@ def attach(rows: DataFrame, per_key: DataFrame, key: Sequence[str], how: str = "
     return rows.join(per_key.hint("rebalance"), list(key), how)
 
 
-def with_group_total(rows: DataFrame, n_rows: int, key: str, amount: Column | str, name: str) -> DataFrame:
+def with_total(rows: DataFrame, n_rows: int, key: Sequence[str], amount: Column | str, name: str) -> DataFrame:
     """Add each key's total to its rows. Only a table counted to fit one task may take the shorter way of a window."""
     if n_rows <= ROWS_PER_TASK:
-        return rows.withColumn(name, F.sum(amount).over(Window.partitionBy(key)))
-    return attach(rows, rows.groupBy(key).agg(F.sum(amount).alias(name)), [key])
+        return rows.withColumn(name, F.sum(amount).over(Window.partitionBy(*key)))
+    return attach(rows, rows.groupBy(*key).agg(F.sum(amount).alias(name)), key)
 
 
 def join_expanded(expanded: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -32,7 +32,7 @@ def join_expanded(expanded: DataFrame, other: DataFrame, key: Sequence[str]) ->
 
     Spark's size estimates ignore the multiplication, so it might broadcast far more than its threshold.
     """
-    return expanded.join(other.hint("shuffle_hash"), list(key))
+    return expanded.join(other.hint("merge"), list(key))
 
 
 def spread(rows: DataFrame, *key: Column | str) -> DataFrame:

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from routegraph.functions.aggregates import most_frequent
 from routegraph.functions.routes import route_scope, unordered_pair
-from routegraph.functions.text import equipment_types
+from routegraph.functions.text import equipment_types, strip
 from routegraph.graph import RouteGraph
 from routegraph.operators.ordering import top_k
 
@@ -15,6 +17,12 @@ _NAME_PAIR = ("airport1", "airport2")
 _ID_PAIR = ("airport1_id", "airport2_id")
 
 
+def by_aircraft_type(routes: DataFrame, separator: str = ";") -> DataFrame:
+    """One row per route and listed ``aircraft_type``. Repeats stay, which keeps this inside generated code."""
+    pieces = routes.withColumn("aircraft_type", F.explode(F.split("equipment", re.escape(separator))))
+    return pieces.withColumn("aircraft_type", strip("aircraft_type")).where(F.col("aircraft_type") != "")
+
+
 def route_scope_counts(graph: RouteGraph, attribute: str = "country") -> DataFrame:
     """The number of domestic and of international edges."""
     scope = route_scope(f"dep_{attribute}", f"arr_{attribute}").alias("route_type")
@@ -33,10 +41,8 @@ def busiest_pairs(graph: RouteGraph, k: int | None = 1) -> DataFrame:
 
 def equipment_diversity(graph: RouteGraph, k: int | None = 5, separator: str = ";") -> DataFrame:
     """The pairs of airport names served by the most distinct aircraft types, over all airlines."""
-    uses = graph.triplets(["name"]).select(
-        *unordered_pair("dep_name", "arr_name", _NAME_PAIR),
-        F.explode(equipment_types("equipment", separator)).alias("aircraft_type"),
-    )
+    edges = graph.triplets(["name"]).select(*unordered_pair("dep_name", "arr_name", _NAME_PAIR), "equipment")
+    uses = by_aircraft_type(edges, separator)
     counts = uses.groupBy(*_NAME_PAIR).agg(F.count_distinct("aircraft_type").alias("distinct_types"))
     return top_k(counts, "distinct_types", k, _NAME_PAIR)
 
@@ -84,11 +90,8 @@ def pair_competition(graph: RouteGraph) -> DataFrame:
         most_frequent("airline_id", "n_edges").alias("leading_airline_id"),
         (F.bool_or("outbound") & F.bool_or("inbound")).alias("both_ways"),
     )
-    fleets = (
-        edges.select(*_ID_PAIR, F.explode(equipment_types("equipment")).alias("aircraft_type"))
-        .groupBy(*_ID_PAIR)
-        .agg(F.count_distinct("aircraft_type").alias("n_aircraft_types"))
-    )
+    n_types = F.count_distinct("aircraft_type").alias("n_aircraft_types")
+    fleets = by_aircraft_type(edges).groupBy(*_ID_PAIR).agg(n_types)
     return pairs.join(fleets, list(_ID_PAIR), "left").select(
         *_ID_PAIR,
         "n_edges",

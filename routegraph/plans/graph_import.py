@@ -28,7 +28,7 @@ def run_graph_import(spark: SparkSession, export: str | DataFrame, target: str,
     """Import an export folder or line table, replacing any earlier import, and return its summary.
 
     Rejected records and damaged lines go to the table ``quarantine`` with a reason. Nothing is
-    published unless every table holds the expected number of rows, or, with ``strict``, if a node id repeats.
+    published if a written table lacks rows or has too many, or, with ``strict``, if a node id repeats.
     """
     parsed = parse_export(_lines(spark, export))
     checked: dict[NodeLabel | EdgeType, Staged] = check_nodes(parsed, strict)
@@ -89,6 +89,8 @@ def read_imported_graph(spark: SparkSession, target: str) -> RouteGraph:
     the stored tables, but nothing can point to them and they are left out here.
     """
     store = TableStore(spark, target, schemas=TABLES)
+    if not store.paths("quarantine"):
+        raise FileNotFoundError(f"No graph has been imported into {target}")
     nodes = {label.table: store.read(label.table).dropna(subset=[label.key]) for label in NODE_LABELS}
     return RouteGraph(**nodes, **{kind.table: store.read(kind.table) for kind in EDGE_TYPES}, ends_checked=True)
 

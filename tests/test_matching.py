@@ -31,9 +31,9 @@ def crowded_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("crowded"), tables)
 
 
-@pytest.mark.parametrize("leaders", [1, 6, 64])
-def test_top_competitors_do_not_depend_on_who_is_compared_first(spark, crowded_dir, leaders):
-    found = competition.competing_carriers(read_graph(spark, crowded_dir), leaders=leaders)
+@pytest.mark.parametrize(("leaders", "small_crowd"), [(1, 128), (6, 1), (6, 5), (64, 128)])
+def test_top_competitors_do_not_depend_on_who_is_compared_first(spark, crowded_dir, leaders, small_crowd):
+    found = competition.competing_carriers(read_graph(spark, crowded_dir), 5, leaders, small_crowd)
     assert_rows(found, run_sql(crowded_dir, network_sql.COMPETING_CARRIERS)[1], ordered=True)
 
 
@@ -43,11 +43,11 @@ def test_cohorts_give_exact_closest_competitors(spark, crowded_dir, small_crowd)
     assert_rows(found, run_sql(crowded_dir, network_sql.CLOSEST_COMPETITOR)[1])
 
 
-@pytest.mark.parametrize("threshold", [0.2, 0.5, 1.0])
-def test_no_similar_airlines_are_missed(spark, crowded_dir, threshold):
+@pytest.mark.parametrize(("threshold", "small_crowd"), [(0.2, 1), (0.5, 1), (0.5, 5), (0.5, 128), (1.0, 60)])
+def test_no_similar_airlines_are_missed(spark, crowded_dir, threshold, small_crowd):
     _, expected = run_sql(crowded_dir, network_sql.SIMILAR_AIRLINES.replace("0.5", str(threshold)))
     assert expected
-    assert_rows(competition.similar_airlines(read_graph(spark, crowded_dir), threshold), expected)
+    assert_rows(competition.similar_airlines(read_graph(spark, crowded_dir), threshold, small_crowd), expected)
 
 
 def test_one_pair_served_by_very_many_airlines_is_not_expanded(spark):
