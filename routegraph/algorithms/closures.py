@@ -60,6 +60,7 @@ def hub_closure_impact(graph: RouteGraph, n_hubs: int = 10) -> DataFrame:
             total("n_components").alias("n_components"),
             F.zeroifnull(F.max("largest")).alias("largest_component"),
         )
+        .orderBy("n_closed")
     )
 
 

@@ -7,6 +7,7 @@ import inspect
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,8 +20,10 @@ from routegraph.schemas import TABLES
 from routegraph.session import build_session
 from routegraph.sources.csv_tables import read_corrections, read_raw_csv
 from routegraph.sources.store import TableStore
-from routegraph.sources.tables import read_graph_as_stored
-from routegraph.streaming.deliveries import follow_route_files
+from routegraph.sources.tables import read_graph, read_graph_as_stored, read_table, stream_table
+from routegraph.streaming.changes import follow_daily_changes, follow_degrees, follow_route_states
+from routegraph.streaming.deliveries import follow_conflicts, follow_route_files
+from routegraph.streaming.trips import follow_trip_coverage
 
 log = logging.getLogger(__name__)
 
@@ -34,6 +37,15 @@ _PATHS = {
     "tables": "a folder of <table>.parquet tables",
     "output": "the folder to publish into",
 }
+# Per streaming job: how to start it, the table it follows, and how to read what else it needs.
+_FEEDS = {
+    "route-states": (follow_route_states, "route_changes", []),
+    "degrees": (follow_degrees, "route_changes", [read_graph]),
+    "daily-changes": (follow_daily_changes, "route_changes", []),
+    "conflicts": (follow_conflicts, "route_records", [partial(read_table, name="airport_corrections")]),
+    "trip-coverage": (follow_trip_coverage, "trip_requests", [read_graph]),
+}
+_INTERVAL = "keep running and look for input this often, such as '1 minute'"
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -106,6 +118,13 @@ def _follow_files(spark: SparkSession, args: Namespace) -> None:
     follow_route_files(args.files, read_corrections(spark, args.corrections), args.output, args.interval).finish()
 
 
+def _follow(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Keep a table current from a feed, continuing where an earlier run stopped."""
+    start, feed, side_inputs = _FEEDS[args.job]
+    sides = [read(spark, args.tables) for read in side_inputs]
+    return start(stream_table(spark, args.tables, feed), *sides, args.output, args.interval).finish()
+
+
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a ready-made query."""
     result = all_queries()[args.name](spark, args.tables)
@@ -156,7 +175,11 @@ def _parser() -> argparse.ArgumentParser:
     command("merge-routes", _merge_routes, "graph", "changes", "output")
 
     options = command("follow-files", _follow_files, "files", "corrections", "output")
-    options.add_argument("--interval", help="keep running and look this often, such as '1 minute'")
+    options.add_argument("--interval", help=_INTERVAL)
+
+    options = command("follow", _follow, "tables", "output")
+    options.add_argument("--job", required=True, choices=_FEEDS, help="what to keep current")
+    options.add_argument("--interval", help=_INTERVAL)
 
     options = command("query", _query, "tables")
     options.add_argument("name", choices=all_queries(), metavar="name", help="one of: %(choices)s")

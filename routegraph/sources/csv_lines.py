@@ -36,14 +36,14 @@ def number_lines(scanned: DataFrame) -> DataFrame:
     return numbered.select("line_id", "file_name", "line_text")
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The line table of a text file, or of all files in a folder."""
+def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """The line table of text files, or of all files in folders."""
     return number_lines(scan_lines(spark.read.text(path)))
 
 
 def read_export_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The line table of a graph export's four subfolders, with the subfolder's name as ``folder``."""
-    lines = read_lines(spark, f"{folder}/{{{','.join(EXPORT)}}}")
+    lines = read_lines(spark, [f"{folder}/{table}" for table in EXPORT])
     return lines.withColumn("folder", F.element_at(F.split("file_name", "/"), -2))
 
 

@@ -17,7 +17,7 @@ from routegraph.operators.degrees import MAJOR_HUB_DEGREE, total_degrees, touche
 from routegraph.operators.merging import DELETE, latest_states, route_states
 from routegraph.sources.scratch import materialize
 from routegraph.sources.store import Draft, newest_per_key
-from routegraph.streaming.runner import StreamJob, add_to_stored, commit_batches, open_store
+from routegraph.streaming.runner import StreamJob, add_to_stored, commit_batches, open_store, settle
 
 
 def follow_route_states(changes: DataFrame, output: str, interval: str | None = None) -> StreamJob:
@@ -51,7 +51,7 @@ def follow_degrees(
         store.publish({"degrees": before.withColumn("degree_after", F.col("degree_before")).select("*", major_hub)})
 
     def write(batch: DataFrame, draft: Draft) -> None:
-        new = materialize(batch)
+        new = settle(batch, store)
         ids = new.select("route_id")
         changed_before = store.read("route_ends", ["route_id"], ids)
         old = newest_per_key([changed_before, graph.routes.select(*ends)], ["route_id"], ids)
@@ -97,7 +97,7 @@ def follow_daily_changes(
     sums = [F.count_if(F.col("kind") == kind).alias(f"n_{kind}") for kind in ("upserts", "deletes", "routes")]
 
     def write(batch: DataFrame, draft: Draft) -> None:
-        fresh = materialize(batch)
+        fresh = settle(batch, store)
         draft.append("late_changes", fresh.where(F.col("kind") == "late").select(*changes.columns))
         increments = fresh.where(F.col("kind") != "late").groupBy(*day).agg(*sums)
         draft.upsert("daily_changes", add_to_stored(store, "daily_changes", day, increments), day)

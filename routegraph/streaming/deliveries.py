@@ -12,7 +12,7 @@ from routegraph.schemas import RECORD_CELLS
 from routegraph.sources.csv_lines import damaged_of, number_lines, parse_route_files, records_of, scan_lines
 from routegraph.sources.scratch import materialize
 from routegraph.sources.store import Draft, newest_per_key
-from routegraph.streaming.runner import StreamJob, commit_batches, open_store
+from routegraph.streaming.runner import StreamJob, commit_batches, open_store, settle
 
 
 def follow_route_files(
@@ -60,7 +60,7 @@ def follow_conflicts(records: DataFrame, corrections: DataFrame, output: str, in
     store = open_store(records.sparkSession, output, {"variants": variants.schema, "conflicts": conflicts})
 
     def write(batch: DataFrame, draft: Draft) -> None:
-        touched = materialize(uncorrected(batch, corrections))
+        touched = uncorrected(settle(batch, store), corrections)
         stored = store.read("variants", variant, matching=touched.select("name"))
         current = materialize(newest_per_key([touched, stored], variant))
         totals = current.groupBy("name").agg(F.count("*").alias("n_variants"), F.sum("n_mentions").alias("n_mentions"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from routegraph.sources.scratch import scratch_scope
+from routegraph.sources.scratch import scratch_folder, scratch_scope
 from routegraph.sources.store import Draft, TableStore
 
 
@@ -65,6 +65,16 @@ def commit_batches(
     return writer.foreachBatch(commit).start()
 
 
+def settle(batch: DataFrame, store: TableStore) -> DataFrame:
+    """Run a stateful batch once, and go on in the store's session.
+
+    Spark turns adaptive execution off in the stream's own session, and with it the splitting of skewed joins.
+    """
+    folder = scratch_folder(store.spark, "batch")
+    batch.write.mode("append").parquet(folder)
+    return store.spark.read.schema(batch.schema).parquet(folder)
+
+
 def add_to_stored(store: TableStore, table: str, key: Sequence[str], increments: DataFrame) -> DataFrame:
     """The new totals of the keys in ``increments``, which is read twice. Untouched keys are not shuffled."""
     stored = store.read(table, key, matching=increments.select(*key)).select(*increments.columns)

@@ -1,12 +1,16 @@
 """One Spark session, and the sets of tables that the tests share."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 
 import pytest
 
 from routegraph import build_session
+from routegraph.queries import feeds
+from routegraph.queries.catalog import all_queries
 from tests.support.odd_tables import odd_tables
-from tests.support.tables import write_tables
+from tests.support.tables import Answer, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -36,6 +40,22 @@ def data_dirs(tmp_path_factory):
     }
 
 
+@pytest.fixture(scope="session")
+def answer(spark, data_dirs):
+    """``answer(query, tables)`` gives a ready-made query's result.
+
+    On tables this small a query keeps one core busy, so all queries of its module are run side by side.
+    """
+
+    @cache
+    def run_module(module, tables):
+        queries = [query for query in all_queries().values() if query.__module__ == module]
+        with ThreadPoolExecutor(1 if module == feeds.__name__ else 6) as pool:
+            return {query: pool.submit(Answer.of, query, spark, data_dirs[tables]) for query in queries}
+
+    return lambda query, tables: run_module(query.__module__, tables)[query].result()
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""

@@ -1,6 +1,7 @@
 """Build small tables, and compare results."""
 
 import math
+from dataclasses import dataclass
 from datetime import datetime, timezone
 
 import duckdb
@@ -13,6 +14,22 @@ from routegraph.operators.reshaping import literal_table
 from routegraph.schemas import TABLES
 
 
+@dataclass(frozen=True)
+class Answer:
+    """A query's computed result, which can stand in for its DataFrame in comparisons."""
+
+    columns: list
+    rows: list
+
+    @classmethod
+    def of(cls, query, *arguments):
+        frame = query(*arguments)
+        return cls(frame.columns, frame.collect())
+
+    def collect(self):
+        return list(self.rows)
+
+
 def arrow_table(name, rows):
     """Tuples as a table of a declared schema; short tuples end in nulls."""
     schema = TABLES[name]
@@ -66,10 +83,7 @@ def rows_of(frame):
 
 def assert_rows(frame, expected, ordered=False):
     """Compare a DataFrame with tuples, floats to nine digits."""
-    assert_same_rows(rows_of(frame), list(map(tuple, expected)), ordered)
-
-
-def assert_same_rows(actual, expected, ordered=False):
+    actual, expected = rows_of(frame), list(map(tuple, expected))
     if not ordered:
         actual, expected = sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)
     for found, wanted in zip(actual, expected):

@@ -21,10 +21,10 @@ def test_pagerank_is_the_same_with_hubs_split_into_shards(spark, data_dirs, monk
 
 
 @pytest.mark.parametrize("tables", ["medium", "odd", "empty"])
-def test_ranking_reaches_the_fixed_point(spark, data_dirs, tables):
+def test_ranking_reaches_the_fixed_point(answer, data_dirs, tables):
     network = Network.read(data_dirs[tables])
     fixed_point = brute_force.pagerank(network, 160)
-    rows = structure.airport_ranking_job(spark, data_dirs[tables]).collect()
+    rows = answer(structure.airport_ranking_job, tables).collect()
     assert sorted(row.airport_id for row in rows) == sorted(network.airports)
     scores, degrees = [row.score for row in rows], [row.degree for row in rows]
     for row in rows:
@@ -51,12 +51,12 @@ def test_ranking_publishes_nothing_until_resumed_runs_have_converged(spark, data
 
 
 @pytest.mark.parametrize("tables", ["medium", "odd", "empty"])
-def test_top_betweenness_matches_the_listing_of_all_paths(spark, data_dirs, tables):
+def test_top_betweenness_matches_the_listing_of_all_paths(answer, data_dirs, tables):
     network = Network.read(data_dirs[tables])
     scores = brute_force.betweenness(network)
     expected = [(node, network.name(node), network.airports[node][2], scores[node]) for node in network.ranked(scores)]
-    assert_rows(structure.betweenness(spark, data_dirs[tables]), expected[:10], ordered=True)
-    assert_rows(structure.betweenness_estimate(spark, data_dirs[tables]), scores.items())
+    assert_rows(answer(structure.betweenness, tables), expected[:10], ordered=True)
+    assert_rows(answer(structure.betweenness_estimate, tables), scores.items())
 
 
 def test_betweenness_by_joins_in_several_batches(spark, data_dirs, monkeypatch):
@@ -85,9 +85,9 @@ def test_sampled_betweenness_stays_near_the_exact_scores(spark, data_dirs):
 
 
 @pytest.mark.parametrize("tables", ["medium", "odd", "empty"])
-def test_reach_estimates_are_close_and_never_fall(spark, data_dirs, tables):
+def test_reach_estimates_are_close_and_never_fall(answer, data_dirs, tables):
     network = Network.read(data_dirs[tables])
-    estimates = {row[:2]: row[2] for row in rows_of(structure.reach_estimate(spark, data_dirs[tables]))}
+    estimates = {row[:2]: row[2] for row in rows_of(answer(structure.reach_estimate, tables))}
     assert len(estimates) == 3 * len(network.airports)
     for (node, hops), estimate in estimates.items():
         exact = len(brute_force.hops_from([node], network.successors, limit=hops)) - 1

@@ -50,8 +50,8 @@ def test_shapes_in_which_simultaneous_moves_collide(spark, shape):
     assert found.modularity == pytest.approx(brute_force.modularity(Network(*tables), community))
 
 
-def test_partition_is_good_and_independent_of_row_order_and_plan(spark, data_dirs, configure, monkeypatch):
-    members = rows_of(structure.louvain(spark, data_dirs["medium"]))
+def test_partition_is_good_and_independent_of_row_order_and_plan(spark, answer, data_dirs, configure, monkeypatch):
+    members = rows_of(answer(structure.louvain, "medium"))
     assert_good_partition(Network.read(data_dirs["medium"]), dict(members))
     configure({"spark.sql.shuffle.partitions": "5"})
     monkeypatch.setattr(skew, "ROWS_PER_TASK", 0)
@@ -61,16 +61,16 @@ def test_partition_is_good_and_independent_of_row_order_and_plan(spark, data_dir
 
 
 @pytest.mark.parametrize("tables", ["odd", "empty"])
-def test_bridges_and_summary_follow_from_the_partition(spark, data_dirs, tables):
+def test_bridges_and_summary_follow_from_the_partition(answer, data_dirs, tables):
     network = Network.read(data_dirs[tables])
-    bridges = rows_of(structure.community_bridges(spark, data_dirs[tables]))
+    bridges = rows_of(answer(structure.community_bridges, tables))
     community = {row[0]: row[1] for row in bridges}
     assert_good_partition(network, community)
     for node, home, internal, external, linked in bridges:
         reached = Counter(community[dst if src == node else src] for src, dst, _ in network.edges if node in (src, dst))
         assert (internal, external, linked) == (reached.pop(home, 0), reached.total(), len(reached))
 
-    summary = rows_of(structure.louvain_summary(spark, data_dirs[tables]))
+    summary = rows_of(answer(structure.louvain_summary, tables))
     sizes = sorted(Counter(community.values()).items(), key=lambda entry: (-entry[1], entry[0]))
     assert [row[:2] for row in summary] == sizes[:10]
     for home, _, sample in summary:
@@ -79,9 +79,9 @@ def test_bridges_and_summary_follow_from_the_partition(spark, data_dirs, tables)
 
 
 @pytest.mark.parametrize("tables", ["odd", "empty"])
-def test_cohesion_and_exposure_follow_from_the_partition(spark, data_dirs, tables):
+def test_cohesion_and_exposure_follow_from_the_partition(answer, data_dirs, tables):
     network = Network.read(data_dirs[tables])
-    community = dict(rows_of(structure.louvain(spark, data_dirs[tables])))
+    community = dict(rows_of(answer(structure.louvain, tables)))
     cohesion = []
     for home, size in Counter(community.values()).items():
         ends_inside = Counter((community[src] == home) + (community[dst] == home) for src, dst, _ in network.edges)
@@ -90,7 +90,7 @@ def test_cohesion_and_exposure_follow_from_the_partition(spark, data_dirs, table
         touching = ends_inside[1] + ends_inside[2]
         external_share = ends_inside[1] / touching if touching else None
         cohesion.append((home, size, ends_inside[2], ends_inside[1], density, external_share))
-    assert_rows(structure.community_cohesion(spark, data_dirs[tables]), cohesion)
+    assert_rows(answer(structure.community_cohesion, tables), cohesion)
 
     edges = [route[1:4] for route in read_rows(data_dirs[tables], "routes") if set(route[2:4]) <= community.keys()]
     exposure = []
@@ -98,4 +98,4 @@ def test_cohesion_and_exposure_follow_from_the_partition(spark, data_dirs, table
         if flown := [(community[src], community[dst]) for airline, src, dst in edges if airline == key]:
             home = min(multimode(left for left, _ in flown))
             exposure.append((key, name, home, len(flown), mean(left != reached for left, reached in flown)))
-    assert_rows(structure.airline_region_exposure(spark, data_dirs[tables]), exposure)
+    assert_rows(answer(structure.airline_region_exposure, tables), exposure)

@@ -30,8 +30,8 @@ def sparse_pieces(seed):
 
 @pytest.mark.parametrize("query", EXPECTED, ids=lambda query: query.__name__)
 @pytest.mark.parametrize("tables", ["medium", "odd", "empty"])
-def test_query_matches_brute_force(spark, data_dirs, tables, query):
-    assert_rows(query(spark, data_dirs[tables]), EXPECTED[query](Network.read(data_dirs[tables])))
+def test_query_matches_brute_force(answer, data_dirs, tables, query):
+    assert_rows(answer(query, tables), EXPECTED[query](Network.read(data_dirs[tables])))
 
 
 def test_round_trips_in_sparse_one_way_networks(spark):
@@ -97,9 +97,9 @@ def test_relief_is_the_fall_in_betweenness_once_the_route_exists(spark):
 
 
 @pytest.mark.parametrize("tables", ["odd", "empty"])
-def test_proposed_routes_are_unserved_and_sorted(spark, data_dirs, tables):
+def test_proposed_routes_are_unserved_and_sorted(answer, data_dirs, tables):
     network = Network.read(data_dirs[tables])
-    proposals = structure.new_route_value(spark, data_dirs[tables]).collect()
+    proposals = answer(structure.new_route_value, tables).collect()
     assert bool(proposals) == bool(network.edges)
     assert all(row.airport2_id not in network.neighbours[row.airport1_id] for row in proposals)
     assert proposals == sorted(proposals, key=lambda row: -row.relief)

@@ -75,6 +75,15 @@ def test_a_named_query_can_be_published(spark, data_dirs, tmp_path):
     assert TableStore(spark, str(tmp_path)).read("top_hubs").count() == 10
 
 
+def test_a_feed_can_be_followed_and_merged_from_the_command_line(spark, data_dirs, tmp_path):
+    tables, followed, merged = data_dirs["odd"], str(tmp_path / "followed"), str(tmp_path / "merged")
+    assert main(["follow", tables, followed, "--job", "route-states"], spark) == 0
+    assert main(["merge-routes", tables, f"{tables}/route_changes.parquet", merged], spark) == 0
+    remaining = {row.route_id for row in TableStore(spark, merged).read("routes").collect()}
+    states = TableStore(spark, followed).read("route_states", ["route_id"]).collect()
+    assert {(row.deleted, row.route_id in remaining) for row in states} == {(True, False), (False, True)}
+
+
 def test_two_corrections_for_one_name_are_refused(spark, tmp_path):
     corrections = table(spark, "airport_corrections", [("Alder", "A", "X"), ("Alder", "B", "Y")])
     with pytest.raises(DataQualityError, match="Alder"):

@@ -53,8 +53,8 @@ def test_durations_are_close(spark, data_dirs):
     [(predictions.predict_equipment, main_types, 0.8), (predictions.predict_airport_country, countries, 0.6)],
     ids=["equipment", "country"],
 )
-def test_classes_are_mostly_right(spark, data_dirs, query, labels, least):
-    pairs = held_out_pairs(query(spark, data_dirs["medium"]), labels(data_dirs["medium"]))
+def test_classes_are_mostly_right(answer, data_dirs, query, labels, least):
+    pairs = held_out_pairs(answer(query, "medium"), labels(data_dirs["medium"]))
     assert mean(found == true for found, true in pairs) >= least
 
 
@@ -86,11 +86,11 @@ def test_nothing_to_learn_from_gives_null(spark, predict):
 
 
 @pytest.mark.parametrize(("tables", "least_found"), [("medium", 0.35), ("odd", 0), ("empty", 0)])
-def test_recommended_routes_are_new_and_find_hidden_ones(spark, data_dirs, tables, least_found):
+def test_recommended_routes_are_new_and_find_hidden_ones(answer, data_dirs, tables, least_found):
     network = Network.read(data_dirs[tables])
     shown = {node: {other for other in others if (node + other) % 10} for node, others in network.neighbours.items()}
     offers = defaultdict(list)
-    for node, *offer in sorted(rows_of(predictions.predict_new_routes(spark, data_dirs[tables]))):
+    for node, *offer in sorted(rows_of(answer(predictions.predict_new_routes, tables))):
         offers[node].append(offer)
     assert offers.keys() == {node for node in shown if shown[node]}
     found = set()
@@ -121,10 +121,10 @@ def test_misattributed_routes_return_to_the_airline_with_their_aircraft(spark):
 
 
 @pytest.mark.parametrize("tables", ["medium", "odd", "empty"])
-def test_proposed_airlines_are_based_where_the_route_is(spark, data_dirs, tables):
+def test_proposed_airlines_are_based_where_the_route_is(answer, data_dirs, tables):
     country = countries(data_dirs[tables])
     ends = {route[0]: {country[route[2]], country[route[3]]} for route in edges_of(data_dirs[tables])}
     home = {airline[0]: airline[2] for airline in read_rows(data_dirs[tables], "airlines")}
-    for row in predictions.reattribute_route_airlines(spark, data_dirs[tables]).collect():
+    for row in answer(predictions.reattribute_route_airlines, tables).collect():
         assert home[row.airline_id] not in ends[row.route_id]
         assert row.proposed_airline_id is None or home[row.proposed_airline_id] in ends[row.route_id]

@@ -80,25 +80,25 @@ def test_a_long_cheap_chain_beats_a_dear_direct_flight(spark):
 
 
 @pytest.mark.parametrize("tables", ["medium", "odd", "empty"])
-def test_unbounded_searches_match_dijkstra(spark, data_dirs, tables):
+def test_unbounded_searches_match_dijkstra(answer, data_dirs, tables):
     network = Network.read(data_dirs[tables])
     starts = network.called(SOURCE_AIRPORT)
     best, hops = brute_force.cheapest_paths(network, starts), brute_force.hops_from(starts, network.successors)
     times = [(node, hops.get(node), best.get(node, [None])[0]) for node in network.airports]
-    assert_rows(journeys.travel_times_from_source(spark, data_dirs[tables]), times)
+    assert_rows(answer(journeys.travel_times_from_source, tables), times)
 
     arrivals = sorted(best[node] for node in network.called(TARGET_AIRPORT) if node in best)
     expected = [(cost, n_legs, " > ".join(map(network.name, path))) for cost, n_legs, path in arrivals[:1]]
-    assert_rows(journeys.shortest_path(spark, data_dirs[tables]), expected)
+    assert_rows(answer(journeys.shortest_path, tables), expected)
 
 
 @pytest.mark.parametrize("tables", ["odd", "empty"])
-def test_searches_that_use_routes_without_a_duration(spark, data_dirs, tables):
+def test_searches_that_use_routes_without_a_duration(spark, answer, data_dirs, tables):
     network = Network.read(data_dirs[tables])
     starts = network.called(SOURCE_AIRPORT)
     hops = brute_force.hops_from(starts, network.successors)
     fewest = sorted(hops[node] for node in network.called(TARGET_AIRPORT) if node in hops)[:1]
-    assert_rows(journeys.fewest_flights_path(spark, data_dirs[tables]).drop("route_sequence"), zip(fewest, fewest))
+    assert [row[:2] for row in rows_of(answer(journeys.fewest_flights_path, tables))] == list(zip(fewest, fewest))
 
     stored = {route[0]: route for route in read_rows(data_dirs[tables], "routes")}
     filled = rows_of(with_estimated_durations(read_graph(spark, data_dirs[tables])).edges())
@@ -106,4 +106,4 @@ def test_searches_that_use_routes_without_a_duration(spark, data_dirs, tables):
     best = brute_force.cheapest_paths(Network(read_rows(data_dirs[tables], "airports"), filled), starts)
     assert best.keys() == hops.keys()
     times = [(node, hops.get(node), best.get(node, [None])[0]) for node in network.airports]
-    assert_rows(journeys.estimated_travel_times(spark, data_dirs[tables]), times)
+    assert_rows(answer(journeys.estimated_travel_times, tables), times)

@@ -1,12 +1,11 @@
 """Every query that SQL can state returns what its statement does."""
 
 import inspect
-from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from routegraph.queries import catalog, feeds
-from tests.support.tables import assert_same_rows, rows_of, run_sql
+from routegraph.queries import catalog
+from tests.support.tables import assert_rows, run_sql
 
 SORTED = {
     "active_carriers",
@@ -22,36 +21,18 @@ SORTED = {
 STATED = {name: query for name, query in catalog.all_queries().items() if catalog.statement_of(query)}
 
 
-@pytest.fixture(scope="module", params=["small", "odd", "empty"])
-def tables(request, data_dirs):
-    return data_dirs[request.param]
-
-
-@pytest.fixture(scope="module")
-def started(request, spark, tables):
-    """The selected batch queries, run side by side: on tables this small, each keeps only one core busy."""
-    selected = {item.callspec.params.get("name") for item in request.session.items if "started" in item.fixturenames}
-    names = [name for name in STATED if name in selected and inspect.getmodule(STATED[name]) is not feeds]
-    with ThreadPoolExecutor(4) as pool:
-        return {name: pool.submit(run, spark, tables, name) for name in names}
-
-
-def run(spark, tables, name):
-    result = STATED[name](spark, tables)
-    return result.columns, rows_of(result)
-
-
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_statement(spark, tables, started, name):
-    columns, rows = started[name].result() if name in started else run(spark, tables, name)
-    expected_columns, expected_rows = run_sql(tables, catalog.statement_of(STATED[name]))
-    assert columns == expected_columns
-    assert_same_rows(rows, expected_rows, ordered=name in SORTED)
+@pytest.mark.parametrize("tables", ["small", "odd", "empty"])
+def test_query_matches_its_statement(answer, data_dirs, tables, name):
+    columns, expected = run_sql(data_dirs[tables], catalog.statement_of(STATED[name]))
+    result = answer(STATED[name], tables)
+    assert result.columns == columns
+    assert_rows(result, expected, ordered=name in SORTED)
 
 
 @pytest.mark.parametrize(("name", "column"), [("audit_conflicts", "name"), ("filter_by_values", "country")])
-def test_partly_sorted_queries_follow_code_point_order(spark, data_dirs, name, column):
-    values = [row[column] for row in STATED[name](spark, data_dirs["odd"]).collect()]
+def test_partly_sorted_queries_follow_code_point_order(answer, name, column):
+    values = [row[column] for row in answer(STATED[name], "odd").collect()]
     assert len(set(values)) > 1
     assert values == sorted(values)
 
