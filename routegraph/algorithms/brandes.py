@@ -65,10 +65,12 @@ def _search(network: Neighbours, source: int) -> tuple[np.ndarray, np.ndarray, n
         hops[heads] = len(levels)
         frontier = np.flatnonzero(hops == len(levels))
 
-    dependency = np.zeros(len(ids))
+    # What one shortest path to a node carries: its share of the journey that ends there, and of all that go on.
+    ending = 1.0 / np.maximum(paths, 1.0)
+    carried = ending.copy()
     for tails, heads in reversed(levels[1:]):
-        np.add.at(dependency, tails, paths.take(tails) / paths.take(heads) * (1.0 + dependency.take(heads)))
-    return hops, paths, dependency
+        np.add.at(carried, tails, carried.take(heads))
+    return hops, paths, paths * (carried - ending)
 
 
 def _arcs_between(network: Neighbours, nodes: np.ndarray, is_wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -7,7 +7,6 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from routegraph.functions.aggregates import most_frequent
 from routegraph.functions.routes import unordered_pair
 from routegraph.graph import RouteGraph
 from routegraph.learning.backoff import Predictions
@@ -20,6 +19,7 @@ log = logging.getLogger(__name__)
 
 # Added to the size of a peer group, so that a few peers are weaker evidence than many.
 _SMOOTHING = 2
+_MAIN_NEIGHBOURS = 3
 _EVERYONE = 0
 PLACES_PER_PAGE = 10_000
 
@@ -27,8 +27,9 @@ PLACES_PER_PAGE = 10_000
 def recommend_routes(graph: RouteGraph, k: int = 5) -> DataFrame:
     """The ``k`` likeliest new neighbours of every airport that has one: ``position, candidate_id, score``.
 
-    An airport has three groups of peers: those in its country, those with the same busiest
-    neighbour, and all airports. A candidate's score is the highest share of any group that flies to it.
+    An airport has several groups of peers: for each of its three busiest neighbours, the airports that
+    count it among theirs; those in its country; and all airports. A candidate's score is the highest
+    share of any of these groups that flies to it.
 
     The result is exact without scoring all pairs. An airport rules out only itself and its neighbours,
     so its best ``k`` lie within that many more places at the top of each group's ranking.
@@ -65,13 +66,11 @@ def predict_new_routes(graph: RouteGraph, hidden: Column, k: int = 5) -> Predict
 
 def _peer_groups(graph: RouteGraph, arcs: DataFrame) -> DataFrame:
     """``src, n_neighbours, group``: one row per connected airport and group that it belongs to."""
-    groups = [F.when(F.isnotnull(kind), F.xxhash64(F.lit(kind), kind)) for kind in ("country", "gateway")]
-    return (
-        arcs.groupBy("src")
-        .agg(F.count("*").alias("n_neighbours"), most_frequent("dst", "multiplicity").alias("gateway"))
-        .join(graph.airports.withColumnRenamed("airport_id", "src"), "src")
-        .select("src", "n_neighbours", F.explode(F.array_compact(F.array(F.lit(_EVERYONE), *groups))).alias("group"))
-    )
+    busiest = first_per_group(arcs, ["src"], [F.desc("multiplicity"), "dst"], _MAIN_NEIGHBOURS)
+    compatriots = F.when(F.isnotnull("country"), F.xxhash64("country"))
+    by_place = graph.airports.select("airport_id", F.explode(F.array(compatriots, F.lit(_EVERYONE))))
+    memberships = busiest.select("src", F.xxhash64("dst").alias("group")).union(by_place).dropna()
+    return memberships.join(arcs.groupBy("src").agg(F.count("*").alias("n_neighbours")), "src")
 
 
 def _places_to_read(peers: DataFrame, k: int) -> DataFrame:

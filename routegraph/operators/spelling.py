@@ -1,4 +1,4 @@
-"""Exact edit-distance searches that find their candidates by equi-join, never by comparing all pairs."""
+"""Exact edit-distance searches that find their candidates by equi-join."""
 
 from __future__ import annotations
 
@@ -13,7 +13,7 @@ from routegraph.sources.scratch import materialize, stage
 # Groups with more distinct entries than this are searched through an index of their trigrams.
 SMALL_GROUP = 32
 _GRAM = 3
-_RARE = 32
+_RARE_GRAM_ENTRIES = 32
 _ENTRIES_PER_SHARD = 256
 
 
@@ -22,31 +22,30 @@ def near_duplicate_names(records: DataFrame, columns: Sequence[str] = ("dep_name
 
     Two names are one substitution apart if they agree once the same position is deleted from both,
     and one insertion apart if a deletion from one gives the other. Joining on these deletions
-    therefore meets true pairs only, and the work follows the size of the answer.
+    therefore only brings together names that are all but equal, however many others share their words.
     """
     names = materialize(
         records.select(F.explode(F.array(*columns)).alias("name"))
         .where(F.col("name") != "")
         .groupBy("name")
         .agg(F.count("*").alias("mentions"))
-        .select(F.struct("name", "mentions").alias("one"), F.lower("name").alias("text"))
+        .select(F.struct("name", "mentions").alias("spelling"), F.lower("name").alias("text"))
     )
     gap = F.col("gap")
     without_gap = F.when(gap == 0, F.col("text")).otherwise(F.overlay("text", F.lit(""), gap, 1))
     # Position 0 deletes nothing and stands for the whole name.
     deletions = (
-        spread(names, "one")
+        spread(names, "spelling")
         .withColumn("gap", F.explode(F.sequence(F.lit(0), F.length("text"))))
-        .select("one", "gap", F.xxhash64(without_gap).alias("rest"), F.xxhash64("text").alias("whole"))
+        .select(F.xxhash64(without_gap), "gap", "spelling")
+    )
+    one_edit = (F.col("gap1") == F.col("gap2")) | (F.least("gap1", "gap2") == 0)
+    pairs = (
+        join_expanded(deletions.toDF("rest", "gap1", "first"), deletions.toDF("rest", "gap2", "second"), ["rest"])
+        .where((F.col("first") < F.col("second")) & one_edit)
+        .select("first", "second")
+        .distinct()
     )
-    others = deletions.select(F.col("one").alias("other"), "gap", "rest", F.col("whole").alias("other_whole"))
-    different = F.col("whole") < F.col("other_whole")
-    substituted = join_expanded(deletions, others, ["gap", "rest"]).where(different)
-    wholes = names.select(F.col("one").alias("other"), F.xxhash64("text").alias("rest"))
-    inserted_or_recased = deletions.join(wholes, "rest").where(F.col("one") != F.col("other"))
-
-    ordered = [F.least("one", "other").alias("first"), F.greatest("one", "other").alias("second")]
-    pairs = substituted.select(*ordered).unionByName(inserted_or_recased.select(*ordered)).distinct()
     return pairs.select(
         F.col("first.name").alias("name1"),
         F.col("second.name").alias("name2"),
@@ -77,53 +76,59 @@ def closest_spellings(
     compared = compared.select(*group, "text", "entry_id", F.levenshtein("text", "entry").alias("distance"))
     if asked.metrics["n_crowded"]:
         compared = compared.unionByName(_search_index(asked.rows.where("crowded").drop("crowded"), spellings, group))
-    return compared.groupBy(*group, "text").agg(F.min(F.struct("distance", "entry_id")).alias("best")).select(
-        *group, "text", "best.entry_id", "best.distance"
-    )
+    closest = compared.groupBy(*group, "text").agg(F.min(F.struct("distance", "entry_id")).alias("best"))
+    return closest.select(*group, "text", "best.entry_id", "best.distance")
 
 
 def _search_index(searches: DataFrame, spellings: DataFrame, group: list[str]) -> DataFrame:
-    """The entries that can be closest to each text, with their distances (Qin et al., SIGMOD 2011).
-
-    The entries that share a rare trigram with the text give a ``bound`` on the distance. That many
-    edits leave one of any ``bound + 1`` disjoint trigrams intact, so only the rarest ones are looked
-    up. If they are too few or too common, the text looks up the empty trigram, which every entry holds.
-    """
-    search, key = [*group, "text"], [*group, "gram"]
+    """The entries that can be closest to each text, with their distances (Qin et al., SIGMOD 2011)."""
+    key = [*group, "gram"]
     searched = spread(spellings.join(materialize(searches.select(*group).distinct()), group), "entry_id")
     each_gram = F.explode(F.array_distinct(_grams("entry", 1)))
-    index = materialize(searched.withColumn("entry_letters", _letters("entry")).withColumn("gram", each_gram))
-    grams = materialize(index.groupBy(*key).agg(F.count("*").alias("n_entries"), F.min("entry_id").alias("first_id")))
-    index = index.join(grams, key)
-
-    samples = index.where((F.col("n_entries") <= _RARE) | (F.col("entry_id") == F.col("first_id")))
-    bounds = (
-        join_expanded(spread(searches, *search).withColumn("gram", F.explode(_grams("text", 1))), samples, key)
-        .groupBy(*search)
-        .agg(F.min(F.levenshtein("text", "entry")).alias("bound"))
+    listed = materialize(searched.withColumn("entry_letters", _letters("entry")).withColumn("gram", each_gram))
+    grams = materialize(listed.groupBy(*key).agg(F.count("*").alias("n_entries"), F.min("entry_id").alias("first_id")))
+    index = listed.join(grams, key)
+
+    shards = shard_count("n_entries", _ENTRIES_PER_SHARD)
+    probes = _probes(_bounds(searches, index, group), grams, group).withColumn("letters", _letters("text"))
+    probes = probes.select(*key, "text", "bound", "letters", every_shard(shards).alias("shard"))
+    postings = index.select(*key, "entry", "entry_id", "entry_letters", one_shard("entry_id", shards).alias("shard"))
+    # Exploding a one-element array keeps the last filter from computing each distance a second time.
+    distance = F.explode(F.array(F.expr("levenshtein(text, entry, bound)"))).alias("distance")
+    return (
+        join_expanded(spread(probes, *key, "shard"), postings, [*key, "shard"])
+        .where(_fewest_edits(F.col("letters"), F.col("entry_letters")) <= F.col("bound"))
+        .select(*group, "text", "entry_id", distance)
+        .where(F.col("distance") >= 0)
     )
+
+
+def _bounds(searches: DataFrame, index: DataFrame, group: list[str]) -> DataFrame:
+    """An upper ``bound`` on each text's distance, from all entries of its rare trigrams and one of each other."""
+    samples = index.where((F.col("n_entries") <= _RARE_GRAM_ENTRIES) | (F.col("entry_id") == F.col("first_id")))
+    each_gram = spread(searches, *group, "text").withColumn("gram", F.explode(_grams("text", 1)))
+    compared = join_expanded(each_gram, samples, [*group, "gram"])
+    return compared.groupBy(*group, "text").agg(F.min(F.levenshtein("text", "entry")).alias("bound"))
+
+
+def _probes(bounds: DataFrame, grams: DataFrame, group: list[str]) -> DataFrame:
+    """The trigrams to look up so that no entry within a text's bound is missed.
+
+    That many edits leave one of any ``bound + 1`` disjoint trigrams intact, so the rarest ones will do.
+    If they are too few or too common, the text looks up the empty trigram, which every entry holds.
+    """
     # These windows see the trigrams of one text.
-    own_grams = Window.partitionBy(*search)
+    own_grams = Window.partitionBy(*group, "text")
     is_empty, needed = F.col("gram") == "", F.col("needed")
     rarity = F.row_number().over(own_grams.orderBy(is_empty, F.asc_nulls_first("n_entries"), "gram"))
-    postings_needed = F.zeroifnull(F.sum(F.when(needed, F.col("n_entries"))).over(own_grams))
-    selective = postings_needed < F.max("n_entries").over(own_grams)
-    shards = shard_count("n_entries", _ENTRIES_PER_SHARD)
-    probes = (
+    entries_needed = F.zeroifnull(F.sum(F.when(needed, F.col("n_entries"))).over(own_grams))
+    selective = entries_needed < F.max("n_entries").over(own_grams)
+    return (
         bounds.withColumn("gram", F.explode(_grams("text", _GRAM)))
-        .join(grams, key, "left")
+        .join(grams, [*group, "gram"], "left")
         .withColumn("needed", rarity <= F.col("bound") + 1)
         .withColumn("chosen", F.when(selective, needed).otherwise(is_empty))
         .where(F.col("chosen") & F.isnotnull("n_entries"))
-        .withColumn("letters", _letters("text"))
-        .select(*key, "text", "bound", "letters", every_shard(shards).alias("shard"))
-    )
-    postings = index.select(*key, "entry", "entry_id", "entry_letters", one_shard("entry_id", shards).alias("shard"))
-    return (
-        join_expanded(spread(probes, *key, "shard"), postings, [*key, "shard"])
-        .where(_fewest_edits(F.col("letters"), F.col("entry_letters")) <= F.col("bound"))
-        .select(*search, "entry_id", F.explode(F.array(F.expr("levenshtein(text, entry, bound)"))).alias("distance"))
-        .where(F.col("distance") >= 0)
     )
 
 

@@ -87,9 +87,8 @@ def trip_best_itineraries(graph: RouteGraph, requests: DataFrame) -> DataFrame:
     Ties go to fewer flights, then to the lower ids of the stops.
     """
     flights, returns = _oriented(graph.legs(), valid_trips(graph, requests))
-    gaps = materialize(
-        union_all([_gaps(flights, returns), returns.select(*TRIP, *TRIP).toDF(*TRIP, "src", "dst")])
-    )
+    whole_trips = returns.select(*TRIP, *TRIP).toDF(*TRIP, "src", "dst")
+    gaps = materialize(union_all([_gaps(flights, returns), whole_trips]))
     # Weights are positive, so a walk that revisits an airport never wins and needs no filter.
     spans = (
         union_all([_halves(flights, flights), flights])
@@ -113,7 +112,6 @@ def trip_best_itineraries(graph: RouteGraph, requests: DataFrame) -> DataFrame:
 class Coverage:
     """A network prepared once for checking batch after batch of trips."""
 
-    graph: RouteGraph
     arcs: DataFrame
     fans: DataFrame
 
@@ -122,7 +120,7 @@ class Coverage:
         """Merge the graph's parallel edges and count the arcs at each airport."""
         arcs = materialize(graph.arcs().select("src", "dst"))
         ends = arcs.select(F.explode(F.array("src", "dst")).alias("node")).unionByName(graph.nodes())
-        return cls(graph, arcs, materialize(ends.groupBy("node").count()))
+        return cls(arcs, materialize(ends.groupBy("node").count()))
 
     def classify(self, requests: DataFrame) -> DataFrame:
         """Add each request's ``coverage``: invalid, direct, one_stop or longer_or_none.

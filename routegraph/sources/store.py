@@ -78,6 +78,17 @@ class TableStore:
                 return [*found, f"{folder}/{table}"]
         return found
 
+    def superseded(self) -> list[str]:
+        """The committed subfolders that no current table uses, for a retention policy to delete."""
+        replaced: set[str] = set()
+        unused = []
+        for _, folder, names in self._versions():
+            pieces = set(names) - {_MARKER}
+            if replaced and all(piece.removesuffix(_ADDED) in replaced for piece in pieces):
+                unused.append(folder)
+            replaced |= pieces
+        return unused
+
     def read(self, table: str, key: Sequence[str] = (), matching: DataFrame | None = None) -> DataFrame:
         """A table's committed rows. A table with a declared schema is empty until it is first written.
 

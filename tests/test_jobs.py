@@ -65,6 +65,20 @@ def test_from_files_to_answers_on_the_command_line(spark, tmp_path, delivery, ca
     assert_rows(answers.read("bounded_path_count"), [(1, 1, 0, 1, 0)])
 
 
+def test_from_multiline_files_to_rankings_on_the_command_line(spark, tmp_path, delivery):
+    export, graph, ranked = (str(tmp_path / name) for name in ("export", "graph", "ranked"))
+    files = tmp_path / "multiline.csv"
+    files.write_text("\n".join([*DELIVERY[:3], 'Ace,X,"Cedar\n",Cville,Y,Alder,Aville,X,J1']))
+    assert main(["etl", str(files), delivery[1], export, "--multiline"], spark) == 0
+    assert main(["import-batches", export, graph, "--batches", "2"], spark) == 0
+    assert main(["rank", graph, ranked], spark) == 0
+    assert main(["communities", graph, ranked], spark) == 0
+    published = TableStore(spark, ranked)
+    assert_rows(published.read("airport_ranking").drop("name"), [(key, 2, 1, 1.0, 1) for key in (1, 2, 3)])
+    assert_rows(published.read("communities"), [(1, 1), (2, 1), (3, 1)])
+    assert main(["rank", ranked, ranked], spark) == 1
+
+
 def test_a_failed_job_gives_a_failing_exit_status(spark, data_dirs, tmp_path):
     assert main(["validate", data_dirs["odd"], str(tmp_path), "--strict"], spark) == 1
     assert TableStore(spark, str(tmp_path)).read("checks").count() == 10

@@ -85,7 +85,7 @@ def test_nothing_to_learn_from_gives_null(spark, predict):
     assert_rows(predict(graph, F.lit(True)).rows, [(1, True, None)])
 
 
-@pytest.mark.parametrize(("tables", "least_found"), [("medium", 0.35), ("odd", 0), ("empty", 0)])
+@pytest.mark.parametrize(("tables", "least_found"), [("medium", 0.45), ("odd", 0), ("empty", 0)])
 def test_recommended_routes_are_new_and_find_hidden_ones(answer, data_dirs, tables, least_found):
     network = Network.read(data_dirs[tables])
     shown = {node: {other for other in others if (node + other) % 10} for node, others in network.neighbours.items()}

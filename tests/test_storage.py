@@ -31,6 +31,7 @@ def test_tables_change_together_or_not_at_all(spark, tmp_path):
     store.publish({"a": pairs(spark, (3, "new"))})
     assert_rows(store.read("a"), [(3, "new")])
     assert_rows(store.read("b"), [(2, "old")])
+    assert store.superseded() == []
     with pytest.raises(FileNotFoundError):
         store.read("c")
 
@@ -53,6 +54,7 @@ def test_upserts_keep_the_newest_row_and_few_pieces(spark, tmp_path, monkeypatch
             draft.upsert("a", pairs(spark, *rows.items()), ["key"])
         expected |= rows
         assert len(store.paths("a")) <= 3
+    assert [Path(folder).name[:12] for folder in store.superseded()] == [f"{number:012d}" for number in (2, 1, 0)]
     assert_rows(store.read("a", ["key"]), expected.items())
     assert_rows(store.read("a", ["key"], pairs(spark, (None,), (2,), (7,)).select("key")), [(None, "n5"), (2, "v2")])
 
