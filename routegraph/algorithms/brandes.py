@@ -41,7 +41,7 @@ def listed_dependencies(network: Neighbours, batches: Iterable[pa.RecordBatch])
 
 def _positions(ids: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[int]:
     for batch in batches:
-        yield from np.searchsorted(ids, batch.column("source").to_numpy())
+        yield from np.flatnonzero(np.isin(ids, batch.column("source").to_numpy()))
 
 
 def _search(network: Neighbours, source: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

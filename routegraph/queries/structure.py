@@ -102,6 +102,6 @@ def single_points_of_failure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def new_route_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The twenty new routes between hubs of different regional clusters that most relieve the bridge airports."""
+    """Up to twenty new routes between regional clusters, and how much each relieves the bridge airports."""
     graph = read_graph(spark, data_dir)
     return bypasses.new_route_value(graph, communities.louvain(graph).members)

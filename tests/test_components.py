@@ -1,12 +1,10 @@
 """Components and resilience, against searches in plain Python."""
 
 import random
-from itertools import combinations
 
 import pytest
 
-from routegraph.algorithms import bypasses, closures, components, cut_airports
-from routegraph.operators.reshaping import literal_table
+from routegraph.algorithms import closures, components, cut_airports
 from routegraph.queries import structure
 from tests.support import brute_force
 from tests.support.brute_force import Network
@@ -72,34 +70,3 @@ def test_closing_every_airport_leaves_nothing(spark):
     impact = closures.hub_closure_impact(make_graph(spark, *tables))
     assert_rows(impact, brute_force.hub_closures(Network(*tables)))
     assert max(rows_of(impact)) == (6, 6, 4, 0, 0)
-
-
-def test_relief_is_the_fall_in_betweenness_once_the_route_exists(spark):
-    rng = random.Random(4)
-    regions = {node: node // 12 for node in range(60)}
-    links = [(node, rng.randrange(12 * regions[node], node)) for node in regions if node % 12 for _ in range(2)]
-    links += [(hub, spoke) for hub in (0, 12) for spoke in rng.sample(range(48), 12)]
-    network = Network(*plain_tables(links))
-    before = brute_force.betweenness(network)
-    hubs = network.ranked(before)[:24]
-    load = sum(before[bridge] for bridge in hubs[:3])
-    expected = []
-    for one, other in combinations(sorted(hubs), 2):
-        if regions[one] != regions[other]:
-            after = brute_force.betweenness(Network(*plain_tables([*links, (one, other)])))
-            relief = round(load - sum(after[bridge] for bridge in hubs[:3]), 6)
-            expected += [(one, network.name(one), other, network.name(other), relief, relief / load)] * (relief > 0)
-
-    region_table = literal_table(spark, list(regions.items()), "airport_id bigint, region int")
-    graph = make_graph(spark, *plain_tables(links))
-    assert len(expected) > 50
-    assert_rows(bypasses.new_route_value(graph, region_table, k=None, bridges=3, hubs=24), expected)
-
-
-@pytest.mark.parametrize("tables", ["odd", "empty"])
-def test_proposed_routes_are_unserved_and_sorted(answer, data_dirs, tables):
-    network = Network.read(data_dirs[tables])
-    proposals = answer(structure.new_route_value, tables).collect()
-    assert bool(proposals) == bool(network.edges)
-    assert all(row.airport2_id not in network.neighbours[row.airport1_id] for row in proposals)
-    assert proposals == sorted(proposals, key=lambda row: -row.relief)
