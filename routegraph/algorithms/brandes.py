@@ -12,6 +12,7 @@ import pyarrow as pa
 
 # Sorted node ids, where each node's neighbours start, and the neighbours as positions among the ids.
 Neighbours = tuple[np.ndarray, np.ndarray, np.ndarray]
+Arcs = tuple[np.ndarray, np.ndarray]
 
 
 def pack(src: np.ndarray, dst: np.ndarray) -> Neighbours:
@@ -26,17 +27,18 @@ def summed_dependencies(network: Neighbours, batches: Iterable[pa.RecordBatch])
     ids = network[0]
     total = np.zeros(len(ids))
     for source in _positions(ids, batches):
-        total += _search(network, source)[2]
+        _, paths, levels = _search(network, source)
+        total += _dependencies(paths, levels)
     yield pa.record_batch({"node": ids[total > 0], "dependency": total[total > 0]})
 
 
-def listed_dependencies(network: Neighbours, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``source, node, hops, paths, dependency`` for every node that a source of the task reaches."""
+def listed_paths(network: Neighbours, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``source, node, hops, paths`` for every node that a source of the task reaches."""
     ids = network[0]
     for source in _positions(ids, batches):
-        hops, paths, dependency = _search(network, source)
-        columns = {"node": ids, "hops": hops, "paths": paths, "dependency": dependency}
-        yield pa.record_batch({"source": np.full(len(ids), ids[source]), **columns}).filter(hops >= 0)
+        hops, paths, _ = _search(network, source)
+        columns = {"source": np.full(len(ids), ids[source]), "node": ids, "hops": hops, "paths": paths}
+        yield pa.record_batch(columns).filter(hops >= 0)
 
 
 def _positions(ids: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[int]:
@@ -44,8 +46,8 @@ def _positions(ids: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[i
         yield from np.flatnonzero(np.isin(ids, batch.column("source").to_numpy()))
 
 
-def _search(network: Neighbours, source: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Every node's hops from the source, -1 if unreached, its number of shortest paths, and the dependency on it."""
+def _search(network: Neighbours, source: int) -> tuple[np.ndarray, np.ndarray, list[Arcs]]:
+    """Every node's hops from the source, -1 if unreached, its number of shortest paths, and their arcs by level."""
     ids, starts, neighbours = network
     hops = np.full(len(ids), -1, np.int32)
     paths = np.zeros(len(ids))
@@ -64,16 +66,19 @@ def _search(network: Neighbours, source: int) -> tuple[np.ndarray, np.ndarray, n
         levels.append((tails, heads))
         hops[heads] = len(levels)
         frontier = np.flatnonzero(hops == len(levels))
+    return hops, paths, levels
 
+
+def _dependencies(paths: np.ndarray, levels: list[Arcs]) -> np.ndarray:
     # What one shortest path to a node carries: its share of the journey that ends there, and of all that go on.
     ending = 1.0 / np.maximum(paths, 1.0)
     carried = ending.copy()
     for tails, heads in reversed(levels[1:]):
         np.add.at(carried, tails, carried.take(heads))
-    return hops, paths, paths * (carried - ending)
+    return paths * (carried - ending)
 
 
-def _arcs_between(network: Neighbours, nodes: np.ndarray, is_wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _arcs_between(network: Neighbours, nodes: np.ndarray, is_wanted: np.ndarray) -> Arcs:
     """Both ends of the arcs that lead from ``nodes`` to a wanted node."""
     _, starts, neighbours = network
     stops = starts.take(nodes + 1)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from routegraph.algorithms import betweenness, iteration, pagerank
+from routegraph.algorithms import betweenness, iteration, level_search, pagerank
 from routegraph.errors import NotConvergedError
 from routegraph.plans.ranking import run_airport_ranking
 from routegraph.queries import structure
@@ -60,14 +60,14 @@ def test_top_betweenness_matches_the_listing_of_all_paths(answer, data_dirs, tab
 
 
 def test_betweenness_by_joins_in_several_batches(spark, data_dirs, monkeypatch):
-    monkeypatch.setattr(betweenness, "SOURCES_PER_BATCH", 16)
+    monkeypatch.setattr(level_search, "SOURCES_PER_BATCH", 16)
     scores = betweenness.betweenness_scores(read_graph(spark, data_dirs["odd"]), broadcast_arcs=0)
     assert_rows(scores, brute_force.betweenness(Network.read(data_dirs["odd"])).items())
 
 
 def test_both_ways_of_searching_give_the_same_path_table(spark, data_dirs):
     arcs = stage(read_graph(spark, data_dirs["small"]).neighbours())
-    sources, _ = betweenness.choose_sources(arcs.rows, 5)
+    sources, _ = betweenness.choose_sources(arcs.rows, 40)
     in_tasks = betweenness.path_table(arcs, sources.rows)
     by_joins = betweenness.path_table(arcs, sources.rows, broadcast_arcs=0)
     assert_rows(by_joins.select(*in_tasks.columns), rows_of(in_tasks))
