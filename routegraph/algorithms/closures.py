@@ -12,11 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routegraph.algorithms.components import component_labels, served_pairs
+from routegraph.core.reshaping import union_all
+from routegraph.core.scratch import materialize, stage
 from routegraph.functions.aggregates import total
 from routegraph.graph import RouteGraph
 from routegraph.operators.degrees import largest_airports
-from routegraph.operators.reshaping import union_all
-from routegraph.sources.scratch import materialize, stage
 
 MAX_HUBS = 62
 

@@ -6,18 +6,15 @@ import math
 from functools import partial
 from itertools import count
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from routegraph.algorithms import forest
 from routegraph.algorithms.iteration import adjacency, lot, own, repeat, until_stable, with_stays
+from routegraph.algorithms.kernels import forest
+from routegraph.core.scratch import materialize, stage
+from routegraph.core.skew import attach, shuffle_width
 from routegraph.functions.routes import unordered_pair
 from routegraph.graph import RouteGraph
-from routegraph.operators.skew import attach, shuffle_width
-from routegraph.sources.scratch import materialize, stage
-
-cloudpickle.register_pickle_by_value(forest)
 
 MIN_LINKS_PER_TASK = 20_000
 _ENDS = ("src", "dst")

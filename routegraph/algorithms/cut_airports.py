@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from routegraph.algorithms.components import component_labels, served_pairs
 from routegraph.algorithms.iteration import adjacency, own, repeat, until_stable, with_stays
+from routegraph.core.scratch import materialize
 from routegraph.graph import RouteGraph
-from routegraph.sources.scratch import materialize
 
 _STEPS_PER_SAVE = 4
 

@@ -10,9 +10,9 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from routegraph.operators.reshaping import union_all
-from routegraph.operators.skew import every_shard, one_shard, shard_count, shuffle_width
-from routegraph.sources.scratch import Staged, stage
+from routegraph.core.reshaping import union_all
+from routegraph.core.scratch import Staged, stage
+from routegraph.core.skew import every_shard, one_shard, shard_count, shuffle_width
 
 # A node with more outgoing arcs than this is split into shards that lie in different partitions.
 ARCS_PER_SHARD = 200_000

@@ -1,7 +1,4 @@
-"""The per-task step of betweenness: breadth-first searches over an adjacency array (Brandes, 2001).
-
-This module is sent to the executors by value, so it imports nothing from the library.
-"""
+"""The per-task step of betweenness: breadth-first searches over an adjacency array (Brandes, 2001)."""
 
 from __future__ import annotations
 

@@ -1,7 +1,4 @@
-"""The per-task step of valuing new routes: how they divert the journeys to one block of destinations.
-
-This module is sent to the executors by value, so it imports nothing from the library.
-"""
+"""The per-task step of valuing new routes: how they divert the journeys to one block of destinations."""
 
 from __future__ import annotations
 

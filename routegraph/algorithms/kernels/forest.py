@@ -1,7 +1,4 @@
-"""The per-task step of connected components: reduce a share of the links to stars.
-
-This module is sent to the executors by value, so it imports nothing from the library.
-"""
+"""The per-task step of connected components: reduce a share of the links to stars."""
 
 from __future__ import annotations
 

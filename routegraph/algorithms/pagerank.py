@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routegraph.algorithms.iteration import Adjacency, adjacency, iterate, own, repeat, with_stays
+from routegraph.core.ordering import top_k
+from routegraph.core.scratch import materialize
+from routegraph.core.skew import attach
 from routegraph.graph import RouteGraph
-from routegraph.operators.ordering import top_k
-from routegraph.operators.skew import attach
-from routegraph.sources.scratch import materialize
 
 # A multiple of the short cycle lengths, so that error circling through 2, 3, 4 or 6 airports is back in phase.
 STEPS_PER_SAVE = 12

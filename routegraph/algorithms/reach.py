@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from routegraph.algorithms.iteration import adjacency, with_stays
+from routegraph.core.reshaping import union_all
+from routegraph.core.scratch import materialize
 from routegraph.graph import RouteGraph
-from routegraph.operators.reshaping import union_all
-from routegraph.sources.scratch import materialize
 
 
 def reach_estimate(graph: RouteGraph, max_hops: int = 3, sketch_bits: int = 13) -> DataFrame:

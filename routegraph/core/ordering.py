@@ -12,8 +12,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from routegraph.operators.skew import attach
-from routegraph.sources.scratch import materialize
+from routegraph.core.scratch import materialize
+from routegraph.core.skew import attach
 
 Order = Sequence[Column | str]
 

@@ -1,16 +1,32 @@
-"""Small helpers that assemble report tables from aggregates."""
+"""Rename, stack and assemble tables."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
+def normalize_columns(rows: DataFrame, headers: Mapping[str, str]) -> DataFrame:
+    """Select columns by their stripped names and rename them; ``headers`` maps new names to old.
+
+    Of equal names the first counts, and a missing one gives a column of nulls.
+    """
+    names = [name.strip() for name in rows.columns]
+    by_position = rows.toDF(*[f"_{index}" for index in range(len(names))])
+    return by_position.select(
+        *[
+            (F.col(f"_{names.index(old)}") if old in names else F.lit(None).cast("string")).alias(new)
+            for new, old in headers.items()
+        ]
+    )
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name; a column that a table lacks is null in its rows."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)

@@ -17,7 +17,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from routegraph.sources.filesystem import OwnFolder
+from routegraph.core.filesystem import OwnFolder
 
 _SCOPE: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
 

@@ -7,12 +7,12 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from routegraph.core.reshaping import union_all
+from routegraph.core.scratch import materialize
+from routegraph.core.skew import attach
 from routegraph.functions.aggregates import most_frequent
 from routegraph.graph import RouteGraph
 from routegraph.learning.backoff import Predictions, accuracy, evaluate, is_example, leading_label
-from routegraph.operators.reshaping import union_all
-from routegraph.operators.skew import attach
-from routegraph.sources.scratch import materialize
 
 # How much each kind of evidence counts. Cities of the same name lie in many countries.
 _WEIGHTS = {"neighbours": 1.0, "registration": 1.0, "airlines": 1.0, "city": 0.3}

@@ -15,8 +15,8 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from routegraph.core.scratch import materialize, stage
 from routegraph.functions.aggregates import most_frequent
-from routegraph.sources.scratch import materialize, stage
 
 log = logging.getLogger(__name__)
 

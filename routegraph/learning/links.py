@@ -7,13 +7,13 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from routegraph.core.ordering import first_per_group, number_rows
+from routegraph.core.reshaping import union_all
+from routegraph.core.scratch import materialize
+from routegraph.core.skew import attach, every_shard, join_expanded, shard_count, spread
 from routegraph.functions.routes import unordered_pair
 from routegraph.graph import RouteGraph
 from routegraph.learning.backoff import Predictions
-from routegraph.operators.ordering import first_per_group, number_rows
-from routegraph.operators.reshaping import union_all
-from routegraph.operators.skew import attach, every_shard, join_expanded, shard_count, spread
-from routegraph.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from routegraph.core.scratch import materialize
 from routegraph.functions.routes import unordered_pair, usable_weight
 from routegraph.functions.text import equipment_types
 from routegraph.graph import RouteGraph
@@ -23,7 +24,6 @@ from routegraph.learning.backoff import (
     median_relative_error,
 )
 from routegraph.operators.carriers import suspect_airline_links
-from routegraph.sources.scratch import materialize
 
 _PAIR = ("lo", "hi")
 _COUNTRIES = ("country1", "country2")

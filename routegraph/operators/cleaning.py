@@ -13,9 +13,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from routegraph.core.skew import attach
 from routegraph.functions.routes import route_scope
-from routegraph.functions.text import WHITE_SPACE, strip
-from routegraph.operators.skew import attach
+from routegraph.functions.text import strip
 from routegraph.schemas import RECORD_CELLS
 
 PLACE = ("city", "country")
@@ -36,21 +36,6 @@ AIRPORT_ROLES = (
 AIRLINE_ROLES = (Role("operator", {"name": "airline_name", "country": "airline_country"}),)
 
 
-def normalize_columns(rows: DataFrame, headers: Mapping[str, str]) -> DataFrame:
-    """Select columns by their stripped names and rename them; ``headers`` maps new names to old.
-
-    Of equal names the first counts, and a missing one gives a column of nulls.
-    """
-    names = [name.strip(WHITE_SPACE) for name in rows.columns]
-    by_position = rows.toDF(*[f"_{index}" for index in range(len(names))])
-    return by_position.select(
-        *[
-            (F.col(f"_{names.index(old)}") if old in names else F.lit(None).cast("string")).alias(new)
-            for new, old in headers.items()
-        ]
-    )
-
-
 def strip_cells(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Strip white space around the cells of ``columns``, by default of all text columns."""
     if columns is None:

@@ -7,12 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from routegraph.core.ordering import top_k
+from routegraph.core.reshaping import literal_table
+from routegraph.core.scratch import materialize
 from routegraph.functions.routes import unordered_pair
 from routegraph.graph import AIRLINE, RouteGraph
-from routegraph.operators.ordering import top_k
 from routegraph.operators.overlaps import PAIR, SMALL_CROWD, Networks
-from routegraph.operators.reshaping import literal_table
-from routegraph.sources.scratch import materialize
 
 _MASK_BITS = 64
 

@@ -10,10 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from routegraph.core.ordering import running_totals, top_k
+from routegraph.core.reshaping import union_all
+from routegraph.core.skew import attach
 from routegraph.graph import RouteGraph
-from routegraph.operators.ordering import running_totals, top_k
-from routegraph.operators.reshaping import union_all
-from routegraph.operators.skew import attach
 
 MAJOR_HUB_DEGREE = 100
 

@@ -11,14 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
+from routegraph.core.reshaping import union_all
+from routegraph.core.scratch import materialize
+from routegraph.core.skew import attach
 from routegraph.errors import DataQualityError
 from routegraph.functions.text import lenient_id
 from routegraph.graph import NODE_LABELS, EdgeType, NodeLabel
-from routegraph.operators.reshaping import union_all
-from routegraph.operators.skew import attach
 from routegraph.schemas import EXPORT
 from routegraph.sources.csv_lines import file_headers, parse_lines
-from routegraph.sources.scratch import materialize
 
 LOADED = "loaded"
 REPEATED_ID = "repeated_id"

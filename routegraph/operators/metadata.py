@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, FractionalType, IntegralType
 
+from routegraph.core.reshaping import union_all
 from routegraph.graph import EDGE_TYPES, NODE_LABELS, RouteGraph
-from routegraph.operators.reshaping import union_all
 
 
 def graph_counts(graph: RouteGraph) -> DataFrame:

@@ -9,12 +9,12 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from routegraph.concurrency import run_together
+from routegraph.core.concurrency import run_together
+from routegraph.core.ordering import number_rows
+from routegraph.core.scratch import materialize
 from routegraph.graph import ARRIVAL, DEPARTURE, OPERATOR, RouteGraph
 from routegraph.operators.cleaning import AIRLINE_ROLES, PLACE, stack_roles
-from routegraph.operators.ordering import number_rows
 from routegraph.schemas import EXPORT
-from routegraph.sources.scratch import materialize
 
 
 def _most_votes(votes: str) -> Column:

@@ -14,12 +14,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from routegraph.core.reshaping import union_all
+from routegraph.core.scratch import materialize, stage
+from routegraph.core.skew import attach, every_shard, join_expanded, one_shard, shard_count, spread, with_total
 from routegraph.functions.aggregates import total
 from routegraph.functions.routes import unordered_pair
 from routegraph.graph import AIRLINE, RouteGraph
-from routegraph.operators.reshaping import union_all
-from routegraph.operators.skew import attach, every_shard, join_expanded, one_shard, shard_count, spread, with_total
-from routegraph.sources.scratch import materialize, stage
 
 PAIR = ["lo", "hi"]
 SMALL_CROWD = 128

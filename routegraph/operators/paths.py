@@ -11,12 +11,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from routegraph.concurrency import run_together
+from routegraph.core.concurrency import run_together
+from routegraph.core.ordering import first_per_group
+from routegraph.core.reshaping import union_all
+from routegraph.core.scratch import materialize
+from routegraph.core.skew import spread
 from routegraph.graph import RouteGraph
-from routegraph.operators.ordering import first_per_group
-from routegraph.operators.reshaping import union_all
-from routegraph.operators.skew import spread
-from routegraph.sources.scratch import materialize
 
 SEQUENCE_SEPARATOR = " > "
 _HOP_COLUMNS = {1: "one_hop", 2: "two_hops", 3: "three_hops"}

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from routegraph.core.reshaping import metric_rows, union_all
+from routegraph.core.scratch import materialize
 from routegraph.functions.aggregates import total
 from routegraph.graph import RouteGraph
 from routegraph.operators.cleaning import correction_log
-from routegraph.operators.reshaping import metric_rows, union_all
 from routegraph.schemas import RECORD_CELLS
-from routegraph.sources.scratch import materialize
 
 # 2^14 registers give a standard error of 0.8% in at most 16 KB.
 _SKETCH_BITS = 14

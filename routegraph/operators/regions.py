@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from routegraph.core.ordering import first_per_group, top_k
 from routegraph.functions.aggregates import most_frequent, total
 from routegraph.graph import RouteGraph
-from routegraph.operators.ordering import first_per_group, top_k
 
 
 def community_summary(graph: RouteGraph, members: DataFrame, k: int | None = 10, sample: int = 5) -> DataFrame:

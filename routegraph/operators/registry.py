@@ -10,9 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from routegraph.core.skew import attach
 from routegraph.functions.aggregates import total
 from routegraph.operators.cleaning import PLACE, as_right_places, misplaced, uncorrected
-from routegraph.operators.skew import attach
 from routegraph.operators.spelling import closest_spellings
 
 

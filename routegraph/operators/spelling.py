@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from routegraph.operators.skew import every_shard, join_expanded, one_shard, shard_count, spread
-from routegraph.sources.scratch import materialize, stage
+from routegraph.core.scratch import materialize, stage
+from routegraph.core.skew import every_shard, join_expanded, one_shard, shard_count, spread
 
 # Groups with more distinct entries than this are searched through an index of their trigrams.
 SMALL_GROUP = 32

@@ -7,11 +7,11 @@ import re
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from routegraph.core.ordering import top_k
 from routegraph.functions.aggregates import most_frequent
 from routegraph.functions.routes import route_scope, unordered_pair
 from routegraph.functions.text import equipment_types, strip
 from routegraph.graph import RouteGraph
-from routegraph.operators.ordering import top_k
 
 _NAME_PAIR = ("airport1", "airport2")
 _ID_PAIR = ("airport1_id", "airport2_id")

@@ -14,10 +14,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from routegraph.core.reshaping import union_all
+from routegraph.core.scratch import materialize
+from routegraph.core.skew import all_shards, attach, one_shard, shard_count, spread
 from routegraph.graph import AIRPORT, RouteGraph
-from routegraph.operators.reshaping import union_all
-from routegraph.operators.skew import all_shards, attach, one_shard, shard_count, spread
-from routegraph.sources.scratch import materialize
 
 TRIP = ["origin_id", "destination_id"]
 ARCS_PER_SHARD = 2_000

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from routegraph.core.reshaping import union_all
 from routegraph.functions.aggregates import total
 from routegraph.graph import AIRLINE, AIRPORT, NodeLabel, RouteGraph
-from routegraph.operators.reshaping import union_all
 from routegraph.schemas import TABLES
 
 

@@ -10,18 +10,18 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routegraph.concurrency import run_together
+from routegraph.core.concurrency import run_together
+from routegraph.core.reshaping import literal_table
+from routegraph.core.scratch import materialize, stage
 from routegraph.errors import DataQualityError
 from routegraph.functions.aggregates import total
 from routegraph.graph import RouteGraph
 from routegraph.operators import cleaning
 from routegraph.operators.loading import require_unique
 from routegraph.operators.normalizing import assign_record_ids, build_graph, unresolved_keys
-from routegraph.operators.reshaping import literal_table
 from routegraph.operators.traffic import route_scope_counts
 from routegraph.schemas import EXPORT, RECORD_CELLS
 from routegraph.sources.csv_lines import damaged_of, number_route_records, parse_route_files, read_lines, records_of
-from routegraph.sources.scratch import materialize, stage
 from routegraph.sources.store import Draft, TableStore
 
 log = logging.getLogger(__name__)

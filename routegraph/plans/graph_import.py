@@ -9,14 +9,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routegraph.concurrency import run_together
+from routegraph.core.concurrency import run_together
+from routegraph.core.reshaping import literal_table, union_all
+from routegraph.core.scratch import Staged, materialize, scratch_folder, stage
 from routegraph.errors import DataQualityError
 from routegraph.graph import EDGE_TYPES, NODE_LABELS, EdgeType, NodeLabel, RouteGraph
 from routegraph.operators.loading import LOADED, load_edges, load_nodes, loaded_rows, parse_export, require_unique
-from routegraph.operators.reshaping import literal_table, union_all
 from routegraph.schemas import EXPORT, TABLES
 from routegraph.sources.csv_lines import read_export_lines
-from routegraph.sources.scratch import Staged, materialize, scratch_folder, stage
 from routegraph.sources.store import TableStore
 
 log = logging.getLogger(__name__)

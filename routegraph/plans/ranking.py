@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from routegraph.algorithms.communities import louvain
 from routegraph.algorithms.pagerank import STEPS_PER_SAVE, refine_scores
+from routegraph.core.ordering import rank_descending
+from routegraph.core.scratch import materialize
 from routegraph.errors import NotConvergedError
 from routegraph.graph import RouteGraph
 from routegraph.operators.degrees import total_degrees
-from routegraph.operators.ordering import rank_descending
 from routegraph.operators.regions import community_summary
-from routegraph.sources.scratch import materialize
 from routegraph.sources.store import TableStore
 
 log = logging.getLogger(__name__)

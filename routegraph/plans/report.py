@@ -10,12 +10,12 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from routegraph.concurrency import run_together
+from routegraph.core.concurrency import run_together
+from routegraph.core.ordering import number_sorted
+from routegraph.core.reshaping import union_all
 from routegraph.graph import RouteGraph
 from routegraph.operators import carriers, competition, degrees, metadata, paths, traffic
 from routegraph.operators.lookups import filter_by_values
-from routegraph.operators.ordering import number_sorted
-from routegraph.operators.reshaping import union_all
 from routegraph.sources.store import TableStore
 
 log = logging.getLogger(__name__)

@@ -6,13 +6,13 @@ import logging
 
 from pyspark.sql import DataFrame
 
+from routegraph.core.scratch import materialize
 from routegraph.operators.cleaning import PLACE, correct_variants, stack_roles, strip_cells
 from routegraph.operators.loading import require_unique
 from routegraph.operators.merging import merge_airports, merge_routes
 from routegraph.operators.metadata import property_completeness
 from routegraph.operators.normalizing import canonicalize, derive_operates
 from routegraph.operators.registry import add_time_zones
-from routegraph.sources.scratch import materialize
 from routegraph.sources.store import TableStore
 
 log = logging.getLogger(__name__)

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from routegraph.core.reshaping import literal_table
 from routegraph.errors import DataQualityError
 from routegraph.graph import RouteGraph
-from routegraph.operators.reshaping import literal_table
 from routegraph.operators.validation import integrity_checks, schema_differences
 from routegraph.schemas import TABLES
 from routegraph.sources.store import TableStore

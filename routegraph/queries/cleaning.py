@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from routegraph.core import reshaping
+from routegraph.core.scratch import materialize, scratch_folder
 from routegraph.graph import NODE_LABELS
 from routegraph.operators import cleaning, normalizing, profiling, registry, spelling
 from routegraph.operators.loading import list_nodes
-from routegraph.operators.reshaping import union_all
 from routegraph.plans import etl, updates
-from routegraph.sources.scratch import materialize, scratch_folder
 from routegraph.sources.tables import read_table
 
 
@@ -48,8 +48,8 @@ def normalize_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both airports of every record, as delivered, under the column names of the airports table."""
     records = read_table(spark, data_dir, "route_records")
     views = {role.label: {"src_order": "src_order", **role.columns} for role in cleaning.AIRPORT_ROLES}
-    return union_all(
-        cleaning.normalize_columns(records, columns).withColumn("role", F.lit(role)) for role, columns in views.items()
+    return reshaping.union_all(
+        reshaping.normalize_columns(records, columns).withColumn("role", F.lit(role)) for role, columns in views.items()
     )
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from routegraph.sources.scratch import scratch_folder
+from routegraph.core.scratch import scratch_folder
 from routegraph.sources.tables import read_graph, read_table, stream_table
 from routegraph.streaming import changes, deliveries, trips
 

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from routegraph.core.reshaping import union_all
+from routegraph.core.scratch import scratch_folder
 from routegraph.graph import EDGE_TYPES, NODE_LABELS
 from routegraph.operators import loading
 from routegraph.operators.normalizing import flatten_routes
-from routegraph.operators.reshaping import union_all
 from routegraph.plans import etl, graph_import
 from routegraph.sources.csv_lines import header_drift, records_of
-from routegraph.sources.scratch import scratch_folder
 from routegraph.sources.tables import read_graph, read_table
 
 

@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from routegraph.core import ordering
+from routegraph.core.reshaping import union_all
+from routegraph.core.scratch import scratch_folder
 from routegraph.graph import AIRLINE, AIRPORT
-from routegraph.operators import carriers, competition, lookups, ordering, traffic
+from routegraph.operators import carriers, competition, lookups, traffic
 from routegraph.operators import degrees as connectivity
 from routegraph.operators.loading import list_nodes
-from routegraph.operators.reshaping import union_all
 from routegraph.plans.report import ReportParameters, digest, run_network_report
 from routegraph.queries import parameters
-from routegraph.sources.scratch import scratch_folder
 from routegraph.sources.tables import read_graph, read_table
 
 

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from routegraph.core.scratch import scratch_folder
 from routegraph.operators import metadata, validation
 from routegraph.plans.updates import run_route_merge
 from routegraph.plans.validation import run_graph_validation
-from routegraph.sources.scratch import scratch_folder
 from routegraph.sources.tables import read_graph, read_graph_as_stored, read_table
 
 

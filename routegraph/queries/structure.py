@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from routegraph.algorithms import betweenness as bridging
 from routegraph.algorithms import bypasses, closures, communities, components, cut_airports, reach
 from routegraph.algorithms import pagerank as importance
+from routegraph.core.reshaping import union_all
+from routegraph.core.scratch import scratch_folder
 from routegraph.operators import regions
-from routegraph.operators.reshaping import union_all
 from routegraph.plans.ranking import run_airport_ranking, run_community_detection
-from routegraph.sources.scratch import scratch_folder
 from routegraph.sources.tables import read_graph
 
 # With this many sources, an estimate's standard error is at most 1.6% of all airport pairs.

@@ -13,11 +13,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from routegraph.core.ordering import number_across_runs, number_rows
+from routegraph.core.scratch import materialize
 from routegraph.functions.csv import split_fields, unquote
 from routegraph.functions.text import null_if_in, strip
-from routegraph.operators.ordering import number_across_runs, number_rows
 from routegraph.schemas import EXPORT, MISSING_VALUE_MARKERS, RECORD_CELLS, ROUTE_FILE_HEADERS
-from routegraph.sources.scratch import materialize
 
 
 def scan_lines(text: DataFrame) -> DataFrame:

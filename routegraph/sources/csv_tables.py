@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from routegraph.core.ordering import number_rows
+from routegraph.core.reshaping import normalize_columns
 from routegraph.functions.text import null_if_in
-from routegraph.operators.cleaning import normalize_columns
-from routegraph.operators.ordering import number_rows
 from routegraph.schemas import MISSING_VALUE_MARKERS, RECORD_CELLS, ROUTE_FILE_HEADERS, TABLES
 
 # Spark's defaults escape quotes with a backslash, trim values and guess the line ending.

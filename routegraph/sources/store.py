@@ -21,10 +21,10 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from routegraph.concurrency import run_together
-from routegraph.operators.reshaping import literal_table, union_all
+from routegraph.core.concurrency import run_together
+from routegraph.core.filesystem import create_marker, list_names
+from routegraph.core.reshaping import literal_table, union_all
 from routegraph.sources.csv_tables import read_csv_table, write_csv_table
-from routegraph.sources.filesystem import create_marker, list_names
 
 _MARKER = "_COMMITTED"
 _ADDED = ".added"

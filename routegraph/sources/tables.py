@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from routegraph.core.filesystem import list_names
 from routegraph.graph import RouteGraph
 from routegraph.schemas import EXPORT, TABLES
-from routegraph.sources.filesystem import list_names
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -11,11 +11,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from routegraph.core.scratch import materialize
 from routegraph.functions.routes import utc_date
 from routegraph.graph import RouteGraph
 from routegraph.operators.degrees import MAJOR_HUB_DEGREE, total_degrees, touched_airports
 from routegraph.operators.merging import DELETE, latest_states, route_states
-from routegraph.sources.scratch import materialize
 from routegraph.sources.store import Draft, newest_per_key
 from routegraph.streaming.runner import StreamJob, add_to_stored, commit_batches, open_store, settle
 

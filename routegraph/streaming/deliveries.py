@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from routegraph.core.ordering import first_per_group
+from routegraph.core.scratch import materialize
 from routegraph.operators.cleaning import PLACE, apply_corrections, mentions, strip_cells, uncorrected
 from routegraph.operators.loading import require_unique
-from routegraph.operators.ordering import first_per_group
 from routegraph.schemas import RECORD_CELLS
 from routegraph.sources.csv_lines import damaged_of, number_lines, parse_route_files, records_of, scan_lines
-from routegraph.sources.scratch import materialize
 from routegraph.sources.store import Draft, newest_per_key
 from routegraph.streaming.runner import StreamJob, commit_batches, open_store, settle
 

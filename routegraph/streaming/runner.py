@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from routegraph.sources.scratch import scratch_folder, scratch_scope
+from routegraph.core.scratch import scratch_folder, scratch_scope
 from routegraph.sources.store import Draft, TableStore
 
 

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from routegraph.core.scratch import materialize
 from routegraph.functions.routes import utc_date
 from routegraph.graph import RouteGraph
 from routegraph.operators.trips import Coverage
-from routegraph.sources.scratch import materialize
 from routegraph.sources.store import Draft
 from routegraph.streaming.runner import StreamJob, add_to_stored, commit_batches, open_store
 

@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from routegraph import RouteGraph
-from routegraph.operators.reshaping import literal_table
+from routegraph.core.reshaping import literal_table
 from routegraph.schemas import TABLES
 
 

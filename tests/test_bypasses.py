@@ -6,9 +6,9 @@ from itertools import combinations
 import pytest
 
 from routegraph.algorithms.bypasses import new_route_value, route_relief
-from routegraph.operators.reshaping import literal_table
+from routegraph.core.reshaping import literal_table
+from routegraph.core.scratch import stage
 from routegraph.queries import structure
-from routegraph.sources.scratch import stage
 from tests.support import brute_force
 from tests.support.brute_force import Network
 from tests.support.tables import assert_rows, make_graph, plain_tables

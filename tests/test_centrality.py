@@ -3,10 +3,10 @@
 import pytest
 
 from routegraph.algorithms import betweenness, iteration, level_search, pagerank
+from routegraph.core.scratch import stage
 from routegraph.errors import NotConvergedError
 from routegraph.plans.ranking import run_airport_ranking
 from routegraph.queries import structure
-from routegraph.sources.scratch import stage
 from routegraph.sources.store import TableStore
 from routegraph.sources.tables import read_graph
 from tests.support import brute_force

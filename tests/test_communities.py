@@ -10,7 +10,7 @@ import pytest
 
 from routegraph.algorithms import iteration
 from routegraph.algorithms.communities import louvain
-from routegraph.operators import skew
+from routegraph.core import skew
 from routegraph.queries import structure
 from routegraph.sources.tables import read_graph
 from tests.support import brute_force

@@ -7,10 +7,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from routegraph.core.reshaping import literal_table
 from routegraph.functions.csv import split_fields, unquote
 from routegraph.functions.routes import route_scope, unordered_pair
 from routegraph.functions.text import WHITE_SPACE, equipment_types, lenient_id, strip
-from routegraph.operators.reshaping import literal_table
 from tests.support.tables import rows_of
 
 few_examples = settings(max_examples=12, deadline=None, database=None, derandomize=True)

@@ -5,8 +5,8 @@ from itertools import combinations
 
 import pytest
 
+from routegraph.core.reshaping import literal_table
 from routegraph.operators import competition
-from routegraph.operators.reshaping import literal_table
 from routegraph.operators.spelling import closest_spellings, near_duplicate_names
 from routegraph.queries import cleaning, network_sql
 from routegraph.sources.tables import read_graph

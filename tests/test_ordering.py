@@ -7,8 +7,8 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from routegraph.operators.ordering import number_rows, rank_descending, running_totals, top_k
-from routegraph.operators.reshaping import literal_table
+from routegraph.core.ordering import number_rows, rank_descending, running_totals, top_k
+from routegraph.core.reshaping import literal_table
 from tests.support.tables import assert_rows
 
 _RANDOM = random.Random(5)

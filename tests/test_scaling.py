@@ -7,10 +7,10 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from routegraph.core.skew import attach
 from routegraph.graph import OPERATES, RouteGraph
 from routegraph.learning import links
 from routegraph.operators import competition, degrees, metadata, traffic, trips
-from routegraph.operators.skew import attach
 from routegraph.queries import catalog, journeys, network
 from routegraph.sources.tables import read_graph
 from tests.support.tables import assert_rows, make_graph, rows_of, run_sql

@@ -6,12 +6,12 @@ from urllib.parse import urlparse
 
 import pytest
 
-from routegraph.operators.reshaping import literal_table
+from routegraph.core.reshaping import literal_table
+from routegraph.core.scratch import scratch_scope, shared_folder, stage
 from routegraph.schemas import ROUTE_FILE_HEADERS
 from routegraph.sources import store as store_module
 from routegraph.sources.csv_lines import read_lines
 from routegraph.sources.csv_tables import read_raw_csv
-from routegraph.sources.scratch import scratch_scope, shared_folder, stage
 from routegraph.sources.store import TableStore
 from tests.support.tables import assert_rows
 
