@@ -88,10 +88,10 @@ class RouteGraph:
 
     def known(self, rows: DataFrame, label: NodeLabel, *columns: str) -> DataFrame:
         """The rows in which each of ``columns`` is the id of a node of ``label``."""
-        kept = rows
+        ids = self.table(label).select(F.col(label.key).alias("_known_id"))
         for column in columns:
-            kept = kept.join(self.table(label).select(F.col(label.key).alias(column)), column, "left_semi")
-        return kept.select(*rows.columns)
+            rows = rows.join(ids, F.col(column) == F.col("_known_id"), "left_semi")
+        return rows
 
     def between_airports(self, rows: DataFrame, one: str, other: str) -> DataFrame:
         """Of rows derived from the routes, those with two airports as ends. Aggregating first leaves fewer to check."""
