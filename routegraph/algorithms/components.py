@@ -63,9 +63,13 @@ def component_labels(links: DataFrame) -> DataFrame:
     while remaining.count:
         n_tasks = min(math.ceil(remaining.count / MIN_LINKS_PER_TASK), shuffle_width(links.sparkSession))
         reduce_share = partial(forest.stars, len(renamings))
-        shares = remaining.rows.repartition(n_tasks, *_ENDS)
+        shares = remaining.rows.repartition(n_tasks)
         stars = stage(shares.mapInArrow(reduce_share, "node bigint, centre bigint, lot bigint"))
-        renamings.append(materialize(stars.rows.groupBy("node").agg(F.min_by("centre", "lot").alias("label"))))
+        renaming = stage(stars.rows.groupBy("node").agg(F.min_by("centre", "lot").alias("label")))
+        renamings.append(renaming.rows)
+        if renaming.count == stars.count:
+            # No node lies in two stars, so each star is a whole component.
+            break
         renamed = _relabel(stars.rows.drop("lot").toDF(*_ENDS), renamings[-1])
         done, remaining = remaining, stage(renamed.select(*unordered_pair(*_ENDS, _ENDS)).distinct())
         done.discard()

@@ -8,7 +8,7 @@ it really is small.
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from routegraph.core.filesystem import OwnFolder
 
 _SCOPE: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -52,6 +53,17 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
+@contextmanager
+def shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop the shuffle files of each action in a block as it ends, not at some later garbage collection."""
+    before = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
+
+
 def _new_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     folder = OwnFolder.create(spark, shared_folder(spark), purpose)
     if (scope := _SCOPE.get()) is not None:
@@ -82,6 +94,16 @@ def stage(rows: DataFrame, **metrics: Column) -> Staged:
     return Staged(written, observed.pop("_count"), observed, folder)
 
 
+def stage_alone(compute: Callable[..., DataFrame], *arguments: object) -> Staged:
+    """Stage the result of a function, and free all intermediate results that led to it."""
+    with scratch_scope():
+        staged = stage(compute(*arguments))
+        _SCOPE.get().remove(staged.folder)
+    if (outer := _SCOPE.get()) is not None:
+        outer.append(staged.folder)
+    return staged
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, for a result that is read several times."""
     return _write(rows)[0]
