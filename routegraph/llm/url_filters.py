@@ -19,7 +19,7 @@ BROADCAST_BYTES = 1 << 25
 ACTIONS = ("remove", "allow", "block")
 
 # Scheme, user, host, port and path, of which only the host is required.
-_ADDRESS = r"^\s*(?:[A-Za-z][\w+.-]*://|//)?(?:[^/?#\s]*@)?(\[[^\]]*\]|[^/?#:\s]+)(?::\d*)?(/[^?#]*)?(?:[?#]|\s*$)"
+_ADDRESS = r"^\s*(?:[A-Za-z][\w+.-]*://|//)?+(?:[^/?#\s]*@)?(\[[^\]]*\]|[^/?#:\s]+)(?::\d*)?(/[^?#]*)?(?:[?#]|\s*$)"
 _SECONDS_PER_DAY = 86_400
 _ROW_BYTES = 64
 
