@@ -21,7 +21,8 @@ from routegraph.llm.license_templates import TEMPLATES, Template
 WINDOW_SHINGLES = 8
 STRIDE = 4
 PASSAGE_SHINGLES = WINDOW_SHINGLES - STRIDE + 1
-MIN_TEMPLATE_SHINGLES = 2
+# So many shingles of a passage in one window retrieve its template, also if words were inserted around them.
+MIN_SHARED = 2
 # Bounds what is broadcast, at some tens of megabytes.
 MAX_TEMPLATE_CHARS = 500_000
 
@@ -31,7 +32,7 @@ _HASH_MASK = (1 << 31) - 1
 
 @dataclass(frozen=True)
 class Banding:
-    """How much of a template a match must contain, and how rarely the bands may miss a passage that does."""
+    """How much of a template a match must contain, and how rarely the bands may miss a window of it."""
 
     containment: float = 0.8
     miss_probability: float = 0.001
@@ -39,10 +40,8 @@ class Banding:
 
     @property
     def least_similarity(self) -> float:
-        """The lowest Jaccard similarity of a window to a passage of which it contains enough."""
-        sizes = range(MIN_TEMPLATE_SHINGLES, PASSAGE_SHINGLES + 1)
-        shared = {size: math.ceil(self.containment * size) for size in sizes}
-        return min(n / (WINDOW_SHINGLES + size - n) for size, n in shared.items())
+        """The lowest Jaccard similarity at which a window must retrieve a passage."""
+        return MIN_SHARED / (WINDOW_SHINGLES + PASSAGE_SHINGLES - MIN_SHARED)
 
     @property
     def n_bands(self) -> int:
@@ -67,7 +66,7 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, ba
     hits = _with_bands(windows, WINDOW_SHINGLES, banding).join(F.broadcast(_passages(catalog, banding)), "band")
 
     hashes = F.array(*[f"hash_{index}" for index in range(WINDOW_SHINGLES)])
-    promising = F.size(F.array_intersect("passage", hashes)) >= banding.containment * F.size("passage")
+    promising = F.size(F.array_intersect("passage", hashes)) >= MIN_SHARED
     # Rounding the region's start lets the hits of one occurrence be checked together.
     length = F.col("n_terms")
     first = F.greatest(F.floor((F.col("start") - F.col("offset")) / length - 0.5) * length, F.lit(0)).cast("int")
@@ -104,7 +103,7 @@ def _catalog(spark: SparkSession, templates: Sequence[Template]) -> DataFrame:
     ]
     rows, terms = computed_once(spark.range(1, numPartitions=1).select(F.inline(F.array(*listed))), _terms("text"))
     catalog = rows.select("template", *Template._fields, terms.alias("terms"), _shingles(terms).alias("shingles"))
-    if short := catalog.where(F.size("shingles") < MIN_TEMPLATE_SHINGLES).first():
+    if short := catalog.where(F.size("shingles") < MIN_SHARED).first():
         raise ValueError(f"The template {short.text!r} is too short to be found reliably.")
     return catalog.drop("text")
 
