@@ -1,12 +1,13 @@
 """Tokenise texts one pre-token at a time, so that the tokenizer need not see a common word twice.
 
-A pre-token is a word with the spaces before it. No token reaches from one into the next, so a
-text's ids are those of its pre-tokens, one after another.
+A pre-token is a word with the spaces before it, or the punctuation after one. No token reaches from
+one into the next, so a text's ids are those of its pre-tokens, one after another.
 """
 
 from __future__ import annotations
 
 import os
+import string
 from collections.abc import Callable, Iterator
 from itertools import chain
 
@@ -19,12 +20,14 @@ from routegraph.llm.kernels.tables import MISSING, HashTable
 from routegraph.llm.kernels.texts import Spans, bounds_of, ranges, raw_bytes, slices, sums
 
 FREQUENT_SLOT_BITS = 17
-_CACHE_SLOT_BITS = 21
-_CACHED_IDS = 1 << 23
+_CACHE_SLOT_BITS = 22
+_CACHED_IDS = 1 << 24
 _ENCODED_AT_ONCE = 1024
 
 # Unicode white space, and the character that SentencePiece reads as a space.
 _BLANKS = [*filter(str.isspace, map(chr, range(0x3001))), "▁"]
+_WORD_ENDS = b".,\n"
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 
 
 class Encoder:
@@ -52,8 +55,14 @@ class Encoder:
             return self._tokenizer.encode(texts, num_threads=1)
         return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def token_texts(self) -> list[str]:
+        """The text that each id stands for."""
+        if self._is_sentencepiece:
+            return self._tokenizer.id_to_piece(list(range(self.n_ids)))
+        return self._tokenizer.decode_batch([[each] for each in range(self.n_ids)], skip_special_tokens=False)
+
     def split(self, texts: pa.Array) -> Spans:
-        """Cut texts before each space that follows something other than a blank."""
+        """Cut texts before each space that follows no blank, and before a stop, comma or line break after A to Z."""
         data, bounds = raw_bytes(texts)
         filled = np.diff(bounds) > 0
         if self._is_sentencepiece:
@@ -62,6 +71,9 @@ class Encoder:
         spaces = np.flatnonzero(cuts)
         endings = data.take(spaces - 2, mode="clip").astype(np.int64) << 8 | data.take(spaces - 1, mode="clip")
         cuts[spaces[self._ends_blank.take(endings)]] = False
+        for mark in _WORD_ENDS:
+            marks = np.flatnonzero(data == mark)
+            cuts[marks] = _IS_LETTER[data[marks - 1]]
         cuts[bounds[:-1][filled]] = True
         edges = np.append(np.flatnonzero(cuts), len(data))
         return Spans(data, edges[:-1], edges[1:], np.searchsorted(edges[:-1], bounds))
@@ -102,14 +114,12 @@ class Encoder:
         return first + starts + np.arange(len(starts))
 
     def _encode(self, pretokens: list[str]) -> Iterator[list[int]]:
+        # SentencePiece puts a space before every text. A word placed first takes that space, and is then left out.
+        lead = "a" if self._is_sentencepiece else ""
+        n_lead = len(self.encode_plainly([lead])[0])
         for first in range(0, len(pretokens), _ENCODED_AT_ONCE):
-            some = pretokens[first : first + _ENCODED_AT_ONCE]
-            if self._is_sentencepiece:
-                # It puts the leading space back itself, except before an empty text.
-                space = [self._tokenizer.piece_to_id("▁")]
-                yield from (ids or space for ids in self.encode_plainly([pretoken[1:] for pretoken in some]))
-            else:
-                yield from self.encode_plainly(some)
+            some = [lead + pretoken for pretoken in pretokens[first : first + _ENCODED_AT_ONCE]]
+            yield from (ids[n_lead:] for ids in self.encode_plainly(some))
 
 
 class Counter:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 
 from routegraph.llm.kernels.pretokens import Encoder
@@ -21,11 +22,14 @@ def tokenizer_path(name: str) -> str:
 def load_tokenizer(path: str) -> tuple[tuple[bool, bytes], Encoder]:
     """Read a SentencePiece ``.model`` or a ``tokenizers`` ``.json`` file: what executors need of it, and an encoder.
 
-    Only the submitting machine needs the file. A tokenizer is refused if it turns out not to work word by word.
+    Only the submitting machine needs the file. A tokenizer is refused if one of its tokens spans two pre-tokens,
+    or if it encodes a probe differently when given it pre-token by pre-token.
     """
     source = (path.endswith(".model"), Path(path).read_bytes())
     encoder = Encoder(*source)
+    tokens = encoder.split(pa.array([text.replace("▁", " ").strip(" ") for text in encoder.token_texts()]))
     spans = encoder.split(pa.array([_PROBE]))
-    if encoder.ids(spans, spans.hashes())[0].tolist() != encoder.encode_plainly([_PROBE])[0]:
+    by_pretoken = encoder.ids(spans, spans.hashes())[0].tolist()
+    if np.diff(tokens.bounds).max() > 1 or by_pretoken != encoder.encode_plainly([_PROBE])[0]:
         raise ValueError(f"The tokens of {path} reach across words, so they cannot be looked up word by word.")
     return source, encoder
