@@ -60,13 +60,14 @@ def rotate_perspectives(
     dialogues, participants = computed_once(dialogues, F.array_remove(F.array_distinct("turns.speaker"), SYSTEM))
     views = dialogues.withColumn("perspective", F.explode(participants))
     views, blocks = computed_once(views, F.transform("turns", lambda turn: _block(turn, template)))
+    rendered = F.transform(blocks, lambda block: F.concat(block.head, block.body, F.lit("\n")))
     return views.select(
         "conversation.conv_id",
         "part",
         "perspective",
         F.size(blocks).alias("n_turns"),
         F.size(participants).alias("n_participants"),
-        F.array_join(F.transform(blocks, lambda block: F.concat(block.head, block.body, F.lit("\n"))), "").alias("text"),
+        F.array_join(rendered, "").alias("text"),
         _loss_spans(blocks).alias("loss_spans"),
     )
 

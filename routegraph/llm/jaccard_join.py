@@ -105,9 +105,9 @@ def _blocks(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _members(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """``doc_id, digest, node, n_shingles, bands`` of every row. Exact copies share their digest and node."""
-    measures = over_batches(partial(sketches.measure, similarity.shingle_words, similarity.threshold), _MEASURES, "text")
+    measure = partial(sketches.measure, similarity.shingle_words, similarity.threshold)
     named = docs.select("doc_id", "text", _digest(), F.xxhash64("text").alias("node"))
-    return materialize(with_fields(named, measures).drop("text"))
+    return materialize(with_fields(named, over_batches(measure, _MEASURES, "text")).drop("text"))
 
 
 def _suspects(docs: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:

@@ -89,7 +89,8 @@ def block_keys(sets: Sets, placed: Placements, threshold: Fraction) -> tuple[np.
     text, firsts = owners(placed.bounds), bounds_of(n_blocks)
     sizes = np.diff(sets.bounds)[text]
     hashes = sets.hashes.take(ranges(sets.bounds[text], sizes))
-    blocks = ((hashes >> np.uint64(33)).view(np.int64) * np.repeat(n_blocks, sizes) >> 31) + np.repeat(firsts[:-1], sizes)
+    blocks = (hashes >> np.uint64(33)).view(np.int64) * np.repeat(n_blocks, sizes) >> 31
+    blocks += np.repeat(firsts[:-1], sizes)
     parities = sums(hashes, bounds_of(np.bincount(blocks, minlength=firsts[-1])), np.bitwise_xor)
     places = ranges((placed.band + 1) << 32, n_blocks).view(np.uint64)
     return (parities ^ mix(places)).view(np.int64), owners(firsts)

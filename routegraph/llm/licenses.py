@@ -49,7 +49,9 @@ class Banding:
         return math.ceil(math.log(self.miss_probability) / math.log1p(-(self.least_similarity**self.rows_per_band)))
 
 
-def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, banding: Banding = Banding()) -> DataFrame:
+def scan_licenses(
+    docs: DataFrame, templates: Sequence[Template] = TEMPLATES, banding: Banding = Banding()
+) -> DataFrame:
     """``doc_id, license, category, containment`` for each license whose notice a document contains.
 
     ``containment`` is the exact share of a template's shingles that occur around the place where it was retrieved.

@@ -45,8 +45,8 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     history = Window.partitionBy("list_name", "scope").orderBy("valid_from")
     changes = daily.withColumn("before", F.lag("action").over(history))
     changes = changes.where(~F.col("action").eqNullSafe(F.col("before")))
-    periods = changes.select("list_name", "scope", "action", "valid_from", F.lead("valid_from").over(history).alias("valid_to"))
-    return periods.where(F.col("action") != "remove")
+    periods = changes.withColumn("valid_to", F.lead("valid_from").over(history)).where(F.col("action") != "remove")
+    return periods.select("list_name", "scope", "action", "valid_from", "valid_to")
 
 
 def filter_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
