@@ -14,9 +14,6 @@ from routegraph.operators import regions
 from routegraph.plans.ranking import run_airport_ranking, run_community_detection
 from routegraph.sources.tables import read_graph
 
-# With this many sources, an estimate's standard error is at most 1.6% of all airport pairs.
-_ESTIMATE_SOURCES = 1024
-
 
 def project_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The directed and the undirected view on which the algorithms run."""
@@ -43,8 +40,8 @@ def betweenness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def betweenness_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every airport's betweenness, estimated from searches that start at a sample of airports."""
-    scores = bridging.betweenness_scores(read_graph(spark, data_dir), _ESTIMATE_SOURCES)
+    """Every airport's betweenness, estimated from as many searches as its error bounds call for."""
+    scores = bridging.estimate_betweenness(read_graph(spark, data_dir))
     return scores.withColumnRenamed("score", "betweenness_estimate")
 
 

@@ -5,9 +5,9 @@ from itertools import combinations
 
 import pytest
 
-from routegraph.algorithms.bypasses import new_route_value, route_relief
+from routegraph.algorithms.bypasses import journeys_past, new_route_value, route_relief
+from routegraph.algorithms.level_search import SearchSpace
 from routegraph.core.reshaping import literal_table
-from routegraph.core.scratch import stage
 from routegraph.queries import structure
 from tests.support import brute_force
 from tests.support.brute_force import Network
@@ -29,37 +29,23 @@ def true_relief(route):
 
 
 def test_relief_is_the_fall_in_betweenness_once_the_route_exists(spark):
-    pairs = combinations(sorted({*BRIDGES, *range(1, 60, 5)}), 2)
-    routes = [(one, other) for one, other in pairs if other not in NETWORK.neighbours[one]]
-    valued = route_relief(
-        stage(make_graph(spark, *plain_tables(LINKS)).neighbours()),
-        literal_table(spark, routes, "airport1_id bigint, airport2_id bigint"),
-        literal_table(spark, list(zip(BRIDGES)), "airport_id bigint"),
-        sources=60,
-    )
-    assert_rows(valued, [(*route, true_relief(route)) for route in routes if route[1] < 54])
+    anchors = sorted({*BRIDGES, *range(1, 60, 11)})
+    journeys = journeys_past(SearchSpace.of(make_graph(spark, *plain_tables(LINKS)).neighbours()), BRIDGES)
+    found = {row[:2]: row.relief for row in route_relief(journeys, BRIDGES, anchors).collect()}
+    for anchor in anchors:
+        for partner, hops in brute_force.hops_from([anchor], NETWORK.neighbours).items():
+            if hops > 1:
+                assert found[anchor, partner] == pytest.approx(true_relief((anchor, partner)), abs=1e-5)
 
 
-def test_proposals_are_the_best_of_all_gateway_pairs(spark):
-    main_network = brute_force.hops_from(BRIDGES[:1], NETWORK.neighbours)
-    region_of = {node: REGIONS[node] for node in main_network if node not in BRIDGES}
-    catchment = {
-        node: 1 + sum(region_of.get(other) == region for other in NETWORK.neighbours[node])
-        for node, region in region_of.items()
-    }
-    gateways = {}
-    for node in sorted(catchment, key=lambda node: (-catchment[node], node)):
-        gateways.setdefault(REGIONS[node], node)
-    ranked = list(gateways.values())
-    pairs = [sorted((one, other)) for rank, one in enumerate(ranked) for other in ranked[:rank]]
-    unserved = [(*pair, catchment[pair[0]] * catchment[pair[1]]) for pair in pairs if tuple(pair) not in LINKS]
-    best = [(*route, true_relief(route[:2])) for route in sorted(unserved, key=lambda route: -route[2])[:6]]
-    expected = sorted((route for route in best if route[3] > 0), key=lambda route: (-route[3], route))
+def test_proposals_are_the_best_of_all_unserved_routes_between_regions(spark):
+    pairs = (pair for pair in combinations(REGIONS, 2) if REGIONS[pair[0]] != REGIONS[pair[1]])
+    unserved = [(*pair, true_relief(pair)) for pair in pairs if pair[1] not in NETWORK.neighbours[pair[0]]]
+    expected = sorted(unserved, key=lambda route: (-route[2], route))[:6]
 
     regions = literal_table(spark, list(REGIONS.items()), "airport_id bigint, region int")
     proposals = new_route_value(make_graph(spark, *plain_tables(LINKS)), regions, k=6, n_bridges=3)
-    assert len(expected) > 2
-    assert_rows(proposals.select("airport1_id", "airport2_id", "pairs_linked", "relief"), expected, ordered=True)
+    assert_rows(proposals.select("airport1_id", "airport2_id", "relief"), expected, ordered=True)
 
 
 @pytest.mark.parametrize("tables", ["medium", "odd", "empty"])

@@ -3,7 +3,6 @@
 import pytest
 
 from routegraph.algorithms import betweenness, iteration, level_search, pagerank
-from routegraph.core.scratch import stage
 from routegraph.errors import NotConvergedError
 from routegraph.plans.ranking import run_airport_ranking
 from routegraph.queries import structure
@@ -11,7 +10,7 @@ from routegraph.sources.store import TableStore
 from routegraph.sources.tables import read_graph
 from tests.support import brute_force
 from tests.support.brute_force import Network
-from tests.support.tables import assert_rows, rows_of
+from tests.support.tables import assert_rows, make_graph, plain_tables, rows_of, write_tables
 
 
 def test_pagerank_is_the_same_with_hubs_split_into_shards(spark, data_dirs, monkeypatch):
@@ -59,29 +58,45 @@ def test_top_betweenness_matches_the_listing_of_all_paths(answer, data_dirs, tab
     assert_rows(answer(structure.betweenness_estimate, tables), scores.items())
 
 
-def test_betweenness_by_joins_in_several_batches(spark, data_dirs, monkeypatch):
-    monkeypatch.setattr(level_search, "SOURCES_PER_BATCH", 16)
-    scores = betweenness.betweenness_scores(read_graph(spark, data_dirs["odd"]), broadcast_arcs=0)
-    assert_rows(scores, brute_force.betweenness(Network.read(data_dirs["odd"])).items())
+def assert_within_bounds(estimate, exact):
+    n_pairs = len(exact) * (len(exact) - 1) / 2
+    assert sum(estimate.values()) == pytest.approx(sum(exact.values()), rel=0.05)
+    for node, score in exact.items():
+        assert abs(estimate[node] - score) <= (0.1 * score + 0.02 * n_pairs if score else 0)
 
 
-def test_both_ways_of_searching_give_the_same_path_table(spark, data_dirs):
-    arcs = stage(read_graph(spark, data_dirs["small"]).neighbours())
-    sources, _ = betweenness.choose_sources(arcs.rows, 40)
-    in_tasks = betweenness.path_table(arcs, sources.rows)
-    by_joins = betweenness.path_table(arcs, sources.rows, broadcast_arcs=0)
-    assert_rows(by_joins.select(*in_tasks.columns), rows_of(in_tasks))
+def test_betweenness_with_the_network_in_many_parts_and_several_batches(spark, data_dirs, monkeypatch):
+    monkeypatch.setattr(level_search, "NODES_PER_PART", 50)
+    monkeypatch.setattr(level_search, "CELLS_PER_CORE", 2 * 600 * 256 // spark.sparkContext.defaultParallelism)
+    scores = betweenness.betweenness_scores(read_graph(spark, data_dirs["medium"]))
+    assert_rows(scores, brute_force.betweenness(Network.read(data_dirs["medium"])).items())
 
 
-def test_sampled_betweenness_stays_near_the_exact_scores(spark, data_dirs):
-    graph = read_graph(spark, data_dirs["medium"])
-    exact = dict(rows_of(betweenness.betweenness_scores(graph)))
-    estimate = dict(rows_of(betweenness.betweenness_scores(graph, sources=300)))
-    n_pairs = len(exact) * (len(exact) - 1) / 2
+def test_the_estimate_finds_a_chain_among_very_many_separate_pairs(spark, tmp_path):
+    chain, pairs = [(node, node + 1) for node in range(11)], [(node, node + 1) for node in range(100, 40_100, 2)]
+    folder = write_tables(tmp_path, dict(zip(("airports", "routes"), plain_tables(chain + pairs))))
+    estimate = structure.betweenness_estimate(spark, folder).where("betweenness_estimate != 0")
+    assert_rows(estimate, [(node, float(node * (11 - node))) for node in range(1, 11)])
+
+
+def test_a_component_larger_than_the_sample_is_estimated_within_bounds(spark):
+    parents = {node: (node - 1) // 17 for node in range(1, 5220)}
+    sizes = dict.fromkeys([0, *parents], 1)
+    for node in reversed(parents):
+        sizes[parents[node]] += sizes[node]
+    squares = {node: (len(sizes) - size) ** 2 for node, size in sizes.items()}
+    for node, parent in parents.items():
+        squares[parent] += sizes[node] ** 2
+    exact = {node: ((len(sizes) - 1) ** 2 - squares[node]) / 2 for node in sizes}
+    estimate = dict(rows_of(betweenness.estimate_betweenness(make_graph(spark, *plain_tables(list(parents.items()))))))
     assert estimate != exact
-    assert sum(estimate.values()) == pytest.approx(sum(exact.values()), rel=0.05)
-    for node, score in exact.items():
-        assert abs(estimate[node] - score) <= (0.1 * score + 0.02 * n_pairs if score else 0)
+    assert_within_bounds(estimate, exact)
+
+
+def test_the_sample_grows_until_the_sum_is_accurate(spark, answer, data_dirs):
+    graph = read_graph(spark, data_dirs["medium"])
+    estimate = betweenness.estimate_betweenness(graph, absolute=1, sum_error=1e-9)
+    assert_rows(estimate, rows_of(answer(structure.betweenness_estimate, "medium")))
 
 
 @pytest.mark.parametrize("tables", ["medium", "odd", "empty"])
