@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from routegraph.algorithms.components import component_labels, served_pairs
 from routegraph.algorithms.iteration import adjacency, own, repeat, until_stable, with_stays
+from routegraph.algorithms.trees import Forest
 from routegraph.core.scratch import materialize
 from routegraph.graph import RouteGraph
 
@@ -22,55 +23,44 @@ _STEPS_PER_SAVE = 4
 def single_points_of_failure(graph: RouteGraph) -> DataFrame:
     """Each airport that splits its component: into ``n_pieces``, with ``n_cut_off`` airports outside the largest."""
     pairs = materialize(served_pairs(graph).select("src", "dst"))
-    tree = _breadth_first_tree(pairs)
-    crossings = materialize(_crossings(pairs, tree))
-    subtrees = materialize(_subtrees(tree, crossings))
-    # A crossing that forks above a node's parent closes a cycle through both their tree edges.
-    bypassing = subtrees.where(F.col("fork") < F.col("depth")).select("node", "parent")
-    labels = component_labels(crossings.select("src", "dst").union(bypassing))
+    arcs = pairs.union(pairs.select("dst", "src"))
+    forest = Forest.of(_breadth_first_parents(pairs, arcs))
+    subtrees = forest.intervals()
+    tree_arcs = forest.parents.union(forest.parents.select("parent", "node")).toDF("src", "dst")
+    # In a breadth-first tree, no other link joins a node to one of its ancestors.
+    crossings = materialize(arcs.join(tree_arcs, ["src", "dst"], "left_anti"))
+    bypassing = _bypassing(forest, subtrees, crossings)
+    labels = component_labels(crossings.where(F.col("src") < F.col("dst")).union(bypassing))
     blocks = subtrees.join(labels, "node", "left").withColumn("block", F.coalesce("label", "node"))
     return _count_pieces(materialize(blocks)).where(F.col("n_pieces") > 1)
 
 
-def _breadth_first_tree(pairs: DataFrame) -> DataFrame:
-    """``node, path``: a shortest path to each linked node from the best-connected node of its component."""
-    arcs = pairs.union(pairs.select("dst", "src"))
+def _breadth_first_parents(pairs: DataFrame, arcs: DataFrame) -> DataFrame:
+    """``node, parent`` along shortest paths from the best-connected node of each component."""
     nodes = arcs.groupBy(F.col("src").alias("node")).count()
     best_connected = F.max(F.struct("count", "node"))["node"].alias("node")
     roots = component_labels(pairs).join(nodes, "node").groupBy("label").agg(best_connected)
-    path = F.coalesce(own("path"), F.array_append(F.min("path"), F.col("node")))
+    parent = F.when(F.max("stay"), own("parent")).otherwise(F.min("src"))
     with adjacency(with_stays(arcs, nodes.select("node"))) as network:
 
         def grow(tree: DataFrame) -> DataFrame:
             offers = network.send(tree).where(F.col("stay") | F.col("changed"))
-            return offers.groupBy("node").agg(path.alias("path"), (~F.max("stay")).alias("changed"))
+            return offers.groupBy("node").agg(parent.alias("parent"), (~F.max("stay")).alias("changed"))
 
-        start = roots.select("node", F.array("node").alias("path"), F.lit(True).alias("changed"))
+        start = roots.select("node", F.lit(None).cast("bigint").alias("parent"), F.lit(True).alias("changed"))
         return until_stable(start, repeat(grow, _STEPS_PER_SAVE))
 
 
-def _crossings(pairs: DataFrame, tree: DataFrame) -> DataFrame:
-    """The links outside the tree, each with its ``fork``: the length of its two ends' common path.
-
-    In a breadth-first tree, only the tree's own edges join a node to one of its ancestors.
-    """
-    return (
-        pairs.join(tree.toDF("src", "src_path"), "src")
-        .join(tree.toDF("dst", "dst_path"), "dst")
-        .withColumn("fork", F.size(F.array_intersect("src_path", "dst_path")))
-        .where(F.col("fork") < F.least(F.size("src_path"), F.size("dst_path")))
-        .select("src", "dst", "fork")
-    )
-
-
-def _subtrees(tree: DataFrame, crossings: DataFrame) -> DataFrame:
-    """Each node's ``depth``, ``parent`` and ``root``, and its subtree's ``size`` and earliest ``fork``."""
-    ends = crossings.select(F.explode(F.array("src", "dst")).alias("node"), "fork")
+def _bypassing(forest: Forest, subtrees: DataFrame, crossings: DataFrame) -> DataFrame:
+    """``node, parent`` where a crossing leaves both their subtrees, and so closes a cycle through both tree edges."""
+    landings = crossings.join(subtrees.select(F.col("node").alias("dst"), "start"), "dst")
+    direct = landings.groupBy(F.col("src").alias("node")).agg(F.min("start").alias("low"), F.max("start").alias("high"))
     return (
-        tree.join(ends.groupBy("node").agg(F.min("fork").alias("fork")), "node", "left")
-        .select("path", "fork", F.posexplode("path").alias("depth", "node"))
-        .groupBy("node", "depth", F.get("path", F.col("depth") - 1).alias("parent"), F.get("path", 0).alias("root"))
-        .agg(F.count("*").alias("size"), F.min("fork").alias("fork"))
+        forest.over_subtrees(materialize(direct), low=F.min, high=F.max)
+        .join(forest.parents, "node")
+        .join(subtrees.select(F.col("node").alias("parent"), "start", "size"), "parent")
+        .where((F.col("low") < F.col("start")) | (F.col("high") >= F.col("start") + F.col("size")))
+        .select("node", "parent")
     )
 
 

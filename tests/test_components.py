@@ -5,6 +5,8 @@ import random
 import pytest
 
 from routegraph.algorithms import closures, components, cut_airports
+from routegraph.algorithms.trees import Forest
+from routegraph.core.reshaping import literal_table
 from routegraph.queries import structure
 from tests.support import brute_force
 from tests.support.brute_force import Network
@@ -44,6 +46,23 @@ def test_cut_airports_in_sparse_networks(spark):
     assert_rows(cut_airports.single_points_of_failure(make_graph(spark, *tables)), expected)
 
 
+def test_subtrees_of_a_long_chain_and_a_hub_take_logarithmically_many_steps(spark):
+    chain, spokes = range(1, 1000), range(5001, 9000)
+    parents = [(0, None), (5000, None), *((node, node - 1) for node in chain), *((node, 5000) for node in spokes)]
+    forest = Forest.of(literal_table(spark, parents, "node bigint, parent bigint"))
+    assert len(forest.jumps) == 10
+    expected = [(0, None, 0, 0, 1000), *((node, node - 1, 0, node, 1000 - node) for node in chain)]
+    expected += [(5000, None, 5000, 0, 4000), *((node, 5000, 5000, node - 5000, 1) for node in spokes)]
+    assert_rows(forest.intervals(), expected)
+
+
+def test_cut_airports_along_a_chain_of_rings(spark):
+    links = [(node, node + 1) for node in range(60)] + [(start, start + 9) for start in range(0, 50, 12)]
+    tables = plain_tables(links)
+    expected = brute_force.cut_airports(Network(*tables))
+    assert_rows(cut_airports.single_points_of_failure(make_graph(spark, *tables)), expected)
+
+
 def test_components_whose_links_lie_in_many_tasks(spark, configure, monkeypatch):
     configure({"spark.sql.shuffle.partitions": "8"})
     monkeypatch.setattr(components, "MIN_LINKS_PER_TASK", 10)
