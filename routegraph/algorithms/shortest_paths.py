@@ -6,31 +6,27 @@ at once (Bellman-Ford) reaches the same costs in as many steps as the longest be
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routegraph.algorithms.iteration import Adjacency, adjacency, iterate, own, repeat, until_stable, with_stays
+from routegraph.core.reports import report
 from routegraph.functions.routes import usable_weight
 from routegraph.graph import RouteGraph
 from routegraph.operators.paths import SEQUENCE_SEPARATOR
 
-log = logging.getLogger(__name__)
-
 _STEPS_PER_SAVE = 4
 
 
 def shortest_path(graph: RouteGraph, source: str, target: str, weight: str | None = "flight_duration") -> DataFrame:
     """The cheapest path between two airport names: ``total_cost, hops, route_sequence``, or no row.
 
-    Routes whose ``weight`` is not above zero are left out, and their number is logged; without a
-    weight every flight costs 1. Ties go to fewer flights, then to the lower sequence of ids.
+    Routes whose ``weight`` is not above zero are left out, and counted in ``shortest_path_report``;
+    without a weight every flight costs 1. Ties go to fewer flights, then to the lower sequence of ids.
     """
     if weight:
         unusable = graph.routes.where(usable_weight(weight).isNull()).count()
-        level = logging.WARNING if unusable else logging.INFO
-        log.log(level, "%d routes left out for lack of a usable %s", unusable, weight)
+        report(graph.routes.sparkSession, "shortest_path", routes_left_out=unusable)
         legs = graph.legs(weight)
     else:
         legs = graph.arcs().select("src", "dst", F.lit(1).cast("bigint").alias("weight"))
@@ -46,6 +42,8 @@ def shortest_path(graph: RouteGraph, source: str, target: str, weight: str | Non
         "arrival": F.min(F.when(F.col("goal"), F.col("best.cost"))),
         "open": F.min(F.when(F.col("changed"), F.col("best.cost"))),
     }
+    # A target is known as one from the step that first reaches it.
+    legs = legs.join(nodes.withColumnRenamed("node", "dst"), "dst")
     budget = None
     with adjacency(with_stays(legs, nodes)) as network:
         for staged in iterate(start, repeat(lambda state: _extend(network, state, budget), _STEPS_PER_SAVE), metrics):
@@ -100,5 +98,5 @@ def _extend(network: Adjacency, state: DataFrame, budget: float | None) -> DataF
         network.send(state.select("node", "best", "changed"))
         .where(F.col("stay") | worthwhile)
         .groupBy("node")
-        .agg(best.alias("best"), (~best.eqNullSafe(own("best"))).alias("changed"), own("goal").alias("goal"))
+        .agg(best.alias("best"), (~best.eqNullSafe(own("best"))).alias("changed"), F.max("goal").alias("goal"))
     )

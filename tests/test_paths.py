@@ -1,5 +1,7 @@
 """Bounded and cheapest paths."""
 
+from itertools import pairwise
+
 import pytest
 
 from routegraph.algorithms.shortest_paths import shortest_path
@@ -73,6 +75,21 @@ def test_shortest_path(spark, legs, weight, expected):
     assert_rows(shortest_path(graph_of(spark, legs), "A", "D", weight), expected)
 
 
+@pytest.mark.parametrize("n_legs", [3, 4, 5, 8])
+@pytest.mark.parametrize("dear_flight", [False, True])
+def test_a_tie_between_namesakes_goes_to_the_lower_ids(spark, n_legs, dear_flight):
+    lower, higher = ([0, *range(first, first + n_legs)] for first in (1, 11))
+    airports, routes = plain_tables([*pairwise(lower), *pairwise(higher)])
+    names = dict(airports) | {lower[-1]: "Target", higher[-1]: "Target"}
+    graph = make_graph(spark, list(names.items()), routes + [(99, 1, 0, higher[-1], None, 100)] * dear_flight)
+    assert_rows(shortest_path(graph, "Field 0", "Target"), [(n_legs, n_legs, " > ".join(map(names.get, lower)))])
+
+
+def test_routes_without_a_usable_duration_are_reported(spark):
+    shortest_path(graph_of(spark, [(1, 4, 0), (1, 4, None), (1, 4, 7)]), "A", "D")
+    assert_rows(spark.table("shortest_path_report"), [("routes_left_out", 2)])
+
+
 def test_a_long_cheap_chain_beats_a_dear_direct_flight(spark):
     airports, routes = plain_tables([(node, node + 1) for node in range(17)])
     graph = make_graph(spark, airports, [*routes, (99, 1, 0, 17, None, 18)])
