@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from routegraph.algorithms.communities import louvain
 from routegraph.algorithms.pagerank import STEPS_PER_SAVE, refine_scores
 from routegraph.core.ordering import rank_descending
+from routegraph.core.reports import report
 from routegraph.core.scratch import materialize
 from routegraph.errors import NotConvergedError
 from routegraph.graph import RouteGraph
@@ -48,8 +49,10 @@ def run_airport_ranking(
 
 
 def run_community_detection(graph: RouteGraph, output: str, k: int = 10) -> DataFrame:
-    """Publish every airport's community as ``communities``, and return a summary of the ``k`` largest."""
-    published = TableStore(graph.routes.sparkSession, output).publish({"communities": louvain(graph).members})
+    """Publish ``communities`` and their modularity as ``report``, and return a summary of the ``k`` largest."""
+    spark, found = graph.routes.sparkSession, louvain(graph)
+    figures = report(spark, "louvain", modularity=found.modularity)
+    published = TableStore(spark, output).publish({"communities": found.members, "report": figures})
     return community_summary(graph, published["communities"], k)
 
 

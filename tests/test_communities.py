@@ -11,6 +11,7 @@ import pytest
 from routegraph.algorithms import iteration
 from routegraph.algorithms.communities import louvain
 from routegraph.core import skew
+from routegraph.errors import NotConvergedError
 from routegraph.queries import structure
 from routegraph.sources.tables import read_graph
 from tests.support import brute_force
@@ -39,6 +40,13 @@ def test_two_linked_triangles(spark):
     found = louvain(make_graph(spark, *plain_tables(links, isolated=[7])))
     assert_rows(found.members, [(1, 1), (2, 1), (3, 1), (4, 4), (5, 4), (6, 4), (7, 7)])
     assert found.modularity == pytest.approx(5 / 14)
+    assert_rows(spark.table("louvain_report"), [("modularity", 5 / 14)])
+
+
+@pytest.mark.parametrize("limit", ["levels", "sweeps"])
+def test_a_limit_that_is_used_up_raises(spark, limit):
+    with pytest.raises(NotConvergedError, match=f"after 1 {limit}"):
+        louvain(make_graph(spark, *plain_tables(SHAPES["ring"])), **{f"max_{limit}": 1})
 
 
 @pytest.mark.parametrize("shape", SHAPES)
