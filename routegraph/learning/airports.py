@@ -32,7 +32,7 @@ def predict_airport_country(graph: RouteGraph, held_out: Column) -> Predictions:
     most_common = known.groupBy("label").count().agg(most_frequent("label", "count")).scalar()
     predicted = wanted.join(winners, "airport_id", "left").withColumn("prediction", F.coalesce("country", most_common))
     columns = ["airport_id", "held_out", F.col("prediction").alias("predicted_country")]
-    return evaluate(predicted, "Accuracy of countries", accuracy(), columns)
+    return evaluate(predicted, "country_accuracy", accuracy(), columns)
 
 
 def _evidence(graph: RouteGraph, known: DataFrame, wanted: DataFrame) -> dict[str, DataFrame]:

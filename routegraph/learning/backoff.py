@@ -6,7 +6,6 @@ one aggregation and prediction one join, so the model is a table that can grow w
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -15,11 +14,10 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from routegraph.core.reports import report
 from routegraph.core.scratch import materialize, stage
 from routegraph.functions.aggregates import most_frequent
 
-log = logging.getLogger(__name__)
-
 Contexts = Sequence[Sequence[str]]
 
 
@@ -61,14 +59,18 @@ def back_off(
     """Predict the ``label`` of the rows that lack one or are ``held_out``, training on all others.
 
     ``contexts`` lists feature columns from the most to the least specific; an empty list matches any row.
+    That answer is taken as a scalar, since as a join key it would bring all rows together.
     """
     rows = materialize(rows)
     model = materialize(fit(rows.where(is_example()).select("label", _expand(contexts)).dropna()))
-    answers = [name for name in model.columns if name != "context"]
-    identity = [*key, "label", "held_out"]
-    found = rows.where(~is_example()).select(*identity, _expand(contexts)).join(model, "context", "left")
-    most_specific = F.min_by(F.struct(*answers), F.when(F.isnotnull("prediction"), F.col("level")))
-    return found.groupBy(*identity).agg(most_specific.alias("answer")).select(*identity, "answer.*")
+    answer = F.struct(*[name for name in model.columns if name != "context"])
+    wanted = rows.where(~is_example())
+    is_general = F.col("context").isin(*[F.xxhash64(F.lit(level)) for level, used in enumerate(contexts) if not used])
+    found = wanted.select(*key, _expand(contexts)).where(F.isnotnull("context") & ~is_general).join(model, "context")
+    specific = found.groupBy(*key).agg(F.min_by(answer, "level").alias("answer"))
+    general = model.where(is_general).agg(F.first(answer)).scalar()
+    answered = wanted.join(specific, list(key), "left").withColumn("answer", F.coalesce("answer", general))
+    return answered.select(*rows.columns, "answer.*")
 
 
 def accuracy() -> Column:
@@ -81,10 +83,10 @@ def median_relative_error() -> Column:
     return F.percentile_approx(F.when(_is_tested(), F.abs(F.col("prediction") - F.col("label")) / F.col("label")), 0.5)
 
 
-def evaluate(predicted: DataFrame, measure: str, score: Column, columns: Sequence[Column | str]) -> Predictions:
-    """Compute the predictions once, log their score on the held-out rows, and keep ``columns``."""
+def evaluate(predicted: DataFrame, name: str, score: Column, columns: Sequence[Column | str]) -> Predictions:
+    """Compute the predictions once, report their held-out score in ``<name>_report``, and keep ``columns``."""
     staged = stage(predicted, score=score, n_tested=F.count_if(_is_tested()))
-    log.info("%s: %s on %d held-out rows", measure, staged.metrics["score"], staged.metrics["n_tested"])
+    report(predicted.sparkSession, name, **staged.metrics)
     return Predictions(staged.rows.select(*columns), **staged.metrics)
 
 

@@ -2,24 +2,23 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routegraph.core.ordering import first_per_group, number_rows
+from routegraph.core.reports import report
 from routegraph.core.reshaping import union_all
 from routegraph.core.scratch import materialize
 from routegraph.core.skew import attach, every_shard, join_expanded, shard_count, spread
+from routegraph.functions.aggregates import total
 from routegraph.functions.routes import unordered_pair
 from routegraph.graph import RouteGraph
 from routegraph.learning.backoff import Predictions
 
-log = logging.getLogger(__name__)
-
 # Added to the size of a peer group, so that a few peers are weaker evidence than many.
 _SMOOTHING = 2
-_MAIN_NEIGHBOURS = 3
+# Memberships are weighed in whole numbers up to this, so that their sums do not depend on the order of the rows.
+_FULL_WEIGHT = 1000
 _EVERYONE = 0
 PLACES_PER_PAGE = 10_000
 
@@ -27,25 +26,28 @@ PLACES_PER_PAGE = 10_000
 def recommend_routes(graph: RouteGraph, k: int = 5) -> DataFrame:
     """The ``k`` likeliest new neighbours of every airport that has one: ``position, candidate_id, score``.
 
-    An airport has several groups of peers: for each of its three busiest neighbours, the airports that
-    count it among theirs; those in its country; and all airports. A candidate's score is the highest
-    share of any of these groups that flies to it.
+    An airport has several groups of peers: for each neighbour that it feeds, all airports that feed that one;
+    those in its country; and all airports. Of two neighbours, the one with fewer neighbours feeds the other, so
+    every route counts and yet a hub belongs to few groups. Such a membership weighs as much as its routes do
+    beside those to the airport's busiest neighbour. A candidate's score is the weighted share of a group that
+    flies to it, times the airport's own weight there, in the group where that is highest.
 
     The result is exact without scoring all pairs. An airport rules out only itself and its neighbours,
     so its best ``k`` lie within that many more places at the top of each group's ranking.
     """
     arcs = materialize(graph.arcs(undirected=True).where(F.col("src") != F.col("dst")))
     peers = materialize(_peer_groups(graph, arcs))
-    served = arcs.join(peers, "src").select("group", "dst", "src")
+    served = arcs.join(peers, "src").select("group", "dst", "weight")
     anywhere = graph.nodes().select(F.lit(_EVERYONE).alias("group"), F.col("node").alias("dst"))
     candidates = union_all([served, anywhere]).groupBy("group", "dst")
-    popularity = materialize(candidates.agg(F.count("src").alias("n_served")))
-    rankings = number_rows(popularity, [F.desc("n_served"), "dst"], "place", within=["group"])
+    popularity = materialize(candidates.agg(total("weight").alias("served")))
+    rankings = number_rows(popularity, [F.desc("served"), "dst"], "place", within=["group"])
+    share = F.col("served") / (F.col("group_weight") + _SMOOTHING * _FULL_WEIGHT)
     scores = (
         join_expanded(_places_to_read(peers, k), rankings, ["group", "place"])
         .where(F.col("src") != F.col("dst"))
         .groupBy("src", "dst")
-        .agg(F.max(F.col("n_served") / (F.col("n_peers") + _SMOOTHING)).alias("score"))
+        .agg(F.max(F.col("weight") / _FULL_WEIGHT * share).alias("score"))
         .join(arcs, ["src", "dst"], "left_anti")
     )
     best = first_per_group(scores, ["src"], [F.desc("score"), "dst"], k)
@@ -60,22 +62,26 @@ def predict_new_routes(graph: RouteGraph, hidden: Column, k: int = 5) -> Predict
     offered = recommended.select(*unordered_pair("airport_id", "candidate_id", ("src", "dst"))).distinct()
     outcomes = sought.join(offered.withColumn("found", F.lit(1)), ["src", "dst"], "left")
     score, n_tested = outcomes.agg(F.avg(F.zeroifnull("found")), F.count("*")).first()
-    log.info("Share of hidden pairs found: %s of %d", score, n_tested)
+    report(recommended.sparkSession, "hidden_routes_found", score=score, n_tested=n_tested)
     return Predictions(recommended, score, n_tested)
 
 
 def _peer_groups(graph: RouteGraph, arcs: DataFrame) -> DataFrame:
-    """``src, n_neighbours, group``: one row per connected airport and group that it belongs to."""
-    busiest = first_per_group(arcs, ["src"], [F.desc("multiplicity"), "dst"], _MAIN_NEIGHBOURS)
+    """``src, group, weight, n_neighbours``: one row per connected airport and group that it belongs to."""
+    busiest = F.max("multiplicity").alias("busiest")
+    sizes = materialize(arcs.groupBy("src").agg(F.count("*").alias("n_neighbours"), busiest))
+    feeds = arcs.join(sizes, "src").join(sizes.drop("busiest").toDF("dst", "n_beyond"), "dst")
+    weight = F.ceil(_FULL_WEIGHT * F.col("multiplicity") / F.col("busiest")).alias("weight")
+    by_route = feeds.where("n_neighbours <= n_beyond").select("src", F.xxhash64("dst").alias("group"), weight)
     compatriots = F.when(F.isnotnull("country"), F.xxhash64("country"))
-    by_place = graph.airports.select("airport_id", F.explode(F.array(compatriots, F.lit(_EVERYONE))))
-    memberships = busiest.select("src", F.xxhash64("dst").alias("group")).union(by_place).dropna()
-    return memberships.join(arcs.groupBy("src").agg(F.count("*").alias("n_neighbours")), "src")
+    places = F.explode(F.array(compatriots, F.lit(_EVERYONE)))
+    memberships = by_route.union(graph.airports.select("airport_id", places, F.lit(_FULL_WEIGHT))).dropna()
+    return memberships.join(sizes.drop("busiest"), "src")
 
 
 def _places_to_read(peers: DataFrame, k: int) -> DataFrame:
     """The ``place`` numbers that each member needs from its group's ranking; a hub's are listed page by page."""
-    sizes = peers.groupBy("group").agg(F.count("*").alias("n_peers"))
+    sizes = peers.groupBy("group").agg(F.sum("weight").alias("group_weight"))
     depth, skipped = F.col("n_neighbours") + 1 + k, F.col("page") * PLACES_PER_PAGE
     pages = attach(peers, sizes, ["group"]).withColumn("page", every_shard(shard_count(depth, PLACES_PER_PAGE)))
     places = F.sequence(skipped + 1, F.least(skipped + PLACES_PER_PAGE, depth))

@@ -6,6 +6,8 @@ routes during training, and predicted afterwards to measure the model.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,7 +54,7 @@ def predict_flight_duration(graph: RouteGraph, held_out: Column) -> Predictions:
     edges = _features(graph.triplets(["country"]), usable_weight(), held_out, DURATION_CONTEXTS)
     predicted = back_off(edges, ["route_id"], DURATION_CONTEXTS, median_label)
     columns = ["route_id", "held_out", F.col("prediction").cast("double").alias("predicted_minutes")]
-    return evaluate(predicted, "Median relative error of durations", median_relative_error(), columns)
+    return evaluate(predicted, "duration_error", median_relative_error(), columns)
 
 
 def with_estimated_durations(graph: RouteGraph) -> RouteGraph:
@@ -68,26 +70,31 @@ def predict_equipment(graph: RouteGraph, held_out: Column) -> Predictions:
     edges = _features(graph.triplets(["country"]), F.col("main_type"), held_out, EQUIPMENT_CONTEXTS)
     predicted = back_off(edges, ["route_id"], EQUIPMENT_CONTEXTS, leading_label)
     columns = ["route_id", "held_out", F.col("prediction").alias("predicted_type")]
-    return evaluate(predicted, "Accuracy of aircraft types", accuracy(), columns)
+    return evaluate(predicted, "equipment_accuracy", accuracy(), columns)
 
 
 def reattribute_route_airlines(graph: RouteGraph, held_out: Column) -> Predictions:
     """Propose another airline for the routes that seem linked to the wrong one, scored by accuracy.
 
-    A route is doubtful if it does not touch its airline's country and hardly any of that airline's
-    routes do. The model learns from the other airlines' home routes who flies which aircraft where.
-    Every context fixes the countries at both ends, so a proposed airline is based at one of them.
-    ``proposed_airline_id`` is null where no trusted airline flies anything comparable.
+    A route is doubtful if its airline is missing or unknown, or if it does not touch its airline's country
+    and hardly any of that airline's routes do. Countries are compared without case. The model learns from
+    the other airlines' home routes who flies which aircraft where. It is scored on those ``held_out``, and
+    then trained on all. Every context fixes the countries at both ends, so a proposed airline is based at
+    one of them. ``proposed_airline_id`` is null where no trusted airline flies anything comparable.
     """
-    airlines = materialize(suspect_airline_links(graph).select("airline_id", "country", "suspect"))
+    nodes = {name: graph.tables()[name].withColumn("country", F.upper("country")) for name in ("airports", "airlines")}
+    graph = replace(graph, **nodes)
+    verdicts = suspect_airline_links(graph).select("airline_id", "suspect")
+    airlines = materialize(graph.airlines.join(verdicts, "airline_id", "left").fillna({"suspect": False}))
     at_home = F.col("country").isin(F.col("dep_country"), F.col("arr_country")).eqNullSafe(True)
-    trusted_or_doubtful = graph.triplets(["country"]).join(airlines, "airline_id").where(F.col("suspect") != at_home)
-    label = F.when(at_home, F.col("airline_id"))
-    edges = _features(trusted_or_doubtful, label, held_out & at_home, (*AIRLINE_CONTEXTS, ("airline_id",)))
-    predicted = back_off(edges, ["route_id", "airline_id"], AIRLINE_CONTEXTS, leading_label)
-    columns = ["route_id", "airline_id", F.col("prediction").alias("proposed_airline_id"), "confidence", "held_out"]
-    scored = evaluate(predicted, "Accuracy of airlines", accuracy(), columns)
-    return Predictions(scored.rows.where(~F.col("held_out")).drop("held_out"), scored.score, scored.n_tested)
+    linked = graph.triplets(["country"]).join(airlines, "airline_id", "left").fillna({"suspect": True})
+    trusted_or_doubtful, label = linked.where(F.col("suspect") != at_home), F.when(at_home, F.col("airline_id"))
+    edges = materialize(_features(trusted_or_doubtful, label, held_out, (*AIRLINE_CONTEXTS, ("airline_id",))))
+
+    tested = back_off(edges.where(F.isnotnull("label")), ["route_id"], AIRLINE_CONTEXTS, leading_label)
+    final = back_off(edges.withColumn("held_out", F.lit(False)), ["route_id"], AIRLINE_CONTEXTS, leading_label)
+    proposals = final.select("route_id", "airline_id", F.col("prediction").alias("proposed_airline_id"), "confidence")
+    return replace(evaluate(tested, "airline_accuracy", accuracy(), ["route_id"]), rows=proposals)
 
 
 def _features(edges: DataFrame, label: Column, held_out: Column, contexts: Contexts) -> DataFrame:

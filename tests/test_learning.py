@@ -1,5 +1,6 @@
 """The models are accurate on held-out rows, and never see their values."""
 
+import re
 from collections import defaultdict
 from dataclasses import replace
 from statistics import mean, median
@@ -7,7 +8,9 @@ from statistics import mean, median
 import pytest
 from pyspark.sql import functions as F
 
+from routegraph.core.reshaping import literal_table
 from routegraph.learning import airports, links, routes
+from routegraph.learning.backoff import back_off, median_label
 from routegraph.queries import predictions
 from routegraph.sources.tables import read_graph
 from tests.support.brute_force import Network
@@ -46,6 +49,17 @@ def test_durations_are_close(spark, data_dirs):
     errors = [abs(found - true) / true for found, true in held_out_pairs(result.rows, durations(data_dirs["medium"]))]
     assert median(errors) < 0.08
     assert (result.score, result.n_tested) == (pytest.approx(median(errors), abs=0.001), len(errors))
+    assert_rows(spark.table("duration_error_report"), [("score", result.score), ("n_tested", len(errors))])
+
+
+def test_rows_without_any_known_context_get_the_general_answer_without_meeting_on_one_key(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = [(0, "a", 10), (1, "b", 20), (2, "b", 20), (3, "a", None), *((key, None, None) for key in range(4, 3000))]
+    table = literal_table(spark, rows, "id bigint, kind string, label int").withColumn("held_out", F.lit(False))
+    predicted = back_off(table, ["id"], [["kind"], []], median_label).select("id", "prediction")
+    assert_rows(predicted, [(3, 10), *((key, 20) for key in range(4, 3000))])
+    plan = predicted._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"Exchange hashpartitioning\(context.*\n.*Filter \(isnotnull\(context#\w+\) AND NOT", plan)
 
 
 @pytest.mark.parametrize(
@@ -120,11 +134,33 @@ def test_misattributed_routes_return_to_the_airline_with_their_aircraft(spark):
     assert (result.score, result.n_tested) == (1.0, 1)
 
 
+def test_reattribution_ignores_case_covers_unknown_airlines_and_learns_from_held_out_routes(spark):
+    places = [(1, "A", None, "Xland"), (2, "B", None, "Xland")]
+    flown = [(10, 1, 2, "Jet"), (11, 1, 2, "Prop"), (None, 2, 1, "Prop"), (99, 1, 2, "Jet")]
+    carriers = [(10, "Jets", "XLAND"), (11, "Props", "Xland")]
+    graph = make_graph(spark, places, [(key, *route) for key, route in enumerate(flown)], carriers)
+    result = routes.reattribute_route_airlines(graph, F.col("route_id") == 1)
+    assert_rows(result.rows.drop("confidence"), [(2, None, 11), (3, 99, 10)])
+    assert (result.score, result.n_tested) == (0.0, 1)
+
+
+def test_planted_wrong_links_are_mostly_recovered(spark, data_dirs):
+    graph, country = read_graph(spark, data_dirs["medium"]), countries(data_dirs["medium"])
+    home = {airline[0]: airline[2] for airline in read_rows(data_dirs["medium"], "airlines")}
+    edges = [route for route in edges_of(data_dirs["medium"]) if route[0] % 10 == 3 and home.get(route[1])]
+    truth = {route[0]: route[1] for route in edges if home[route[1]] in (country[route[2]], country[route[3]])}
+    wrong = F.when(F.col("route_id") % 10 == 3, -1).otherwise(F.col("airline_id"))
+    planted = graph.with_routes(graph.routes.withColumn("airline_id", wrong))
+    result = routes.reattribute_route_airlines(planted, F.lit(False))
+    proposed = {row.route_id: row.proposed_airline_id for row in result.rows.collect()}
+    assert mean(proposed[key] == airline for key, airline in truth.items()) > 0.7
+
+
 @pytest.mark.parametrize("tables", ["medium", "odd", "empty"])
 def test_proposed_airlines_are_based_where_the_route_is(answer, data_dirs, tables):
-    country = countries(data_dirs[tables])
-    ends = {route[0]: {country[route[2]], country[route[3]]} for route in edges_of(data_dirs[tables])}
-    home = {airline[0]: airline[2] for airline in read_rows(data_dirs[tables], "airlines")}
+    country = {key: name and name.upper() for key, name in countries(data_dirs[tables]).items()}
+    ends = {route[0]: {country[route[2]], country[route[3]]} - {None} for route in edges_of(data_dirs[tables])}
+    home = {airline[0]: airline[2] and airline[2].upper() for airline in read_rows(data_dirs[tables], "airlines")}
     for row in answer(predictions.reattribute_route_airlines, tables).collect():
-        assert home[row.airline_id] not in ends[row.route_id]
+        assert home.get(row.airline_id) not in ends[row.route_id]
         assert row.proposed_airline_id is None or home[row.proposed_airline_id] in ends[row.route_id]
