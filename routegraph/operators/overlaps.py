@@ -3,7 +3,7 @@
 An airline's *network* is the set of unordered airport pairs it serves, and a pair's *crowd* is the
 number of airlines that serve it. In a small crowd an airline meets a bounded number of others, so that
 work is linear in the routes. Matching the members of a large crowd would be quadratic; those pairs are
-only looked up for airlines that have met elsewhere, ruled out by a bound, or compared by cohort.
+only looked up for airlines that have met elsewhere, ruled out by a bound, or counted as bitmaps.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from routegraph.core.ordering import first_per_group, number_rows
 from routegraph.core.reshaping import union_all
 from routegraph.core.scratch import materialize, stage
 from routegraph.core.skew import attach, every_shard, join_expanded, one_shard, shard_count, spread, with_total
@@ -68,7 +69,7 @@ class Networks:
         listed = [both_ways.alias("airline", "competitor_id"), "shared_routes"]
         if self.crowded is None:
             return self._meetings().select(*listed, F.lit(1).alias("n_competitors"))
-        # Airlines that share a crowded pair are counted through their cohorts.
+        # Airlines that share a crowded pair are counted through bitmaps.
         uncounted = F.isnull("in_crowds").cast("int").alias("n_competitors")
         return self._complete(self._meetings()).select(*listed, uncounted).unionByName(_cohort_rivals(self.crowded))
 
@@ -134,24 +135,69 @@ def _cohort_rivals(crowded: DataFrame) -> DataFrame:
     """
     members = materialize(_cohort_members(crowded))
     deputy = F.min(F.nullif("airline_id", "head")).alias("deputy")
-    cohorts = materialize(members.groupBy("head").agg(F.count("*").alias("n_members"), deputy))
-    inside = members.join(cohorts.where(F.col("n_members") > 1), "head").select(
-        _airline("airline"),
-        F.coalesce(F.nullif("head", "airline_id"), "deputy").alias("competitor_id"),
-        F.col("n_pairs").alias("shared_routes"),
-        (F.col("n_members") - 1).alias("n_competitors"),
-    )
-    served = materialize(crowded.withColumnRenamed("airline_id", "head").join(cohorts, "head"))
-    rivals = served.select(*PAIR, "crowd", F.col("head").alias("rival"), "n_members")
-    outside = (
-        _match_in_shards(served.select(*PAIR, "crowd", "head"), rivals, "rival")
-        .where(F.col("head") != F.col("rival"))
-        .groupBy("head", "rival", "n_members")
-        .agg(F.count("*").alias("shared_routes"))
-        .groupBy("head", "shared_routes")
-        .agg(F.min("rival").alias("competitor_id"), F.sum("n_members").alias("n_competitors"))
+    cohorts = materialize(members.groupBy("head", "n_pairs").agg(deputy))
+    served = materialize(crowded.withColumnRenamed("airline_id", "head").join(cohorts, "head").drop("size", "deputy"))
+    per_cohort = cohorts.drop("n_pairs").join(_count_met(crowded, members, served), "head")
+    known = attach(members, per_cohort.join(_closest_heads(served), "head", "left"), ["head"])
+
+    def rival(competitor: Column, shared: str, n_competitors: Column) -> Column:
+        names = {"competitor_id": competitor, "shared_routes": F.col(shared), "n_competitors": n_competitors}
+        return F.struct(*[value.alias(name) for name, value in names.items()])
+
+    # A crowded pair has other airlines, so one of the two rivals exists, and carries the whole count.
+    mate, n_others = F.coalesce(F.nullif("head", "airline_id"), "deputy"), F.col("n_met") - 1
+    outside = rival(F.col("rival"), "shared", F.when(F.isnull(mate), n_others).otherwise(0))
+    both = known.select(_airline("airline"), F.inline(F.array(rival(mate, "n_pairs", n_others), outside)))
+    return both.where(F.isnotnull("competitor_id"))
+
+
+def _count_met(crowded: DataFrame, members: DataFrame, served: DataFrame) -> DataFrame:
+    """``head, n_met``: the airlines on any of its pairs, by uniting bitmaps that each stand for 32,768 airlines."""
+    numbers = number_rows(members.select("airline_id"), ["airline_id"], "number")
+    shards = crowded.join(numbers, "airline_id").groupBy(*PAIR, F.bitmap_bucket_number("number").alias("shard"))
+    bitmaps = shards.agg(F.bitmap_construct_agg(F.bitmap_bit_position("number")).alias("bitmap"))
+    united = attach(served, bitmaps, PAIR).groupBy("head", "shard").agg(F.bitmap_or_agg("bitmap").alias("bitmap"))
+    return united.groupBy("head").agg(F.sum(F.bitmap_count("bitmap")).alias("n_met"))
+
+
+def _closest_heads(served: DataFrame) -> DataFrame:
+    """``head, rival, shared``: the other head that shares most with each, the lowest if several.
+
+    A head first meets only the lowest other one on each of its pairs. A rival that shares more than the best of
+    these must turn up while more pairs than that are ``left``, going from the least crowded to the most. With just
+    as many left, only a lower id can still win. So a head never looks through its most crowded pair.
+    """
+    rivals = served.select(*PAIR, "crowd", F.col("head").alias("rival"), F.col("n_pairs").alias("rival_pairs"))
+    firsts = materialize(first_per_group(rivals.drop("crowd"), PAIR, ["rival"], 2).drop("position"))
+    others = served.join(firsts, PAIR).where(F.col("head") != F.col("rival")).groupBy(*served.columns)
+    seen = materialize(others.agg(F.min("rival").alias("rival"), F.min_by("rival_pairs", "rival").alias("rival_pairs")))
+    so_far = materialize(_best_of(seen, served))
+
+    ordered = number_rows(seen.withColumnRenamed("rival", "lowest"), [F.desc("crowd"), *PAIR], "left", within=["head"])
+    left, shared = F.col("left"), F.col("shared")
+    open_pairs = ordered.join(so_far.withColumnRenamed("rival", "best"), "head").where(
+        (left > shared) | ((left == shared) & (F.col("lowest") < F.col("best")))
     )
-    return inside.unionByName(attach(members.select("head", _airline("airline")), outside, ["head"]).drop("head"))
+    searches = open_pairs.select(*PAIR, "crowd", "head", "n_pairs", "best", "shared", "left")
+    at_most = F.least("left", "rival_pairs")
+    could_win = (at_most > shared) | ((at_most == shared) & (F.col("rival") < F.col("best")))
+    contenders = _match_in_shards(searches, rivals, "rival").where((F.col("head") != F.col("rival")) & could_win)
+    return _most_shared(so_far.union(_best_of(contenders, served)))
+
+
+def _best_of(met: DataFrame, served: DataFrame) -> DataFrame:
+    """Each head's best among the rivals it has met, by looking up the smaller one's pairs in the larger's."""
+    smaller = F.col("n_pairs") <= F.col("rival_pairs")
+    sides = [F.when(is_head, F.col("head")).otherwise(F.col("rival")) for is_head in (smaller, ~smaller)]
+    couples = met.select("head", "rival", *sides).toDF("head", "rival", "smaller", "larger").distinct()
+    own = spread(couples, "head", "rival").join(served.select(F.col("head").alias("smaller"), *PAIR), "smaller")
+    common = own.join(served.select(F.col("head").alias("larger"), *PAIR), ["larger", *PAIR], "left_semi")
+    return _most_shared(common.groupBy("head", "rival").agg(F.count("*").alias("shared")))
+
+
+def _most_shared(overlaps: DataFrame) -> DataFrame:
+    best = F.min_by("rival", F.struct(-F.col("shared"), "rival"))
+    return overlaps.groupBy("head").agg(best.alias("rival"), F.max("shared").alias("shared"))
 
 
 def _cohort_members(crowded: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from routegraph.core.reshaping import union_all
 from routegraph.core.scratch import materialize, stage
 from routegraph.core.skew import every_shard, join_expanded, one_shard, shard_count, spread
 
@@ -15,6 +16,7 @@ SMALL_GROUP = 32
 _GRAM = 3
 _RARE_GRAM_ENTRIES = 32
 _ENTRIES_PER_SHARD = 256
+_BAND_GROWTH = 4
 
 
 def near_duplicate_names(records: DataFrame, columns: Sequence[str] = ("dep_name", "arr_name")) -> DataFrame:
@@ -76,6 +78,10 @@ def closest_spellings(
     compared = compared.select(*group, "text", "entry_id", F.levenshtein("text", "entry").alias("distance"))
     if asked.metrics["n_crowded"]:
         compared = compared.unionByName(_search_index(asked.rows.where("crowded").drop("crowded"), spellings, group))
+    return _closest(compared, group)
+
+
+def _closest(compared: DataFrame, group: list[str]) -> DataFrame:
     closest = compared.groupBy(*group, "text").agg(F.min(F.struct("distance", "entry_id")).alias("best"))
     return closest.select(*group, "text", "best.entry_id", "best.distance")
 
@@ -89,14 +95,42 @@ def _search_index(searches: DataFrame, spellings: DataFrame, group: list[str]) -
     grams = materialize(listed.groupBy(*key).agg(F.count("*").alias("n_entries"), F.min("entry_id").alias("first_id")))
     index = listed.join(grams, key)
 
-    shards = shard_count("n_entries", _ENTRIES_PER_SHARD)
     probes = _probes(_bounds(searches, index, group), grams, group).withColumn("letters", _letters("text"))
-    probes = probes.select(*key, "text", "bound", "letters", every_shard(shards).alias("shard"))
-    postings = index.select(*key, "entry", "entry_id", "entry_letters", one_shard("entry_id", shards).alias("shard"))
+    probes, is_empty = materialize(probes), F.col("gram") == ""
+    by_length = _search_lengths(probes.where(is_empty).drop("n_entries"), listed.where(is_empty), group)
+    return union_all([_within_bound(probes.where(~is_empty), index, group, "gram"), *by_length])
+
+
+def _search_lengths(searches: DataFrame, entries: DataFrame, group: list[str]) -> list[DataFrame]:
+    """Search for texts without selective trigrams among the entries of their length, then in ever wider bands.
+
+    A difference in length takes as many edits, so a text's band widens only while it can match its best so far.
+    """
+    key = [*group, "length"]
+    entries = entries.withColumn("length", F.length("entry"))
+    lengths = materialize(entries.groupBy(*key).agg(F.count("*").alias("n_entries")))
+    gap = F.abs(F.col("length") - F.length("text"))
+    found, searched, remaining = [], -1, stage(searches)
+    while remaining.count:
+        width = (searched + 1) * _BAND_GROWTH
+        band = remaining.rows.join(lengths, group).where((gap > searched) & (gap <= F.least("bound", F.lit(width))))
+        found.append(materialize(_closest(_within_bound(band, entries.join(lengths, key), group, "length"), group)))
+        compared = remaining.rows.join(found[-1], [*group, "text"], "left")
+        tightened = compared.withColumn("bound", F.least("bound", "distance"))
+        searched, remaining = width, stage(tightened.where(F.col("bound") > width).select(*searches.columns))
+    return found
+
+
+def _within_bound(probes: DataFrame, index: DataFrame, group: list[str], by: str) -> DataFrame:
+    """The entries that agree with a probe on its group and on ``by``, and lie within its bound."""
+    key, shards = [*group, by, "shard"], shard_count("n_entries", _ENTRIES_PER_SHARD)
+    probes = probes.withColumn("shard", every_shard(shards)).select(*key, "text", "bound", "letters")
+    dealt = index.withColumn("shard", one_shard("entry_id", shards))
+    postings = dealt.select(*key, "entry", "entry_id", "entry_letters")
     # Exploding a one-element array keeps the last filter from computing each distance a second time.
     distance = F.explode(F.array(F.expr("levenshtein(text, entry, bound)"))).alias("distance")
     return (
-        join_expanded(spread(probes, *key, "shard"), postings, [*key, "shard"])
+        join_expanded(spread(probes, *key), postings, key)
         .where(_fewest_edits(F.col("letters"), F.col("entry_letters")) <= F.col("bound"))
         .select(*group, "text", "entry_id", distance)
         .where(F.col("distance") >= 0)
@@ -115,7 +149,7 @@ def _probes(bounds: DataFrame, grams: DataFrame, group: list[str]) -> DataFrame:
     """The trigrams to look up so that no entry within a text's bound is missed.
 
     That many edits leave one of any ``bound + 1`` disjoint trigrams intact, so the rarest ones will do.
-    If they are too few or too common, the text looks up the empty trigram, which every entry holds.
+    If they are too few or too common, the text gets the empty trigram, and is searched by length.
     """
     # These windows see the trigrams of one text.
     own_grams = Window.partitionBy(*group, "text")

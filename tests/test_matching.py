@@ -57,6 +57,15 @@ def test_one_pair_served_by_very_many_airlines_is_not_expanded(spark):
     assert_rows(competition.closest_competitor(graph), [(key, int(key == 0), 1, 1, 1.0, n - 1) for key in range(n)])
 
 
+def test_very_many_cohorts_on_one_hot_pair_are_not_paired_up(spark):
+    n = 36_000
+    services = [service for key in range(n) for service in ((key, 0, 1), (key, 0, 2 + key // 3))]
+    airports, airlines = [(key, "Field") for key in range(2 + n // 3)], [(key, "Line") for key in range(n)]
+    graph = make_graph(spark, airports, [(key, *service) for key, service in enumerate(services)], airlines)
+    expected = [(key, key - key % 3 + (key % 3 == 0), 2, 2, 1.0, n - 1) for key in range(n)]
+    assert_rows(competition.closest_competitor(graph, small_crowd=2), expected)
+
+
 def test_near_duplicates_are_all_pairs_within_one_edit(spark):
     rng = random.Random(12)
     names = sorted({"".join(rng.choices("abAéÉİ\U0001f6eb", k=rng.randint(1, 4))) for _ in range(200)})
