@@ -7,33 +7,67 @@ replacing output never deletes anything::
     output/000000000007-3f9c1a2b/_COMMITTED
     output/000000000007-3f9c1a2b/routes/          replaces the table
     output/000000000008-77d0e4c5/routes.added/    adds to it
+    output/_LATEST                                names the newest subfolder, for readers outside Spark
+
+An upserted table is split by a hash of its first key column, and each bucket follows these rules on its own::
+
+    output/000000000009-5b21c7d8/degrees.keyed/bucket=3of8/
+    output/000000000009-5b21c7d8/degrees.keyed/bucket=5of8.added/
 """
 
 from __future__ import annotations
 
 import re
 import uuid
+from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 from functools import partial
+from itertools import zip_longest
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from routegraph.core.concurrency import run_together
-from routegraph.core.filesystem import create_marker, list_names
+from routegraph.core.filesystem import create_marker, list_names, write_text
 from routegraph.core.reshaping import literal_table, union_all
+from routegraph.core.scratch import materialize
+from routegraph.core.skew import shuffle_width
 from routegraph.sources.csv_tables import read_csv_table, write_csv_table
 
 _MARKER = "_COMMITTED"
+_POINTER = "_LATEST"
 _ADDED = ".added"
+_KEYED = ".keyed"
 _VERSION = re.compile(r"(\d{12})-[0-9a-f]{8}")
 
-# An upserted table is rewritten whole once it has this many pieces, which bounds the cost of reading it.
+# A bucket is rewritten whole once it has this many pieces, which bounds the cost of reading it.
 MAX_PIECES = 12
 
 
+@dataclass(frozen=True)
+class Buckets:
+    """How many buckets an upserted table has, and the folders that make up each, newest first."""
+
+    count: int
+    paths: Mapping[int, list[str]]
+
+    def of(self, key: Sequence[str]) -> Column:
+        """A row's bucket."""
+        return F.pmod(F.xxhash64(key[0]), F.lit(self.count))
+
+    def touched(self, rows: DataFrame, key: Sequence[str]) -> Buckets:
+        """Only the buckets in which some of ``rows`` belong."""
+        found = rows.select(self.of(key)).distinct().collect() if self.paths else []
+        return Buckets(self.count, {bucket: self.paths[bucket] for (bucket,) in found if bucket in self.paths})
+
+    def layers(self) -> list[list[str]]:
+        """The newest folders of all buckets, then the second newest, and so on. No layer has a key twice."""
+        return [list(filter(None, layer)) for layer in zip_longest(*self.paths.values())]
+
+
 class TableStore:
     """The tables in one output folder, as Parquet or as CSV. One job writes to it at a time."""
 
@@ -44,6 +78,7 @@ class TableStore:
         self.folder = folder
         self._csv = csv
         self._schemas = dict(schemas or {})
+        self._committed: dict[str, list[str]] = {}
 
     def last_version(self) -> int | None:
         """The number of the newest committed version, if there is one."""
@@ -62,6 +97,7 @@ class TableStore:
         draft = Draft(self, f"{self.folder}/{number:012d}-{uuid.uuid4().hex[:8]}")
         yield draft
         create_marker(self.spark, f"{draft.folder}/{_MARKER}")
+        write_text(self.spark, f"{self.folder}/{_POINTER}", draft.folder.rpartition("/")[2] + "\n")
 
     def publish(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Replace several tables in one version, and return them as read back."""
@@ -78,6 +114,19 @@ class TableStore:
                 return [*found, f"{folder}/{table}"]
         return found
 
+    def buckets(self, table: str) -> Buckets:
+        """An upserted table's buckets: as many as the session had shuffle partitions when it was first written."""
+        pattern = re.compile(rf"{re.escape(table + _KEYED)}/bucket=(\d+)of(\d+)({re.escape(_ADDED)})?")
+        count, paths, whole = shuffle_width(self.spark), defaultdict(list), set()
+        for _, folder, names in self._versions():
+            for match in filter(None, map(pattern.fullmatch, names)):
+                bucket, count = int(match[1]), int(match[2])
+                if bucket not in whole:
+                    paths[bucket].append(f"{folder}/{match[0]}")
+                if not match[3]:
+                    whole.add(bucket)
+        return Buckets(count, dict(paths))
+
     def superseded(self) -> list[str]:
         """The committed subfolders that no current table uses, for a retention policy to delete."""
         replaced: set[str] = set()
@@ -92,15 +141,17 @@ class TableStore:
     def read(self, table: str, key: Sequence[str] = (), matching: DataFrame | None = None) -> DataFrame:
         """A table's committed rows. A table with a declared schema is empty until it is first written.
 
-        For an upserted table, give its ``key`` to get the newest row of each. ``matching`` holds some
-        of the key's columns, and narrows the table to these values before its pieces are merged.
+        For an upserted table, give its ``key`` to get the newest row of each. ``matching`` holds the first
+        of the key's columns or more, and narrows the table to these values; only their buckets are read.
         """
-        paths = self.paths(table)
-        if not paths and table not in self._schemas:
-            raise FileNotFoundError(f"No committed table {table!r} in {self.folder}")
-        groups = [[path] for path in paths] if key and paths else [paths]
-        pieces = [self.read_folders(table, folders) for folders in groups]
-        return newest_per_key(pieces, key, matching)
+        if key:
+            buckets = self.buckets(table)
+            layers = (buckets if matching is None else buckets.touched(matching, key)).layers()
+        else:
+            layers = [self.paths(table)]
+        if not any(layers) and table not in self._schemas:
+            raise FileNotFoundError(f"No committed rows of the table {table!r} in {self.folder}")
+        return newest_per_key([self.read_folders(table, folders) for folders in layers or [[]]], key, matching)
 
     def read_folders(self, table: str, folders: list[str]) -> DataFrame:
         """Read some pieces of a table in the store's format."""
@@ -122,12 +173,26 @@ class TableStore:
             counted.write.parquet(folder)
         return observation.get["n"]
 
+    def write_buckets(self, table: str, rows: DataFrame, bucket: Column, folder: str) -> None:
+        """Write one piece of each bucket that has rows."""
+        self._schemas[table] = rows.schema
+        rows.withColumn("bucket", bucket).hint("rebalance", "bucket").write.partitionBy("bucket").parquet(folder)
+
     def _versions(self) -> Iterator[tuple[int, str, list[str]]]:
         for name in reversed(list_names(self.spark, self.folder)):
-            if match := _VERSION.fullmatch(name):
-                names = list_names(self.spark, f"{self.folder}/{name}")
-                if _MARKER in names:
-                    yield int(match[1]), f"{self.folder}/{name}", names
+            if (match := _VERSION.fullmatch(name)) and (names := self._contents(f"{self.folder}/{name}")):
+                yield int(match[1]), f"{self.folder}/{name}", names
+
+    def _contents(self, folder: str) -> list[str]:
+        """The tables and buckets of a version; none unless it is committed, after which they never change."""
+        if folder not in self._committed:
+            names = list_names(self.spark, folder)
+            if _MARKER not in names:
+                return []
+            keyed = [name for name in names if name.endswith(_KEYED)]
+            inner = [f"{name}/{entry}" for name in keyed for entry in list_names(self.spark, f"{folder}/{name}")]
+            self._committed[folder] = [*(set(names) - set(keyed)), *(name for name in inner if "/bucket=" in name)]
+        return self._committed[folder]
 
 
 class Draft:
@@ -151,11 +216,17 @@ class Draft:
         return self._write(table, rows, f"{self.folder}/{table}{_ADDED}")
 
     def upsert(self, table: str, rows: DataFrame, key: Sequence[str]) -> None:
-        """Insert or overwrite one row per key, writing only those rows unless a rewrite is due."""
-        if len(self.store.paths(table)) < MAX_PIECES:
-            self.append(table, rows)
-        else:
-            self.replace(table, newest_per_key([rows, self.store.read(table, key)], key))
+        """Insert or overwrite one row per key, writing only those rows, and their buckets if a rewrite is due."""
+        buckets = self.store.buckets(table)
+        full = {bucket: paths for bucket, paths in buckets.paths.items() if len(paths) >= MAX_PIECES}
+        due = Buckets(buckets.count, full)
+        if due.paths:
+            rows = materialize(rows)
+            due = due.touched(rows, key)
+            rows = newest_per_key([rows, *(self.store.read_folders(table, layer) for layer in due.layers())], key)
+        suffix = F.when(buckets.of(key).isin(*due.paths), "").otherwise(_ADDED)
+        name = F.concat(buckets.of(key).cast("string"), F.lit(f"of{buckets.count}"), suffix)
+        self.store.write_buckets(table, rows, name, f"{self.folder}/{table}{_KEYED}")
 
     def _write(self, table: str, rows: DataFrame, folder: str) -> DataFrame:
         self.counts[table] = self.store.write_folder(table, rows, folder)

@@ -6,6 +6,7 @@ streams set no watermark, and their state grows with the routes or changes they
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -16,7 +17,7 @@ from routegraph.functions.routes import utc_date
 from routegraph.graph import RouteGraph
 from routegraph.operators.degrees import MAJOR_HUB_DEGREE, total_degrees, touched_airports
 from routegraph.operators.merging import DELETE, latest_states, route_states
-from routegraph.sources.store import Draft, newest_per_key
+from routegraph.sources.store import Draft
 from routegraph.streaming.runner import StreamJob, add_to_stored, commit_batches, open_store, settle
 
 
@@ -39,34 +40,32 @@ def follow_degrees(
 ) -> StreamJob:
     """Keep every airport's degree and major-hub status in ``degrees``, starting from ``graph``.
 
-    A batch takes its routes' previous ends off the degrees and adds their new ones, so only the
-    airports it touches are rewritten.
+    A batch takes its routes' previous ends off the degrees and adds their new ones. The graph is read
+    once, into bucketed tables; after that a batch reads only the buckets of its own routes and airports.
     """
     ends = ["route_id", "dep_airport_id", "arr_airport_id"]
     states = latest_states(route_states(changes)).select(*ends)
-    store = open_store(changes.sparkSession, output, {"route_ends": states.schema})
+    degrees = "airport_id bigint, degree_before bigint, degree_after bigint, major_hub boolean"
+    store = open_store(changes.sparkSession, output, {"route_ends": states.schema, "degrees": degrees})
     major_hub = (F.col("degree_after") >= hub_degree).alias("major_hub")
     if store.last_version() is None:
         before = total_degrees(graph).toDF("airport_id", "degree_before")
-        store.publish({"degrees": before.withColumn("degree_after", F.col("degree_before")).select("*", major_hub)})
+        unchanged = before.withColumn("degree_after", F.col("degree_before"))
+        with store.commit() as first:
+            first.upsert("route_ends", graph.routes.select(*ends), ["route_id"])
+            first.upsert("degrees", unchanged.select("*", major_hub), ["airport_id"])
 
     def write(batch: DataFrame, draft: Draft) -> None:
         new = settle(batch, store)
-        ids = new.select("route_id")
-        changed_before = store.read("route_ends", ["route_id"], ids)
-        old = newest_per_key([changed_before, graph.routes.select(*ends)], ["route_id"], ids)
-        signed = new.withColumn("sign", F.lit(1)).unionByName(old.withColumn("sign", F.lit(-1)))
-        increments = materialize(
-            graph.with_routes(signed)
-            .edges()
-            .select(touched_airports(), "sign")
-            .dropna()
-            .groupBy("airport_id")
-            .agg(F.lit(0).alias("degree_before"), F.sum("sign").alias("degree_after"))
-        )
+        old = store.read("route_ends", ["route_id"], new.select("route_id"))
+        signed = materialize(new.withColumn("sign", F.lit(1)).unionByName(old.withColumn("sign", F.lit(-1))))
+        # Every airport has a degree, so the touched degrees also tell which ends are airports.
+        stored = materialize(store.read("degrees", ["airport_id"], signed.select(touched_airports()).dropna()))
+        edges = replace(graph.with_routes(signed), airports=stored).edges()
+        shifts = edges.select(touched_airports(), "sign").groupBy("airport_id").agg(F.sum("sign").alias("shift"))
+        totals = stored.join(shifts, "airport_id").withColumn("degree_after", F.col("degree_after") + F.col("shift"))
         draft.upsert("route_ends", new, ["route_id"])
-        totals = add_to_stored(store, "degrees", ["airport_id"], increments)
-        draft.upsert("degrees", totals.select("*", major_hub), ["airport_id"])
+        draft.upsert("degrees", totals.select("airport_id", "degree_before", "degree_after", major_hub), ["airport_id"])
 
     return StreamJob(commit_batches(states, store, write, "update", interval), store, "degrees", ["airport_id"])
 

@@ -7,7 +7,7 @@ from urllib.parse import urlparse
 import pytest
 
 from routegraph.core.reshaping import literal_table
-from routegraph.core.scratch import scratch_scope, shared_folder, stage
+from routegraph.core.scratch import scratch_scope, shared_folder, stage, stage_alone
 from routegraph.schemas import ROUTE_FILE_HEADERS
 from routegraph.sources import store as store_module
 from routegraph.sources.csv_lines import read_lines
@@ -45,7 +45,8 @@ def test_publishing_leaves_other_files_alone(spark, tmp_path):
     assert_rows(first, [(1, "old")])
 
 
-def test_upserts_keep_the_newest_row_and_few_pieces(spark, tmp_path, monkeypatch):
+def test_upserts_keep_the_newest_row_and_few_pieces(spark, tmp_path, monkeypatch, configure):
+    configure({"spark.sql.shuffle.partitions": "1"})
     monkeypatch.setattr(store_module, "MAX_PIECES", 3)
     store, expected = TableStore(spark, str(tmp_path)), {}
     for version in range(6):
@@ -53,12 +54,28 @@ def test_upserts_keep_the_newest_row_and_few_pieces(spark, tmp_path, monkeypatch
         with store.commit() as draft:
             draft.upsert("a", pairs(spark, *rows.items()), ["key"])
         expected |= rows
-        assert len(store.paths("a")) <= 3
+        assert len(store.buckets("a").paths[0]) <= 3
     assert [Path(folder).name[:12] for folder in store.superseded()] == [f"{number:012d}" for number in (2, 1, 0)]
     assert_rows(store.read("a", ["key"]), expected.items())
     assert_rows(store.read("a", ["key"], pairs(spark, (None,), (2,), (7,)).select("key")), [(None, "n5"), (2, "v2")])
 
 
+def test_one_key_reads_and_rewrites_only_its_bucket(spark, tmp_path, monkeypatch, configure):
+    monkeypatch.setattr(store_module, "MAX_PIECES", 2)
+    store, expected = TableStore(spark, str(tmp_path)), {}
+    for width, rows in [(8, dict.fromkeys(range(200), "old")), (2, {7: "new"}), (3, {7: "newer"})]:
+        configure({"spark.sql.shuffle.partitions": str(width)})
+        with store.commit() as draft:
+            draft.upsert("a", pairs(spark, *rows.items()), ["key"])
+        expected |= rows
+    (rewritten,) = Path(draft.folder, "a.keyed").glob("bucket=*")
+    assert rewritten.name.endswith("of8")
+    found = store.read("a", ["key"], pairs(spark, (7,)).select("key"))
+    assert {Path(urlparse(file).path).parent for file in found.inputFiles()} == {rewritten}
+    assert_rows(found, [(7, "newer")])
+    assert_rows(TableStore(spark, str(tmp_path)).read("a", ["key"]), expected.items())
+
+
 def test_csv_keeps_every_value(spark, tmp_path):
     values = [" a ", "\t", "NA", '"', '""', 'a"', "a,b", "a\nb", "a\r\nb", "\r", "\n", "\\", '\\"', "#x", "\x00", "\\N"]
     rows = [(value, value) for value in [*values, chr(0xFEFF), "x" * 100_000, None]]
@@ -76,6 +93,20 @@ def test_intermediate_results_lie_in_the_shared_folder_until_their_scope_ends(sp
     assert not folder.exists()
 
 
+def test_a_result_can_outlive_the_steps_that_led_to_it(spark):
+    steps = []
+
+    def compute():
+        steps.append(stage(pairs(spark, (1, "a"))))
+        return steps[0].rows
+
+    with scratch_scope():
+        result = stage_alone(compute)
+        assert_rows(result.rows, [(1, "a")])
+        assert not Path(urlparse(steps[0].folder.path).path).exists()
+    assert not Path(urlparse(result.folder.path).path).exists()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -66,6 +66,31 @@ def test_batches_restarts_and_crashes_do_not_matter(spark, data_dirs, tmp_path,
         assert_rows(job.store.read("late_changes").select("change_id"), run_sql(data_dirs["odd"], late)[1])
 
 
+@pytest.mark.parametrize(("feed", "most_buckets"), [("degrees", 5), ("conflicts", 2)])
+def test_one_row_reads_only_its_buckets(spark, data_dirs, tmp_path, monkeypatch, configure, feed, most_buckets):
+    configure({"spark.sql.shuffle.partitions": "12"})
+    follow, name, side_inputs, statement = FEEDS[feed]
+    rows, opened = read_rows(data_dirs["small"], name), set()
+    (tmp_path / f"{name}.parquet").mkdir()
+
+    def run(part, some, sides):
+        pq.write_table(arrow_table(name, some), tmp_path / f"{name}.parquet" / f"{part}.parquet")
+        job = follow(stream_table(spark, str(tmp_path), name), *sides, str(tmp_path / "out"))
+        job.query.awaitTermination()
+        return job
+
+    def recording(store, table, folders, read_folders=store_module.TableStore.read_folders):
+        opened.update((table, folder.rpartition("/")[2].removesuffix(".added")) for folder in folders)
+        return read_folders(store, table, folders)
+
+    sides = [read(spark, data_dirs["small"]) for read in side_inputs]
+    run(0, rows[:-1], sides)
+    monkeypatch.setattr(store_module.TableStore, "read_folders", recording)
+    job = run(1, rows[-1:], [read_graph(spark, data_dirs["empty"])] if feed == "degrees" else sides)
+    assert 0 < len(opened) <= most_buckets
+    assert_rows(job.current(), run_sql(data_dirs["small"], statement)[1])
+
+
 def test_csv_files_landing_in_a_folder_are_appended_once(spark, data_dirs, tmp_path, monkeypatch):
     lines = sorted(read_rows(data_dirs["odd"], "route_csv_lines"))
     names = sorted({name for _, name, _ in lines})
