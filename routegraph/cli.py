@@ -46,6 +46,7 @@ _FEEDS = {
     "trip-coverage": (follow_trip_coverage, "trip_requests", [read_graph]),
 }
 _INTERVAL = "keep running and look for input this often, such as '1 minute'"
+_MULTILINE = "allow line breaks inside quoted cells"
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -74,13 +75,13 @@ def _etl(spark: SparkSession, args: Namespace) -> None:
 
 def _import(spark: SparkSession, args: Namespace) -> DataFrame:
     """Import a CSV export into typed graph tables."""
-    return graph_import.run_graph_import(spark, args.export, args.output, args.strict)
+    return graph_import.run_graph_import(spark, args.export, args.output, args.strict, args.multiline)
 
 
 def _import_batches(spark: SparkSession, args: Namespace) -> None:
     """Import a CSV export in batches, continuing where an earlier run stopped."""
-    remaining = graph_import.import_in_batches(spark, args.export, args.output, args.batches, args.stop_after)
-    log.info("%d batches remain", remaining)
+    options = (args.batches, args.stop_after, args.multiline)
+    log.info("%d batches remain", graph_import.import_in_batches(spark, args.export, args.output, *options))
 
 
 def _validate(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -110,7 +111,9 @@ def _communities(spark: SparkSession, args: Namespace) -> DataFrame:
 def _merge_routes(spark: SparkSession, args: Namespace) -> DataFrame:
     """Apply a change feed to a graph's routes, and derive its operates edges anew."""
     changes = spark.read.schema(TABLES["route_changes"]).parquet(args.changes)
-    return updates.run_route_merge(_graph(spark, args).routes, changes, args.output).groupBy("status").count()
+    graph = _graph(spark, args)
+    nodes = {} if args.output == args.graph else {"airports": graph.airports, "airlines": graph.airlines}
+    return updates.run_route_merge(graph.routes, changes, args.output, nodes).groupBy("status").count()
 
 
 def _follow_files(spark: SparkSession, args: Namespace) -> None:
@@ -151,14 +154,16 @@ def _parser() -> argparse.ArgumentParser:
 
     options = command("etl", _etl, "files", "corrections", "output")
     options.add_argument("--vote", choices=VOTES, default="distinct", help="how conflicting places are settled")
-    options.add_argument("--multiline", action="store_true", help="allow line breaks inside quoted cells")
+    options.add_argument("--multiline", action="store_true", help=_MULTILINE)
 
     options = command("import", _import, "export", "output")
     options.add_argument("--strict", action="store_true", help="fail if a node id repeats")
+    options.add_argument("--multiline", action="store_true", help=_MULTILINE)
 
     options = command("import-batches", _import_batches, "export", "output")
     options.add_argument("--batches", type=int, default=16, help="into how many commits the edges are split")
     options.add_argument("--stop-after", type=int, help="end this run after so many batches")
+    options.add_argument("--multiline", action="store_true", help=_MULTILINE)
 
     options = command("validate", _validate, "graph", "output")
     options.add_argument("--strict", action="store_true", help="fail if any check does")

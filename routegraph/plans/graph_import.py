@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from routegraph.core.concurrency import run_together
 from routegraph.core.reshaping import literal_table, union_all
-from routegraph.core.scratch import Staged, materialize, scratch_folder, stage
+from routegraph.core.scratch import Staged, materialize, scratch_folder, scratch_scope, stage
 from routegraph.errors import DataQualityError
 from routegraph.graph import EDGE_TYPES, NODE_LABELS, EdgeType, NodeLabel, RouteGraph
 from routegraph.operators.loading import LOADED, load_edges, load_nodes, loaded_rows, parse_export, require_unique
@@ -24,13 +24,17 @@ log = logging.getLogger(__name__)
 _SUMMARY = "label string, n_records bigint, n_loaded bigint, n_rejected bigint, n_damaged bigint"
 
 
-def run_graph_import(spark: SparkSession, export: str | DataFrame, target: str, strict: bool = False) -> DataFrame:
+@scratch_scope()
+def run_graph_import(
+    spark: SparkSession, export: str | DataFrame, target: str, strict: bool = False, multiline: bool = False
+) -> DataFrame:
     """Import an export folder or line table, replacing any earlier import, and return its summary.
 
     Rejected records and damaged lines go to the table ``quarantine`` with a reason. Nothing is
     published if a written table lacks rows or has too many, or, with ``strict``, if a node id repeats.
+    With ``multiline``, the files of a folder may have line breaks inside quoted cells.
     """
-    parsed = parse_export(_lines(spark, export))
+    parsed = parse_export(_lines(spark, export, multiline))
     checked: dict[NodeLabel | EdgeType, Staged] = check_nodes(parsed, strict)
     nodes = {label: loaded_rows(checked[label].rows, label) for label in NODE_LABELS}
     checked |= _for_each(spark, EDGE_TYPES, lambda kind: _tally(load_edges(parsed[kind.table], kind, nodes), kind))
@@ -49,15 +53,21 @@ def run_graph_import(spark: SparkSession, export: str | DataFrame, target: str,
         return draft.replace("summary", literal_table(spark, summary, _SUMMARY))
 
 
+@scratch_scope()
 def import_in_batches(
-    spark: SparkSession, export: str | DataFrame, target: str, batches: int = 16, stop_after: int | None = None
+    spark: SparkSession,
+    export: str | DataFrame,
+    target: str,
+    batches: int = 16,
+    stop_after: int | None = None,
+    multiline: bool = False,
 ) -> int:
     """Import the nodes, then the edges in separately committed batches. Returns how many are still to do.
 
     Running it again on the same target continues after the last committed batch. ``stop_after`` ends
     a run early, to fit a long import into several maintenance windows.
     """
-    lines = _lines(spark, export)
+    lines = _lines(spark, export, multiline)
     store = TableStore(spark, target, schemas=EXPORT)
     parsed = parse_export(lines)
     fingerprint = lines.agg(F.bit_xor(F.xxhash64("folder", "file_name", "line_id", "line_text"))).first()[0]
@@ -86,13 +96,20 @@ def read_imported_graph(spark: SparkSession, target: str) -> RouteGraph:
     """The graph as far as it has been committed.
 
     Routes have no duration until a change gives them one. Nodes that were loaded without an id stay in
-    the stored tables, but nothing can point to them and they are left out here.
+    the stored tables, but nothing can point to them and they are left out here. The ends of the edges
+    count as checked only until another job, such as a merge, replaces one of the tables.
     """
     store = TableStore(spark, target, schemas=TABLES)
-    if not store.paths("quarantine"):
+    if not all(store.paths(label.table) for label in NODE_LABELS):
         raise FileNotFoundError(f"No graph has been imported into {target}")
     nodes = {label.table: store.read(label.table).dropna(subset=[label.key]) for label in NODE_LABELS}
-    return RouteGraph(**nodes, **{kind.table: store.read(kind.table) for kind in EDGE_TYPES}, ends_checked=True)
+    edges = {kind.table: store.read(kind.table) for kind in EDGE_TYPES}
+
+    def versions(*tables: str) -> set[str]:
+        return {path.rpartition("/")[0] for table in tables for path in store.paths(table)}
+
+    # Only an import writes a quarantine, and it does so in each of its versions.
+    return RouteGraph(**nodes, **edges, ends_checked=versions(*EXPORT) <= versions("quarantine"))
 
 
 def check_nodes(parsed: Mapping[str, DataFrame], strict: bool = False) -> dict[NodeLabel, Staged]:
@@ -108,10 +125,10 @@ def check_nodes(parsed: Mapping[str, DataFrame], strict: bool = False) -> dict[N
     return _for_each(parsed["airports"].sparkSession, NODE_LABELS, check)
 
 
-def _lines(spark: SparkSession, export: str | DataFrame) -> DataFrame:
+def _lines(spark: SparkSession, export: str | DataFrame, multiline: bool) -> DataFrame:
     """The line table of an export: a plain folder, or the newest version published in one."""
     if isinstance(export, str):
-        return read_export_lines(spark, TableStore(spark, export).last_folder() or export)
+        return read_export_lines(spark, TableStore(spark, export).last_folder() or export, multiline)
     return export
 
 

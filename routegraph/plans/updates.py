@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-import logging
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
+from routegraph.core.reports import report
 from routegraph.core.scratch import materialize
 from routegraph.operators.cleaning import PLACE, correct_variants, stack_roles, strip_cells
 from routegraph.operators.loading import require_unique
@@ -15,31 +16,39 @@ from routegraph.operators.normalizing import canonicalize, derive_operates
 from routegraph.operators.registry import add_time_zones
 from routegraph.sources.store import TableStore
 
-log = logging.getLogger(__name__)
-
 
 def run_airport_merge(airports: DataFrame, records: DataFrame, corrections: DataFrame, output: str) -> DataFrame:
-    """Upsert the airports of raw records and publish ``airports``, unless an id would occur twice."""
+    """Upsert the airports of raw records and publish ``airports``, unless an id would occur twice.
+
+    The returned rows also have each airport's ``status``, which describes this run and is not stored.
+    """
     variants = correct_variants(stack_roles(strip_cells(records)), corrections)
     delivered = materialize(canonicalize(variants, ["name"], PLACE))
-    with TableStore(airports.sparkSession, output).commit() as draft:
-        merged = draft.replace("airports", merge_airports(airports, delivered))
-        require_unique(merged, "airport_id", "airports")
+    merged = materialize(merge_airports(airports, delivered))
+    require_unique(merged, "airport_id", "airports")
+    TableStore(airports.sparkSession, output).publish({"airports": merged.drop("status")})
     return merged
 
 
-def run_route_merge(routes: DataFrame, changes: DataFrame, output: str) -> DataFrame:
-    """Apply a change feed, and publish ``routes`` together with the ``operates`` derived from them."""
-    with TableStore(routes.sparkSession, output).commit() as draft:
-        merged = draft.replace("routes", merge_routes(routes, changes))
-        draft.replace("operates", derive_operates(merged))
+def run_route_merge(
+    routes: DataFrame, changes: DataFrame, output: str, nodes: Mapping[str, DataFrame] | None = None
+) -> DataFrame:
+    """Apply a change feed, and publish ``routes`` together with the ``operates`` derived from them.
+
+    Give the ``nodes`` tables too if ``output`` does not hold them yet and is to be read as a graph. The
+    returned rows also have each route's ``status``, which describes this run and is not stored.
+    """
+    merged = materialize(merge_routes(routes, changes))
+    edges = {"routes": merged.drop("status"), "operates": derive_operates(merged)}
+    TableStore(routes.sparkSession, output).publish({**(nodes or {}), **edges})
     return merged
 
 
 def run_time_zone_enrichment(airports: DataFrame, registry: DataFrame, output: str) -> DataFrame:
-    """Publish ``airports`` with a nullable ``time_zone``, and log how many airports got one."""
-    with TableStore(airports.sparkSession, output).commit() as draft:
+    """Publish ``airports`` with a nullable ``time_zone``, and in ``time_zone_report`` how many have and lack one."""
+    spark = airports.sparkSession
+    with TableStore(spark, output).commit() as draft:
         enriched = draft.replace("airports", add_time_zones(airports, registry))
-    counts = property_completeness(enriched, ["time_zone"]).first()
-    log.info("Of %d airports, %d have a time zone and %d lack one", *counts)
+        counts = property_completeness(enriched, ["time_zone"]).first()
+        draft.replace("time_zone_report", report(spark, "time_zone", **counts.asDict()))
     return enriched

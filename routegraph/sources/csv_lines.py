@@ -13,8 +13,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routegraph.core.ordering import number_across_runs, number_rows
+from routegraph.core.ordering import number_across_runs, number_rows, running_totals
 from routegraph.core.scratch import materialize
+from routegraph.errors import DataQualityError
 from routegraph.functions.csv import split_fields, unquote
 from routegraph.functions.text import null_if_in, strip
 from routegraph.schemas import EXPORT, MISSING_VALUE_MARKERS, RECORD_CELLS, ROUTE_FILE_HEADERS
@@ -41,9 +42,26 @@ def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     return number_lines(scan_lines(spark.read.text(path)))
 
 
-def read_export_lines(spark: SparkSession, folder: str) -> DataFrame:
+def read_multiline(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """A line table in which the lines of a record with quoted line breaks are joined, under the first one's number.
+
+    A line continues a record if an odd number of quotes come before it. Spark's own reader would need one task per
+    file for that. A quote that is never closed would swallow the rest of its file, and is refused.
+    """
+    lines = number_lines(scan_lines(spark.read.text(path, lineSep="\n")))
+    quotes, order = F.regexp_count("line_text", F.lit('"')), ["file_name", "line_id"]
+    if unclosed := lines.groupBy("file_name").agg(F.sum(quotes).alias("n")).where(F.col("n") % 2 == 1).first():
+        raise DataQualityError(f"{unclosed.file_name} has a quote that is never closed")
+    counted = materialize(running_totals(lines, order, {"quotes": quotes}))
+    numbered = running_totals(counted, order, {"record": 1 - (F.col("quotes") - quotes) % 2})
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("line_id", "line_text")))["line_text"], "\n")
+    records = numbered.groupBy("file_name", "record").agg(F.min("line_id").alias("line_id"), text.alias("line_text"))
+    return records.select("line_id", "file_name", F.regexp_replace("line_text", r"\r\z", "").alias("line_text"))
+
+
+def read_export_lines(spark: SparkSession, folder: str, multiline: bool = False) -> DataFrame:
     """The line table of a graph export's four subfolders, with the subfolder's name as ``folder``."""
-    lines = read_lines(spark, [f"{folder}/{table}" for table in EXPORT])
+    lines = (read_multiline if multiline else read_lines)(spark, [f"{folder}/{table}" for table in EXPORT])
     return lines.withColumn("folder", F.element_at(F.split("file_name", "/"), -2))
 
 

@@ -3,6 +3,7 @@
 import logging
 from collections import Counter
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,10 +11,12 @@ from pyspark.sql import functions as F
 from routegraph.cli import main
 from routegraph.errors import DataQualityError
 from routegraph.graph import EDGE_TYPES, NODE_LABELS
+from routegraph.operators.degrees import degree_summary
+from routegraph.operators.metadata import graph_counts
 from routegraph.plans import etl, graph_import, updates
 from routegraph.plans.report import ReportParameters, run_network_report
 from routegraph.plans.validation import run_graph_validation
-from routegraph.schemas import ROUTE_FILE_HEADERS
+from routegraph.schemas import ROUTE_FILE_HEADERS, TABLES
 from routegraph.sources.store import Draft, TableStore
 from routegraph.sources.tables import read_graph, read_table
 from tests.support.tables import assert_rows, make_graph, rows_of, table
@@ -37,7 +40,7 @@ def delivery(tmp_path):
 
 def csv_rows(output, name):
     """The data lines of a table's newest CSV files, read without Spark."""
-    files = max(output.glob(f"*/{name}")).glob("*.csv")
+    files = (output / (output / "_LATEST").read_text().strip() / name).glob("*.csv")
     return sorted(line for file in files for line in file.read_text().splitlines()[1:])
 
 
@@ -76,6 +79,7 @@ def test_from_multiline_files_to_rankings_on_the_command_line(spark, tmp_path, d
     published = TableStore(spark, ranked)
     assert_rows(published.read("airport_ranking").drop("name"), [(key, 2, 1, 1.0, 1) for key in (1, 2, 3)])
     assert_rows(published.read("communities"), [(1, 1), (2, 1), (3, 1)])
+    assert_rows(published.read("report"), [("modularity", 0)])
     assert main(["rank", ranked, ranked], spark) == 1
 
 
@@ -149,6 +153,42 @@ def test_batched_import_survives_a_crash_inside_a_batch(spark, data_dirs, tmp_pa
         assert_rows(batched.read(name), rows_of(whole.read(name)))
 
 
+def test_quoted_line_breaks_survive_export_and_import(spark, tmp_path):
+    airports = [(1, "A\nB", 'say "x"\r\n\ny', None), (2, '"\n', "\r", "X")]
+    graph = make_graph(spark, airports, [(1, 1, 1, 2, "J1;\nJ2", None)], [(1, "Ace", "X")], [(1, 1)])
+    folder = etl.export_graph(graph, str(tmp_path / "export"))
+    assert main(["import", str(tmp_path / "export"), str(tmp_path / "graph"), "--multiline"], spark) == 0
+    for name, rows in graph_import.read_imported_graph(spark, str(tmp_path / "graph")).tables().items():
+        assert_rows(rows, rows_of(graph.tables()[name]))
+
+    # A file that is cut off inside a quoted cell on purpose.
+    Path(folder, "airlines", "cut.csv").write_text('airline_id,name,country\r\n2,"Bo')
+    with pytest.raises(DataQualityError, match="cut.csv has a quote"):
+        graph_import.run_graph_import(spark, folder, str(tmp_path / "graph"), multiline=True)
+
+
+@pytest.mark.parametrize("merged_into", ["graph", "elsewhere"])
+def test_ends_are_checked_again_after_a_merge_into_an_imported_graph(spark, data_dirs, tmp_path, merged_into):
+    imported, merged = str(tmp_path / "graph"), str(tmp_path / merged_into)
+    graph_import.run_graph_import(spark, read_table(spark, data_dirs["small"], "graph_csv_lines"), imported)
+    before = graph_import.read_imported_graph(spark, imported)
+    assert before.ends_checked
+    assert main(["merge-routes", imported, f"{data_dirs['small']}/route_changes.parquet", merged], spark) == 0
+    after = graph_import.read_imported_graph(spark, merged)
+    assert degree_summary(after).first().total_airports == before.airports.count()
+    assert_rows(graph_counts(after), rows_of(graph_counts(replace(after, ends_checked=False))))
+    assert after.edges().count() < after.routes.count()
+    assert TableStore(spark, merged).read("routes").columns == TABLES["routes"].names
+
+
+def test_time_zone_coverage_is_published_with_the_airports(spark, tmp_path):
+    airports = table(spark, "airports", [(1, "A", None, "X"), (2, "B", None, "X"), (3, "A")])
+    registry = table(spark, "airport_registry", [(1, "A", None, None, "X", None, None, "UTC+02:00")])
+    updates.run_time_zone_enrichment(airports, registry, str(tmp_path))
+    coverage = [("total", 3), ("has_time_zone", 1), ("missing_time_zone", 2)]
+    assert_rows(TableStore(spark, str(tmp_path)).read("time_zone_report"), coverage)
+
+
 def test_validation_reports_schema_drift(spark, tmp_path):
     graph = make_graph(spark, [(1, "A", "City", "X")], [(1, 1, 1, 1)], [(1, "Ace")], [(1, 1)])
     routes = graph.routes.withColumnRenamed("equipment", "plane")
@@ -182,7 +222,7 @@ def test_merging_a_delivery_again_changes_nothing(spark, data_dirs, tmp_path):
 
     with pytest.raises(DataQualityError, match="airport_id"):
         updates.run_airport_merge(airports.union(airports), *delivered, str(tmp_path))
-    assert_rows(TableStore(spark, str(tmp_path)).read("airports"), rows_of(twice))
+    assert_rows(TableStore(spark, str(tmp_path)).read("airports"), rows_of(twice.drop("status")))
 
 
 def test_merging_changes_again_changes_nothing_and_operates_keeps_in_step(spark, data_dirs, tmp_path):
