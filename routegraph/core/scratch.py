@@ -56,12 +56,15 @@ def scratch_scope() -> Iterator[None]:
 @contextmanager
 def shuffles_freed(spark: SparkSession) -> Iterator[None]:
     """Have Spark drop the shuffle files of each action in a block as it ends, not at some later garbage collection."""
-    before = spark.conf.get(_FREE_SHUFFLES)
-    spark.conf.set(_FREE_SHUFFLES, True)
+    was_off = spark.conf.get(_FREE_SHUFFLES).lower() == "false"
+    if was_off:
+        spark.conf.set(_FREE_SHUFFLES, True)
     try:
         yield
     finally:
-        spark.conf.set(_FREE_SHUFFLES, before)
+        # Only the block that turned it on touches the setting, so overlapping blocks cannot leave it on.
+        if was_off:
+            spark.conf.set(_FREE_SHUFFLES, False)
 
 
 def _new_folder(spark: SparkSession, purpose: str) -> OwnFolder:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from routegraph.core.concurrency import run_together
 from routegraph.core.reshaping import literal_table
-from routegraph.core.scratch import materialize, stage
+from routegraph.core.scratch import materialize, scratch_scope, stage
 from routegraph.errors import DataQualityError
 from routegraph.functions.aggregates import total
 from routegraph.graph import RouteGraph
@@ -77,7 +77,8 @@ def read_route_files(lines: DataFrame, quarantine: str) -> DataFrame:
 
 def records_to_route_scope(records: DataFrame, corrections: DataFrame, output: str) -> DataFrame:
     """Export raw records as a graph, load it from those files and count its domestic and international edges."""
-    normalize_records(records, corrections, output)
+    with scratch_scope():
+        normalize_records(records, corrections, output)
     graph = read_exported_graph(records.sparkSession, output)
     counts = stage(route_scope_counts(graph), total=total("record_count"))
     n_edges = graph.edges().count()
