@@ -10,7 +10,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from routegraph.core.ordering import first_per_group
 from routegraph.llm.columns import keep_where, over_batches, with_fields
 from routegraph.llm.kernels import gru
 
@@ -52,8 +51,10 @@ def train_language_identifier(
     excerpts = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER)).select(
         "lang", draw.alias("draw"), F.substring("text", place + 1, _EXAMPLE_CHARS).alias("excerpt")
     )
-    chosen = first_per_group(excerpts, ["lang"], ["draw"], examples_per_language)
-    examples = chosen.orderBy("position", "lang").limit(max_examples).collect()
+    # Each language's texts are dealt into slots that each keep one, so even a dominant language is spread out.
+    slots = excerpts.groupBy("lang", F.pmod(F.xxhash64("draw"), F.lit(examples_per_language)).alias("slot"))
+    chosen = slots.agg(F.min_by("excerpt", "draw").alias("excerpt"))
+    examples = chosen.orderBy("slot", "lang").limit(max_examples).collect()
     if not examples:
         return LanguageIdentifier((UNDETERMINED,), gru.initial_network(n_units, 1, np.random.default_rng(seed)))
     languages, labels = np.unique([example.lang for example in examples], return_inverse=True)
