@@ -8,24 +8,35 @@ commonest words. Both mixes are compared with those of reference languages by th
 from __future__ import annotations
 
 import math
+import string
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from itertools import accumulate
+from operator import and_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routegraph.core.ordering import first_per_group
-from routegraph.llm.columns import WORD, computed_once, keep_where, other_columns
-
-# Characters are lower-case or caseless letters, white space, one of these classes, or else symbols.
-_SPACE = r"\x20\x09-\x0D"
-_PLAIN = rf"[\p{{Ll}}{_SPACE}\p{{Lo}}\p{{Lm}}\p{{M}}]+"
+from routegraph.core.scratch import materialize
+from routegraph.functions.aggregates import total
+from routegraph.llm.columns import computed_once, keep_where, other_columns
+
+# To the JVM these are ASCII white space and its complement.
+_SPACE, _NOT_SPACE = r"\s", r"\S"
+# Characters are lower-case or caseless letters, white space, one of the marked classes, or else symbols.
+# The commonest are spelt out, since the JVM matches a listed set many times faster than Unicode categories.
+_PLAIN = (f"[ {string.ascii_lowercase}]+", r"[\p{Ll}\s\p{Lo}\p{Lm}\p{M}]+")
 _MARKED_CLASSES = (r"[\p{Lu}\p{Lt}]", r"\p{N}", r"""[.,;:'"()\p{Pd}\p{Pi}\p{Pf}、。，]""", "[!?¡¿！？]")
 _N_CLASSES = len(_MARKED_CLASSES) + 3
 _NOISE_SYMBOL = "[#*$%&|<>]"
 _WINDOW_WORDS = 3
+_SHARE_STEPS = 1000
+_FIT = "struct<lang: string, char_distance: double, word_distance: double>"
 
 
 @dataclass(frozen=True)
@@ -48,32 +59,58 @@ class Reference:
     word_shares: tuple[float, ...]
 
 
+class _CharCounts(NamedTuple):
+    """A text's characters. The ``unusual`` ones are neither plain letters nor white space."""
+
+    total: Column
+    spaces: Column
+    unusual: Column
+    noise: Column
+    marked: list[Column]
+
+    def shares(self) -> list[Column]:
+        letters, symbols = self.total - self.spaces - self.unusual, self.unusual - sum(self.marked)
+        return [F.try_divide(count, self.total) for count in (letters, self.spaces, *self.marked, symbols)]
+
+
 def learn_references(
-    docs: DataFrame, n_words: int = 20, min_words: int = 50, min_documents: int = 3, max_languages: int = 500
+    docs: DataFrame,
+    n_words: int = 20,
+    max_word_length: int = 5,
+    min_length: int = 250,
+    min_documents: int = 3,
+    max_languages: int = 500,
 ) -> list[Reference]:
-    """A reference for each ``lang`` with ``min_documents`` texts of ``min_words``, from all those texts.
+    """A reference for each ``lang`` with ``min_documents`` texts of ``min_length`` characters, from all those texts.
 
-    Character shares are medians over the documents, which junk hardly moves. Texts without a language form
-    one of their own, ``und``. References become part of the plan, so more than ``max_languages`` are refused.
+    Its words are the ``n_words`` commonest of at most ``max_word_length`` characters, which are function words
+    rather than those of a topic. Its character shares are medians over the documents, which junk hardly moves.
+    Texts without a language form one of their own, ``und``. References become part of the plan, so more than
+    ``max_languages`` are refused.
     """
-    texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    texts, words = computed_once(texts, _words())
-    texts = texts.where(F.size(words) >= max(min_words, 1))
-    classed, shares = _with_char_shares(texts, words)
-    # Rounding bounds the number of values that an exact median has to hold.
-    medians = F.array(*[F.median(F.round(shares[index], 3)) for index in range(_N_CLASSES)])
-    languages = classed.groupBy("lang").agg(F.count("*").alias("n_documents"), F.sum(F.size(words)), medians)
-    languages = languages.where(F.col("n_documents") >= min_documents)
-    counts = texts.select("lang", F.explode(words).alias("word")).groupBy("lang", "word").count()
-    commonest = first_per_group(counts, ["lang"], [F.desc("count"), "word"], n_words)
-
-    profiles = languages.orderBy("lang").take(max_languages + 1)
-    if len(profiles) > max_languages:
+    texts = docs.where((F.length("text") >= min_length) & F.col("text").rlike(_NOT_SPACE))
+    texts, pieces = computed_once(texts.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text"), _pieces())
+    texts, char_counts = _with_char_counts(texts, pieces)
+    # One pass tallies words and rounded character shares. The latter go by names with a space, which no word has.
+    shares = [F.round(share * _SHARE_STEPS).cast("int") for share in char_counts.shares()]
+    marks = F.array(*[F.concat_ws(" ", F.lit(number), share) for number, share in enumerate(shares)])
+    is_mark = F.col("item").contains(" ")
+    items = texts.select("lang", F.explode(F.concat(marks, pieces)).alias("item")).where(F.col("item") != "")
+    null_if_long = F.when((F.length("item") <= max_word_length) | is_mark, F.col("item")).alias("item")
+    counts = materialize(items.groupBy("lang", null_if_long).count())
+
+    n_documents = total("count", where=is_mark) / _N_CLASSES
+    n_all_words = total("count", where=~is_mark.eqNullSafe(True))
+    languages = counts.groupBy("lang").agg(n_all_words, (n_documents >= min_documents).alias("enough")).where("enough")
+    sizes = dict(languages.drop("enough").orderBy("lang").take(max_languages + 1))
+    if len(sizes) > max_languages:
         raise ValueError(f"The documents have more than {max_languages} languages.")
-    word_counts = defaultdict(dict)
-    for row in commonest.where(F.col("lang").isin([profile.lang for profile in profiles])).collect():
-        word_counts[row.lang][row.word] = row["count"]
-    return [_reference(lang, total, medians, word_counts[lang]) for lang, _, total, medians in profiles]
+    counts = counts.where(F.col("lang").isin(*sizes))
+    commonest = first_per_group(counts.where(~is_mark), ["lang"], [F.desc("count"), "item"], n_words)
+    tallies = defaultdict(dict)
+    for lang, item, count in counts.where(is_mark).union(commonest.drop("position")).collect():
+        tallies[lang][item] = count
+    return [_reference(lang, size, tallies[lang]) for lang, size in sizes.items()]
 
 
 def assess_quality(docs: DataFrame, references: Sequence[Reference], rules: QualityRules = QualityRules()) -> DataFrame:
@@ -83,32 +120,39 @@ def assess_quality(docs: DataFrame, references: Sequence[Reference], rules: Qual
     - ``n_symbols`` counts ``#*$%&|<>``, and ``n_dup_lines`` the lines with a word that equal an earlier one.
     - ``n_repeat_words`` lie in a window of three words that the text has more than once.
     - ``base_failed`` is set for too few words, or too many repeated ones.
-    - ``char_distance`` and ``word_distance`` are those to ``reference_lang``, the reference that fits best.
-      A tie goes to the language that sorts first. The document's own ``lang`` plays no part.
+    - ``char_distance`` and ``word_distance`` are those to ``reference_lang``, the reference of whose words
+      the text uses most, or the first of several. The document's own ``lang`` plays no part.
 
     A null text has no words. Without words or without references the distances are null, and only
     ``base_failed`` decides. Every row is kept, repeated or not, and other columns pass through unless an
     added one has their name.
     """
-    text = F.coalesce("text", F.lit(""))
-    rows, words = computed_once(docs, _words())
-    rows, char_shares = _with_char_shares(rows, words)
+    all_lines = F.split(F.coalesce("text", F.lit("")), "\n")
+    rows, lines = computed_once(docs, F.filter(all_lines, lambda line: line.rlike(_NOT_SPACE)))
+    rows, n_dup_lines = computed_once(rows, (F.size(lines) - F.size(F.array_distinct(lines))).cast("bigint"))
+    rows, pieces = computed_once(rows, _pieces())
+    rows, char_counts = _with_char_counts(rows, pieces)
+    rows, char_shares = computed_once(rows, F.array(*char_counts.shares()))
+    rows, words = computed_once(rows, F.array_remove(pieces, ""))
     rows, n_repeat_words = _with_repeat_words(rows, words)
-    rows, lines = computed_once(rows, F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)))
-    rows, fit = _with_best_fit(rows, words, char_shares, references, rules)
-    n_words = F.size(words).cast("bigint")
+    rows, n_words = computed_once(rows, F.size(words).cast("bigint"))
+    rows, fit = _with_fit(rows, words, n_words, char_shares, references)
+    n_bins = max((len(reference.word_shares) for reference in references), default=1)
+    like_prose = (fit.char_distance <= _limit(rules.max_char_distance, _N_CLASSES, n_words)) & (
+        fit.word_distance <= _limit(rules.max_word_distance, n_bins, n_words)
+    )
     base_failed = (n_words < rules.min_words) | (100 * n_repeat_words > rules.max_repeat_percent * n_words)
     added = {
         "n_words": n_words,
-        "word_chars": _word_chars(words).cast("bigint"),
-        "n_symbols": _count(text, _NOISE_SYMBOL).cast("bigint"),
-        "n_dup_lines": (F.size(lines) - F.size(F.array_distinct(lines))).cast("bigint"),
+        "word_chars": (char_counts.total - char_counts.spaces).cast("bigint"),
+        "n_symbols": char_counts.noise.cast("bigint"),
+        "n_dup_lines": n_dup_lines,
         "n_repeat_words": n_repeat_words,
         "base_failed": base_failed,
-        "kept": ~base_failed & F.coalesce(fit["strain"] <= 1, F.lit(True)),
-        "reference_lang": fit["lang"],
-        "char_distance": fit["char_distance"],
-        "word_distance": fit["word_distance"],
+        "kept": ~base_failed & F.coalesce(like_prose, F.lit(True)),
+        "reference_lang": fit.lang,
+        "char_distance": fit.char_distance,
+        "word_distance": fit.word_distance,
     }
     return rows.select(*other_columns(docs, added), *[value.alias(name) for name, value in added.items()])
 
@@ -118,33 +162,37 @@ def keep_good(docs: DataFrame, references: Sequence[Reference], rules: QualityRu
     return keep_where(docs, partial(assess_quality, references=references, rules=rules), F.col("kept"))
 
 
-def _reference(lang: str, n_words: int, medians: Sequence[float], counts: dict[str, int]) -> Reference:
-    words = sorted(counts)
-    word_counts = [*map(counts.get, words), n_words - sum(counts.values())]
-    char_shares = tuple(median / (sum(medians) or 1) for median in medians)
-    return Reference(lang, char_shares, tuple(words), tuple(count / n_words for count in word_counts))
-
+def _reference(lang: str, n_words: int, tallies: dict[str, int]) -> Reference:
+    words = sorted(item for item in tallies if " " not in item)
+    word_counts = [tallies[word] for word in words]
+    word_shares = tuple(count / n_words for count in (*word_counts, n_words - sum(word_counts)))
+    medians = []
+    for number in range(_N_CLASSES):
+        up_to = list(accumulate(tallies.get(f"{number} {share}", 0) for share in range(_SHARE_STEPS + 1)))
+        medians.append(bisect_left(up_to, up_to[-1] / 2))
+    return Reference(lang, tuple(median / (sum(medians) or 1) for median in medians), tuple(words), word_shares)
 
-def _words() -> Column:
-    return F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(WORD), 0)
 
-
-def _word_chars(words: Column) -> Column:
-    return F.length(F.array_join(words, ""))
+def _pieces() -> Column:
+    """The text cut at every white space character: its words, and an empty piece wherever there is none."""
+    return F.split(F.coalesce("text", F.lit("")), _SPACE)
 
 
 def _count(text: Column, characters: str) -> Column:
     return F.length(text) - F.length(F.regexp_replace(text, characters + "+", ""))
 
 
-def _with_char_shares(rows: DataFrame, words: Column) -> tuple[DataFrame, Column]:
-    """The share of each class. One pass removes the plain characters, which leaves little for the other passes."""
-    rows, marked = computed_once(rows, F.regexp_replace("text", _PLAIN, ""))
-    lengths = [F.length("text"), _word_chars(words), F.length(marked)]
-    rows, counts = computed_once(rows, F.array(*lengths, *[_count(marked, chars) for chars in _MARKED_CLASSES]))
-    total, in_words, n_marked, *classes = (counts[index] for index in range(len(lengths) + len(_MARKED_CLASSES)))
-    histogram = [in_words - n_marked, total - in_words, *classes, n_marked - sum(classes)]
-    return rows, F.array(*[F.try_divide(count, total) for count in histogram])
+def _with_char_counts(rows: DataFrame, pieces: Column) -> tuple[DataFrame, _CharCounts]:
+    """Count the characters by class. Removing the plain ones first leaves little for the other passes."""
+    unusual = text = F.coalesce("text", F.lit(""))
+    for plain in _PLAIN:
+        unusual = F.regexp_replace(unusual, plain, "")
+    rows, unusual = computed_once(rows, unusual)
+    measures = [F.length(text), F.size(pieces) - 1, F.length(unusual)]
+    measures += [_count(unusual, characters) for characters in (_NOISE_SYMBOL, *_MARKED_CLASSES)]
+    rows, counts = computed_once(rows, F.array(*measures))
+    length, spaces, n_unusual, noise, *marked = (counts[index] for index in range(len(measures)))
+    return rows, _CharCounts(length, spaces, n_unusual, noise, marked)
 
 
 def _with_repeat_words(rows: DataFrame, words: Column) -> tuple[DataFrame, Column]:
@@ -152,74 +200,68 @@ def _with_repeat_words(rows: DataFrame, words: Column) -> tuple[DataFrame, Colum
     n_windows = F.greatest(F.size(words) - _WINDOW_WORDS + 1, F.lit(0))
     parts = {f"word_{shift}": F.slice(words, shift + 1, n_windows) for shift in range(_WINDOW_WORDS)}
     places = F.slice(F.sequence(F.lit(0), n_windows), 1, n_windows).alias("place")
+    # Apart from any lambda, the sort is generated code.
     zipped = F.arrays_zip(*[part.alias(name) for name, part in parts.items()], places)
     rows, windows = computed_once(rows, F.sort_array(zipped))
 
-    def as_before(index: Column) -> Column:
-        same = index > 0
-        for name in reversed(parts):
-            same = same & (F.get(windows, index)[name] == F.get(windows, index - 1)[name])
-        return same
+    def places_if_equal(one: Column, other: Column) -> Column:
+        equal = reduce(and_, (one[name] == other[name] for name in reversed(parts)))
+        return F.when(equal, F.array(*[each.place + shift for each in (one, other) for shift in range(_WINDOW_WORDS)]))
 
-    repeats = F.filter(F.sequence(F.lit(0), F.size(windows)), as_before)
-    starts = F.flatten(F.transform(repeats, lambda index: F.array(windows[index - 1].place, windows[index].place)))
-    covered = F.flatten(F.transform(F.array_distinct(starts), lambda at: F.sequence(at, at + _WINDOW_WORDS - 1)))
-    return computed_once(rows, F.size(F.array_distinct(covered)).cast("bigint"))
+    repeats = F.zip_with(windows, F.slice(windows, 2, F.size(windows)), places_if_equal)
+    return computed_once(rows, F.size(F.array_distinct(F.flatten(F.array_compact(repeats)))).cast("bigint"))
 
 
-def _with_best_fit(
-    rows: DataFrame, words: Column, char_shares: Column, references: Sequence[Reference], rules: QualityRules
+def _with_fit(
+    rows: DataFrame, words: Column, n_words: Column, char_shares: Column, references: Sequence[Reference]
 ) -> tuple[DataFrame, Column]:
-    """The distances to the reference of the least ``strain``, which is the larger ratio of a distance to its limit."""
+    """``lang, char_distance, word_distance`` for the reference of whose words the text uses most."""
     if not references:
-        return rows, F.lit(None).cast("struct<strain: double, lang: string, char_distance: double, word_distance: double>")
+        return rows, F.lit(None).cast(_FIT)
     listed = sorted({word for reference in references for word in reference.words})
     rows, common = computed_once(rows, F.filter(words, lambda word: word.isin(listed)))
-    n_words = F.size(words)
-
-    def entry(word: Column) -> Column:
-        return F.struct(word, (F.size(common) - F.size(F.array_remove(common, word))) / n_words)
-
-    rows, share_of = computed_once(rows, F.map_from_entries(F.transform(F.array_distinct(common), entry)))
-
-    def distances(reference: Column) -> Column:
-        shares = F.transform(reference.words, lambda word: F.coalesce(F.try_element_at(share_of, word), F.lit(0.0)))
-        word_shares = F.array_append(shares, 1 - _total(shares))
-        return F.struct(
-            reference.lang.alias("lang"),
-            _js_distance(char_shares, reference.char_shares).alias("char_distance"),
-            _js_distance(word_shares, reference.word_shares).alias("word_distance"),
-        )
-
-    table = F.array(*[F.struct(*[F.lit(_listed(v)).alias(k) for k, v in vars(each).items()]) for each in references])
-    rows, fits = computed_once(rows, F.when(n_words > 0, F.transform(table, distances)))
-    n_bins = max(len(reference.word_shares) for reference in references)
-    char_limit = _limit(rules.max_char_distance, _N_CLASSES, n_words)
-    word_limit = _limit(rules.max_word_distance, n_bins, n_words)
-
-    def strained(fit: Column) -> Column:
-        strain = F.greatest(fit.char_distance / char_limit, fit.word_distance / word_limit)
-        return F.struct(strain.alias("strain"), *[fit[k].alias(k) for k in ("lang", "char_distance", "word_distance")])
-
-    return computed_once(rows, F.array_min(F.transform(fits, strained)))
-
-
-def _listed(value: object) -> object:
-    return list(value) if isinstance(value, tuple) else value
+    rows, common = computed_once(rows, F.sort_array(common))
+    rows, used = computed_once(rows, F.array_distinct(common))
+    table = F.array(*map(_literal, references))
+    ranks = F.transform(table, lambda each, number: F.array(-F.size(F.array_intersect(each.words, used)), number))
+    rows, chosen = computed_once(rows, F.array_min(ranks)[1])
+    reference = table[chosen]
+
+    # In sorted order, each word lasts until the next one begins.
+    beginnings = F.transform(used, lambda word: F.array_position(common, word))
+    rows, bounds = computed_once(rows, F.array_append(beginnings, F.size(common).cast("bigint") + 1))
+    runs = F.transform(reference.words, lambda word: F.array_position(used, word).cast("int"))
+    counts = F.transform(runs, lambda run: F.when(run > 0, bounds[run] - bounds[run - 1]).otherwise(0))
+    rows, shares = computed_once(rows, F.transform(counts, lambda count: F.try_divide(count, n_words)))
+    fit = F.struct(
+        reference.lang.alias("lang"),
+        _js_distance(char_shares, reference.char_shares).alias("char_distance"),
+        _js_distance(F.array_append(shares, 1 - _sum(shares)), reference.word_shares).alias("word_distance"),
+    )
+    return computed_once(rows, F.when(n_words > 0, fit))
+
+
+def _literal(reference: Reference) -> Column:
+    return F.struct(
+        F.lit(reference.lang).alias("lang"),
+        F.lit(list(reference.char_shares)).alias("char_shares"),
+        F.lit(list(reference.words)).cast("array<string>").alias("words"),
+        F.lit(list(reference.word_shares)).alias("word_shares"),
+    )
 
 
 def _limit(distance: float, n_bins: int, n_draws: Column) -> Column:
     """A limit widened by the divergence that so few draws show by chance alone."""
-    return F.sqrt(distance**2 + (n_bins - 1) / (8 * math.log(2)) / n_draws)
+    return F.sqrt(distance**2 + F.try_divide(F.lit((n_bins - 1) / (8 * math.log(2))), n_draws))
 
 
 def _js_distance(shares: Column, others: Column) -> Column:
     def surprise(share: Column, other: Column) -> Column:
         return F.when(share > 0, share * F.log2(2 * share / (share + F.greatest(other, F.lit(0.0))))).otherwise(0.0)
 
-    divergence = _total(F.zip_with(shares, others, lambda p, q: surprise(p, q) + surprise(q, p))) / 2
+    divergence = _sum(F.zip_with(shares, others, lambda p, q: surprise(p, q) + surprise(q, p))) / 2
     return F.sqrt(F.greatest(divergence, F.lit(0.0)))
 
 
-def _total(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+def _sum(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
