@@ -120,8 +120,8 @@ def assess_quality(docs: DataFrame, references: Sequence[Reference], rules: Qual
     - ``n_symbols`` counts ``#*$%&|<>``, and ``n_dup_lines`` the lines with a word that equal an earlier one.
     - ``n_repeat_words`` lie in a window of three words that the text has more than once.
     - ``base_failed`` is set for too few words, or too many repeated ones.
-    - ``char_distance`` and ``word_distance`` are those to ``reference_lang``, the reference of whose words
-      the text uses most, or the first of several. The document's own ``lang`` plays no part.
+    - ``char_distance`` and ``word_distance`` are those to ``reference_lang``, the reference whose words make up
+      most of the text, or the first of several. The document's own ``lang`` plays no part.
 
     A null text has no words. Without words or without references the distances are null, and only
     ``base_failed`` decides. Every row is kept, repeated or not, and other columns pass through unless an
@@ -215,24 +215,26 @@ def _with_repeat_words(rows: DataFrame, words: Column) -> tuple[DataFrame, Colum
 def _with_fit(
     rows: DataFrame, words: Column, n_words: Column, char_shares: Column, references: Sequence[Reference]
 ) -> tuple[DataFrame, Column]:
-    """``lang, char_distance, word_distance`` for the reference of whose words the text uses most."""
+    """``lang, char_distance, word_distance`` for the reference whose words make up most of the text."""
     if not references:
         return rows, F.lit(None).cast(_FIT)
     listed = sorted({word for reference in references for word in reference.words})
     rows, common = computed_once(rows, F.filter(words, lambda word: word.isin(listed)))
     rows, common = computed_once(rows, F.sort_array(common))
     rows, used = computed_once(rows, F.array_distinct(common))
-    table = F.array(*map(_literal, references))
-    ranks = F.transform(table, lambda each, number: F.array(-F.size(F.array_intersect(each.words, used)), number))
-    rows, chosen = computed_once(rows, F.array_min(ranks)[1])
-    reference = table[chosen]
-
     # In sorted order, each word lasts until the next one begins.
     beginnings = F.transform(used, lambda word: F.array_position(common, word))
     rows, bounds = computed_once(rows, F.array_append(beginnings, F.size(common).cast("bigint") + 1))
-    runs = F.transform(reference.words, lambda word: F.array_position(used, word).cast("int"))
-    counts = F.transform(runs, lambda run: F.when(run > 0, bounds[run] - bounds[run - 1]).otherwise(0))
-    rows, shares = computed_once(rows, F.transform(counts, lambda count: F.try_divide(count, n_words)))
+
+    def counts(wanted: Column) -> Column:
+        runs = F.transform(wanted, lambda word: F.array_position(used, word).cast("int"))
+        return F.transform(runs, lambda run: F.when(run > 0, bounds[run] - bounds[run - 1]).otherwise(0))
+
+    table = F.array(*map(_literal, references))
+    ranks = F.transform(table, lambda each, number: F.array(-_sum(counts(F.array_intersect(each.words, used))), number))
+    rows, chosen = computed_once(rows, F.array_min(ranks)[1].cast("int"))
+    reference = table[chosen]
+    rows, shares = computed_once(rows, F.transform(counts(reference.words), lambda count: F.try_divide(count, n_words)))
     fit = F.struct(
         reference.lang.alias("lang"),
         _js_distance(char_shares, reference.char_shares).alias("char_distance"),

@@ -66,6 +66,11 @@ def test_junk_goes_and_prose_stays_unchanged(spark, references):
     assert_rows(keep_good(docs, references), [(n, text, None, "mine") for n, text in zip([1, 1, None], good)])
 
 
+def test_a_foreign_passage_does_not_change_the_reference(spark, references):
+    docs = documents(spark, [f"{prose(60, 3000, 'south')} {prose(61, 900)}"])
+    assert_rows(assess_quality(docs, references).select("reference_lang", "kept"), [("south", True)])
+
+
 def test_without_references_only_the_guards_decide(spark):
     docs = documents(spark, [prose(1, 80).upper(), "short", None])
     assert learn_references(docs) == learn_references(docs.limit(0)) == []
