@@ -44,7 +44,7 @@ def find_contamination(
         block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == number).distinct().toArrow()
         ids, texts = (column.combine_chunks() for column in block.columns)
         index = per_worker(docs.sparkSession, edits.ItemIndex, ids, texts, error_percent, min_words)
-        matches = over_batches(partial(edits.find_items, index), _MATCHES, "text")
+        matches = over_batches(partial(edits.find_items, index), _MATCHES, F.make_valid_utf8("text"))
         found = with_fields(found, F.struct(F.sort_array(F.concat("matches", matches)).alias("matches")))
     return found.withColumn("contaminated", F.size("matches") > 0)
 
