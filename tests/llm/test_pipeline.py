@@ -4,9 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from routegraph.core.filesystem import list_names
+from routegraph.core import scratch
 from routegraph.core.reshaping import literal_table
-from routegraph.core.scratch import materialize, shared_folder
+from routegraph.core.scratch import materialize
 from routegraph.llm.queries import read_corpus
 from tests.llm.corpus import documents, edited, prose
 from tests.support.tables import assert_rows
@@ -44,11 +44,11 @@ def test_each_stage_drops_only_its_own_cases(spark, folder):
         assert_rows(docs, [(*row, *["mine"] * 6) for row in left])
 
 
-def test_a_run_packs_the_clean_documents_and_keeps_only_its_result(spark, folder):
-    before = len(list_names(spark, shared_folder(spark)))
+def test_a_run_packs_the_clean_documents_and_keeps_only_its_result(spark, folder, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path))
     pieces = corpus_pipeline.run(spark, folder)
     assert_rows(pieces.where("start = 0").select("doc_id"), [row[:1] for row in CLEAN])
-    assert len(list_names(spark, shared_folder(spark))) == before + 1
+    assert len(list(tmp_path.iterdir())) == 1
 
 
 def test_no_documents_give_no_pieces(spark, tmp_path):
