@@ -1,7 +1,7 @@
 """The NumPy steps that run inside tasks, on a share of the work that Spark has dealt out.
 
 These modules travel to the executors by value, so the library need not be installed there. They must
-therefore import nothing else from it.
+therefore import nothing from it but each other.
 """
 
 import sys

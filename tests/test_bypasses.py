@@ -5,10 +5,12 @@ from itertools import combinations
 
 import pytest
 
-from routegraph.algorithms.bypasses import journeys_past, new_route_value, route_relief
+from routegraph.algorithms import level_search
+from routegraph.algorithms.bypasses import Journeys, new_route_value
 from routegraph.algorithms.level_search import SearchSpace
 from routegraph.core.reshaping import literal_table
 from routegraph.queries import structure
+from routegraph.sources.tables import read_graph
 from tests.support import brute_force
 from tests.support.brute_force import Network
 from tests.support.tables import assert_rows, make_graph, plain_tables
@@ -28,10 +30,12 @@ def true_relief(route):
     return round(sum(BEFORE[bridge] - after[bridge] for bridge in BRIDGES), 6)
 
 
-def test_relief_is_the_fall_in_betweenness_once_the_route_exists(spark):
+@pytest.mark.parametrize("nodes_per_part", [level_search.NODES_PER_PART, 7])
+def test_relief_is_the_fall_in_betweenness_once_the_route_exists(spark, monkeypatch, nodes_per_part):
+    monkeypatch.setattr(level_search, "NODES_PER_PART", nodes_per_part)
     anchors = sorted({*BRIDGES, *range(1, 60, 11)})
-    journeys = journeys_past(SearchSpace.of(make_graph(spark, *plain_tables(LINKS)).neighbours()), BRIDGES)
-    found = {row[:2]: row.relief for row in route_relief(journeys, BRIDGES, anchors).collect()}
+    journeys = Journeys.past(SearchSpace.of(make_graph(spark, *plain_tables(LINKS)).neighbours()), BRIDGES)
+    found = {row[:2]: row.relief for row in journeys.route_relief(anchors).collect()}
     for anchor in anchors:
         for partner, hops in brute_force.hops_from([anchor], NETWORK.neighbours).items():
             if hops > 1:
@@ -58,3 +62,21 @@ def test_proposed_routes_are_unserved_and_between_regions(answer, data_dirs, tab
         assert row.airport2_id not in network.neighbours[row.airport1_id]
         assert region[row.airport1_id] != region[row.airport2_id]
         assert 0 < row.relief_share < 1
+
+
+def test_no_route_of_the_supplied_network_beats_a_proposed_one(spark, data_dirs):
+    graph, network = read_graph(spark, data_dirs["medium"]), Network.read(data_dirs["medium"])
+    regions = structure.louvain(spark, data_dirs["medium"])
+    proposals = new_route_value(graph, regions).select("airport1_id", "airport2_id", "relief")
+
+    before, region = brute_force.betweenness(network), dict(regions.collect())
+    bridges = network.ranked(before)[:10]
+    valued = Journeys.past(SearchSpace.of(graph.neighbours()), bridges).route_relief(sorted(network.airports))
+    everyone = valued.where("anchor < partner and relief > 0").collect()
+    between_regions = [tuple(route) for route in everyone if region[route.anchor] != region[route.partner]]
+    best = sorted(between_regions, key=lambda route: (-route[2], route))[:20]
+    assert_rows(proposals, best, ordered=True)
+
+    links = [(node, other) for node in network.airports for other in network.neighbours[node]]
+    after = brute_force.betweenness(Network(*plain_tables([*links, best[0][:2]])))
+    assert best[0][2] == pytest.approx(sum(before[bridge] - after[bridge] for bridge in bridges), abs=1e-5)
