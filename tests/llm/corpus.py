@@ -65,10 +65,22 @@ def documents(spark, texts, ids=None, langs=None, partitions=3):
     return literal_table(spark, rows, "doc_id bigint, text string, lang string").repartition(partitions)
 
 
-def stated(statement, docs):
-    """The rows of a DuckDB statement over ``docs``."""
+def benchmark(spark, items):
+    """``item_id, text`` rows, numbered from 0."""
+    return literal_table(spark, list(enumerate(items)), "item_id bigint, text string")
+
+
+def turns_of(spark, rows):
+    """``conv_id, turn, role, text`` rows."""
+    return literal_table(spark, rows, "conv_id bigint, turn int, role string, text string").repartition(3)
+
+
+def stated(statement, docs=None, **others):
+    """The rows of a DuckDB statement over ``docs`` and other tables."""
     with duckdb.connect() as connection:
-        connection.register("documents", docs.toArrow())
+        for name, rows in {"documents": docs, **others}.items():
+            if rows is not None:
+                connection.register(name, rows.toArrow())
         return connection.sql(statement).fetchall()
 
 
