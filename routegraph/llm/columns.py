@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 T = TypeVar("T")
 
 WORD = r"[^\x20\x09-\x0D]+"
+_ID_BYTES = 8
 
 
 def in_fold(doc_id: str, n_folds: int, fold: int) -> Column:
@@ -60,8 +63,31 @@ def per_worker(spark: SparkSession, build: Callable[..., T], *arguments: object)
 
     A Python worker keeps a broadcast between tasks, and with it this object and whatever it has cached.
     """
+    return _built_from(spark.sparkContext.broadcast({"arguments": arguments}), build)
+
+
+@contextmanager
+def lent_to_workers(spark: SparkSession, build: Callable[..., T], *arguments: object) -> Iterator[Callable[[], T]]:
+    """As :func:`per_worker`, for results that are written within the block. The broadcast is released at its end."""
     shared = spark.sparkContext.broadcast({"arguments": arguments})
+    try:
+        yield _built_from(shared, build)
+    finally:
+        shared.destroy()
+
+
+def item_blocks(items: DataFrame, block_bytes: int) -> Iterator[tuple[pa.Array, pa.Array]]:
+    """The ids and texts of the distinct ``item_id, text`` rows that have a text, about ``block_bytes`` at a time."""
+    items = items.select(F.col("item_id").cast("bigint"), "text").where(F.col("text").isNotNull())
+    n_bytes = items.agg(F.sum(F.octet_length("text") + _ID_BYTES)).first()[0] or 0
+    n_blocks = -(-n_bytes // block_bytes)
+    for number in range(n_blocks):
+        block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == number).distinct().toArrow()
+        if len(block):
+            yield block["item_id"].combine_chunks(), block["text"].combine_chunks()
+
 
+def _built_from(shared: Broadcast, build: Callable[..., T]) -> Callable[[], T]:
     def get() -> T:
         slot = shared.value
         if "built" not in slot:

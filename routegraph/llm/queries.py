@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routegraph.llm import chat, decontamination, jaccard_join, language_id, language_model, licenses, packing, quality
 from routegraph.llm.columns import in_fold
+from routegraph.llm.lexical_search import rank_documents
 from routegraph.llm.token_counts import count_tokens
 from routegraph.llm.tokenizer_files import tokenizer_path
+from routegraph.llm.vector_search import top_inner_products
 from routegraph.sources.tables import table_path
 
 COUNTING_TOKENIZER = "piece_bpe_32k.model"
@@ -85,3 +89,15 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     identifier = language_id.train_language_identifier(docs.where(~held_out))
     predicted = language_id.identify_languages(docs, identifier)
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others of the largest inner product, with components in whole 64ths."""
+    in_steps = F.transform("embedding", lambda x: F.when(F.abs(x) < math.inf, F.floor(64 * x.cast("double"))))
+    vectors = read_corpus(spark, data_dir, "embeddings").select("vec_id", in_steps.alias("embedding"))
+    return top_inner_products(vectors, vectors.where(F.col("vec_id") % 20 == 0).toDF("query_id", "embedding"), k=20)
+
+
+def benchmark_search_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each benchmark item, the 20 documents that match its terms best, which shows reworded leaks too."""
+    return rank_documents(read_corpus(spark, data_dir), read_corpus(spark, data_dir, "benchmark"), k=20)

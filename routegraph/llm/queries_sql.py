@@ -1,4 +1,4 @@
-"""DuckDB statements of the corpus results that SQL can state, by brute force over the view ``documents``."""
+"""DuckDB statements of the corpus results that SQL can state, by brute force over views of the tables."""
 
 _WORDS = r"regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')"
 _LOWER_CASE_WORDS = _WORDS.replace(
@@ -65,3 +65,42 @@ SELECT doc_id, len(words) AS n_words, coalesce(length(array_to_string(words, '')
        n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed
 FROM split LEFT JOIN covered USING (doc_id)
 """
+
+NEAREST_EMBEDDINGS = """
+WITH
+vectors AS (
+    SELECT vec_id, [floor(64 * x::DOUBLE)::BIGINT FOR x IN embedding] AS v FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+),
+scores AS (
+    SELECT q.vec_id AS query_id, c.vec_id,
+           coalesce(list_sum([q.v[i] * c.v[i] FOR i IN range(1, len(q.v) + 1)]), 0)::BIGINT AS score
+    FROM vectors q JOIN vectors c ON q.vec_id <> c.vec_id WHERE q.vec_id % 20 = 0
+)
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INT AS rank, vec_id, score
+FROM scores QUALIFY rank <= 20
+"""
+
+_TERMS = _LOWER_CASE_WORDS.replace(r"\x20\x09-\x0D", r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F")
+
+BENCHMARK_SEARCH_HITS = f"""
+WITH
+occurrences AS (SELECT doc_id, unnest({_TERMS}) AS term FROM documents),
+counts AS (SELECT doc_id, term, count(*) AS tf FROM occurrences GROUP BY ALL),
+totals AS (SELECT count(DISTINCT doc_id) AS n_docs, count(*) AS n_terms FROM occurrences),
+factors AS (
+    SELECT doc_id, 75 + 25 * count(*) * n_docs // n_terms AS m FROM occurrences, totals GROUP BY doc_id, n_docs, n_terms
+),
+weights AS (
+    SELECT term, floor(1000 * ln((2 * n_docs + 2) / (2 * count(*) + 1)))::BIGINT AS w FROM counts, totals
+    GROUP BY term, n_docs
+),
+scores AS (
+    SELECT item_id, doc_id, sum(w * (1000000000 * tf // (1000 * tf + 12 * m)))::BIGINT AS score
+    FROM (SELECT item_id, unnest({_TERMS}) AS term FROM benchmark)
+    JOIN weights USING (term) JOIN counts USING (term) JOIN factors USING (doc_id)
+    GROUP BY ALL
+)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank, doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 20
+"""
