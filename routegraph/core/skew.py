@@ -27,12 +27,23 @@ def with_total(rows: DataFrame, n_rows: int, key: Sequence[str], amount: Column
     return attach(rows, rows.groupBy(*key).agg(F.sum(amount).alias(name)), key)
 
 
-def join_expanded(expanded: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
+def join_expanded(expanded: DataFrame, other: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows that were multiplied by ``explode``, always through a shuffle.
 
     Spark's size estimates ignore the multiplication, so it might broadcast far more than its threshold.
     """
-    return expanded.join(other.hint("merge"), list(key))
+    return expanded.join(other.hint("merge"), list(key), how)
+
+
+def join_salted(rows: DataFrame, table: DataFrame, key: Sequence[str], member: Column | str) -> DataFrame:
+    """Join rows of which any number may share a key to a large table in which few do. Reads ``rows`` twice.
+
+    A key's rows are spread over shards by ``member``, and the table's rows are copied only to the shards that need
+    them. That takes no counts and no adaptive execution, which judges a partition by its bytes and not by its work.
+    """
+    salted = rows.withColumn("_shard", one_shard(member, F.lit(shuffle_width(rows.sparkSession))))
+    needed = join_expanded(salted.select(*key, "_shard").distinct(), table, key)
+    return join_expanded(salted, needed, [*key, "_shard"]).drop("_shard")
 
 
 def spread(rows: DataFrame, *key: Column | str) -> DataFrame:
