@@ -7,9 +7,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from routegraph.core.ordering import number_rows
-from routegraph.core.scratch import stage
+from routegraph.core.ordering import running_totals
+from routegraph.core.scratch import materialize
+from routegraph.core.skew import attach, every_shard, join_expanded
 from routegraph.llm.columns import computed_once
+from routegraph.llm.dialogues import PART_BYTES, split_by_size, turns_in_order
 
 SYSTEM = "system"
 UNNAMED = "unknown"
@@ -29,70 +31,88 @@ class ChatTemplate:
             text = F.replace(text, F.lit(marker), F.lit(marker[0] + _ZERO_WIDTH_SPACE + marker[1:]))
         return text
 
+    def head(self, speaker: Column, is_own: Column) -> Column:
+        """What comes before a turn's text. An own turn is the assistant's, any other the system's or a named user's."""
+        role = F.when(is_own, "assistant").when(speaker == SYSTEM, SYSTEM)
+        return F.concat(F.lit(self.start), role.otherwise(F.concat(F.lit("user name="), speaker)), F.lit("\n"))
+
 
 def rotate_perspectives(
-    turns: DataFrame, speaker: str = "role", template: ChatTemplate = ChatTemplate(), max_turns: int = 512
+    turns: DataFrame, speaker: str = "role", template: ChatTemplate = ChatTemplate(), part_bytes: int = PART_BYTES
 ) -> DataFrame:
     """Render ``conv_id, turn, text`` rows once for each participant that the column ``speaker`` names.
 
     That participant's turns become the assistant's, and all others those of users with their names. Turns of
-    ``system`` stay as they are, and it is no participant. Returns ``conv_id, part, perspective, n_turns,
-    n_participants, text`` and ``loss_spans``: the ``start`` and ``end``, in code points from 0, of each assistant
-    turn's text and end marker. Everything outside those spans is masked.
+    ``system`` stay as they are, and it is no participant. Returns ``conv_id, part, perspective``, the conversation's
+    ``n_turns`` and ``n_participants``, ``offset``, ``text`` and ``loss_spans``: the ``start`` and ``end``, in code
+    points from 0, of each assistant turn's text and end marker. Everything outside those spans is masked.
 
-    A conversation of more than ``max_turns`` is cut into parts of that many, numbered from 0, so no task ever holds
-    a larger group. A part is rendered for those who speak in it; one with only system turns gives no row.
+    Every participant gets the whole conversation. One of more than ``part_bytes`` is only stored in several rows of
+    about that size, whose texts join in the order of ``part``. A text begins at ``offset`` of that whole, and its
+    spans count from the start of the whole too. No turn is cut, however long.
 
     A null text is empty, and a null or blank speaker is ``unknown``. Turns without a number come first, and ties
     go by speaker, then text. A repeated row is a repeated turn. Rows without ``conv_id`` form one conversation.
-    Other columns are ignored.
+    Other columns are ignored. No rows give none, and neither does a conversation of only system turns.
     """
     name = F.nullif(F.trim(F.regexp_replace(F.col(speaker).cast("string"), r"\s+", " ")), F.lit(""))
-    tidy = turns.select(
-        # As a struct, a null id joins like any other.
-        F.struct("conv_id").alias("conversation"),
-        "turn",
-        template.defused(F.coalesce(name, F.lit(UNNAMED))).alias("speaker"),
-        template.defused(F.coalesce("text", F.lit(""))).alias("text"),
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("turn", "speaker", "text")))
-    dialogues = _with_parts(tidy, max_turns).groupBy("conversation", "part").agg(in_order.alias("turns"))
-    dialogues, participants = computed_once(dialogues, F.array_remove(F.array_distinct("turns.speaker"), SYSTEM))
-    views = dialogues.withColumn("perspective", F.explode(participants))
+    name, text = map(template.defused, (F.coalesce(name, F.lit(UNNAMED)), F.coalesce("text", F.lit(""))))
+    dialogues = split_by_size(turns, name, text, part_bytes)
+    views = _whole_views(dialogues.short)
+    if dialogues.long is not None:
+        views = views.unionByName(_views_in_parts(dialogues.long, template))
     views, blocks = computed_once(views, F.transform("turns", lambda turn: _block(turn, template)))
     rendered = F.transform(blocks, lambda block: F.concat(block.head, block.body, F.lit("\n")))
     return views.select(
         "conversation.conv_id",
         "part",
         "perspective",
-        F.size(blocks).alias("n_turns"),
-        F.size(participants).alias("n_participants"),
+        *[F.col(name).cast("bigint") for name in ("n_turns", "n_participants", "offset")],
         F.array_join(rendered, "").alias("text"),
         _loss_spans(blocks).alias("loss_spans"),
     )
 
 
-def _with_parts(turns: DataFrame, max_turns: int) -> DataFrame:
-    """Add ``part``. Only the turns of overlong conversations are numbered, by a distributed sort."""
-    overlong = stage(turns.groupBy("conversation").count().where(F.col("count") > max_turns).drop("count"))
-    whole = turns.withColumn("part", F.lit(0).cast("bigint"))
-    if not overlong.count:
-        return whole
-    long_turns = turns.join(overlong.rows, "conversation", "left_semi")
-    numbered = number_rows(long_turns, ["turn", "speaker", "text"], "number", within=["conversation"])
-    cut = numbered.withColumn("part", F.floor((F.col("number") - 1) / max_turns)).drop("number")
-    return whole.join(overlong.rows, "conversation", "left_anti").unionByName(cut)
+def _whole_views(turns: DataFrame) -> DataFrame:
+    dialogues = turns.groupBy("conversation").agg(turns_in_order())
+    dialogues, participants = computed_once(dialogues, F.array_remove(F.array_distinct("turns.role"), SYSTEM))
+    return dialogues.select(
+        "conversation",
+        "turns",
+        F.explode(participants).alias("perspective"),
+        F.size("turns").alias("n_turns"),
+        F.size(participants).alias("n_participants"),
+        *[F.lit(0).cast("bigint").alias(name) for name in ("part", "offset")],
+    )
+
+
+def _views_in_parts(turns: DataFrame, template: ChatTemplate) -> DataFrame:
+    """Every part for every participant. Its offset is a running total of lengths, found before any text is rendered."""
+    part, view = ["conversation", "part"], ["conversation", "perspective"]
+    as_own, as_other = (F.length(template.head(F.col("role"), F.lit(is_own))) for is_own in (True, False))
+    length = F.sum(as_other + F.length("text") + len(template.end) + 1).alias("length")
+    by_speaker = turns.groupBy(*part, F.col("role").alias("perspective"))
+    shares = materialize(by_speaker.agg(length, F.sum(as_own - as_other).alias("change")))
+
+    n_participants = F.count_distinct(F.nullif("perspective", F.lit(SYSTEM))).alias("n_participants")
+    casts = shares.groupBy("conversation").agg(n_participants, (F.max("part") + 1).alias("n_parts"))
+    participants = attach(shares.where(F.col("perspective") != SYSTEM).select(*view).distinct(), casts, view[:1])
+    wanted = participants.withColumn("part", every_shard(F.col("n_parts"))).drop("n_parts")
+    sized = join_expanded(wanted, shares.groupBy(*part).agg(F.sum("length").alias("length")), part)
+    sized = join_expanded(sized, shares.drop("length"), [*part, "perspective"], "left")
+
+    own_length = F.col("length") + F.zeroifnull("change")
+    lined_up = materialize(running_totals(sized, [*view, "part"], {"through": own_length}))
+    start = F.col("through") - own_length
+    placed = attach(lined_up, lined_up.groupBy(*view).agg(F.min(start).alias("origin")), view)
+    offsets = placed.select(*view, "part", "n_participants", (start - F.col("origin")).alias("offset"))
+    return turns.groupBy(*part).agg(turns_in_order(), F.max("n_turns").alias("n_turns")).join(offsets, part)
 
 
 def _block(turn: Column, template: ChatTemplate) -> Column:
-    own = turn.speaker == F.col("perspective")
-    named_user = F.concat(F.lit("user name="), turn.speaker)
-    role = F.when(own, "assistant").when(turn.speaker == SYSTEM, SYSTEM).otherwise(named_user)
-    return F.struct(
-        F.concat(F.lit(template.start), role, F.lit("\n")).alias("head"),
-        F.concat(turn.text, F.lit(template.end)).alias("body"),
-        own.alias("own"),
-    )
+    own = turn.role == F.col("perspective")
+    body = F.concat(turn.text, F.lit(template.end))
+    return F.struct(template.head(turn.role, own).alias("head"), body.alias("body"), own.alias("own"))
 
 
 def _loss_spans(blocks: Column) -> Column:
@@ -102,5 +122,5 @@ def _loss_spans(blocks: Column) -> Column:
         extended = F.array_append(so_far.spans, F.struct(start.alias("start"), end.alias("end")))
         return F.struct((end + 1).alias("length"), F.when(block.own, extended).otherwise(so_far.spans).alias("spans"))
 
-    no_spans = F.array().cast("array<struct<start: int, end: int>>")
-    return F.aggregate(blocks, F.struct(F.lit(0).alias("length"), no_spans.alias("spans")), advance).spans
+    no_spans = F.array().cast("array<struct<start: bigint, end: bigint>>")
+    return F.aggregate(blocks, F.struct(F.col("offset").alias("length"), no_spans.alias("spans")), advance).spans

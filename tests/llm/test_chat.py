@@ -6,17 +6,12 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from routegraph.core.reshaping import literal_table
 from routegraph.llm import queries
 from routegraph.llm.chat import rotate_perspectives
-from tests.support.tables import assert_rows
+from tests.llm.corpus import turns_of
 
 
-def turns_of(spark, rows):
-    return literal_table(spark, rows, "conv_id bigint, turn int, role string, text string").repartition(3)
-
-
-def views(conv_id, part, turns):
+def views(conv_id, turns):
     participants = {speaker for speaker, _ in turns} - {"system"}
     for me in participants:
         rendered, spans = "", []
@@ -26,24 +21,41 @@ def views(conv_id, part, turns):
             if speaker == me:
                 spans.append((len(rendered), len(rendered + text + "<|im_end|>")))
             rendered += text + "<|im_end|>\n"
-        yield conv_id, part, me, len(turns), len(participants), rendered, spans
+        yield conv_id, me, len(turns), len(participants), rendered, spans
 
 
-def assert_rendered(result, rows, max_turns=512):
-    expected = []
-    for conv_id, own in itertools.groupby(sorted(map(tuple, rows)), lambda row: row[0]):
-        turns = [row[2:] for row in own]
-        for part, start in enumerate(range(0, len(turns), max_turns)):
-            expected += views(conv_id, part, turns[start : start + max_turns])
-    assert_rows(result.orderBy("conv_id", "part", "perspective"), sorted(expected), ordered=True)
+def joined(result):
+    """A tuple per conversation and participant, from all its parts."""
+    rows = result.orderBy("conv_id", "perspective", "part").collect()
+    for view, parts in itertools.groupby(rows, lambda row: (row.conv_id, *row[2:5])):
+        rendered, spans = "", []
+        for part in parts:
+            assert part.offset == len(rendered)
+            rendered, spans = rendered + part.text, spans + part.loss_spans
+        yield *view, rendered, spans
+
 
+def assert_rendered(result, rows):
+    conversations = itertools.groupby(sorted(map(tuple, rows)), lambda row: row[0])
+    expected = [view for conv_id, own in conversations for view in views(conv_id, [row[2:] for row in own])]
+    assert list(joined(result)) == sorted(expected)
 
-@pytest.mark.parametrize("max_turns", [512, 7])
-def test_many_speakers_ties_and_a_conversation_with_a_third_of_all_turns(spark, max_turns):
+
+@pytest.mark.parametrize("part_bytes", [1 << 20, 400])
+def test_many_speakers_ties_and_a_conversation_with_a_third_of_all_turns(spark, part_bytes):
     pick = random.Random(1).choice
     speakers, texts = ["system", "Ana", "Bo", "Çem", "assistant"], ["hi", "", "two\nlines", "🙂 é", "long " * 3000]
     rows = [(pick([0] * 15 + list(range(30))), pick(range(9)), pick(speakers), pick(texts)) for _ in range(240)]
-    assert_rendered(rotate_perspectives(turns_of(spark, rows), max_turns=max_turns), rows, max_turns)
+    assert_rendered(rotate_perspectives(turns_of(spark, rows), part_bytes=part_bytes), rows)
+
+
+def test_long_conversations_are_whole_for_everyone_and_stored_in_bounded_parts(spark):
+    rows = [(n, turn, ("Ana", "Bo")[turn % 2], f"line {turn}") for n in (513, 5000) for turn in range(1, n - 1)]
+    rows += [(n, *turn) for n in (513, 5000) for turn in ((0, "Çem", "only once"), (n - 1, "system", "closing"))]
+    huge = [(1, 0, "Ana", "x" * 3_000_000), (1, 1, "Bo", "why?")]
+    rendered = rotate_perspectives(turns_of(spark, rows + huge), part_bytes=10_000)
+    assert_rendered(rendered, rows + huge)
+    assert rendered.where("conv_id > 1").agg(F.max(F.length("text"))).first()[0] < 10_000
 
 
 def test_the_query_renders_every_conversation(spark, data_dirs):
@@ -60,6 +72,7 @@ def test_a_turn_cannot_pose_as_another(spark):
 def test_nulls_clashing_columns_and_no_rows(spark):
     rows = [(None, 1, " ", "b"), (None, None, None, None), (None, 2, "Ana", "c"), (2, 0, "system", "alone")]
     turns = turns_of(spark, rows).withColumns({"who": F.col("role"), "part": F.lit("x"), "speaker": F.lit(1)})
-    expected = [*views(None, 0, [("unknown", ""), ("unknown", "b")]), *views(None, 1, [("Ana", "c")])]
-    assert_rows(rotate_perspectives(turns, "who", max_turns=2).orderBy("part"), expected, ordered=True)
+    expected = sorted(views(None, [("unknown", ""), ("unknown", "b"), ("Ana", "c")]))
+    for part_bytes in (1 << 20, 50):
+        assert list(joined(rotate_perspectives(turns, "who", part_bytes=part_bytes))) == expected
     assert rotate_perspectives(turns.limit(0), "who").collect() == []
