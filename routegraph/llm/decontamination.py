@@ -2,54 +2,69 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from routegraph.core.scratch import stage
-from routegraph.llm.columns import keep_where, over_batches, per_worker, with_fields
+from routegraph.core.reshaping import union_all
+from routegraph.core.scratch import materialize
+from routegraph.llm.columns import (
+    item_blocks,
+    keep_where,
+    lent_to_workers,
+    other_columns,
+    over_batches,
+    per_worker,
+    with_fields,
+)
 from routegraph.llm.kernels import edits
 
-_MATCHES = "array<struct<item_id: bigint, distance: bigint, end_word: bigint>>"
+_MATCHES = "array<struct<item_id: bigint, distance: bigint, end_word: bigint, n_words: bigint>>"
 
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, error_percent: int = 20, min_words: int = 8, block_bytes: int = 1 << 24
+    docs: DataFrame, benchmark: DataFrame, error_percent: int = 20, block_bytes: int = 1 << 24
 ) -> DataFrame:
     """Add ``matches`` and ``contaminated``: the items of ``benchmark`` (``item_id, text``) that occur in ``text``.
 
-    Texts are compared word by word, without case or punctuation. An item occurs if some passage differs from it
-    by at most ``error_percent`` of its words, rounded down; no such passage is missed. A match has the
-    ``item_id``, the least edit ``distance``, and ``end_word``, where the first passage that near ends. An item of
-    fewer than ``min_words`` words is no evidence of a leak and matches nothing, and neither does a null text.
+    Texts are compared word by word, without case or punctuation; in a script without spaces, each character is a
+    word. An item occurs if some passage differs from it by at most ``error_percent`` of its words, rounded down.
+    Every item is searched, however short, and no such passage is missed. A match has the ``item_id``, the least edit
+    ``distance``, ``end_word``, where the first passage that near ends, and the item's ``n_words`` to weigh it by.
 
-    Documents are not shuffled. Items are broadcast in blocks of about ``block_bytes``, with one pass per block.
+    Items are broadcast in blocks of about ``block_bytes``, with one pass per block. With one block nothing is
+    shuffled. Further blocks store only their matches, under a digest of the text, and these are joined back.
 
-    Every row is kept, repeated or not, and other columns pass through unless an added one has their name.
-    A repeated item counts once; equal texts under different ids match each.
+    A text or item that is null or has no word matches nothing. Every row is kept, repeated or not, and other columns
+    pass through unless an added one has their name. A repeated item counts once; equal texts under different ids
+    match each. Without items all documents are clean, and no documents give no rows.
     """
-    if not 0 <= error_percent < 100 or min_words < 1:
+    if not 0 <= error_percent < 100:
         raise ValueError("An item must keep at least one word to be found by.")
-    items = benchmark.select(F.col("item_id").cast("bigint"), "text").where(F.col("text").isNotNull())
-    n_blocks = (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes + 1
-    found, previous = with_fields(docs, F.struct(F.array().cast(_MATCHES).alias("matches"))), None
-    for number in range(n_blocks):
-        if number:
-            # Finishing each pass keeps a single block in the executors' memory.
-            written = stage(found)
-            if previous:
-                previous.discard()
-            found, previous = written.rows, written
-        block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == number).distinct().toArrow()
-        ids, texts = (column.combine_chunks() for column in block.columns)
-        index = per_worker(docs.sparkSession, edits.ItemIndex, ids, texts, error_percent, min_words)
-        matches = over_batches(partial(edits.find_items, index), _MATCHES, F.make_valid_utf8("text"))
-        found = with_fields(found, F.struct(F.sort_array(F.concat("matches", matches)).alias("matches")))
+    spark, digest, matches = docs.sparkSession, F.sha2("text", 256), F.array().cast(_MATCHES)
+    blocks = item_blocks(benchmark.select("item_id", F.make_valid_utf8("text").alias("text")), block_bytes)
+    if block := next(blocks, None):
+        matches = _matches(per_worker(spark, edits.ItemIndex, *block, error_percent))
+    stored = []
+    for block in blocks:
+        with lent_to_workers(spark, edits.ItemIndex, *block, error_percent) as index:
+            stored.append(materialize(docs.select(digest.alias("digest"), F.explode(_matches(index)).alias("match"))))
+    if stored:
+        by_text = union_all(stored).groupBy("digest").agg(F.collect_set("match").alias("found"))
+        further = materialize(by_text.select(F.struct("digest", "found").alias("matches")))
+        docs = docs.select(*other_columns(docs, ["matches"])).join(further, digest == F.col("matches.digest"), "left")
+        matches = F.concat(matches, F.coalesce("matches.found", F.array()))
+    found = with_fields(docs, F.struct(F.sort_array(matches).alias("matches")))
     return found.withColumn("contaminated", F.size("matches") > 0)
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, error_percent: int = 20, min_words: int = 8) -> DataFrame:
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, error_percent: int = 20) -> DataFrame:
     """The unchanged rows in which no item occurs."""
-    judge = partial(find_contamination, benchmark=benchmark, error_percent=error_percent, min_words=min_words)
+    judge = partial(find_contamination, benchmark=benchmark, error_percent=error_percent)
     return keep_where(docs, judge, ~F.col("contaminated"))
+
+
+def _matches(index: Callable[[], edits.ItemIndex]) -> Column:
+    return over_batches(partial(edits.find_items, index), _MATCHES, F.make_valid_utf8("text"))

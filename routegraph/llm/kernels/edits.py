@@ -2,134 +2,178 @@
 
 An item that may differ in ``k`` words is cut into ``k + 1`` pieces. Each edit spoils at most one of them, so
 wherever the item occurs, one piece occurs exactly. Only the surroundings of such hits need a closer look.
+Any separate pieces will do, so the cuts are placed to avoid common words and phrases that many items share.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Callable, Iterator, Sequence
-from itertools import groupby
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from routegraph.llm.kernels.myers import Patterns
 from routegraph.llm.kernels.texts import (
     Spans,
+    bounds_of,
     lists,
     ngram_hashes,
+    owners,
     ranges,
     raw_bytes,
     runs,
+    slice_bounds,
     slices,
     structs,
 )
 
 _SIEVE_SLOTS_PER_PIECE = 64
-# The UTF-8 lead byte, second byte and length of Latin-1 signs, general punctuation and CJK punctuation.
-_WIDE_SEPARATORS = ((0xC2, None, 2), (0xE2, 0x80, 3), (0xE3, 0x80, 3))
+_MAX_PIECE_WORDS = 8
+_HITS_AT_ONCE = 1 << 18
+# A phrase that several items share is taken to be so many bits rarer in a corpus than among the items.
+_PHRASE_BITS = 10
+# Ranges of code points, without their ends: Latin-1 signs, and general, CJK and full-width punctuation.
+_SEPARATORS = (
+    (0x80, 0xC0),
+    (0x2000, 0x2070),
+    (0x3000, 0x3040),
+    (0xFF01, 0xFF10),
+    (0xFF1A, 0xFF21),
+    (0xFF3B, 0xFF41),
+    (0xFF5B, 0xFF66),
+)
+# Likewise the scripts that have no spaces: Thai to Myanmar, Khmer, kana and Han, and later additions to those two.
+_UNSPACED = (
+    (0x0E00, 0x10A0),
+    (0x1780, 0x1800),
+    (0x3040, 0xA000),
+    (0xF900, 0xFB00),
+    (0xFF66, 0xFFA0),
+    (0x20000, 0x40000),
+)
 
 
 def plain_words(texts: pa.Array) -> Spans:
-    """The runs between white space and punctuation, in lower case."""
+    """The runs between white space and punctuation, in lower case. In a script without spaces, each character."""
     data, bounds = raw_bytes(pc.utf8_lower(texts))
     inside = (data >= 0x80) | (data >= ord("a")) & (data <= ord("z")) | (data >= ord("0")) & (data <= ord("9"))
-    for lead, second, length in _WIDE_SEPARATORS:
-        found = np.flatnonzero(data == lead)
-        found = found if second is None else found[data[found + 1] == second]
-        inside[found[:, None] + np.arange(length)] = False
-    return runs(data, bounds, inside)
+    leads = np.flatnonzero(data >= 0xC0)
+    points = np.frombuffer(data[data >= 0x80].tobytes().decode().encode("utf-32-le"), "<u4")
+    sizes = 2 + (points >= 0x800) + (points >= 0x10000)
+    parting, alone = (np.searchsorted(np.ravel(each), points, "right") % 2 == 1 for each in (_SEPARATORS, _UNSPACED))
+    inside[ranges(leads[parting], sizes[parting])] = False
+    words = runs(data, np.concatenate([bounds, leads[alone], leads[alone] + sizes[alone]]), inside)
+    return words._replace(bounds=words.bounds[: len(bounds)])
 
 
 class ItemIndex:
     """The pieces of test items, by their length in words and their hash."""
 
-    def __init__(self, item_ids: pa.Array, texts: pa.Array, error_percent: int, min_words: int) -> None:
+    def __init__(self, item_ids: pa.Array, texts: pa.Array, error_percent: int) -> None:
         spans = plain_words(texts)
-        self._item_ids, self._words, self._bounds = item_ids, spans.hashes(), spans.bounds
-        self._sizes = np.diff(spans.bounds)
+        words, self._sizes = spans.hashes(), np.diff(spans.bounds)
+        self._item_ids, self._patterns = item_ids, Patterns(words, spans.bounds)
         self._budgets = self._sizes * error_percent // 100
-        n_pieces = np.where(self._sizes >= min_words, self._budgets + 1, 0)
-        item, number = np.repeat(np.arange(len(texts)), n_pieces), ranges(0, n_pieces)
-        offsets, ends = (self._sizes[item] * cut // n_pieces[item] for cut in (number, number + 1))
-        self._pieces = []
-        for length in np.unique(ends - offsets).tolist():
-            chosen = np.flatnonzero(ends - offsets == length)
-            hashes = ngram_hashes(self._words, length)[self._bounds[item[chosen]] + offsets[chosen]].view(np.int64)
+        n_pieces = np.minimum(self._budgets + 1, self._sizes)
+        item, (starts, lengths) = owners(bounds_of(n_pieces)), _rare_pieces(words, spans.bounds, n_pieces)
+        self._tables = []
+        for length in np.unique(lengths).tolist():
+            chosen = np.flatnonzero(lengths == length)
+            hashes = ngram_hashes(words, length)[starts[chosen]].view(np.int64)
             sieve = np.zeros(1 << (len(chosen) * _SIEVE_SLOTS_PER_PIECE).bit_length(), bool)
             sieve[hashes & (len(sieve) - 1)] = True
-            order = np.argsort(hashes)
-            self._pieces.append((length, sieve, hashes[order], item[chosen[order]], offsets[chosen[order]]))
+            chosen = chosen[np.argsort(hashes)]
+            offsets = starts[chosen] - spans.bounds[item[chosen]]
+            self._tables.append((length, sieve, np.sort(hashes), item[chosen], offsets))
 
     def matches(self, texts: pa.Array) -> pa.Array:
-        """For each text, the ``item_id, distance, end_word`` of the best occurrence of each item within its budget."""
+        """For each text, ``item_id, distance, end_word, n_words`` of each item's best occurrence within its budget."""
         spans = plain_words(texts)
-        words = spans.hashes()
-        found = [
-            (text, item, *occurrence)
-            for text, hits in groupby(self._hits(words, spans.bounds), lambda hit: hit[0])
-            for item, origins in sorted(self._origins(hits).items())
-            if (occurrence := self._verify(item, words[spans.bounds[text] : spans.bounds[text + 1]], origins))
-        ]
-        text, item, distance, end = np.array(found, np.int64).reshape(-1, 4).T
-        entries = structs(item_id=self._item_ids.take(item), distance=distance, end_word=end)
+        words, found, waiting = spans.hashes(), np.empty((4, 0), np.int64), np.empty((3, 0), np.int64)
+        for hits in self._hits(words, spans.bounds):
+            waiting = np.hstack([waiting, hits])
+            if waiting.shape[1] >= _HITS_AT_ONCE:
+                found, waiting = self._improved(found, waiting, words, spans.bounds), waiting[:, :0]
+        text, item, distance, end = self._improved(found, waiting, words, spans.bounds)
+        entries = structs(item_id=self._item_ids.take(item), distance=distance, end_word=end, n_words=self._sizes[item])
         return lists(entries, np.searchsorted(text, np.arange(len(texts) + 1)))
 
-    def _hits(self, words: np.ndarray, bounds: np.ndarray) -> list[list[int]]:
-        """In order, the text and position of each exact hit, and the table and range of the pieces found there."""
-        hits = [np.empty((0, 5), np.int64)]
-        for table, (length, sieve, hashes, _, _) in enumerate(self._pieces):
+    def _hits(self, words: np.ndarray, bounds: np.ndarray) -> Iterator[np.ndarray]:
+        """In lots of bounded size, each exact hit's text and item, and where the unedited item would begin."""
+        for length, sieve, hashes, items, offsets in self._tables:
             grams = ngram_hashes(words, length).view(np.int64)
             at = np.flatnonzero(sieve.take(grams & (len(sieve) - 1)))
-            first, end = np.searchsorted(hashes, grams[at]), np.searchsorted(hashes, grams[at], "right")
-            text = np.searchsorted(bounds, at, "right") - 1
-            hits.append(np.column_stack([text, at - bounds[text], np.full(len(at), table), first, end])[first < end])
-        return sorted(np.concatenate(hits).tolist())
-
-    def _origins(self, hits: Iterator[list[int]]) -> dict[int, set[int]]:
-        """Where in a text each item would begin if nothing had been inserted or deleted before a hit."""
-        origins = defaultdict(set)
-        for _, position, table, first, end in hits:
-            *_, items, offsets = self._pieces[table]
-            for item, offset in zip(items[first:end].tolist(), offsets[first:end].tolist()):
-                origins[item].add(position - offset)
-        return origins
-
-    def _verify(self, item: int, words: np.ndarray, origins: set[int]) -> tuple[int, int] | None:
-        size, budget = int(self._sizes[item]), int(self._budgets[item])
-        regions: list[list[int]] = []
-        for origin in sorted(origins):
-            if not regions or origin - budget > regions[-1][1]:
-                regions.append([max(origin - budget, 0), 0])
-            regions[-1][1] = origin + size + budget
-        pattern = self._words[self._bounds[item] : self._bounds[item + 1]].tolist()
-        best = min(best_occurrence(pattern, words[start:end].tolist(), start) for start, end in regions)
-        return best if best[0] <= budget else None
-
-
-def best_occurrence(pattern: Sequence, text: Sequence, start: int = 0) -> tuple[int, int]:
-    """The least edit distance of ``pattern`` to any part of ``text``, and where the first such part ends.
-
-    A column of the distance table is held as two integers, whose bits mark where it rises and falls (Myers, 1999).
-    """
-    places: dict = defaultdict(int)
-    for position, symbol in enumerate(pattern):
-        places[symbol] |= 1 << position
-    last = len(pattern) - 1
-    rises = every_row = (1 << len(pattern)) - 1
-    falls, distance = 0, len(pattern)
-    best = (distance, start)
-    for end, symbol in enumerate(text, start + 1):
-        level = places.get(symbol, 0) | falls
-        level |= ((level & rises) + rises) ^ rises
-        grows, shrinks = falls | ~(level | rises), level & rises
-        distance += (grows >> last & 1) - (shrinks >> last & 1)
-        rises, falls = (shrinks << 1 | ~(level | grows << 1)) & every_row, level & grows << 1 & every_row
-        if distance < best[0]:
-            best = (distance, end)
-    return best
+            firsts = np.searchsorted(hashes, grams[at])
+            counts = np.searchsorted(hashes, grams[at], "right") - firsts
+            for first, end in slice_bounds(counts, _HITS_AT_ONCE):
+                some = slice(first, end)
+                places, pieces = np.repeat(at[some], counts[some]), ranges(firsts[some], counts[some])
+                yield np.stack([np.searchsorted(bounds, places, "right") - 1, items[pieces], places - offsets[pieces]])
+
+    def _improved(self, found: np.ndarray, hits: np.ndarray, words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """The best of ``found`` and of the occurrences around some hits, as text, item, distance and end."""
+        text, item, origin = hits[:, np.lexsort(hits[::-1])]
+        # Hits within one length of the item share a region, which keeps every region short.
+        firsts = _run_starts(np.stack([text, item, origin // self._sizes[item]]))
+        text, item, lowest, highest = text[firsts], item[firsts], origin[firsts], np.maximum.reduceat(origin, firsts)
+        starts = np.maximum(lowest - self._budgets[item], bounds[text])
+        ends = np.minimum(highest + self._sizes[item] + self._budgets[item], bounds[text + 1])
+        distance, end = self._patterns.best_occurrences(item, words, starts, ends)
+        near = np.stack([text, item, distance, end - bounds[text]])[:, distance <= self._budgets[item]]
+        found = np.hstack([found, near])
+        found = found[:, np.lexsort(found[::-1])]
+        return found[:, _run_starts(found[:2])]
 
 
 def find_items(index: Callable[[], ItemIndex], batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """The matches of each text."""
     return (index().matches(texts) for texts in slices(batches))
+
+
+def _run_starts(keys: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.diff(keys, prepend=keys[:, :1] - 1).any(axis=0))
+
+
+def _rare_pieces(words: np.ndarray, bounds: np.ndarray, n_pieces: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The start and length of so many separate pieces of each item, of which the commonest is as rare as can be."""
+    longest = min(np.ceil(np.diff(bounds) / n_pieces.clip(1)).astype(int).max(initial=1), _MAX_PIECE_WORDS)
+    rarities, places, item = _rarities(words, longest), bounds_of(n_pieces), owners(bounds)
+    has_pieces = np.flatnonzero(n_pieces)
+    firsts, lasts = places[has_pieces], places[has_pieces + 1] - 1
+
+    def earliest_ends(wanted: np.ndarray) -> np.ndarray:
+        n_too_common = (rarities < wanted[item]).sum(axis=0)
+        own_end = np.where(n_too_common < longest, np.arange(len(words)) + n_too_common, len(words)) + 1
+        next_end = np.minimum.accumulate(np.append(own_end, [len(words) + 1] * 2)[::-1])[::-1]
+        ends, piece, last, at = np.empty(places[-1], np.int64), firsts, lasts, bounds[has_pieces]
+        while len(piece):
+            ends[piece] = at = next_end[at]
+            piece, last, at = (each[piece < last] for each in (piece + 1, last, at))
+        return ends
+
+    reached = np.zeros(len(n_pieces), np.float32)
+    for bits in 2.0 ** np.arange(6, -2, -1):
+        reached[has_pieces] += bits * (earliest_ends(reached + bits)[lasts] <= bounds[has_pieces + 1])
+    ends = earliest_ends(reached)
+    starts = np.roll(ends, 1)
+    starts[firsts] = bounds[has_pieces]
+    starts = np.maximum(starts, ends - longest)
+    ends[lasts] = np.minimum(starts[lasts] + longest, bounds[has_pieces + 1])
+    return starts, ends - starts
+
+
+def _rarities(words: np.ndarray, longest: int) -> np.ndarray:
+    """By length and start, in bits, how unlikely a piece is to turn up: by chance, or as a stock phrase."""
+    surprise = np.append(0, np.cumsum(np.log2(len(words) / _occurrences(words))))
+    rarities = np.zeros((longest, len(words)), np.float32)
+    for length in range(1, longest + 1):
+        repeats = _occurrences(ngram_hashes(words, length)) - 1
+        as_phrase = np.where(repeats > 0, np.log2(len(words) / repeats.clip(1)) + _PHRASE_BITS, np.inf)
+        rarities[length - 1, : len(repeats)] = np.minimum(surprise[length:] - surprise[:-length], as_phrase)
+    return np.maximum.accumulate(rarities)
+
+
+def _occurrences(values: np.ndarray) -> np.ndarray:
+    codes = pa.array(values).dictionary_encode().indices.to_numpy()
+    return np.bincount(codes)[codes]

@@ -3,19 +3,25 @@
 import random
 import re
 
+import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from routegraph.core.reshaping import literal_table
 from routegraph.llm import queries
 from routegraph.llm.decontamination import drop_contaminated, find_contamination
-from routegraph.llm.kernels.edits import ItemIndex, best_occurrence
-from tests.llm.corpus import ODD_TEXTS, documents, edited, plan_of, prose
+from routegraph.llm.kernels import edits
+from routegraph.llm.kernels.edits import ItemIndex
+from routegraph.llm.kernels.myers import Patterns
+from routegraph.llm.kernels.texts import bounds_of
+from tests.llm.corpus import ODD_TEXTS, benchmark, documents, edited, plan_of, prose
 from tests.support.tables import assert_rows
 
+WORD = re.compile(r"[\u3040-\u9fff]|[^\W_\u3040-\u9fff]+")
+
 
 def nearest_passage(pattern, text):
     column, best = list(range(len(pattern) + 1)), (len(pattern), 0)
@@ -27,35 +33,40 @@ def nearest_passage(pattern, text):
     return best
 
 
-def brute_force(text, items, percent=20, min_words=8):
-    words, *patterns = (re.findall(r"[^\W_]+", (each or "").lower()) for each in (text, *items))
-    nearest = [(n, *nearest_passage(pattern, words)) for n, pattern in enumerate(patterns) if len(pattern) >= min_words]
-    return [match for match in nearest if match[1] <= len(patterns[match[0]]) * percent // 100]
-
-
-def benchmark(spark, items):
-    return literal_table(spark, list(enumerate(items)), "item_id bigint, text string")
+def brute_force(text, items, percent=20):
+    words, *patterns = (WORD.findall((each or "").lower()) for each in (text, *items))
+    nearest = [(n, *nearest_passage(pattern, words), len(pattern)) for n, pattern in enumerate(patterns) if pattern]
+    return [match for match in nearest if match[1] <= match[3] * percent // 100]
 
 
-@given(st.text("abc", min_size=1, max_size=80), st.text("abcd", max_size=120))
-def test_bit_parallel_distances_equal_the_table(pattern, text):
-    assert best_occurrence(pattern, text) == nearest_passage(pattern, text)
+@settings(deadline=None, max_examples=40)
+@given(st.lists(st.tuples(st.integers(1, 200), st.integers(0, 250)), min_size=1, max_size=4), st.integers(0))
+def test_bit_parallel_distances_equal_the_table(sizes, seed):
+    draw = np.random.default_rng(seed)
+    patterns, texts = ([draw.integers(3, size=size, dtype=np.uint64) for size in side] for side in zip(*sizes))
+    texts = [np.append(text, pattern[seed % 5 :] if seed % 2 else text[:1]) for pattern, text in zip(patterns, texts)]
+    rows, columns = (bounds_of(list(map(len, side))) for side in (patterns, texts))
+    stretches = np.concatenate([*texts, patterns[0]]), columns[:-1], columns[1:]
+    found = Patterns(np.concatenate(patterns), rows).best_occurrences(np.arange(len(sizes)), *stretches)
+    found[1] -= columns[:-1]
+    assert list(map(tuple, found.T)) == [nearest_passage(a.tolist(), b.tolist()) for a, b in zip(patterns, texts)]
 
 
 @pytest.mark.parametrize("percent", [0, 20, 45])
-def test_pieces_miss_no_occurrence_among_few_distinct_words(percent):
+def test_pieces_miss_no_occurrence_among_few_distinct_words(monkeypatch, percent):
+    monkeypatch.setattr(edits, "_HITS_AT_ONCE", 2000)
     draw = random.Random(percent)
     items, texts = ([" ".join(draw.choices("abc", k=draw.randrange(n))) for _ in range(40)] for n in (16, 50))
-    found = ItemIndex(pa.array(range(40)), pa.array(items), percent, 3).matches(pa.array(texts)).to_pylist()
+    found = ItemIndex(pa.array(range(40)), pa.array(items), percent).matches(pa.array(texts)).to_pylist()
     for text, matches in zip(texts, found, strict=True):
-        assert [tuple(match.values()) for match in matches] == brute_force(text, items, percent, 3)
+        assert [tuple(match.values()) for match in matches] == brute_force(text, items, percent)
 
 
 @pytest.mark.parametrize("block_bytes", [1 << 24, 500])
 def test_edited_items_are_found_in_one_block_or_several(spark, block_bytes):
-    items = [None, "", "too short", *[prose(seed, 10 + 7 * seed, "south") for seed in range(6)]]
+    items = [None, "", "?!", *[prose(seed, 10 + 7 * seed, "south") for seed in range(6)]]
     quotes = [edited(item, n_edits, n_edits) for item in items[3:] for n_edits in (0, 2, 5, 9)]
-    texts = [*ODD_TEXTS, *[f"{prose(n, n % 5)} “{quote.upper()}” too short" for n, quote in enumerate(quotes)]]
+    texts = [*ODD_TEXTS, *[f"{prose(n, n % 5)} “{quote.upper()}” and more" for n, quote in enumerate(quotes)]]
     texts.append(f"{items[4]} {prose(1, 50)} {items[3]} {items[4]}")
     found = find_contamination(documents(spark, texts), benchmark(spark, items), block_bytes=block_bytes)
     expected = [brute_force(text, items) for text in texts]
@@ -80,6 +91,36 @@ def test_long_texts_repeats_clashing_columns_and_empty_tables(spark):
     docs, items = docs.withColumn("matches", F.lit("mine")), benchmark(spark, [item])
     kept = [(2, "clean", None, "mine"), (2, "clean", None, "mine"), (None, None, None, "mine")]
     assert_rows(drop_contaminated(docs, items), kept)
-    assert find_contamination(docs, items.union(items)).where("contaminated").first().matches == [(0, 0, 150_020)]
+    [leak] = find_contamination(docs, items.union(items)).where("contaminated").collect()
+    assert leak.matches == [(0, 0, 150_020, 20)]
     assert drop_contaminated(docs, items.limit(0)).count() == 4
     assert drop_contaminated(docs.limit(0), items).collect() == []
+
+
+def test_short_items_and_scripts_without_spaces_are_searched_too(spark):
+    items = ["What is the capital city of France?", "中国的首都是哪一座城市？", "Paris"]
+    texts = [*items[:2], "请问，中国的首都是哪个城市?", "It is PARIS.", "What is the capital?", "中国的首都"]
+    found = find_contamination(documents(spark, texts), benchmark(spark, items)).orderBy("doc_id").collect()
+    expected = [[(0, 0, 7, 7)], [(1, 0, 11, 11)], [(1, 2, 12, 11)], [(2, 0, 3, 1)], [], []]
+    assert [row.matches for row in found] == expected
+
+
+def test_a_phrase_that_all_items_share_is_no_reason_to_verify_them(monkeypatch):
+    verify, n_verified = Patterns.best_occurrences, []
+    monkeypatch.setattr(Patterns, "best_occurrences", lambda *given: n_verified.append(len(given[1])) or verify(*given))
+    opening = "which of the following statements is"
+    items = [f"{opening} {prose(seed, 14)}" for seed in range(2000)]
+    texts = [f"{prose(seed, 50, 'south')} {opening} {prose(-seed, 50, 'south')}" for seed in range(100)]
+    found = ItemIndex(pa.array(range(2000)), pa.array(items), 20).matches(pa.array([*texts, edited(items[7], 4, 1)]))
+    assert [[match["item_id"] for match in matches] for matches in found.to_pylist()] == [[]] * 100 + [[7]]
+    assert sum(n_verified) < len(items) * len(texts) / 1000
+
+
+def test_several_blocks_store_no_text(spark, monkeypatch):
+    write, stored = DataFrameWriter.parquet, []
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda *given: stored.extend(given[0]._df.collect()) or write(*given))
+    items = [prose(seed, 20) for seed in range(9)]
+    docs = documents(spark, [f"telltale {item}" for item in items * 2]).withColumn("digest", F.lit("mine"))
+    found = find_contamination(docs.withColumn("matches", F.lit(1)), benchmark(spark, items), block_bytes=400)
+    assert_rows(found.select("doc_id", "digest", "matches.item_id"), [(n, "mine", [n % 9]) for n in range(18)])
+    assert stored and "telltale" not in str(stored)
