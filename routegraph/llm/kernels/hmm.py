@@ -35,8 +35,8 @@ _SYMBOL_BYTES_AT_ONCE = 1 << 20
 class Hmm(NamedTuple):
     """Probabilities, or expected counts, with a column per state.
 
-    ``entries`` has one row for the start of a document and one for a training segment that starts inside it.
-    ``transitions`` has a row per previous state, and ``emissions`` one per symbol.
+    ``entries`` has one row, for the start of a text, ``transitions`` one per previous state, and ``emissions`` one
+    per symbol.
     """
 
     entries: np.ndarray
@@ -81,7 +81,7 @@ def encode(lexicon: Callable[[], Lexicon], batches: Iterator[pa.Array]) -> Itera
 def initial_model(symbol_counts: np.ndarray, n_states: int, seed: int) -> Hmm:
     """States that tend to last, each with its own random distortion of the symbols' frequencies."""
     distortion = np.random.default_rng(seed).lognormal(0, 1, (len(symbol_counts), n_states))
-    return normalized(Hmm(np.ones((2, n_states)), 2 * n_states * np.eye(n_states), symbol_counts[:, None] * distortion))
+    return normalized(Hmm(np.ones((1, n_states)), 2 * n_states * np.eye(n_states), symbol_counts[:, None] * distortion))
 
 
 def normalized(counts: Hmm, pseudo_count: float = 0.1) -> Hmm:
@@ -106,16 +106,20 @@ def expected_counts(model: Hmm, batches: Iterator[pa.RecordBatch]) -> Iterator[p
 
 
 def forward_backward(model: Hmm, symbols: np.ndarray, bounds: np.ndarray) -> Hmm:
-    """The expected counts of sequences, taken in segments so that a long one does not run alone."""
+    """The exact expected counts of whole sequences.
+
+    So that a long sequence does not run alone, its segments run side by side, each between the forward and the
+    backward vector that the rest of the sequence gives it.
+    """
     n_segments = -(-np.diff(bounds) // _SEGMENT_TOKENS)
-    offsets = ranges(0, n_segments) * _SEGMENT_TOKENS
-    starts = np.repeat(bounds[:-1], n_segments) + offsets
-    lengths = np.minimum(np.repeat(bounds[1:], n_segments) - starts, _SEGMENT_TOKENS)
-    order = np.argsort(-lengths, kind="stable")
-    inside = (offsets[order] > 0).astype(int)
-    steps = list(_forward(model, symbols, starts[order], lengths[order], inside))
-
-    moves, ahead = np.zeros(model.transitions.shape), model.transitions[:, :0]
+    numbers = ranges(0, n_segments)
+    starts = np.repeat(bounds[:-1], n_segments) + numbers * _SEGMENT_TOKENS
+    left = np.repeat(bounds[1:], n_segments) - starts
+    lengths, order = np.minimum(left, _SEGMENT_TOKENS), np.argsort(-left, kind="stable")
+    expected, remainder = _at_segment_starts(model, symbols, starts, lengths, numbers)
+    steps = list(_forward(model, symbols, starts[order], lengths[order], expected[order]))
+
+    moves, ahead = np.zeros(model.transitions.shape), remainder[order[left[order] > _SEGMENT_TOKENS] + 1].T
     for _, emitted, belief, scale in reversed(steps):
         future = np.ones_like(belief)
         future[:, : ahead.shape[1]] = model.transitions @ ahead
@@ -125,14 +129,15 @@ def forward_backward(model: Hmm, symbols: np.ndarray, bounds: np.ndarray) -> Hmm
     seen, _, posteriors, _ = zip(*steps)
     all_seen = np.concatenate(seen)
     emissions = [np.bincount(all_seen, of_state, len(model.emissions)) for of_state in np.hstack(posteriors)]
-    return Hmm(np.eye(2)[inside].T @ posteriors[0].T, moves * model.transitions, np.transpose(emissions))
+    entries = posteriors[0].T[numbers[order] == 0].sum(axis=0, keepdims=True, dtype=float)
+    return Hmm(entries, moves * model.transitions, np.transpose(emissions))
 
 
 def log_likelihoods(model: Hmm, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The exact log10 probability of each whole sequence: the sum of the logarithms of its scales."""
     order = np.argsort(-np.diff(bounds), kind="stable")
     totals = np.zeros(len(order))
-    for *_, scale in _forward(model, symbols, bounds[order], np.diff(bounds)[order], np.zeros_like(order)):
+    for *_, scale in _forward(model, symbols, bounds[order], np.diff(bounds)[order], model.entries):
         totals[: len(scale)] += np.log10(scale)
     return totals[np.argsort(order)]
 
@@ -160,12 +165,48 @@ def _word_facts(lexicon: Lexicon, log_counts: np.ndarray, texts: pa.Array) -> tu
     )
 
 
+def _at_segment_starts(
+    model: Hmm, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray, numbers: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """By segment and state: the state's probability given all earlier tokens, and the scaled one of all that follow."""
+    later = np.flatnonzero(numbers)
+    linked = np.union1d(later - 1, later)
+    linked = linked[np.argsort(-lengths[linked], kind="stable")]
+    transfers, place = _transfers(model, symbols, starts[linked], lengths[linked]), np.zeros_like(numbers)
+    place[linked] = np.arange(len(linked))
+    by_number = np.split(later[np.argsort(numbers[later])], np.cumsum(np.bincount(numbers)[1:]))
+
+    expected = np.repeat(model.entries, len(starts), axis=0)
+    for segments in by_number:
+        reached = np.einsum("sij,si->sj", transfers[place[segments - 1]], expected[segments - 1])
+        expected[segments] = reached / reached.sum(axis=1, keepdims=True)
+    # What follows a sequence's last segment is the first of another, whose row stays all ones.
+    remainder = np.ones((len(starts) + 1, expected.shape[1]), expected.dtype)
+    for segments in reversed(by_number):
+        chances = np.einsum("sij,sj->si", transfers[place[segments]], remainder[segments + 1])
+        remainder[segments] = chances / (chances * expected[segments]).sum(axis=1, keepdims=True)
+    return expected, remainder
+
+
+def _transfers(model: Hmm, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """By segment, its first state and the state after it: the scaled probability of its tokens and that next state."""
+    by_state, n_states = np.ascontiguousarray(model.emissions.T), len(model.transitions)
+    running = np.repeat(np.eye(n_states, dtype=by_state.dtype)[..., None], len(starts), axis=2)
+    finished = np.empty_like(running)
+    for step, n_going_on in enumerate(np.searchsorted(-lengths, -1 - np.arange(lengths.max(initial=0)))):
+        emitted = by_state.take(symbols.take(starts[: running.shape[2]] + step).astype(np.intp), axis=1)
+        emitted /= (running.sum(axis=1) * emitted).sum(axis=0)
+        running = (model.transitions.T @ (running * emitted[:, None]).reshape(n_states, -1)).reshape(running.shape)
+        finished[..., n_going_on : running.shape[2]], running = running[..., n_going_on:], running[..., :n_going_on]
+    return finished.T
+
+
 def _forward(
-    model: Hmm, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray, entry: np.ndarray
+    model: Hmm, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray, entries: np.ndarray
 ) -> Iterator[tuple[np.ndarray, ...]]:
     """At each step: the symbols, their probability in each state, the scaled forward vectors, and their scales."""
     by_state, onward = np.ascontiguousarray(model.emissions.T), np.ascontiguousarray(model.transitions.T)
-    expected = np.ascontiguousarray(model.entries[entry].T)
+    expected = np.ascontiguousarray(entries.T)
     for step, n_running in enumerate(np.searchsorted(-lengths, -np.arange(lengths[0]))):
         seen = symbols.take(starts[:n_running] + step).astype(np.intp)
         emitted = by_state.take(seen, axis=1)

@@ -50,8 +50,8 @@ def train_language_model(
 ) -> LanguageModel:
     """Count every token of ``text``, then run ``n_iterations`` of Baum-Welch over all of them.
 
-    In each iteration, every partition sums its expected counts and Spark adds up these sums. Training reads a
-    document in segments of 256 tokens. Executors are sent the counts of at most ``2 ** lexicon_bits`` words.
+    In each iteration, every partition sums the exact expected counts of its whole texts, and Spark adds up these
+    sums. Executors are sent the counts of at most ``2 ** lexicon_bits`` words.
 
     A null text is empty, so it has just its end. Repeated rows count each time. No rows give a model to which
     every word is the unknown one.
@@ -84,7 +84,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     training. Frequent words are looked up where the text lies, so only the long tail is shuffled.
 
     A null text is empty. Each row gets one result, also if it is repeated or its id is null or shared.
-    Other columns are ignored.
+    Other columns are ignored, and no rows give none.
     """
     facts = over_batches(partial(hmm.score, model.lexicon, model.states), _FACTS, "text")
     partly = with_fields(docs.select("doc_id", "text"), facts).drop("text")

@@ -3,8 +3,10 @@
 import itertools
 import math
 import zlib
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,12 +15,12 @@ from routegraph.llm.columns import in_fold
 from routegraph.llm.kernels import hmm
 from routegraph.llm.kernels.texts import bounds_of
 from routegraph.llm.language_model import score_documents, train_language_model
-from tests.llm.corpus import ODD_TEXTS, documents, prose, stated
+from tests.llm.corpus import ODD_TEXTS, documents, prose, stated, words_of
 from tests.support.tables import assert_rows
 
 SEQUENCES = [[2], [0, 1, 3, 3, 2], [1, 1, 0], [3, 0, 2, 1, 0]]
 SYMBOLS, BOUNDS = np.concatenate(SEQUENCES).astype("<u2"), bounds_of(list(map(len, SEQUENCES)))
-MODEL = hmm.normalized(hmm.Hmm(*[np.random.default_rng(rows).random((rows, 3)) for rows in (2, 3, 4)]))
+MODEL = hmm.normalized(hmm.Hmm(*[np.random.default_rng(rows).random((rows, 3)) for rows in (1, 3, 4)]))
 
 
 def path_chances(sequence):
@@ -44,6 +46,53 @@ def test_expected_counts_weigh_all_state_paths():
     assert np.vstack(hmm.forward_backward(MODEL, SYMBOLS, BOUNDS)) == pytest.approx(np.vstack(expected))
 
 
+def token_by_token(model, sequence):
+    """The log10 probability and the expected counts of one sequence, by the textbook recursions."""
+    emitted, forward, scales = model.emissions[sequence], [], []
+    for chances in emitted:
+        joint = (forward[-1] @ model.transitions if forward else model.entries[0]) * chances
+        scales.append(joint.sum())
+        forward.append(joint / scales[-1])
+    counts, backward = hmm.Hmm(*map(np.zeros_like, model)), 1.0
+    for place in reversed(range(len(sequence))):
+        counts.emissions[sequence[place]] += forward[place] * backward
+        if place:
+            moves = model.transitions * emitted[place] * backward / scales[place]
+            counts.transitions[:] += forward[place - 1][:, None] * moves
+            backward = moves.sum(axis=1)
+    counts.entries[0] = forward[0] * backward
+    return np.log10(scales).sum(), np.vstack(counts)
+
+
+def test_expected_counts_of_long_sequences_know_no_segments():
+    random, lasting = np.random.default_rng(1), hmm.initial_model(np.full(4, 50), n_states=3, seed=1)
+    sequences = [random.integers(4, size=size) for size in (1000, 3, 256, 257, 512, 1, 700)]
+    found = hmm.forward_backward(lasting, np.concatenate(sequences), bounds_of(list(map(len, sequences))))
+    assert np.vstack(found) == pytest.approx(sum(token_by_token(lasting, sequence)[1] for sequence in sequences))
+    assert (found.entries.sum(), found.transitions.sum()) == pytest.approx((7, sum(map(len, sequences)) - 7))
+
+
+def test_the_query_scores_as_a_model_trained_token_by_token(spark, tmp_path):
+    texts = [*ODD_TEXTS, *[prose(seed, 90 * seed, ("north", "south")[seed % 2]) for seed in range(12)]]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    tokens = [[*words_of(text), ""] for text in texts]
+    training = [n for n in range(len(texts)) if zlib.crc32(str(n).encode()) % 7 != 2]
+    counts = Counter(token for n in training for token in tokens[n])
+    # The random first model depends on the order of the symbols, in which hashes break ties.
+    hashes = {token: hmm.tokens(pa.array([token]))[0].view(np.int64)[0] for token in counts}
+    frequent = sorted((token for token in counts if counts[token] >= 3), key=lambda each: (-counts[each], hashes[each]))
+    symbols = {token: symbol for symbol, token in enumerate(frequent, 1)}
+    sequences = [[symbols.get(token, hmm.RARE) for token in each] for each in tokens]
+    model = hmm.initial_model(np.bincount([symbol for n in training for symbol in sequences[n]]), n_states=8, seed=0)
+    for _ in range(6):
+        model = hmm.normalized(hmm.Hmm(*np.split(sum(token_by_token(model, sequences[n])[1] for n in training), [1, 9])))
+    n_shares = 1 + sum(count + 1 for token, count in counts.items() if token not in symbols)
+    rare = [sum(math.log10((counts[each] + 1) / n_shares) for each in text if each not in symbols) for text in tokens]
+    expected = [token_by_token(model, sequence)[0] + share for sequence, share in zip(sequences, rare)]
+    scores = queries.language_model_scores(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [row.score for row in scores] == pytest.approx(expected, rel=1e-5)
+
+
 def test_the_query_states_the_unigram_scores_and_beats_them_on_held_out_text(spark, data_dirs):
     scores = queries.language_model_scores(spark, data_dirs["medium"])
     docs = queries.read_corpus(spark, data_dirs["medium"]).withColumn("held_out", in_fold("doc_id", 7, 2))
