@@ -1,11 +1,13 @@
 """A bidirectional gated recurrent network (Cho et al., 2014) that labels every byte of a text.
 
-Texts are cut into windows, and many windows are read side by side, in both directions at once. Arrays are
-indexed by time step, gate (update, reset, candidate), direction, window and unit, in this order.
+Each direction reads a text from one end to the other. So that a long text does not run alone, texts are laid end
+to end and cut into windows that are read side by side, each from the states in which its two neighbours end.
+Arrays are indexed by time step, gate (update, reset, candidate), direction, window and unit, in this order.
 """
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -13,12 +15,21 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from routegraph.llm.kernels.texts import bounds_of, lists, owners, ranges, raw_bytes, slices, structs
-
-WINDOW = 64
-_WINDOWS_AT_ONCE = 1024
-_SLICE_BYTES = 1 << 21
+from routegraph.llm.kernels.texts import bounds_of, lists, owners, raw_bytes, slices, structs
+
+WINDOW = 2048
+# Not a byte: it stands between two texts, and clears the state of either direction.
+BREAK = 2 * 256
+# Texts begin at multiples of so many bytes, which can therefore be pooled together.
+_CELL = 32
+_RUN_UP = 256
+# States that differ by less are equal but for the rounding of single precision.
+_ROUNDING = 1e-5
+_SCORES_AT_ONCE = 1 << 22
+_SLICE_BYTES = 1 << 22
+_TRAINING_WINDOW = 64
 _WINDOWS_PER_UPDATE = 96
+_JUMP_CHANCE = 0.5
 _LEARNING_RATE = 0.05
 _MAX_GRADIENT_NORM = 1.0
 
@@ -32,24 +43,23 @@ class Network(NamedTuple):
     output_bias: np.ndarray
 
 
-class Windows(NamedTuple):
-    """Texts as rows of ``WINDOW`` bytes. The last of a text is filled up with spaces, which are not ``real``."""
+class Stream(NamedTuple):
+    """The bytes of texts in a whole number of windows, with at least one ``BREAK`` after each text."""
 
     codes: np.ndarray
-    real: np.ndarray
-    text: np.ndarray
+    starts: np.ndarray
+    sizes: np.ndarray
 
 
-def windows_of(texts: pa.Array) -> Windows:
+def stream_of(texts: pa.Array) -> Stream:
     """All bytes of the texts, with A to Z in lower case."""
     data, bounds = raw_bytes(pc.ascii_lower(texts))
-    counts = -(-np.diff(bounds) // WINDOW)
-    text = owners(bounds_of(counts))
-    left = np.minimum(np.diff(bounds)[text] - WINDOW * ranges(0, counts), WINDOW).astype(np.int16)
-    real = np.arange(WINDOW, dtype=np.int16) < left[:, None]
-    codes = np.full(real.shape, ord(" "), np.uint8)
-    codes[real] = data
-    return Windows(codes, real, text)
+    sizes = np.diff(bounds)
+    n_breaks = _CELL - sizes % _CELL
+    is_byte = np.repeat(np.tile([True, False], len(sizes)), np.column_stack([sizes, n_breaks]).ravel())
+    codes = np.full(len(is_byte) + -len(is_byte) % WINDOW, BREAK, np.int16)
+    codes[: len(is_byte)][is_byte] = data
+    return Stream(codes, bounds_of(sizes + n_breaks)[:-1], sizes)
 
 
 def initial_network(n_units: int, n_labels: int, random: np.random.Generator) -> Network:
@@ -62,13 +72,22 @@ def initial_network(n_units: int, n_labels: int, random: np.random.Generator) ->
 
 
 def train(texts: pa.Array, labels: np.ndarray, n_labels: int, n_units: int, n_updates: int, seed: int) -> Network:
-    """Teach each byte its text's label, with Adam (Kingma and Ba, 2015) and a falling learning rate."""
+    """Teach each byte its text's label, with Adam (Kingma and Ba, 2015) and a falling learning rate.
+
+    Readers move through the texts a window per update, and now and then jump to any byte of any text. They keep
+    their states throughout, so the network learns both to hold on to a language and to notice when it changes.
+    """
     random = np.random.default_rng(seed)
-    network, windows = initial_network(n_units, n_labels, random), windows_of(texts)
+    network, stream = initial_network(n_units, n_labels, random), stream_of(texts)
     means, squares = ([np.zeros_like(weights) for weights in network] for _ in range(2))
+    places, states = np.zeros(_WINDOWS_PER_UPDATE, np.int64), _cleared(network, _WINDOWS_PER_UPDATE)
     for update in range(1, n_updates + 1):
-        drawn = random.integers(len(windows.codes), size=_WINDOWS_PER_UPDATE)
-        _, slopes = loss_and_gradient(network, windows.codes[drawn], windows.real[drawn], labels[windows.text[drawn]])
+        drawn, jumps = random.integers(len(texts), size=len(places)), random.random(len(places)) < _JUMP_CHANCE
+        anywhere = stream.starts[drawn] + random.integers(stream.sizes[drawn]) - _TRAINING_WINDOW // 2
+        places = np.where(jumps | (update == 1), anywhere, places + _TRAINING_WINDOW)
+        read = (places[:, None] + np.arange(_TRAINING_WINDOW)) % len(stream.codes)
+        wanted = labels[np.searchsorted(stream.starts, read, "right") - 1]
+        _, slopes, states = loss_and_gradient(network, stream.codes[read], wanted, states)
         clip = _MAX_GRADIENT_NORM / max(_MAX_GRADIENT_NORM, np.sqrt(sum(np.square(slope).sum() for slope in slopes)))
         rate = _LEARNING_RATE * (1 - (update - 1) / n_updates) * (1 - 0.99**update) ** 0.5 / (1 - 0.9**update)
         for weights, slope, mean, square in zip(network, slopes, means, squares):
@@ -79,17 +98,18 @@ def train(texts: pa.Array, labels: np.ndarray, n_labels: int, n_units: int, n_up
 
 
 def loss_and_gradient(
-    network: Network, codes: np.ndarray, real: np.ndarray, labels: np.ndarray
-) -> tuple[float, Network]:
-    """The mean cross-entropy of the real bytes, and its gradient by backpropagation through time."""
-    rows = _input_rows(codes)
-    states, gates, recalled, candidates = map(np.stack, zip(*_read(network, rows)))
-    before = np.concatenate([np.zeros_like(states[:1]), states[:-1]])
+    network: Network, codes: np.ndarray, labels: np.ndarray, entered: np.ndarray
+) -> tuple[float, Network, np.ndarray]:
+    """The mean cross-entropy of some windows' bytes, its gradient by backpropagation through time, and the states."""
+    rows, real = _input_rows(codes), codes.T != BREAK
+    states, gates, recalled, candidates = map(np.stack, zip(*_read(network, rows, entered)))
+    before = np.concatenate([entered[None], states[:-1]])
     chances = _softmax(network, network.outputs @ states.swapaxes(-1, -2))
-    share, window = (real.T / real.sum()).astype(states.dtype), np.arange(len(codes))
-    loss = -(share * np.log(chances[:, labels, window] + 1e-30)).sum()
+    share = (real / max(real.sum(), 1)).astype(states.dtype)
+    wanted = np.arange(len(rows))[:, None], labels.T, np.arange(len(codes))
+    loss = -(share * np.log(chances[wanted] + 1e-30)).sum()
 
-    chances[:, labels, window] -= 1
+    chances[wanted] -= 1
     d_scores = chances * share[:, None]
     d_votes = np.stack([d_scores, d_scores[::-1]], axis=1)
     d_states = d_votes.swapaxes(-1, -2) @ network.outputs
@@ -107,58 +127,88 @@ def loss_and_gradient(
     d_recurrent = (before[:, None].swapaxes(-1, -2) @ d_sums).sum(axis=0)
 
     d_sums[:, 2] = d_states * by_candidate
-    _, n_rows, n_units = network.inputs.shape
-    cells = (rows[..., None] * n_units + np.arange(n_units)).ravel()
-    d_inputs = [np.bincount(cells, d_sums[:, gate].ravel(), n_rows * n_units) for gate in range(3)]
+    n_units = network.inputs.shape[-1]
+    cells = (rows[..., None].astype(np.intp) * n_units + np.arange(n_units)).ravel()
+    d_inputs = [np.bincount(cells, d_sums[:, gate].ravel(), (BREAK + 1) * n_units)[:-n_units] for gate in range(3)]
     d_outputs, d_bias = (d_votes @ states).sum(axis=0), d_scores.sum(axis=(0, 2))[:, None]
-    return loss, Network(np.reshape(d_inputs, network.inputs.shape), d_recurrent, d_outputs, d_bias)
+    return loss, Network(np.reshape(d_inputs, network.inputs.shape), d_recurrent, d_outputs, d_bias), states[-1]
+
+
+def pooled_chances(network: Network, texts: pa.Array) -> np.ndarray:
+    """By text and label, the mean probability over the text's bytes; 0 if it has none."""
+    stream, n_labels = stream_of(texts), len(network.output_bias)
+    windows = stream.codes.reshape(-1, WINDOW)
+    totals = np.empty((len(windows), WINDOW // _CELL, n_labels))
+    for some, chances in _label_chances(network, windows):
+        chances *= np.ascontiguousarray(windows[some].T != BREAK)[:, None]
+        totals[some] = chances.reshape(-1, _CELL, n_labels, len(some)).sum(axis=1).transpose(2, 0, 1)
+    return np.add.reduceat(totals.reshape(-1, n_labels), stream.starts // _CELL) / stream.sizes.clip(1)[:, None]
 
 
 def pooled_labels(network: Network, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    """``label, score`` of each text: the label of the highest mean probability over its bytes, and that mean."""
+    """``label, score`` of each text: the first label of the highest mean probability, and that mean."""
     for texts in slices(batches, _SLICE_BYTES):
-        windows = windows_of(texts)
-        totals = np.zeros((len(texts), len(network.output_bias)))
-        for some, chances in _label_chances(network, windows):
-            chances *= np.ascontiguousarray(some.real.T, np.float32)[:, None]
-            np.add.at(totals, some.text, chances.sum(axis=0).T)
-        yield structs(
-            label=totals.argmax(axis=1).astype(np.int32), score=totals.max(axis=1) / totals.sum(axis=1).clip(1e-9)
-        )
+        chances = pooled_chances(network, texts)
+        yield structs(label=chances.argmax(axis=1).astype(np.int32), score=chances.max(axis=1))
 
 
 def label_spans(network: Network, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """For each text, the ``start, end, label`` of its runs of bytes with the same likeliest label."""
     for texts in slices(batches, _SLICE_BYTES):
-        parts = [chances.argmax(axis=1).T[some.real] for some, chances in _label_chances(network, windows_of(texts))]
-        labels, bounds = np.concatenate([np.empty(0, np.int32), *parts], dtype=np.int32), raw_bytes(texts)[1]
+        stream = stream_of(texts)
+        windows = stream.codes.reshape(-1, WINDOW)
+        likeliest = np.empty(windows.shape, np.int32)
+        for some, chances in _label_chances(network, windows):
+            likeliest[some] = chances.argmax(axis=1).T
+        labels, bounds = likeliest[windows != BREAK], bounds_of(stream.sizes)
         edges = np.union1d(np.flatnonzero(np.diff(labels)) + 1, bounds)
         firsts = np.searchsorted(edges, bounds)
         origins = bounds[owners(firsts)]
         yield lists(structs(start=edges[:-1] - origins, end=edges[1:] - origins, label=labels[edges[:-1]]), firsts)
 
 
-def _label_chances(network: Network, windows: Windows) -> Iterator[tuple[Windows, np.ndarray]]:
-    """Some windows at a time, with the probabilities by position, label and window."""
-    for first in range(0, len(windows.codes), _WINDOWS_AT_ONCE):
-        some = Windows(*[part[first : first + _WINDOWS_AT_ONCE] for part in windows])
-        votes = np.empty((WINDOW, 2, len(network.output_bias), len(some.codes)), np.float32)
-        for vote, (state, *_) in zip(votes, _read(network, _input_rows(some.codes))):
+def _label_chances(network: Network, windows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Some windows' numbers, and their probabilities by position, label and window. A window's last ones hold.
+
+    The states in which a window is entered are first guessed from a run-up through its neighbours. It is read again
+    for as long as a neighbour ends in another state, so in the end all windows join up into one unbroken reading.
+    """
+    n_at_once = max(_SCORES_AT_ONCE // (WINDOW * len(network.output_bias)), 2)
+    run_ups = _input_rows(np.hstack([windows[:, :_RUN_UP], windows[:, -_RUN_UP:]]))[_RUN_UP:]
+    [(left, *_)] = deque(_read(network, run_ups, _cleared(network, len(windows))), maxlen=1)
+    entered, due = np.full_like(left, np.inf), np.zeros_like(left)
+    while True:
+        due[0, 1:], due[1, :-1] = left[0, :-1], left[1, 1:]
+        stale = np.flatnonzero(np.abs(due - entered).max(axis=(0, 2)) > _ROUNDING)
+        if not len(stale):
+            return
+        # The first stale window is now right for good in one direction, and the last in the other.
+        some = np.union1d(stale[: n_at_once // 2], stale[-n_at_once // 2 :])
+        entered[:, some] = due[:, some]
+        votes = np.empty((WINDOW, 2, len(network.output_bias), len(some)), np.float32)
+        for vote, (state, *_) in zip(votes, _read(network, _input_rows(windows[some]), entered.take(some, axis=1))):
             np.matmul(network.outputs, state.swapaxes(-1, -2), out=vote)
+        left[:, some] = state
         yield some, _softmax(network, votes)
 
 
+def _cleared(network: Network, n_windows: int) -> np.ndarray:
+    return np.zeros((2, n_windows, network.inputs.shape[-1]), network.inputs.dtype)
+
+
 def _input_rows(codes: np.ndarray) -> np.ndarray:
-    forwards = np.ascontiguousarray(codes.T).astype(np.intp)
-    return np.stack([forwards, forwards[::-1] + 256], axis=1)
+    forwards = np.ascontiguousarray(codes.T)
+    return np.stack([forwards, np.minimum(forwards[::-1] + 256, BREAK)], axis=1)
 
 
-def _read(network: Network, rows: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+def _read(network: Network, rows: np.ndarray, state: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
     """At each step: the new state, the update and reset gates, what the reset gate acts on, and the candidate."""
+    # A break opens the update gate and shuts the reset gate, so that a candidate of zero replaces the state.
+    inputs = np.pad(network.inputs, ((0, 0), (0, 1), (0, 0)))
+    inputs[0, BREAK], inputs[1, BREAK] = np.inf, -np.inf
     # The logistic function of x is (1 + tanh(x / 2)) / 2, which is faster and cannot overflow.
-    halves = np.array([0.5, 0.5, 1], network.inputs.dtype)
-    inputs, recurrent = network.inputs * halves[:, None, None], network.recurrent * halves[:, None, None, None]
-    state = np.zeros((*rows.shape[1:], inputs.shape[-1]), inputs.dtype)
+    halves = np.array([0.5, 0.5, 1], inputs.dtype)
+    inputs, recurrent = inputs * halves[:, None, None], network.recurrent * halves[:, None, None, None]
     for step_rows in rows:
         sums, recalled = inputs.take(step_rows, axis=1), state @ recurrent
         gates = sums[:2]

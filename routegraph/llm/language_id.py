@@ -6,16 +6,15 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from routegraph.core.reshaping import literal_table
 from routegraph.llm.columns import keep_where, over_batches, with_fields
 from routegraph.llm.kernels import gru
 
 UNDETERMINED = "und"
 _LETTER = r"\p{L}"
-_EXAMPLE_CHARS = 4 * gru.WINDOW
 
 
 @dataclass(frozen=True)
@@ -34,32 +33,29 @@ def train_language_identifier(
     labelled: DataFrame,
     examples_per_language: int = 1000,
     max_examples: int = 200_000,
+    max_bytes: int = 1 << 26,
     n_units: int = 8,
     n_updates: int = 150,
     seed: int = 0,
 ) -> LanguageIdentifier:
     """Learn from ``text`` and ``lang`` alone, by backpropagation through time.
 
-    The network is fitted on a bounded sample: an excerpt each of at most ``examples_per_language`` texts, and
-    ``max_examples`` in all. Hashes of the texts choose the sample from all rows, so it does not depend on their
-    order. The default network suits a handful of languages; give it more units and updates for more.
+    The network is fitted on a bounded sample of rows: at most ``examples_per_language`` distinct texts of each
+    language, and ``max_examples`` and ``max_bytes`` in all. A text is taken whole or not at all. Hashes of the texts
+    choose the sample from all rows, so it does not depend on their order. The default network suits a handful of
+    languages; give it more units and updates for more.
 
     Rows without a language or without a letter teach nothing. If none is left, the only language is ``und``.
     """
-    draw = F.xxhash64("text", F.lit(seed))
-    place = F.pmod(draw, F.greatest(F.length("text") - _EXAMPLE_CHARS + 1, F.lit(1))).cast("int")
-    excerpts = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER)).select(
-        "lang", draw.alias("draw"), F.substring("text", place + 1, _EXAMPLE_CHARS).alias("excerpt")
-    )
-    # Each language's texts are dealt into slots that each keep one, so even a dominant language is spread out.
-    slots = excerpts.groupBy("lang", F.pmod(F.xxhash64("draw"), F.lit(examples_per_language)).alias("slot"))
-    chosen = slots.agg(F.min_by("excerpt", "draw").alias("excerpt"))
-    examples = chosen.orderBy("slot", "lang").limit(max_examples).collect()
-    if not examples:
+    usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
+    drawn = usable.select(F.col("lang").cast("string"), "text", F.xxhash64("text", F.lit(seed)).alias("draw"))
+    chosen = F.broadcast(_sample(drawn, examples_per_language, max_examples, max_bytes))
+    examples = drawn.join(chosen, ["lang", "draw"], "left_semi").distinct().toArrow()
+    if not len(examples):
         return LanguageIdentifier((UNDETERMINED,), gru.initial_network(n_units, 1, np.random.default_rng(seed)))
-    languages, labels = np.unique([example.lang for example in examples], return_inverse=True)
-    texts = pa.array([example.excerpt for example in examples])
-    network = gru.train(texts, labels, len(languages), n_units, n_updates, seed)
+    examples = examples.sort_by([("draw", "ascending"), ("lang", "ascending")])
+    languages, labels = np.unique(examples["lang"].to_pylist(), return_inverse=True)
+    network = gru.train(examples["text"].combine_chunks(), labels, len(languages), n_units, n_updates, seed)
     return LanguageIdentifier(tuple(languages.tolist()), network)
 
 
@@ -68,6 +64,7 @@ def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataF
 
     A text that is null or has no letter is ``und``, which always scores 0. A tie goes to the language that sorts
     first. Every row is kept, repeated or not, and other columns pass through unless an added one has their name.
+    The network reads a text of any length from end to end, in both directions. No rows give none.
     """
     pooled = over_batches(partial(gru.pooled_labels, identifier.network), "label int, score double", "text")
     language = F.when(F.col("text").rlike(_LETTER), identifier.name(pooled["label"])).otherwise(UNDETERMINED)
@@ -95,3 +92,16 @@ def keep_identified(docs: DataFrame, identifier: LanguageIdentifier, min_score:
         return docs.where(F.col("text").rlike(_LETTER))
     identified = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)
     return keep_where(docs, partial(identify_languages, identifier=identifier), identified)
+
+
+def _sample(drawn: DataFrame, examples_per_language: int, max_examples: int, max_bytes: int) -> DataFrame:
+    """``lang, draw`` of the texts to learn from. The languages take turns, so that a bound leaves none out."""
+    # Each language's texts are dealt into slots that each keep one, so even a dominant language is spread out.
+    slots = drawn.groupBy("lang", F.pmod(F.xxhash64("draw"), F.lit(examples_per_language)).alias("slot"))
+    winners = slots.agg(F.min("draw"), F.min_by(F.octet_length("text"), "draw"))
+    chosen, room = [], max_bytes
+    for lang, _, draw, n_bytes in winners.orderBy("slot", "lang").take(max_examples):
+        if n_bytes <= room:
+            chosen.append((lang, draw))
+            room -= n_bytes
+    return literal_table(drawn.sparkSession, chosen, "lang string, draw bigint")

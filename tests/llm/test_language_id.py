@@ -1,6 +1,7 @@
 """The recurrent network's gradient, and its accuracy on text it has not seen."""
 
 import zlib
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -29,10 +30,11 @@ def identifier(spark):
 def test_backpropagation_equals_finite_differences():
     random = np.random.default_rng(1)
     network = gru.Network(*[weights.astype(float) for weights in gru.initial_network(3, 2, random)])
-    windows = gru.windows_of(pa.array([prose(1, 14), prose(2, 5, "south")]))
+    codes = gru.stream_of(pa.array([prose(1, 14), prose(2, 15, "south")])).codes[:180].reshape(3, -1)
+    labels, entered = random.integers(2, size=codes.shape), random.uniform(-1, 1, (2, 3, 3))
 
     def loss(candidate):
-        return gru.loss_and_gradient(candidate, windows.codes, windows.real, windows.text)
+        return gru.loss_and_gradient(candidate, codes, labels, entered)
 
     for name, weights, slope in zip(network._fields, network, loss(network)[1]):
         step = 1e-6 * random.normal(size=weights.shape)
@@ -40,6 +42,50 @@ def test_backpropagation_equals_finite_differences():
         assert (above - below) / 2 == pytest.approx((slope * step).sum(), rel=1e-5)
 
 
+def byte_by_byte(network, text):
+    """The probabilities of each byte's labels, by the equations of a gated recurrent unit."""
+    data, scores = list((text or "").encode().lower()), 0
+    for direction, order in enumerate((1, -1)):
+        states = np.zeros((len(data) + 1, network.inputs.shape[-1]))
+        for place, byte in enumerate(data[::order]):
+            seen, recalled = network.inputs[:, 256 * direction + byte], states[place] @ network.recurrent[:, direction]
+            update, reset = 1 / (1 + np.exp(-seen[:2] - recalled[:2]))
+            states[place + 1] = (1 - update) * states[place] + update * np.tanh(seen[2] + reset * recalled[2])
+        scores = scores + states[1:][::order] @ network.outputs[direction].T
+    odds = np.exp(scores + network.output_bias.T)
+    return odds / odds.sum(axis=1, keepdims=True)
+
+
+@pytest.mark.parametrize("reluctance", [0, 7])
+def test_probabilities_equal_an_unbroken_reading_however_long_the_network_remembers(monkeypatch, reluctance):
+    monkeypatch.setattr(gru, "_SCORES_AT_ONCE", 4 * 3 * gru.WINDOW)
+    network = gru.initial_network(4, 3, np.random.default_rng(2))
+    network.inputs[0] -= reluctance
+    network.outputs[:] *= 30
+    texts = [prose(1, 1500), *ODD_TEXTS[:-3], "é" * gru.WINDOW, prose(2, 70, "south"), prose(3, 700, "south")]
+    expected = [chances.sum(axis=0) / max(len(chances), 1) for chances in (byte_by_byte(network, t) for t in texts)]
+    assert gru.pooled_chances(network, pa.array(texts)) == pytest.approx(np.array(expected), abs=2e-5)
+
+
+def test_predictions_equal_an_unbroken_reading_and_a_tie_goes_to_the_first_language(spark, identifier):
+    texts = [f"{prose(seed, 100 * seed)} {prose(seed, 350, 'south')}" for seed in range(8)]
+    means = [byte_by_byte(identifier.network, text).mean(axis=0) for text in texts]
+    rows = identify_languages(documents(spark, texts), identifier).orderBy("doc_id").collect()
+    assert [row.lang_pred for row in rows] == [identifier.languages[mean.argmax()] for mean in means]
+    assert [row.score for row in rows] == pytest.approx([mean.max() for mean in means], abs=1e-4)
+    undecided = replace(identifier, network=gru.Network(*map(np.zeros_like, identifier.network)))
+    assert identify_languages(documents(spark, texts[:1]), undecided).first()[-2:] == ("north", 0.5)
+
+
+def test_the_sample_holds_whole_texts_within_its_bounds(spark, monkeypatch):
+    samples = []
+    monkeypatch.setattr(gru, "train", lambda texts, *_: samples.append(texts.to_pylist()))
+    texts = [prose(seed, 500, lang) for seed, lang in enumerate(LANGS)] * 3
+    learnt = train_language_identifier(documents(spark, texts, langs=LANGS * 3), max_bytes=40_000)
+    assert learnt.languages == ("north", "south")
+    assert set(samples[0]) < set(texts) and 35_000 < len("".join(samples[0]).encode()) <= 40_000
+
+
 def test_the_query_is_accurate_on_held_out_documents_without_a_shuffle(spark, data_dirs):
     predictions = queries.language_predictions(spark, data_dirs["medium"])
     rows = predictions.join(queries.read_corpus(spark, data_dirs["medium"]), "doc_id").collect()
