@@ -1,12 +1,14 @@
 """Find license notices anywhere in a text, also when reworded a little, with built-in functions only.
 
-A shingle is two consecutive words, without case or punctuation. Texts are cut into overlapping windows and
-templates into passages so short that each occurrence of one lies wholly inside some window. A window and a
-passage that agree on a MinHash band (Broder, 1997) retrieve the template, which is then checked exactly.
+A term is a word or a number such as 2.1, without case, punctuation or a final ".0", and a shingle is two
+consecutive terms. Texts are cut into overlapping windows and templates into passages so short that each occurrence
+of one lies wholly inside some window. A window and a passage that agree on a MinHash band (Broder, 1997) retrieve
+the template, which is then checked exactly. Of a template with a required phrase, one passage of that is enough.
 """
 
 from __future__ import annotations
 
+import json
 import math
 import random
 from collections.abc import Sequence
@@ -15,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from routegraph.llm.columns import computed_once
+from routegraph.llm.columns import computed_once, with_fields
 from routegraph.llm.license_templates import TEMPLATES, Template
 
 WINDOW_SHINGLES = 8
@@ -26,7 +28,8 @@ MIN_SHARED = 2
 # Bounds what is broadcast, at some tens of megabytes.
 MAX_TEMPLATE_CHARS = 500_000
 
-_TERM = r"[\p{L}\p{N}]+"
+_TERM = r"([a-z\p{L}]+|\p{N}+(?:\.0*[1-9]\d*){0,3})(?:\.0\b)?"
+_REQUIRED = "(?s)<<(.*?)>>"
 _HASH_MASK = (1 << 31) - 1
 
 
@@ -52,43 +55,82 @@ class Banding:
 def scan_licenses(
     docs: DataFrame, templates: Sequence[Template] = TEMPLATES, banding: Banding = Banding()
 ) -> DataFrame:
-    """``doc_id, license, category, containment`` for each license whose notice a document contains.
+    """``doc_id, license, category, containment, start_term, end_term`` for each license that a document announces.
 
-    ``containment`` is the exact share of a template's shingles that occur around the place where it was retrieved.
-    Of a family of similar licenses, a document gets those that match best. Every window of every text is hashed
-    where it lies; only the words around a promising hit are shuffled.
+    A notice matches if it has all of a template's required phrases and enough of its shingles; ``containment`` is
+    their exact share. Where the first required phrases of two matches of one family overlap, only the fuller one
+    counts: that which names a version, or else has more shingles. Separate notices all count. The span, in terms from
+    0 and without its end, is where the license's fullest notice stands, or the first of several. Every window of
+    every text is hashed where it lies; only the terms around a promising hit are shuffled.
 
-    A null, empty or unlicensed text gives no row. Rows that share an id, or a null id, count as one document.
-    Other columns are ignored. A template needs at least three words.
+    A null, empty or unlicensed text gives no row, and no rows give none. Rows that share an id, or a null id, count as
+    one document. Other columns are ignored. A template, and its first required phrase, need at least three terms.
     """
-    catalog = _catalog(docs.sparkSession, templates)
+    catalog, longest = _catalog(docs.sparkSession, templates)
+    candidates = _candidates(docs, catalog, banding).join(F.broadcast(catalog), "template")
+    candidates, near = computed_once(candidates, F.split("region", " "))
+    n_shared = F.size(F.array_intersect("shingles", _shingles(near)))
+    has_required = F.forall("required", lambda phrase: _padded(F.col("region")).contains(_padded(phrase)))
+    measured = with_fields(candidates.where(has_required), F.struct(n_shared.alias("n_shared")))
+    matches = measured.withColumn("containment", F.col("n_shared") / F.size("shingles"))
+    notices = _unrivalled(matches.where(F.col("containment") >= banding.containment), longest)
+    found = ("containment", "start_term", "end_term")
+    fullest = F.max(F.struct("n_shared", -F.col("start_term"), *found))
+    return notices.groupBy("doc_id", "license", "category").agg(*[fullest[name].alias(name) for name in found])
+
+
+def _candidates(docs: DataFrame, catalog: DataFrame, banding: Banding) -> DataFrame:
+    """Each place in a text that retrieves a ``template``: the span that it would have, and the ``region`` around."""
     texts, terms = computed_once(docs.select("doc_id", "text"), _terms(F.col("text")))
-    starts = F.sequence(F.lit(0), F.greatest(F.size(terms) - PASSAGE_SHINGLES - 1, F.lit(0)), F.lit(STRIDE))
-    windows = texts.select("doc_id", terms.alias("terms"), F.explode(starts).alias("start"))
-    hits = _with_bands(windows, WINDOW_SHINGLES, banding).join(F.broadcast(_passages(catalog, banding)), "band")
+    starts = F.sequence(F.lit(0), F.greatest(F.size("terms") - PASSAGE_SHINGLES - 1, F.lit(0)), F.lit(STRIDE))
+    texts = texts.select("doc_id", F.xxhash64("text").alias("content"), terms.alias("terms"))
+    windows = _with_bands(texts.withColumn("start", F.explode(starts)), WINDOW_SHINGLES, banding)
+    hits = windows.join(F.broadcast(_passages(catalog, banding)), "band")
 
     hashes = F.array(*[f"hash_{index}" for index in range(WINDOW_SHINGLES)])
-    promising = F.size(F.array_intersect("passage", hashes)) >= MIN_SHARED
-    # Rounding the region's start lets the hits of one occurrence be checked together.
-    length = F.col("n_terms")
-    first = F.greatest(F.floor((F.col("start") - F.col("offset")) / length - 0.5) * length, F.lit(0)).cast("int")
-    region = F.array_join(F.slice("terms", first + 1, 3 * length + WINDOW_SHINGLES), " ")
-    candidates = hits.where(promising).select("doc_id", "template", region.alias("region")).distinct()
-
-    candidates, near = computed_once(candidates, F.split("region", " "))
-    containment = F.size(F.array_intersect("shingles", _shingles(near))) / F.size("shingles")
-    matches = (
-        candidates.join(F.broadcast(catalog), "template")
-        .groupBy("doc_id", "family", "license", "category")
-        .agg(F.max(containment).alias("containment"))
-        .where(F.col("containment") >= banding.containment)
+    shared = F.array_intersect("passage", hashes)
+    places = F.filter(F.lit(list(range(WINDOW_SHINGLES))), lambda place: hashes[place] == F.col("anchor"))
+    lead = F.col("offset") + F.array_position("passage", F.col("anchor")).cast("int") - 1
+    origin, length = F.col("start") + F.col("place") - lead, F.col("n_terms")
+    key_start = F.greatest(origin + F.col("key_offset"), F.lit(0))
+    # Half a template on either side leaves room for words that were inserted.
+    region = F.slice("terms", F.greatest(origin - F.shiftright(length, 1), F.lit(0)) + 1, 2 * length + 1)
+    return (
+        hits.where(F.size(shared) >= F.col("n_needed"))
+        .withColumn("anchor", F.explode(F.slice(shared, 1, 1)))
+        .withColumn("place", F.explode(places))
+        .where(F.slice("terms", key_start + 1, F.size("key")) == F.col("key"))
+        .select(
+            "doc_id",
+            "content",
+            "template",
+            key_start.alias("key_start"),
+            F.greatest(origin, F.lit(0)).alias("start_term"),
+            F.least(origin + length, F.size("terms")).alias("end_term"),
+            F.array_join(region, " ").alias("region"),
+        )
+        .distinct()
     )
-    rank = F.rank().over(Window.partitionBy("doc_id", "family").orderBy(F.desc("containment")))
-    return matches.withColumn("rank", rank).where(F.col("rank") == 1).drop("rank", "family")
+
+
+def _unrivalled(matches: DataFrame, longest: int) -> DataFrame:
+    """The matches whose key, the first required phrase or else the whole template, overlaps that of no fuller one."""
+    fullness = F.struct(F.col("license").rlike(r"\d").alias("has_version"), "n_shared").alias("fullness")
+    own = F.struct("key_start", (F.col("key_start") + F.col("key_length")).alias("key_end"), fullness)
+    around = Window.partitionBy("doc_id", "content", "family").orderBy("key_start").rangeBetween(-longest, longest)
+
+    def outdoes(rival: Column) -> Column:
+        return (rival.fullness > own.fullness) & (rival.key_start < own.key_end) & (own.key_start < rival.key_end)
+
+    return matches.withColumn("rivals", F.collect_list(own).over(around)).where(~F.exists("rivals", outdoes))
 
 
 def _terms(text: Column) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(_TERM), 0)
+    return F.regexp_extract_all(F.lower(text), F.lit(_TERM), 1)
+
+
+def _padded(terms: Column) -> Column:
+    return F.concat(F.lit(" "), terms, F.lit(" "))
 
 
 def _shingles(terms: Column) -> Column:
@@ -96,27 +138,53 @@ def _shingles(terms: Column) -> Column:
     return F.array_distinct(F.transform(firsts, lambda term, index: F.concat_ws(" ", term, terms[index + 1])))
 
 
-def _catalog(spark: SparkSession, templates: Sequence[Template]) -> DataFrame:
+def _catalog(spark: SparkSession, templates: Sequence[Template]) -> tuple[DataFrame, int]:
+    """The templates with their terms, shingles and required phrases, and the terms of the longest key."""
     if not 0 < sum(len(template.text) for template in templates) <= MAX_TEMPLATE_CHARS:
         raise ValueError(f"Give some templates, of at most {MAX_TEMPLATE_CHARS} characters in all.")
-    listed = [
-        F.struct(F.lit(number).alias("template"), *[F.lit(value).alias(name) for name, value in each._asdict().items()])
-        for number, each in enumerate(templates)
-    ]
-    rows, terms = computed_once(spark.range(1, numPartitions=1).select(F.inline(F.array(*listed))), _terms("text"))
-    catalog = rows.select("template", *Template._fields, terms.alias("terms"), _shingles(terms).alias("shingles"))
-    if short := catalog.where(F.size("shingles") < MIN_SHARED).first():
-        raise ValueError(f"The template {short.text!r} is too short to be found reliably.")
-    return catalog.drop("text")
+    listed = F.posexplode(F.from_json(F.lit(json.dumps(list(templates))), "array<array<string>>"))
+    rows = spark.range(1, numPartitions=1).select(listed.alias("template", "fields"))
+    rows = rows.select("template", *[F.col("fields")[n].alias(name) for n, name in enumerate(Template._fields)])
+    text, terms, key = F.col("text"), F.col("terms"), F.col("key")
+    split = F.struct(_terms(text).alias("terms"), _terms(F.regexp_extract(text, _REQUIRED, 1)).alias("key"))
+    phrases = F.regexp_extract_all(text, F.lit(_REQUIRED), 1)
+    catalog = with_fields(rows, split).withColumns(
+        {
+            "shingles": _shingles(terms),
+            "required": F.transform(phrases, lambda phrase: F.array_join(_terms(phrase), " ")),
+            "key_offset": F.when(F.size(key) > 0, F.size(_terms(F.substring_index(text, "<<", 1)))).otherwise(0),
+            "key_length": F.when(F.size(key) > 0, F.size(key)).otherwise(F.size(terms)),
+        }
+    )
+    too_short = (F.col("key_length") <= MIN_SHARED) | (F.size("shingles") < MIN_SHARED)
+    short, longest = catalog.agg(F.min(F.when(too_short, text)), F.max("key_length")).first()
+    if short is not None:
+        raise ValueError(f"The template {short!r} is too short to be found reliably.")
+    return catalog.drop("text"), longest
 
 
 def _passages(catalog: DataFrame, banding: Banding) -> DataFrame:
-    """``band, template, n_terms, offset, passage`` for every run of a few shingles of each template."""
-    starts = F.sequence(F.lit(0), F.greatest(F.size("terms") - PASSAGE_SHINGLES - 1, F.lit(0)))
-    passages = catalog.select("template", "terms", F.explode(starts).alias("start"))
-    hashes = F.array_distinct(F.array(*[f"hash_{index}" for index in range(PASSAGE_SHINGLES)]))
+    """A row per ``band`` of each run of a few shingles that retrieves a template, if a window has ``n_needed`` of them.
+
+    The last run of a required phrase is the most telling, since it holds the version.
+    """
+    has_key, key_end = F.size("key") > 0, F.col("key_offset") + F.col("key_length")
+    last = F.greatest(key_end - PASSAGE_SHINGLES - 1, "key_offset")
+    passages = catalog.select(
+        "template",
+        "key",
+        "key_offset",
+        F.size("terms").alias("n_terms"),
+        F.slice("terms", 1, key_end).alias("terms"),
+        F.explode(F.sequence(F.when(has_key, last).otherwise(0), last)).alias("start"),
+    )
+    hashes = F.array(*[f"hash_{index}" for index in range(PASSAGE_SHINGLES)])
     return _with_bands(passages, PASSAGE_SHINGLES, banding).select(
-        "band", "template", F.size("terms").alias("n_terms"), F.col("start").alias("offset"), hashes.alias("passage")
+        "band",
+        *passages.drop("terms", "start").columns,
+        F.col("start").alias("offset"),
+        hashes.alias("passage"),
+        F.when(has_key, F.size(F.array_distinct(hashes))).otherwise(MIN_SHARED).alias("n_needed"),
     )
 
 

@@ -2,6 +2,7 @@
 
 import itertools
 import re
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,40 +10,83 @@ from pyspark.sql import functions as F
 from routegraph.llm import queries
 from routegraph.llm.license_templates import TEMPLATES, Template
 from routegraph.llm.licenses import Banding, scan_licenses
-from tests.llm.corpus import ODD_TEXTS, documents, edited, plan_of, prose
+from tests.llm.corpus import ODD_TEXTS, documents, plan_of, prose
 from tests.support.tables import assert_rows
 
+NOTICES = {
+    "This work is licensed under the GNU General Public License, version 3.": {"GPL-3.0"},
+    "All rights reserved.": {"proprietary"},
+    "Licensed under CC BY-NC 4.0.": {"CC-BY-NC-4.0"},
+    "Released under the MIT License.": {"MIT"},
+    "Licensed under the Apache License, Version 2.0.": {"Apache-2.0"},
+    "Licensed under the Apache License 2.0": {"Apache-2.0"},
+    "subject to the terms of the Eclipse Public License, v. 2.0": {"EPL-2.0"},
+    "subject to the terms of the Mozilla Public License, v. 1.1": {"MPL-1.1"},
+    "subject to the terms of the Imaginary Public License, v. 2.0": set(),
+    "GNU General Public License, version 1": {"GPL-1.0"},
+    "GNU General Public License, version 2.5": set(),
+    "under the terms of the GNU General Public License, version 2.0": {"GPL-2.0"},
+    "released under the GNU General Public License by its authors": {"GPL"},
+    "a history of the GNU General Public License": set(),
+    "GNU Lesser General Public License, version 2.1": {"LGPL-2.1"},
+    "available under the GPLv3.": {"GPL-3.0"},
+    "SPDX-License-Identifier: MIT": {"MIT"},
+    "SPDX-License-Identifier: MIT-0": {"MIT-0"},
+    "SPDX-License-Identifier: GPL-2.0-or-later": {"GPL-2.0"},
+    "SPDX-License-Identifier: MIT OR Apache-2.0": {"MIT", "Apache-2.0"},
+    "CC BY-NC 2.0": {"CC-BY-NC-2.0"},
+    "CC BY 4.0, CC BY-SA 3.0": {"CC-BY-4.0", "CC-BY-SA-3.0"},
+    f"CC BY 4.0 {prose(0, 300)} Creative Commons Attribution-NonCommercial-ShareAlike License 4.0": {
+        "CC-BY-4.0",
+        "CC-BY-NC-SA-4.0",
+    },
+}
+
+
+def terms_of(text):
+    return [term.removesuffix(".0") for term in re.findall(r"[^\W\d_]+|\d+(?:\.\d+)*", text.lower())]
+
+
+def licenses_by_id(matches):
+    found = defaultdict(set)
+    for row in matches.collect():
+        found[row.doc_id].add(row.license)
+    return found
 
-def shingles(text):
-    return set(itertools.pairwise(re.findall(r"[^\W_]+", (text or "").lower())))
 
+def test_notices_get_the_licenses_that_a_reader_would_give_them(spark):
+    texts = [f"{prose(n, n)} {notice} {prose(-n, 5)}" for n, notice in enumerate(NOTICES)]
+    found = licenses_by_id(scan_licenses(documents(spark, texts)))
+    assert {notice: found[n] for n, notice in enumerate(NOTICES)} == NOTICES
 
-def brute_force(numbered_texts):
-    """Every template against every whole text."""
-    wanted = {template: shingles(template.text) for template in TEMPLATES}
-    found = set()
-    for doc_id, text in numbered_texts:
-        present = shingles(text)
-        shares = {template: len(own & present) / len(own) for template, own in wanted.items()}
-        for template, share in shares.items():
-            if share >= 0.8 and share == max(s for other, s in shares.items() if other.family == template.family):
-                found.add((doc_id, template.license, template.category, share))
-    return found
+
+def test_every_template_is_found_as_its_own_license_at_every_offset(spark):
+    cases = [case for case in itertools.product(TEMPLATES, range(9)) if " OR " not in case[0].text[:20]]
+    texts = [f"{prose(n, lead)} {each.text.upper()} {prose(n, n % 7)}" for n, (each, lead) in enumerate(cases)]
+    expected = [(each.license, each.category, 1.0, lead, lead + len(terms_of(each.text))) for each, lead in cases]
+    assert_rows(scan_licenses(documents(spark, texts)), [(n, *row) for n, row in enumerate(expected)])
 
 
-def test_every_notice_is_found_at_every_offset_also_when_reworded(spark):
-    notices = [template.text for template in TEMPLATES]
-    notices += [edited(notice, 1, seed) for seed, notice in enumerate(notices)]
-    cases = itertools.product(enumerate(notices), range(9))
-    texts = [f"{prose(n, lead)} {notice.upper()} {prose(n, n % 7)}" for (n, notice), lead in cases]
-    assert_rows(scan_licenses(documents(spark, texts)), brute_force(enumerate(texts)))
+def test_rewording_is_measured_exactly_and_forgiven_outside_required_phrases(spark):
+    words = list(dict.fromkeys(terms_of(prose(7, 60, "south"))))[:25]
+    marked = " ".join([*words[:5], "<<", *words[5:9], ">>", *words[9:20], "<<", words[20], ">>", *words[21:]])
+    templates = [Template("marked", "a", "made-up", marked), Template("plain", "b", "made-up", " ".join(words))]
+    changes = itertools.product(range(25), (0, 1, 3, 7), ([], ["new"], ["new"] * 5))
+    texts = [" ".join([prose(at, 9), *words[:at], *added, *words[at + n_gone :]]) for at, n_gone, added in changes]
+    expected = []
+    for n, terms in enumerate(map(terms_of, texts)):
+        share = len(set(itertools.pairwise(words)) & set(itertools.pairwise(terms))) / 24
+        intact = words[20] in terms and any(terms[at : at + 4] == words[5:9] for at in range(len(terms)))
+        expected += [(n, name, share) for name in ("plain", "marked")[: 1 + intact] if share >= 0.8]
+    assert_rows(scan_licenses(documents(spark, texts), templates).select("doc_id", "license", "containment"), expected)
 
 
-def test_the_query_matches_brute_force_without_python(spark, data_dirs):
-    matches = queries.license_matches(spark, data_dirs["medium"])
-    expected = brute_force(queries.read_corpus(spark, data_dirs["medium"]).select("doc_id", "text").collect())
+def test_the_query_finds_exactly_the_known_notices_without_python(spark, data_dirs):
+    matches, docs = queries.license_matches(spark, data_dirs["medium"]), queries.read_corpus(spark, data_dirs["medium"])
+    present = [(doc.doc_id, notice) for doc in docs.collect() for notice in NOTICES if notice.lower() in doc.text.lower()]
+    expected = {(doc_id, name) for doc_id, notice in present for name in NOTICES[notice]}
     assert expected
-    assert_rows(matches, expected)
+    assert_rows(matches.select("doc_id", "license"), expected)
     assert not re.search("Python|Arrow|Pandas|RDD", plan_of(matches))
 
 
