@@ -1,50 +1,64 @@
-"""Judge each web capture by the block and allow lists as they stood on the day it was fetched.
+"""Judge each web capture by the block and allow lists as they stood at the moment it was fetched.
 
 Domains change hands, so today's list is the wrong one for an old crawl: it would drop pages from before a site
 went bad, and keep pages from a site that has since been cleaned up.
+
+Addresses and patterns are compared in one form: the host in lower case, percent escapes decoded, empty and dot
+segments resolved, and the parameters of the query in any order. Scheme, user, port and fragment play no part.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
-from routegraph.core.scratch import stage
-from routegraph.core.skew import attach
+from routegraph.core.scratch import Staged, stage
+from routegraph.core.skew import attach, join_salted
+from routegraph.functions.routes import utc_date
 from routegraph.llm.columns import computed_once, other_columns
 
-# A list counted to have at most this many bytes is broadcast; a larger one is joined through a shuffle.
+# A list counted to have at most this many bytes is broadcast; a larger one is joined through a salted shuffle.
 BROADCAST_BYTES = 1 << 25
-# Of the entries for one pattern, list and day, the one whose action comes last here holds.
+# Of the entries for one pattern, list and moment, the one whose action comes last here holds.
 ACTIONS = ("remove", "allow", "block")
 
-# Scheme, user, host, port and path, of which only the host is required.
-_ADDRESS = r"^\s*(?:[A-Za-z][\w+.-]*://|//)?+(?:[^/?#\s]*@)?(\[[^\]]*\]|[^/?#:\s]+)(?::\d*)?(/[^?#]*)?(?:[?#]|\s*$)"
-_SECONDS_PER_DAY = 86_400
+# Scheme, user, host, port, path and query, of which only the host is required.
+_ADDRESS = (
+    r"^\s*(?:[A-Za-z][\w+.-]*://|//)?+(?:[^/?#\s]*@)?(\[[^\]]*\]|[^/?#:\s]+)(?::\d*)?(/[^?#]*)?(?:\?([^#]*)|#|\s*$)"
+)
+_HOST, _PATH, _QUERY = 1, 2, 3
+# The escapes of % & / = ? stay as they are, since decoding them would change the structure of an address.
+_KEPT_ESCAPES = ("25", "26", "2F", "3D", "3F")
+_INTERVAL = ("list_name", "scope", "valid_from", "valid_to")
 _ROW_BYTES = 64
 
 
 def validity_intervals(entries: DataFrame) -> DataFrame:
     """Turn ``list_name, pattern, action, listed_on`` entries into the periods in which each block or allowance held.
 
-    A pattern is a domain, which covers its subdomains, and optionally a path, which covers all paths below it.
-    An entry holds from its date until the list's next entry for that pattern with another action; ``remove`` only
-    ends a period. Returns ``list_name, scope, action, valid_from, valid_to``, without the day ``valid_to``, which
-    is null for a period still running. Entries are first reduced to one per day, which bounds each window.
+    A pattern is a domain, which covers its subdomains, and optionally a path, which covers all paths below it. With
+    a query, it covers only that very path, and only where all its parameters are present. An entry holds from its
+    time until the list's next entry for that pattern with another action; ``remove`` only ends a period. A date
+    means midnight UTC. Returns ``list_name, scope, action, valid_from, valid_to``, without the moment ``valid_to``,
+    which is null for a period still running. Each day's entries are first reduced to those that change something.
 
-    An entry without a date, a known action or a readable pattern means nothing. A null list name is a list too.
+    An entry without a time, a known action or a readable pattern means nothing. A null list name is a list too.
     """
-    strength = F.array_position(F.lit(list(ACTIONS)), F.col("action")).cast("int")
-    scope = F.concat_ws("/", _host(F.col("pattern")), _segments(F.col("pattern")))
-    daily = (
-        entries.where(F.col("listed_on").isNotNull() & (strength > 0) & _host(F.col("pattern")).isNotNull())
-        .select("list_name", scope.alias("scope"), F.col("listed_on").cast("date"), strength.alias("strength"))
-        .groupBy("list_name", "scope", F.col("listed_on").alias("valid_from"))
+    strength, pattern = F.array_position(F.lit(list(ACTIONS)), F.col("action")).cast("int"), F.col("pattern")
+    query = F.nullif(F.array_join(_parameters(pattern), "&"), F.lit(""))
+    scope = F.concat_ws("?", F.concat_ws("/", _host(pattern), _segments(pattern)), query)
+    changes = (
+        entries.where(F.col("listed_on").isNotNull() & (strength > 0) & _host(pattern).isNotNull())
+        .select("list_name", scope, _moment(entries, "listed_on"), strength)
+        .toDF("list_name", "scope", "valid_from", "strength")
+        .groupBy("list_name", "scope", "valid_from")
         .agg(F.element_at(F.lit(list(ACTIONS)), F.max("strength")).alias("action"))
     )
-    history = Window.partitionBy("list_name", "scope").orderBy("valid_from")
-    changes = daily.withColumn("before", F.lag("action").over(history))
-    changes = changes.where(~F.col("action").eqNullSafe(F.col("before")))
+    for period in ([utc_date("valid_from")], []):
+        history = Window.partitionBy("list_name", "scope", *period).orderBy("valid_from")
+        compared = changes.withColumn("before", F.lag("action").over(history))
+        changes = compared.where(~F.col("action").eqNullSafe(F.col("before")))
     periods = changes.withColumn("valid_to", F.lead("valid_from").over(history)).where(F.col("action") != "remove")
     return periods.select("list_name", "scope", "action", "valid_from", "valid_to")
 
@@ -52,66 +66,109 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
 def filter_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     """Add to ``url, fetched_at`` rows their ``host``, a ``verdict``, ``kept``, and the interval that decided.
 
-    Of the intervals that cover a capture on its UTC day, that of the longest domain decides, then that of the
-    longest path; then a block beats an allowance, and the list that sorts last is named. The verdict is ``block``,
-    ``allow``, ``unlisted`` or, without a readable URL or a time, ``invalid``. Allowed and unlisted rows are kept.
+    Of the intervals that cover a capture at its time, that of the longest domain decides, then that of the longest
+    path, then that of the most parameters; then a block beats an allowance, and the list that sorts last is named.
+    The verdict is ``block``, ``allow``, ``unlisted`` or, without a readable URL or a time, ``invalid``. Allowed and
+    unlisted rows are kept.
 
-    Each distinct address and day is judged once, by an equi-join on its parent domains and parent paths. Every row
-    is returned, repeated or not, and other columns pass through unless an added one has their name.
+    Each distinct address and day finds that day's intervals once, by an equi-join on its parent domains and parent
+    paths. Every row is returned, repeated or not, and other columns pass through unless an added one has their name.
+    Without entries nothing is listed, and no captures give no rows.
     """
-    row_bytes = _ROW_BYTES + F.octet_length(F.concat_ws("", "list_name", "scope"))
+    page, has_query = F.substring_index("scope", "?", 1), F.col("scope").contains("?")
+    n_labels = F.size(F.split(F.substring_index(page, "/", 1), r"\."))
     intervals = stage(
         validity_intervals(entries),
-        n_bytes=F.sum(row_bytes),
-        n_labels=F.max(F.size(F.split(F.substring_index("scope", "/", 1), r"\."))),
-        depth=F.max(F.size(F.split("scope", "/")) - 1),
+        n_bytes=F.zeroifnull(F.sum(_ROW_BYTES + 3 * F.octet_length(F.concat_ws("", "list_name", "scope")))),
+        fewest_labels=F.min(n_labels),
+        most_labels=F.max(n_labels),
+        depth=F.zeroifnull(F.max(F.size(F.split(page, "/")) - 1)),
+        n_queries=F.count_if(has_query),
     )
-    n_bytes, n_labels, depth = (intervals.metrics[name] or 0 for name in ("n_bytes", "n_labels", "depth"))
-    seconds = F.unix_seconds(F.col("fetched_at").cast("timestamp"))
+    url, moment, depth = F.col("url"), _moment(captures, "fetched_at"), intervals.metrics["depth"]
+    rows, path = computed_once(captures, _segments(url))
+    query_matters = (F.size(path) <= depth) & F.lit(intervals.metrics["n_queries"] > 0)
     rows, visit = computed_once(
-        captures,
+        rows,
         F.struct(
-            _host(F.col("url")).alias("host"),
-            F.slice(_segments(F.col("url")), 1, depth).alias("path"),
-            F.date_from_unix_date(F.floor(seconds / _SECONDS_PER_DAY).cast("int")).alias("day"),
+            _host(url).alias("host"),
+            F.slice(path, 1, depth).alias("path"),
+            F.when(query_matters, _parameters(url)).otherwise(F.array()).alias("parameters"),
+            utc_date(moment).alias("day"),
         ),
     )
-    listed = F.broadcast(intervals.rows) if n_bytes <= BROADCAST_BYTES else intervals.rows.hint("merge")
-    rulings = _rulings(rows.select(visit.alias("visit")).distinct(), listed, n_labels)
 
-    readable = F.col("visit.host").isNotNull() & F.col("visit.day").isNotNull()
+    def is_active(interval: Column) -> Column:
+        return (interval.valid_from <= F.col("moment")) & F.coalesce(F.col("moment") < interval.valid_to, F.lit(True))
+
+    readable = F.col("visit.host").isNotNull() & F.col("moment").isNotNull()
     verdict = F.when(readable, F.coalesce("ruling.action", F.lit("unlisted"))).otherwise("invalid")
     added = {
         "host": F.col("visit.host"),
         "verdict": verdict,
         "kept": verdict.isin("allow", "unlisted"),
-        **{name: F.col("ruling")[name] for name in ("list_name", "scope", "valid_from", "valid_to")},
+        **{name: F.col("ruling")[name] for name in _INTERVAL},
     }
-    packed = rows.select(F.struct(*other_columns(captures, added)).alias("capture"), visit.alias("visit"))
-    judged = attach(packed, rulings, ["visit"], "left")
+    packed = rows.select(F.struct(*other_columns(captures, added)), visit, moment).toDF("capture", "visit", "moment")
+    covered = attach(packed, _covering(packed.select("visit").distinct(), intervals), ["visit"], "left")
+    judged = covered.withColumn("ruling", F.array_max(F.filter("intervals", is_active)))
     return judged.select("capture.*", *[value.alias(name) for name, value in added.items()])
 
 
-def _rulings(visits: DataFrame, intervals: DataFrame, n_labels: int) -> DataFrame:
-    """The as-of join: for each ``visit`` that an interval covers, the ``ruling`` one."""
-    host, path, day = F.col("visit.host"), F.col("visit.path"), F.col("visit.day")
-    lengths = F.sequence(F.lit(1), F.least(F.size(F.split(host, r"\.")), F.lit(max(n_labels, 1))))
-    scopes = (
-        visits.where(host.isNotNull())
-        .withColumn("n_labels", F.explode(lengths))
+def _covering(visits: DataFrame, intervals: Staged) -> DataFrame:
+    """For each ``visit``, the ``intervals`` that cover its address during some of its day. The greatest one rules."""
+    labels, path, day = F.split("visit.host", r"\."), F.col("visit.path"), F.col("visit.day")
+    fewest, most = (F.lit(intervals.metrics[name] or 1) for name in ("fewest_labels", "most_labels"))
+    domain = F.array_join(F.slice(labels, -F.col("n_labels"), F.col("n_labels")), ".")
+    # A pattern with a query is found by its first parameter.
+    parameters = F.when(F.col("depth") == F.size(path), F.col("visit.parameters")).otherwise(F.array())
+    stems = (
+        visits.where(F.size(labels) >= fewest)
+        .withColumn("n_labels", F.explode(F.sequence(fewest, F.least(F.size(labels), most))))
         .withColumn("depth", F.explode(F.sequence(F.lit(0), F.size(path))))
-        .withColumn("domain", F.array_join(F.slice(F.split(host, r"\."), -F.col("n_labels"), F.col("n_labels")), "."))
-        .withColumn("scope", F.concat_ws("/", "domain", F.slice(path, 1, F.col("depth"))))
+        .withColumn("parameter", F.explode(F.array_append(parameters, F.lit(None).cast("string"))))
+        .withColumn("stem", F.concat_ws("?", F.concat_ws("/", domain, F.slice(path, 1, F.col("depth"))), "parameter"))
     )
-    active = (F.col("valid_from") <= day) & F.coalesce(day < F.col("valid_to"), F.lit(True))
-    ruling = F.struct("n_labels", "depth", "action", "list_name", "scope", "valid_from", "valid_to")
-    return scopes.join(intervals, "scope").where(active).groupBy("visit").agg(F.max(ruling).alias("ruling"))
+    listed = intervals.rows.withColumn("stem", F.regexp_extract("scope", r"^[^?]*(?:\?[^&]*)?", 0))
+    if intervals.metrics["n_bytes"] <= BROADCAST_BYTES:
+        met = stems.join(F.broadcast(listed), "stem")
+    else:
+        met = join_salted(stems, listed, ["stem"], "visit")
+    required = F.array_remove(F.split(F.regexp_extract("scope", r"(?s)\?(.*)", 1), "&"), "")
+    that_day = (utc_date("valid_from") <= day) & F.coalesce(day <= utc_date("valid_to"), F.lit(True))
+    interval = F.struct("n_labels", "depth", F.size(required).alias("n_parameters"), "action", *_INTERVAL)
+    covering = met.where(that_day & (F.size(F.array_except(required, "visit.parameters")) == 0))
+    return covering.groupBy("visit").agg(F.collect_list(interval).alias("intervals"))
+
+
+def _moment(rows: DataFrame, name: str) -> Column:
+    if isinstance(rows.select(name).schema[0].dataType, DateType):
+        return F.timestamp_seconds(F.unix_date(name).cast("bigint") * 86_400)
+    return F.col(name).cast("timestamp")
 
 
 def _host(url: Column) -> Column:
     """The host in lower case, without a final dot; null if there is none."""
-    return F.nullif(F.rtrim(F.lower(F.regexp_extract(url, _ADDRESS, 1)), F.lit(".")), F.lit(""))
+    return F.nullif(F.rtrim(F.lower(_decoded(url, _HOST)), F.lit(".")), F.lit(""))
 
 
 def _segments(url: Column) -> Column:
-    return F.array_remove(F.split(F.trim(F.regexp_extract(url, _ADDRESS, 2)), "/"), "")
+    def descend(path: Column, segment: Column) -> Column:
+        parent = F.slice(path, 1, F.greatest(F.size(path) - 1, F.lit(0)))
+        return F.when(segment == "..", parent).otherwise(F.array_append(path, segment))
+
+    segments = F.array_remove(F.array_remove(F.split(_decoded(url, _PATH), "/"), ""), ".")
+    return F.aggregate(segments, F.array().cast("array<string>"), descend)
+
+
+def _parameters(url: Column) -> Column:
+    return F.sort_array(F.array_except(F.split(_decoded(url, _QUERY), "&"), F.lit([""])))
+
+
+def _decoded(url: Column, part: int) -> Column:
+    """A part of an address with its escapes decoded. A percent sign that begins no escape stands for itself."""
+    text = F.regexp_replace(F.trim(F.regexp_extract(url, _ADDRESS, part)), r"%(?!\p{XDigit}{2})", "%25")
+    for code in _KEPT_ESCAPES:
+        text = F.regexp_replace(text, f"(?i)%{code}", f"%25{code}")
+    # Only in a query does a plus sign mean a space.
+    return F.url_decode(text if part == _QUERY else F.replace(text, F.lit("+"), F.lit("%2B")))

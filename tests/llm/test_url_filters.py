@@ -1,4 +1,4 @@
-"""Captures are judged as a replay of the lists up to their day would judge them. All addresses are made up."""
+"""Captures are judged as a replay of the lists up to their time would judge them. All addresses are made up."""
 
 import random
 from datetime import date, datetime, timedelta, timezone
@@ -23,8 +23,8 @@ def moment(hours):
     return datetime(2024, 3, 1, tzinfo=timezone.utc) + timedelta(hours=hours)
 
 
-def entries_of(spark, rows):
-    return literal_table(spark, rows, "list_name string, pattern string, action string, listed_on date")
+def entries_of(spark, rows, time_type="date"):
+    return literal_table(spark, rows, f"list_name string, pattern string, action string, listed_on {time_type}")
 
 
 def captures_of(spark, rows):
@@ -34,7 +34,7 @@ def captures_of(spark, rows):
 def replay(entries, host, path, fetched_at):
     standing = {}
     for name, pattern, action, listed_on in sorted(entries, key=lambda entry: (entry[3], ACTIONS.index(entry[2]))):
-        if listed_on <= fetched_at.date():
+        if listed_on <= fetched_at:
             standing[name, pattern] = action
     covering = [(0, 0, "unlisted", None)]
     for (name, pattern), action in standing.items():
@@ -49,10 +49,10 @@ def test_verdicts_equal_a_replay_of_the_lists(spark, monkeypatch, broadcast_byte
     monkeypatch.setattr(url_filters, "BROADCAST_BYTES", broadcast_bytes)
     pick = random.Random(1).choice
     patterns = [host + path for host in HOSTS[:3] for path in PATHS[:3]]
-    entries = [(pick("xy"), pick(patterns), pick(ACTIONS), day(pick(range(2, 12)))) for _ in range(70)]
+    entries = [(pick("xy"), pick(patterns), pick(ACTIONS), moment(pick(range(48, 288, 7)))) for _ in range(70)]
     visits = [(pick(HOSTS), pick(PATHS) + pick(["", "/1/2"]), moment(pick(range(14 * 24)))) for _ in range(1500)]
     captures = captures_of(spark, [(f"https://{host}{path}?q=1", time) for host, path, time in visits])
-    judged = filter_captures(captures, entries_of(spark, entries)).select("id", "verdict", "list_name")
+    judged = filter_captures(captures, entries_of(spark, entries, "timestamp")).select("id", "verdict", "list_name")
     assert_rows(judged, [(n, *replay(entries, *visit)) for n, visit in enumerate(visits)])
 
 
@@ -61,8 +61,10 @@ def test_entries_become_intervals(spark):
     rows = [("x", "HTTP://Example.com./en/", action, day(number)) for action, number in history]
     rows += [("x", None, "block", day(0)), ("x", " ", "block", day(0)), ("x", "a.org", "ban", day(0))]
     rows += [("x", "a.org", "block", None), ("x", "a.org", None, day(0)), (None, "b.org", "block", day(1))]
-    periods = [("block", day(0), day(4)), ("allow", day(6), day(8)), ("block", day(8), None)]
-    expected = [*[("x", "example.com/en", *period) for period in periods], (None, "b.org", "block", day(1), None)]
+    midnights = [moment(24 * number).replace(tzinfo=None) for number in range(9)]
+    periods = [("block", midnights[0], midnights[4]), ("allow", midnights[6], midnights[8])]
+    periods.append(("block", midnights[8], None))
+    expected = [*[("x", "example.com/en", *period) for period in periods], (None, "b.org", "block", midnights[1], None)]
     assert_rows(validity_intervals(entries_of(spark, rows)), expected)
 
 
@@ -88,3 +90,33 @@ def test_odd_addresses_repeated_rows_clashing_columns_and_empty_tables(spark):
     assert_rows(judged, [(n, 2, verdict, verdict == "unlisted") for n, verdict in enumerate(expected)] * 2)
     assert filter_captures(captures, entries.limit(0)).where("kept").count() == 8
     assert filter_captures(captures.limit(0), entries).collect() == []
+
+
+@pytest.mark.parametrize("broadcast_bytes", [url_filters.BROADCAST_BYTES, 0])
+def test_single_pages_disguised_paths_and_times_of_day(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(url_filters, "BROADCAST_BYTES", broadcast_bytes)
+    blocked = ["video.example/?v=bad", "site.example/adult", "site.example/caf%C3%A9/./", "site.example/a%2fb?q=x+y"]
+    entries = [("x", pattern, "block", moment(18)) for pattern in blocked]
+    entries.append(("x", "video.example/?v=bad&appeal=won", "allow", moment(18)))
+    verdicts = {
+        "video.example/?v=bad": "block",
+        "m.video.example?t=1&v=%62ad#top": "block",
+        "video.example/?appeal=won&t=1&v=bad": "allow",
+        "video.example/?appeal=won": "unlisted",
+        "video.example/": "unlisted",
+        "video.example/?v=badminton": "unlisted",
+        "video.example/news/today?v=bad": "unlisted",
+        "site.example/%61dult/x": "block",
+        "site.example/./adult/x": "block",
+        "site.example/a/../adult/x": "block",
+        "site.ex%61mple/../a/%2E%2e/adult?100%": "block",
+        "site.example/café/%zz%": "block",
+        "site.example/a%2Fb?q=x%20y": "block",
+        "site.example/a%2Fb/c?q=x%20y": "unlisted",
+        "site.example/adult/../kids": "unlisted",
+        "site.example/%2561dult": "unlisted",
+        "site.example/adult%2Fx/%FF": "unlisted",
+    }
+    captures = captures_of(spark, [(f"https://{url}", moment(hour)) for hour in (18, 9) for url in verdicts])
+    judged = filter_captures(captures, entries_of(spark, entries, "timestamp")).orderBy("id").collect()
+    assert [row.verdict for row in judged] == [*verdicts.values(), *["unlisted"] * len(verdicts)]
