@@ -34,6 +34,7 @@ _PLAIN = (f"[ {string.ascii_lowercase}]+", r"[\p{Ll}\s\p{Lo}\p{Lm}\p{M}]+")
 _MARKED_CLASSES = (r"[\p{Lu}\p{Lt}]", r"\p{N}", r"""[.,;:'"()\p{Pd}\p{Pi}\p{Pf}、。，]""", "[!?¡¿！？]")
 _N_CLASSES = len(_MARKED_CLASSES) + 3
 _NOISE_SYMBOL = "[#*$%&|<>]"
+_NO_LANG = "und"
 _WINDOW_WORDS = 3
 _SHARE_STEPS = 1000
 _FIT = "struct<lang: string, char_distance: double, word_distance: double>"
@@ -78,18 +79,19 @@ def learn_references(
     n_words: int = 20,
     max_word_length: int = 5,
     min_length: int = 250,
-    min_documents: int = 3,
+    min_documents: int = 10,
     max_languages: int = 500,
 ) -> list[Reference]:
     """A reference for each ``lang`` with ``min_documents`` texts of ``min_length`` characters, from all those texts.
 
     Its words are the ``n_words`` commonest of at most ``max_word_length`` characters, which are function words
     rather than those of a topic. Its character shares are medians over the documents, which junk hardly moves.
-    Texts without a language form one of their own, ``und``. References become part of the plan, so more than
-    ``max_languages`` are refused.
+    Texts without a language are often junk, which must not become its own yardstick, so they form a reference,
+    ``und``, only if no language has one. References become part of the plan, so more than ``max_languages`` are
+    refused. Null and empty texts teach nothing, repeated rows count each time, and no rows give no references.
     """
     texts = docs.where((F.length("text") >= min_length) & F.col("text").rlike(_NOT_SPACE))
-    texts, pieces = computed_once(texts.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text"), _pieces())
+    texts, pieces = computed_once(texts.select(F.coalesce("lang", F.lit(_NO_LANG)).alias("lang"), "text"), _pieces())
     texts, char_counts = _with_char_counts(texts, pieces)
     # One pass tallies words and rounded character shares. The latter go by names with a space, which no word has.
     shares = [F.round(share * _SHARE_STEPS).cast("int") for share in char_counts.shares()]
@@ -102,7 +104,8 @@ def learn_references(
     n_documents = total("count", where=is_mark) / _N_CLASSES
     n_all_words = total("count", where=~is_mark.eqNullSafe(True))
     languages = counts.groupBy("lang").agg(n_all_words, (n_documents >= min_documents).alias("enough")).where("enough")
-    sizes = dict(languages.drop("enough").orderBy("lang").take(max_languages + 1))
+    sizes = dict(languages.drop("enough").orderBy("lang").take(max_languages + 2))
+    sizes = {lang: size for lang, size in sizes.items() if lang != _NO_LANG} or sizes
     if len(sizes) > max_languages:
         raise ValueError(f"The documents have more than {max_languages} languages.")
     counts = counts.where(F.col("lang").isin(*sizes))
@@ -125,7 +128,7 @@ def assess_quality(docs: DataFrame, references: Sequence[Reference], rules: Qual
 
     A null text has no words. Without words or without references the distances are null, and only
     ``base_failed`` decides. Every row is kept, repeated or not, and other columns pass through unless an
-    added one has their name.
+    added one has their name. No rows give none.
     """
     all_lines = F.split(F.coalesce("text", F.lit("")), "\n")
     rows, lines = computed_once(docs, F.filter(all_lines, lambda line: line.rlike(_NOT_SPACE)))

@@ -2,13 +2,15 @@
 
 import math
 import re
+import statistics
+import unicodedata
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from routegraph.llm import queries, queries_sql
-from routegraph.llm.quality import assess_quality, keep_good, learn_references
+from routegraph.llm.quality import Reference, assess_quality, keep_good, learn_references
 from tests.llm.corpus import ODD_TEXTS, documents, plan_of, prose, stated
 from tests.support.tables import assert_rows
 
@@ -28,6 +30,72 @@ def js_distance(counts, reference):
     return math.sqrt(sum(p * math.log2(2 * p / (p + q)) for p, q in pairs if p) / 2)
 
 
+def plain_words(text):
+    return re.findall(r"\S+", text or "", re.ASCII)
+
+
+def char_class(char):
+    category = unicodedata.category(char)
+    belongs = [category in ("Ll", "Lo", "Lm") or category[0] == "M", char in " \t\n\x0b\x0c\r", category in ("Lu", "Lt")]
+    belongs += [category[0] == "N", char in ".,;:'\"()、。，" or category in ("Pd", "Pi", "Pf"), char in "!?¡¿！？", True]
+    return belongs.index(True)
+
+
+def class_counts(text):
+    counts = [0] * 7
+    for char, count in Counter(text).items():
+        counts[char_class(char)] += count
+    return counts
+
+
+def plain_reference(lang, texts):
+    counts = Counter(word for text in texts for word in plain_words(text))
+    common = sorted(sorted((word for word in counts if len(word) <= 5), key=lambda word: (-counts[word], word))[:20])
+    shares = [counts[word] / counts.total() for word in common]
+    rounded = ([math.floor(count / len(text) * 1000 + 0.5) for count in class_counts(text)] for text in texts)
+    medians = list(map(statistics.median_low, zip(*rounded)))
+    return Reference(lang, tuple(each / sum(medians) for each in medians), tuple(common), (*shares, 1 - sum(shares)))
+
+
+def plain_verdict(text, references):
+    words, lines = plain_words(text), list(filter(plain_words, (text or "").split("\n")))
+    triples, counts = list(zip(words, words[1:], words[2:])), Counter(words)
+    repeated = {triple for triple, count in Counter(triples).items() if count > 1}
+    n_repeat = len({place + shift for place, triple in enumerate(triples) if triple in repeated for shift in range(3)})
+    failed = len(words) < 50 or 2 * n_repeat > len(words)
+    base = len(words), len("".join(words)), sum(map((text or "").count, "#*$%&|<>")), len(lines) - len(set(lines))
+    if failed:
+        return *base, n_repeat, True, False
+    nearest = max(references, key=lambda reference: sum(map(counts.__getitem__, reference.words)))
+    common = [counts[word] for word in nearest.words]
+    mixes = [class_counts(text), [*common, len(words) - sum(common)]]
+    distances = map(js_distance, mixes, (nearest.char_shares, nearest.word_shares))
+    limits = [limit**2 + (len(mix) - 1) / (8 * math.log(2) * len(words)) for limit, mix in zip((0.2, 0.25), mixes)]
+    return *base, n_repeat, False, all(distance**2 <= limit for distance, limit in zip(distances, limits))
+
+
+def test_references_measures_and_verdicts_equal_plain_python(spark, data_dirs):
+    docs = queries.read_corpus(spark, data_dirs["medium"])
+    rows = docs.collect()
+    long, langs = [row for row in rows if len(row.text) >= 250], sorted({row.lang for row in rows})
+    expected = [plain_reference(lang, [row.text for row in long if row.lang == lang]) for lang in langs]
+    for found, wanted in zip(learn_references(docs), expected, strict=True):
+        assert (found.lang, found.words) == (wanted.lang, wanted.words)
+        assert found.char_shares + found.word_shares == pytest.approx(wanted.char_shares + wanted.word_shares)
+    verdicts = queries.quality_verdicts(spark, data_dirs["medium"]).select(*BASE, "kept")
+    assert_rows(verdicts, [(row.doc_id, *plain_verdict(row.text, expected)) for row in rows])
+
+
+@pytest.mark.parametrize("junk_langs", [[None] * 23, ["rare"] * 3 + ["north"] * 20])
+def test_junk_without_a_language_or_with_a_rare_one_is_no_yardstick(spark, junk_langs):
+    # Made-up menu pages.
+    menus = [" | ".join(word for word in prose(seed, 200).split() if len(word) > 3) for seed in range(23)]
+    docs = documents(spark, [prose(seed, 200) for seed in range(200)] + menus, langs=["north"] * 200 + junk_langs)
+    references = learn_references(docs)
+    assert [reference.lang for reference in references] == ["north"]
+    assert_rows(keep_good(docs, references).select("doc_id"), [(n,) for n in range(200)])
+
+
 def test_the_query_matches_its_statement_and_the_labels_without_python(spark, data_dirs):
     verdicts = queries.quality_verdicts(spark, data_dirs["medium"])
     docs, labels = (queries.read_corpus(spark, data_dirs["medium"], name) for name in ("documents", "labels"))
@@ -80,12 +148,14 @@ def test_without_references_only_the_guards_decide(spark):
 
 
 def test_a_language_without_short_words_is_judged_by_its_characters(spark):
-    docs = documents(spark, [" ".join(word for word in prose(seed, 300).split() if len(word) > 5) for seed in range(3)])
-    assert_rows(assess_quality(docs, learn_references(docs)).select("kept", "word_distance"), [(True, 0.0)] * 3)
+    texts = [" ".join(word for word in prose(seed, 300).split() if len(word) > 5) for seed in range(10)]
+    docs = documents(spark, texts)
+    assert_rows(assess_quality(docs, learn_references(docs)).select("kept", "word_distance"), [(True, 0.0)] * 10)
 
 
-def test_unlabelled_texts_form_one_reference_and_too_many_languages_are_refused(spark):
-    docs = documents(spark, [prose(seed, 60) for seed in range(6)], langs=[None] * 3 + ["north"] * 3)
-    assert [reference.lang for reference in learn_references(docs)] == ["north", "und"]
+def test_unlabelled_texts_stand_in_only_for_all_languages_and_too_many_are_refused(spark):
+    docs = documents(spark, [prose(seed, 60) for seed in range(30)], langs=[None, "north", "west"] * 10)
+    assert [reference.lang for reference in learn_references(docs)] == ["north", "west"]
+    assert [reference.lang for reference in learn_references(docs.where("lang IS NULL"))] == ["und"]
     with pytest.raises(ValueError, match="more than 1 languages"):
         learn_references(docs, max_languages=1)
