@@ -6,7 +6,8 @@ So partners agree on a block, and even on one of the ``slack + 1`` rarest blocks
 
 1. set aside every text that has more blocks of its own than its slack, which is most of a corpus;
 2. put each remaining distinct text in the buckets of its rarest blocks, which avoids those of boilerplate;
-3. test pairs from a bucket by the Hamming distance of their sketches, and then on their shingles.
+3. test pairs from a bucket, once each, by the Hamming distance of sketches that grow with their texts;
+4. fetch the texts only of the pairs that pass, and count the shingles that they share.
 
 Words are the runs between ASCII white space, with A to Z in lower case, and shingles are told apart by 64-bit
 hashes. A text shorter than a shingle is one shingle. A text that is null or has no word is linked with nothing.
@@ -23,8 +24,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from routegraph.algorithms.components import component_labels
+from routegraph.core.reshaping import union_all
 from routegraph.core.scratch import Staged, materialize, shuffles_freed, stage
-from routegraph.core.skew import attach, every_shard, one_shard, shard_count, spread
+from routegraph.core.skew import attach, every_shard, join_expanded, join_salted, one_shard, shard_count, spread
+from routegraph.functions.routes import unordered_pair
 from routegraph.llm.columns import WORD, other_columns, over_batches, with_fields
 from routegraph.llm.kernels import sketches
 
@@ -33,6 +36,7 @@ MEMBERS_PER_SHARD = 1024
 PAIRS_PER_MEMBER = 64
 
 _MEASURES = "n_shingles bigint, bands array<struct<band: bigint, slack: bigint>>"
+_SKETCHES = "folded array<bigint>, fitted binary"
 _BLOCKS = "node bigint, band bigint, slack bigint, block bigint"
 
 
@@ -57,7 +61,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     """``doc_id, n_shingles, component_id``: the smallest id that each document reaches by links, itself included.
 
     Each row gets one result and is linked by its own text, also if it is repeated or its id is shared. A null id
-    names a component only if that has no other. Other columns are ignored.
+    names a component only if that has no other. Other columns are ignored, and no rows give none.
     """
     members = _members(docs, similarity)
     firsts = _first_linked(docs, members, similarity).select("digest", "first.doc_id")
@@ -69,7 +73,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One unchanged row of each component: that of the smallest id, with nulls last and ties going by content.
 
-    Rows without words are components of their own, so they all stay.
+    Rows without words are components of their own, so they all stay. No rows give none.
     """
     linked = _first_linked(docs, _members(docs, similarity), similarity)
     surplus = linked.where(F.col("digest") != F.col("first.digest")).select("digest")
@@ -87,7 +91,7 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
     """
     texts = _suspects(docs, _members(docs, similarity), similarity)
     buckets = _contested(_bucket_members(texts, similarity).withColumn("label", F.col("node")))
-    return _verify(_open_pairs(buckets.rows, texts, similarity), texts, similarity).select(
+    return _verify(_untested(_open_pairs(buckets.rows, texts, similarity), []), texts, similarity).select(
         F.least("a.doc_id", "b.doc_id").alias("doc_id"),
         F.greatest("a.doc_id", "b.doc_id").alias("other_id"),
         "similarity",
@@ -111,7 +115,7 @@ def _members(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _suspects(docs: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
-    """``node, digest, doc_id, text, n_shingles, sketch`` of each distinct text that may have a partner."""
+    """``node, digest, doc_id, text, n_shingles, folded, fitted`` of each distinct text that may have a partner."""
     blocks = _blocks(docs.select(F.xxhash64("text").alias("node"), "text"), similarity)
     holder = F.col("node").bitwiseXOR(F.col("band"))
     own = (
@@ -125,12 +129,12 @@ def _suspects(docs: DataFrame, members: DataFrame, similarity: Similarity) -> Da
     unsettled = placed.join(own, "holder", "left").where(F.coalesce("n_own", F.lit(0)) <= F.col("slack"))
     copies = docs.select(_digest(), "doc_id", "text").groupBy("digest")
     distinct = copies.agg(F.min("doc_id").alias("doc_id"), F.first("text").alias("text"))
-    sketch = over_batches(partial(sketches.fold, similarity.shingle_words), "array<bigint>", "text")
+    sketch = over_batches(partial(sketches.sketch, similarity.shingle_words), _SKETCHES, "text")
     with shuffles_freed(docs.sparkSession):
         digests = materialize(unsettled.select("digest", "n_shingles")).distinct()
         # Unlike a hash, a row number cannot give two texts one node. It only holds once written.
-        numbered = {"sketch": sketch, "node": F.monotonically_increasing_id()}
-        return materialize(distinct.join(digests, "digest").withColumns(numbered))
+        node = F.monotonically_increasing_id()
+        return materialize(with_fields(distinct.join(digests, "digest"), sketch).withColumn("node", node))
 
 
 def _bucket_members(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -161,12 +165,13 @@ def _components(texts: DataFrame, similarity: Similarity) -> DataFrame:
     of near copies with linearly many tests. When it stops paying, all pairs still unconnected are tested.
     """
     members = _bucket_members(texts, similarity).withColumn("label", F.col("node"))
-    links, n_open = [], math.inf
+    tested, links, n_open = [], [], math.inf
 
     def connect(pairs: DataFrame) -> DataFrame:
-        found = materialize(_verify(pairs, texts, similarity).select("src", "dst"))
-        links.append(found.union(links[-1]) if links else found)
-        return component_labels(links[-1])
+        with shuffles_freed(texts.sparkSession):
+            tested.append(_untested(pairs, tested))
+            links.append(materialize(_verify(tested[-1], texts, similarity).select("src", "dst")))
+        return component_labels(union_all(links))
 
     while True:
         pivots = members.groupBy("block").agg(F.max(F.struct("weight", "node", "label")).alias("pivot"))
@@ -192,39 +197,49 @@ def _contested(members: DataFrame) -> Staged:
 
 def _open_pairs(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs of a bucket that have different labels and near sketches. A large bucket is split into shards."""
-    text = F.struct("node", "label", "n_shingles", "sketch", (F.col("label") == F.col("main.label")).alias("is_main"))
-    sketched = members.join(texts.select("node", "n_shingles", "sketch"), "node")
+    text = F.struct("node", "label", "n_shingles", "folded", (F.col("label") == F.col("main.label")).alias("is_main"))
+    sketched = members.join(texts.select("node", "n_shingles", "folded"), "node")
     shards = shard_count("size", MEMBERS_PER_SHARD)
     visitors = sketched.select("block", every_shard(shards).alias("shard"), text.alias("a")).where(~F.col("a.is_main"))
     residents = sketched.select("block", one_shard("node", shards).alias("shard"), text.alias("b"))
     met = spread(visitors, "block", "shard").join(spread(residents, "block", "shard").hint("merge"), ["block", "shard"])
     once = F.col("b.is_main") | (F.col("a.label") < F.col("b.label"))
-    return met.where(once & _sketches_near(similarity)).select("a.node", "b.node")
+    a, b = F.col("a.folded"), F.col("b.folded")
+    hamming = sum(F.bit_count(a[word].bitwiseXOR(b[word])) for word in range(sketches.FOLDED_WORDS))
+    return met.where(once & _may_link(hamming, similarity)).select("a.node", "b.node")
 
 
-def _sketches_near(similarity: Similarity) -> Column:
+def _untested(pairs: DataFrame, tested: list[DataFrame]) -> DataFrame:
+    """As ``src, dst``, each pair of nodes once, unless it has been tested in either order."""
+    ends = unordered_pair("src", "dst")
+    fresh = pairs.toDF("src", "dst").groupBy(*ends).agg(F.min("src").alias("src"), F.max("dst").alias("dst"))
+    if tested:
+        fresh = fresh.join(union_all(tested).select(*ends), ["lo", "hi"], "left_anti")
+    return materialize(fresh.select("src", "dst"))
+
+
+def _may_link(hamming: Column, similarity: Similarity) -> Column:
     """Whether the sizes and sketches of ``a`` and ``b``, which understate their difference, still allow a link."""
-    a, b = F.col("a"), F.col("b")
-    hamming = sum(F.bit_count(a.sketch[word].bitwiseXOR(b.sketch[word])) for word in range(sketches.FOLDED_WORDS))
-    difference = F.greatest(hamming, F.abs(a.n_shingles - b.n_shingles))
-    return difference * (100 + similarity.percent) <= (a.n_shingles + b.n_shingles) * (100 - similarity.percent)
+    a, b = F.col("a.n_shingles"), F.col("b.n_shingles")
+    return F.greatest(hamming, F.abs(a - b)) * (100 + similarity.percent) <= (a + b) * (100 - similarity.percent)
 
 
 def _verify(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """``src, dst, a, b, similarity`` of the pairs of nodes that are linked.
+    """``src, dst, a, b, similarity`` of the pairs of nodes that are linked."""
+    hamming = over_batches(sketches.distances, "bigint", "a.fitted", "b.fitted")
+    near = _with_ends(pairs, texts, "n_shingles", "fitted").where(_may_link(hamming, similarity))
+    return _compare_texts(materialize(near.select("src", "dst")), texts, similarity)
 
-    The second end, which many pairs may share, is joined last and straight from a shuffle, so Spark can split it.
-    """
-    text = F.struct("doc_id", "n_shingles", "sketch", "text")
-    both = (
-        pairs.toDF("src", "dst")
-        .distinct()
-        .join(texts.select(F.col("node").alias("src"), text.alias("a")).hint("merge"), "src")
-        .join(texts.select(F.col("node").alias("dst"), text.alias("b")).hint("merge"), "dst")
-        .where(_sketches_near(similarity))
-    )
+
+def _compare_texts(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     overlap = over_batches(partial(sketches.overlaps, similarity.shingle_words), "bigint", "a.text", "b.text")
     shared = F.col("shared")
     union = F.col("a.n_shingles") + F.col("b.n_shingles") - shared
-    measured = with_fields(both, F.struct(overlap.alias("shared")))
+    measured = with_fields(_with_ends(pairs, texts, "doc_id", "n_shingles", "text"), F.struct(overlap.alias("shared")))
     return measured.where(100 * shared >= similarity.percent * union).withColumn("similarity", shared / union)
+
+
+def _with_ends(pairs: DataFrame, texts: DataFrame, *columns: str) -> DataFrame:
+    """Add these columns of ``src`` as ``a``, and those of ``dst``, which very many pairs may share, as ``b``."""
+    ends = texts.select("node", F.struct(*columns))
+    return join_expanded(join_salted(pairs, ends.toDF("dst", "b"), ["dst"], "src"), ends.toDF("src", "a"), ["src"])

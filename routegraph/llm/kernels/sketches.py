@@ -2,8 +2,9 @@
 
 A parity sketch is a vector of bits in which every shingle flips the one bit that its hash names. Shared
 shingles flip the same bits, so the Hamming distance of two sketches is at most the symmetric difference of the
-sets. Two forms are used. The full one has a bit for every 64-bit hash; it is cut into blocks, each known by the
-XOR of its set bits' positions. The folded one has a fixed, small number of bits and is stored as it is.
+sets. Three forms are used. The full one has a bit for every 64-bit hash; it is cut into blocks, each known by the
+XOR of its set bits' positions. The fitted one has two to four bits per shingle, so that it tells sets of any size
+apart. The folded one has a fixed, small number of bits, which is enough for short texts.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 
 from routegraph.llm.kernels.texts import (
+    binaries,
     bounds_of,
     byte_lengths,
     lists,
@@ -24,6 +26,7 @@ from routegraph.llm.kernels.texts import (
     ngram_hashes,
     owners,
     ranges,
+    raw_bytes,
     slice_bounds,
     slices,
     structs,
@@ -32,6 +35,7 @@ from routegraph.llm.kernels.texts import (
 )
 
 FOLDED_WORDS = 16
+_BITS_SET = np.array([byte.bit_count() for byte in range(256)], np.int64)
 # The largest set size of each band.
 _BAND_TOPS = np.unique(np.ceil(1.5 ** np.arange(54)).astype(np.int64))
 
@@ -117,15 +121,26 @@ def blocks(shingle_words: int, threshold: Fraction, batches: Iterator[pa.RecordB
             )
 
 
-def fold(shingle_words: int, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    """The folded sketch of each text, as 64-bit words."""
-    n_bits = 64 * FOLDED_WORDS
+def sketch(shingle_words: int, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The ``folded`` and the ``fitted`` sketch of each text. Each has a power of two of 64-bit words."""
     for texts in slices(batches):
         sets = shingle_sets(texts, shingle_words)
-        bits = owners(sets.bounds) * n_bits + (sets.hashes.view(np.int64) & (n_bits - 1))
-        folded = np.zeros(len(texts) * FOLDED_WORDS, np.int64)
-        np.bitwise_xor.at(folded, bits >> 6, 1 << (bits & 63))
-        yield lists(folded, np.arange(len(texts) + 1) * FOLDED_WORDS)
+        fitting = 1 << np.frexp(np.diff(sets.bounds) // 32)[1].astype(np.int64)
+        folded = _parities(sets, np.full(len(texts), FOLDED_WORDS))
+        yield structs(folded=lists(*folded), fitted=binaries(*_parities(sets, fitting)))
+
+
+def distances(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    """The Hamming distance of each pair of fitted sketches, after folding the longer one to the other's length."""
+    for pair in batches:
+        for first, end in slice_bounds(sum(map(byte_lengths, pair))):
+            sides = [raw_bytes(side[first:end]) for side in pair]
+            widths = np.minimum(*(np.diff(bounds) // 8 for _, bounds in sides))
+            places, differing = bounds_of(widths), np.zeros(widths.sum(), np.uint64)
+            for data, bounds in sides:
+                row, word = owners(bounds // 8), ranges(0, np.diff(bounds) // 8)
+                np.bitwise_xor.at(differing, places[row] + word % widths[row], data.view(np.uint64))
+            yield pa.array(sums(_BITS_SET[differing.view(np.uint8)], 8 * places))
 
 
 def overlaps(shingle_words: int, batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -136,3 +151,12 @@ def overlaps(shingle_words: int, batches: Iterator[tuple[pa.Array, pa.Array]]) -
             lefts, rights = (np.split(hashes, bounds[1:-1]) for hashes, bounds in sets)
             shared = [len(np.intersect1d(left, right, assume_unique=True)) for left, right in zip(lefts, rights)]
             yield pa.array(shared, pa.int64())
+
+
+def _parities(sets: Sets, widths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sketches of so many words each, laid end to end, and their bounds."""
+    text, bounds = owners(sets.bounds), bounds_of(widths)
+    bits = 64 * bounds[text] + (sets.hashes.view(np.int64) & (64 * widths[text] - 1))
+    parities = np.zeros(bounds[-1], np.int64)
+    np.bitwise_xor.at(parities, bits >> 6, 1 << (bits & 63))
+    return parities, bounds

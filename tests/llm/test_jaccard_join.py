@@ -63,10 +63,33 @@ def test_the_query_matches_its_statement(spark, data_dirs):
 
 
 def test_hamming_distance_never_exceeds_the_symmetric_difference():
-    texts = hard_texts()[:120]
-    folded = pa.concat_arrays(list(sketches.fold(3, iter([pa.array(texts)])))).to_pylist()
-    for (one, a), (other, b) in itertools.combinations(zip([shingles(text, 3) for text in texts], folded), 2):
-        assert sum(((x ^ y) % 2**64).bit_count() for x, y in zip(a, b)) <= len(one ^ other)
+    texts = [*hard_texts()[:120], prose(3, 2040), prose(3, 2060), prose(4, 3500)]
+    sets, [sketched] = [shingles(text, 3) for text in texts], sketches.sketch(3, iter([pa.array(texts)]))
+    pairs, folded = list(itertools.combinations(range(len(texts)), 2)), sketched.field("folded").to_pylist()
+    fitted = sketches.distances(iter([[sketched.field("fitted").take(list(side)) for side in zip(*pairs)]]))
+    for (one, other), distance in zip(pairs, pa.concat_arrays(list(fitted)).to_pylist(), strict=True):
+        difference = len(sets[one] ^ sets[other])
+        assert sum(((x ^ y) % 2**64).bit_count() for x, y in zip(folded[one], folded[other])) <= difference
+        assert difference // 5 <= max(distance, abs(len(sets[one]) - len(sets[other]))) <= difference
+
+
+def test_long_texts_with_shared_boilerplate_are_told_apart_by_their_sketches(spark, monkeypatch):
+    seen = {"_verify": [], "_compare_texts": []}
+
+    def record(name, step):
+        def recording(pairs, *rest):
+            seen[name] += map(frozenset, pairs.collect())
+            return step(pairs, *rest)
+
+        monkeypatch.setattr(jaccard_join, name, recording)
+
+    for name in seen:
+        record(name, getattr(jaccard_join, name))
+    draw, sections = random.Random(1), [prose(seed, 90, "south") for seed in range(40)]
+    texts = [" ".join([prose(0, 4000), *sorted(draw.sample(sections, 12))]) for _ in range(50)]
+    assert_rows(near_duplicate_groups(documents(spark, texts), Similarity(4, 85)), all_groups(texts, Similarity(4, 85)))
+    assert len(set(seen["_verify"])) == len(seen["_verify"])
+    assert 0 < len(seen["_compare_texts"]) < 0.1 * 50 * 49 / 2
 
 
 def test_a_large_family_of_near_copies_needs_linearly_many_comparisons(spark, monkeypatch):
