@@ -24,7 +24,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 4096, warm_u
     holds, which changes the speed but never a count.
 
     A null text is empty and has no tokens. Every row is kept, repeated or not, and other columns pass
-    through unless an added one has their name.
+    through unless an added one has their name. No rows give none.
     """
     source, encoder = load_tokenizer(tokenizer_path)
     warm_up = docs.select("text").where(F.octet_length("text") <= _WARM_UP_TEXT_BYTES).take(warm_up_rows)

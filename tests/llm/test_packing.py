@@ -5,14 +5,16 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from routegraph.llm import queries
 from routegraph.llm.kernels.hilbert import hilbert_index
+from routegraph.llm.kernels.texts import mix
 from routegraph.llm.packing import assemble_sequences, pack_documents
-from routegraph.llm.tokenizer_files import tokenizer_path
+from routegraph.llm.tokenizer_files import load_tokenizer, tokenizer_path
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support.tables import assert_rows
 
@@ -74,6 +76,21 @@ def test_the_query_has_the_checksum_of_every_piece(spark, data_dirs, ids_of):
         assert (piece.doc_tokens, piece.ids_crc32) == (len(own), zlib.crc32(own[piece.start :][: piece.length]))
 
 
+def test_documents_follow_the_curve_through_their_projected_word_counts(spark, path):
+    texts = [None, "", *[prose(seed % 50, 5 + 9 * (seed % 50), ("north", "south")[seed % 2]) for seed in range(60)]]
+    signs = np.where(mix(np.arange(1, 512 * 8 + 1, dtype=np.uint64)) >= 2**63, -1, 1).reshape(512, 8)
+    encoder = load_tokenizer(path)[1]
+
+    def place(doc_id):
+        hashes = encoder.split(pa.array([texts[doc_id] or ""])).hashes().tolist()
+        point = sum((signs[each % 512] for each in hashes), np.zeros(8))
+        cell = [min(int((x / max(np.linalg.norm(point), 1) + 1) * 64), 127) for x in point]
+        return hilbert_index(np.array([cell]), bits=7)[0], doc_id
+
+    order = pack_documents(documents(spark, texts), path).where("start = 0").orderBy("sequence_id", "offset").collect()
+    assert [piece.doc_id for piece in order] == sorted(range(len(texts)), key=place)
+
+
 def test_neighbours_on_the_curve_share_their_language(spark, path):
     texts = [prose(seed, 300, ("north", "south")[seed % 2]) for seed in range(100)]
     order = pack_documents(documents(spark, texts), path).where("start = 0").orderBy("sequence_id", "offset").collect()

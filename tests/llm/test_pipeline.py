@@ -14,9 +14,11 @@ from tests.support.tables import assert_rows
 ITEM = prose(1000, 30)
 CLEAN = [(seed, prose(seed, 200, lang), lang) for seed, lang in enumerate(["north", "south"] * 15)]
 CLEAN += [(None, prose(40, 200), "north"), (41, prose(41, 5000, "south"), None)]
+# Made-up menu pages without a language.
+MENUS = [(seed, " | ".join(w for w in prose(seed, 200).split() if len(w) > 3), None) for seed in (112, 113, 114)]
 PLANTED = {
     "language_id": [(100, None, "north"), (101, "", None), (102, "1234 5678 " * 40, "south")],
-    "quality_rules": [(110, prose(110, 20), "north"), (111, prose(111, 200).upper(), "north")],
+    "quality_rules": [(110, prose(110, 20), "north"), (111, prose(111, 200).upper(), "north"), *MENUS],
     "near_duplicates": [CLEAN[0], (120, CLEAN[1][1], "south"), (121, edited(CLEAN[2][1], 2, 1), "north")],
     "decontamination": [(130, f"{prose(130, 100)} {edited(ITEM, 3, 1)} {prose(131, 100)}", "north")],
 }
@@ -44,6 +46,16 @@ def test_each_stage_drops_only_its_own_cases(spark, folder):
         assert_rows(docs, [(*row, *["mine"] * 6) for row in left])
 
 
+@pytest.mark.parametrize("name, apply", corpus_pipeline.STAGES)
+def test_each_stage_takes_null_empty_repeated_and_very_long_texts_itself(spark, folder, name, apply):
+    without_words, long = [(200, None, None), (201, "", "north"), (201, "", "north")], (202, prose(202, 150_000), "north")
+    rows = [*CLEAN, *without_words, long]
+    ids, texts, langs = map(list, zip(*rows))
+    result = apply(spark, documents(spark, texts, ids, langs), folder)
+    kept = [*CLEAN, long] if name in ("language_id", "quality_rules") else rows
+    assert_rows((result.where("start = 0") if name == "packing" else result).select("doc_id"), [row[:1] for row in kept])
+
+
 def test_a_run_packs_the_clean_documents_and_keeps_only_its_result(spark, folder, tmp_path, monkeypatch):
     monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path))
     pieces = corpus_pipeline.run(spark, folder)
