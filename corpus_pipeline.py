@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences: identify, filter, deduplicate, decontaminate and pack.
 
 Each stage takes the documents that its predecessor kept. All but the last return some of those rows unchanged,
-with whatever columns they have; no rows in give no rows out. ``sf_dir`` is the folder of the corpus tables.
+with whatever columns they have; no rows in give no rows out. Texts of any length are read whole, a null id is an
+id like any other, and only deduplication treats a repeated row specially. ``sf_dir`` is the folder of the tables.
 """
 
 from __future__ import annotations
@@ -21,22 +22,31 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, short, repetitive, or unlike the prose of every language among them."""
+    """Drop texts that are null, empty, short, repetitive, or unlike the prose of every language among them."""
     return quality.keep_good(docs, quality.learn_references(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that of the smallest id, of each group linked by sharing 80% of their five-word shingles."""
+    """Keep one row, that of the smallest id, of each group linked by sharing 80% of their five-word shingles.
+
+    A repeated row is a copy like any other. Null and empty texts are linked with nothing, so they all stay.
+    """
     return jaccard_join.drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that quote an item of the benchmark, even with a fifth of its words changed."""
+    """Drop texts that quote an item of the benchmark, even with a fifth of its words changed.
+
+    Null and empty texts quote nothing, so they stay.
+    """
     return decontamination.drop_contaminated(docs, read_corpus(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of sequences of 1,024 tokens, each with its ids and their checksum."""
+    """The pieces of sequences of 1,024 tokens, each with its ids and their checksum.
+
+    A null or empty text is just its end token, and a long one runs through as many sequences as it needs.
+    """
     pieces = packing.pack_documents(docs, tokenizer_path(PACKING_TOKENIZER))
     return pieces.withColumn("ids_crc32", F.crc32("token_ids"))
 
