@@ -92,7 +92,8 @@ def _scores(items: ItemTerms, weights: np.ndarray, classes: pa.RecordBatch) -> I
     """A few classes at a time, with their scores by class and item."""
     terms, counts, bounds = _unpacked(classes["bag"])
     rows, n_postings = owners(bounds), items.bounds[terms + 1] - items.bounds[terms]
-    gains = weights[terms] * (1_000_000_000 * counts // (1000 * counts + 12 * classes["length_factor"].to_numpy()[rows]))
+    length_factors = classes["length_factor"].to_numpy()[rows]
+    gains = weights[terms] * (1_000_000_000 * counts // (1000 * counts + 12 * length_factors))
     for first, end in slice_bounds(sums(n_postings, bounds) + items.n_items, _PRODUCTS_AT_ONCE):
         some = slice(bounds[first], bounds[end])
         postings = ranges(items.bounds[terms[some]], n_postings[some])

@@ -58,7 +58,7 @@ def from_the_end(turns):
 def reports(rows):
     """``conv_id, gaps, blank, duplicate, truncated, illegal, cost, audit, turns`` of ``conv_id, turn, role, text``."""
     for conv_id in {row[0] for row in rows}:
-        own = sorted((turn is not None, turn, role or "", text or "") for key, turn, role, text in rows if key == conv_id)
+        own = sorted((n is not None, n, role or "", text or "") for key, n, role, text in rows if key == conv_id)
         numbers, turns = {row[1] for row in own if row[0]}, [row[2:] for row in own]
         gaps = max(numbers) - min(numbers) + 1 - len(numbers) if numbers else 0
         counts = map(list(faults(turns)).count, ("blank", "duplicate", "truncated"))

@@ -118,7 +118,7 @@ def test_a_phrase_that_all_items_share_is_no_reason_to_verify_them(monkeypatch):
 
 def test_several_blocks_store_no_text(spark, monkeypatch):
     write, stored = DataFrameWriter.parquet, []
-    monkeypatch.setattr(DataFrameWriter, "parquet", lambda *given: stored.extend(given[0]._df.collect()) or write(*given))
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda out, to: stored.extend(out._df.collect()) or write(out, to))
     items = [prose(seed, 20) for seed in range(9)]
     docs = documents(spark, [f"telltale {item}" for item in items * 2]).withColumn("digest", F.lit("mine"))
     found = find_contamination(docs.withColumn("matches", F.lit(1)), benchmark(spark, items), block_bytes=400)

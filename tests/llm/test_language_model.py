@@ -85,7 +85,8 @@ def test_the_query_scores_as_a_model_trained_token_by_token(spark, tmp_path):
     sequences = [[symbols.get(token, hmm.RARE) for token in each] for each in tokens]
     model = hmm.initial_model(np.bincount([symbol for n in training for symbol in sequences[n]]), n_states=8, seed=0)
     for _ in range(6):
-        model = hmm.normalized(hmm.Hmm(*np.split(sum(token_by_token(model, sequences[n])[1] for n in training), [1, 9])))
+        stacked = sum(token_by_token(model, sequences[n])[1] for n in training)
+        model = hmm.normalized(hmm.Hmm(*np.split(stacked, [1, 9])))
     n_shares = 1 + sum(count + 1 for token, count in counts.items() if token not in symbols)
     rare = [sum(math.log10((counts[each] + 1) / n_shares) for each in text if each not in symbols) for text in tokens]
     expected = [token_by_token(model, sequence)[0] + share for sequence, share in zip(sequences, rare)]

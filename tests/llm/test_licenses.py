@@ -83,7 +83,7 @@ def test_rewording_is_measured_exactly_and_forgiven_outside_required_phrases(spa
 
 def test_the_query_finds_exactly_the_known_notices_without_python(spark, data_dirs):
     matches, docs = queries.license_matches(spark, data_dirs["medium"]), queries.read_corpus(spark, data_dirs["medium"])
-    present = [(doc.doc_id, notice) for doc in docs.collect() for notice in NOTICES if notice.lower() in doc.text.lower()]
+    present = [(doc.doc_id, line) for doc in docs.collect() for line in NOTICES if line.lower() in doc.text.lower()]
     expected = {(doc_id, name) for doc_id, notice in present for name in NOTICES[notice]}
     assert expected
     assert_rows(matches.select("doc_id", "license"), expected)

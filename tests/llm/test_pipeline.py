@@ -48,12 +48,13 @@ def test_each_stage_drops_only_its_own_cases(spark, folder):
 
 @pytest.mark.parametrize("name, apply", corpus_pipeline.STAGES)
 def test_each_stage_takes_null_empty_repeated_and_very_long_texts_itself(spark, folder, name, apply):
-    without_words, long = [(200, None, None), (201, "", "north"), (201, "", "north")], (202, prose(202, 150_000), "north")
-    rows = [*CLEAN, *without_words, long]
+    long = (202, prose(202, 150_000), "north")
+    rows = [*CLEAN, (200, None, None), (201, "", "north"), (201, "", "north"), long]
     ids, texts, langs = map(list, zip(*rows))
     result = apply(spark, documents(spark, texts, ids, langs), folder)
     kept = [*CLEAN, long] if name in ("language_id", "quality_rules") else rows
-    assert_rows((result.where("start = 0") if name == "packing" else result).select("doc_id"), [row[:1] for row in kept])
+    one_row_each = result.where("start = 0") if name == "packing" else result
+    assert_rows(one_row_each.select("doc_id"), [row[:1] for row in kept])
 
 
 def test_a_run_packs_the_clean_documents_and_keeps_only_its_result(spark, folder, tmp_path, monkeypatch):

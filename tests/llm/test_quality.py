@@ -36,9 +36,10 @@ def plain_words(text):
 
 def char_class(char):
     category = unicodedata.category(char)
-    belongs = [category in ("Ll", "Lo", "Lm") or category[0] == "M", char in " \t\n\x0b\x0c\r", category in ("Lu", "Lt")]
-    belongs += [category[0] == "N", char in ".,;:'\"()、。，" or category in ("Pd", "Pi", "Pf"), char in "!?¡¿！？", True]
-    return belongs.index(True)
+    is_plain = category in ("Ll", "Lo", "Lm") or category[0] == "M"
+    is_stop = char in ".,;:'\"()、。，" or category in ("Pd", "Pi", "Pf")
+    marked = [category in ("Lu", "Lt"), category[0] == "N", is_stop, char in "!?¡¿！？"]
+    return [is_plain, char in " \t\n\x0b\x0c\r", *marked, True].index(True)
 
 
 def class_counts(text):
