@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from routegraph.core.filesystem import OwnFolder
 
 _SCOPE: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
+_SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -114,5 +115,5 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def _write(rows: DataFrame) -> tuple[DataFrame, OwnFolder]:
     folder = _new_folder(rows.sparkSession, "stage")
-    rows.write.mode("append").parquet(folder.path)
+    rows.write.mode("append").option(_SUCCESS_MARKER, False).parquet(folder.path)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path), folder
