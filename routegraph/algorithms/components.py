@@ -16,7 +16,7 @@ from routegraph.core.skew import attach, shuffle_width
 from routegraph.functions.routes import unordered_pair
 from routegraph.graph import RouteGraph
 
-MIN_LINKS_PER_TASK = 20_000
+MIN_LINKS_PER_TASK = 100_000
 _ENDS = ("src", "dst")
 _STEPS_PER_SAVE = 3
 
@@ -35,7 +35,7 @@ def round_trip_components(graph: RouteGraph) -> DataFrame:
     pairs = materialize(served_pairs(graph))
     alone = graph.nodes().withColumn("label", F.col("node"))
     merged = materialize(compose(alone, component_labels(pairs.where(F.col("forward") & F.col("backward")))))
-    labels = compose(merged, _cycle_labels(_relabel(pairs.where(F.col("forward") != F.col("backward")), merged)))
+    labels = compose(merged, _cycle_labels(relabel(pairs.where(F.col("forward") != F.col("backward")), merged)))
     return name_groups(graph.nodes(), labels).toDF("airport_id", "component_id", "component_size")
 
 
@@ -70,7 +70,7 @@ def component_labels(links: DataFrame) -> DataFrame:
         if renaming.count == stars.count:
             # No node lies in two stars, so each star is a whole component.
             break
-        renamed = _relabel(stars.rows.drop("lot").toDF(*_ENDS), renamings[-1])
+        renamed = relabel(stars.rows.drop("lot").toDF(*_ENDS), renamings[-1])
         done, remaining = remaining, stage(renamed.select(*unordered_pair(*_ENDS, _ENDS)).distinct())
         done.discard()
         stars.discard()
@@ -93,12 +93,12 @@ def compose(first: DataFrame, then: DataFrame) -> DataFrame:
     return renamed.select("node", F.coalesce("next", "label").alias("label"))
 
 
-def _relabel(links: DataFrame, labels: DataFrame) -> DataFrame:
+def relabel(links: DataFrame, labels: DataFrame, ends: tuple[str, str] = _ENDS) -> DataFrame:
     """Rename both ends of each link, dropping the links that become loops."""
-    for end in _ENDS:
+    for end in ends:
         labelled = links.join(labels.toDF(end, "label"), end, "left")
         links = labelled.withColumn(end, F.coalesce("label", end)).drop("label")
-    return links.where(F.col("src") != F.col("dst"))
+    return links.where(F.col(ends[0]) != F.col(ends[1]))
 
 
 def _cycle_labels(links: DataFrame) -> DataFrame:

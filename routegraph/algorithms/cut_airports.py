@@ -1,83 +1,14 @@
-"""The airports whose closure alone would cut other airports off.
-
-The usual depth-first search is sequential, so this follows Tarjan and Vishkin (1985). In a spanning
-tree each airport stands for the edge to its parent, and two such edges are linked if they lie on a
-common cycle. The resulting components are the *blocks*, which no single closure splits. An airport
-separates exactly the different blocks that meet at it.
-"""
+"""The airports whose closure alone would cut other airports off."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from routegraph.algorithms.components import component_labels, served_pairs
-from routegraph.algorithms.iteration import adjacency, own, repeat, until_stable, with_stays
-from routegraph.algorithms.trees import Forest
-from routegraph.core.scratch import materialize
+from routegraph.algorithms.blocks import Blocks
 from routegraph.graph import RouteGraph
 
-_STEPS_PER_SAVE = 4
-
 
 def single_points_of_failure(graph: RouteGraph) -> DataFrame:
     """Each airport that splits its component: into ``n_pieces``, with ``n_cut_off`` airports outside the largest."""
-    pairs = materialize(served_pairs(graph).select("src", "dst"))
-    arcs = pairs.union(pairs.select("dst", "src"))
-    forest = Forest.of(_breadth_first_parents(pairs, arcs))
-    subtrees = forest.intervals()
-    tree_arcs = forest.parents.union(forest.parents.select("parent", "node")).toDF("src", "dst")
-    # In a breadth-first tree, no other link joins a node to one of its ancestors.
-    crossings = materialize(arcs.join(tree_arcs, ["src", "dst"], "left_anti"))
-    bypassing = _bypassing(forest, subtrees, crossings)
-    labels = component_labels(crossings.where(F.col("src") < F.col("dst")).union(bypassing))
-    blocks = subtrees.join(labels, "node", "left").withColumn("block", F.coalesce("label", "node"))
-    return _count_pieces(materialize(blocks)).where(F.col("n_pieces") > 1)
-
-
-def _breadth_first_parents(pairs: DataFrame, arcs: DataFrame) -> DataFrame:
-    """``node, parent`` along shortest paths from the best-connected node of each component."""
-    nodes = arcs.groupBy(F.col("src").alias("node")).count()
-    best_connected = F.max(F.struct("count", "node"))["node"].alias("node")
-    roots = component_labels(pairs).join(nodes, "node").groupBy("label").agg(best_connected)
-    parent = F.when(F.max("stay"), own("parent")).otherwise(F.min("src"))
-    with adjacency(with_stays(arcs, nodes.select("node"))) as network:
-
-        def grow(tree: DataFrame) -> DataFrame:
-            offers = network.send(tree).where(F.col("stay") | F.col("changed"))
-            return offers.groupBy("node").agg(parent.alias("parent"), (~F.max("stay")).alias("changed"))
-
-        start = roots.select("node", F.lit(None).cast("bigint").alias("parent"), F.lit(True).alias("changed"))
-        return until_stable(start, repeat(grow, _STEPS_PER_SAVE))
-
-
-def _bypassing(forest: Forest, subtrees: DataFrame, crossings: DataFrame) -> DataFrame:
-    """``node, parent`` where a crossing leaves both their subtrees, and so closes a cycle through both tree edges."""
-    landings = crossings.join(subtrees.select(F.col("node").alias("dst"), "start"), "dst")
-    direct = landings.groupBy(F.col("src").alias("node")).agg(F.min("start").alias("low"), F.max("start").alias("high"))
-    return (
-        forest.over_subtrees(materialize(direct), low=F.min, high=F.max)
-        .join(forest.parents, "node")
-        .join(subtrees.select(F.col("node").alias("parent"), "start", "size"), "parent")
-        .where((F.col("low") < F.col("start")) | (F.col("high") >= F.col("start") + F.col("size")))
-        .select("node", "parent")
-    )
-
-
-def _count_pieces(blocks: DataFrame) -> DataFrame:
-    """Below a node, each block but its own falls off as one piece; all that remains is one more."""
-    hanging = (
-        blocks.where(F.isnotnull("parent"))
-        .groupBy(F.col("parent").alias("node"), "root", "block")
-        .agg(F.sum("size").alias("size"))
-        .join(blocks.select("node", "block"), ["node", "block"], "left_anti")
-        .groupBy("node", "root")
-        .agg(F.count("*").alias("n_below"), F.sum("size").alias("below"), F.max("size").alias("largest"))
-    )
-    others = blocks.where(F.isnull("parent")).select("root", (F.col("size") - 1).alias("others"))
-    remainder = F.col("others") - F.col("below")
-    return hanging.join(others, "root").select(
-        F.col("node").alias("airport_id"),
-        (F.col("n_below") + (remainder > 0).cast("int")).alias("n_pieces"),
-        (F.col("others") - F.greatest("largest", remainder)).alias("n_cut_off"),
-    )
+    return Blocks.of(graph).cuts().select(F.col("node").alias("airport_id"), "n_pieces", "n_cut_off")

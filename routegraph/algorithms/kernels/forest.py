@@ -1,4 +1,4 @@
-"""The per-task step of connected components: reduce a share of the links to stars."""
+"""The per-task steps of components and spanning trees. Each reduces a bounded share of the links."""
 
 from __future__ import annotations
 
@@ -11,6 +11,10 @@ import pyarrow as pa
 # Bounds a task's memory, at two million links for Spark's default Arrow batches.
 _BATCHES_AT_ONCE = 200
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_STEP_ENDS = ("src", "dst", "next_src", "next_dst")
+STRETCHES = ", ".join(
+    f"{name} bigint" for name in (*_STEP_ENDS, "gap", "head_src", "head_dst", "offset", "origin", "length")
+)
 
 
 def stars(draw: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -23,6 +27,79 @@ def stars(draw: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield pa.record_batch({"node": ends[first], "centre": ends[first][centres], "lot": lots[centres]})
 
 
+def acyclic(links: pa.Table) -> pa.Table:
+    """The links that join their ``one, other`` for the first time, in the order of ``src, dst``."""
+    links = links.sort_by([("src", "ascending"), ("dst", "ascending")])
+    names, places = np.unique([links["one"].to_numpy(), links["other"].to_numpy()], return_inverse=True)
+    ends, rows, kept = places.reshape(2, -1), np.arange(len(links)), np.zeros(len(links), bool)
+    while len(rows):
+        firsts = np.unique(ends.T, return_index=True)[1] // 2
+        kept[rows[firsts]] = True
+        ends = _lowest_connected(len(names), *ends[:, firsts])[ends]
+        rows, ends = rows[ends[0] != ends[1]], ends[:, ends[0] != ends[1]]
+    return links.filter(kept)
+
+
+def follow_tours(share: pa.Table) -> pa.Table:
+    """Join the steps from arcs ``src, dst`` to ``next_src, next_dst``, of ``gap`` places each, into stretches.
+
+    Every arc learns its stretch's head and its ``offset`` from there. A stretch that closes is a whole tour: it
+    gets its ``length``, and an ``origin`` among the places that start at this share's ``base``. The head of any
+    other stretch keeps one step, across all of it.
+    """
+    share = share.sort_by([("src", "ascending"), ("dst", "ascending")])
+    names, places = np.unique([share[name].to_numpy() for name in _STEP_ENDS], return_inverse=True)
+    src, dst, next_src, next_dst = places.reshape(4, -1)
+    arcs, onward, gaps = src * len(names) + dst, next_src * len(names) + next_dst, share["gap"].to_numpy()
+    rows, goes_on = np.arange(len(arcs)), np.isin(onward, arcs)
+    before = rows.copy()
+    before[np.searchsorted(arcs, onward[goes_on])] = rows[goes_on]
+
+    lowest, furthest = _fold_backwards(before, rows, np.minimum)
+    closed = before[furthest] != furthest
+    before[lowest[closed]] = lowest[closed]
+    offsets, heads = _fold_backwards(before, np.where(before == rows, 0, gaps[before]), np.add)
+    lengths, tails = np.zeros_like(rows), rows.copy()
+    np.add.at(lengths, heads, gaps)
+    tails[heads[~goes_on]] = rows[~goes_on]
+    # The place before each tour stays free for its root.
+    origins = share["base"][0].as_py() + np.cumsum((lengths + 1) * (closed & (heads == rows))) - lengths
+    no_step = closed | (heads != rows)
+    return pa.table(
+        {
+            **{name: share[name] for name in _STEP_ENDS[:2]},
+            **{name: share[name].take(pa.array(tails, mask=no_step)) for name in _STEP_ENDS[2:]},
+            "gap": pa.array(lengths, mask=no_step),
+            **{f"head_{name}": share[name].take(heads) for name in _STEP_ENDS[:2]},
+            "offset": offsets,
+            "origin": pa.array(origins[heads], mask=~closed),
+            "length": pa.array(lengths[heads], mask=~closed),
+        }
+    )
+
+
+def extremes(spans: pa.Table, marks: pa.Table) -> pa.Table:
+    """Add to ``first, last`` spans the least ``low`` and greatest ``high`` of the disjoint marks inside, if any are."""
+    marks = marks.sort_by("first")
+    starts = np.searchsorted(marks["first"].to_numpy(), spans["first"].to_numpy())
+    ends = np.searchsorted(marks["last"].to_numpy(), spans["last"].to_numpy(), "right")
+    for name, best in (("low", np.minimum), ("high", np.maximum)):
+        found, values, width = np.zeros(len(spans), np.int64), marks[name].to_numpy(), 1
+        while len(values):
+            fitting = (ends - starts) // width == 1
+            found[fitting] = best(values[starts[fitting]], values[ends[fitting] - width])
+            values, width = best(values[:-width], values[width:]), 2 * width
+        spans = spans.append_column(name, pa.array(found, mask=starts >= ends))
+    return spans
+
+
+def _fold_backwards(before: np.ndarray, values: np.ndarray, combine: np.ufunc) -> tuple[np.ndarray, np.ndarray]:
+    """By pointer jumping, each value combined with all before it, and where following ``before`` ends up."""
+    for _ in range(len(before).bit_length()):
+        values, before = combine(values, values[before]), before[before]
+    return values, before
+
+
 def _lots(ids: np.ndarray, draw: int) -> np.ndarray:
     """A repeatable random order of the ids. Every step is one-to-one, so there are no ties."""
     mixed = ids.view(np.uint64)

@@ -1,16 +1,13 @@
 """Components and resilience, against searches in plain Python."""
 
-import random
-
 import pytest
 
-from routegraph.algorithms import closures, components, cut_airports
-from routegraph.algorithms.trees import Forest
+from routegraph.algorithms import closures, components, cut_airports, trees
 from routegraph.core.reshaping import literal_table
 from routegraph.queries import structure
 from tests.support import brute_force
 from tests.support.brute_force import Network
-from tests.support.tables import assert_rows, make_graph, plain_tables, rows_of
+from tests.support.tables import assert_rows, make_graph, plain_tables, rows_of, sparse_pieces
 
 EXPECTED = {
     structure.connected_components: lambda network: brute_force.group_rows(brute_force.components(network)),
@@ -20,14 +17,6 @@ EXPECTED = {
 }
 
 
-def sparse_pieces(seed):
-    """Thirty separate random networks, from forests to well-knit ones."""
-    rng = random.Random(seed)
-    ids = rng.sample(range(-500, 500), 30 * 12)
-    pieces = [ids[start : start + 12] for start in range(0, len(ids), 12)]
-    return plain_tables([tuple(rng.choices(piece, k=2)) for n, piece in enumerate(pieces) for _ in range(n)], ids)
-
-
 @pytest.mark.parametrize("query", EXPECTED, ids=lambda query: query.__name__)
 @pytest.mark.parametrize("tables", ["medium", "odd", "empty"])
 def test_query_matches_brute_force(answer, data_dirs, tables, query):
@@ -40,24 +29,42 @@ def test_round_trips_in_sparse_one_way_networks(spark):
     assert_rows(components.round_trip_components(make_graph(spark, *tables)), expected)
 
 
-def test_cut_airports_in_sparse_networks(spark):
+@pytest.mark.parametrize("share", [trees.SHARE, 150])
+def test_cut_airports_in_sparse_networks_that_lie_in_one_task_or_many(spark, monkeypatch, share):
+    monkeypatch.setattr(trees, "SHARE", share)
     tables = sparse_pieces(seed=3)
     expected = brute_force.cut_airports(Network(*tables))
     assert_rows(cut_airports.single_points_of_failure(make_graph(spark, *tables)), expected)
 
 
-def test_subtrees_of_a_long_chain_and_a_hub_take_logarithmically_many_steps(spark):
+def test_subtrees_of_a_long_chain_and_a_hub_take_logarithmically_many_steps(spark, monkeypatch):
+    stage, passes = trees.stage, []
+    monkeypatch.setattr(trees, "stage", lambda *given, **named: passes.append(1) or stage(*given, **named))
+    monkeypatch.setattr(trees, "SHARE", 1500)
     chain, spokes = range(1, 1000), range(5001, 9000)
-    parents = [(0, None), (5000, None), *((node, node - 1) for node in chain), *((node, 5000) for node in spokes)]
-    forest = Forest.of(literal_table(spark, parents, "node bigint, parent bigint"))
-    assert len(forest.jumps) == 10
-    expected = [(0, None, 0, 0, 1000), *((node, node - 1, 0, node, 1000 - node) for node in chain)]
-    expected += [(5000, None, 5000, 0, 4000), *((node, 5000, 5000, node - 5000, 1) for node in spokes)]
-    assert_rows(forest.intervals(), expected)
-
-
-def test_cut_airports_along_a_chain_of_rings(spark):
+    links = [*((node, node - 1) for node in chain), *((node, 5000) for node in spokes)]
+    found = trees.subtrees(literal_table(spark, links, "src bigint, dst bigint"), len(links)).collect()
+    assert len(passes) < 8
+    neighbours = Network(*plain_tables(links)).neighbours
+    depths = brute_force.hops_from([row.node for row in found if row.parent is None], neighbours)
+    parents = {node: min(neighbours[node], key=depths.get) for node in depths if depths[node]}
+    sizes = dict.fromkeys(depths, 1)
+    for node in reversed(parents):
+        sizes[parents[node]] += sizes[node]
+    expected = [(node, parents.get(node), sizes[node], 1000 if node < 1000 else 4000) for node in sorted(neighbours)]
+    assert sorted((row.node, row.parent, row.size, row.n_nodes) for row in found) == expected
+    spans = {row.node: (row.first, row.last) for row in found}
+    assert len({first for first, _ in spans.values()}) == len(spans)
+    for row in found:
+        first, last = spans.get(row.parent, (row.origin - 1, row.last))
+        assert first < row.first <= row.last <= last
+
+
+@pytest.mark.parametrize("share", [trees.SHARE, 45])
+def test_cut_airports_along_a_chain_of_rings(spark, monkeypatch, share):
+    monkeypatch.setattr(trees, "SHARE", share)
     links = [(node, node + 1) for node in range(60)] + [(start, start + 9) for start in range(0, 50, 12)]
+    links += [(node, node + 1) for node in range(60, 130)] + [(130, 60)]
     tables = plain_tables(links)
     expected = brute_force.cut_airports(Network(*tables))
     assert_rows(cut_airports.single_points_of_failure(make_graph(spark, *tables)), expected)
