@@ -3,6 +3,8 @@
 import heapq
 from collections import Counter, defaultdict
 
+import numpy as np
+
 from tests.support.tables import read_rows
 
 
@@ -138,6 +140,25 @@ def betweenness(network):
     return scores
 
 
+def route_reliefs(network, bridges, routes):
+    """For each route alone, the fall in the bridges' betweenness, by going through all journeys of its component."""
+    nodes = list(hops_from(bridges[:1], network.neighbours))
+    place = {node: number for number, node in enumerate(nodes)}
+    hops, paths, passed = np.zeros((len(nodes),) * 2), np.eye(len(nodes)), np.diag(np.isin(nodes, bridges) * 1.0)
+    for ways in all_shortest_paths(network):
+        if ways[0][0] in place:
+            ends = [place[ways[0][0]], place[ways[0][-1]]]
+            cells, n_bridges = (ends, ends[::-1]), sum(node in bridges for way in ways for node in way)
+            hops[cells], paths[cells], passed[cells] = len(ways[0]) - 1, len(ways), n_bridges / len(ways)
+    for route in routes:
+        one, other = map(place.get, route)
+        source, target = np.nonzero(hops[one][:, None] + 1 + hops[other] <= hops)
+        is_shorter = hops[source, one] + 1 + hops[other, target] < hops[source, target]
+        new_paths = paths[source, one] * paths[other, target]
+        share = np.where(is_shorter, 1, new_paths / (new_paths + paths[source, target]))
+        yield float(share @ (passed[source, target] - passed[source, one] - passed[other, target]))
+
+
 def modularity(network, community):
     inside = sum(community[src] == community[dst] for src, dst, _ in network.edges)
     volumes = Counter(community[end] for src, dst, _ in network.edges for end in (src, dst))

@@ -5,15 +5,14 @@ from itertools import combinations
 
 import pytest
 
-from routegraph.algorithms import level_search
-from routegraph.algorithms.bypasses import Journeys, new_route_value
-from routegraph.algorithms.level_search import SearchSpace
+from routegraph.algorithms import bypasses, level_search
+from routegraph.algorithms.bypasses import best_routes, new_route_value
 from routegraph.core.reshaping import literal_table
 from routegraph.queries import structure
 from routegraph.sources.tables import read_graph
 from tests.support import brute_force
 from tests.support.brute_force import Network
-from tests.support.tables import assert_rows, make_graph, plain_tables
+from tests.support.tables import assert_rows, make_graph, plain_tables, write_tables
 
 # Nine regions hang on two hubs; the tenth has no link to them.
 _RANDOM = random.Random(4)
@@ -30,16 +29,30 @@ def true_relief(route):
     return round(sum(BEFORE[bridge] - after[bridge] for bridge in BRIDGES), 6)
 
 
-@pytest.mark.parametrize("nodes_per_part", [level_search.NODES_PER_PART, 7])
-def test_relief_is_the_fall_in_betweenness_once_the_route_exists(spark, monkeypatch, nodes_per_part):
-    monkeypatch.setattr(level_search, "NODES_PER_PART", nodes_per_part)
-    anchors = sorted({*BRIDGES, *range(1, 60, 11)})
-    journeys = Journeys.past(SearchSpace.of(make_graph(spark, *plain_tables(LINKS)).neighbours()), BRIDGES)
-    found = {row[:2]: row.relief for row in journeys.route_relief(anchors).collect()}
-    for anchor in anchors:
-        for partner, hops in brute_force.hops_from([anchor], NETWORK.neighbours).items():
-            if hops > 1:
-                assert found[anchor, partner] == pytest.approx(true_relief((anchor, partner)), abs=1e-5)
+def each_its_own_region(spark, nodes):
+    return literal_table(spark, [(node, node) for node in nodes], "airport_id bigint, region bigint")
+
+
+@pytest.mark.parametrize("in_many_tasks", [False, True])
+def test_relief_is_the_fall_in_betweenness_once_the_route_exists(spark, monkeypatch, in_many_tasks):
+    if in_many_tasks:
+        monkeypatch.setattr(level_search, "NODES_PER_PART", 7)
+        monkeypatch.setattr(bypasses, "ANCHOR_JOURNEYS", 500)
+        monkeypatch.setattr(bypasses, "SOURCE_JOURNEYS", 1000)
+    ends = [node for node in REGIONS if node % 7 or not in_many_tasks]
+    found = best_routes(make_graph(spark, *plain_tables(LINKS)), each_its_own_region(spark, ends), BRIDGES, k=10_000)
+    expected = {route: relief for route in combinations(ends, 2) if (relief := true_relief(route)) > 0}
+    assert {row[:2]: row.relief for row in found.collect()} == pytest.approx(expected, abs=1e-5)
+
+
+def test_the_best_route_may_join_two_airports_that_are_not_central_at_all(spark, tmp_path):
+    stars = [(hub, hub + leaf) for hub in range(1000, 1450, 10) for leaf in range(1, 10)]
+    close_knit = [(hub, hub + leaf) for hub in range(10, 80, 10) for leaf in range(1, 9)]
+    close_knit += [(top + twin, top + other) for top in (100, 200) for twin in (0, 1) for other in range(twin + 1, 12)]
+    links = [*((1, hub) for hub in range(10, 80, 10)), *stars, (100, 200), *close_knit * 20]
+    folder = write_tables(tmp_path, dict(zip(("airports", "routes"), plain_tables(links))))
+    best = structure.new_route_value(spark, folder).first()
+    assert (best.airport1_id, best.airport2_id, best.relief) == (101, 201, 143)
 
 
 def test_proposals_are_the_best_of_all_unserved_routes_between_regions(spark):
@@ -64,19 +77,19 @@ def test_proposed_routes_are_unserved_and_between_regions(answer, data_dirs, tab
         assert 0 < row.relief_share < 1
 
 
-def test_no_route_of_the_supplied_network_beats_a_proposed_one(spark, data_dirs):
+def test_no_route_of_the_supplied_network_beats_a_proposed_one(spark, answer, data_dirs):
     graph, network = read_graph(spark, data_dirs["medium"]), Network.read(data_dirs["medium"])
-    regions = structure.louvain(spark, data_dirs["medium"])
-    proposals = new_route_value(graph, regions).select("airport1_id", "airport2_id", "relief")
-
-    before, region = brute_force.betweenness(network), dict(regions.collect())
+    before, region = brute_force.betweenness(network), dict(answer(structure.louvain, "medium").collect())
     bridges = network.ranked(before)[:10]
-    valued = Journeys.past(SearchSpace.of(graph.neighbours()), bridges).route_relief(sorted(network.airports))
-    everyone = valued.where("anchor < partner and relief > 0").collect()
-    between_regions = [tuple(route) for route in everyone if region[route.anchor] != region[route.partner]]
+    everyone = sorted(best_routes(graph, each_its_own_region(spark, region), bridges, k=10**6).collect())
+    between_regions = [tuple(route) for route in everyone if region[route[0]] != region[route[1]]]
     best = sorted(between_regions, key=lambda route: (-route[2], route))[:20]
-    assert_rows(proposals, best, ordered=True)
+    proposals = answer(structure.new_route_value, "medium").collect()
+    assert [(row.airport1_id, row.airport2_id, row.relief) for row in proposals] == best
 
+    checked = best + random.Random(1).sample(everyone, 300)
+    expected = brute_force.route_reliefs(network, bridges, [route[:2] for route in checked])
+    assert [route[2] for route in checked] == pytest.approx(list(expected), abs=1e-5)
     links = [(node, other) for node in network.airports for other in network.neighbours[node]]
     after = brute_force.betweenness(Network(*plain_tables([*links, best[0][:2]])))
     assert best[0][2] == pytest.approx(sum(before[bridge] - after[bridge] for bridge in bridges), abs=1e-5)

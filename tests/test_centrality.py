@@ -1,8 +1,13 @@
 """PageRank, betweenness and reach, against their definitions in plain Python."""
 
+import itertools
+import random
+import re
+
 import pytest
 
 from routegraph.algorithms import betweenness, iteration, level_search, pagerank
+from routegraph.algorithms.blocks import Blocks
 from routegraph.errors import NotConvergedError
 from routegraph.plans.ranking import run_airport_ranking
 from routegraph.queries import structure
@@ -10,7 +15,7 @@ from routegraph.sources.store import TableStore
 from routegraph.sources.tables import read_graph
 from tests.support import brute_force
 from tests.support.brute_force import Network
-from tests.support.tables import assert_rows, make_graph, plain_tables, rows_of, write_tables
+from tests.support.tables import assert_rows, make_graph, plain_tables, rows_of, sparse_pieces, write_tables
 
 
 def test_pagerank_is_the_same_with_hubs_split_into_shards(spark, data_dirs, monkeypatch):
@@ -67,20 +72,38 @@ def assert_within_bounds(estimate, exact):
 
 def test_betweenness_with_the_network_in_many_parts_and_several_batches(spark, data_dirs, monkeypatch):
     monkeypatch.setattr(level_search, "NODES_PER_PART", 50)
-    monkeypatch.setattr(level_search, "CELLS_PER_CORE", 2 * 600 * 256 // spark.sparkContext.defaultParallelism)
+    monkeypatch.setattr(level_search, "VALUES_PER_TASK", 1)
     scores = betweenness.betweenness_scores(read_graph(spark, data_dirs["medium"]))
     assert_rows(scores, brute_force.betweenness(Network.read(data_dirs["medium"])).items())
 
 
-def test_the_estimate_finds_a_chain_among_very_many_separate_pairs(spark, tmp_path):
-    chain, pairs = [(node, node + 1) for node in range(11)], [(node, node + 1) for node in range(100, 40_100, 2)]
-    folder = write_tables(tmp_path, dict(zip(("airports", "routes"), plain_tables(chain + pairs))))
-    estimate = structure.betweenness_estimate(spark, folder).where("betweenness_estimate != 0")
-    assert_rows(estimate, [(node, float(node * (11 - node))) for node in range(1, 11)])
+def test_many_small_blocks_that_straddle_parts_and_no_level_shuffles_the_links(spark, monkeypatch):
+    stage, plans = level_search.stage, []
+
+    def recording(rows, **metrics):
+        if "depth" in metrics:
+            plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return stage(rows, **metrics)
+
+    monkeypatch.setattr(level_search, "stage", recording)
+    monkeypatch.setattr(level_search, "NODES_PER_PART", 7)
+    tables = sparse_pieces(seed=4)
+    scores = betweenness.betweenness_scores(make_graph(spark, *tables))
+    assert_rows(scores, brute_force.betweenness(Network(*tables)).items())
+    from_the_cache = r"FlatMapCoGroupsInArrow .*\n.*Sort .*\n.*InMemoryTableScan"
+    assert {len(re.findall(from_the_cache, plan)) for plan in plans} == {level_search.LEVELS_PER_SAVE}
+
+
+def test_a_block_member_weighs_all_that_hangs_on_it(spark):
+    links = [(1, 2), (2, 3), (3, 1), (3, 4), (4, 5), (5, 6), (6, 3), (2, 0), (5, 7), (7, 8), (7, 9), (20, 21)]
+    members = Blocks.of(make_graph(spark, *plain_tables(links))).members().orderBy("block", "node").collect()
+    blocks = [dict(row[1:] for row in rows) for _, rows in itertools.groupby(members, lambda row: row.block)]
+    assert sorted(blocks, key=len) == [{1: 1, 2: 2, 3: 7}, {3: 4, 4: 1, 5: 4, 6: 1}]
 
 
-def test_a_component_larger_than_the_sample_is_estimated_within_bounds(spark):
-    parents = {node: (node - 1) // 17 for node in range(1, 5220)}
+def test_trees_and_chains_need_no_search(spark, monkeypatch):
+    monkeypatch.setattr(betweenness, "SearchSpace", None)
+    parents = {node: (node - 1) // 17 for node in range(1, 5220)} | {node: node - 1 for node in range(5220, 25_000)}
     sizes = dict.fromkeys([0, *parents], 1)
     for node in reversed(parents):
         sizes[parents[node]] += sizes[node]
@@ -88,8 +111,37 @@ def test_a_component_larger_than_the_sample_is_estimated_within_bounds(spark):
     for node, parent in parents.items():
         squares[parent] += sizes[node] ** 2
     exact = {node: ((len(sizes) - 1) ** 2 - squares[node]) / 2 for node in sizes}
-    estimate = dict(rows_of(betweenness.estimate_betweenness(make_graph(spark, *plain_tables(list(parents.items()))))))
-    assert estimate != exact
+    graph = make_graph(spark, *plain_tables(list(parents.items())))
+    assert dict(rows_of(betweenness.betweenness_scores(graph))) == exact
+
+
+def test_a_long_chain_of_squares_is_searched_only_two_levels_deep(spark, monkeypatch):
+    step, steps = level_search._Crews.step, []
+    monkeypatch.setattr(level_search._Crews, "step", lambda *given: steps.append(1) or step(*given))
+    links = [(start + end, start + side) for start in range(0, 3600, 3) for end in (0, 3) for side in (1, 2)]
+    scores = dict(rows_of(betweenness.betweenness_scores(make_graph(spark, *plain_tables(links)))))
+    assert (scores[0], scores[1801], scores[1800]) == (0.5, 1801 * 1798 / 2, 1800 * 1800 + 1)
+    assert len(steps) == level_search.LEVELS_PER_SAVE + 2
+
+
+def test_the_estimate_finds_a_chain_among_very_many_separate_pairs(spark, tmp_path):
+    chain, pairs = [(node, node + 1) for node in range(59)], [(node, node + 1) for node in range(100, 40_100, 2)]
+    folder = write_tables(tmp_path, dict(zip(("airports", "routes"), plain_tables(chain + pairs))))
+    estimate = structure.betweenness_estimate(spark, folder).where("betweenness_estimate != 0")
+    assert_rows(estimate, [(node, float(node * (59 - node))) for node in range(1, 59)])
+
+
+def test_a_block_larger_than_the_sample_is_estimated_within_bounds_despite_uneven_weights(spark):
+    draw, hubs = random.Random(1), (-1, -2, -3)
+    weights = {spoke: draw.choice([1, 1, 1, 2, 5]) for spoke in range(1, 900)} | {0: 1000}
+    leaves = enumerate((spoke for spoke, weight in weights.items() for _ in range(weight - 1)), 1000)
+    tables = plain_tables([*itertools.product(hubs, weights), *leaves])
+    n_spokes, n_nodes = sum(weights.values()), len(tables[0])
+    exact = dict.fromkeys((airport[0] for airport in tables[0]), 0.0)
+    exact |= dict.fromkeys(hubs, (n_spokes**2 - sum(weight**2 for weight in weights.values())) / 6)
+    exact |= {spoke: (w - 1) * (n_nodes - w + (w - 2) / 2) + 3 / len(weights) for spoke, w in weights.items()}
+    estimate = dict(rows_of(betweenness.estimate_betweenness(make_graph(spark, *tables), absolute=0.5)))
+    assert estimate != pytest.approx(exact)
     assert_within_bounds(estimate, exact)
 
 
