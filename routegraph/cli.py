@@ -7,14 +7,20 @@ import inspect
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from datetime import datetime, timezone
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from routegraph.errors import DataQualityError, NotConvergedError
 from routegraph.graph import RouteGraph
+from routegraph.operators.history import routes_as_of
 from routegraph.operators.normalizing import VOTES
 from routegraph.plans import etl, graph_import, ranking, report, updates, validation
+from routegraph.plans.contingency import run_airspace_closure, run_alternate_airports
+from routegraph.plans.handover import run_graph_handover
+from routegraph.plans.history import read_route_history, run_route_history
+from routegraph.plans.intake import run_delivery_diff, run_name_merge
 from routegraph.queries.catalog import all_queries
 from routegraph.schemas import TABLES
 from routegraph.session import build_session
@@ -34,6 +40,11 @@ _PATHS = {
     "export": "the output of etl, or a folder with airports, airlines, routes and operates subfolders",
     "graph": "the output of import, or a folder of <table>.parquet tables",
     "changes": "a Parquet table of route changes",
+    "records": "a Parquet table of raw route records",
+    "requests": "a Parquet table of trip requests",
+    "registry": "a Parquet table of airfields with their coordinates",
+    "history": "the output of history",
+    "handover": "the folder to publish the CSV files into",
     "tables": "a folder of <table>.parquet tables",
     "output": "the folder to publish into",
 }
@@ -110,12 +121,50 @@ def _communities(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _merge_routes(spark: SparkSession, args: Namespace) -> DataFrame:
     """Apply a change feed to a graph's routes, and derive its operates edges anew."""
-    changes = spark.read.schema(TABLES["route_changes"]).parquet(args.changes)
+    changes = _table(spark, args.changes, "route_changes")
     graph = _graph(spark, args)
     nodes = {} if args.output == args.graph else {"airports": graph.airports, "airlines": graph.airlines}
     return updates.run_route_merge(graph.routes, changes, args.output, nodes).groupBy("status").count()
 
 
+def _history(spark: SparkSession, args: Namespace) -> None:
+    """Take a delivery of changes into the stored history of a graph's routes."""
+    run_route_history(_graph(spark, args).routes, _table(spark, args.changes, "route_changes"), args.output)
+
+
+def _as_of(spark: SparkSession, args: Namespace) -> None:
+    """Publish the routes as they were at a given time."""
+    moment = args.time.replace(tzinfo=args.time.tzinfo or timezone.utc)
+    TableStore(spark, args.output).publish({"routes": routes_as_of(read_route_history(spark, args.history), moment)})
+
+
+def _handover(spark: SparkSession, args: Namespace) -> None:
+    """Publish a graph as CSV, and rebuild it from those files alone."""
+    run_graph_handover(_graph(spark, args), args.handover, args.output)
+
+
+def _diff(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List the services that a full delivery would add to a graph, withdraw or change."""
+    records = _table(spark, args.records, "route_records")
+    return run_delivery_diff(_graph(spark, args), records, args.output).groupBy("change").count()
+
+
+def _merge_names(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Merge misspelt airport names, and rewrite the raw records under the merged ones."""
+    return run_name_merge(_table(spark, args.records, "route_records"), args.output).where("name != merged_name")
+
+
+def _close_airspace(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Find the requested trips that are lost or get longer when a country's airports close."""
+    requests = _table(spark, args.requests, "trip_requests")
+    return run_airspace_closure(_graph(spark, args), requests, args.country, args.output).groupBy("outcome").count()
+
+
+def _alternates(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Find each airport's nearest served airports, and how much of its network they cover."""
+    return run_alternate_airports(_graph(spark, args), _table(spark, args.registry, "airport_registry"), args.output)
+
+
 def _follow_files(spark: SparkSession, args: Namespace) -> None:
     """Clean route files as they land in a folder, appending each record once."""
     follow_route_files(args.files, read_corrections(spark, args.corrections), args.output, args.interval).finish()
@@ -134,6 +183,10 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     return TableStore(spark, args.output).publish({args.name: result})[args.name] if args.output else result
 
 
+def _table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    return spark.read.schema(TABLES[name]).parquet(path)
+
+
 def _graph(spark: SparkSession, args: Namespace) -> RouteGraph:
     if TableStore(spark, args.graph).last_version() is None:
         return read_graph_as_stored(spark, args.graph)
@@ -178,6 +231,18 @@ def _parser() -> argparse.ArgumentParser:
     command("rank", _rank, "graph", "output")
     command("communities", _communities, "graph", "output")
     command("merge-routes", _merge_routes, "graph", "changes", "output")
+    command("history", _history, "graph", "changes", "output")
+
+    options = command("as-of", _as_of, "history", "output")
+    options.add_argument("--time", required=True, type=datetime.fromisoformat, help="in ISO form; UTC by default")
+
+    command("handover", _handover, "graph", "handover", "output")
+    command("diff", _diff, "graph", "records", "output")
+    command("merge-names", _merge_names, "records", "output")
+    command("alternates", _alternates, "graph", "registry", "output")
+
+    options = command("close-airspace", _close_airspace, "graph", "requests", "output")
+    options.add_argument("--country", required=True, help="the country whose airports close")
 
     options = command("follow-files", _follow_files, "files", "corrections", "output")
     options.add_argument("--interval", help=_INTERVAL)

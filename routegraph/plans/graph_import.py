@@ -26,13 +26,19 @@ _SUMMARY = "label string, n_records bigint, n_loaded bigint, n_rejected bigint,
 
 @scratch_scope()
 def run_graph_import(
-    spark: SparkSession, export: str | DataFrame, target: str, strict: bool = False, multiline: bool = False
+    spark: SparkSession,
+    export: str | DataFrame,
+    target: str,
+    strict: bool = False,
+    multiline: bool = False,
+    n_expected: Mapping[str, int] | None = None,
 ) -> DataFrame:
     """Import an export folder or line table, replacing any earlier import, and return its summary.
 
     Rejected records and damaged lines go to the table ``quarantine`` with a reason. Nothing is
     published if a written table lacks rows or has too many, or, with ``strict``, if a node id repeats.
-    With ``multiline``, the files of a folder may have line breaks inside quoted cells.
+    With ``multiline``, the files of a folder may have line breaks inside quoted cells. ``n_expected`` is
+    the number of rows per table that stored and rejected records must add up to.
     """
     parsed = parse_export(_lines(spark, export, multiline))
     checked: dict[NodeLabel | EdgeType, Staged] = check_nodes(parsed, strict)
@@ -49,6 +55,8 @@ def run_graph_import(
             if stored[kind] != lines.metrics["n_loaded"]:
                 raise DataQualityError(f"{kind.table} holds {stored[kind]} rows instead of {lines.metrics['n_loaded']}")
             n_records = lines.count - lines.metrics["n_damaged"]
+            if n_expected and n_records != n_expected[kind.table]:
+                raise DataQualityError(f"{kind.table} has {n_records} records instead of {n_expected[kind.table]}")
             summary.append((kind.name, n_records, stored[kind], n_records - stored[kind], lines.metrics["n_damaged"]))
         return draft.replace("summary", literal_table(spark, summary, _SUMMARY))
 

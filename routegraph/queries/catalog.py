@@ -8,7 +8,7 @@ from importlib import import_module, util
 
 from pyspark.sql import DataFrame, SparkSession
 
-from routegraph.queries import cleaning, feeds, files, journeys, network, predictions, quality, structure
+from routegraph.queries import cleaning, feeds, files, journeys, network, operations, predictions, quality, structure
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -17,7 +17,7 @@ def all_queries() -> dict[str, Query]:
     """The public functions of the query modules."""
     return {
         name: function
-        for module in (files, cleaning, quality, network, journeys, structure, predictions, feeds)
+        for module in (files, cleaning, quality, network, journeys, structure, predictions, feeds, operations)
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }

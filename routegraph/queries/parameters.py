@@ -1,6 +1,7 @@
 """The places that the ready-made queries ask about. The operators take any others as arguments."""
 
 CARRIER_COUNTRY = "Ostrevia"
+CLOSED_COUNTRY = "Halvenmark"
 SOURCE_AIRPORT = "Zhoravel Capital International Airport"
 TARGET_AIRPORT = "Pellumbra International Airport"
 
