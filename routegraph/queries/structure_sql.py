@@ -1,4 +1,4 @@
-"""What the fixed-length queries of :mod:`routegraph.queries.structure` return, stated in DuckDB SQL."""
+"""What the queries of :mod:`routegraph.queries.structure` return, stated in DuckDB SQL where that is practical."""
 
 from routegraph.queries.shared_sql import EDGES
 
@@ -22,3 +22,24 @@ PAGERANK = f"""WITH RECURSIVE {EDGES}, shares AS (
 )
 SELECT airport_id, name AS airport, score FROM scores JOIN airports USING (airport_id)
 WHERE iteration = 20 ORDER BY round(score, 6) DESC, name, airport_id LIMIT 10"""
+
+# A search carries its last two levels along, by moves that stay in place, so as not to reach their airports again.
+BETWEENNESS = f"""WITH RECURSIVE {EDGES}, moves(src, dst) AS (
+    SELECT lo, hi FROM edges UNION SELECT hi, lo FROM edges UNION SELECT airport_id, airport_id FROM airports
+), searches(step, source, node, hops, paths) AS (
+    SELECT 0, airport_id, airport_id, 0, 1::DOUBLE FROM airports
+    UNION ALL
+    SELECT step + 1, source, dst, coalesce(min(hops) FILTER (src = dst), step + 1), sum(paths)
+    FROM searches JOIN moves ON src = node WHERE hops = step OR (hops = step - 1 AND src = dst)
+    GROUP BY step, source, dst
+), journeys AS (
+    SELECT source, node, hops, paths FROM searches WHERE hops = step AND hops > 0
+), scores AS (
+    SELECT there.node AS airport_id, sum(there.paths * onward.paths / whole.paths) AS score
+    FROM journeys there JOIN journeys onward ON onward.source = there.node AND there.source < onward.node
+    JOIN journeys whole ON whole.source = there.source AND whole.node = onward.node
+    WHERE whole.hops = there.hops + onward.hops GROUP BY ALL
+)
+SELECT airport_id, name AS airport_name, country, coalesce(score, 0) AS betweenness_score
+FROM airports LEFT JOIN scores USING (airport_id)
+ORDER BY round(betweenness_score, 6) DESC, name, airport_id LIMIT 10"""

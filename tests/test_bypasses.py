@@ -7,6 +7,7 @@ import pytest
 
 from routegraph.algorithms import bypasses, level_search
 from routegraph.algorithms.bypasses import best_routes, new_route_value
+from routegraph.algorithms.level_search import SearchSpace
 from routegraph.core.reshaping import literal_table
 from routegraph.queries import structure
 from routegraph.sources.tables import read_graph
@@ -55,6 +56,23 @@ def test_the_best_route_may_join_two_airports_that_are_not_central_at_all(spark,
     assert (best.airport1_id, best.airport2_id, best.relief) == (101, 201, 143)
 
 
+def test_the_spokes_of_a_hub_are_searched_from_only_once(spark, monkeypatch):
+    journeys, n_sources = SearchSpace.journeys, []
+    monkeypatch.setattr(SearchSpace, "journeys", lambda *given: n_sources.append(given[1].count()) or journeys(*given))
+    links = [(0, 1), (1, 2), (2, 3), *((spoke, spoke % 3) for spoke in range(4, 150))]
+    links += [(spoke, 3) for spoke in range(5, 150, 6)]
+    region = {node: node % 5 < 2 for node in range(150)}
+    network = Network(*plain_tables(links))
+    routes = [(a, b) for a, b in combinations(region, 2) if region[a] != region[b] and b not in network.neighbours[a]]
+    reliefs = brute_force.route_reliefs(network, [0, 1, 2], routes)
+    expected = sorted((-round(relief, 6), *route) for route, relief in zip(routes, reliefs))[:4]
+
+    regions = literal_table(spark, list(region.items()), "airport_id bigint, region boolean")
+    found = best_routes(make_graph(spark, *plain_tables(links)), regions, [0, 1, 2], k=4).collect()
+    assert sorted((-row.relief, *row[:2]) for row in found)[:4] == expected
+    assert n_sources == [4 + 4 * (2 * 4 + 1)]
+
+
 def test_proposals_are_the_best_of_all_unserved_routes_between_regions(spark):
     pairs = (pair for pair in combinations(REGIONS, 2) if REGIONS[pair[0]] != REGIONS[pair[1]])
     unserved = [(*pair, true_relief(pair)) for pair in pairs if pair[1] not in NETWORK.neighbours[pair[0]]]

@@ -87,6 +87,7 @@ def test_many_small_blocks_that_straddle_parts_and_no_level_shuffles_the_links(s
 
     monkeypatch.setattr(level_search, "stage", recording)
     monkeypatch.setattr(level_search, "NODES_PER_PART", 7)
+    monkeypatch.setattr(level_search, "LEVELS_PER_SAVE", 2)
     tables = sparse_pieces(seed=4)
     scores = betweenness.betweenness_scores(make_graph(spark, *tables))
     assert_rows(scores, brute_force.betweenness(Network(*tables)).items())

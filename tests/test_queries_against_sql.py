@@ -9,6 +9,7 @@ from tests.support.tables import assert_rows, run_sql
 
 SORTED = {
     "active_carriers",
+    "betweenness",
     "busiest_pairs",
     "competing_carriers",
     "equipment_diversity",
