@@ -1,5 +1,6 @@
 """A bidirectional gated recurrent network (Cho et al., 2014) that labels every byte of a text.
 
+Gates and candidates are squashed by the softsign x / (1 + |x|) (Bergstra et al., 2009), which needs no exponential.
 Each direction reads a text from one end to the other. So that a long text does not run alone, texts are laid end
 to end and cut into windows that are read side by side, each from the states in which its two neighbours end.
 Arrays are indexed by time step, gate (update, reset, candidate), direction, window and unit, in this order.
@@ -25,6 +26,7 @@ _CELL = 32
 _RUN_UP = 256
 # States that differ by less are equal but for the rounding of single precision.
 _ROUNDING = 1e-5
+_SATURATED = 1e30
 _SCORES_AT_ONCE = 1 << 22
 _SLICE_BYTES = 1 << 22
 _TRAINING_WINDOW = 64
@@ -65,7 +67,7 @@ def stream_of(texts: pa.Array) -> Stream:
 def initial_network(n_units: int, n_labels: int, random: np.random.Generator) -> Network:
     """Small random weights, with update gates that start by keeping most of the state."""
     inputs = random.normal(0, 0.3, (3, 2 * 256, n_units))
-    inputs[0] -= 1
+    inputs[0] -= 0.8
     recurrent = random.normal(0, n_units**-0.5, (3, 2, n_units, n_units))
     outputs = random.normal(0, 0.1, (2, n_labels, n_units))
     return Network(*[weights.astype(np.float32) for weights in (inputs, recurrent, outputs, np.zeros((n_labels, 1)))])
@@ -116,8 +118,8 @@ def loss_and_gradient(
 
     # How a step's new state changes with each of its three sums.
     update, reset = gates[:, 0], gates[:, 1]
-    by_candidate = update * (1 - candidates**2)
-    by_update, by_reset = (candidates - before) * update * (1 - update), by_candidate * recalled * reset * (1 - reset)
+    by_candidate, steepness = update * (1 - np.abs(candidates)) ** 2, 2 * np.minimum(gates, 1 - gates) ** 2
+    by_update, by_reset = (candidates - before) * steepness[:, 0], by_candidate * recalled * steepness[:, 1]
     d_sums = np.stack([by_update, by_reset, by_candidate * reset], axis=1)
     backwards, carried = np.ascontiguousarray(network.recurrent.swapaxes(-1, -2)), 0
     for step in reversed(range(len(states))):
@@ -205,26 +207,29 @@ def _read(network: Network, rows: np.ndarray, state: np.ndarray) -> Iterator[tup
     """At each step: the new state, the update and reset gates, what the reset gate acts on, and the candidate."""
     # A break opens the update gate and shuts the reset gate, so that a candidate of zero replaces the state.
     inputs = np.pad(network.inputs, ((0, 0), (0, 1), (0, 0)))
-    inputs[0, BREAK], inputs[1, BREAK] = np.inf, -np.inf
-    # The logistic function of x is (1 + tanh(x / 2)) / 2, which is faster and cannot overflow.
-    halves = np.array([0.5, 0.5, 1], inputs.dtype)
-    inputs, recurrent = inputs * halves[:, None, None], network.recurrent * halves[:, None, None, None]
+    inputs[0, BREAK], inputs[1, BREAK] = _SATURATED, -_SATURATED
     for step_rows in rows:
-        sums, recalled = inputs.take(step_rows, axis=1), state @ recurrent
+        sums, recalled = inputs.take(step_rows, axis=1), state @ network.recurrent
         gates = sums[:2]
         gates += recalled[:2]
-        np.tanh(gates, out=gates)
+        _squash(gates, recalled[:2])
         gates += 1
         gates *= 0.5
         candidate = gates[1] * recalled[2]
         candidate += sums[2]
-        np.tanh(candidate, out=candidate)
+        _squash(candidate, sums[2])
         change = candidate - state
         change *= gates[0]
         state = np.add(state, change, out=change)
         yield state, gates, recalled[2], candidate
 
 
+def _squash(values: np.ndarray, scratch: np.ndarray) -> None:
+    np.abs(values, out=scratch)
+    scratch += 1
+    values /= scratch
+
+
 def _softmax(network: Network, votes: np.ndarray) -> np.ndarray:
     """Probabilities from the votes of both directions, each in its own order of reading."""
     scores = votes[:, 0] + votes[::-1, 1]

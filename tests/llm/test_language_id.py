@@ -42,6 +42,10 @@ def test_backpropagation_equals_finite_differences():
         assert (above - below) / 2 == pytest.approx((slope * step).sum(), rel=1e-5)
 
 
+def softsign(values):
+    return values / (1 + abs(values))
+
+
 def byte_by_byte(network, text):
     """The probabilities of each byte's labels, by the equations of a gated recurrent unit."""
     data, scores = list((text or "").encode().lower()), 0
@@ -49,14 +53,14 @@ def byte_by_byte(network, text):
         states = np.zeros((len(data) + 1, network.inputs.shape[-1]))
         for place, byte in enumerate(data[::order]):
             seen, recalled = network.inputs[:, 256 * direction + byte], states[place] @ network.recurrent[:, direction]
-            update, reset = 1 / (1 + np.exp(-seen[:2] - recalled[:2]))
-            states[place + 1] = (1 - update) * states[place] + update * np.tanh(seen[2] + reset * recalled[2])
+            update, reset = (1 + softsign(seen[:2] + recalled[:2])) / 2
+            states[place + 1] = (1 - update) * states[place] + update * softsign(seen[2] + reset * recalled[2])
         scores = scores + states[1:][::order] @ network.outputs[direction].T
     odds = np.exp(scores + network.output_bias.T)
     return odds / odds.sum(axis=1, keepdims=True)
 
 
-@pytest.mark.parametrize("reluctance", [0, 7])
+@pytest.mark.parametrize("reluctance", [0, 1500])
 def test_probabilities_equal_an_unbroken_reading_however_long_the_network_remembers(monkeypatch, reluctance):
     monkeypatch.setattr(gru, "_SCORES_AT_ONCE", 4 * 3 * gru.WINDOW)
     network = gru.initial_network(4, 3, np.random.default_rng(2))
