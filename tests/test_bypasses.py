@@ -73,7 +73,11 @@ def test_the_spokes_of_a_hub_are_searched_from_only_once(spark, monkeypatch):
     assert n_sources == [4 + 4 * (2 * 4 + 1)]
 
 
-def test_proposals_are_the_best_of_all_unserved_routes_between_regions(spark):
+@pytest.mark.parametrize("n_trial_routes", [1, 40, bypasses.TRIAL_ROUTES])
+def test_proposals_are_the_best_of_all_unserved_routes_between_regions(spark, monkeypatch, n_trial_routes):
+    reliefs, n_valued = bypasses._reliefs, []
+    monkeypatch.setattr(bypasses, "_reliefs", lambda *given: n_valued.append(given[1].count()) or reliefs(*given))
+    monkeypatch.setattr(bypasses, "TRIAL_ROUTES", n_trial_routes)
     pairs = (pair for pair in combinations(REGIONS, 2) if REGIONS[pair[0]] != REGIONS[pair[1]])
     unserved = [(*pair, true_relief(pair)) for pair in pairs if pair[1] not in NETWORK.neighbours[pair[0]]]
     expected = sorted(unserved, key=lambda route: (-route[2], route))[:6]
@@ -81,6 +85,8 @@ def test_proposals_are_the_best_of_all_unserved_routes_between_regions(spark):
     regions = literal_table(spark, list(REGIONS.items()), "airport_id bigint, region int")
     proposals = new_route_value(make_graph(spark, *plain_tables(LINKS)), regions, k=6, n_bridges=3)
     assert_rows(proposals.select("airport1_id", "airport2_id", "relief"), expected, ordered=True)
+    if n_trial_routes == 40:
+        assert sum(n_valued) < len(unserved) / 3
 
 
 @pytest.mark.parametrize("tables", ["medium", "odd", "empty"])
