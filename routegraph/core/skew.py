@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 ROWS_PER_TASK = 100_000
+# Bounds the keys that are collected. Any further one holds at most a thousandth of the rows.
+MAX_HOT_KEYS = 1000
 
 
 def attach(rows: DataFrame, per_key: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
@@ -46,6 +48,45 @@ def join_salted(rows: DataFrame, table: DataFrame, key: Sequence[str], member: C
     return join_expanded(salted, needed, [*key, "_shard"]).drop("_shard")
 
 
+def look_up(rows: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Left-join to each named column a table that has at most one row for each of its values.
+
+    A table that Spark knows to be small is broadcast, so no row moves. For any other, one more pass over the column
+    finds the hot keys, which are then split whether or not adaptive execution would do so.
+    """
+    joined = rows
+    for column, table in tables.items():
+        hot = [] if rows.isStreaming or _fits_broadcast(table) else hot_keys(rows, column)
+        joined = join_split(joined, table, column, hot, "left")
+    return joined
+
+
+def hot_keys(rows: DataFrame, column: str) -> list:
+    """The most frequent values of a column, null included, as far as their rows are too many for one task."""
+    counts = rows.groupBy(F.col(column).alias("key")).count().where(F.col("count") > ROWS_PER_TASK)
+    return [row.key for row in counts.orderBy(F.desc("count"), "key").limit(MAX_HOT_KEYS).collect()]
+
+
+def join_split(rows: DataFrame, table: DataFrame, column: str, hot: Sequence, how: str = "inner") -> DataFrame:
+    """An inner or left join in which the rows of ``hot`` keys are dealt to all partitions by their content.
+
+    Only the table's rows of those keys are copied. The result is the same whichever keys are named.
+    """
+    if not hot:
+        return rows.join(table, column, how)
+    is_hot = F.col(column).isNull() | F.col(column).isin(*hot)
+    shards = F.when(is_hot, shuffle_width(rows.sparkSession)).otherwise(1)
+    content = F.struct(*[rows[f"`{name.replace('`', '``')}`"] for name, kind in rows.dtypes if "map<" not in kind])
+    dealt = rows.withColumn("_shard", one_shard(content, shards))
+    copied = table.withColumn("_shard", every_shard(shards))
+    return join_expanded(dealt, copied, [column, "_shard"], how).drop("_shard")
+
+
+def _fits_broadcast(table: DataFrame) -> bool:
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
 def spread(rows: DataFrame, *key: Column | str) -> DataFrame:
     """Hash-partition rows at full width, ahead of work that is far larger than the rows themselves.
 

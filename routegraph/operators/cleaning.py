@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from routegraph.core.skew import attach
+from routegraph.core.skew import attach, look_up
 from routegraph.functions.routes import route_scope
 from routegraph.functions.text import strip
 from routegraph.schemas import RECORD_CELLS
@@ -46,14 +46,12 @@ def strip_cells(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFr
 def apply_corrections(records: DataFrame, corrections: DataFrame, roles: Sequence[Role] = AIRPORT_ROLES) -> DataFrame:
     """Give every mention of a corrected name that correction's values. Correction names must be unique."""
     fields = [field for field in corrections.columns if field != "name"]
-    corrected = records
-    for role in roles:
-        fixes = corrections.select(F.col("name").alias(role.columns["name"]), F.struct(*fields).alias("_fix"))
-        fixed = {
-            role.columns[field]: F.nvl2("_fix", F.col("_fix")[field], role.columns[field]) for field in fields
-        }
-        corrected = corrected.join(fixes, role.columns["name"], "left").withColumns(fixed).select(*records.columns)
-    return corrected
+    lookups, fixed = {}, {}
+    for index, role in enumerate(roles):
+        name, fix = role.columns["name"], f"_fix{index}"
+        lookups[name] = corrections.select(F.col("name").alias(name), F.struct(*fields).alias(fix))
+        fixed |= {role.columns[field]: F.nvl2(fix, F.col(fix)[field], role.columns[field]) for field in fields}
+    return look_up(records, lookups).withColumns(fixed).select(*records.columns)
 
 
 def mentions(records: DataFrame, roles: Sequence[Role] = AIRPORT_ROLES, order: str = "src_order") -> DataFrame:

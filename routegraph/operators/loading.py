@@ -13,7 +13,7 @@ from pyspark.sql.types import LongType
 
 from routegraph.core.reshaping import union_all
 from routegraph.core.scratch import materialize
-from routegraph.core.skew import attach
+from routegraph.core.skew import attach, look_up
 from routegraph.errors import DataQualityError
 from routegraph.functions.text import lenient_id
 from routegraph.graph import NODE_LABELS, EdgeType, NodeLabel
@@ -67,17 +67,17 @@ def node_ids(records: Mapping[str, DataFrame]) -> dict[NodeLabel, DataFrame]:
 
 def load_edges(records: DataFrame, edge_type: EdgeType, nodes: Mapping[NodeLabel, DataFrame]) -> DataFrame:
     """A record loads if both its ends are among ``nodes``, whose non-null keys must be unique."""
-    checked = records
-    for end, flag in ((edge_type.source, "_source"), (edge_type.target, "_target")):
-        ids = nodes[end.label].select(F.col(end.label.key).alias(end.column), F.lit(True).alias(flag))
-        checked = checked.join(ids, end.column, "left")
+    ids = {
+        end.column: nodes[end.label].select(F.col(end.label.key).alias(end.column), F.lit(True).alias(flag))
+        for end, flag in ((edge_type.source, "_source"), (edge_type.target, "_target"))
+    }
     outcome = (
         F.when(F.col("_source") & F.col("_target"), LOADED)
         .when(F.col("_source"), "missing_target")
         .when(F.col("_target"), "missing_source")
         .otherwise("missing_both")
     )
-    return checked.select(*records.columns, outcome.alias("outcome"))
+    return look_up(records, ids).select(*records.columns, outcome.alias("outcome"))
 
 
 def loaded_rows(checked: DataFrame, kind: NodeLabel | EdgeType) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from routegraph.core.concurrency import run_together
 from routegraph.core.ordering import number_rows
 from routegraph.core.scratch import materialize
+from routegraph.core.skew import look_up
 from routegraph.graph import ARRIVAL, DEPARTURE, OPERATOR, RouteGraph
 from routegraph.operators.cleaning import AIRLINE_ROLES, PLACE, stack_roles
 from routegraph.schemas import EXPORT
@@ -113,8 +114,7 @@ def resolve_keys(records: DataFrame, airports: DataFrame, airlines: DataFrame) -
         "dep_name": airports.select("name", F.col("airport_id").alias("dep_airport_id")),
         "arr_name": airports.select("name", F.col("airport_id").alias("arr_airport_id")),
     }
-    for column, lookup in lookups.items():
-        records = records.join(lookup.withColumnRenamed("name", column), column, "left")
+    records = look_up(records, {column: table.withColumnRenamed("name", column) for column, table in lookups.items()})
     route_id, *values = EXPORT["routes"].names
     if route_id not in records.columns:
         records = assign_record_ids(records.select("src_order", *values))

@@ -1,12 +1,14 @@
 """Plans keep the shape that large and skewed data needs, and splitting hot keys changes no result."""
 
 import re
+from collections import Counter
 from dataclasses import replace
 
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from routegraph.core import skew
 from routegraph.core.skew import attach
 from routegraph.graph import OPERATES, RouteGraph
 from routegraph.learning import links
@@ -82,6 +84,36 @@ def test_attaching_a_group_total_splits_the_hot_group(spark, configure):
     assert max(row.n for row in tasks.collect()) < 9_000
 
 
+@pytest.mark.parametrize("hub", [0, None])
+def test_a_lookup_splits_a_hot_key_without_adaptive_execution(spark, configure, monkeypatch, hub):
+    settings = {"autoBroadcastJoinThreshold": "-1", "adaptive.enabled": "false", "shuffle.partitions": "40"}
+    configure({f"spark.sql.{name}": value for name, value in settings.items()})
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 1000)
+    key = F.when(F.col("id") % 3 == 0, hub).otherwise(F.col("id") % 1000).alias("key")
+    rows = spark.range(9000).select("id", key, F.create_map("id", "id").alias("odd.name"))
+    table = spark.range(0, 1000, 2).select(F.col("id").alias("key"), (-F.col("id")).alias("value"))
+    found = skew.look_up(rows, {"key": table}).select("id", "value", F.spark_partition_id()).collect()
+    keys = [number % 1000 if number % 3 else hub for number in range(9000)]
+    values = [None if key is None or key % 2 else -key for key in keys]
+    assert sorted(row[:2] for row in found) == list(enumerate(values))
+    assert max(Counter(row[2] for row in found).values()) < 900
+
+
+def test_a_lookup_in_a_small_table_counts_and_shuffles_nothing(spark, monkeypatch):
+    monkeypatch.setattr(skew, "hot_keys", None)
+    plan = plan_of(skew.look_up(spark.range(10**12), {"id": spark.range(10).withColumn("value", -F.col("id"))}))
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
+@pytest.mark.parametrize("name", ["apply_corrections", "resolve_keys", "load_edges"])
+def test_lookups_with_hubs_split_into_shards(spark, data_dirs, configure, monkeypatch, name):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 2)
+    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 5)
+    query = catalog.all_queries()[name]
+    assert_rows(query(spark, data_dirs["odd"]), run_sql(data_dirs["odd"], catalog.statement_of(query))[1])
+
+
 @pytest.mark.parametrize("query", [journeys.trip_path_counts, journeys.trip_best_itineraries])
 def test_trips_with_hubs_split_into_shards(spark, data_dirs, monkeypatch, query):
     monkeypatch.setattr(trips, "ARCS_PER_SHARD", 3)
