@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routegraph.core.scratch import materialize, stage
-from routegraph.core.skew import join_expanded
+from routegraph.core.skew import hot_keys, join_split
 from routegraph.llm.columns import over_batches, per_worker, with_fields
 from routegraph.llm.kernels import hmm
 
@@ -81,7 +81,8 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     ``score`` is the model's exact log10 probability of the text, by the scaled forward recursion. ``base_score``
     is that of a unigram model with add-one smoothing, as a yardstick, and ``n_known`` counts the tokens seen in
-    training. Frequent words are looked up where the text lies, so only the long tail is shuffled.
+    training. Frequent words are looked up where the text lies, so only the long tail is shuffled. A word of that
+    tail that is frequent in these texts all the same is split over all tasks.
 
     A null text is empty. Each row gets one result, also if it is repeated or its id is null or shared.
     Other columns are ignored, and no rows give none.
@@ -90,8 +91,9 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     partly = with_fields(docs.select("doc_id", "text"), facts).drop("text")
     # Row numbers only hold once written.
     stored = materialize(partly.withColumn("row", F.monotonically_increasing_id()))
+    unlisted = stored.select("row", F.explode("unlisted").alias("word"))
     tails = (
-        join_expanded(stored.select("row", F.explode("unlisted").alias("word")), model.vocabulary, ["word"])
+        join_split(unlisted, model.vocabulary.hint("merge"), "word", hot_keys(unlisted, "word"))
         .groupBy("row")
         .agg(F.count("*").alias("n_found"), F.sum(F.log10(F.col("count") + 1)).alias("tail"))
     )

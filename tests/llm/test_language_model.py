@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from routegraph.core import skew
 from routegraph.llm import queries, queries_sql
 from routegraph.llm.columns import in_fold
 from routegraph.llm.kernels import hmm
@@ -113,6 +114,16 @@ def test_odd_texts_through_a_tiny_lexicon_and_one_state_give_the_unigram_model(s
     assert all(row.score == pytest.approx(row.base_score, rel=0.02) for row in scores.collect())
 
 
+def test_a_word_that_is_frequent_only_in_the_scored_texts_is_split(spark, monkeypatch):
+    model = train_language_model(documents(spark, ["a b a b a b rare"]), n_states=2, n_iterations=1)
+    docs = documents(spark, ["a " + "rare unknown " * (number % 4) for number in range(40)])
+    expected = [tuple(row) for row in score_documents(docs, model).collect()]
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 10)
+    split = score_documents(docs, model)
+    assert "_shard" in split._jdf.queryExecution().executedPlan().toString()
+    assert_rows(split, expected)
+
+
 def test_the_chances_of_all_next_tokens_add_up_to_one(spark):
     words = ["a", "b", "c", "rare", "rarer"]
     model = train_language_model(documents(spark, ["a b c a b", "a a c c b rare", "rarer", ""]), 1, 1, n_symbols=3)
