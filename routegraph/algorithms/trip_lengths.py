@@ -2,7 +2,8 @@
 
 One search from and to the largest hubs, a bit for each, gives every pair its best way through any of them (Farhan
 et al., 2019). A shorter way must avoid them all. It is looked for from both ends of the pair, always extending the
-end that has fewer routes ahead, and only for as long as it could still be shorter.
+end that has fewer routes ahead, and only for as long as it could still be shorter. Any number of searches may
+stand at the same airport, so they are dealt to the tasks by their pair and the airport's routes follow them.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from routegraph.algorithms.iteration import adjacency, repeat, until_stable, wit
 from routegraph.core.ordering import top_k
 from routegraph.core.reshaping import literal_table, union_all
 from routegraph.core.scratch import materialize, stage
+from routegraph.core.skew import join_evenly, look_up
 from routegraph.functions.aggregates import total
 
 # At most one for each bit of a positive 64-bit number.
@@ -35,9 +37,8 @@ def fewest_hops(arcs: DataFrame, pairs: DataFrame) -> DataFrame:
     degrees = both_ways.groupBy(F.col("src").alias("node")).count()
     hubs = [row.node for row in top_k(degrees, "count", N_HUBS, ["node"]).collect()]
     rings = _hub_rings(both_ways, degrees.select("node"), hubs)
-    ends = pairs.select(*_PAIR)
-    for end, way in zip(_PAIR, ("to_hubs", "from_hubs")):
-        ends = ends.join(rings.select(F.col("node").alias(end), way), end, "left")
+    ways = {end: rings.select(F.col("node").alias(end), way) for end, way in zip(_PAIR, ("to_hubs", "from_hubs"))}
+    ends = look_up(pairs.select(*_PAIR), ways)
 
     def ways_on(there: Column) -> Column:
         return F.transform("from_hubs", lambda on: F.when(there.hubs.bitwiseAND(on.hubs) != 0, there.hops + on.hops))
@@ -75,10 +76,10 @@ def _shortcuts(arcs: DataFrame, bounded: DataFrame) -> DataFrame:
     A search is its visited nodes. Those that it reached last have the number of arcs ``ahead`` of them.
     """
     degrees = materialize(arcs.groupBy("forward", F.col("src").alias("node")).agg(F.count("*").alias("ahead")))
-    arcs = materialize(arcs.join(degrees.toDF("forward", "dst", "beyond"), ["forward", "dst"], "left"))
+    arcs = materialize(look_up(arcs, {"dst": degrees.toDF("forward", "dst", "beyond")}, within=["forward"]))
     ends = [F.struct(F.lit(end == "origin").alias("forward"), F.col(end).alias("node")) for end in _PAIR]
     starts = bounded.select("*", F.inline(F.array(*ends)), F.lit(False).alias("met"))
-    visited, key, settled = stage(starts.join(degrees, ["forward", "node"], "left")), [*_PAIR, "hops"], []
+    visited, key, settled = stage(look_up(starts, {"node": degrees}, within=["forward"])), [*_PAIR, "hops"], []
     outward, inward = total("ahead", where=F.col("forward")), total("ahead", where=~F.col("forward"))
     for length in count():
         hops = F.when(F.bool_or("met"), length).otherwise(F.min("hops"))
@@ -92,7 +93,8 @@ def _shortcuts(arcs: DataFrame, bounded: DataFrame) -> DataFrame:
         kept = visited.rows.join(plans.rows.drop("hops").dropna(), _PAIR)
         goes_on = F.col("forward") == F.col("extended")
         leaving = kept.where(goes_on & (F.col("ahead") > 0)).withColumnRenamed("node", "src")
-        reached = leaving.join(arcs, ["forward", "src"]).select(*key, "forward", "dst", F.zeroifnull("beyond"))
+        flown = join_evenly(leaving, arcs, ["forward", "src"], F.struct(*_PAIR))
+        reached = flown.select(*key, "forward", "dst", F.zeroifnull("beyond"))
         earlier = kept.select(*key, "forward", "node", F.zeroifnull(F.when(~goes_on, F.col("ahead"))).alias("ahead"))
         both_sides = F.bool_or("forward") & ~F.bool_and("forward")
         merged = earlier.union(reached).groupBy(*key, "node")

@@ -43,3 +43,8 @@ def literal_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema))
     return spark.createDataFrame(table, schema)
+
+
+def quoted(name: str) -> str:
+    """A reference to the column of this name, whatever characters it has."""
+    return f"`{name.replace('`', '``')}`"

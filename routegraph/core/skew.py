@@ -7,6 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from routegraph.core.reshaping import quoted
+
 ROWS_PER_TASK = 100_000
 # Bounds the keys that are collected. Any further one holds at most a thousandth of the rows.
 MAX_HOT_KEYS = 1000
@@ -37,7 +39,9 @@ def join_expanded(expanded: DataFrame, other: DataFrame, key: Sequence[str], how
     return expanded.join(other.hint("merge"), list(key), how)
 
 
-def join_salted(rows: DataFrame, table: DataFrame, key: Sequence[str], member: Column | str) -> DataFrame:
+def join_salted(
+    rows: DataFrame, table: DataFrame, key: Sequence[str], member: Column | str, how: str = "inner"
+) -> DataFrame:
     """Join rows of which any number may share a key to a large table in which few do. Reads ``rows`` twice.
 
     A key's rows are spread over shards by ``member``, and the table's rows are copied only to the shards that need
@@ -45,19 +49,26 @@ def join_salted(rows: DataFrame, table: DataFrame, key: Sequence[str], member: C
     """
     salted = rows.withColumn("_shard", one_shard(member, F.lit(shuffle_width(rows.sparkSession))))
     needed = join_expanded(salted.select(*key, "_shard").distinct(), table, key)
-    return join_expanded(salted, needed, [*key, "_shard"]).drop("_shard")
+    return join_expanded(salted, needed, [*key, "_shard"], how).drop("_shard")
+
+
+def join_evenly(
+    rows: DataFrame, table: DataFrame, key: Sequence[str], member: Column | str, how: str = "inner"
+) -> DataFrame:
+    """As :func:`join_salted`, unless Spark knows the table to be small: then it is broadcast, and no row moves."""
+    return rows.join(table, list(key), how) if fits_broadcast(table) else join_salted(rows, table, key, member, how)
 
 
-def look_up(rows: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Left-join to each named column a table that has at most one row for each of its values.
+def look_up(rows: DataFrame, tables: Mapping[str, DataFrame], within: Sequence[str] = ()) -> DataFrame:
+    """Left-join to each named column a table that has at most one row for each of its values ``within`` a group.
 
     A table that Spark knows to be small is broadcast, so no row moves. For any other, one more pass over the column
     finds the hot keys, which are then split whether or not adaptive execution would do so.
     """
     joined = rows
     for column, table in tables.items():
-        hot = [] if rows.isStreaming or _fits_broadcast(table) else hot_keys(rows, column)
-        joined = join_split(joined, table, column, hot, "left")
+        hot = [] if rows.isStreaming or fits_broadcast(table) else hot_keys(rows, column)
+        joined = join_split(joined, table, column, hot, "left", within)
     return joined
 
 
@@ -67,22 +78,32 @@ def hot_keys(rows: DataFrame, column: str) -> list:
     return [row.key for row in counts.orderBy(F.desc("count"), "key").limit(MAX_HOT_KEYS).collect()]
 
 
-def join_split(rows: DataFrame, table: DataFrame, column: str, hot: Sequence, how: str = "inner") -> DataFrame:
-    """An inner or left join in which the rows of ``hot`` keys are dealt to all partitions by their content.
+def join_split(
+    rows: DataFrame,
+    table: DataFrame,
+    column: str,
+    hot: Sequence,
+    how: str = "inner",
+    within: Sequence[str] = (),
+    dealt_by: Sequence[str] = (),
+) -> DataFrame:
+    """An inner, left or semi join on ``column`` and ``within``, which deals the rows of ``hot`` values to all tasks.
 
-    Only the table's rows of those keys are copied. The result is the same whichever keys are named.
+    Rows are dealt by their content, or only by the columns in ``dealt_by``, so that a scan can skip the others.
+    Only the table's rows of those values are copied. The result is the same whichever values are named.
     """
     if not hot:
-        return rows.join(table, column, how)
+        return rows.join(table, [column, *within], how)
     is_hot = F.col(column).isNull() | F.col(column).isin(*hot)
     shards = F.when(is_hot, shuffle_width(rows.sparkSession)).otherwise(1)
-    content = F.struct(*[rows[f"`{name.replace('`', '``')}`"] for name, kind in rows.dtypes if "map<" not in kind])
+    content = F.struct(*map(quoted, dealt_by or [name for name, kind in rows.dtypes if "map<" not in kind]))
     dealt = rows.withColumn("_shard", one_shard(content, shards))
     copied = table.withColumn("_shard", every_shard(shards))
-    return join_expanded(dealt, copied, [column, "_shard"], how).drop("_shard")
+    return join_expanded(dealt, copied, [column, *within, "_shard"], how).drop("_shard")
 
 
-def _fits_broadcast(table: DataFrame) -> bool:
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether Spark knows a table to lie within the session's threshold for broadcasts."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from routegraph.core.reshaping import quoted
+from routegraph.core.skew import fits_broadcast, hot_keys, join_split
 from routegraph.functions.routes import usable_weight
 
 
@@ -61,6 +63,8 @@ class RouteGraph:
     Node ids are unique. A row of ``routes`` or ``operates`` is an *edge* only if both its ends are
     nodes; parallel edges and self-loops are ordinary edges. ``ends_checked`` declares that every
     row is an edge, as it is after an import, which spares each query two joins.
+
+    Once the nodes are too many to broadcast, joins to them split each of the :meth:`hubs` over all tasks.
     """
 
     airports: DataFrame
@@ -68,6 +72,7 @@ class RouteGraph:
     routes: DataFrame
     operates: DataFrame
     ends_checked: bool = False
+    _hubs: dict[tuple[NodeLabel, EdgeType], list] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def with_routes(self, routes: DataFrame) -> RouteGraph:
         """The same nodes with other routes, whose ends have yet to be checked."""
@@ -86,12 +91,21 @@ class RouteGraph:
         """All four tables by name."""
         return {kind.table: self.table(kind) for kind in (*NODE_LABELS, *EDGE_TYPES)}
 
-    def known(self, rows: DataFrame, label: NodeLabel, *columns: str) -> DataFrame:
-        """The rows in which each of ``columns`` is the id of a node of ``label``."""
-        ids = self.table(label).select(F.col(label.key).alias("_known_id"))
+    def hubs(self, label: NodeLabel, edge_type: EdgeType = ROUTE) -> list:
+        """The ids of ``label`` that more rows of an edge type name than one task should get. They are counted once."""
+        if (label, edge_type) not in self._hubs:
+            rows = self.table(edge_type)
+            ends = [end.column for end in (OPERATOR, DEPARTURE, ARRIVAL) if end.label == label]
+            ids = F.array(*[column for column in ends if column in rows.columns])
+            self._hubs[label, edge_type] = hot_keys(rows.select(F.explode(ids).alias("id")), "id")
+        return self._hubs[label, edge_type]
+
+    def known(self, rows: DataFrame, label: NodeLabel, *columns: str, edge_type: EdgeType = ROUTE) -> DataFrame:
+        """The rows in which each of ``columns`` is the id of a node of ``label``. ``edge_type`` gives their hubs."""
+        kept = rows
         for column in columns:
-            rows = rows.join(ids, F.col(column) == F.col("_known_id"), "left_semi")
-        return rows
+            kept = self._joined(kept, End(column, label, column), [], "left_semi", edge_type)
+        return kept.select(*map(quoted, rows.columns))
 
     def between_airports(self, rows: DataFrame, one: str, other: str) -> DataFrame:
         """Of rows derived from the routes, those with two airports as ends. Aggregating first leaves fewer to check."""
@@ -102,22 +116,25 @@ class RouteGraph:
         rows = self.table(edge_type)
         if not self.ends_checked:
             for end in (edge_type.source, edge_type.target):
-                rows = self.known(rows, end.label, end.column)
+                rows = self.known(rows, end.label, end.column, edge_type=edge_type)
         return rows
 
     def with_properties(
-        self, rows: DataFrame, end: End, properties: Sequence[str] | None = None, how: str = "inner"
+        self,
+        rows: DataFrame,
+        end: End,
+        properties: Sequence[str] | None = None,
+        how: str = "inner",
+        edge_type: EdgeType = ROUTE,
     ) -> DataFrame:
-        """Add the given or all properties of the node at ``end``, under that end's prefix."""
-        nodes = self.table(end.label)
-        names = nodes.drop(end.label.key).columns if properties is None else properties
-        prefixed = [F.col(name).alias(f"{end.prefix}_{name}") for name in names]
-        return rows.join(nodes.select(F.col(end.label.key).alias(end.column), *prefixed), end.column, how)
+        """Add the given or all properties of the node at ``end``, under its prefix. ``edge_type`` gives the hubs."""
+        names = self.table(end.label).drop(end.label.key).columns if properties is None else properties
+        return self._joined(rows, end, names, how, edge_type)
 
     def triplets(self, properties: Sequence[str] | None = None, edge_type: EdgeType = ROUTE) -> DataFrame:
         """The edges of a type with the given or all properties of both their nodes."""
-        with_source = self.with_properties(self.table(edge_type), edge_type.source, properties)
-        return self.with_properties(with_source, edge_type.target, properties)
+        with_source = self.with_properties(self.table(edge_type), edge_type.source, properties, edge_type=edge_type)
+        return self.with_properties(with_source, edge_type.target, properties, edge_type=edge_type)
 
     def nodes(self, name: str | None = None) -> DataFrame:
         """The airport ids as ``node``: all of them, or those of the airports called ``name``."""
@@ -152,3 +169,11 @@ class RouteGraph:
     def neighbours(self) -> DataFrame:
         """Every two different airports joined by a route, once in each direction: ``src, dst``."""
         return self.arcs(undirected=True).where(F.col("src") != F.col("dst")).select("src", "dst")
+
+    def _joined(self, rows: DataFrame, end: End, names: Sequence[str], how: str, edge_type: EdgeType) -> DataFrame:
+        prefixed = [F.col(name).alias(f"{end.prefix}_{name}") for name in names]
+        nodes = self.table(end.label).select(F.col(end.label.key).alias(end.column), *prefixed)
+        hubs = [] if fits_broadcast(nodes) else self.hubs(end.label, edge_type)
+        # Ids tell edges apart, so no text has to be read for the sake of the split.
+        ids = [name for name, kind in rows.dtypes if kind == "bigint"]
+        return join_split(rows, nodes, end.column, hubs, how, dealt_by=ids)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routegraph.functions.aggregates import most_frequent, total
-from routegraph.graph import DEPARTURE, RouteGraph
+from routegraph.graph import DEPARTURE, OPERATES, RouteGraph
 from routegraph.operators.lookups import match_nodes
 from routegraph.operators.traffic import by_aircraft_type
 
@@ -15,7 +15,8 @@ def active_carriers(graph: RouteGraph, country: str) -> DataFrame:
     """The distinct names of a country's airlines that depart from some airport, sorted."""
     registered = match_nodes(graph.airlines, country=country).select("airline_id", F.col("name").alias("airline_name"))
     # A semi-join would be moved ahead of the selective join, and check the airports of all airlines.
-    departures = graph.with_properties(graph.operates.join(registered, "airline_id"), DEPARTURE, properties=[])
+    operated = graph.operates.join(registered, "airline_id")
+    departures = graph.with_properties(operated, DEPARTURE, properties=[], edge_type=OPERATES)
     return departures.select("airline_name").distinct().orderBy("airline_name")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from routegraph.core.reshaping import union_all
 from routegraph.functions.aggregates import total
-from routegraph.graph import AIRLINE, AIRPORT, NodeLabel, RouteGraph
+from routegraph.graph import AIRLINE, AIRPORT, OPERATES, NodeLabel, RouteGraph
 from routegraph.schemas import TABLES
 
 
@@ -26,7 +26,7 @@ def schema_differences(graph: RouteGraph) -> list[tuple[str, str, str | None, st
 def integrity_checks(graph: RouteGraph) -> DataFrame:
     """Per check for dangling ids, repeats and missing properties: the rows checked and the rows that fail."""
     n = F.col("count")
-    connected = graph.known(graph.operates, AIRPORT, "dep_airport_id")
+    connected = graph.known(graph.operates, AIRPORT, "dep_airport_id", edge_type=OPERATES)
     checks = {
         "route_departure_known": _dangling(graph.routes, "dep_airport_id", graph.airports, AIRPORT),
         "route_arrival_known": _dangling(graph.routes, "arr_airport_id", graph.airports, AIRPORT),

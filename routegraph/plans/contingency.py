@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from routegraph.algorithms.trip_lengths import fewest_hops
 from routegraph.core.concurrency import run_together
 from routegraph.core.scratch import materialize, scratch_scope
+from routegraph.core.skew import join_evenly
 from routegraph.graph import AIRPORT, End, RouteGraph
 from routegraph.operators.alternates import alternate_airports, locate_airports
 from routegraph.operators.nearest import LOCATION
@@ -42,7 +43,7 @@ def run_airspace_closure(graph: RouteGraph, requests: DataFrame, country: str, o
         .when(after > before, "longer")
         .otherwise("unaffected")
     )
-    answered = trips.join(materialize(pairs), _PAIR, "left")
+    answered = join_evenly(trips, materialize(pairs), _PAIR, "request_id", "left")
     outcomes = answered.select("request_id", before, after, outcome.alias("outcome"))
     return TableStore(requests.sparkSession, output).publish({"trip_outcomes": outcomes})["trip_outcomes"]
 

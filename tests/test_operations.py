@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from routegraph.algorithms import trip_lengths
 from routegraph.cli import main
+from routegraph.core import skew
 from routegraph.core.reshaping import literal_table
 from routegraph.errors import DataQualityError
 from routegraph.operators import nearest
@@ -138,6 +139,14 @@ def test_closure_outcomes_when_most_ways_avoid_the_hubs(spark, data_dirs, tmp_pa
     assert_rows(contingency.run_airspace_closure(graph, requests, CLOSED_COUNTRY, str(tmp_path)), expected)
 
 
+def test_closure_outcomes_with_busy_airports_split_over_the_tasks(spark, data_dirs, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 2)
+    monkeypatch.setattr(trip_lengths, "N_HUBS", 1)
+    outcomes = operations.airspace_closure_job(spark, data_dirs["odd"])
+    assert_rows(outcomes, plain_outcomes(data_dirs["odd"], CLOSED_COUNTRY))
+
+
 def kilometres(one, other):
     (lat1, lon1), (lat2, lon2) = (map(math.radians, place) for place in (one, other))
     haversine = math.sin((lat2 - lat1) / 2) ** 2 + math.cos(lat1) * math.cos(lat2) * math.sin((lon2 - lon1) / 2) ** 2

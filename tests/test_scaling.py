@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from routegraph.core import skew
 from routegraph.core.skew import attach
-from routegraph.graph import OPERATES, RouteGraph
+from routegraph.graph import AIRLINE, AIRPORT, OPERATES, RouteGraph
 from routegraph.learning import links
 from routegraph.operators import competition, degrees, metadata, traffic, trips
 from routegraph.queries import catalog, journeys, network
@@ -31,6 +31,17 @@ ROW_LEVEL_QUERIES = [
     "trip_path_counts",
     "predict_new_routes",
 ]
+JOINED_TO_HUBS = [
+    "apply_corrections",
+    "resolve_keys",
+    "load_edges",
+    "triplets",
+    "active_carriers",
+    "graph_counts",
+    "project_edges",
+    "route_delivery_diff_job",
+    "betweenness",
+]
 
 
 def plan_of(frame):
@@ -84,11 +95,16 @@ def test_attaching_a_group_total_splits_the_hot_group(spark, configure):
     assert max(row.n for row in tasks.collect()) < 9_000
 
 
-@pytest.mark.parametrize("hub", [0, None])
-def test_a_lookup_splits_a_hot_key_without_adaptive_execution(spark, configure, monkeypatch, hub):
+@pytest.fixture
+def unaided(configure, monkeypatch):
+    """Joins get no help from broadcasts or adaptive execution, and a thousand rows are enough for a task."""
     settings = {"autoBroadcastJoinThreshold": "-1", "adaptive.enabled": "false", "shuffle.partitions": "40"}
     configure({f"spark.sql.{name}": value for name, value in settings.items()})
     monkeypatch.setattr(skew, "ROWS_PER_TASK", 1000)
+
+
+@pytest.mark.parametrize("hub", [0, None])
+def test_a_lookup_splits_a_hot_key_without_adaptive_execution(spark, unaided, hub):
     key = F.when(F.col("id") % 3 == 0, hub).otherwise(F.col("id") % 1000).alias("key")
     rows = spark.range(9000).select("id", key, F.create_map("id", "id").alias("odd.name"))
     table = spark.range(0, 1000, 2).select(F.col("id").alias("key"), (-F.col("id")).alias("value"))
@@ -105,7 +121,37 @@ def test_a_lookup_in_a_small_table_counts_and_shuffles_nothing(spark, monkeypatc
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
 
-@pytest.mark.parametrize("name", ["apply_corrections", "resolve_keys", "load_edges"])
+def test_a_popular_pair_is_answered_by_many_tasks(spark, unaided):
+    requests = spark.range(9000).selectExpr("id", "if(id % 3 = 0, 0, id % 100) AS one", "id % 3 AS other")
+    answers = spark.range(200).selectExpr("id % 100 AS one", "id DIV 100 AS other", "id AS answer")
+    joined = skew.join_evenly(requests, answers, ["one", "other"], "id", "left")
+    found = joined.select("id", "answer", F.spark_partition_id()).collect()
+    assert sorted(row[:2] for row in found) == [(n, (0, 100 + n % 100, None)[n % 3]) for n in range(9000)]
+    assert max(Counter(row[2] for row in found).values()) < 900
+
+
+@pytest.mark.parametrize("view", [RouteGraph.edges, RouteGraph.triplets])
+def test_joins_to_the_nodes_split_a_hub_and_read_no_text_for_it(spark, unaided, view):
+    routes = [(n, n % 50, *((n % 997, n % 991) if n % 3 else (1, 0)), "J1") for n in range(9000)]
+    graph = make_graph(spark, [(n, "Alder") for n in range(900)], routes)
+    placed = view(graph).select("route_id", F.spark_partition_id())
+    found = placed.collect()
+    assert sorted(row[0] for row in found) == [route[0] for route in routes if max(route[2:4]) < 900]
+    assert max(Counter(row[1] for row in found).values()) < 900
+    assert not re.search(r"xxhash64.*equipment", plan_of(placed))
+    assert (sorted(graph.hubs(AIRPORT)), graph.hubs(AIRLINE)) == ([0, 1], [])
+    assert graph.with_routes(graph.routes.limit(5)).hubs(AIRPORT) == []
+
+
+def test_hubs_are_not_counted_while_the_nodes_can_be_broadcast(spark, data_dirs, monkeypatch):
+    monkeypatch.setattr(RouteGraph, "hubs", None)
+    graph = read_graph(spark, data_dirs["small"])
+    edges = graph.with_routes(graph.routes.withColumn("odd.`name", F.lit(1))).edges()
+    assert edges.columns == [*graph.routes.columns, "odd.`name"]
+    assert "hashpartitioning" not in plan_of(edges) + plan_of(graph.triplets())
+
+
+@pytest.mark.parametrize("name", JOINED_TO_HUBS)
 def test_lookups_with_hubs_split_into_shards(spark, data_dirs, configure, monkeypatch, name):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr(skew, "ROWS_PER_TASK", 2)
