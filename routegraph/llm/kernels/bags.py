@@ -7,6 +7,7 @@ stored as pairs of 32-bit numbers in the order of the terms, so equal bags are e
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -34,21 +35,40 @@ _LEADERS = pa.schema({"query": pa.int64(), "id": pa.int64(), "score": pa.int64()
 _IN_TERM = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
 _PRODUCTS_AT_ONCE = 1 << 18
 
+Vocabulary = dict[bytes, int]
 
-class ItemTerms:
-    """The vocabulary of some items, and for each term the items that hold it, with its ``repeats`` there."""
 
-    def __init__(self, texts: pa.Array) -> None:
+class ItemTerms(NamedTuple):
+    """For each term of a vocabulary, within its ``bounds``, the items that hold it and its ``repeats`` there."""
+
+    n_items: int
+    bounds: np.ndarray
+    items: np.ndarray
+    repeats: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array, vocabulary: Vocabulary) -> ItemTerms:
+        """Invert some items, all of whose terms the vocabulary has."""
         distinct, codes, bounds = _terms(texts)
-        self.n_items, self.numbers = len(texts), {term: number for number, term in enumerate(distinct)}
-        postings, self.repeats = np.unique(codes * self.n_items + owners(bounds), return_counts=True)
-        terms, self.items = np.divmod(postings, self.n_items)
-        self.bounds = np.searchsorted(terms, np.arange(len(distinct) + 1))
+        numbers = np.array([vocabulary[term] for term in distinct], np.int64)[codes]
+        postings, repeats = np.unique(numbers * len(texts) + owners(bounds), return_counts=True)
+        terms, items = np.divmod(postings, len(texts))
+        return cls(len(texts), np.searchsorted(terms, np.arange(len(vocabulary) + 1)), items, repeats)
+
+
+def distinct_terms(texts: pa.Array) -> set[bytes]:
+    """The terms that any of the texts holds."""
+    return set(_terms(texts)[0])
+
+
+def numbered(terms: set[bytes]) -> Vocabulary:
+    """Terms with their places in sorted order."""
+    return {term: number for number, term in enumerate(sorted(terms))}
 
 
-def restrict(items: Callable[[], ItemTerms], batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+def restrict(vocabulary: Callable[[], Vocabulary], batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """The number of all terms of each text, and its bag."""
-    numbers = items().numbers
+    numbers = vocabulary()
     for texts in slices(batches):
         distinct, codes, bounds = _terms(texts)
         terms = np.array([numbers.get(term, -1) for term in distinct], np.int64)[codes]
@@ -58,9 +78,9 @@ def restrict(items: Callable[[], ItemTerms], batches: Iterator[pa.Array]) -> Ite
         yield structs(n_terms=np.diff(bounds), bag=binaries(pairs.ravel(), 2 * firsts))
 
 
-def document_frequencies(items: Callable[[], ItemTerms], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def document_frequencies(n_terms: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many of a partition's bags each term occurs."""
-    counts = np.zeros(len(items().numbers), np.int64)
+    counts = np.zeros(n_terms, np.int64)
     for bags in slices(batch["bag"] for batch in batches):
         np.add.at(counts, _unpacked(bags)[0], 1)
     yield pa.record_batch({"term": np.flatnonzero(counts), "n_docs": counts[counts > 0]})

@@ -14,9 +14,11 @@ do, and so do pages that differ only in words that no item has. Each class is sc
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from itertools import islice
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,14 +30,21 @@ from routegraph.llm.columns import item_blocks, lent_to_workers, over_batches, w
 from routegraph.llm.kernels import bags
 
 _HITS = "item_id bigint, rank int, doc_id bigint, score bigint"
+# What a term takes in a worker's vocabulary beyond its own bytes.
+_TERM_BYTES = 100
 
+Block = tuple[pa.Array, pa.Array]
 
-def rank_documents(docs: DataFrame, items: DataFrame, k: int = 20, block_bytes: int = 1 << 22) -> DataFrame:
+
+def rank_documents(
+    docs: DataFrame, items: DataFrame, k: int = 20, block_bytes: int = 1 << 22, vocabulary_bytes: int = 1 << 26
+) -> DataFrame:
     """``item_id, rank, doc_id, score``: the ``k`` best ``doc_id, text`` rows for each ``item_id, text``.
 
     Only scores above 0 count. Ranks run from 1, and ties go to the smaller ``doc_id``, with nulls last.
-    Items are broadcast in blocks of about ``block_bytes``, with one pass over the whole texts per block. No text
-    is shuffled, and of a class, however large, only ``k`` members per task.
+    Items are broadcast in blocks of about ``block_bytes``. All blocks whose distinct terms fit ``vocabulary_bytes``
+    together share one pass over the whole texts, and its classes; neither setting changes the result. No text is
+    shuffled, and of a class, however large, only ``k`` members per task.
 
     A null or empty text has no terms, so it neither finds nor is found. A repeated document counts and ranks each
     time. A repeated item counts once, and different items that share an id are each ranked on their own. Other
@@ -44,24 +53,61 @@ def rank_documents(docs: DataFrame, items: DataFrame, k: int = 20, block_bytes:
     if k < 1:
         raise ValueError("Ask for at least one document per item.")
     spark, texts = docs.sparkSession, docs.select(F.col("doc_id").cast("bigint"), "text")
-    hits = [literal_table(spark, [], _HITS)]
-    for item_ids, item_texts in item_blocks(items, block_bytes):
-        with lent_to_workers(spark, bags.ItemTerms, item_texts) as terms, shuffles_freed(spark):
-            restricted = with_fields(texts, over_batches(partial(bags.restrict, terms), bags.BAG, "text"))
-            bagged = stage(restricted.where(F.col("n_terms") > 0).drop("text"), n_terms=F.sum("n_terms"))
-            if bagged.count:
-                hits.append(_best_documents(bagged, terms, item_ids, k))
-            bagged.discard()
+    # The blocks are read twice, and have to come out the same.
+    asked = stage(items.select(F.col("item_id").cast("bigint"), F.col("text").cast("string")))
+    hits, blocks = [literal_table(spark, [], _HITS)], item_blocks(asked.rows, block_bytes)
+    with shuffles_freed(spark):
+        for vocabulary, n_blocks in _vocabularies(item_blocks(asked.rows, block_bytes), vocabulary_bytes):
+            if not (index := _indexed(texts, vocabulary, k)):
+                break
+            classes, weights = index
+            with lent_to_workers(spark, np.asarray, weights) as lent:
+                hits += [_best_documents(classes.rows, lent, vocabulary, each, k) for each in islice(blocks, n_blocks)]
+            classes.discard()
+    asked.discard()
     return union_all(hits)
 
 
-def _best_documents(bagged: Staged, terms: Callable[[], bags.ItemTerms], item_ids: pa.Array, k: int) -> DataFrame:
-    spark = bagged.rows.sparkSession
-    counted = bagged.rows.select("bag").mapInArrow(partial(bags.document_frequencies, terms), bags.FREQUENCIES)
-    frequencies = [column.to_numpy() for column in counted.groupBy("term").sum("n_docs").toArrow().columns]
+def _vocabularies(blocks: Iterable[Block], vocabulary_bytes: int) -> Iterator[tuple[bags.Vocabulary, int]]:
+    """The numbered terms of as many successive blocks as fit together, at least one, and the number of those blocks."""
+
+    def size(terms: set[bytes]) -> int:
+        return sum(map(len, terms)) + _TERM_BYTES * len(terms)
+
+    shared, n_bytes, n_blocks = set(), 0, 0
+    for _, texts in blocks:
+        own = bags.distinct_terms(texts)
+        if n_blocks and n_bytes + size(own - shared) > vocabulary_bytes:
+            yield bags.numbered(shared), n_blocks
+            shared, n_bytes, n_blocks = set(), 0, 0
+        n_bytes, n_blocks = n_bytes + size(own - shared), n_blocks + 1
+        shared |= own
+    if n_blocks:
+        yield bags.numbered(shared), n_blocks
+
+
+def _indexed(texts: DataFrame, vocabulary: bags.Vocabulary, k: int) -> tuple[Staged, np.ndarray] | None:
+    """The classes of the texts and the weight of each term, from one pass; None if no text has any term at all."""
+    with lent_to_workers(texts.sparkSession, dict, vocabulary) as lent:
+        restricted = with_fields(texts, over_batches(partial(bags.restrict, lent), bags.BAG, "text"))
+        bagged = stage(restricted.where(F.col("n_terms") > 0).drop("text"), n_terms=F.sum("n_terms"))
+    index = None
+    if bagged.count:
+        kernel = partial(bags.document_frequencies, len(vocabulary))
+        counted = bagged.rows.select("bag").mapInArrow(kernel, bags.FREQUENCIES).groupBy("term").sum("n_docs")
+        frequencies = [column.to_numpy() for column in counted.toArrow().columns]
+        index = stage(_classes(bagged, k)), bags.term_weights(*frequencies, bagged.count)
+    bagged.discard()
+    return index
+
+
+def _best_documents(
+    classes: DataFrame, weights: Callable[[], np.ndarray], vocabulary: bags.Vocabulary, block: Block, k: int
+) -> DataFrame:
+    spark, (item_ids, item_texts) = classes.sparkSession, block
     names = literal_table(spark, list(enumerate(item_ids.to_pylist())), "query bigint, item_id bigint")
-    with lent_to_workers(spark, bags.term_weights, *frequencies, bagged.count) as weights:
-        leaders = _classes(bagged, k).mapInArrow(partial(bags.best_classes, terms, weights, k), bags.LEADERS)
+    with lent_to_workers(spark, bags.ItemTerms, *bags.ItemTerms.of(item_texts, vocabulary)) as terms:
+        leaders = classes.mapInArrow(partial(bags.best_classes, terms, weights, k), bags.LEADERS)
         members = leaders.select("query", "score", F.explode("members").alias("doc_id"))
         ranked = first_per_group(members, ["query"], [F.desc("score"), F.asc_nulls_last("doc_id")], k, "rank")
         return materialize(ranked.join(names, "query").select("item_id", "rank", "doc_id", "score"))

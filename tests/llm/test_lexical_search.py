@@ -51,6 +51,24 @@ def test_odd_and_long_texts_and_ties_within_and_between_classes(spark, k, block_
     assert_rows(found, brute_force(enumerate(texts), enumerate(items), k))
 
 
+@pytest.mark.parametrize("vocabulary_bytes, shared", [(1 << 26, [4]), (6000, [2, 2]), (1, [1, 1, 1, 1])])
+def test_blocks_of_items_share_a_pass_while_their_terms_fit_together(spark, monkeypatch, vocabulary_bytes, shared):
+    indexed, best_documents, blocks_per_pass = lexical_search._indexed, lexical_search._best_documents, []
+
+    def counting(*arguments):
+        blocks_per_pass[-1] += 1
+        return best_documents(*arguments)
+
+    monkeypatch.setattr(lexical_search, "_indexed", lambda *given: blocks_per_pass.append(0) or indexed(*given))
+    monkeypatch.setattr(lexical_search, "_best_documents", counting)
+    draw, words = random.Random(2), [f"w{number}" for number in range(100)]
+    texts = [" ".join(draw.choices(["a", "b", *words], k=draw.randrange(6))) for _ in range(300)]
+    items = [f"a {word} b {word}" for word in words[:80]]
+    found = rank_documents(documents(spark, texts), benchmark(spark, items), 3, 400, vocabulary_bytes)
+    assert_rows(found, brute_force(enumerate(texts), enumerate(items), 3))
+    assert blocks_per_pass == shared
+
+
 def test_documents_that_differ_only_outside_the_items_are_scored_once(spark, monkeypatch):
     classes, scored = lexical_search._classes, []
 
