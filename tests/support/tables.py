@@ -4,6 +4,7 @@ import math
 import random
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from itertools import combinations
 
 import duckdb
 import pyarrow as pa
@@ -72,6 +73,16 @@ def sparse_pieces(seed):
     return plain_tables([tuple(rng.choices(piece, k=2)) for n, piece in enumerate(pieces) for _ in range(n)], ids)
 
 
+def knit_regions():
+    """A ring of twelve fully linked regions with scattered ids, and a hub with routes to and from each."""
+    ids = random.Random(1).sample(range(1, 1000), 12 * 8)
+    regions = [ids[start : start + 8] for start in range(0, len(ids), 8)]
+    links = [link for region in regions for link in combinations(region, 2)]
+    links += [(regions[number - 1][-1], region[0]) for number, region in enumerate(regions)]
+    links += [link for region in regions for link in ((0, region[1]), (region[2], 0), (region[5], 0))]
+    return plain_tables(links, isolated=[1000])
+
+
 def run_sql(folder, statement):
     """The column names and rows of a DuckDB statement over the tables in ``folder``."""
     with duckdb.connect() as connection:
