@@ -2,7 +2,8 @@
 
 Points are lined up along a space-filling curve and boxed, a few neighbours at a time, and so are the boxes. A
 search descends from the largest boxes, and at each level keeps only those that could hold a point nearer than the
-ones it has already seen (Roussopoulos, Kelley and Vincent, 1995). Crowded and empty areas make no difference.
+ones it has already seen (Roussopoulos, Kelley and Vincent, 1995). It first looks at the points beside it on the curve,
+so its *reach* is short from the start and only a few boxes per level are shuffled.
 """
 
 from __future__ import annotations
@@ -10,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from routegraph.core.ordering import first_per_group, number_rows
-from routegraph.core.scratch import materialize, stage
-from routegraph.core.skew import join_salted
+from routegraph.core.ordering import first_per_group, number_rows, running_totals
+from routegraph.core.scratch import Staged, materialize, stage
+from routegraph.core.skew import look_up
 
 EARTH_RADIUS_KM = 6371
 LOCATION = ("latitude", "longitude")
@@ -21,6 +22,8 @@ BOXES_PER_BOX = 16
 BROADCAST_BOXES = 100_000
 
 _AXES = "xyz"
+_CORNERS = ("sample", "low", "high")
+_SEARCH = (*LOCATION, "here", "reach")
 _CURVE_BITS = 30
 # In earth radii, a few millimetres: more than rounding a distance to six decimals can move it.
 _SLACK = 1e-9
@@ -41,38 +44,68 @@ def nearest_points(places: DataFrame, points: DataFrame, k: int) -> DataFrame:
     # Points in one spot always tie, so only the first few can ever be wanted.
     wanted = first_per_group(points, LOCATION, ["point_id"], k).select("point_id", *LOCATION)
     lined_up = number_rows(materialize(wanted.withColumn("key", _curve_key())), ["key", "point_id"], "box")
-    corners = dict.fromkeys(("sample", "low", "high"), _unit_vector())
-    leaves = stage(lined_up.withColumns({"box": F.col("box") - 1, "point": F.struct(*wanted.columns), **corners}))
+    corners = dict.fromkeys(_CORNERS, _unit_vector())
+    leaves = stage(lined_up.withColumns({"box": F.col("box") - 1, **corners}))
     levels = [leaves]
     while levels[-1].count > BOXES_PER_BOX:
         levels.append(stage(_boxed(levels[-1].rows)))
 
-    near = stage(places.select(*LOCATION).distinct().withColumns({"here": _unit_vector(), "box": F.lit(0)}))
-    for level in reversed(levels):
-        boxes, first = level.rows.drop(*LOCATION), F.col("box").cast("bigint") * BOXES_PER_BOX
-        inner = F.explode(F.sequence(first, first + BOXES_PER_BOX - 1))
-        opened = near.rows.select(*LOCATION, "here", inner.alias("box"))
-        if level.count <= BROADCAST_BOXES:
-            met = opened.join(F.broadcast(boxes), "box")
-        else:
-            met = join_salted(opened, boxes, ["box"], "here")
-        used, near = near, stage(_within_reach(met, k).drop(*corners))
+    spots = _contents(leaves, "sample", F.struct(*wanted.columns).alias("point"))
+    near = stage(_first_reach(places, leaves, spots, k).withColumn("box", F.lit(0).cast("bigint")))
+    for level in reversed(levels[1:]):
+        met = _opened(near.rows, _contents(level, "box", *_CORNERS)).select(*_SEARCH, F.inline("contents"))
+        used, near = near, stage(_within_reach(met, k))
         used.discard()
+    met = _opened(near.rows, spots).select(*_SEARCH, F.inline("contents")).where(_is_in_reach(_chord(F.col("sample"))))
     distance = great_circle_km(F.struct(*LOCATION), F.col("point")).alias("distance_km")
-    measured = near.rows.select(*LOCATION, "point_id", distance)
+    measured = met.select(*LOCATION, "point.point_id", distance)
     return first_per_group(measured, LOCATION, [F.round("distance_km", 6), "point_id"], k)
 
 
+def _contents(level: Staged, *columns: Column | str) -> Staged:
+    """Each ``box`` of the next higher level, with these columns of all that it holds as its ``contents``."""
+    larger = level.rows.groupBy(F.floor(F.col("box") / BOXES_PER_BOX).alias("larger"))
+    return stage(larger.agg(F.collect_list(F.struct(*columns))).toDF("box", "contents"))
+
+
+def _opened(near: DataFrame, contents: Staged) -> DataFrame:
+    """Add to each place its position ``here``, and the ``contents`` of its ``box``."""
+    if contents.count * BOXES_PER_BOX <= BROADCAST_BOXES:
+        opened = near.join(F.broadcast(contents.rows), "box", "left")
+    else:
+        opened = look_up(near, {"box": contents.rows})
+    return opened.withColumn("here", _unit_vector())
+
+
+def _first_reach(places: DataFrame, leaves: Staged, spots: Staged, k: int) -> DataFrame:
+    """Each distinct place's ``reach`` to the ``k``-th nearest point of one box beside it; null if that has fewer."""
+    asked = places.select(*LOCATION).distinct().withColumn("key", _curve_key())
+    mixed = asked.unionByName(leaves.rows.select("key", F.lit(1).alias("n_points")), allowMissingColumns=True)
+    lined_up = running_totals(mixed, ["key", "n_points"], {"n_before": F.zeroifnull("n_points")})
+    last_full = max(leaves.count // BOXES_PER_BOX - 1, 0)
+    box = F.least(F.floor(F.col("n_before") / BOXES_PER_BOX), F.lit(last_full)).alias("box")
+    beside = _opened(lined_up.where(F.isnull("n_points")).select(*LOCATION, box), spots)
+    return beside.select(*LOCATION, F.get(F.sort_array(F.transform("contents.sample", _chord)), k - 1).alias("reach"))
+
+
 def _within_reach(met: DataFrame, k: int) -> DataFrame:
     """Each box has a sample point. A box that lies wholly beyond the ``k``-th nearest sample can be dropped."""
-    here, sample, low, high = map(F.col, ("here", "sample", "low", "high"))
-    to_sample = F.sqrt(sum((here[axis] - sample[axis]) ** 2 for axis in _AXES))
+    here, sample, low, high = map(F.col, ("here", *_CORNERS))
     gaps = [F.greatest(low[axis] - here[axis], here[axis] - high[axis], F.lit(0.0)) for axis in _AXES]
-    by_distance = Window.partitionBy(*LOCATION).orderBy(to_sample)
+    measured = met.withColumns({"to_sample": _chord(sample), "to_box": F.sqrt(sum(gap * gap for gap in gaps))})
+    by_distance = Window.partitionBy(*LOCATION).orderBy("to_sample")
     all_boxes = by_distance.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    reach = F.nth_value(to_sample, k).over(all_boxes)
-    is_beyond = F.sqrt(sum(gap**2 for gap in gaps)) > F.col("reach") + _SLACK
-    return met.withColumn("reach", reach).where(~is_beyond.eqNullSafe(True)).drop("reach")
+    reach, is_near = F.least("reach", F.nth_value("to_sample", k).over(all_boxes)), _is_in_reach(F.col("to_box"))
+    return measured.where(is_near).withColumn("reach", reach).where(is_near).select(*LOCATION, "reach", "box")
+
+
+def _is_in_reach(chord: Column) -> Column:
+    return F.isnull("reach") | (chord <= F.col("reach") + _SLACK)
+
+
+def _chord(sample: Column) -> Column:
+    """The straight line from ``here``, in earth radii."""
+    return F.sqrt(sum((F.col("here")[axis] - sample[axis]) ** 2 for axis in _AXES))
 
 
 def _boxed(boxes: DataFrame) -> DataFrame:
