@@ -15,44 +15,45 @@ from routegraph.operators.cleaning import strip_cells
 
 SERVICE = ("airline_name", "dep_name", "arr_name")
 SIDES = ("n_stored", "n_delivered")
+_TYPES = ("stored_types", "delivered_types")
 
 
 def tally_services(graph: RouteGraph, records: DataFrame) -> DataFrame:
-    """The rows of both sides per service and ``aircraft_type``; under a null type, all rows of the service.
+    """Per service, the number of rows on either side, and the distinct ``stored_types`` and ``delivered_types``.
 
-    Rows that lack a name, or whose id leads to none, are tallied too. Counts are combined map-side, so a service
-    with very many rows shuffles only its distinct types.
+    Rows that lack a name, or whose id leads to none, are counted too. Rows are combined map-side, so a task shuffles
+    a service's names once, with its distinct equipment lists, however many rows and types it has.
     """
     routes = graph.routes
-    for end in (OPERATOR, DEPARTURE, ARRIVAL):
+    for end in (DEPARTURE, ARRIVAL, OPERATOR):
         routes = graph.with_properties(routes, end, ["name"], "left")
     stored, delivered = (
-        rows.select(*SERVICE, "equipment", F.lit(side).alias("side")) for side, rows in zip(SIDES, (routes, records))
+        rows.select(*SERVICE, "equipment", F.lit(side).alias("side")) for side, rows in enumerate((routes, records))
     )
-    types = F.array_append(equipment_types(F.coalesce("equipment", F.lit(""))), F.lit(None).cast("string"))
-    listed = strip_cells(stored.union(delivered), SERVICE).withColumn("aircraft_type", F.explode(types))
-    counts = [F.count_if(F.col("side") == side).alias(side) for side in SIDES]
-    return listed.groupBy(*SERVICE, "aircraft_type").agg(*counts)
+    tallies = []
+    for side, (count, types) in enumerate(zip(SIDES, _TYPES)):
+        is_own = F.col("side") == side
+        lists = F.collect_set(F.when(is_own & _is_service(), F.col("equipment")))
+        tallies += [F.count_if(is_own).alias(count), equipment_types(F.array_join(lists, ";")).alias(types)]
+    return strip_cells(stored.union(delivered), SERVICE).groupBy(*SERVICE).agg(*tallies)
 
 
 def rows_without_service() -> dict[str, Column]:
     """Aggregates over the tallies: how many rows of each side give no service."""
-    return {side: total(side, where=F.isnull("aircraft_type") & ~_is_service()) for side in SIDES}
+    return {side: total(side, where=~_is_service()) for side in SIDES}
 
 
 def service_differences(tallies: DataFrame) -> DataFrame:
     """The services whose number of rows or set of aircraft types differs, each added, withdrawn or changed."""
 
-    def types_lacking_in(side: str) -> Column:
-        return F.array_join(F.sort_array(F.collect_list(F.when(F.col(side) == 0, F.col("aircraft_type")))), ";")
+    def only_in(one: str, other: str) -> Column:
+        return F.array_join(F.sort_array(F.array_except(one, other)), ";")
 
     n_stored, n_delivered = map(F.col, SIDES)
     change = F.when(n_stored == 0, "added").when(n_delivered == 0, "withdrawn").otherwise("changed")
     return (
         tallies.where(_is_service())
-        .groupBy(*SERVICE)
-        .agg(*[total(side, where=F.isnull("aircraft_type")) for side in SIDES], *map(types_lacking_in, SIDES))
-        .toDF(*SERVICE, *SIDES, "types_added", "types_dropped")
+        .withColumns({"types_added": only_in(*reversed(_TYPES)), "types_dropped": only_in(*_TYPES)})
         .where((n_stored != n_delivered) | (F.concat("types_added", "types_dropped") != ""))
         .select(*SERVICE, change.alias("change"), *SIDES, "types_added", "types_dropped")
     )

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 
 from routegraph.core.reports import report
-from routegraph.core.scratch import scratch_scope, stage
+from routegraph.core.scratch import scratch_scope
 from routegraph.graph import RouteGraph
 from routegraph.operators.aliases import merge_spellings, rename_airports
 from routegraph.operators.cleaning import strip_cells
@@ -19,10 +19,13 @@ def run_delivery_diff(graph: RouteGraph, records: DataFrame, output: str) -> Dat
 
     ``no_service_report`` says how many rows of either side were left out because they lack one of the three names.
     """
-    spark, tallies = records.sparkSession, stage(tally_services(graph, records), **rows_without_service())
-    left_out = report(spark, "no_service", **tallies.metrics)
-    tables = {"differences": service_differences(tallies.rows), "no_service_report": left_out}
-    return TableStore(spark, output).publish(tables)["differences"]
+    spark, left_out = records.sparkSession, Observation()
+    counts = [count.alias(side) for side, count in rows_without_service().items()]
+    tallies = tally_services(graph, records).observe(left_out, *counts)
+    with TableStore(spark, output).commit() as draft:
+        differences = draft.replace("differences", service_differences(tallies))
+        draft.replace("no_service_report", report(spark, "no_service", **left_out.get))
+    return differences
 
 
 @scratch_scope()
