@@ -13,8 +13,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routegraph.core.ordering import number_across_runs, number_rows, running_totals
-from routegraph.core.scratch import materialize
+from routegraph.core.ordering import number_across_runs, number_rows
+from routegraph.core.scratch import materialize, stage
 from routegraph.errors import DataQualityError
 from routegraph.functions.csv import split_fields, unquote
 from routegraph.functions.text import null_if_in, strip
@@ -47,16 +47,26 @@ def read_multiline(spark: SparkSession, path: str | list[str]) -> DataFrame:
 
     A line continues a record if an odd number of quotes come before it. Spark's own reader would need one task per
     file for that. A quote that is never closed would swallow the rest of its file, and is refused.
+
+    The lines with an odd number of quotes open and close such records in turn, so only those are put in order.
     """
     lines = number_lines(scan_lines(spark.read.text(path, lineSep="\n")))
-    quotes, order = F.regexp_count("line_text", F.lit('"')), ["file_name", "line_id"]
-    if unclosed := lines.groupBy("file_name").agg(F.sum(quotes).alias("n")).where(F.col("n") % 2 == 1).first():
+    uneven = stage(lines.where(F.regexp_count("line_text", F.lit('"')) % 2 == 1).select("file_name", "line_id"))
+    records = _rejoined(lines, uneven.rows) if uneven.count else lines
+    return records.select("line_id", "file_name", F.regexp_replace("line_text", r"\r\z", "").alias("line_text"))
+
+
+def _rejoined(lines: DataFrame, uneven: DataFrame) -> DataFrame:
+    """Make one line of those from a file's first ``uneven`` line to its second, its third to its fourth, and so on."""
+    if unclosed := uneven.groupBy("file_name").count().where(F.col("count") % 2 == 1).first():
         raise DataQualityError(f"{unclosed.file_name} has a quote that is never closed")
-    counted = materialize(running_totals(lines, order, {"quotes": quotes}))
-    numbered = running_totals(counted, order, {"record": 1 - (F.col("quotes") - quotes) % 2})
+    place = ["file_name", "line_id"]
+    pairs = number_rows(uneven, place, "number").groupBy("file_name", F.expr("(number + 1) DIV 2"))
+    spans = pairs.agg(F.min("line_id").alias("first"), F.max("line_id").alias("last"))
+    broken = materialize(spans.select("file_name", "first", F.explode(F.sequence("first", "last")).alias("line_id")))
     text = F.array_join(F.sort_array(F.collect_list(F.struct("line_id", "line_text")))["line_text"], "\n")
-    records = numbered.groupBy("file_name", "record").agg(F.min("line_id").alias("line_id"), text.alias("line_text"))
-    return records.select("line_id", "file_name", F.regexp_replace("line_text", r"\r\z", "").alias("line_text"))
+    joined = lines.join(broken, place).groupBy("file_name", "first").agg(text).toDF(*place, "line_text")
+    return lines.join(broken, place, "left_anti").unionByName(materialize(joined))
 
 
 def read_export_lines(spark: SparkSession, folder: str, multiline: bool = False) -> DataFrame:
