@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from routegraph.algorithms.iteration import adjacency, with_stays
+from routegraph.algorithms.iteration import with_stays
+from routegraph.algorithms.locality import with_homes
 from routegraph.core.reshaping import union_all
-from routegraph.core.scratch import materialize
+from routegraph.core.scratch import materialize, stage
+from routegraph.core.skew import one_shard
 from routegraph.graph import RouteGraph
 
 
@@ -17,16 +19,34 @@ def reach_estimate(graph: RouteGraph, max_hops: int = 3, sketch_bits: int = 13)
     Through a hub nearly every airport reaches every other, so the sets themselves are quadratic.
     Each airport instead merges its destinations' HyperLogLog sketches, of at most ``2 ** sketch_bits``
     bytes and a standard error of ``1.04 / sqrt(2 ** sketch_bits)``. Small sets are counted exactly.
+
+    A task merges for one part of the network, and gets each sketch once, however many of its airports need it.
+    Only a hub's sketch is merged in shares, where its destinations lie.
     """
-    backwards = graph.arcs().select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    estimates = []
-    with adjacency(with_stays(backwards, graph.nodes())) as network:
-        sketches, merge = graph.nodes(), F.hll_sketch_agg("src", sketch_bits)
-        for hops in range(1, max_hops + 1):
-            merged = network.send(sketches, bulky=True).groupBy("node").agg(merge.alias("sketch"))
-            merged = merged.withColumn("others", F.hll_sketch_estimate("sketch") - 1)
-            saved = materialize(merged if hops < max_hops else merged.drop("sketch"))
-            estimates.append(saved.select("node", F.lit(hops).alias("max_hops"), "others"))
-            sketches, merge = saved.drop("others"), F.hll_union_agg("sketch")
+    deliveries, n_parts = _deliveries(graph)
+    estimates, sent, merge = [], deliveries, F.hll_sketch_agg("dst", sketch_bits)
+    others = F.hll_sketch_estimate("sketch") - 1
+    for hops in range(1, max_hops + 1):
+        received = sent.repartitionById(n_parts, "part").select("*", F.inline("receivers"))
+        merged = received.groupBy("part", "node", "is_hub").agg(merge.alias("sketch")).withColumn("others", others)
+        saved = materialize(merged.withColumn("sketch", F.when(F.col("is_hub") | (hops < max_hops), F.col("sketch"))))
+        if n_parts > 1:
+            hubs = saved.where("is_hub").groupBy("node").agg(F.hll_union_agg("sketch").alias("sketch"))
+            saved = union_all([saved.where(~F.col("is_hub")), materialize(hubs.withColumn("others", others))])
+        estimates.append(saved.select("node", F.lit(hops).alias("max_hops"), "others"))
+        # Sketches are far larger in memory than on disk, so they must not be broadcast or hashed.
+        sketches = saved.select(F.col("node").alias("dst"), "sketch").hint("merge")
+        sent, merge = deliveries.join(sketches, "dst"), F.hll_union_agg("sketch")
     never_falling = F.max("others").over(Window.partitionBy("node").orderBy("max_hops"))
     return union_all(estimates).select(F.col("node").alias("airport_id"), "max_hops", never_falling.alias("reachable"))
+
+
+def _deliveries(graph: RouteGraph) -> tuple[DataFrame, int]:
+    """Per ``dst`` and ``part``, the ``receivers`` there that fly to it or are it; and the number of parts."""
+    arcs = stage(with_stays(graph.arcs().select("src", "dst"), graph.nodes()))
+    homed, n_parts = with_homes(arcs)
+    part = F.coalesce("src_home", "dst_home", one_shard("dst", F.lit(n_parts))).cast("int").alias("part")
+    receiver = F.struct(F.col("src").alias("node"), F.isnull("src_home").alias("is_hub"))
+    deliveries = materialize(homed.groupBy("dst", part).agg(F.collect_list(receiver).alias("receivers")))
+    arcs.discard()
+    return deliveries, n_parts
