@@ -8,20 +8,23 @@ stand at the same airport, so they are dealt to the tasks by their pair and the
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from routegraph.algorithms.iteration import adjacency, repeat, until_stable, with_stays
+from routegraph.algorithms.iteration import adjacency, own, with_stays
 from routegraph.core.ordering import top_k
 from routegraph.core.reshaping import literal_table, union_all
 from routegraph.core.scratch import materialize, stage
-from routegraph.core.skew import join_evenly, look_up
+from routegraph.core.skew import fits_broadcast, join_evenly, look_up, one_shard, shard_count
 from routegraph.functions.aggregates import total
 
 # At most one for each bit of a positive 64-bit number.
 N_HUBS = 63
+# A node's arcs travel in lists of about this length at most.
+ARCS_PER_LIST = 10_000
 _STEPS_PER_SAVE = 4
 _PAIR = ["origin", "destination"]
 _WAYS = {"from_hubs": True, "to_hubs": False}
@@ -48,26 +51,52 @@ def fewest_hops(arcs: DataFrame, pairs: DataFrame) -> DataFrame:
 
 
 def _hub_rings(arcs: DataFrame, nodes: DataFrame, hubs: list[int]) -> DataFrame:
-    """``node, from_hubs, to_hubs``: for each number of ``hops`` that brings further ``hubs`` in reach, all so far."""
-    rings = "array<struct<hops: int, hubs: bigint>>"
-    own_rings = [(hub, 0, *[[(0, 1 << bit)]] * 2) for bit, hub in enumerate(hubs)]
-    start = literal_table(arcs.sparkSession, own_rings, f"node bigint, hops int, from_hubs {rings}, to_hubs {rings}")
-    hops, widened = F.max("hops") + 1, {}
-    for way, is_forward in _WAYS.items():
-        known = F.try_element_at(way, F.lit(-1)).hubs
-        heard = F.bit_or(F.when(F.col("stay") | (F.col("forward") == is_forward), known))
-        is_news = ~heard.eqNullSafe(F.bit_or(F.when(F.col("stay"), known)))
-        before = F.coalesce(F.first(F.when(F.col("stay"), F.col(way)), ignorenulls=True), F.array().cast(rings))
-        ring = F.struct(hops.alias("hops"), heard.alias("hubs"))
-        widened[way] = is_news, F.when(is_news, F.array_append(before, ring)).otherwise(before).alias(way)
-    (outward_news, from_hubs), (inward_news, to_hubs) = widened.values()
+    """``node, from_hubs, to_hubs``: for each number of ``hops``, the ``hubs`` that it first brings in reach, if any.
+
+    A node passes on only what it has just learnt. Its state is a few bit masks; older rings stay in the saved tables.
+    """
+    own_bits = [(hub, *[1 << bit] * 4) for bit, hub in enumerate(hubs)]
+    masks = ", ".join(f"{way} bigint, {way}_0 bigint" for way in _WAYS)
+    state = literal_table(arcs.sparkSession, own_bits, f"node bigint, {masks}")
+    found = [_rings(state, [0])]
     with adjacency(with_stays(arcs, nodes)) as network:
+        for first in count(1, _STEPS_PER_SAVE):
+            levels = range(first, first + _STEPS_PER_SAVE)
+            for hops in levels:
+                messages = network.send(state).where(F.col("stay") | _has_news(hops - 1))
+                unsaved = [f"{way}_{level}" for way in _WAYS for level in range(first, hops)]
+                state = messages.groupBy("node").agg(*_widened(hops), *[own(ring).alias(ring) for ring in unsaved])
+            saved = stage(state, n_changed=F.count_if(_has_news(hops)))
+            state = saved.rows
+            found.append(_rings(state, levels))
+            if not saved.metrics["n_changed"]:
+                break
+    return materialize(union_all(found).groupBy("node").agg(*[F.collect_list(way).alias(way) for way in _WAYS]))
+
+
+def _widened(hops: int) -> Iterator[Column]:
+    """Aggregates over a node's messages: for each way, all hubs in reach, and those that this hop has added."""
+    for way, is_forward in _WAYS.items():
+        known = F.zeroifnull(own(way))
+        heard = F.zeroifnull(F.bit_or(F.when(F.col("forward") == is_forward, F.col(f"{way}_{hops - 1}"))))
+        yield known.bitwiseOR(heard).alias(way)
+        yield F.bitwise_not(known).bitwiseAND(heard).alias(f"{way}_{hops}")
+
+
+def _has_news(hops: int) -> Column:
+    outward, inward = (F.col(f"{way}_{hops}") != 0 for way in _WAYS)
+    return outward | inward
+
+
+def _rings(state: DataFrame, levels: Iterable[int]) -> DataFrame:
+    """A row for each of these levels at which a node has learnt of hubs, with a ring for each way that it has."""
 
-        def step(state: DataFrame) -> DataFrame:
-            changed = (outward_news | inward_news).alias("changed")
-            return network.send(state).groupBy("node").agg(hops.alias("hops"), from_hubs, to_hubs, changed)
+    def ring(way: str, hops: int) -> Column:
+        hubs = F.col(f"{way}_{hops}")
+        return F.when(hubs != 0, F.struct(F.lit(hops).alias("hops"), hubs.alias("hubs"))).alias(way)
 
-        return until_stable(start, repeat(step, _STEPS_PER_SAVE))
+    rings = [F.struct(*[ring(way, hops) for way in _WAYS]) for hops in levels]
+    return state.select("node", F.inline(F.array(*rings))).dropna(how="all", subset=list(_WAYS))
 
 
 def _shortcuts(arcs: DataFrame, bounded: DataFrame) -> DataFrame:
@@ -75,8 +104,14 @@ def _shortcuts(arcs: DataFrame, bounded: DataFrame) -> DataFrame:
 
     A search is its visited nodes. Those that it reached last have the number of arcs ``ahead`` of them.
     """
-    degrees = materialize(arcs.groupBy("forward", F.col("src").alias("node")).agg(F.count("*").alias("ahead")))
-    arcs = materialize(look_up(arcs, {"dst": degrees.toDF("forward", "dst", "beyond")}, within=["forward"]))
+    tallies = arcs.groupBy("forward", F.col("src").alias("node")).agg(F.count("*").alias("ahead"))
+    counted = stage(tallies, most=F.zeroifnull(F.max("ahead")))
+    degrees, shard = counted.rows, one_shard("dst", shard_count(F.lit(counted.metrics["most"]), ARCS_PER_LIST))
+    onward = look_up(arcs, {"dst": degrees.toDF("forward", "dst", "beyond")}, within=["forward"])
+    owner = ["forward", "src", "shard"]
+    grouped = onward.withColumn("shard", shard).repartition(*owner).groupBy(*owner)
+    listed = grouped.agg(F.collect_list(F.struct("dst", "beyond")).alias("arcs"))
+    lists = materialize(listed.select("forward", "src", "arcs.dst", "arcs.beyond"))
     ends = [F.struct(F.lit(end == "origin").alias("forward"), F.col(end).alias("node")) for end in _PAIR]
     starts = bounded.select("*", F.inline(F.array(*ends)), F.lit(False).alias("met"))
     visited, key, settled = stage(look_up(starts, {"node": degrees}, within=["forward"])), [*_PAIR, "hops"], []
@@ -93,12 +128,17 @@ def _shortcuts(arcs: DataFrame, bounded: DataFrame) -> DataFrame:
         kept = visited.rows.join(plans.rows.drop("hops").dropna(), _PAIR)
         goes_on = F.col("forward") == F.col("extended")
         leaving = kept.where(goes_on & (F.col("ahead") > 0)).withColumnRenamed("node", "src")
-        flown = join_evenly(leaving, arcs, ["forward", "src"], F.struct(*_PAIR))
+        # The last few searches can go on for many steps, which must not each shuffle the whole network.
+        stands = visited.rows.select("forward", F.col("node").alias("src"))
+        needed = lists.join(stands, stands.columns, "left_semi") if fits_broadcast(stands) else lists
+        boarded = join_evenly(leaving, needed, stands.columns, F.struct(*_PAIR))
+        flown = boarded.select(*key, "forward", F.inline(F.arrays_zip("dst", "beyond")))
         reached = flown.select(*key, "forward", "dst", F.zeroifnull("beyond"))
         earlier = kept.select(*key, "forward", "node", F.zeroifnull(F.when(~goes_on, F.col("ahead"))).alias("ahead"))
         both_sides = F.bool_or("forward") & ~F.bool_and("forward")
-        merged = earlier.union(reached).groupBy(*key, "node")
-        used, visited = visited, stage(
-            merged.agg(F.bool_or("forward").alias("forward"), F.min("ahead").alias("ahead"), both_sides.alias("met"))
-        )
+        sides = [F.bool_or("forward").alias("forward"), F.min("ahead").alias("ahead"), both_sides.alias("met")]
+        merged = earlier.union(reached).groupBy(*key, "node").agg(*sides)
+        # After a search's last useful flight, all that matters is whether its sides have met.
+        is_spent = F.col("hops").eqNullSafe(length + 2) & ~F.col("met") & (F.col("node") != F.col("origin"))
+        used, visited = visited, stage(merged.where(~is_spent))
         used.discard()
