@@ -8,12 +8,12 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from routegraph.core.ordering import number_rows, running_totals
 from routegraph.core.scratch import materialize
-from routegraph.core.skew import attach
+from routegraph.core.skew import attach, hot_keys
 from routegraph.schemas import ROUTE_VALUES
 
 MOMENT = ("route_id", "changed_at")
@@ -24,22 +24,49 @@ def timelines(states: DataFrame) -> DataFrame:
     """The timelines of ``route_id, changed_at, change_id, deleted`` rows with a route's values.
 
     A null ``changed_at`` marks the starting state. Of the changes of one moment, the highest ``change_id`` holds.
-    Moments meet their neighbours through a distributed numbering, so no route's changes have to fit one task.
+    ``states`` is read twice, first to find the routes that have more changes than one task should get.
     """
+    busy = hot_keys(states, "route_id")
+    if not busy:
+        return _short_timelines(states)
+    is_busy = F.isnull("route_id") | F.col("route_id").isin(*busy).eqNullSafe(True)
+    return _short_timelines(states.where(~is_busy)).unionByName(_long_timelines(states.where(is_busy)))
+
+
+def _moments(states: DataFrame) -> DataFrame:
     latest = states.groupBy(*MOMENT).agg(F.max(F.struct("change_id", *_STATE)).alias("latest"))
-    moments = number_rows(latest.select(*MOMENT, "latest.*"), MOMENT, "number")
+    return latest.select(*MOMENT, "latest.*")
+
+
+def _ending() -> list[Column]:
+    """How a moment that changes a route ends the period before it."""
+    ended_by = F.when(F.col("deleted"), "delete").otherwise("update")
+    return [F.col("changed_at").alias("valid_to"), ended_by.alias("ended_by")]
+
+
+def _short_timelines(states: DataFrame) -> DataFrame:
+    """One shuffle brings each route's moments together, and one sort serves all that follows."""
+    state, in_time = F.struct(*_STATE), Window.partitionBy("route_id").orderBy("changed_at")
+    is_change = F.isnotnull("route_id") & ~state.eqNullSafe(F.lag(state).over(in_time))
+    moments = _moments(states.repartition("route_id"))
+    compared = moments.withColumn("change", F.when(is_change, F.struct(*_ending())))
+    begins = F.isnotnull("change") & ~F.col("deleted")
+    n_begun = F.count_if(begins).over(in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    following = F.expr("lead(change) IGNORE NULLS OVER (PARTITION BY route_id ORDER BY changed_at)")
+    periods = compared.withColumns({"version": F.when(begins, n_begun.cast("int")), "end": F.when(begins, following)})
+    return periods.select(*moments.columns, "version", "end.*")
+
+
+def _long_timelines(states: DataFrame) -> DataFrame:
+    """Moments meet their neighbours through a distributed numbering, so no route's changes have to fit one task."""
+    moments = number_rows(_moments(states), MOMENT, "number")
     state, is_present = F.struct(*_STATE), (~F.col("deleted")).cast("int")
     earlier = moments.select("route_id", (F.col("number") + 1).alias("number"), state.alias("before"))
     compared = moments.join(earlier, ["route_id", "number"], "left")
     changing = compared.where(~state.eqNullSafe(F.col("before"))).select(*MOMENT, "number", "deleted")
 
     steps = materialize(running_totals(changing, ["number"], {"step": F.lit(1), "n_versions": is_present}))
-    following = steps.select(
-        "route_id",
-        (F.col("step") - 1).alias("step"),
-        F.col("changed_at").alias("valid_to"),
-        F.when(F.col("deleted"), "delete").otherwise("update").alias("ended_by"),
-    )
+    following = steps.select("route_id", (F.col("step") - 1).alias("step"), *_ending())
     begun = steps.where(~F.col("deleted"))
     firsts = begun.groupBy("route_id").agg(F.min("n_versions").alias("first"))
     version = (F.col("n_versions") - F.col("first") + 1).cast("int").alias("version")
