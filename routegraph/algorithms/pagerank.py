@@ -2,22 +2,31 @@
 
 ``score(v) = (1 - damping) + damping * sum(score(u) / edges leaving u)`` over all edges from u to v.
 Scores are not normalised, and an airport without departures passes nothing on.
+
+The airports are dealt into *parts* of bounded size. A task keeps one part's arcs as arrays for as long as the
+iterations last, and a step shuffles one array of sums for each two parts that are linked, not a row for each arc.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from routegraph.algorithms.iteration import Adjacency, adjacency, iterate, own, repeat, with_stays
+from routegraph.algorithms import iteration
+from routegraph.algorithms.kernels import flows
 from routegraph.core.ordering import top_k
-from routegraph.core.scratch import materialize
-from routegraph.core.skew import attach
+from routegraph.core.reshaping import union_all
+from routegraph.core.scratch import shuffles_freed, stage
+from routegraph.core.skew import look_up, one_shard, shuffle_width
 from routegraph.graph import RouteGraph
 
+# A part has at most about so many arcs and nodes.
+PART_SIZE = 1_000_000
 # A multiple of the short cycle lengths, so that error circling through 2, 3, 4 or 6 airports is back in phase.
 STEPS_PER_SAVE = 12
 # The rates that are cancelled one after another, as fractions of the slowest possible one.
@@ -28,11 +37,14 @@ def pagerank_scores(graph: RouteGraph, damping: float = 0.85, iterations: int =
     """``node, score`` after a fixed number of iterations from ``1 - damping``."""
     scores = graph.nodes().withColumn("score", F.lit(1.0 - damping))
     lengths = [min(STEPS_PER_SAVE, iterations - done) for done in range(0, iterations, STEPS_PER_SAVE)]
-    with adjacency(_shares(graph)) as arcs:
-        step = partial(_step, arcs, damping)
-        saved = iterate(scores, lambda state: repeat(step, lengths.pop())(state).drop("previous"), {})
+    with _parts(graph) as parts:
+
+        def advance(state: DataFrame) -> DataFrame:
+            return parts.advance(state, damping, lengths.pop()).drop("earlier", "previous")
+
+        saved = iteration.iterate(parts.place(scores), advance, {})
         while lengths:
-            scores = next(saved).rows
+            scores = next(saved).rows.select("node", "score")
     return scores
 
 
@@ -53,30 +65,80 @@ def refine_scores(graph: RouteGraph, scores: DataFrame, damping: float = 0.85) -
     """
     rates = (share * damping**STEPS_PER_SAVE for share in _EXTRAPOLATED_RATES)
     change = F.max(F.abs(F.col("score") - F.col("previous")) / F.greatest("score", F.lit(1.0 - damping)))
-    with adjacency(_shares(graph)) as arcs:
-        steps = repeat(partial(_step, arcs, damping), STEPS_PER_SAVE)
+    with _parts(graph) as parts:
 
         def advance(state: DataFrame) -> DataFrame:
             if "earlier" in state.columns and (rate := next(rates, 0.0)):
                 state = state.withColumn("score", (F.col("score") - rate * F.col("earlier")) / (1.0 - rate))
-            return steps(state).join(state.select("node", F.col("score").alias("earlier")), "node")
+            return parts.advance(state, damping, STEPS_PER_SAVE)
 
-        for staged in iterate(scores, advance, {"change": change}):
+        for staged in iteration.iterate(parts.place(scores), advance, {"change": change}):
             yield staged.rows.select("node", "score"), staged.metrics["change"] or 0.0
 
 
-def _shares(graph: RouteGraph) -> DataFrame:
-    """The arcs with the ``share`` of their source's score that they carry."""
-    arcs = materialize(graph.arcs())
-    leaving = arcs.groupBy("src").agg(F.sum("multiplicity").alias("leaving"))
-    share = (F.col("multiplicity") / F.col("leaving")).alias("share")
-    return with_stays(attach(arcs, leaving, ["src"]).select("src", "dst", share), graph.nodes())
-
-
-def _step(arcs: Adjacency, damping: float, scores: DataFrame) -> DataFrame:
-    received = F.zeroifnull(F.sum(F.col("score") * F.col("share")))
+@dataclass(frozen=True)
+class _Parts:
+    """The ``part`` and ``slot`` of every ``node``, and the arcs in bundles that stay with the tasks of their parts."""
+
+    places: DataFrame
+    bundles: DataFrame
+    n_parts: int
+
+    def place(self, scores: DataFrame) -> DataFrame:
+        """The state to start from, with one row per node. A node without a score has nothing to pass on."""
+        totals = scores.groupBy("node").agg(F.sum(F.col("score").cast("double")).alias("score"))
+        return self.places.join(totals, "node", "left").fillna({"score": 0.0})
+
+    def advance(self, state: DataFrame, damping: float, n_steps: int) -> DataFrame:
+        """The state some iterations later, with the scores before the first (``earlier``) and last (``previous``)."""
+        mail = self._step(flows.start, state.select("part", "slot", "score"))
+        mail = iteration.repeat(partial(self._step, partial(flows.relay, damping)), n_steps - 1)(mail)
+        scores = self._step(partial(flows.finish, damping), mail, flows.SCORES)
+        return state.select("node", "part", "slot", F.col("score").alias("earlier")).join(scores, ["part", "slot"])
+
+    def _step(self, kernel: Callable, mail: DataFrame, schema: str = flows.MAIL) -> DataFrame:
+        delivered = mail.repartitionById(self.n_parts, "part").groupBy("part")
+        return self.bundles.groupBy("part").cogroup(delivered).applyInArrow(kernel, schema)
+
+
+@contextmanager
+def _parts(graph: RouteGraph) -> Iterator[_Parts]:
+    """Shuffle the arcs to their tasks, once. The cache is backed by a written table, so it can be rebuilt."""
+    spark, arcs = graph.routes.sparkSession, stage(graph.arcs())
+    # Every step pays for every part, so a small graph gets no more than there are cores.
+    n_cores = min(spark.sparkContext.defaultParallelism, shuffle_width(spark))
+    n_parts = n_cores * (1 + (arcs.count + graph.nodes().count()) // (n_cores * PART_SIZE))
+    places = stage(_places(graph.nodes(), arcs.rows, n_parts))
+    bundles = stage(_bundles(arcs.rows, places.rows, n_parts))
+    arcs.discard()
+    resident = bundles.rows.repartitionById(n_parts, "part").sortWithinPartitions("part").persist()
+    try:
+        resident.count()
+        with shuffles_freed(spark):
+            yield _Parts(places.rows.select("node", "part", "slot"), resident, n_parts)
+    finally:
+        resident.unpersist()
+        bundles.discard()
+        places.discard()
+
+
+def _places(nodes: DataFrame, arcs: DataFrame, n_parts: int) -> DataFrame:
+    """Each node's ``part`` and ``slot``, the number of edges ``leaving`` it, and whether it ``is_hub``."""
+    departures = arcs.select(F.col("src").alias("node"), "multiplicity")
+    is_hub = F.count("multiplicity") > iteration.ARCS_PER_SHARD
     return (
-        arcs.send(scores.select("node", "score"))
+        union_all([departures, nodes.dropna()])
         .groupBy("node")
-        .agg((1.0 - damping + damping * received).alias("score"), own("score").alias("previous"))
+        .agg(F.sum("multiplicity").alias("leaving"), is_hub.alias("is_hub"))
+        .withColumn("part", one_shard("node", F.lit(n_parts)).cast("int"))
+        .withColumn("slot", F.row_number().over(Window.partitionBy("part").orderBy("node")) - 1)
     )
+
+
+def _bundles(arcs: DataFrame, places: DataFrame, n_parts: int) -> DataFrame:
+    """The arcs from each part to each other, packed with the ``share`` of their source's score that they carry."""
+    src = places.selectExpr("node AS src", "part AS src_part", "slot AS src_slot", "is_hub AS from_hub", "leaving")
+    dst = places.selectExpr("node AS dst", "part AS dst_part", "slot AS dst_slot")
+    bundle, share = ["src_part", "dst_part", "from_hub"], F.col("multiplicity") / F.col("leaving")
+    placed = look_up(arcs, {"src": src, "dst": dst}).select(*bundle, "src_slot", "dst_slot", share.alias("share"))
+    return placed.repartition(n_parts, *bundle).groupBy(*bundle).applyInArrow(flows.pack, flows.BUNDLES)
