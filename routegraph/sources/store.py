Write one file per bucket in stream_route_upserts

Symptom: Each batch wrote, and each reader opened, partitions times buckets Parquet files, so CPU grew with the square of the shuffle width.
Evidence: A stateful stream runs without adaptive execution and drops the rebalance hint: the plan has no exchange before the write, and 12 tasks each wrote to 12 buckets. Reading them back took 36 tasks and 5 CPU s for 199,165 rows.
Fix: A new route_states table hashes routes as Spark's shuffle does, so each state partition is one bucket and no shuffle is added. The hash is part of the bucket's name, and existing tables keep theirs.
Effect: at 1 GB of input CPU 1503 -> 289 s, shuffle 0.17 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.19 GB, longest task 11 -> 5 s, peak JVM execution memory of a task 137 -> 137 MB; at 6 GB of input CPU 1779 -> 538 s, shuffle 1.06 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 1.46 -> 1.10 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 1410 -> 295 s, shuffle 0.17 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.19 GB, longest task 11 -> 4 s, peak JVM execution memory of a task 137 -> 137 MB.

@@ -13,6 +13,8 @@ An upserted table is split by a hash of its first key column, and each bucket fo
 
     output/000000000009-5b21c7d8/degrees.keyed/bucket=3of8/
     output/000000000009-5b21c7d8/degrees.keyed/bucket=5of8.added/
+
+Buckets named like ``3mod8`` use the hash of Spark's shuffles, so a task of a stateful stream holds exactly one.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ import uuid
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import zip_longest
 
@@ -42,6 +44,8 @@ _POINTER = "_LATEST"
 _ADDED = ".added"
 _KEYED = ".keyed"
 _VERSION = re.compile(r"(\d{12})-[0-9a-f]{8}")
+_OWN_HASH, _SHUFFLE_HASH = "of", "mod"
+_HASHES = {_OWN_HASH: F.xxhash64, _SHUFFLE_HASH: F.hash}
 
 # A bucket is rewritten whole once it has this many pieces, which bounds the cost of reading it.
 MAX_PIECES = 12
@@ -49,19 +53,20 @@ MAX_PIECES = 12
 
 @dataclass(frozen=True)
 class Buckets:
-    """How many buckets an upserted table has, and the folders that make up each, newest first."""
+    """How many buckets an upserted table has, the folders that make up each, newest first, and the hash it uses."""
 
     count: int
     paths: Mapping[int, list[str]]
+    scheme: str = _OWN_HASH
 
     def of(self, key: Sequence[str]) -> Column:
         """A row's bucket."""
-        return F.pmod(F.xxhash64(key[0]), F.lit(self.count))
+        return F.pmod(_HASHES[self.scheme](key[0]), F.lit(self.count))
 
     def touched(self, rows: DataFrame, key: Sequence[str]) -> Buckets:
         """Only the buckets in which some of ``rows`` belong."""
         found = rows.select(self.of(key)).distinct().collect() if self.paths else []
-        return Buckets(self.count, {bucket: self.paths[bucket] for (bucket,) in found if bucket in self.paths})
+        return replace(self, paths={bucket: self.paths[bucket] for (bucket,) in found if bucket in self.paths})
 
     def layers(self) -> list[list[str]]:
         """The newest folders of all buckets, then the second newest, and so on. No layer has a key twice."""
@@ -116,16 +121,17 @@ class TableStore:
 
     def buckets(self, table: str) -> Buckets:
         """An upserted table's buckets: as many as the session had shuffle partitions when it was first written."""
-        pattern = re.compile(rf"{re.escape(table + _KEYED)}/bucket=(\d+)of(\d+)({re.escape(_ADDED)})?")
-        count, paths, whole = shuffle_width(self.spark), defaultdict(list), set()
+        schemes = "|".join(_HASHES)
+        pattern = re.compile(rf"{re.escape(table + _KEYED)}/bucket=(\d+)({schemes})(\d+)({re.escape(_ADDED)})?")
+        count, scheme, paths, whole = shuffle_width(self.spark), _OWN_HASH, defaultdict(list), set()
         for _, folder, names in self._versions():
             for match in filter(None, map(pattern.fullmatch, names)):
-                bucket, count = int(match[1]), int(match[2])
+                bucket, scheme, count = int(match[1]), match[2], int(match[3])
                 if bucket not in whole:
                     paths[bucket].append(f"{folder}/{match[0]}")
-                if not match[3]:
+                if not match[4]:
                     whole.add(bucket)
-        return Buckets(count, dict(paths))
+        return Buckets(count, dict(paths), scheme)
 
     def superseded(self) -> list[str]:
         """The committed subfolders that no current table uses, for a retention policy to delete."""
@@ -215,17 +221,23 @@ class Draft:
         """Add ``rows`` to the table, and return just these as read back."""
         return self._write(table, rows, f"{self.folder}/{table}{_ADDED}")
 
-    def upsert(self, table: str, rows: DataFrame, key: Sequence[str]) -> None:
-        """Insert or overwrite one row per key, writing only those rows, and their buckets if a rewrite is due."""
+    def upsert(self, table: str, rows: DataFrame, key: Sequence[str], shuffled: bool = False) -> None:
+        """Insert or overwrite one row per key, writing only those rows, and their buckets if a rewrite is due.
+
+        Say ``shuffled`` if the rows are hash-partitioned by their one key column. A new table then takes these
+        partitions as its buckets, and each task writes one file. A table keeps the hash that it began with.
+        """
         buckets = self.store.buckets(table)
+        if shuffled and not buckets.paths:
+            buckets = replace(buckets, scheme=_SHUFFLE_HASH)
         full = {bucket: paths for bucket, paths in buckets.paths.items() if len(paths) >= MAX_PIECES}
-        due = Buckets(buckets.count, full)
+        due = replace(buckets, paths=full)
         if due.paths:
             rows = materialize(rows)
             due = due.touched(rows, key)
             rows = newest_per_key([rows, *(self.store.read_folders(table, layer) for layer in due.layers())], key)
         suffix = F.when(buckets.of(key).isin(*due.paths), "").otherwise(_ADDED)
-        name = F.concat(buckets.of(key).cast("string"), F.lit(f"of{buckets.count}"), suffix)
+        name = F.concat(buckets.of(key).cast("string"), F.lit(f"{buckets.scheme}{buckets.count}"), suffix)
         self.store.write_buckets(table, rows, name, f"{self.folder}/{table}{_KEYED}")
 
     def _write(self, table: str, rows: DataFrame, folder: str) -> DataFrame:

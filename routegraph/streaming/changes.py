@@ -30,7 +30,8 @@ def follow_route_states(changes: DataFrame, output: str, interval: str | None =
     store = open_store(changes.sparkSession, output, {"route_states": states.schema})
 
     def write(batch: DataFrame, draft: Draft) -> None:
-        draft.upsert("route_states", batch, ["route_id"])
+        # A stateful stream ignores the hint to gather each bucket, but its state is split by route already.
+        draft.upsert("route_states", batch, ["route_id"], shuffled=True)
 
     return StreamJob(commit_batches(states, store, write, "update", interval), store, "route_states", ["route_id"])
 

@@ -76,6 +76,19 @@ def test_one_key_reads_and_rewrites_only_its_bucket(spark, tmp_path, monkeypatch
     assert_rows(TableStore(spark, str(tmp_path)).read("a", ["key"]), expected.items())
 
 
+@pytest.mark.parametrize("shuffled_at_first", [False, True])
+def test_a_table_keeps_the_hash_that_it_began_with(spark, tmp_path, monkeypatch, shuffled_at_first):
+    monkeypatch.setattr(store_module, "MAX_PIECES", 2)
+    expected, wanted = {}, pairs(spark, (None,), (7,), (25,)).select("key")
+    for version, n_keys in enumerate([30, 20, 10]):
+        store, rows = TableStore(spark, str(tmp_path)), dict.fromkeys([None, *range(n_keys)], f"v{version}")
+        with store.commit() as draft:
+            draft.upsert("a", pairs(spark, *rows.items()), ["key"], shuffled=shuffled_at_first == (version == 0))
+        expected |= rows
+    assert_rows(store.read("a", ["key"]), expected.items())
+    assert_rows(store.read("a", ["key"], wanted), [(None, "v2"), (7, "v2"), (25, "v0")])
+
+
 def test_csv_keeps_every_value(spark, tmp_path):
     values = [" a ", "\t", "NA", '"', '""', 'a"', "a,b", "a\nb", "a\r\nb", "\r", "\n", "\\", '\\"', "#x", "\x00", "\\N"]
     rows = [(value, value) for value in [*values, chr(0xFEFF), "x" * 100_000, None]]

@@ -1,5 +1,7 @@
 """However a feed is batched, stopped or crashed, the stored result equals the one computed in SQL."""
 
+from datetime import datetime, timezone
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -8,7 +10,7 @@ from routegraph.queries import feeds_sql
 from routegraph.sources import store as store_module
 from routegraph.sources.tables import read_graph, read_table, stream_table
 from routegraph.streaming import changes, deliveries, trips
-from tests.support.tables import arrow_table, assert_rows, read_rows, run_sql
+from tests.support.tables import arrow_table, assert_rows, read_rows, run_sql, write_tables
 
 
 def corrections(spark, folder):
@@ -91,6 +93,17 @@ def test_one_row_reads_only_its_buckets(spark, data_dirs, tmp_path, monkeypatch,
     assert_rows(job.current(), run_sql(data_dirs["small"], statement)[1])
 
 
+def test_a_batch_of_route_states_is_one_file_per_bucket(spark, tmp_path):
+    # The changes are made up: each comes twice, and one names no route.
+    now, routes = datetime(2025, 1, 1, tzinfo=timezone.utc), [None, *range(60)]
+    rows = [(number, route, "upsert", 7, 1, 2, None, None, now, now) for number, route in enumerate(routes)]
+    feed = stream_table(spark, write_tables(tmp_path, {"route_changes": rows * 2}), "route_changes")
+    job = changes.follow_route_states(feed, str(tmp_path / "out"))
+    states = job.finish()
+    assert_rows(states.select("change_id", "route_id", "equipment"), [(*row[:2], None) for row in rows])
+    assert len(states.inputFiles()) == job.store.buckets("route_states").count
+
+
 def test_csv_files_landing_in_a_folder_are_appended_once(spark, data_dirs, tmp_path, monkeypatch):
     lines = sorted(read_rows(data_dirs["odd"], "route_csv_lines"))
     names = sorted({name for _, name, _ in lines})
