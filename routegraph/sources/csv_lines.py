Scan only each table's own lines when graph_handover_job imports

Symptom: Parsing each of the four tables scanned the lines of all four, and one more full scan looked for quoted line breaks.
Evidence: The folder and the quote count were computed after the stored lines were read, so their filters could not reach the scan. Five scans each read all 2.25 million lines, one of them to find 20,000 airlines.
Fix: Both values are stored with the lines when the files are first read, so Parquet skips what a step does not need.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 764 -> 799 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.05 GB, read 4.96 -> 3.13 GB, longest task 29 -> 26 s, peak JVM execution memory of a task 1275 -> 973 MB; at 6 GB of input CPU 6796 -> 6476 s, shuffle 15.90 -> 15.90 GB, spill 2.55 -> 2.66 GB, read 39.99 -> 25.29 GB, longest task 68 -> 65 s, peak JVM execution memory of a task 2718 -> 1812 MB; with hot keys, at 1 GB of input CPU 994 -> 955 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.05 GB, read 4.91 -> 3.08 GB, longest task 38 -> 41 s, peak JVM execution memory of a task 1342 -> 973 MB.

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routegraph.core.ordering import number_across_runs, number_rows
@@ -31,18 +31,21 @@ def scan_lines(text: DataFrame) -> DataFrame:
 
 
 def number_lines(scanned: DataFrame) -> DataFrame:
-    """Make a line table of :func:`scan_lines` output; ``line_id`` is the line's number in its file."""
+    """Make a line table of :func:`scan_lines` output; ``line_id`` is the line's number in its file.
+
+    Further columns are stored with the lines, so that a filter on them skips the other lines in the scan.
+    """
     placed = materialize(scanned.withColumn("position", F.monotonically_increasing_id()))
     numbered = number_across_runs(placed, ["file_name"], run="block", position="position", name="line_id")
-    return numbered.select("line_id", "file_name", "line_text")
+    return numbered.select("line_id", *scanned.drop("block").columns)
 
 
-def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """The line table of text files, or of all files in folders."""
-    return number_lines(scan_lines(spark.read.text(path)))
+def read_lines(spark: SparkSession, path: str | list[str], **of_file: Column) -> DataFrame:
+    """The line table of text files, or of all files in folders. ``of_file`` adds columns made from ``file_name``."""
+    return number_lines(scan_lines(spark.read.text(path)).withColumns(of_file))
 
 
-def read_multiline(spark: SparkSession, path: str | list[str]) -> DataFrame:
+def read_multiline(spark: SparkSession, path: str | list[str], **of_file: Column) -> DataFrame:
     """A line table in which the lines of a record with quoted line breaks are joined, under the first one's number.
 
     A line continues a record if an odd number of quotes come before it. Spark's own reader would need one task per
@@ -50,10 +53,12 @@ def read_multiline(spark: SparkSession, path: str | list[str]) -> DataFrame:
 
     The lines with an odd number of quotes open and close such records in turn, so only those are put in order.
     """
-    lines = number_lines(scan_lines(spark.read.text(path, lineSep="\n")))
-    uneven = stage(lines.where(F.regexp_count("line_text", F.lit('"')) % 2 == 1).select("file_name", "line_id"))
+    is_uneven = F.regexp_count("line_text", F.lit('"')) % 2 == 1
+    marked = number_lines(scan_lines(spark.read.text(path, lineSep="\n")).withColumns({**of_file, "uneven": is_uneven}))
+    lines, uneven = marked.drop("uneven"), stage(marked.where("uneven").select("file_name", "line_id"))
     records = _rejoined(lines, uneven.rows) if uneven.count else lines
-    return records.select("line_id", "file_name", F.regexp_replace("line_text", r"\r\z", "").alias("line_text"))
+    text = F.regexp_replace("line_text", r"\r\z", "").alias("line_text")
+    return records.select("line_id", "file_name", text, *of_file)
 
 
 def _rejoined(lines: DataFrame, uneven: DataFrame) -> DataFrame:
@@ -65,14 +70,15 @@ def _rejoined(lines: DataFrame, uneven: DataFrame) -> DataFrame:
     spans = pairs.agg(F.min("line_id").alias("first"), F.max("line_id").alias("last"))
     broken = materialize(spans.select("file_name", "first", F.explode(F.sequence("first", "last")).alias("line_id")))
     text = F.array_join(F.sort_array(F.collect_list(F.struct("line_id", "line_text")))["line_text"], "\n")
-    joined = lines.join(broken, place).groupBy("file_name", "first").agg(text).toDF(*place, "line_text")
+    file_key = lines.drop("line_id", "line_text").columns
+    joined = lines.join(broken, place).groupBy(*file_key, "first").agg(text).toDF(*file_key, "line_id", "line_text")
     return lines.join(broken, place, "left_anti").unionByName(materialize(joined))
 
 
 def read_export_lines(spark: SparkSession, folder: str, multiline: bool = False) -> DataFrame:
     """The line table of a graph export's four subfolders, with the subfolder's name as ``folder``."""
-    lines = (read_multiline if multiline else read_lines)(spark, [f"{folder}/{table}" for table in EXPORT])
-    return lines.withColumn("folder", F.element_at(F.split("file_name", "/"), -2))
+    read = read_multiline if multiline else read_lines
+    return read(spark, [f"{folder}/{table}" for table in EXPORT], folder=F.element_at(F.split("file_name", "/"), -2))
 
 
 def file_headers(lines: DataFrame, file_key: Sequence[str] = ("file_name",)) -> DataFrame:

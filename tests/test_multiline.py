@@ -4,7 +4,8 @@ import pytest
 
 from routegraph.core import ordering
 from routegraph.errors import DataQualityError
-from routegraph.sources.csv_lines import read_multiline
+from routegraph.schemas import EXPORT
+from routegraph.sources.csv_lines import read_export_lines, read_multiline
 from tests.support.tables import assert_rows
 
 
@@ -24,3 +25,15 @@ def test_a_quote_is_not_closed_by_one_in_another_file(spark, tmp_path):
         (tmp_path / name).write_text('1,"a\n2,b\n')
     with pytest.raises(DataQualityError, match="never closed"):
         read_multiline(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize("multiline", [False, True])
+def test_the_scan_of_one_exported_table_skips_the_others(spark, tmp_path, capsys, multiline):
+    for table in EXPORT:
+        (tmp_path / table).mkdir()
+        (tmp_path / table / "part.csv").write_text("" if table == "operates" else f'id,text\n1,\n1,\n\n,"{table}\nx"\n')
+    routes = read_export_lines(spark, str(tmp_path), multiline).where("folder = 'routes'")
+    broken = [',"routes\nx"'] if multiline else [',"routes', 'x"']
+    assert_rows(routes.select("line_id", "line_text"), enumerate(["id,text", "1,", "1,", "", *broken], 1))
+    routes.explain("formatted")
+    assert "EqualTo(folder,routes)" in capsys.readouterr().out
