@@ -37,7 +37,7 @@ def fewest_hops(arcs: DataFrame, pairs: DataFrame) -> DataFrame:
     """
     forwards = materialize(arcs.where(F.col("src") != F.col("dst")).select("src", "dst", F.lit(True).alias("forward")))
     both_ways = forwards.union(forwards.select("dst", "src", ~F.col("forward")))
-    degrees = both_ways.groupBy(F.col("src").alias("node")).count()
+    degrees = materialize(both_ways.groupBy(F.col("src").alias("node")).count())
     hubs = [row.node for row in top_k(degrees, "count", N_HUBS, ["node"]).collect()]
     rings = _hub_rings(both_ways, degrees.select("node"), hubs)
     ways = {end: rings.select(F.col("node").alias(end), way) for end, way in zip(_PAIR, ("to_hubs", "from_hubs"))}

@@ -22,3 +22,18 @@ def test_a_search_does_not_store_where_its_last_flight_leads(spark, monkeypatch)
     pairs = literal_table(spark, [(1, 2), (1, 10)], "origin bigint, destination bigint")
     assert_rows(trip_lengths.fewest_hops(arcs, pairs), [(1, 2, 2), (1, 10, 1)])
     assert max(n_visited) == 4
+
+
+def test_the_arcs_are_not_grouped_again_to_list_their_nodes(spark, monkeypatch):
+    adjacency, plans = trip_lengths.adjacency, []
+
+    def recording(arcs):
+        plans.append(arcs._jdf.queryExecution().optimizedPlan().toString())
+        return adjacency(arcs)
+
+    monkeypatch.setattr(trip_lengths, "adjacency", recording)
+    odd_arcs = [(1, 2), (1, 2), (2, 3), (4, 4), (3, None), (None, 1)]
+    arcs = literal_table(spark, odd_arcs, "src bigint, dst bigint")
+    pairs = literal_table(spark, [(1, 3), (3, 1), (4, 1)], "origin bigint, destination bigint")
+    assert_rows(trip_lengths.fewest_hops(arcs, pairs), [(1, 3, 2), (3, 1, None), (4, 1, None)])
+    assert len(plans) == 1 and "Aggregate" not in plans[0]
